@@ -1,0 +1,40 @@
+"""Helpers for writing columns as Spark SQL expressions.
+
+A compound expression given as text reaches the JVM in one call, where the same tree built from
+``Column`` operators takes a dozen round trips per node.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def named(**expressions: str | Column) -> list[Column]:
+    """Name each expression after its keyword, for use in ``select`` and ``agg``."""
+    return [
+        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]
+
+
+def over(group: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    """The ``OVER`` clause of a window function."""
+    partition = f"PARTITION BY {', '.join(group)}" if group else ""
+    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+
+
+def literal(text: str | None) -> str:
+    """The SQL literal for a text."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def one_of(column: str, texts: Iterable[str]) -> str:
+    """A SQL condition that holds if the column is one of the texts. It is false, not null, for null."""
+    return f"coalesce({column} IN ({', '.join(map(literal, texts))}), false)"
