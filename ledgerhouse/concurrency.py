@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 T = TypeVar("T")
 R = TypeVar("R")
 
 
-def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run ``work`` on every item and return the results in order.
+class JobPool(ThreadPoolExecutor):
+    """Threads whose Spark jobs inherit the caller's job group and tags, so that they can be cancelled with it."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(MAX_CONCURRENT_JOBS, thread_name_prefix="ledgerhouse")
+        self._spark = spark
+
+    def submit(self, work: Callable[..., R], /, *args: Any, **kwargs: Any) -> Future[R]:
+        return super().submit(inheritable_thread_target(self._spark)(work), *args, **kwargs)
 
-    The jobs inherit the caller's job group and tags. All of them finish before the first error is raised.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+
+def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run ``work`` on every item and return the results in order. All finish before the first error is raised."""
+    with JobPool(spark) as pool:
+        futures = [pool.submit(work, item) for item in items]
     return [future.result() for future in futures]

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.dates import CENTURY
+from ledgerhouse.functions.columns import ColumnOrName, as_column
+from ledgerhouse.functions.dates import CENTURY, date_from_parts, full_year
 
 WOMEN_MONTH_OFFSET = 50
 
 
-def birth_sex(column: str) -> Column:
+def birth_sex(column: ColumnOrName) -> Column:
     """``F`` if the month digits are above 50, else ``M``, also where they cannot be read."""
-    digits = f"regexp_substr(substr({column}, 3, 2), '[0-9]{{2}}')"
-    return F.expr(f"if(int({digits}) > {WOMEN_MONTH_OFFSET}, 'F', 'M')")
+    month = as_column(column).substr(3, 2).try_cast("int")
+    return F.when(month > WOMEN_MONTH_OFFSET, "F").otherwise("M")
 
 
-def birth_date(column: str, century: int = CENTURY) -> Column:
+def birth_date(column: ColumnOrName, century: int = CENTURY) -> Column:
     """The date of birth, null unless the first six characters are digits that name a day."""
-    month = f"int(substr({column}, 3, 2)) % {WOMEN_MONTH_OFFSET}"
-    iso = f"concat('{century}', left({column}, 2), '-', {month}, '-', substr({column}, 5, 2))"
-    return F.expr(f"CASE WHEN {column} RLIKE '^[0-9]{{6}}' THEN try_cast({iso} AS DATE) END")
+    number = as_column(column)
+    month = (number.substr(3, 2).try_cast("int") % WOMEN_MONTH_OFFSET).cast("string")
+    born = date_from_parts(full_year(number.substr(1, 2), century), month, number.substr(5, 2))
+    return F.when(number.rlike("^[0-9]{6}"), born)

@@ -3,53 +3,87 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import literal
+from ledgerhouse.functions.columns import ColumnOrName, as_column
 
-# Source codes with their published labels. Consumers filter on the labels, so their spelling is fixed.
-STATEMENT_FREQUENCIES = {
-    "POPLATEK MESICNE": "monthly issuance",
-    "POPLATEK TYDNE": "weekly issuance",
-    "POPLATEK PO OBRATU": "issuance after transaction",
-}
-TRANSACTION_TYPES = {
-    "PRIJEM": "credit",
-    "VYDAJ": "withdrawal",
-}
-OPERATIONS = {
-    "VYBER KARTOU": "credit card withdrawal",
-    "VKLAD": "credit in cash",
-    "PREVOD Z UCTU": "collection from another bank",
-    "VYBER": "withdrawal in cash",
-    "PREVOD NA UCET": "remittance to another bank",
-}
-PURPOSES = {
-    "POJISTNE": "insurance payment",
-    "SLUZBY": "payment for statement",
-    "UROK": "interest credited",
-    "SANKC. UROK": "sanction interest if negative balance",
-    "SIPO": "household",
-    "DUCHOD": "old\N{SOFT HYPHEN}age pension",
-    "UVER": "loan payment",
-}
-LOAN_STATUSES = {
-    "A": "contract finished, no problems",
-    "B": "contract finished, loan not payed",
-    "C": "running contract, OK so far",
-    "D": "running contract, client in debt",
-}
 UNKNOWN = "unknown"
 
+# The two rights that a client can hold on an account.
+OWNER = "OWNER"
+DISPONENT = "DISPONENT"
+
+
+class Code(StrEnum):
+    """A code list. Each member equals its source code and knows its ``label``."""
+
+    label: str
+
+    def __new__(cls, code: str, label: str) -> Self:
+        member = str.__new__(cls, code)
+        member._value_ = code
+        member.label = label
+        return member
+
+    @classmethod
+    def labels(cls) -> dict[str, str]:
+        return {member.value: member.label for member in cls}
+
+
+# Source codes with their published labels. Consumers filter on the labels, so their spelling is fixed.
+
+
+class StatementFrequency(Code):
+    MONTHLY = "POPLATEK MESICNE", "monthly issuance"
+    WEEKLY = "POPLATEK TYDNE", "weekly issuance"
+    PER_TRANSACTION = "POPLATEK PO OBRATU", "issuance after transaction"
+
+
+class TransactionType(Code):
+    CREDIT = "PRIJEM", "credit"
+    WITHDRAWAL = "VYDAJ", "withdrawal"
+
+
+class Operation(Code):
+    CARD_WITHDRAWAL = "VYBER KARTOU", "credit card withdrawal"
+    CASH_DEPOSIT = "VKLAD", "credit in cash"
+    COLLECTION = "PREVOD Z UCTU", "collection from another bank"
+    CASH_WITHDRAWAL = "VYBER", "withdrawal in cash"
+    REMITTANCE = "PREVOD NA UCET", "remittance to another bank"
+
+
+class Purpose(Code):
+    INSURANCE = "POJISTNE", "insurance payment"
+    STATEMENT_FEE = "SLUZBY", "payment for statement"
+    INTEREST = "UROK", "interest credited"
+    SANCTION = "SANKC. UROK", "sanction interest if negative balance"
+    HOUSEHOLD = "SIPO", "household"
+    PENSION = "DUCHOD", "old\N{SOFT HYPHEN}age pension"
+    LOAN_PAYMENT = "UVER", "loan payment"
+
+
+class LoanStatus(Code):
+    REPAID = "A", "contract finished, no problems"
+    UNPAID = "B", "contract finished, loan not payed"
+    RUNNING = "C", "running contract, OK so far"
+    IN_DEBT = "D", "running contract, client in debt"
+
+
+BAD_LOAN_STATUSES = (LoanStatus.UNPAID, LoanStatus.IN_DEBT)
+RUNNING_LOAN_STATUSES = (LoanStatus.RUNNING, LoanStatus.IN_DEBT)
+
 
-def recode(column: str, labels: Mapping[str, str], default: str | None = None) -> Column:
+def recode(column: ColumnOrName, labels: Mapping[str, str], default: str | None = None) -> Column:
     """The label of a code. Codes match exactly; null and unlisted codes take the default."""
-    branches = " ".join(f"WHEN {literal(code)} THEN {literal(label)}" for code, label in labels.items())
-    return F.expr(f"CASE {column} {branches} ELSE {literal(default)} END")
+    table = F.create_map(*(F.lit(text) for pair in labels.items() for text in pair))
+    return F.coalesce(F.try_element_at(table, as_column(column)), F.lit(default))
 
 
-def listed_or_unknown(column: str, labels: Mapping[str, str]) -> Column:
+def listed_or_unknown(column: ColumnOrName, codes: type[Code]) -> Column:
     """The code itself if it is listed, else ``unknown``."""
-    return recode(column, {code: code for code in labels}, UNKNOWN)
+    code = as_column(column)
+    return F.when(code.isin(*codes), code).otherwise(UNKNOWN)

@@ -7,63 +7,82 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.columns import ColumnOrName, as_column
+
 CENTURY = 19
 FIRST_DAY = date(CENTURY * 100, 1, 1)
 LAST_DAY = date(CENTURY * 100 + 99, 12, 31)
 
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_LOOSE_CLOCK = r"(?:[ T]+(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?Z?)?"
+_LEGACY_FORM = r"^[0-9]{6}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+
 _MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+_YEAR = "([0-9]{2}|[0-9]{4})"
+_MONTH = "([0-9]{1,2}|[A-Z]{3})"
+_CLOCK = r"(?:[ T]+(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?Z?)?"
 
 # The loose forms in the order they are tried. Each captures year, month and day; empty means the first.
 LOOSE_FORMS = {
-    "compact": rf"([0-9]{{2}}|[0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){_LOOSE_CLOCK}",
-    "compact_with_time": "([0-9]{2}|[0-9]{4})([0-9]{2})([0-9]{2})T?(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){2}",
-    "separated": rf"([0-9]{{2}}|[0-9]{{4}})[-/. ]([0-9]{{1,2}}|[A-Z]{{3}})[-/. ]([0-9]{{1,2}}){_LOOSE_CLOCK}",
-    "year_and_month": "([0-9]{2}(?=[0-9]{2}$)|[0-9]{2}(?=[-/. ])|[0-9]{4})[-/. ]?([0-9]{1,2}|[A-Z]{3})()",
+    "compact": _YEAR + "([0-9]{2})([0-9]{2})" + _CLOCK,
+    "compact_with_time": _YEAR + "([0-9]{2})([0-9]{2})T?(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){2}",
+    "separated": _YEAR + "[-/. ]" + _MONTH + "[-/. ]([0-9]{1,2})" + _CLOCK,
+    "compact_month": "([0-9]{2})([0-9]{2})()",
+    "separated_month": _YEAR + "[-/. ]" + _MONTH + "()",
     "year": "([0-9]{2})()()",
 }
 
 
-def legacy_date(column: str, century: int = CENTURY, strict: bool = False) -> Column:
+def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """The date, or null if the calendar has no such day. ``make_date`` would fail the job instead."""
+    dash = F.lit("-")
+    return F.concat(year, dash, month, dash, day).try_cast("date")
+
+
+def full_year(digits: Column, century: int = CENTURY) -> Column:
+    """A two-digit year with the century put before it. Four digits stay as they are."""
+    return F.lpad(digits, 4, str(century))
+
+
+def legacy_date(column: ColumnOrName, century: int = CENTURY, strict: bool = False) -> Column:
     """The day in ``YYMMDD`` or ``YYMMDD hh:mm:ss``.
 
     Any other text, and a day or time that does not exist, gives null, or fails the job if ``strict``.
     """
-    iso = f"concat('{century}', left({column}, 2), '-', substr({column}, 3, 2), '-', substr({column}, 5, 2))"
-    day = rf"CASE WHEN {column} RLIKE r'^[0-9]{{6}}(?: {_CLOCK})?\z' THEN try_cast({iso} AS DATE) END"
+    text = as_column(column)
+    parts = full_year(text.substr(1, 2), century), text.substr(3, 2), text.substr(5, 2)
+    day = F.when(text.rlike(_LEGACY_FORM), date_from_parts(*parts))
     if strict:
-        day = f"coalesce({day}, if({column} IS NULL, NULL, raise_error(concat('Invalid date: ', {column}))))"
-    return F.expr(day)
+        return F.coalesce(day, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Invalid date: "), text))))
+    return day
 
 
-def loose_date(column: str, century: int = CENTURY) -> Column:
+def loose_date(column: ColumnOrName, century: int = CENTURY) -> Column:
     """Read a date in any of the ``LOOSE_FORMS``, as a struct of the ``form`` and the ``day``.
 
     Padding and case are ignored, and a two-digit year takes the century. The struct is null if no
     form fits; only ``day`` is null if the form fits but names no day of the calendar.
     """
-    text = f"upper(trim({column}))"
-    branches = []
+    text = F.upper(F.trim(column))
+    month_names = F.lit(list(_MONTH_NAMES))
+    readings = []
     for form, shape in LOOSE_FORMS.items():
-        pattern = rf"r'^{shape}\z'"
-        year, month, day = (f"regexp_extract({text}, {pattern}, {group})" for group in (1, 2, 3))
-        iso = f"""concat_ws('-',
-            lpad({year}, 4, '{century}'),
-            coalesce(string(nullif(array_position(array{_MONTH_NAMES}, {month}), 0)), nullif({month}, ''), '1'),
-            coalesce(nullif({day}, ''), '1'))"""
-        branches.append(
-            f"WHEN {text} RLIKE {pattern} THEN named_struct('form', '{form}', 'day', try_cast({iso} AS DATE))"
-        )
-    return F.expr(f"CASE {' '.join(branches)} END")
-
-
-def months_apart(earlier: str, later: str) -> Column:
+        pattern = rf"^{shape}\z"
+        year, month, day = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
+        month = F.when(F.length(month) == 3, F.array_position(month_names, month).cast("string")).otherwise(month)
+        parsed = date_from_parts(full_year(year, century), _first_if_empty(month), _first_if_empty(day))
+        readings.append(F.when(text.rlike(pattern), F.struct(F.lit(form).alias("form"), parsed.alias("day"))))
+    return F.coalesce(*readings)
+
+
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Calendar months from the month of one date to that of another."""
-    return F.expr(f"(year({later}) - year({earlier})) * 12 + month({later}) - month({earlier})")
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def completed_years(born: str, on: str) -> Column:
+def completed_years(born: ColumnOrName, on: ColumnOrName) -> Column:
     """Age on a day. A birthday on 29 February passes on 1 March in common years."""
-    still_ahead = f"month({on}) * 100 + day({on}) < month({born}) * 100 + day({born})"
-    return F.expr(f"year({on}) - year({born}) - if({still_ahead}, 1, 0)")
+    still_ahead = F.month(on) * 100 + F.day(on) < F.month(born) * 100 + F.day(born)
+    return F.year(on) - F.year(born) - still_ahead.cast("int")
+
+
+def _first_if_empty(part: Column) -> Column:
+    return F.regexp_replace(part, "^$", "1")

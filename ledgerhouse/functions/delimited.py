@@ -1,50 +1,76 @@
-"""Fields of semicolon-separated lines.
+"""The grammar of semicolon-separated lines.
 
 A field is bare, without any quote mark, or wholly wrapped in double quotes with inner quotes doubled.
 Spark's CSV reader repairs broken quoting and short lines silently, which would hide them from the
-malformed-record budget, so lines are split by a regular expression instead.
+malformed-record budget, so lines are checked and split by regular expressions. Their quantifiers are
+possessive, which keeps matching linear and off the stack however long a field is.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
+ANY_FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
+# A field whose text holds neither a separator nor a quote mark, as nearly all do.
+PLAIN_FIELD = r'"[^";]*+"|[^";]*+'
+
+# Captures the text of each field of a soundly quoted line, with inner quotes still doubled.
+_FIELD_TEXT = r'\G"?((?<=")(?:[^"]++|"")*+|[^";]*+)"?;'
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to a limit: fewer digits, a lower digit at some place, or the limit."""
+    digits = str(limit)
+    lower = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}+|{'|'.join(lower)}|{digits})"
+
 
 # What a number must look like. Casts alone would also take padding, signs, exponents and NaN.
-NUMBER_FORMS = {"bigint": "[0-9]++", "double": r"-?[0-9]++(?:\.[0-9]++)?"}
+NUMBER_FORMS = {"bigint": _digits_up_to(2**63 - 1), "double": r"-?[0-9]++(?:\.[0-9]++)?"}
+
+
+def number_field(data_type: str) -> str:
+    """The form of a field that is empty or holds a ``bigint`` or ``double``, quoted or not."""
+    number = NUMBER_FORMS[data_type]
+    return f'{number}|"{number}"|""|'
+
+
+def filled(form: str) -> str:
+    """The same form of field, but not empty."""
+    return rf'(?!(?:"")?(?:;|\z))(?:{form})'
 
 
-def split_fields(line: str) -> Column:
-    """The fields of a line, still quoted, up to the first one whose quoting is broken."""
-    return F.expr(rf"regexp_extract_all(concat({line}, ';'), r'\G({_FIELD});', 1)")
+def has_fields(line: Column, forms: Sequence[str]) -> Column:
+    """Whether the line consists of exactly one field of each form, in order."""
+    return line.rlike("^" + ";".join(f"(?:{form})" for form in forms) + r"\z")
 
 
-def covers_line(fields: str, line: str) -> Column:
-    """Whether ``split_fields`` got to the end of the line, that is, whether its quoting is sound."""
-    return F.expr(f"concat_ws(';', {fields}) = {line}")
+def split_fields(line: Column) -> Column:
+    """The fields of a soundly quoted line, without their outer quotes. Read them with ``field_text``."""
+    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD_TEXT), 1)
 
 
-def unquote(field: str) -> Column:
-    """The text of a field; null if it is empty, quoted or not."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
-    )
+def split_plain_fields(line: Column) -> Column:
+    """``split_fields`` at half the cost, for a line that has only plain fields."""
+    return F.split(F.replace(line, F.lit('"')), ";")
 
 
-def read_number(text: str, data_type: str) -> Column:
-    """The text as a ``bigint`` or ``double``; null if it is not in the plain form or does not fit."""
-    return F.expr(rf"CASE WHEN {text} RLIKE r'^{NUMBER_FORMS[data_type]}\z' THEN try_cast({text} AS {data_type}) END")
+def field_text(field: Column) -> Column:
+    """The text of a split field; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def header_names(line: str) -> list[str] | None:
     """The column names in a header line, or ``None`` if its quoting is broken or it repeats a name."""
-    fields = re.findall(f"({_FIELD});", line + ";")
+    fields = re.findall(f"({ANY_FIELD});", line + ";")
     if ";".join(fields) != line:
         return None
     names = [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]

@@ -1,27 +1,55 @@
-"""Money is stored as doubles but added up as decimals, so no total depends on the order of rows."""
+"""Money is stored as doubles but added up as whole cents, so no total depends on the order of rows.
+
+Cents are bigints, which Spark adds several times faster than wide decimals. They reach to 9e16 units of
+currency; beyond that a job fails under ANSI mode, Spark's default, instead of giving a wrong total.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
+from ledgerhouse.functions.columns import ColumnOrName, as_column
+
+# Fractions of a cent are kept in units of this part of the currency.
+_FINE_UNITS = 10**8
+
+
+def to_cents(column: ColumnOrName) -> Column:
+    """The amount in whole cents, with halves rounded away from zero.
+
+    The rare amount with fractions of a cent goes through a decimal, which rounds the number that was
+    written and not its nearest double: 1.005 gives 101.
+    """
+    amount = as_column(column)
+    nearest = F.rint(amount * 100)
+    rounded = (amount.cast("decimal(19, 2)") * 100).cast("bigint")
+    return F.when(nearest / 100 == amount, nearest.cast("bigint")).otherwise(rounded)
+
+
+def from_cents(column: ColumnOrName) -> Column:
+    """Cents as an amount, a double."""
+    return as_column(column) / 100
+
+
+def with_amounts(rows: DataFrame, *names: str) -> DataFrame:
+    """Turn the named columns from cents back into amounts, once all arithmetic is done."""
+    return rows.withColumns({name: from_cents(name) for name in names})
 
-def cents(column: str) -> Column:
-    """The amount as an exact decimal, rounded to the cent with halves away from zero."""
-    return F.expr(f"CAST({column} AS DECIMAL(26, 2))")
 
+def exact_sum(column: ColumnOrName, sign: Column | int = 1) -> Column:
+    """An aggregate for amounts that are added first and rounded afterwards, by ``round_sum``.
 
-def unrounded(column: str) -> Column:
-    """The amount as an exact decimal with its fractions of a cent, for sums that are rounded afterwards."""
-    return F.expr(f"CAST({column} AS DECIMAL(32, 8))")
+    It is a struct of the summed whole ``cents`` and the summed ``fractions`` that rounding each amount
+    would have lost. Both are null if there is nothing to add.
+    """
+    cents = to_cents(column)
+    fraction = F.rint((as_column(column) - from_cents(cents)) * _FINE_UNITS).cast("bigint")
+    return F.struct(F.sum(cents * sign).alias("cents"), F.sum(fraction * sign).alias("fractions"))
 
 
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn every decimal column back into a double, once all arithmetic is done."""
-    return rows.selectExpr(
-        *(
-            f"double(`{field.name}`) AS `{field.name}`" if isinstance(field.dataType, DecimalType) else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
+def round_sum(total: ColumnOrName, times: Column | int = 1) -> Column:
+    """An ``exact_sum``, taken a number of times, as an amount rounded to the cent."""
+    cents, fractions = (as_column(total)[part] * times for part in ("cents", "fractions"))
+    exact = cents.cast("decimal(19, 0)") / 100 + fractions.cast("decimal(19, 0)") / _FINE_UNITS
+    return F.when(fractions == 0, from_cents(cents)).otherwise(F.round(exact, 2).cast("double"))

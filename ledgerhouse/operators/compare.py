@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
-def label_changes(after: DataFrame, before: DataFrame, key: Sequence[str], compared: Sequence[str], label: str) -> DataFrame:
+
+def label_changes(
+    after: DataFrame, before: DataFrame, key: Sequence[str], compared: Sequence[str], label: str
+) -> DataFrame:
     """The rows of ``after`` with a column that says inserted, updated or unchanged. Null equals null."""
-    values = f"struct({', '.join(compared)})"
-    earlier = before.selectExpr(*(f"{column} AS _{column}" for column in key), f"{values} AS _values")
-    same_key = F.expr(" AND ".join(f"{column} <=> _{column}" for column in key))
-    change = f"CASE WHEN _values IS NULL THEN 'inserted' WHEN _values = {values} THEN 'unchanged' ELSE 'updated' END"
-    return after.join(earlier, same_key, "left").selectExpr(*after.columns, f"{change} AS {label}")
+    values, earlier_values = F.struct(*compared), F.col("_values")
+    earlier = before.select(*(F.col(column).alias(f"_{column}") for column in key), values.alias("_values"))
+    same_key = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in key]
+    change = F.when(earlier_values.isNull(), INSERTED).when(earlier_values == values, UNCHANGED).otherwise(UPDATED)
+    return after.join(earlier, same_key, "left").select(*after.columns, change.alias(label))

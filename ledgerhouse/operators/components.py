@@ -8,12 +8,13 @@ task also merges whatever its own links connect, which settles most small compon
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.tasks import ship_with_tasks
 from ledgerhouse.sources.scratch import materialize
@@ -29,25 +30,23 @@ def connected_components(edges: DataFrame, one: str, other: str, chunk_size: int
 
     The smallest nodes themselves get no row.
     """
-    links = edges.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent").where("node <> parent")
-    # Only now can a node have very many parents: a merge leaves it one per chunk.
-    links = links.hint("rebalance", "node")
+    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    # Only now can a node have very many parents, which rebalancing spreads. A merge leaves it one per chunk.
+    links = links.where("node <> parent").hint("rebalance", "node")
+    merge = partial(_merge_in_chunks, chunk_size=chunk_size)
     while True:
-        merged = links.sortWithinPartitions("node").mapInArrow(
-            lambda batches: _merge_in_chunks(batches, chunk_size), "node bigint, parent bigint"
-        )
-        links = materialize(merged)
+        links = materialize(links.sortWithinPartitions("node").mapInArrow(merge, "node bigint, parent bigint"))
         if _are_stars(links):
             return links.distinct().withColumnRenamed("parent", "component")
-        above = links.groupBy("node").agg(*named(grandparent="min(parent)")).withColumnRenamed("node", "parent")
-        jumped = lookup(links, above, "parent").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+        above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+        jumped = lookup(links, above, "parent").select("node", F.coalesce("grandparent", "parent").alias("parent"))
         links = jumped.repartition("node").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has one parent, and no parent has a parent of its own."""
-    roles = links.selectExpr("explode(array(node, parent)) AS node", "parent")
-    return roles.groupBy("node").agg(*named(torn="min(parent) <> max(parent)")).where("torn").isEmpty()
+    roles = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+    return roles.groupBy("node").agg((F.min("parent") != F.max("parent")).alias("torn")).where("torn").isEmpty()
 
 
 def _merge_in_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:

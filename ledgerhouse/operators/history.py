@@ -12,25 +12,26 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
+from ledgerhouse.functions.columns import ColumnOrName, aliased
 from ledgerhouse.sources.scratch import small_frame
 
 
 def openings(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """The rows that open a version, with their ``load_date`` as ``valid_from``."""
-    values = f"struct({', '.join(tracked)})"
-    opens = f"{values} IS DISTINCT FROM lag({values}) OVER (PARTITION BY {key} ORDER BY load_date)"
-    flagged = snapshots.selectExpr("* EXCEPT (load_date)", "load_date AS valid_from", f"{opens} AS _opens")
-    return flagged.where("_opens").drop("_opens")
+    values = F.struct(*tracked)
+    continues = values.eqNullSafe(F.lag(values).over(Window.partitionBy(key).orderBy("load_date")))
+    opened = snapshots.withColumn("_continues", continues).where("NOT _continues").drop("_continues")
+    return opened.withColumnRenamed("load_date", "valid_from")
 
 
 def close_versions(opened: DataFrame, key: str) -> DataFrame:
     """End each version where the next one starts. Fails if a run offers two rows for one key."""
-    next_start = f"lead(valid_from) OVER (PARTITION BY {key} ORDER BY valid_from)"
-    return opened.selectExpr("*", f"if({next_start} = valid_from, {_repeated(key)}, {next_start}) AS valid_to")
+    next_start = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    checked = F.when(F.col("valid_to") == F.col("valid_from"), _fail_on_repeat(key)).otherwise(F.col("valid_to"))
+    return opened.withColumn("valid_to", next_start).withColumn("valid_to", checked)
 
 
 def versions(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -38,65 +39,79 @@ def versions(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> DataFram
     return close_versions(openings(snapshots.select(key, *tracked, "load_date"), key, tracked), key)
 
 
-def versions_of_full_extracts(snapshots: DataFrame, key: str, tracked: Sequence[str], runs: Sequence[date]) -> DataFrame:
+def versions_of_full_extracts(
+    snapshots: DataFrame, key: str, tracked: Sequence[str], runs: Sequence[date]
+) -> DataFrame:
     """The history when every run lists all keys, so that absence closes a version.
 
     ``end_reason`` is ``changed`` or ``deleted``. A key that returns opens a new version.
     """
     # One row per run date, which the calendar bounds.
-    calendar = small_frame(snapshots.sparkSession, zip_longest(runs, runs[1:]), "load_date date, _next_run date")
-    by_run = f"OVER (PARTITION BY {key} ORDER BY load_date)"
-    values = f"struct({', '.join(tracked)})"
-    flagged = snapshots.join(F.broadcast(calendar), "load_date").select(
-        "*",
-        *named(
-            _continues=f"lag(_next_run) {by_run} <=> load_date AND lag({values}) {by_run} <=> {values}",
-            end_reason=f"""CASE WHEN _next_run IS NULL THEN NULL
-                                WHEN lead(load_date) {by_run} IS DISTINCT FROM _next_run THEN 'deleted'
-                                WHEN lead({values}) {by_run} IS DISTINCT FROM {values} THEN 'changed' END""",
-        ),
+    calendar = small_frame(snapshots.sparkSession, zip_longest(runs, runs[1:]), "load_date date, next_run date")
+    by_run = Window.partitionBy(key).orderBy("load_date")
+    values, run, next_run = F.struct(*tracked), F.col("load_date"), F.col("next_run")
+    continues = F.lag(next_run).over(by_run).eqNullSafe(run) & F.lag(values).over(by_run).eqNullSafe(values)
+    end_reason = (
+        F.when(next_run.isNull(), None)
+        .when(~F.lead(run).over(by_run).eqNullSafe(next_run), "deleted")
+        .when(~F.lead(values).over(by_run).eqNullSafe(values), "changed")
     )
     return (
-        flagged.selectExpr("*", f"max(if(_continues, NULL, load_date)) {by_run} AS valid_from")
-        .where("end_reason IS NOT NULL OR _next_run IS NULL")
-        .selectExpr(key, *tracked, "valid_from", "_next_run AS valid_to", "end_reason")
+        snapshots.join(F.broadcast(calendar), "load_date")
+        .withColumns({"opened": F.when(~continues, run), "end_reason": end_reason})
+        .withColumn("valid_from", F.max("opened").over(by_run))
+        .where("end_reason IS NOT NULL OR next_run IS NULL")
+        .select(key, *tracked, "valid_from", next_run.alias("valid_to"), "end_reason")
     )
 
 
 def merge_snapshot(
-    history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], run_date: date, close_absent: bool = False
+    history: DataFrame,
+    snapshot: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    run_date: date,
+    close_absent: bool = False,
 ) -> DataFrame:
     """The versions that one more run writes, each with its ``change``: inserted, closed or opened.
 
     They replace the stored versions of the same key and ``valid_from``. A second change on one day thus
     corrects that day's version and leaves no empty one. Fails if the snapshot repeats a key.
     """
-    attributes = [column for column in snapshot.columns if column != key]
-    listed, today = ", ".join(attributes), f"DATE '{run_date}'"
-    stored = history.where("valid_to IS NULL").selectExpr(key, f"struct({listed}) AS _old", "valid_from AS _since")
-    offered = snapshot.groupBy(key).agg(*named(_new=f"if(count(*) > 1, {_repeated(key)}, first(struct({listed})))"))
-    same = " AND ".join(f"_old.{column} <=> _new.{column}" for column in tracked)
-    closed = f"struct(_old AS _row, _since AS valid_from, {today} AS valid_to, 'closed' AS change)"
-    opened = f"""struct(_new AS _row, {today} AS valid_from, date(NULL) AS valid_to,
-                        if(_old IS NULL, 'inserted', 'opened') AS change)"""
+    attributes = F.struct(*(column for column in snapshot.columns if column != key))
+    old, new, today = F.col("old"), F.col("new"), F.lit(run_date)
+    stored = history.where("valid_to IS NULL").select(key, attributes.alias("old"), "valid_from")
+    only_row = F.when(F.count("*") > 1, _fail_on_repeat(key)).otherwise(F.first(attributes))
+    offered = snapshot.groupBy(key).agg(only_row.alias("new"))
+
+    differs = old.isNull() | new.isNull()
+    for column in tracked:
+        differs |= ~old[column].eqNullSafe(new[column])
+    closed = _version(old, "valid_from", today, F.lit("closed"))
+    opened = _version(new, today, F.lit(None).cast("date"), F.when(old.isNull(), "inserted").otherwise("opened"))
+    is_replaced_today = new.isNotNull() & F.col("valid_from").eqNullSafe(F.col("valid_to"))
     return (
         offered.join(stored, key, "full" if close_absent else "left")
-        .where(f"_old IS NULL OR _new IS NULL OR NOT ({same})")
-        .selectExpr(key, f"inline(array({closed}, {opened}))")
-        .where("_row IS NOT NULL AND valid_from IS DISTINCT FROM valid_to")
-        .select(key, "_row.*", "valid_from", "valid_to", "change")
+        .where(differs)
+        .select(key, new, F.inline(F.array(closed, opened)))
+        .where(F.col("row").isNotNull() & ~is_replaced_today)
+        .select(key, "row.*", "valid_from", "valid_to", "change")
     )
 
 
 def version_id(key: str) -> Column:
     """A text that identifies a version and is the same in every rerun."""
-    return F.expr(f"md5(concat_ws('|', {key}, valid_from))")
+    return F.md5(F.concat_ws("|", key, "valid_from"))
 
 
 def valid_on(history: DataFrame, day: date) -> DataFrame:
     """The versions that held on a day."""
-    return history.where(f"valid_from <= DATE '{day}' AND (valid_to IS NULL OR valid_to > DATE '{day}')")
+    return history.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+
+
+def _version(row: Column, valid_from: ColumnOrName, valid_to: Column, change: Column) -> Column:
+    return F.struct(*aliased({"row": row, "valid_from": valid_from, "valid_to": valid_to, "change": change}))
 
 
-def _repeated(key: str) -> str:
-    return f"raise_error(concat('A run offers several rows for {key} ', {key}))"
+def _fail_on_repeat(key: str) -> Column:
+    return F.raise_error(F.format_string(f"A run offers several rows for {key} %s", key))

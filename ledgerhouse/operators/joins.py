@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.sources.scratch import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join rows that may have a hot key to a table with few rows per key.
@@ -22,23 +26,35 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, how: st
     A null bound is open. A row is compared with the versions of its own key only.
     """
     versions = versions.withColumnsRenamed({key: "_key", "valid_from": "_from", "valid_to": "_to"})
-    covers = F.expr(f"{key} = _key AND (_from IS NULL OR _from <= {day}) AND (_to IS NULL OR {day} < _to)")
+    has_begun = F.col("_from").isNull() | (F.col("_from") <= F.col(day))
+    has_not_ended = F.col("_to").isNull() | (F.col(day) < F.col("_to"))
+    covers = (F.col(key) == F.col("_key")) & has_begun & has_not_ended
     return lookup(rows, versions, covers, how).drop("_key", "_from", "_to")
 
 
-def join_within_days(days: DataFrame, anchors: DataFrame, key: str, day: str, anchor: str, span: range) -> DataFrame:
-    """Pair daily rows with each anchor date of their key from which they lie a number of days in ``span``.
+def days_around(
+    rows: DataFrame, day: str, anchors: DataFrame, anchor: str, *, key: str, span: range, totals: Sequence[Column]
+) -> DataFrame:
+    """The daily ``totals`` of the rows that lie a number of days in ``span`` from an anchor date of their key.
 
-    The result has the columns of ``days``, the anchor date and the distance as ``days_apart``. Anchors are made
-    distinct and time is cut into buckets as long as the span, so a row meets at most twice that many
-    anchors, however many its key has.
+    The result has one row per key, anchor date and day, with their distance as ``days_apart``. Time is cut
+    into buckets as long as the span, and rows in buckets that no anchor needs are dropped first. Only days
+    and distinct anchors then meet, so a key with very many rows and anchors never multiplies the two.
     """
-    width = len(span)
-    first, last = (f"floor((unix_date({anchor}) + {offset}) / {width})" for offset in (span[0], span[-1]))
-    buckets = anchors.select(key, anchor).distinct().selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket")
+
+    def bucket(date: str, offset: int = 0) -> Column:
+        return F.floor((F.unix_date(date) + offset) / len(span))
+
+    needed = F.explode(F.sequence(bucket(anchor, span[0]), bucket(anchor, span[-1])))
+    buckets = materialize(anchors.select(key, anchor).distinct().withColumn("_bucket", needed))
     return (
-        days.selectExpr("*", f"floor(unix_date({day}) / {width}) AS _bucket")
+        rows.withColumn("_bucket", bucket(day))
+        .join(buckets, [key, "_bucket"], "left_semi")
+        .groupBy(key, day)
+        .agg(*totals)
+        .withColumn("_bucket", bucket(day))
         .join(buckets, [key, "_bucket"])
-        .selectExpr("* EXCEPT (_bucket)", f"datediff({day}, {anchor}) AS days_apart")
-        .where(f"days_apart BETWEEN {span[0]} AND {span[-1]}")
+        .withColumn("days_apart", F.datediff(day, anchor))
+        .where(F.col("days_apart").between(span[0], span[-1]))
+        .drop("_bucket")
     )

@@ -1,0 +1,108 @@
+"""Eulerian trails through groups too large for one task, by joins alone.
+
+The method is that of Atallah and Vishkin, "Finding Euler tours in parallel" (1984). A closing step turns a
+trail into a tour. Pairing arrivals with departures at every place cuts the tour into cycles, which are spliced
+together wherever they touch. The trail connects if one cycle remains, and is then numbered by pointer jumping.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerhouse.operators.components import connected_components
+from ledgerhouse.operators.joins import lookup
+from ledgerhouse.operators.latest import first_per_key
+from ledgerhouse.operators.ordered import running_total, with_blocks, with_previous
+from ledgerhouse.sources.scratch import materialize
+
+_PLACE = ["trail", "place"]
+_STEP = ["trail", "id", "origin", "destination"]
+
+
+def order_large_trails(steps: DataFrame) -> DataFrame:
+    """Add ``chained`` and ``position`` to steps whose group is named, as ``trail``, by its smallest id."""
+    steps = materialize(steps)
+    return (
+        _numbered(steps, ["trail"])
+        .join(_positions(steps.select(_STEP)), "id", "left")
+        .withColumns({"chained": F.isnotnull("position"), "position": F.coalesce("position", "number").cast("int")})
+        .drop("number")
+    )
+
+
+def _positions(steps: DataFrame) -> DataFrame:
+    """The ``position`` of each ``id`` in the trails that connect."""
+    closing = materialize(_closing_steps(steps))
+    if closing.isEmpty():
+        return closing.select("id", F.lit(0).alias("position"))
+    tours = materialize(steps.join(closing, "trail", "left_semi").unionByName(closing))
+    arrivals = _numbered(tours.select("trail", F.col("destination").alias("place"), "id"), _PLACE)
+    departures = _numbered(tours.select("trail", F.col("origin").alias("place"), "id"), _PLACE)
+    links = arrivals.join(departures.withColumnRenamed("id", "next"), [*_PLACE, "number"])
+    while True:
+        links = materialize(links.select(*_PLACE, "id", "next"))
+        components = connected_components(links, "id", "next").toDF("id", "component")
+        cycles = links.join(components, "id", "left").withColumn("cycle", F.coalesce("component", "id"))
+        visits = materialize(first_per_key(cycles, [*_PLACE, "cycle"], ["id"]))
+        guests = materialize(_guests(visits))
+        if guests.isEmpty():
+            break
+        links = links.join(_splices(guests), "id", "left").withColumn("next", F.coalesce("spliced", "next"))
+    whole = visits.groupBy("trail").agg((F.min("cycle") == F.max("cycle")).alias("connected")).where("connected")
+    return _count_from_start(lookup(links, whole, "trail", "left_semi"))
+
+
+def _closing_steps(steps: DataFrame) -> DataFrame:
+    """A step with a negative id from the end to the start, for each trail with at most one of each."""
+    excess = F.col("excess")
+    departures = steps.select("trail", F.col("origin").alias("place"), F.lit(1).alias("excess"))
+    return (
+        departures.union(steps.select("trail", "destination", F.lit(-1)))
+        .groupBy(_PLACE)
+        .agg(F.sum(excess).alias("excess"))
+        .groupBy("trail")
+        .agg(
+            F.sum(F.abs(excess)).alias("loose_ends"),
+            F.min_by("place", F.struct(excess, "place")).alias("origin"),
+            F.min_by("place", F.struct(-excess, "place")).alias("destination"),
+        )
+        .where("loose_ends <= 2")
+        .withColumn("id", -1 - F.col("trail"))
+        .select(_STEP)
+    )
+
+
+def _guests(visits: DataFrame) -> DataFrame:
+    """For each cycle that touches a smaller one, the one visit at which it will join that host.
+
+    A cycle joins at one place only, so the joins form a forest and cannot split a cycle again.
+    """
+    hosts = first_per_key(visits, _PLACE, ["cycle"]).select(*_PLACE, "cycle", "id", "next")
+    touching = lookup(visits, hosts.toDF(*_PLACE, "host", "host_id", "host_next"), _PLACE).where("cycle > host")
+    return first_per_key(touching, ["cycle"], ["host", "place"])
+
+
+def _splices(guests: DataFrame) -> DataFrame:
+    """New successors, as ``spliced``: at each place, the host and its guests pass theirs on in a ring."""
+    in_ring = with_previous(with_blocks(guests, "id", _PLACE), "next", _PLACE, ["id"], "passed_on")
+    back_to_host = guests.groupBy("host_id").agg(F.max_by("next", "id"))
+    return in_ring.select("id", F.coalesce("passed_on", "host_next").alias("spliced")).union(back_to_host)
+
+
+def _count_from_start(links: DataFrame) -> DataFrame:
+    """Each step's distance from the closing step, by pointers that reach twice as far in every pass."""
+    ranks = links.where("next >= 0").select("next", "id", F.lit(1).cast("bigint")).toDF("id", "back", "position")
+    while True:
+        ranks = materialize(ranks)
+        unfinished = ranks.where("back >= 0")
+        if unfinished.isEmpty():
+            return ranks.drop("back")
+        jumped = unfinished.join(ranks.toDF("back", "further", "distance"), "back")
+        ranks = ranks.where("back < 0").union(jumped.select("id", "further", F.col("position") + F.col("distance")))
+
+
+def _numbered(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    return running_total(with_blocks(rows, "id", group), F.lit(1), group, ["id"], "number")

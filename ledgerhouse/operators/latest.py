@@ -4,19 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from ledgerhouse.functions.columns import ColumnOrName
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The whole row that sorts first within each key.
 
     Spark plans the filter as a group limit that also runs before the shuffle, so a key with any number
     of copies sends one row per task. Columns that are not used later are never read.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the greatest version within each key. Rows tied on the version count once."""
-    return first_per_key(rows, key, [f"{column} DESC" for column in version])
+    return first_per_key(rows, key, [F.desc(column) for column in version])
+
+
+def newer_than(rows: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The latest row of each key, unless a stored row of that key has the same version or a greater one."""
+    known = stored.groupBy(key).agg(F.max(F.struct(*version)).alias("_stored"))
+    return (
+        latest_per_key(rows, [key], version)
+        .join(known, key, "left")
+        .where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored")))
+        .select(rows.columns)
+    )

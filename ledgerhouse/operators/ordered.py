@@ -7,14 +7,16 @@ A sample decides where to cut, which affects the balance of the tasks and never
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import WHOLE_GROUP, named, over
+from ledgerhouse.functions.columns import ColumnOrName, aliased, as_column
 
 BLOCK = "_block"
 
@@ -23,56 +25,66 @@ MAX_BLOCKS = 10_000
 SAMPLED_ROWS_PER_BLOCK = 100
 
 
-def position_of(major: str, minor: str) -> str:
-    """A number that never falls along an order by a small integer and then by an id."""
-    return f"{major} + log1p(greatest({minor}, 0)) / 64"
+def position_by_day(day: str, row_id: str) -> Column:
+    """A number that never falls along an order by a date and then by an id, so that a day can be cut too."""
+    return F.unix_date(day) + F.log1p(F.greatest(row_id, F.lit(0))) / 64
 
 
-def with_blocks(rows: DataFrame, position: str, group: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
-    """Number blocks so that the number never falls as the numeric ``position`` rises.
+def with_blocks(
+    rows: DataFrame, position: ColumnOrName, group: Sequence[str] = (), like: DataFrame | None = None
+) -> DataFrame:
+    """Number blocks so that the number never falls as the numeric, non-null ``position`` rises.
 
     With ``group``, only groups larger than an even share of the rows are cut; the others are one block.
     The sample is drawn from ``like`` if given, a cheaper frame with about the same distribution.
     """
-    blocks = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_BLOCKS), MAX_BLOCKS)
-    fingerprint = f"xxhash64({', '.join(group) or 0})"
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(max(partitions, MIN_BLOCKS), MAX_BLOCKS)
+    fingerprint = F.xxhash64(F.lit(0), *group)
+    # Adding 0 turns -0.0 into 0.0: the two are equal to SQL but not to the bucketizer.
+    position = as_column(position).cast("double") + 0.0
+
     source = rows if like is None else like
     fraction = min(1.0, blocks * SAMPLED_ROWS_PER_BLOCK / max(source.count(), 1))
-    sample = source.sample(fraction, seed=0).selectExpr(fingerprint, f"double({position}) AS position")
-    groups, positions = (column.to_numpy() for column in sample.where("position IS NOT NULL").toArrow().columns)
-
+    sample = source.sample(fraction, seed=0).select(fingerprint.alias("group"), position.alias("position")).dropna()
+    groups, positions = (column.to_numpy() for column in sample.toArrow().columns)
     seen, sizes = np.unique(groups, return_counts=True)
     large = seen[sizes * blocks >= len(groups)]
     if not large.size:
         return rows.withColumn(BLOCK, F.lit(0))
-    cuts = np.unique(np.quantile(positions[np.isin(groups, large)], np.arange(1, blocks) / blocks, method="lower") + 0.0)
-    bucketizer = Bucketizer(splits=[-np.inf, *cuts.tolist(), np.inf], inputCol="_position", outputCol="_bucket")
-    # Adding 0 turns -0.0 into 0.0: the two are equal to SQL but not to the bucketizer.
-    placed = bucketizer.transform(rows.selectExpr("*", f"double({position}) + 0D AS _position"))
-    is_large = f"{fingerprint} IN ({', '.join(f'{value}L' for value in large)})"
-    return placed.selectExpr("* EXCEPT (_position, _bucket)", f"if({is_large}, int(_bucket), 0) AS {BLOCK}")
+
+    cuts = np.unique(np.quantile(positions[np.isin(groups, large)], np.arange(1, blocks) / blocks, method="lower"))
+    bucketizer = Bucketizer(splits=[-np.inf, *cuts.tolist(), np.inf], inputCol="_position", outputCol=BLOCK)
+    block = F.when(fingerprint.isin(large.tolist()), F.col(BLOCK).cast("int")).otherwise(0)
+    return bucketizer.transform(rows.withColumn("_position", position)).withColumn(BLOCK, block).drop("_position")
 
 
-def running_total(blocked: DataFrame, value: str, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def running_total(
+    blocked: DataFrame, value: ColumnOrName, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Add the sum of ``value`` up to and including each row. Reads ``blocked`` twice, so pass written rows."""
-    within = over([*group, BLOCK], order, "ROWS UNBOUNDED PRECEDING")
+    so_far = Window.partitionBy(*group, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = _block_totals(blocked, value, group).select(*group, BLOCK, "_before")
     return (
-        blocked.join(_block_totals(blocked, value, group).select(*group, BLOCK, "_before"), [*group, BLOCK])
-        .selectExpr("*", f"_before + sum({value}) {within} AS {name}")
+        blocked.join(offsets, [*group, BLOCK])
+        .withColumn(name, F.col("_before") + F.sum(value).over(so_far))
         .drop(BLOCK, "_before")
     )
 
 
-def with_previous(blocked: DataFrame, value: str, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_previous(
+    blocked: DataFrame, value: ColumnOrName, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Add the ``value`` of the row before, null for a group's first row. ``order`` must have no ties."""
-    within = over([*group, BLOCK], order)
-    rows = blocked.selectExpr(
-        "*",
-        f"lag({value}) {within} AS {name}",
-        f"lag(true) {within} IS NULL AS _first",
-        f"lead(true) {within} IS NULL AS _last",
+    within = Window.partitionBy(*group, BLOCK).orderBy(*order)
+    rows = blocked.withColumns(
+        {
+            name: F.lag(value).over(within),
+            "_first": F.lag(F.lit(True)).over(within).isNull(),
+            "_last": F.lead(F.lit(True)).over(within).isNull(),
+        }
     )
-    ends = rows.where("_first OR _last").withColumn(name, F.expr(f"lag({value}) {over(group, order)}"))
+    ends = rows.where("_first OR _last").withColumn(name, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
     return rows.where("NOT _first").union(ends.where("_first")).drop(BLOCK, "_first", "_last")
 
 
@@ -83,31 +95,28 @@ def exact_percentiles(rows: DataFrame, value: str, group: Sequence[str], percent
     Reads ``rows`` several times, so pass written rows.
     """
     blocked = with_blocks(rows.select(*group, value), value)
-    places = {f"p{percent}": f"(_group_total * {percent} + 99) DIV 100" for percent in percents}
-    wanted = _block_totals(blocked, "1", group).where(
-        " OR ".join(f"{place} BETWEEN _before + 1 AND _before + _block_total" for place in places.values())
-    )
+    before, reached = F.col("_before"), F.col("_reached")
+    places = {f"p{percent}": F.expr(f"(_group_total * {percent} + 99) DIV 100") for percent in percents}
+    holds_place = (place.between(before + 1, before + F.col("_block_total")) for place in places.values())
+    wanted = _block_totals(blocked, F.lit(1), group).where(reduce(operator.or_, holds_place))
+    percentiles = {name: F.min(F.when(reached >= place, F.col(value))) for name, place in places.items()}
     return (
-        blocked.join(wanted, [*group, BLOCK])
-        .groupBy(*group, BLOCK, "_before", "_group_total", value)
-        .count()
-        .selectExpr("*", f"_before + sum(count) {over([*group, BLOCK], [value])} AS _reached")
+        blocked.join(wanted, [*group, BLOCK], "left_semi")
+        .groupBy(*group, value)
+        .agg(F.count("*").alias("_copies"), F.max(BLOCK).alias(BLOCK))
+        .join(wanted, [*group, BLOCK])
+        .withColumn("_reached", before + F.sum("_copies").over(Window.partitionBy(*group, BLOCK).orderBy(value)))
         .groupBy(*group)
-        .agg(
-            *named(count="max(_group_total)"),
-            *named(**{name: f"min({value}) FILTER (WHERE _reached >= {place})" for name, place in places.items()}),
-        )
+        .agg(F.max("_group_total").alias("count"), *aliased(percentiles))
     )
 
 
-def _block_totals(blocked: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
+def _block_totals(blocked: DataFrame, value: ColumnOrName, group: Sequence[str]) -> DataFrame:
     """One row per block, so a window over a whole group sees at most ``MAX_BLOCKS`` rows."""
+    whole_group = Window.partitionBy(*group)
     return (
         blocked.groupBy(*group, BLOCK)
-        .agg(*named(_block_total=f"sum({value})"))
-        .selectExpr(
-            "*",
-            f"sum(_block_total) {over(group, [BLOCK])} - _block_total AS _before",
-            f"sum(_block_total) {over(group, [BLOCK], WHOLE_GROUP)} AS _group_total",
-        )
+        .agg(F.sum(value).alias("_block_total"))
+        .withColumn("_before", F.sum("_block_total").over(whole_group.orderBy(BLOCK)) - F.col("_block_total"))
+        .withColumn("_group_total", F.sum("_block_total").over(whole_group))
     )

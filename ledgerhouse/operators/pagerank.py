@@ -5,70 +5,84 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.sources.scratch import materialize, materialize_measured, small_frame
+from ledgerhouse.sources.scratch import materialize, small_frame
 
 # A node with more outgoing links than this has them spread over several join keys.
 LINKS_PER_SLICE = 1_000_000
 ITERATIONS_PER_WRITE = 5
 
-# The extra node that holds the even share which every real node gets next. No real node may be named so.
-_POOL = ""
+# The number of the extra node that holds the even share which every real node gets next.
+_POOL = -1
 
 
 def pagerank(
     edges: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_slice: int = LINKS_PER_SLICE
 ) -> DataFrame:
-    """Each ``node`` with its ``score``, from edges with text ``source`` and ``target`` and a positive ``weight``.
+    """Each ``node`` with its ``score``, from edges with a ``source``, a ``target`` and a positive ``weight``.
 
     A node without outgoing edges hands its score to all nodes alike. That share flows through a pool node
     instead of being summed and broadcast in every iteration, so an iteration is one join and one sum.
+    Nodes can be of any type: they are numbered once, and only the numbers are shuffled from then on.
     """
-    links = materialize(edges.groupBy("source", "target").agg(*named(weight="sum(weight)")))
-    nodes, size = materialize_measured(
-        links.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, NULL AS weight)))")
-        .groupBy("node")
-        .agg(*named(outgoing="sum(weight)", slices=f"int(greatest(ceil(count(weight) / {links_per_slice}), 1))")),
-        nodes="greatest(count(*), 1)",
-        dead_ends="count_if(outgoing IS NULL)",
-    )
-    count = size["nodes"]
-    pool_slices = math.ceil(count / links_per_slice)
-    flows = materialize(_flows(links, nodes, damping, count, pool_slices))
+    links = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    nodes = materialize(_numbered_nodes(links, links_per_slice))
+    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.isnull("outgoing"))).first()
+    if not count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
     base = (1 - damping) / count
-    pool = [(_POOL, base + damping * size["dead_ends"] / count**2, pool_slices)]
-    scores = nodes.selectExpr("node", f"1D / {count} AS score", "slices")
-    scores = scores.union(small_frame(edges.sparkSession, pool, "node string, score double, slices int"))
-    received = named(score=f"sum(score * part) + if(target = '{_POOL}', {base!r}D, 0)", slices="max(target_slices)")
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_WRITE == 0:
+    pool_row = (_POOL, base + damping * dead_ends / count**2, math.ceil(count / links_per_slice))
+    pool = small_frame(edges.sparkSession, [pool_row], "number bigint, score double, slices bigint")
+    flows = materialize(_flows(links, nodes, pool_row[2], damping, count))
+    scores = nodes.select("number", F.lit(1 / count).alias("score"), "slices").union(pool)
+    for done in range(1, iterations + 1):
+        scores = _iterate(scores, flows, base)
+        if done % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-        handed_on = scores.selectExpr("node AS source", "score", "explode(sequence(0, slices - 1)) AS slice")
-        scores = handed_on.join(flows, ["source", "slice"]).groupBy("target").agg(*received).withColumnRenamed("target", "node")
-    return materialize(scores).where(f"node <> '{_POOL}'").drop("slices")
+    return scores.join(nodes, "number").select("node", "score")
+
 
+def _numbered_nodes(links: DataFrame, links_per_slice: int) -> DataFrame:
+    """Each node with its ``outgoing`` weight, null for a dead end, and the ``slices`` that its links need."""
+    ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(None)))
+    slices = F.greatest(F.ceil(F.count("weight") / links_per_slice), F.lit(1))
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), slices.alias("slices"))
+    return nodes.withColumn("number", F.monotonically_increasing_id())
 
-def _flows(links: DataFrame, nodes: DataFrame, damping: float, count: int, pool_slices: int) -> DataFrame:
-    """The ``part`` of its source's score that each target gets in one iteration.
+
+def _flows(links: DataFrame, nodes: DataFrame, pool_slices: int, damping: float, count: int) -> DataFrame:
+    """The ``part`` of its giver's score that each taker gets in one iteration.
 
     The pool gives all of its score to every node. Whatever reaches a dead end also feeds the pool.
     """
-    along_links = (
-        links.join(nodes.toDF("source", "outgoing", "slices"), "source")
-        .join(nodes.toDF("target", "onward", "target_slices"), "target")
-        .selectExpr("source", "slices", "target", "target_slices", f"{damping}D * weight / outgoing AS part", "onward")
-    )
-    from_pool = nodes.selectExpr(f"'{_POOL}'", str(pool_slices), "node", "slices", "1D", "outgoing")
-    direct = along_links.union(from_pool)
-    # The flow of nothing keeps the pool alive in a graph without dead ends.
-    idle = small_frame(links.sparkSession, [(_POOL, pool_slices, 0.0)], "source string, slices int, part double")
+    givers = nodes.toDF("source", "outgoing", "slices", "giver")
+    takers = nodes.toDF("target", "onward", "taker_slices", "taker")
+    columns = ["giver", "slices", "taker", "taker_slices", "part", "onward"]
+    along_links = links.join(givers, "source").join(takers, "target")
+    along_links = along_links.withColumn("part", damping * F.col("weight") / F.col("outgoing"))
+    from_pool = takers.withColumns({"giver": F.lit(_POOL), "slices": F.lit(pool_slices), "part": F.lit(1.0)})
+    direct = along_links.select(columns).union(from_pool.select(columns))
+    # The pool always feeds itself, if only with nothing, so that it has a score in a graph without dead ends.
+    to_dead_ends = F.sum(F.when(F.isnull("onward"), F.col("part")).otherwise(0.0))
     to_pool = (
-        direct.where("onward IS NULL")
-        .select(idle.columns)
-        .union(idle)
-        .groupBy("source", "slices")
-        .agg(*named(target=f"'{_POOL}'", target_slices=str(pool_slices), part=f"{damping}D * sum(part) / {count}"))
+        direct.where(F.isnull("onward") | (F.col("giver") == _POOL))
+        .groupBy("giver", "slices")
+        .agg((to_dead_ends * damping / count).alias("part"))
+        .withColumns({"taker": F.lit(_POOL), "taker_slices": F.lit(pool_slices)})
+    )
+    flows = direct.drop("onward").unionByName(to_pool)
+    return flows.withColumn("slice", F.pmod(F.hash("taker"), "slices")).drop("slices")
+
+
+def _iterate(scores: DataFrame, flows: DataFrame, base: float) -> DataFrame:
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    received = F.sum(F.col("score") * F.col("part")) + F.when(F.col("taker") == _POOL, base).otherwise(0.0)
+    return (
+        scores.select(F.col("number").alias("giver"), "score", each_slice.alias("slice"))
+        .join(flows, ["giver", "slice"])
+        .groupBy("taker")
+        .agg(received, F.max("taker_slices"))
+        .toDF("number", "score", "slices")
     )
-    return direct.drop("onward").union(to_pool).selectExpr("* EXCEPT (slices)", "pmod(hash(target), slices) AS slice")

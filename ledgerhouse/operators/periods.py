@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import months_apart
-from ledgerhouse.functions.expressions import over
 
 
 def each_month(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every month from that of one date to that of a later one, as the month's first day."""
     return (
-        rows.withColumn("_months", months_apart(first, last))
-        .selectExpr("*", "explode(sequence(0, _months)) AS _step")
-        .selectExpr("* EXCEPT (_months, _step)", f"add_months(trunc({first}, 'month'), _step) AS {name}")
+        rows.withColumn("_step", F.explode(F.sequence(F.lit(0), months_apart(first, last))))
+        .withColumn(name, F.add_months(F.trunc(first, "month"), F.col("_step")))
+        .drop("_step")
     )
 
 
 def trailing_sum(value: str, key: str, day: str, days_back: range) -> Column:
     """The sum over the key's rows that lie a number of days in ``days_back`` before this one; 0 if none.
 
-    It is the difference of two running sums, so the cost per row does not depend on the length of the span.
+    ``day`` names a column of day numbers. The sum is the difference of two running sums, so the cost per
+    row does not depend on the length of the span.
     """
+    by_day = Window.partitionBy(key).orderBy(day)
 
-    def up_to(days: int) -> str:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
-        return f"coalesce(sum({value}) {over([key], [day], frame)}, 0)"
+    def up_to(days: int) -> Column:
+        return F.coalesce(F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, -days)), F.lit(0))
 
-    return F.expr(f"{up_to(days_back.start)} - {up_to(days_back.stop)}")
+    return up_to(days_back.start) - up_to(days_back.stop)

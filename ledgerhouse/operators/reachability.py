@@ -12,41 +12,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.tasks import ship_with_tasks
-from ledgerhouse.sources.scratch import materialize, materialize_measured
+from ledgerhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 # How many dated hops a task holds in memory, on average.
 HOPS_PER_TASK = 2_000_000
+# How many hops are followed by joins alone, which settle the many short chains before any task searches.
+JOINED_HOPS = 2
 
 
 def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HOPS_PER_TASK) -> DataFrame:
-    """The earliest ``day`` on which each ``node`` can be reached, over chains of any length.
+    """The earliest ``day`` on which each text ``node`` can be reached, over chains of any length.
 
     ``starts`` has ``node`` and ``day``. A hop leads from ``source`` to ``target`` on its ``day``, if the
     source was reached by then. Each pass drops the hops that can no longer improve their target, and lets
-    every task follow its share of the rest as far as they lead. Shares are slices of time, since the next
-    hop of a chain tends to be near in time. It ends when no hop improves anything.
+    every task follow its share of the rest as far as they lead, so a long chain does not need one pass per
+    hop. Shares are slices of time, since the next hop of a chain tends to be near in time. It ends when no
+    hop improves anything.
     """
     # A link's distinct days are bounded by the calendar.
-    links = hops.groupBy("source", "target").agg(*named(days="sort_array(collect_set(unix_date(day)))"))
-    found = starts.selectExpr("node", "unix_date(day) AS day")
+    days = F.sort_array(F.collect_set(F.unix_date("day")))
+    links = materialize(hops.groupBy("source", "target").agg(days.alias("days")))
+    reached = _earliest(starts.select("node", F.unix_date("day").alias("day")))
+    for _ in range(JOINED_HOPS):
+        reached = _earliest(reached.union(_one_hop(links, reached)))
     while True:
-        reached = materialize(found.groupBy("node").agg(*named(day="min(day)")))
-        links = lookup(links.select("source", "target", "days"), reached.toDF("target", "target_day"), "target")
-        links = links.selectExpr("source", "target", "filter(days, day -> target_day IS NULL OR day < target_day) AS days")
-        links, left = materialize_measured(
-            lookup(links.where("size(days) > 0"), reached.toDF("source", "source_day"), "source"),
-            usable="count_if(array_max(days) >= source_day)",
-            hops="sum(size(days))",
-        )
-        if not left["usable"]:
-            return reached.selectExpr("node", "date_from_unix_date(day) AS day")
-        shares = links.repartitionByRange(math.ceil(left["hops"] / hops_per_task), F.array_max("days"), "source", "target")
-        found = reached.union(shares.mapInArrow(_follow, "node string, day int"))
+        links = materialize(_open_links(links, reached))
+        is_usable = F.array_max("days") >= F.col("source_day")
+        usable, open_hops = links.agg(F.count_if(is_usable), F.sum(F.size("days"))).first()
+        if not usable:
+            return reached.select("node", F.date_from_unix_date("day").alias("day"))
+        shares = links.repartitionByRange(math.ceil(open_hops / hops_per_task), F.array_max("days"), "source", "target")
+        reached = _earliest(reached.union(shares.mapInArrow(_follow, "node string, day int")))
+
+
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    return materialize(arrivals.dropna().groupBy("node").agg(F.min("day").alias("day")))
+
+
+def _one_hop(links: DataFrame, reached: DataFrame) -> DataFrame:
+    arrival = F.array_min(F.filter("days", lambda day: day >= F.col("source_day")))
+    return links.join(reached.toDF("source", "source_day"), "source").select("target", arrival)
+
+
+def _open_links(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The links with the days that would improve their target, and the day on which their source is reached."""
+    improving = F.filter("days", lambda day: F.isnull("target_day") | (day < F.col("target_day")))
+    links = links.join(reached.toDF("target", "target_day"), "target", "left")
+    links = links.select("source", "target", improving.alias("days")).where(F.size("days") > 0)
+    return lookup(links, reached.toDF("source", "source_day"), "source")
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,18 @@
-"""Row-by-row changes of shape."""
+"""Changes of shape that need no shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerhouse.functions.columns import ColumnOrName, aliased
 
 # What stands for a missing value in stores whose columns cannot be null.
-TYPE_DEFAULTS = {"string": "''", "int": "0", "bigint": "0L", "double": "0D", "date": "DATE '1970-01-01'"}
+TYPE_DEFAULTS = {"string": "", "int": 0, "bigint": 0, "double": 0.0, "date": date(1970, 1, 1)}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,15 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def wide_to_long(rows: DataFrame, key: str, period: str, measures: Mapping[int, Mapping[str, str]]) -> DataFrame:
+def wide_to_long(
+    rows: DataFrame, key: str, period: str, measures: Mapping[int, Mapping[str, ColumnOrName]]
+) -> DataFrame:
     """One row per key and period, in one scan. ``measures`` says which column holds each measure of a period."""
-    structs = (
-        f"struct({value} AS {period}, {', '.join(f'{column} AS {name}' for name, column in columns.items())})"
-        for value, columns in measures.items()
-    )
-    return rows.selectExpr(key, f"inline(array({', '.join(structs)}))")
+    periods = [F.struct(F.lit(value).alias(period), *aliased(columns)) for value, columns in measures.items()]
+    return rows.select(key, F.inline(F.array(*periods)))
 
 
 def fill_type_defaults(rows: DataFrame) -> DataFrame:
     """Replace every null by the default of its column's type."""
-    return rows.selectExpr(*(f"coalesce(`{name}`, {TYPE_DEFAULTS[kind]}) AS `{name}`" for name, kind in rows.dtypes))
+    return rows.withColumns({name: F.coalesce(name, F.lit(TYPE_DEFAULTS[kind])) for name, kind in rows.dtypes})

@@ -1,7 +1,7 @@
 """Ordering the steps of a group so that each starts where the one before ended: an Eulerian trail.
 
-Groups of ordinary size are walked inside a task. A group too large for that is solved by joins alone,
-after Atallah and Vishkin, "Finding Euler tours in parallel" (1984). Both ways are exact.
+Groups of ordinary size are walked inside a task. A group too large for that is solved by joins alone, in
+``large_trails``. Both ways are exact.
 """
 
 from __future__ import annotations
@@ -13,45 +13,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.operators.components import connected_components
-from ledgerhouse.operators.joins import lookup
-from ledgerhouse.operators.latest import first_per_key
-from ledgerhouse.operators.ordered import running_total, with_blocks, with_previous
+from ledgerhouse.operators.large_trails import order_large_trails
 from ledgerhouse.operators.tasks import ship_with_tasks
-from ledgerhouse.sources.scratch import materialize, materialize_measured
+from ledgerhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 # The largest group that is gathered in one task.
 STEPS_PER_TASK = 200_000
 
-_PLACE = ["trail", "place"]
-
 
 def order_trails(steps: DataFrame, group: Sequence[str], steps_per_task: int = STEPS_PER_TASK) -> DataFrame:
     """Give each step its ``position`` in its group, and say whether the group is ``chained``.
 
-    A step has an ``origin``, a ``destination`` and an ``id`` that is not negative and unique over all groups.
-    A group is chained if some order of its steps connects; if none does, its positions follow the ids.
+    A step has a bigint ``origin`` and ``destination``, and an ``id`` that is not negative and unique over all
+    groups. A group is chained if some order of its steps connects; if none does, its positions follow the ids.
     """
     steps = materialize(steps.select(*group, "id", "origin", "destination"))
-    sizes = steps.groupBy(*group).agg(*named(steps="count(*)", trail="min(id)"))
-    large = sizes.where(f"steps > {steps_per_task}").drop("steps")
+    sizes = steps.groupBy(*group).agg(F.count("*").alias("steps"), F.min("id").alias("trail"))
+    large = materialize(sizes.where(F.col("steps") > steps_per_task).drop("steps"))
     if large.isEmpty():
         return _order_in_tasks(steps, group)
 
-    marked = steps.join(materialize(large), list(group), "left")
-    spread = materialize(marked.where("trail IS NOT NULL"))
-    ordered = (
-        _numbered(spread, ["trail"])
-        .join(_positions_by_joins(spread.select("trail", "id", "origin", "destination")), "id", "left")
-        .selectExpr(*group, "id", "position IS NOT NULL AS chained", "int(coalesce(position, number)) AS position")
-    )
-    return _order_in_tasks(marked.where("trail IS NULL"), group).union(ordered)
+    marked = steps.join(large, list(group), "left")
+    ordinary = _order_in_tasks(marked.where("trail IS NULL"), group)
+    return ordinary.union(order_large_trails(marked.where("trail IS NOT NULL")).select(ordinary.columns))
 
 
-def walk(origins: Sequence[str], destinations: Sequence[str]) -> list[int] | None:
+def walk(origins: Sequence[int], destinations: Sequence[int]) -> list[int] | None:
     """The indexes of the steps in an order that connects, by Hierholzer's algorithm; ``None`` if there is none."""
     starts = Counter(origins) - Counter(destinations)
     if starts.total() > 1:
@@ -78,90 +67,20 @@ def _walk_all(origins: pa.Array, destinations: pa.Array) -> pa.Array:
 
 def _order_in_tasks(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     """Most groups already connect in the order of their ids. Only the others are handed to Python."""
-    ends = (F.expr(f"if(in_order, NULL, CAST(steps.{end} AS ARRAY<STRING>))") for end in ("origin", "destination"))
+    ids, origins, destinations = (F.col(f"steps.{name}") for name in ("id", "origin", "destination"))
+    count, in_order, walked = F.size("steps"), F.col("in_order"), F.col("walked")
+    walk_all = F.arrow_udf(_walk_all, "array<int>")
+    ordered_ids = F.coalesce(F.transform(walked, lambda index: F.col("steps")[index]["id"]), ids)
     return (
-        steps.groupBy(*group)
-        .agg(*named(steps="sort_array(collect_list(struct(id, origin, destination)))"))
-        .selectExpr("*", "slice(steps.origin, 2, size(steps)) = slice(steps.destination, 1, size(steps) - 1) AS in_order")
-        .withColumn("walked", F.arrow_udf(_walk_all, "array<int>")(*ends))
-        .selectExpr(
+        steps.repartition(*group)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("id", "origin", "destination"))).alias("steps"))
+        .withColumn("in_order", F.slice(origins, 2, count) == F.slice(destinations, 1, count - 1))
+        .withColumn("walked", walk_all(F.when(~in_order, origins), F.when(~in_order, destinations)))
+        .select(
             *group,
-            "in_order OR walked IS NOT NULL AS chained",
-            "posexplode(coalesce(transform(walked, index -> steps[index].id), steps.id)) AS (index, id)",
-        )
-        .selectExpr(*group, "id", "chained", "index + 1 AS position")
-    )
-
-
-def _positions_by_joins(steps: DataFrame) -> DataFrame:
-    """The ``position`` of each ``id`` in the trails that connect.
-
-    A closing step turns a trail into a tour. Pairing arrivals with departures at every place cuts the tour
-    into cycles, which are spliced together wherever they touch. The trail connects if one cycle remains.
-    """
-    closing = materialize(_closing_steps(steps))
-    tours = materialize(steps.join(closing, "trail", "left_semi").unionByName(closing))
-    arrivals = _numbered(tours.selectExpr("trail", "destination AS place", "id"), _PLACE)
-    departures = _numbered(tours.selectExpr("trail", "origin AS place", "id"), _PLACE).withColumnRenamed("id", "next")
-    links = arrivals.join(departures, [*_PLACE, "number"])
-    while True:
-        links = materialize(links.select(*_PLACE, "id", "next"))
-        components = connected_components(links, "id", "next").toDF("id", "component")
-        cycles = links.join(components, "id", "left").selectExpr("*", "coalesce(component, id) AS cycle")
-        visits = materialize(first_per_key(cycles, [*_PLACE, "cycle"], ["id"]))
-        splices = _splices(visits)
-        if splices is None:
-            break
-        links = links.join(splices, "id", "left").withColumn("next", F.coalesce("spliced", "next"))
-    whole = visits.groupBy("trail").agg(*named(connected="min(cycle) = max(cycle)")).where("connected")
-    return _count_from_start(lookup(links, whole, "trail", "left_semi"))
-
-
-def _closing_steps(steps: DataFrame) -> DataFrame:
-    """A step with a negative id from the end to the start, for each trail with at most one of each."""
-    return (
-        steps.selectExpr("trail", "inline(array(struct(origin AS place, 1 AS excess), struct(destination AS place, -1 AS excess)))")
-        .groupBy(_PLACE)
-        .agg(*named(excess="sum(excess)"))
-        .groupBy("trail")
-        .agg(
-            *named(
-                loose_ends="sum(abs(excess))",
-                origin="min_by(place, struct(excess, place))",
-                destination="min_by(place, struct(-excess, place))",
-            )
+            (in_order | walked.isNotNull()).alias("chained"),
+            F.posexplode(ordered_ids).alias("index", "id"),
         )
-        .where("loose_ends <= 2")
-        .selectExpr("trail", "-1 - trail AS id", "origin", "destination")
+        .select(*group, "id", "chained", (F.col("index") + 1).alias("position"))
     )
-
-
-def _splices(visits: DataFrame) -> DataFrame | None:
-    """New successors, as ``spliced``, that join each cycle to a smaller one it touches; ``None`` if none touch.
-
-    A cycle joins at one place only, so the joins form a forest and cannot split a cycle again. At that
-    place the host and its guests pass their successors on in a ring.
-    """
-    hosts = first_per_key(visits, _PLACE, ["cycle"]).selectExpr(*_PLACE, "cycle AS host", "id AS host_id", "next AS host_next")
-    touching = lookup(visits, hosts, _PLACE).where("cycle > host")
-    guests, found = materialize_measured(first_per_key(touching, ["cycle"], ["host", "place"]), guests="count(*)")
-    if not found["guests"]:
-        return None
-    in_ring = with_previous(with_blocks(guests, "id", _PLACE), "next", _PLACE, ["id"], "passed_on")
-    back_to_host = guests.groupBy("host_id").agg(*named(spliced="max_by(next, id)"))
-    return in_ring.selectExpr("id", "coalesce(passed_on, host_next) AS spliced").union(back_to_host)
-
-
-def _count_from_start(links: DataFrame) -> DataFrame:
-    """Each step's distance from the closing step, by pointers that reach twice as far in every pass."""
-    ranks = links.where("next >= 0").selectExpr("next AS id", "id AS back", "1L AS position")
-    while True:
-        ranks, left = materialize_measured(ranks, unfinished="count_if(back >= 0)")
-        if not left["unfinished"]:
-            return ranks.drop("back")
-        jumped = ranks.where("back >= 0").join(ranks.toDF("back", "further", "distance"), "back")
-        ranks = ranks.where("back < 0").union(jumped.selectExpr("id", "further", "position + distance"))
-
-
-def _numbered(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return running_total(with_blocks(rows, "id", group), "1", group, ["id"], "number")

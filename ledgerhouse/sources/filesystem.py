@@ -6,6 +6,7 @@ import uuid
 from contextlib import closing
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +23,10 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
     def unique_child(self, prefix: str) -> Location:
         """A place below this one that nothing else has used or will use."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
@@ -53,18 +58,30 @@ class Location:
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)
         codec = codecs.getCodec(self._handle)
         with closing(self._filesystem.open(self._handle)) as stream:
-            text = self._java("java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            content = codec.createInputStream(stream) if codec else stream
+            text = self._java("java.io.InputStreamReader")(content, "UTF-8")
             line = self._java("java.io.BufferedReader")(text).readLine()
         return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def create(self, text: str = "") -> None:
         """Make a new file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        draft = Location(self.spark, self.path.rpartition("/")[0]).unique_child(".draft")
+        draft = self.parent.unique_child(".draft")
         with closing(self._filesystem.create(draft._handle, False)) as stream:
             stream.write(text.encode())
         if self.exists() or not self._filesystem.rename(draft._handle, self._handle):
             raise FileExistsError(self.path)
 
+    def claim(self) -> bool:
+        """Make this folder unless it exists. Of all who try at the same moment, exactly one succeeds.
+
+        A local rename replaces an existing file, but never a folder with content, so a filled folder is moved in.
+        """
+        token = uuid.uuid4().hex
+        draft = self.parent.unique_child(".draft")
+        (draft / token).create()
+        self._filesystem.rename(draft._handle, self._handle)
+        return (self / token).exists()
+
     def temporary_child(self, prefix: str) -> Location:
         """Make a new folder below this one. That folder alone is removed when the application ends."""
         child = self.unique_child(prefix)
@@ -72,17 +89,17 @@ class Location:
         self._filesystem.deleteOnExit(child._handle)
         return child
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 
     @cached_property
-    def _configuration(self):
+    def _configuration(self) -> JavaObject:
         return self.spark._jsc.hadoopConfiguration()
 
     @cached_property
-    def _handle(self):
+    def _handle(self) -> JavaObject:
         return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _filesystem(self):
+    def _filesystem(self) -> JavaObject:
         return self._handle.getFileSystem(self._configuration)

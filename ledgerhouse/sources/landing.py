@@ -12,10 +12,12 @@ The number after the source name is the file's id. It is optional, and 0 if left
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import side_by_side
@@ -25,6 +27,8 @@ from ledgerhouse.sources.schemas import BY_NAME, Source
 from ledgerhouse.sources.scratch import small_frame
 
 HEADER_FILE = "header.csv"
+FILES_SCHEMA = "file_id bigint, source_name string, load_date date, header_line string"
+LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 _FILE_PATH = re.compile(
     rf"""load_date=(?P<day>\d{{4}}-\d\d-\d\d)/
@@ -33,6 +37,12 @@ _FILE_PATH = re.compile(
     re.VERBOSE,
 )
 
+# Follows the number of a line in a part if its text is percent-encoded, because it holds a line feed.
+_ENCODED = "%"
+
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROWS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class LandedFile:
@@ -55,12 +65,13 @@ class LandedFile:
 
     @property
     def label(self) -> str:
-        """What tells this file from the others of its source."""
-        return f"{self.load_date}.{self.file_id}"
+        """What tells this file from all others."""
+        return f"{self.source.name}.{self.load_date}.{self.file_id}"
 
     def header(self) -> list[str] | None:
         """The column names, or ``None`` if the header is broken or repeats a name."""
-        return header_names(self.location.read_text().removesuffix("\n") if self.in_parts else self.location.first_line())
+        line = self.location.read_text().removesuffix("\n") if self.in_parts else self.location.first_line()
+        return header_names(line)
 
     def lines(self) -> DataFrame:
         """The non-empty lines below the header, as ``line_no`` and ``line_text``.
@@ -70,16 +81,10 @@ class LandedFile:
         """
         reader = self.location.spark.read
         if self.in_parts:
-            folder = self.location.path.removesuffix(HEADER_FILE)
-            lines = reader.text(folder, lineSep="\n", pathGlobFilter="part-*").selectExpr(
-                "bigint(substring_index(value, ';', 1)) AS line_no",
-                "substr(value, instr(value, ';') + 1) AS line_text",
-            )
-            return lines.where("line_text <> ''")
-        place_in_split = f"monotonically_increasing_id() % {2**33} + 1"
-        lines = reader.text(self.location.path).selectExpr(
-            f"_metadata.file_block_start + {place_in_split} AS line_no", "value AS line_text"
-        )
+            parts = reader.text(self.location.parent.path, lineSep="\n", pathGlobFilter="part-*")
+            return parts.select(_unpack_line(F.col("value"))).where("line_text <> ''")
+        line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+        lines = reader.text(self.location.path).select(line_no.alias("line_no"), F.col("value").alias("line_text"))
         return lines.where("line_no > 1 AND line_text <> ''")
 
 
@@ -100,36 +105,60 @@ class Inbox:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.files = spark.read.schema("file_id bigint, source_name string, load_date date, header_line string").parquet(
-            f"{folder}/landed_files.parquet"
-        )
-        self.lines = spark.read.schema("file_id bigint, line_no bigint, line_text string").parquet(
-            f"{folder}/landed_lines.parquet"
-        )
+        self.folder = folder
 
-    def load_dates(self) -> list[date]:
-        return sorted(row.load_date for row in self.files.select("load_date").distinct().collect())
+    @cached_property
+    def files(self) -> list[Row]:
+        """There is at most one file per source and day, so the calendar bounds this list."""
+        return self.spark.read.schema(FILES_SCHEMA).parquet(f"{self.folder}/landed_files.parquet").collect()
 
-    def land(self, landing_dir: str, where: str = "true") -> list[LandedFile]:
-        """Write the files that meet a condition to a landing folder that does not have them yet.
+    def load_dates(self) -> list[date]:
+        return sorted({file.load_date for file in self.files})
 
-        Lines go from the scan straight to their parts, so a huge file is written by many tasks.
-        """
+    def land(
+        self, landing_dir: str, sources: Collection[str] = tuple(BY_NAME), days: Collection[date] | None = None
+    ) -> list[LandedFile]:
+        """Write the files of some sources and days, by default all, to a landing folder that lacks them."""
         landing = Location(self.spark, landing_dir)
-        # One file per source and day: few enough to list here and to broadcast.
-        files = self.files.where(F.col("source_name").isin(*BY_NAME)).where(where).collect()
-        places = {row.file_id: (row.load_date, f"{row.source_name}.{row.file_id}") for row in files}
-        folders = {file_id: landing / f"load_date={day}" / f"file={name}" for file_id, (day, name) in places.items()}
-        if taken := [folder.path for folder in folders.values() if folder.exists()]:
+        files = [row for row in self.files if row.source_name in sources and (days is None or row.load_date in days)]
+        headers = {row: landing / f"load_date={row.load_date}" / f"file={_name(row)}" / HEADER_FILE for row in files}
+        if taken := [header.parent.path for header in headers.values() if header.parent.exists()]:
             raise FileExistsError(f"Already landed: {taken}")
-
-        targets = [(file_id, *place) for file_id, place in places.items()]
+        self._write_parts(files, landing)
+        side_by_side(self.spark, lambda row: headers[row].create(row.header_line + "\n"), files)
+        return [LandedFile.at(header) for header in headers.values()]
+
+    def _write_parts(self, files: Sequence[Row], landing: Location) -> None:
+        """Lines go from the scan straight to their parts, so a huge file is written by many tasks."""
+        places = ((row.file_id, row.load_date, _name(row)) for row in files)
+        folders = small_frame(self.spark, places, "file_id bigint, load_date date, file string")
         (
-            self.lines.join(F.broadcast(small_frame(self.spark, targets, "file_id bigint, load_date date, file string")), "file_id")
-            .selectExpr("load_date", "file", "concat(line_no, ';', coalesce(line_text, ''))")
+            self.spark.read.schema(LINES_SCHEMA)
+            .parquet(f"{self.folder}/landed_lines.parquet")
+            .where(F.col("file_id").isin([row.file_id for row in files]) & (F.col("line_text") != ""))
+            .join(F.broadcast(folders), "file_id")
+            .select("load_date", "file", _pack_line(F.col("line_no"), F.col("line_text")))
             .write.mode("append")
             .partitionBy("load_date", "file")
             .text(landing.path, lineSep="\n")
         )
-        side_by_side(self.spark, lambda row: (folders[row.file_id] / HEADER_FILE).create(row.header_line + "\n"), files)
-        return [LandedFile.at(folder / HEADER_FILE) for folder in folders.values()]
+
+
+def _name(file: Row) -> str:
+    return f"{file.source_name}.{file.file_id}"
+
+
+def _pack_line(line_no: Column, text: Column) -> Column:
+    number = line_no.cast("string")
+    encoded = F.concat(number, F.lit(f"{_ENCODED};"), F.url_encode(text))
+    return F.when(text.contains("\n"), encoded).otherwise(F.concat(number, F.lit(";"), text))
+
+
+def _unpack_line(packed: Column) -> list[Column]:
+    number = F.substring_index(packed, ";", 1)
+    # Cutting bytes spares a walk over all characters of the line.
+    text = F.substr(packed.cast("binary"), F.octet_length(number) + 2).cast("string")
+    return [
+        F.btrim(number, F.lit(_ENCODED)).cast("bigint").alias("line_no"),
+        F.when(number.endswith(_ENCODED), F.url_decode(text)).otherwise(text).alias("line_text"),
+    ]

@@ -8,11 +8,10 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerhouse.functions.expressions import named
 from ledgerhouse.sources.filesystem import Location
 
 
@@ -40,15 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     so that it broadcasts the result exactly when it is small enough.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and evaluate aggregates over the rows while they are written."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *named(**measures))), observation.get
+    folder = scratch_folder(spark, "step")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

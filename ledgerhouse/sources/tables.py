@@ -7,11 +7,11 @@ job that dies before that leaves the table as it was, and nothing is ever overwr
 
 from __future__ import annotations
 
+import dataclasses
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +23,9 @@ from ledgerhouse.sources.scratch import small_frame
 # A table is rewritten once reading it would mean resolving this many upserts.
 MAX_PENDING_UPSERTS = 64
 
+_MANIFESTS = "manifests"
+_YEAR = "partition_year"
+
 Notes = Mapping[str, Any] | None
 
 
@@ -31,9 +34,14 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders) if folders else small_frame(spark, [], schema)
 
 
+def schema_of(rows: DataFrame) -> str:
+    """The schema under which rows are read back from Parquet, where every column can be null."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+
+
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its folders of rows, the upserts on top of them, and its writer's notes."""
+    """One version of a table: its folders of rows, the upserts on top of them, and its writers' notes."""
 
     version: int = 0
     schema: str = ""
@@ -44,6 +52,14 @@ class Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A change whose ``rows`` are written and can be read, but are no part of the table until it is published."""
+
+    rows: DataFrame
+    publish: Callable[[Notes], Table]
+
+
 class Table:
     """A handle on the version that was current when it was opened, which follows its own writes.
 
@@ -53,10 +69,9 @@ class Table:
     """
 
     def __init__(self, location: Location):
+        self.spark = location.spark
         self.location = location
-        manifests = location / "manifests"
-        names = manifests.names()
-        self.manifest = Manifest(**json.loads((manifests / names[-1]).read_text())) if names else Manifest()
+        self.manifest = next(iter(self._last_manifests(1)), Manifest())
 
     @property
     def exists(self) -> bool:
@@ -68,9 +83,7 @@ class Table:
 
     def create(self, schema: str) -> Table:
         """Make an empty table unless there is one."""
-        if not self.exists:
-            self._publish(None, schema=schema)
-        return self
+        return self if self.exists else self._publish(None, schema=schema)
 
     def read(self, matching: DataFrame | None = None, year: int | None = None) -> DataFrame:
         """The rows of the table.
@@ -80,101 +93,104 @@ class Table:
         """
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.location.path}")
-        manifest = self.manifest
         rows = self._scan(year)
         columns = rows.columns
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(columns)
-        if not manifest.upserts:
-            return rows
-
-        schema = f"{manifest.schema}, _version bigint, _cleared boolean"
-        upserted = self.location.spark.read.schema(schema).parquet(*manifest.upserts)
-        newest_first = Window.partitionBy(manifest.key).orderBy(F.desc("_version"))
-        standing = upserted.withColumn("_age", F.rank().over(newest_first)).where("_age = 1 AND NOT _cleared")
-        if matching is not None:
-            standing = standing.join(matching, matching.columns, "left_semi")
+
+        def wanted(candidates: DataFrame) -> DataFrame:
+            return candidates if matching is None else candidates.join(matching, matching.columns, "left_semi")
+
+        if not self.manifest.upserts:
+            return wanted(rows).select(columns)
+        key = self.manifest.key
+        schema = f"{self.manifest.schema}, _version bigint, _cleared boolean"
+        upserted = read_folders(self.spark, self.manifest.upserts, schema)
+        age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version")))
+        standing = upserted.withColumn("_age", age).where("_age = 1 AND NOT _cleared")
         if year is not None:
-            standing = standing.where(F.year(manifest.by_year_of) == year)
-        untouched = rows.join(upserted.select(manifest.key), manifest.key, "left_anti")
-        return standing.select(columns).unionByName(untouched)
+            standing = standing.where(F.year(self.manifest.by_year_of) == year)
+        untouched = wanted(rows).join(upserted.select(key), key, "left_anti")
+        return wanted(standing).select(columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, notes: Notes = None, by_year_of: str | None = None) -> Table:
         """Make the rows the whole content, partitioned by the year of a date column if one is named."""
         folder = self._write(rows, by_year_of)
-        self._publish(notes, schema=rows.schema.toDDL(), folders=[folder], upserts=[], by_year_of=by_year_of)
-        return self
+        return self._publish(notes, schema=schema_of(rows), folders=[folder], upserts=[], by_year_of=by_year_of)
 
     def attach(self, paths: Sequence[str], notes: Notes = None) -> Table:
         """Add Parquet files or folders that are already written, without copying them."""
-        added = [Location(self.location.spark, path).absolute() for path in paths]
-        self._publish(notes, folders=[*self.manifest.folders, *added])
-        return self
+        added = [Location(self.spark, path).absolute() for path in paths]
+        return self._publish(notes, folders=[*self.manifest.folders, *added])
 
     def append(self, rows: DataFrame, notes: Notes = None) -> Table:
-        with self.appending(rows, notes):
-            return self
+        """Add the rows, making the table if it is absent."""
+        return self.draft_append(rows).publish(notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes = None, clear: DataFrame | None = None) -> Table:
         """Replace all stored rows of each key in ``rows``; keys that are only in ``clear`` are deleted.
 
-        The work is proportional to the change, not to the table. Keys have few rows each and no nulls.
+        What is written is proportional to the change, not to the table. Keys have few rows each and no nulls.
         """
-        with self.upserting(rows, key, notes, clear):
-            return self
-
-    @contextmanager
-    def appending(self, rows: DataFrame, notes: Notes = None) -> Iterator[DataFrame]:
-        """Write the rows, hand them to the block, and append them only if the block succeeds."""
-        self.create(rows.schema.toDDL())
-        folder = self._write(rows, self.manifest.by_year_of)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
-        self.attach([folder], notes)
-
-    @contextmanager
-    def upserting(
-        self, rows: DataFrame, key: Sequence[str], notes: Notes = None, clear: DataFrame | None = None
-    ) -> Iterator[DataFrame]:
-        """Write the rows, hand them to the block, and upsert them only if the block succeeds."""
+        return self.draft_upsert(rows, key, clear).publish(notes)
+
+    def draft_append(self, rows: DataFrame) -> Draft:
+        """Write an ``append`` without publishing it yet."""
+        folder, schema = self._write(rows, self.manifest.by_year_of), schema_of(rows)
+        changes = {"schema": self.manifest.schema or schema, "folders": [*self.manifest.folders, folder]}
+        return Draft(read_folders(self.spark, [folder], schema).drop(_YEAR), partial(self._publish, **changes))
+
+    def draft_upsert(self, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> Draft:
+        """Write an ``upsert`` without publishing it yet."""
         if not self.manifest.folders:
-            with self.appending(rows, notes) as written:
-                yield written
-            return
-        if self.manifest.upserts and (self.manifest.key != list(key) or len(self.manifest.upserts) >= MAX_PENDING_UPSERTS):
+            return self.draft_append(rows)
+        pending = len(self.manifest.upserts)
+        if pending >= MAX_PENDING_UPSERTS or (pending and self.manifest.key != list(key)):
             self.compact()
-        change = rows.selectExpr("*", "false AS _cleared")
+        change = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
-            change = change.unionByName(clear.selectExpr(*key, "true AS _cleared"), allowMissingColumns=True)
-        folder = self._write(change.selectExpr("*", f"{self.manifest.version + 1}L AS _version"))
-        yield rows.sparkSession.read.schema(change.schema).parquet(folder).where("NOT _cleared").drop("_cleared")
-        self._publish(notes, upserts=[*self.manifest.upserts, folder], key=list(key))
+            change = change.unionByName(clear.select(*key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
+        folder = self._write(change.withColumn("_version", F.lit(self.manifest.version + 1).cast("bigint")))
+        written = read_folders(self.spark, [folder], schema_of(change)).where("NOT _cleared").drop("_cleared")
+        return Draft(written, partial(self._publish, upserts=[*self.manifest.upserts, folder], key=list(key)))
 
     def compact(self) -> Table:
         """Rewrite the table into one folder with all upserts applied."""
         return self.replace(self.read(), by_year_of=self.manifest.by_year_of)
 
+    def superseded_folders(self, kept_versions: int = 2) -> list[str]:
+        """The table's own folders that none of its last versions reads, for a retention job to remove.
+
+        A folder that a running job may be about to publish is not listed.
+        """
+        kept = self._last_manifests(max(kept_versions, 1))
+        in_use = {path.rpartition("/")[2] for manifest in kept for path in (*manifest.folders, *manifest.upserts)}
+        past = tuple(f"v{version + 1}-" for version in range(kept[-1].version if kept else 0))
+        superseded = (name for name in self.location.names() if name.startswith(past) and name not in in_use)
+        return [(self.location / name).path for name in superseded]
+
+    def _last_manifests(self, count: int) -> list[Manifest]:
+        folder = self.location / _MANIFESTS
+        return [Manifest(**json.loads((folder / name).read_text())) for name in folder.names()[-count:]]
+
     def _scan(self, year: int | None) -> DataFrame:
-        spark = self.location.spark
         if self.manifest.by_year_of is None:
             if year is not None:
                 raise ValueError(f"{self.location.path} is not partitioned by year")
-            return read_folders(spark, self.manifest.folders, self.manifest.schema)
-        reader = spark.read.schema(f"{self.manifest.schema}, partition_year int")
+            return read_folders(self.spark, self.manifest.folders, self.manifest.schema)
+        reader = self.spark.read.schema(f"{self.manifest.schema}, {_YEAR} int")
         rows = reduce(DataFrame.union, map(reader.parquet, self.manifest.folders))
-        return (rows if year is None else rows.where(F.col("partition_year") == year)).drop("partition_year")
+        return (rows if year is None else rows.where(F.col(_YEAR) == year)).drop(_YEAR)
 
     def _write(self, rows: DataFrame, by_year_of: str | None = None) -> str:
         folder = self.location.unique_child(f"v{self.manifest.version + 1}").absolute()
         if by_year_of is None:
             rows.write.parquet(folder)
         else:
-            # Date order within the files lets Parquet statistics skip the other days of a year.
-            dated = rows.withColumn("partition_year", F.year(by_year_of))
-            dated.sortWithinPartitions("partition_year", by_year_of).write.parquet(folder, partitionBy="partition_year")
+            rows.withColumn(_YEAR, F.year(by_year_of)).write.parquet(folder, partitionBy=_YEAR)
         return folder
 
-    def _publish(self, notes: Notes, **changes: Any) -> None:
+    def _publish(self, notes: Notes, **changes: Any) -> Table:
         version = self.manifest.version + 1
-        manifest = replace(self.manifest, version=version, notes={**self.notes, **(notes or {})}, **changes)
-        (self.location / "manifests" / f"{version:010d}.json").create(json.dumps(asdict(manifest)))
+        manifest = dataclasses.replace(self.manifest, version=version, notes={**self.notes, **(notes or {})}, **changes)
+        (self.location / _MANIFESTS / f"{version:010d}.json").create(json.dumps(dataclasses.asdict(manifest)))
         self.manifest = manifest
+        return self

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerhouse.concurrency import side_by_side
 from ledgerhouse.operators.latest import latest_per_key
+from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
 from ledgerhouse.sources.scratch import scratch_folder
@@ -37,8 +40,7 @@ class Warehouse:
 
     def create_raw_tables(self) -> None:
         """Make each of the raw tables that is absent. Existing ones keep their rows."""
-        for name in BY_TABLE:
-            self.raw_table(name)
+        side_by_side(self.spark, self.raw_table, BY_TABLE)
 
     def raw(self) -> RawTables:
         return RawTables(lambda name: self.read(name).drop("file_id"))
@@ -76,18 +78,13 @@ class RawTables:
 
     def before(self, day: date) -> RawTables:
         """The tables as they were before the load of a day."""
-        return RawTables(lambda table: self.loads(table).where(f"load_date < DATE '{day}'"))
+        return RawTables(lambda table: self.loads(table).where(F.col("load_date") < day))
 
     def as_of(self, day: date) -> RawTables:
         """The tables as they were after the load of a day."""
-        return RawTables(lambda table: self.loads(table).where(f"load_date <= DATE '{day}'"))
+        return RawTables(lambda table: self.loads(table).where(F.col("load_date") <= day))
 
     def load_dates(self, *tables: str) -> list[date]:
         """The days on which any of the tables was loaded, ascending. The calendar bounds their number."""
-        days = reduce(DataFrame.union, (self.loads(table).select("load_date") for table in tables))
+        days = union_all(self.loads(table).select("load_date") for table in tables)
         return sorted(row.load_date for row in days.distinct().collect())
-
-
-def current_rows(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    """The current rows of each named raw table of a data folder or warehouse."""
-    return list(map(RawTables.open(spark, folder).current, tables))
