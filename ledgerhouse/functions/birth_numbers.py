@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import ColumnOrName, as_column
-from ledgerhouse.functions.dates import CENTURY, date_from_parts, full_year
+from ledgerhouse.functions.dates import CENTURY, date_from_parts, leading_parts
 
 WOMEN_MONTH_OFFSET = 50
 
@@ -19,7 +19,5 @@ def birth_sex(column: ColumnOrName) -> Column:
 
 def birth_date(column: ColumnOrName, century: int = CENTURY) -> Column:
     """The date of birth, null unless the first six characters are digits that name a day."""
-    number = as_column(column)
-    month = (number.substr(3, 2).try_cast("int") % WOMEN_MONTH_OFFSET).cast("string")
-    born = date_from_parts(full_year(number.substr(1, 2), century), month, number.substr(5, 2))
-    return F.when(number.rlike("^[0-9]{6}"), born)
+    year, month, day = leading_parts(column, century)
+    return date_from_parts(year, month % WOMEN_MONTH_OFFSET, day)

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+T = TypeVar("T")
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Reuse the columns that a function builds throughout an application. Each operator costs calls to the JVM."""
+    cached = cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def columns(*arguments: Hashable) -> T:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return columns
+
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column

@@ -13,7 +13,7 @@ CENTURY = 19
 FIRST_DAY = date(CENTURY * 100, 1, 1)
 LAST_DAY = date(CENTURY * 100 + 99, 12, 31)
 
-_LEGACY_FORM = r"^[0-9]{6}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+_WITH_TIME = r"^[0-9]{6} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 _MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 _YEAR = "([0-9]{2}|[0-9]{4})"
@@ -33,13 +33,16 @@ LOOSE_FORMS = {
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The date, or null if the calendar has no such day. ``make_date`` would fail the job instead."""
-    dash = F.lit("-")
-    return F.concat(year, dash, month, dash, day).try_cast("date")
+    first = F.add_months(F.lit(FIRST_DAY), (year - FIRST_DAY.year) * 12 + month - 1)
+    reached = F.date_add(first, day - 1)
+    return F.when(month.between(1, 12) & (F.day(reached) == day), reached)
 
 
-def full_year(digits: Column, century: int = CENTURY) -> Column:
-    """A two-digit year with the century put before it. Four digits stay as they are."""
-    return F.lpad(digits, 4, str(century))
+def leading_parts(column: ColumnOrName, century: int = CENTURY) -> tuple[Column, Column, Column]:
+    """Year, month and day from a leading ``YYMMDD``. Without six ASCII digits the month is null or below 1."""
+    # The 1 in front keeps the cast from accepting a sign or padding, and leaves a shorter text negative.
+    digits = F.concat(F.lit("1"), F.substring(column, 1, 6)).try_cast("int") - 1_000_000
+    return (digits / 10_000).cast("int") + century * 100, (digits / 100).cast("int") % 100, digits % 100
 
 
 def legacy_date(column: ColumnOrName, century: int = CENTURY, strict: bool = False) -> Column:
@@ -48,8 +51,7 @@ def legacy_date(column: ColumnOrName, century: int = CENTURY, strict: bool = Fal
     Any other text, and a day or time that does not exist, gives null, or fails the job if ``strict``.
     """
     text = as_column(column)
-    parts = full_year(text.substr(1, 2), century), text.substr(3, 2), text.substr(5, 2)
-    day = F.when(text.rlike(_LEGACY_FORM), date_from_parts(*parts))
+    day = F.when((F.octet_length(text) == 6) | text.rlike(_WITH_TIME), date_from_parts(*leading_parts(text, century)))
     if strict:
         return F.coalesce(day, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Invalid date: "), text))))
     return day
@@ -62,13 +64,17 @@ def loose_date(column: ColumnOrName, century: int = CENTURY) -> Column:
     form fits; only ``day`` is null if the form fits but names no day of the calendar.
     """
     text = F.upper(F.trim(column))
-    month_names = F.lit(list(_MONTH_NAMES))
+    month_names, first = F.lit(list(_MONTH_NAMES)), F.lit(1)
     readings = []
     for form, shape in LOOSE_FORMS.items():
         pattern = rf"^{shape}\z"
         year, month, day = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
-        month = F.when(F.length(month) == 3, F.array_position(month_names, month).cast("string")).otherwise(month)
-        parsed = date_from_parts(full_year(year, century), _first_if_empty(month), _first_if_empty(day))
+        named_month = F.when(F.length(month) == 3, F.array_position(month_names, month).cast("int"))
+        parsed = date_from_parts(
+            F.lpad(year, 4, str(century)).try_cast("int"),
+            F.coalesce(named_month, month.try_cast("int"), first),
+            F.coalesce(day.try_cast("int"), first),
+        )
         readings.append(F.when(text.rlike(pattern), F.struct(F.lit(form).alias("form"), parsed.alias("day"))))
     return F.coalesce(*readings)
 
@@ -82,7 +88,3 @@ def completed_years(born: ColumnOrName, on: ColumnOrName) -> Column:
     """Age on a day. A birthday on 29 February passes on 1 March in common years."""
     still_ahead = F.month(on) * 100 + F.day(on) < F.month(born) * 100 + F.day(born)
     return F.year(on) - F.year(born) - still_ahead.cast("int")
-
-
-def _first_if_empty(part: Column) -> Column:
-    return F.regexp_replace(part, "^$", "1")

@@ -9,58 +9,29 @@ possessive, which keeps matching linear and off the stack however long a field i
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ANY_FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
+_ANY_FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
 # A field whose text holds neither a separator nor a quote mark, as nearly all do.
-PLAIN_FIELD = r'"[^";]*+"|[^";]*+'
+_PLAIN_FIELD = r'"[^";]*+"|[^";]*+'
 
 # Captures the text of each field of a soundly quoted line, with inner quotes still doubled.
 _FIELD_TEXT = r'\G"?((?<=")(?:[^"]++|"")*+|[^";]*+)"?;'
 
-
-def _digits_up_to(limit: int) -> str:
-    """A pattern for the numbers from 0 to a limit: fewer digits, a lower digit at some place, or the limit."""
-    digits = str(limit)
-    lower = [
-        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
-        for place, digit in enumerate(digits)
-        if digit != "0"
-    ]
-    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}+|{'|'.join(lower)}|{digits})"
-
-
 # What a number must look like. Casts alone would also take padding, signs, exponents and NaN.
-NUMBER_FORMS = {"bigint": _digits_up_to(2**63 - 1), "double": r"-?[0-9]++(?:\.[0-9]++)?"}
-
-
-def number_field(data_type: str) -> str:
-    """The form of a field that is empty or holds a ``bigint`` or ``double``, quoted or not."""
-    number = NUMBER_FORMS[data_type]
-    return f'{number}|"{number}"|""|'
-
-
-def filled(form: str) -> str:
-    """The same form of field, but not empty."""
-    return rf'(?!(?:"")?(?:;|\z))(?:{form})'
-
-
-def has_fields(line: Column, forms: Sequence[str]) -> Column:
-    """Whether the line consists of exactly one field of each form, in order."""
-    return line.rlike("^" + ";".join(f"(?:{form})" for form in forms) + r"\z")
+NUMBER_FORMS = {"bigint": r"^[0-9]++\z", "double": r"^-?[0-9]++(?:\.[0-9]++)?\z"}
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a soundly quoted line, without their outer quotes. Read them with ``field_text``."""
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD_TEXT), 1)
+    """The fields of a line without their outer quotes, or null if its quoting is broken.
 
-
-def split_plain_fields(line: Column) -> Column:
-    """``split_fields`` at half the cost, for a line that has only plain fields."""
-    return F.split(F.replace(line, F.lit('"')), ";")
+    Lines of plain fields take a way that costs half as much. Read the fields with ``field_text``.
+    """
+    plain = F.split(F.replace(line, F.lit('"')), ";")
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD_TEXT), 1)
+    return F.when(_consists_of(line, _PLAIN_FIELD), plain).when(_consists_of(line, _ANY_FIELD), quoted)
 
 
 def field_text(field: Column) -> Column:
@@ -68,11 +39,22 @@ def field_text(field: Column) -> Column:
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
+def field_value(field: Column, data_type: str) -> Column:
+    """A split field as a ``string``, ``bigint`` or ``double``; null if it is empty or no such number."""
+    if data_type not in NUMBER_FORMS:
+        return field_text(field)
+    return F.when(field.rlike(NUMBER_FORMS[data_type]), field.try_cast(data_type))
+
+
 def header_names(line: str) -> list[str] | None:
     """The column names in a header line, or ``None`` if its quoting is broken or it repeats a name."""
-    fields = re.findall(f"({ANY_FIELD});", line + ";")
+    fields = re.findall(f"({_ANY_FIELD});", line + ";")
     if ";".join(fields) != line:
         return None
     names = [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]
     given = [name for name in names if name]
     return names if len(set(given)) == len(given) else None
+
+
+def _consists_of(line: Column, field: str) -> Column:
+    return line.rlike(rf"^(?:{field})(?:;(?:{field}))*+\z")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import ColumnOrName, as_column
 
-# Fractions of a cent are kept in units of this part of the currency.
-_FINE_UNITS = 10**8
+# From here on a double no longer holds fractions of a cent reliably.
+_HUGE_AMOUNT = 1e12
 
 
 def to_cents(column: ColumnOrName) -> Column:
@@ -32,24 +32,30 @@ def from_cents(column: ColumnOrName) -> Column:
     return as_column(column) / 100
 
 
+def quotient(cents: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """Whole-number division, which stays exact where ``/`` would pass through a double."""
+    return F.call_function("div", cents, divisor)
+
+
 def with_amounts(rows: DataFrame, *names: str) -> DataFrame:
     """Turn the named columns from cents back into amounts, once all arithmetic is done."""
     return rows.withColumns({name: from_cents(name) for name in names})
 
 
-def exact_sum(column: ColumnOrName, sign: Column | int = 1) -> Column:
+def exact_sum(column: ColumnOrName) -> Column:
     """An aggregate for amounts that are added first and rounded afterwards, by ``round_sum``.
 
-    It is a struct of the summed whole ``cents`` and the summed ``fractions`` that rounding each amount
-    would have lost. Both are null if there is nothing to add.
+    It is a struct of the summed whole ``cents`` and the ``rest``, which is null if there is nothing to add.
+    The rest takes fractions of a cent and absurdly large amounts, so that no single amount can fail the job.
     """
-    cents = to_cents(column)
-    fraction = F.rint((as_column(column) - from_cents(cents)) * _FINE_UNITS).cast("bigint")
-    return F.struct(F.sum(cents * sign).alias("cents"), F.sum(fraction * sign).alias("fractions"))
+    amount = as_column(column)
+    cents = F.when(F.abs(amount) < _HUGE_AMOUNT, F.rint(amount * 100)).otherwise(0)
+    return F.struct(F.sum(cents.cast("bigint")).alias("cents"), F.sum(amount - from_cents(cents)).alias("rest"))
 
 
 def round_sum(total: ColumnOrName, times: Column | int = 1) -> Column:
     """An ``exact_sum``, taken a number of times, as an amount rounded to the cent."""
-    cents, fractions = (as_column(total)[part] * times for part in ("cents", "fractions"))
-    exact = cents.cast("decimal(19, 0)") / 100 + fractions.cast("decimal(19, 0)") / _FINE_UNITS
-    return F.when(fractions == 0, from_cents(cents)).otherwise(F.round(exact, 2).cast("double"))
+    total = as_column(total)
+    cents, rest = total["cents"] * times, total["rest"] * times
+    rounded = F.round(cents.cast("decimal(19, 0)") / 100 + rest.try_cast("decimal(28, 8)"), 2)
+    return F.coalesce(F.when(rest != 0, rounded.cast("double")), from_cents(cents) + rest)

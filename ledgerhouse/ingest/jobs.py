@@ -1,14 +1,16 @@
-"""Loading jobs. Each reads a data folder, writes to a warehouse and returns what it reads back."""
+"""Loading jobs. Each lands the captured files of a data folder, loads them and returns what it reads back."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.ingest.loader import QUARANTINE, check_files, load_files, load_report, quarantine
+from ledgerhouse.concurrency import JobPool
+from ledgerhouse.ingest.loader import QUARANTINE, accepted_rows, check_files, load_files, load_report, quarantine
 from ledgerhouse.ingest.profile import profile_columns
 from ledgerhouse.ingest.replacing import reduce_raw_tables, reduced_name, upsert_newer
 from ledgerhouse.operators.compare import label_changes
-from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.landing import Inbox, LandedFile
 from ledgerhouse.sources.schemas import BY_NAME
 from ledgerhouse.sources.scratch import scratch_folder
@@ -19,29 +21,29 @@ def ingest_all_sources(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Load the files of all eight sources under the budget, and report each file's counts and verdict."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.create_raw_tables()
-    return load_report(spark, load_files(warehouse, _land(spark, data_dir)))
+    return load_report(spark, load_files(warehouse, _land(spark, data_dir, BY_NAME)))
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the transaction files, finding columns by header name, and return the typed rows."""
-    return _ingest_source(spark, data_dir, warehouse_dir, "trans")
+    return _ingest_source(Warehouse(spark, warehouse_dir), data_dir, "trans")
 
 
 def ingest_districts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the district files, whose columns are called A1 to A16, under the declared names."""
-    return _ingest_source(spark, data_dir, warehouse_dir, "district")
+    return _ingest_source(Warehouse(spark, warehouse_dir), data_dir, "district")
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep every malformed record with its reason, so that it can be repaired and sent again."""
     warehouse = Warehouse(spark, warehouse_dir)
-    quarantine(warehouse, check_files(warehouse, _land(spark, data_dir)))
+    quarantine(warehouse, check_files(warehouse, _land(spark, data_dir, BY_NAME), keep_values=False))
     return warehouse.read(QUARANTINE).drop("load_date")
 
 
 def landed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show missing, extra and moved columns of the landed files, with each column's fill and width."""
-    return profile_columns(spark, _land(spark, data_dir))
+    return profile_columns(spark, _land(spark, data_dir, BY_NAME))
 
 
 def raw_replace_by_key(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,25 +55,23 @@ def raw_replace_by_key(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def permanent_orders_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the accepted standing-order files into the stored orders, and say what became of each order."""
-    source = BY_NAME["order"]
-    warehouse = Warehouse(spark, warehouse_dir)
+    source, warehouse = BY_NAME["order"], Warehouse(spark, warehouse_dir)
     orders = warehouse.table(reduced_name(source.table))
-    if not orders.exists:
-        orders.replace(RawTables.open(spark, data_dir).current(source.table))
+    with JobPool(spark) as pool:
+        checked = pool.submit(lambda: check_files(warehouse, _land(spark, data_dir, [source.name])))
+        if not orders.exists:
+            orders.replace(RawTables.open(spark, data_dir).current(source.table))
     before = orders.read()
-    if checked := check_files(warehouse, _land(spark, data_dir, source.name)):
-        upsert_newer(orders, union_all(file.rows() for file in checked), source)
+    upsert_newer(orders, accepted_rows(spark, checked.result(), source), source)
     return label_changes(orders.read().drop("line_no"), before, [source.key], list(source.columns), "action")
 
 
-def _land(spark: SparkSession, data_dir: str, source_name: str | None = None) -> list[LandedFile]:
-    wanted = f"source_name = '{source_name}'" if source_name else "true"
-    return Inbox(spark, data_dir).land(scratch_folder(spark, "landing"), wanted)
+def _land(spark: SparkSession, data_dir: str, sources: Collection[str]) -> list[LandedFile]:
+    return Inbox(spark, data_dir).land(scratch_folder(spark, "landing"), sources)
 
 
-def _ingest_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None, source_name: str) -> DataFrame:
+def _ingest_source(warehouse: Warehouse, data_dir: str, source_name: str) -> DataFrame:
     source = BY_NAME[source_name]
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_files(warehouse, _land(spark, data_dir, source_name))
+    load_files(warehouse, _land(warehouse.spark, data_dir, [source_name]))
     from_files = warehouse.raw_table(source.table).read().where("file_id IS NOT NULL")
     return from_files.select("file_id", "line_no", "load_date", *source.columns)

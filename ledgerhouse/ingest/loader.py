@@ -7,19 +7,22 @@ without being copied. No row is visible before its whole file has passed.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import side_by_side
-from ledgerhouse.ingest.records import lines_under_header, parse_records
+from ledgerhouse.ingest.records import parse_records
 from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.landing import LandedFile
+from ledgerhouse.sources.schemas import BY_NAME, Source
 from ledgerhouse.sources.scratch import small_frame
-from ledgerhouse.sources.tables import read_folders
+from ledgerhouse.sources.tables import Table, read_folders
 from ledgerhouse.sources.warehouse import Warehouse
 
 # The share of malformed records above which a file is refused. Exactly this share passes.
@@ -31,6 +34,10 @@ _MALFORMED_SCHEMA = (
     "file_id bigint, line_no bigint, source_name string, line_text string, reason string, bad_column string, "
     "load_date date"
 )
+_REPORT_SCHEMA = (
+    "file_id bigint, source_name string, load_date date, records bigint, malformed bigint, accepted boolean, "
+    "rows_loaded bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -52,12 +59,8 @@ class CheckedFile:
         return [f"{self.folder}/malformed=false"] if self.rows_loaded else []
 
     @property
-    def malformed_folders(self) -> list[str]:
-        return [f"{self.folder}/malformed=true"] if self.malformed else []
-
-    def rows(self) -> DataFrame:
-        """The rows that the file adds to its raw table: none if it was refused."""
-        return read_folders(self.file.location.spark, self.loaded_folders, self.file.source.schema)
+    def malformed_folder(self) -> str:
+        return f"{self.folder}/malformed=true"
 
 
 def load_files(
@@ -72,87 +75,93 @@ def load_files(
     a refused one is tried again once it has been replaced. ``on_step`` hears of each table that was written.
     """
     tables = {name: warehouse.raw_table(name) for name in {file.source.table for file in files}}
-    settled, waiting = [], []
-    for file in files:
-        note = tables[file.source.table].notes.get(file.label)
-        if note and (note["verdict"]["accepted"] or note["attempt"] == _attempt(file, budget)):
-            settled.append(CheckedFile(file, **note["verdict"]))
-        else:
-            waiting.append(file)
-
-    checked = check_files(warehouse, waiting, budget)
+    earlier = [_standing_verdict(tables[file.source.table], file, budget) for file in files]
+    checked = check_files(warehouse, [file for file, known in zip(files, earlier, strict=True) if not known], budget)
     quarantine(warehouse, checked)
-    for result in checked:
-        verdict = {name: getattr(result, name) for name in ("folder", "records", "malformed", "accepted")}
-        note = {"verdict": verdict, "attempt": _attempt(result.file, budget)}
-        tables[result.file.source.table].attach(result.loaded_folders, {result.file.label: note})
-        on_step(result.file.source.table)
-    return settled + checked
-
-
-def check_files(warehouse: Warehouse, files: Sequence[LandedFile], budget: Fraction = MALFORMED_BUDGET) -> list[CheckedFile]:
-    """Parse the files into a new folder of the warehouse and judge each against the budget."""
-    spark = warehouse.spark
-    parsed = (warehouse.location / "loads").unique_child("load")
-
-    def write_source(name: str) -> None:
-        own = [file for file in files if file.source.name == name]
-        records = parse_records(union_all(lines_under_header(file, file.header()) for file in own), own[0].source)
-        sorted_out = records.selectExpr("*", "concat(load_date, '.', file_id) AS file", "reason IS NOT NULL AS malformed")
-        sorted_out.write.parquet((parsed / name).path, partitionBy=["file", "malformed"])
-
-    side_by_side(spark, write_source, sorted({file.source.name for file in files}, reverse=True))
-    folders = [parsed / file.source.name / f"file={file.label}" for file in files]
-    counts = _count_records(spark, folders)
+    for name in sorted({result.file.source.table for result in checked}):
+        own = [result for result in checked if result.file.source.table == name]
+        folders = [folder for result in own for folder in result.loaded_folders]
+        tables[name].attach(folders, {result.file.label: _note(result, budget) for result in own})
+        on_step(name)
+    return [*filter(None, earlier), *checked]
+
+
+def check_files(
+    warehouse: Warehouse, files: Sequence[LandedFile], budget: Fraction = MALFORMED_BUDGET, keep_values: bool = True
+) -> list[CheckedFile]:
+    """Parse the files into a new folder of the warehouse and judge each against the budget.
+
+    Without ``keep_values`` the declared columns are not written, which is enough to judge and quarantine.
+    """
+    load = (warehouse.location / "loads").unique_child("load")
+    by_source = {name: own for name in BY_NAME if (own := [file for file in files if file.source.name == name])}
+
+    def write(name: str) -> None:
+        records = parse_records(warehouse.spark, by_source[name], BY_NAME[name])
+        records = records.withColumns({"source_name": F.lit(name), "malformed": F.isnotnull("reason")})
+        if not keep_values:
+            records = records.drop(*BY_NAME[name].columns)
+        records.write.parquet((load / f"source={name}").path, partitionBy=["file_number", "malformed"])
+
+    # Transactions are listed last and take longest, so they start first.
+    side_by_side(warehouse.spark, write, reversed(by_source))
+    counts = _count_records(load) if files else Counter()
     checked = []
-    for file, folder in zip(files, folders, strict=True):
-        records, malformed = counts.get((file.source.name, file.load_date, file.file_id), (0, 0))
-        checked.append(CheckedFile(file, folder.path, records, malformed, malformed <= budget * records))
+    for name, own in by_source.items():
+        for number, file in enumerate(own):
+            malformed = counts[name, number, True]
+            records = counts[name, number, False] + malformed
+            folder = load / f"source={name}" / f"file_number={number}"
+            checked.append(CheckedFile(file, folder.path, records, malformed, malformed <= budget * records))
     return checked
 
 
+def accepted_rows(spark: SparkSession, checked: Sequence[CheckedFile], source: Source) -> DataFrame:
+    """The rows that checked files of one source bring. Refused files bring none."""
+    return read_folders(spark, [folder for result in checked for folder in result.loaded_folders], source.schema)
+
+
 def quarantine(warehouse: Warehouse, checked: Sequence[CheckedFile]) -> None:
     """Keep the malformed records of the files, refused ones too, once for each time a file was sent."""
-    table = warehouse.table(QUARANTINE).create(f"{_MALFORMED_SCHEMA}, file_accepted boolean")
-    sent = {
-        f"{result.file.source.name} {result.file.label} {result.file.location.modified_at()}": result
-        for result in checked
-        if result.malformed
-    }
+    table = warehouse.table(QUARANTINE)
+    sent = {f"{result.file.label} at {result.file.sent_at}": result for result in checked if result.malformed}
     new = {label: result for label, result in sent.items() if label not in table.notes}
-    if not new:
-        return
-    parts = []
-    for accepted in (True, False):
-        folders = [folder for result in new.values() if result.accepted == accepted for folder in result.malformed_folders]
-        records = read_folders(warehouse.spark, folders, _MALFORMED_SCHEMA)
-        parts.append(records.selectExpr("*", f"{accepted} AS file_accepted"))
-    table.append(union_all(parts), {label: result.malformed for label, result in new.items()})
+
+    def records(accepted: bool) -> DataFrame:
+        folders = [result.malformed_folder for result in new.values() if result.accepted == accepted]
+        return read_folders(warehouse.spark, folders, _MALFORMED_SCHEMA).withColumn("file_accepted", F.lit(accepted))
+
+    if new:
+        table.append(union_all(map(records, (True, False))), {label: result.malformed for label, result in new.items()})
+    else:
+        table.create(f"{_MALFORMED_SCHEMA}, file_accepted boolean")
 
 
 def load_report(spark: SparkSession, checked: Sequence[CheckedFile]) -> DataFrame:
     """One row per file with its counts and verdict."""
-    return small_frame(
-        spark,
-        (
-            (one.file.file_id, one.file.source.name, one.file.load_date, one.records, one.malformed, one.accepted, one.rows_loaded)
-            for one in checked
-        ),
-        "file_id bigint, source_name string, load_date date, records bigint, malformed bigint, accepted boolean, "
-        "rows_loaded bigint",
-    )
-
-
-def _attempt(file: LandedFile, budget: Fraction) -> str:
-    """What a refusal depends on: while this stays the same, trying again is pointless."""
-    return f"{file.location.modified_at()} {budget}"
-
-
-def _count_records(spark: SparkSession, folders: Sequence[Location]) -> dict[tuple, tuple[int, int]]:
-    """Records and malformed records by file. A file without records has no folder and no entry."""
-    written = [folder.path for folder in folders if folder.exists()]
-    if not written:
-        return {}
-    records = spark.read.schema(_MALFORMED_SCHEMA).parquet(*written, recursiveFileLookup=True)
-    counts = records.groupBy("source_name", "load_date", "file_id").agg({"*": "count", "reason": "count"})
-    return {tuple(row[:3]): (row["count(1)"], row["count(reason)"]) for row in counts.collect()}
+
+    def row(result: CheckedFile) -> tuple:
+        origin = result.file.file_id, result.file.source.name, result.file.load_date
+        return *origin, result.records, result.malformed, result.accepted, result.rows_loaded
+
+    return small_frame(spark, map(row, checked), _REPORT_SCHEMA)
+
+
+def _count_records(load: Location) -> Counter:
+    """Records by source, file number and whether they are malformed. Folder names hold all three."""
+    groups = ["source", "file_number", "malformed"]
+    reader = load.spark.read.schema("line_no bigint, source string, file_number int, malformed boolean")
+    return Counter({row[:-1]: row[-1] for row in reader.parquet(load.path).groupBy(groups).count().collect()})
+
+
+def _note(result: CheckedFile, budget: Fraction) -> dict:
+    verdict = {name: getattr(result, name) for name in ("folder", "records", "malformed", "accepted")}
+    return {"verdict": verdict, "sent_at": result.file.sent_at, "budget": str(budget)}
+
+
+def _standing_verdict(table: Table, file: LandedFile, budget: Fraction) -> CheckedFile | None:
+    """An acceptance stands for good, a refusal until the file or the budget changes."""
+    note = table.notes.get(file.label)
+    if note and (note["verdict"]["accepted"] or (note["sent_at"], note["budget"]) == (file.sent_at, str(budget))):
+        return CheckedFile(file, **note["verdict"])
+    return None

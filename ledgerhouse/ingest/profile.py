@@ -5,55 +5,53 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import side_by_side
-from ledgerhouse.functions.delimited import unquote
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.ingest.records import lines_under_header, split_lines
-from ledgerhouse.operators.reshape import union_all
+from ledgerhouse.functions.columns import aliased, sum_or_zero
+from ledgerhouse.functions.delimited import field_text
+from ledgerhouse.ingest.records import split_records
 from ledgerhouse.sources.landing import LandedFile
 from ledgerhouse.sources.scratch import small_frame
 
+_COLUMNS_SCHEMA = "file_number int, file_id bigint, column_name string, status string, position int"
+
 
 def profile_columns(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
     """Each column that a file has or should have, with its position, fill, variety and width.
 
     Files with an unusable header are skipped. The measures cover the records of sound shape.
     """
-    headers = side_by_side(spark, LandedFile.header, files)
-    usable = [(file, header) for file, header in zip(files, headers, strict=True) if header is not None]
-    columns = small_frame(
-        spark,
-        ((number, file.file_id, *column) for number, (file, header) in enumerate(usable) for column in _columns(file, header)),
-        "_file int, file_id bigint, column_name string, status string, position int",
-    )
-    no_lines = small_frame(spark, [], "_file int, line_text string, _width int")
-    lines = (
-        lines_under_header(file, header).selectExpr(f"{number} AS _file", "line_text", "_width")
-        for number, (file, header) in enumerate(usable)
-    )
-    measures = (
-        split_lines(union_all([no_lines, *lines]))
-        .selectExpr("_file", "posexplode(if(_sound, _fields, NULL)) AS (place, field)")
-        .groupBy("_file", *named(position="place + 1", text=unquote("field")))
+    headers = side_by_side(spark, lambda file: file.header, files)
+    usable = [file for file, header in zip(files, headers, strict=True) if header is not None]
+    measures = {
+        "empty_values": sum_or_zero("count", where=F.col("field") == ""),
+        "distinct_values": F.count_if(F.col("field") != ""),
+        "max_length": F.max(F.length(field_text(F.col("field")))),
+    }
+    measured = (
+        split_records(spark, usable)
+        # A plain explode would add a filter that splits every line again.
+        .select("file_number", F.posexplode_outer("fields").alias("place", "field"))
+        .groupBy("file_number", "place", "field")
         .count()
-        .groupBy("_file", "position")
-        .agg(*named(empty_values="sum(if(text IS NULL, count, 0))", distinct_values="count(text)", max_length="max(length(text))"))
+        .groupBy("file_number", (F.col("place") + 1).alias("position"))
+        .agg(*aliased(measures))
     )
-    return columns.join(measures, ["_file", "position"], "left").selectExpr(
-        "file_id",
-        "column_name",
-        "status",
-        "position",
-        *(f"if(status = 'missing', NULL, coalesce({name}, 0)) AS {name}" for name in ("empty_values", "distinct_values", "max_length")),
+    unless_missing = {name: F.when(F.isnotnull("position"), F.zeroifnull(name)) for name in measures}
+    return (
+        small_frame(spark, _columns(usable), _COLUMNS_SCHEMA)
+        .join(measured, ["file_number", "position"], "left")
+        .select("file_id", "column_name", "status", "position", *aliased(unless_missing))
     )
 
 
-def _columns(file: LandedFile, header: Sequence[str]) -> Iterator[tuple[str, str, int | None]]:
-    declared = file.source.headers
-    for position, name in enumerate(header, start=1):
-        if name:
-            yield name, "present" if name in declared else "undeclared", position
-    for name in declared:
-        if name not in header:
-            yield name, "missing", None
+def _columns(files: Sequence[LandedFile]) -> Iterator[tuple]:
+    for number, file in enumerate(files):
+        declared = file.source.headers
+        for position, name in enumerate(file.header, start=1):
+            if name:
+                yield number, file.file_id, name, "present" if name in declared else "undeclared", position
+        for name in declared:
+            if name not in file.header:
+                yield number, file.file_id, name, "missing", None

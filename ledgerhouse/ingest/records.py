@@ -4,71 +4,83 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.delimited import NUMBER_FORMS, covers_line, read_number, split_fields, unquote
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.sources.landing import LandedFile
-from ledgerhouse.sources.schemas import Source
+from ledgerhouse.functions.columns import aliased, built_once
+from ledgerhouse.functions.delimited import NUMBER_FORMS, field_value, split_fields
+from ledgerhouse.sources.landing import LandedFile, read_lines
+from ledgerhouse.sources.schemas import BY_NAME, Source
+from ledgerhouse.sources.scratch import small_frame
 
+SHAPE, MISSING_ID, BAD_NUMBER = "shape", "missing_id", "bad_number"
 
-def lines_under_header(file: LandedFile, header: Sequence[str] | None) -> DataFrame:
-    """A file's lines with what its header says about them.
+_LAYOUT_SCHEMA = "load_date date, file string, file_id bigint, file_number int, width int, places array<int>"
 
-    ``_width`` is the number of fields, and ``_places`` where each declared column stands, -1 if it is
-    missing. No line has the width of an unusable header.
-    """
-    names = header or []
-    places = ", ".join(str(names.index(name) if name in names else -1) for name in file.source.headers)
-    return file.lines().selectExpr(
-        "*",
-        f"{file.file_id}L AS file_id",
-        f"DATE '{file.load_date}' AS load_date",
-        f"{len(names) or -1} AS _width",
-        f"array({places}) AS _places",
-    )
 
+def split_records(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
+    """The lines of the files with their ``fields``, which are null unless quoting and field count are sound.
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``_fields`` of each line, and whether its quoting and their number are ``_sound``."""
+    ``file_number`` is the file's index in the list. ``places`` says where each of its declared columns
+    stands among the fields, with -1 for a missing one.
+    """
+    layouts = small_frame(spark, (_layout(file, number) for number, file in enumerate(files)), _LAYOUT_SCHEMA)
     return (
-        lines.withColumn("_fields", split_fields("line_text"))
-        .withColumn("_covered", covers_line("_fields", "line_text"))
-        .selectExpr("*", "_covered AND size(_fields) = _width AS _sound")
+        read_lines(spark, files)
+        # One row per file, already held in a list.
+        .join(F.broadcast(layouts), ["load_date", "file"])
+        .withColumn("fields", _split_line())
+        .withColumn("fields", F.expr("if(array_size(fields) = width, fields, NULL)"))
     )
 
 
-def parse_records(lines: DataFrame, source: Source) -> DataFrame:
-    """The declared columns of every line, with ``reason`` and ``bad_column`` for malformed ones.
+def parse_records(spark: SparkSession, files: Sequence[LandedFile], source: Source) -> DataFrame:
+    """The declared columns of every record of one source's files. Nothing is shuffled or leaves the JVM.
 
-    The reason is the first that applies of ``shape``, ``missing_id`` and ``bad_number``. Only malformed
-    records keep their ``line_text``. Nothing is shuffled and nothing leaves the JVM.
+    Malformed records also have their ``line_text``, the first ``reason`` that applies, and its ``bad_column``.
     """
-    numbers = [name for name, kind in source.columns.items() if kind in NUMBER_FORMS]
-    texts = {f"_text_{name}": unquote(f"get(_fields, _places[{index}])") for index, name in enumerate(source.columns)}
-    values = {
-        name: read_number(f"_text_{name}", kind) if name in numbers else f"_text_{name}"
-        for name, kind in source.columns.items()
-    }
-    unreadable = " ".join(
-        f"WHEN `{name}` IS NULL AND _text_{name} IS NOT NULL THEN array('bad_number', '{name}')" for name in numbers
-    )
-    fault = f"""CASE WHEN NOT _sound THEN array('shape', NULL)
-                     WHEN _text_{source.key} IS NULL THEN array('missing_id', '{source.key}')
-                     {unreadable} END"""
+    fields, values, fault = _parsing_steps(source.name)
     return (
-        split_lines(lines)
-        .select("*", *named(**texts))
-        .select("*", *named(**values))
-        .selectExpr("*", f"{fault} AS _fault")
+        split_records(spark, files)
+        .select("*", *fields)
+        .select("*", *values)
+        .withColumn("fault", fault)
         .selectExpr(
             *source.columns,
             "load_date",
             "line_no",
             "file_id",
-            f"'{source.name}' AS source_name",
-            "if(_fault IS NULL, NULL, line_text) AS line_text",
-            "_fault[0] AS reason",
-            "_fault[1] AS bad_column",
+            "file_number",
+            "if(fault IS NULL, NULL, line_text) AS line_text",
+            "fault[0] AS reason",
+            "fault[1] AS bad_column",
         )
     )
+
+
+def _layout(file: LandedFile, number: int) -> tuple:
+    """An unusable header has no width, so no line fits it."""
+    names = file.header or []
+    places = [names.index(name) if name in names else -1 for name in file.source.headers]
+    return file.load_date, file.name, file.file_id, number, len(names) or None, places
+
+
+@built_once
+def _split_line() -> Column:
+    return split_fields(F.col("line_text"))
+
+
+@built_once
+def _parsing_steps(source_name: str) -> tuple[list[Column], list[Column], Column]:
+    """Each declared column's field, then its value, then the record's fault as its reason and column."""
+    source = BY_NAME[source_name]
+    picked = {f"{name}_field": F.expr(f"get(fields, places[{index}])") for index, name in enumerate(source.columns)}
+    fields = {name: F.col(f"{name}_field") for name in source.columns}
+    values = {name: field_value(fields[name], data_type) for name, data_type in source.columns.items()}
+
+    fault = F.when(F.isnull("fields"), F.lit([SHAPE, None]))
+    fault = fault.when(fields[source.key].isNull() | (fields[source.key] == ""), F.lit([MISSING_ID, source.key]))
+    for name, data_type in source.columns.items():
+        if data_type in NUMBER_FORMS:
+            fault = fault.when(F.isnull(name) & (fields[name] != ""), F.lit([BAD_NUMBER, name]))
+    return aliased(picked), aliased(values), fault

@@ -5,35 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerhouse.concurrency import side_by_side
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.operators.latest import latest_per_key
+from ledgerhouse.operators.latest import newer_than
 from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER, Source
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 
 def reduced_name(table: str) -> str:
+    """What the reduced copy of a raw table is called."""
     return table.replace("src_", "current_", 1)
 
 
 def reduce_raw_tables(raw: RawTables, warehouse: Warehouse) -> None:
     """Write the last row of each id of all raw tables. The loads stay as they are: histories need them."""
-    side_by_side(warehouse.spark, lambda name: warehouse.table(reduced_name(name)).replace(raw.current(name)), BY_TABLE)
 
+    def write(name: str) -> None:
+        warehouse.table(reduced_name(name)).replace(raw.current(name))
 
-def newer_than_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The last row of each id, unless the stored rows of that id were loaded as late or later."""
-    version = f"struct({', '.join(LOAD_ORDER)})"
-    known = stored.groupBy(key).agg(*named(_stored=f"max({version})"))
-    return (
-        latest_per_key(rows, [key], LOAD_ORDER)
-        .join(known, key, "left")
-        .where(f"_stored IS NULL OR {version} > _stored")
-        .drop("_stored")
-    )
+    side_by_side(warehouse.spark, write, BY_TABLE)
 
 
 def upsert_newer(table: Table, rows: DataFrame, source: Source) -> None:
     """Merge raw rows into a table by id. Repeats and rows that arrive out of order change nothing."""
     stored = table.create(source.schema).read(matching=rows.select(source.key))
-    table.upsert(newer_than_stored(rows, stored, source.key), [source.key])
+    table.upsert(newer_than(rows, stored, source.key, LOAD_ORDER), [source.key])

@@ -7,11 +7,11 @@ against the usual case, so 0 is ordinary and the three can be added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.codes import OPERATIONS, listed_or_unknown
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.models.ledger import described_transactions
+from ledgerhouse.functions.codes import Operation, listed_or_unknown
+from ledgerhouse.functions.columns import aliased, sums
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.sources.scratch import materialize
 
@@ -21,15 +21,9 @@ MIN_VARIANCE = 0.1**2
 # Amounts are judged by a Student distribution, whose heavy tails keep one habit from drowning the others.
 DEGREES_OF_FREEDOM = 6
 
+_KEPT = ["trans_id", "account_id", "transaction_date", "amount"]
 _HABIT = ["holder", "kind"]
 _PARTS = [f"part_{part}" for part in range(MONTH_PARTS)]
-_SUMS = {
-    "amounts": "count(magnitude)",
-    "total": "sum(magnitude)",
-    "squares": "sum(magnitude * magnitude)",
-    **{name: f"count_if(month_part = {part})" for part, name in enumerate(_PARTS)},
-    "uses": "count_if(partner <> '')",
-}
 
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
@@ -37,52 +31,69 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
 
     A missing value scores 0. A transaction without account is compared with the whole bank.
     """
-    rows = materialize(
-        described_transactions(transactions).select(
-            "trans_id",
-            "account_id",
-            "transaction_date",
-            "amount",
-            *named(
-                holder="coalesce(concat('account ', account_id), string(trans_id))",
-                kind=listed_or_unknown("operation", OPERATIONS),
-                partner="if(has_partner, to_json(array(bank, account)), '')",
-                magnitude="asinh(amount)",
-                month_part=f"int((day(transaction_date) - 1) * {MONTH_PARTS} / day(last_day(transaction_date)))",
-            ),
+    rows = _observations(transactions)
+    magnitude, uses = F.col("magnitude"), F.col("uses")
+    dealings = materialize(
+        rows.groupBy(*_HABIT, "partner").agg(
+            F.count(magnitude).alias("amounts"),
+            F.sum(magnitude).alias("total"),
+            F.sum(magnitude * magnitude).alias("squares"),
+            *(F.count_if(F.col("month_part") == part).alias(name) for part, name in enumerate(_PARTS)),
+            F.count_if(F.col("partner") != "").alias("uses"),
         )
     )
-    dealings = materialize(rows.groupBy(*_HABIT, "partner").agg(*named(**_SUMS)))
-    habits = dealings.groupBy(_HABIT).agg(
-        *named(**{name: f"sum({name})" for name in _SUMS if name != "uses"}, usual_uses="try_divide(sum(pow(uses, 2)), sum(uses))")
-    )
+    usual_uses = F.try_divide(F.sum(uses**2), F.sum(uses)).alias("usual_uses")
+    habits = dealings.groupBy(_HABIT).agg(*sums("amounts", "total", "squares", *_PARTS), usual_uses)
+    # One row per listed operation.
     bank = dealings.groupBy("kind").agg(
-        *named(bank_mean="try_divide(sum(total), sum(amounts))", bank_squares="try_divide(sum(squares), sum(amounts))")
+        F.try_divide(F.sum("total"), F.sum("amounts")).alias("bank_mean"),
+        F.try_divide(F.sum("squares"), F.sum("amounts")).alias("bank_squares"),
     )
-    known = lookup(dealings.select(*_HABIT, "partner", "uses"), habits, _HABIT).join(bank.hint("broadcast"), "kind")
-    return _score(rows.join(known, [*_HABIT, "partner"]))
-
-
-def _score(rows: DataFrame) -> DataFrame:
-    """The transaction is left out of its own amount habit, and the bank counts as one more observation."""
-    scores = {
-        "amount": f"{(DEGREES_OF_FREEDOM + 1) / 2} * log1p(pow(magnitude - mean, 2) / variance / {DEGREES_OF_FREEDOM})",
-        "timing": f"ln((greatest({', '.join(_PARTS)}) + 1) / (array({', '.join(_PARTS)})[month_part] + 1))",
-        "partner": "ln(greatest(try_divide(usual_uses, uses), 1))",
-    }
-    reasons = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in scores)
-    total = " + ".join(f"{name}_score" for name in scores)
+    known = lookup(dealings.select(*_HABIT, "partner", "uses"), habits, _HABIT).join(F.broadcast(bank), "kind")
+
+    departures = {"amount": _amount_score(), "timing": _timing_score(), "partner": _partner_score()}
+    scores = {f"{name}_score": _rounded(F.zeroifnull(score)) for name, score in departures.items()}
+    reasons = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in departures)
     return (
-        rows.selectExpr("*", "try_divide(total - magnitude + bank_mean, amounts) AS mean")
-        .selectExpr(
-            "*", f"greatest(try_divide(squares - pow(magnitude, 2) + bank_squares, amounts) - mean * mean, {MIN_VARIANCE}D) AS variance"
-        )
-        .selectExpr(
-            "trans_id",
-            "account_id",
-            "transaction_date",
-            "amount",
-            *(f"round(coalesce({score}, 0D), 6) AS {name}_score" for name, score in scores.items()),
-        )
-        .selectExpr("*", f"round({total}, 6) AS anomaly_score", f"if({total} > 0, greatest({reasons}).name, NULL) AS main_reason")
+        rows.join(known, [*_HABIT, "partner"])
+        .select(*_KEPT, *aliased(scores))
+        .withColumn("anomaly_score", _rounded(sum(map(F.col, scores))))
+        .withColumn("main_reason", F.when(F.col("anomaly_score") > 0, F.greatest(*reasons)["name"]))
     )
+
+
+def _observations(transactions: DataFrame) -> DataFrame:
+    partner = F.expr("if(has_partner, concat(length(bank), ':', bank, account), '') AS partner")
+    written = materialize(transactions.select(*_KEPT, listed_or_unknown("operation", Operation).alias("kind"), partner))
+    days_in_month = F.day(F.last_day("transaction_date"))
+    return written.withColumns(
+        {
+            "holder": F.expr("coalesce(concat('account ', account_id), string(trans_id))"),
+            "magnitude": F.signum("amount") * F.log1p(F.abs("amount")),
+            "month_part": ((F.day("transaction_date") - 1) * MONTH_PARTS / days_in_month).cast("int"),
+        }
+    )
+
+
+def _amount_score() -> Column:
+    """The transaction is left out of its own habit, and the bank counts as one more observation."""
+    magnitude = F.col("magnitude")
+    mean = F.try_divide(F.col("total") - magnitude + F.col("bank_mean"), "amounts")
+    mean_square = F.try_divide(F.col("squares") - magnitude * magnitude + F.col("bank_squares"), "amounts")
+    variance, distance = F.greatest(mean_square - mean * mean, F.lit(MIN_VARIANCE)), magnitude - mean
+    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance * distance / variance / DEGREES_OF_FREEDOM)
+
+
+def _timing_score() -> Column:
+    """How much rarer this part of the month is than the account's busiest."""
+    return F.log((F.greatest(*_PARTS) + 1) / (F.get(F.array(*_PARTS), "month_part") + 1))
+
+
+def _partner_score() -> Column:
+    """How much rarer this partner is than the partner of a typical transaction."""
+    return F.log(F.greatest(F.try_divide("usual_uses", "uses"), F.lit(1)))
+
+
+def _rounded(score: Column) -> Column:
+    """Six decimals hide the noise of adding in whatever order the tasks finish."""
+    return F.rint(score * 1e6) / 1e6

@@ -9,40 +9,34 @@ from ledgerhouse.learning.outflow import forecast_outflow
 from ledgerhouse.learning.propensity import card_uptake_scores, loan_default_scores
 from ledgerhouse.learning.purposes import suggest_purposes
 from ledgerhouse.learning.segments import behaviour_segments
-from ledgerhouse.models.ledger import current_owners
-from ledgerhouse.models.staging import staged
-from ledgerhouse.sources.warehouse import RawTables, current_rows
+from ledgerhouse.models.ledger import Ledger
 
 
 def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from older loans which newer ones will fall into debt."""
-    raw = RawTables.open(spark, data_dir)
-    loans, transactions, districts = map(raw.current, ("src_loans", "src_transactions", "src_demographic_district"))
-    return loan_default_scores(loans, transactions, current_owners(raw), districts)
+    return loan_default_scores(Ledger.open(spark, data_dir))
 
 
 def card_uptake_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts without a credit card by how likely they are to get one within a year."""
-    raw = RawTables.open(spark, data_dir)
-    accounts, cards, dispositions = (staged(raw, view) for view in ("stg_accounts", "stg_credit_cards", "stg_dispositions"))
-    return card_uptake_scores(accounts, cards, dispositions, raw.current("src_transactions"), current_owners(raw))
+    return card_uptake_scores(Ledger.open(spark, data_dir))
 
 
 def payment_purpose_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a purpose for remittances that carry none, learned from those that do."""
-    return suggest_purposes(*current_rows(spark, data_dir, "src_transactions"))
+    return suggest_purposes(Ledger.open(spark, data_dir).transactions)
 
 
 def monthly_outflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each account's withdrawals for the latest month from the months before."""
-    return forecast_outflow(*current_rows(spark, data_dir, "src_transactions"))
+    return forecast_outflow(Ledger.open(spark, data_dir).transactions)
 
 
 def account_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts into five segments of similar activity, size, cash use and overdraft."""
-    return behaviour_segments(*current_rows(spark, data_dir, "src_transactions"))
+    return behaviour_segments(Ledger.open(spark, data_dir).transactions)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every transaction by how far it departs from its account's habits, for fraud review."""
-    return anomaly_scores(*current_rows(spark, data_dir, "src_transactions"))
+    return anomaly_scores(Ledger.open(spark, data_dir).transactions)

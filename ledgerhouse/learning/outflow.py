@@ -7,12 +7,14 @@ replaying the forecast on the months before the one in question.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ledgerhouse.functions.columns import sum_or_zero
 from ledgerhouse.functions.dates import FIRST_DAY, months_apart
-from ledgerhouse.functions.expressions import named
+from ledgerhouse.functions.money import from_cents
 from ledgerhouse.models.ledger import postings
-from ledgerhouse.sources.scratch import materialize_measured
+from ledgerhouse.sources.scratch import materialize
 
 # The lengths of history, in months, that compete. The first wins a tie.
 WINDOWS = (12, 6, 24, 3)
@@ -21,31 +23,48 @@ BACKTEST_MONTHS = 3
 
 def forecast_outflow(transactions: DataFrame) -> DataFrame:
     """The actual and the forecast withdrawals of the ledger's latest month, for accounts that were active before."""
-    monthly, ledger = materialize_measured(
-        postings(transactions, "amount").groupBy("account_id", "month").agg(*named(outflow="double(sum(withdrawal))")),
-        latest="max(month)",
+    outflow = sum_or_zero("cents", where="is_withdrawal").alias("outflow")
+    monthly = materialize(postings(transactions, "amount").groupBy("account_id", "month").agg(outflow))
+    latest = F.lit(monthly.select(F.max("month")).first()[0] or FIRST_DAY)
+    histories = materialize(_histories(monthly.withColumn("back", months_apart("month", latest))))
+    return histories.select(
+        "account_id",
+        latest.alias("month"),
+        from_cents(F.get("series", 0)).alias("actual"),
+        from_cents(_forecast(F.lit(0), F.lit(_best_window(histories)))).alias("forecast"),
     )
-    latest = f"DATE '{ledger['latest'] or FIRST_DAY}'"
-    depth = max(WINDOWS) + BACKTEST_MONTHS
-    # series[k] is the outflow k months before the latest one, back to the account's first month.
-    series = (
-        monthly.withColumn("back", months_apart("month", latest))
-        .groupBy("account_id")
-        .agg(*named(age="max(back)", recent=f"map_from_entries(collect_list(if(back <= {depth}, struct(back, outflow), NULL)))"))
+
+
+def _histories(monthly: DataFrame) -> DataFrame:
+    """``series[k]`` is the outflow ``k`` months back, as far as the account's first month or as is needed."""
+    depth, back = max(WINDOWS) + BACKTEST_MONTHS, F.col("back")
+    recent = F.map_from_entries(F.collect_list(F.when(back <= depth, F.struct(back, "outflow"))))
+    months = F.sequence(F.lit(0), F.least("age", F.lit(depth)))
+    series = F.transform(months, lambda month: F.coalesce(F.try_element_at("recent", month), F.lit(0)))
+    return (
+        monthly.groupBy("account_id")
+        .agg(F.max(back).alias("age"), recent.alias("recent"))
         .where("age > 0")
-        .selectExpr("account_id", f"transform(sequence(0, least(age, {depth})), back -> coalesce(recent[back], 0D)) AS series")
+        .select("account_id", series.alias("series"))
     )
-    series, errors = materialize_measured(series, **{f"window_{window}": _backtest_error(window) for window in WINDOWS})
-    best = min(WINDOWS, key=lambda window: errors[f"window_{window}"])
-    return series.selectExpr("account_id", f"{latest} AS month", "series[0] AS actual", f"{_forecast(0, best)} AS forecast")
 
 
-def _forecast(back: int, window: int) -> str:
-    """The median of the months before the one that lies ``back``; never negative, and 0 without any."""
-    earlier = f"sort_array(slice(series, {back + 2}, {window}))"
-    return f"greatest((get({earlier}, int((size({earlier}) - 1) / 2)) + get({earlier}, int(size({earlier}) / 2))) / 2, 0D)"
+def _best_window(histories: DataFrame) -> int:
+    """The window with the least absolute error over the backtest months."""
+    back = F.col("back")
+    miss = F.abs(F.get("series", back) - _forecast(back, F.col("window"))).cast("bigint")
+    errors = dict(
+        histories.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_MONTHS))))
+        .withColumn("window", F.explode(F.lit(list(WINDOWS))))
+        .groupBy("window")
+        .agg(sum_or_zero(miss))
+        .collect()
+    )
+    return min(WINDOWS, key=lambda window: errors.get(window, 0))
 
 
-def _backtest_error(window: int) -> str:
-    misses = (f"coalesce(abs(get(series, {back}) - {_forecast(back, window)}), 0D)" for back in range(1, BACKTEST_MONTHS + 1))
-    return f"coalesce(sum(CAST({' + '.join(misses)} AS DECIMAL(28, 2))), 0)"
+def _forecast(back: Column, window: Column) -> Column:
+    """The median of the months before the one that lies ``back``; never negative, and 0 without any."""
+    earlier = F.sort_array(F.slice("series", back + 2, window))
+    lower, upper = (F.get(earlier, F.shiftright(F.size(earlier) - step, 1)) for step in (1, 0))
+    return F.greatest((lower + upper) / 2, F.lit(0))

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.codes import Operation, Purpose
+from ledgerhouse.functions.columns import aliased, sum_or_zero, sums
 from ledgerhouse.functions.dates import completed_years
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.models.ledger import described_loans, postings
-from ledgerhouse.operators.joins import join_within_days, lookup
-from ledgerhouse.sources.scratch import materialize_measured
+from ledgerhouse.functions.money import from_cents
+from ledgerhouse.models.ledger import Ledger, postings
+from ledgerhouse.operators.joins import days_around, lookup
+from ledgerhouse.sources.scratch import materialize
 
 HISTORY_DAYS = 365
 REGULARIZATION = 0.05
 
+_DAYS_PER_MONTH = 365.25 / 12
+
 # Money is taken in thousands and through asinh, which tames large values and keeps the sign.
 LOAN_FEATURES = {
     "loan_size": "asinh(amount / 1000)",
@@ -42,90 +46,83 @@ CARD_FEATURES = {
 }
 
 
-def loan_default_scores(
-    loans: DataFrame, transactions: DataFrame, owners: DataFrame, districts: DataFrame, test_from: date = date(1997, 1, 1)
-) -> DataFrame:
+def loan_default_scores(ledger: Ledger, test_from: date = date(1997, 1, 1)) -> DataFrame:
     """Each loan's probability of status B or D, learned from the loans granted before ``test_from``."""
-    known = described_loans(loans).where("has_status AND date_granted IS NOT NULL")
-    borrowers = owners.join(districts.select("district_id", "unemployment_rate_95"), "district_id", "left")
-    cases = _with_background(known, "date_granted", transactions, borrowers).selectExpr(
-        "*", f"if(date_granted < DATE '{test_from}', 'train', 'test') AS split"
-    )
-    return fit_and_score(cases, ["loan_id", "split", "is_bad"], LOAN_FEATURES, "is_bad", "split = 'train'")
+    loans = ledger.loans.where("has_status AND date_granted IS NOT NULL")
+    borrowers = ledger.owners.join(ledger.districts, "district_id", "left")
+    split = F.when(F.col("date_granted") < test_from, "train").otherwise("test")
+    cases = _with_background(loans, "date_granted", ledger.transactions, borrowers).withColumn("split", split)
+    return fit_and_score(cases, ["loan_id", "split", "is_bad"], LOAN_FEATURES, "is_bad", F.col("split") == "train")
 
 
 def card_uptake_scores(
-    accounts: DataFrame,
-    cards: DataFrame,
-    dispositions: DataFrame,
-    transactions: DataFrame,
-    owners: DataFrame,
-    train_cutoff: date = date(1996, 10, 1),
-    test_cutoff: date = date(1997, 10, 1),
+    ledger: Ledger, train_cutoff: date = date(1996, 10, 1), test_cutoff: date = date(1997, 10, 1)
 ) -> DataFrame:
     """For each account without a card at a cutoff, the probability of getting one within a year.
 
-    ``accounts``, ``cards`` and ``dispositions`` are staged rows. Only the training cutoff is learned from.
+    Only the training cutoff is learned from.
     """
-    first_cards = lookup(cards, dispositions, "disposition_id").groupBy("account_id").agg(*named(first_card="min(date_of_issue)"))
-    candidates = (
-        accounts.join(first_cards, "account_id", "left")
-        .selectExpr("*", f"explode(array(DATE '{train_cutoff}', DATE '{test_cutoff}')) AS cutoff")
+    cards = lookup(ledger.cards, ledger.dispositions, "disposition_id")
+    first_cards = cards.groupBy("account_id").agg(F.min("date_of_issue").alias("first_card"))
+    candidates = materialize(
+        ledger.accounts.select("account_id", "date_created")
+        .join(first_cards, "account_id", "left")
+        .withColumn("cutoff", F.explode(F.lit([train_cutoff, test_cutoff])))
         .where("date_created < cutoff AND (first_card IS NULL OR first_card >= cutoff)")
         .selectExpr("*", "coalesce(first_card < add_months(cutoff, 12), false) AS got_card")
     )
-    cases = _with_background(candidates, "cutoff", transactions, owners)
-    return fit_and_score(cases, ["cutoff", "account_id", "got_card"], CARD_FEATURES, "got_card", f"cutoff = DATE '{train_cutoff}'")
+    cases = _with_background(candidates, "cutoff", ledger.transactions, ledger.owners)
+    is_training = F.col("cutoff") == train_cutoff
+    return fit_and_score(cases, ["cutoff", "account_id", "got_card"], CARD_FEATURES, "got_card", is_training)
 
 
-def fit_and_score(cases: DataFrame, kept: list[str], features: Mapping[str, str], outcome: str, training: str) -> DataFrame:
-    """The ``kept`` columns with the ``score`` of a logistic regression fitted where ``training`` holds.
+def fit_and_score(
+    cases: DataFrame, kept: Sequence[str], features: Mapping[str, str], outcome: str, is_training: Column
+) -> DataFrame:
+    """The ``kept`` columns with the ``score`` of a logistic regression that is fitted to the training rows.
 
-    A missing feature takes its mean over the training rows. If those lack either outcome there is nothing
-    to learn, and every score is their smoothed rate.
+    A feature that is missing or not finite takes its mean over the training rows. If those lack either
+    outcome there is nothing to learn, and every score is their smoothed rate.
     """
-    rows, seen = materialize_measured(
-        cases.select(*kept, *named(**features)),
-        cases=f"count_if({training})",
-        positives=f"count_if(({training}) AND {outcome})",
-        **{name: f"coalesce(avg(if({training}, {name}, NULL)), 0D)" for name in features},
-    )
-    if not 0 < seen["positives"] < seen["cases"]:
-        return rows.select(*kept, F.lit((seen["positives"] + 1) / (seen["cases"] + 2)).alias("score"))
-    filled = F.expr(f"array({', '.join(f'coalesce({name}, {seen[name]!r}D)' for name in features)})")
-    rows = rows.select(*kept, *named(features=array_to_vector(filled), label=f"double({outcome})"))
-    model = LogisticRegression(regParam=REGULARIZATION).fit(rows.where(training))
+    values = {name: F.expr(feature) for name, feature in features.items()}
+    finite = {name: F.when(F.abs(value) < float("inf"), value) for name, value in values.items()}
+    rows = materialize(cases.select(*kept, *aliased(finite)))
+    training = rows.where(is_training)
+    count, positives, *means = training.agg(F.count("*"), F.count_if(outcome), *map(F.avg, features)).first()
+    if not 0 < positives < count:
+        return rows.select(*kept, F.lit((positives + 1) / (count + 2)).alias("score"))
+
+    filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(features, means, strict=True)]
+    examples = rows.withColumns({"features": array_to_vector(F.array(filled)), "label": F.col(outcome).cast("double")})
+    model = LogisticRegression(regParam=REGULARIZATION).fit(examples.where(is_training))
     # Rounding hides the noise of summing gradients in whatever order the tasks finish.
-    return model.transform(rows).select(*kept, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score"))
+    return model.transform(examples).select(*kept, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score"))
 
 
 def _with_background(cases: DataFrame, day: str, transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Add the owner's age on the day, and how the account fared in the year before it."""
-    sums = {
-        "credits": "sum(credit)",
-        "cash": "sum(if(operation = 'VYBER', exact_amount, 0))",
-        "balances": "count(balance)",
-        "balance_total": "sum(exact_balance)",
-        "overdrafts": "count_if(balance < 0)",
-        "sanctions": "count_if(k_symbol = 'SANKC. UROK')",
-        "pensions": "count_if(k_symbol = 'DUCHOD')",
+    totals = {
+        "credits": sum_or_zero("cents", where="is_credit"),
+        "cash": sum_or_zero("cents", where=F.col("operation") == Operation.CASH_WITHDRAWAL),
+        "balances": F.count("balance"),
+        "balance_total": F.sum("balance_cents"),
+        "lowest": F.min("balance"),
+        "overdrafts": F.count_if(F.col("balance") < 0),
+        "sanctions": F.count_if(F.col("k_symbol") == Purpose.SANCTION),
+        "pensions": F.count_if(F.col("k_symbol") == Purpose.PENSION),
     }
-    days = postings(transactions).groupBy("account_id", "transaction_date").agg(*named(**sums, lowest="min(balance)"))
-    months = "greatest(-min(days_apart) / 30.4D, 1)"
-    history = (
-        join_within_days(days, cases, "account_id", "transaction_date", day, range(-HISTORY_DAYS, 0))
-        .groupBy("account_id", day)
-        .agg(
-            *named(
-                monthly_credits=f"sum(credits) / {months}",
-                monthly_cash=f"sum(cash) / {months}",
-                mean_balance="try_divide(double(sum(balance_total)), sum(balances))",
-                lowest_balance="min(lowest)",
-                overdrawn_share="try_divide(sum(overdrafts), sum(balances))",
-                sanctions="sum(sanctions)",
-                pensions="sum(pensions)",
-            )
-        )
+    span = range(-HISTORY_DAYS, 0)
+    days = days_around(
+        postings(transactions), "transaction_date", cases, day, key="account_id", span=span, totals=aliased(totals)
+    )
+    months = F.greatest(-F.min("days_apart") / _DAYS_PER_MONTH, F.lit(1))
+    history = days.groupBy("account_id", day).agg(
+        (from_cents(F.sum("credits")) / months).alias("monthly_credits"),
+        (from_cents(F.sum("cash")) / months).alias("monthly_cash"),
+        F.try_divide(from_cents(F.sum("balance_total")), F.sum("balances")).alias("mean_balance"),
+        F.min("lowest").alias("lowest_balance"),
+        F.try_divide(F.sum("overdrafts"), F.sum("balances")).alias("overdrawn_share"),
+        *sums("sanctions", "pensions"),
     )
-    with_history = lookup(cases, history, ["account_id", day])
-    return with_history.join(owners, "account_id", "left").withColumn("age", completed_years("date_of_birth", day))
+    with_owner = lookup(cases, history, ["account_id", day]).join(owners, "account_id", "left")
+    return with_owner.withColumn("age", completed_years("date_of_birth", day))

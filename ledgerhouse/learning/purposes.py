@@ -11,14 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named, one_of
+from ledgerhouse.functions.codes import Purpose
+from ledgerhouse.functions.columns import is_one_of
 from ledgerhouse.models.ledger import postings
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.sources.scratch import materialize
 
-PURPOSE_CODES = ("SIPO", "POJISTNE", "UVER")
+PURPOSES = (Purpose.HOUSEHOLD, Purpose.INSURANCE, Purpose.LOAN_PAYMENT)
 
 # How many labelled remittances the broader group's opinion is worth.
 PRIOR_WEIGHT = 0.5
@@ -31,42 +33,47 @@ _LEVELS = ("kind", "shape", "partner", "route")
 
 def suggest_purposes(transactions: DataFrame, test_from: date = date(1998, 1, 1)) -> DataFrame:
     """Each remittance's most likely purpose and its probability, learned from the labelled ones before a day."""
+    is_labelled = is_one_of("k_symbol", PURPOSES)
+    split = F.when(~is_labelled, "unlabelled").when(F.col("transaction_date") < test_from, "train").otherwise("test")
     remittances = materialize(
         postings(transactions, "amount")
         .where("is_remittance")
-        .selectExpr("*", f"if({one_of('k_symbol', PURPOSE_CODES)}, k_symbol, NULL) AS actual")
+        .withColumns({"split": split, "actual": F.when(is_labelled, F.col("k_symbol"))})
         .selectExpr(
             "trans_id",
-            f"CASE WHEN actual IS NULL THEN 'unlabelled' WHEN transaction_date < DATE '{test_from}' THEN 'train' ELSE 'test' END AS split",
+            "split",
             "actual",
             "account_id",
-            "to_json(array(bank, account)) AS partner",
+            "concat_ws(':', length(bank), bank, account) AS partner",
             "has_partner",
             "amount = rint(amount) AS is_whole",
-            "floor(asinh(amount) * 1.5) AS size_band",
+            "floor(asinh(abs(amount)) * 1.5) AS size_band",
             "day(transaction_date) DIV 4 AS day_band",
         )
     )
-    shapes = _count_labels(remittances, _SHAPE, "shape").selectExpr(
-        "*", *(f"sum(shape_{code}) OVER (PARTITION BY {', '.join(_KIND)}) AS kind_{code}" for code in PURPOSE_CODES)
-    )
+    same_kind = Window.partitionBy(_KIND)
+    kinds = {f"kind_{code}": F.sum(f"shape_{code}").over(same_kind) for code in PURPOSES}
+    shapes = _count_labels(remittances, _SHAPE, "shape").withColumns(kinds)
     training = remittances.where("split = 'train'")
     # A partner's evidence is counted in payers, so that one busy payer does not speak for all the others.
     partners = _count_labels(training.select(*_ROUTE, "split", "actual").distinct(), ["partner"], "partner")
     counted = lookup(remittances.join(shapes, _SHAPE), partners, "partner")
     counted = lookup(counted, _count_labels(training, _ROUTE, "route"), _ROUTE)
-    options = ", ".join(f"struct({_probability(code)} AS confidence, '{code}' AS predicted)" for code in PURPOSE_CODES)
-    return counted.selectExpr("*", f"greatest({options}) AS best").select("trans_id", "split", "actual", "best.predicted", "best.confidence")
+    best = counted.withColumn("best", _most_likely())
+    return best.select("trans_id", "split", "actual", "best.predicted", "best.confidence")
 
 
 def _count_labels(rows: DataFrame, group: Sequence[str], level: str) -> DataFrame:
-    counts = {f"{level}_{code}": f"count_if(split = 'train' AND actual = '{code}')" for code in PURPOSE_CODES}
-    return rows.groupBy(*group).agg(*named(**counts))
+    label = F.expr("if(split = 'train', actual, NULL)")
+    return rows.groupBy(*group).agg(*(F.count_if(label == code).alias(f"{level}_{code}") for code in PURPOSES))
 
 
-def _probability(code: str) -> str:
-    probability = f"1D / {len(PURPOSE_CODES)}"
+def _most_likely() -> Column:
+    """A struct of the highest ``confidence`` and the purpose that is ``predicted`` with it."""
+    chances = dict.fromkeys(PURPOSES, F.lit(1 / len(PURPOSES)))
     for level in _LEVELS:
-        total = " + ".join(f"{level}_{other}" for other in PURPOSE_CODES)
-        probability = f"(coalesce({level}_{code}, 0) + {PRIOR_WEIGHT}D * {probability}) / (coalesce({total}, 0) + {PRIOR_WEIGHT}D)"
-    return probability
+        counts = {code: F.zeroifnull(f"{level}_{code}") for code in PURPOSES}
+        evidence = sum(counts.values(), F.lit(PRIOR_WEIGHT))
+        chances = {code: (counts[code] + PRIOR_WEIGHT * chances[code]) / evidence for code in PURPOSES}
+    options = (F.struct(chance.alias("confidence"), F.lit(code).alias("predicted")) for code, chance in chances.items())
+    return F.greatest(*options)

@@ -7,38 +7,46 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
+from ledgerhouse.functions.codes import Operation
+from ledgerhouse.functions.columns import is_one_of, sums
 from ledgerhouse.models.ledger import postings
-from ledgerhouse.sources.scratch import materialize_measured
+from ledgerhouse.sources.scratch import materialize
 
-MEASURES = {
-    "activity": "ln(sum(postings) / count(*))",
-    "size": "log1p(sum(volume) / sum(postings))",
-    "cash_share": "sum(in_cash) / sum(postings)",
-    "overdrawn_share": "sum(overdrawn) / sum(postings)",
-}
+MEASURES = ("activity", "size", "cash_share", "overdrawn_share")
+
+# A measure that deviates less than this is constant but for rounding.
+_NOISE = 1e-12
 
 
 def behaviour_segments(transactions: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each account's four ``MEASURES`` and its k-means segment, with all measures scaled to unit variance."""
-    profiles, spread = materialize_measured(
+    profiles = materialize(_profiles(transactions))
+    deviations = zip(MEASURES, profiles.agg(*map(F.stddev_pop, MEASURES)).first(), strict=True)
+    scaled = [F.col(name) / deviation for name, deviation in deviations if deviation and deviation > _NOISE]
+    if not scaled:
+        return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.array(scaled)))
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.003, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")
+
+
+def _profiles(transactions: DataFrame) -> DataFrame:
+    return (
         postings(transactions, "amount", "balance")
         .groupBy("account_id", "month")
         .agg(
-            *named(
-                postings="count(*)",
-                volume="sum(abs(amount))",
-                in_cash="count_if(operation IN ('VKLAD', 'VYBER'))",
-                overdrawn="count_if(balance < 0)",
-            )
+            F.count("*").alias("postings"),
+            F.sum(F.abs("amount")).alias("volume"),
+            F.count_if(is_one_of("operation", (Operation.CASH_DEPOSIT, Operation.CASH_WITHDRAWAL))).alias("in_cash"),
+            F.count_if(F.col("balance") < 0).alias("overdrawn"),
         )
         .groupBy("account_id")
-        .agg(*named(**MEASURES)),
-        **{name: f"if(max({name}) - min({name}) > 1e-12, stddev_pop({name}), NULL)" for name in MEASURES},
+        .agg(F.count("*").alias("months"), *sums("postings", "volume", "in_cash", "overdrawn"))
+        .selectExpr(
+            "account_id",
+            "ln(postings / months) AS activity",
+            "log1p(volume / postings) AS size",
+            "in_cash / postings AS cash_share",
+            "overdrawn / postings AS overdrawn_share",
+        )
     )
-    scaled = [f"{name} / {deviation!r}D" for name, deviation in spread.items() if deviation]
-    if not scaled:
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.003, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")

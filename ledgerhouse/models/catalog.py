@@ -57,8 +57,9 @@ class History:
         stored = table.read().withColumnsRenamed({name: column for column, name in self.stored_as.items()})
         changes = self._stored_form(merge_snapshot(stored, snapshot, self.key, self.tracked, run_date))
         version = [self.key, self.stored_as.get("valid_from", "valid_from")]
-        with table.upserting(changes, version, {**(notes or {}), "run_date": str(run_date)}) as written:
-            return written
+        draft = table.draft_upsert(changes, version)
+        draft.publish({**(notes or {}), "run_date": str(run_date)})
+        return draft.rows
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         return rows.select(version_id(self.key).alias("version_id"), "*").withColumnsRenamed(dict(self.stored_as))
@@ -103,4 +104,5 @@ HISTORIES = {
     ),
 }
 
+# Every model stands after those it reads.
 MODELS = {**MARTS, **HISTORIES}

@@ -1,17 +1,18 @@
 """The histories of client districts, loan statuses and standing orders, and lookups into them.
 
-Each history is defined twice over: by the snapshot that one run offers, and by a replay that derives
-from the raw loads, in one pass, what merging all those snapshots one by one would have stored.
+A history that the daily run keeps is defined twice over: by the snapshot that one run offers, and by a replay
+that derives from the raw loads, in one pass, what merging all those snapshots one by one would have stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import FIRST_DAY
-from ledgerhouse.functions.expressions import WHOLE_GROUP, named, over
 from ledgerhouse.models import staging
-from ledgerhouse.models.ledger import described_loans, postings, primary_owners
+from ledgerhouse.models.ledger import postings, primary_owners
+from ledgerhouse.models.marts import owner_dispositions
 from ledgerhouse.operators.history import close_versions, openings, versions, versions_of_full_extracts
 from ledgerhouse.operators.joins import join_as_of, lookup
 from ledgerhouse.sources.warehouse import RawTables
@@ -20,16 +21,15 @@ ORDER_TERMS = ("account_id", "bank_to", "account_to", "amount", "k_symbol")
 
 
 def client_snapshot(dim_client: DataFrame) -> DataFrame:
+    """What a run records of each client."""
     return dim_client.select("client_id", "district_id", "district_name")
 
 
 def replay_client_districts(raw: RawTables) -> DataFrame:
     """A version carries the name that its district had on the day it opened."""
-    moves = _client_moves(raw).withColumnsRenamed({"valid_from": "opened", "valid_to": "closed"})
     names = versions(raw.snapshots("src_demographic_district"), "district_id", ["district_name"])
-    return join_as_of(moves, names, "district_id", "opened").selectExpr(
-        "client_id", "district_id", "district_name", "opened AS valid_from", "closed AS valid_to"
-    )
+    named = join_as_of(_client_moves(raw), names, "district_id", "valid_from")
+    return named.select("client_id", "district_id", "district_name", "valid_from", "valid_to")
 
 
 def loan_snapshot(loans: DataFrame, dispositions: DataFrame, clients: DataFrame) -> DataFrame:
@@ -43,19 +43,19 @@ def replay_loan_events(raw: RawTables) -> DataFrame:
 
     Changes are found first, so only they, and not every loan of every load, are looked up.
     """
-    loans = staging.loans(raw.snapshots("src_loans"), "load_date")
-    events = openings(loans, "loan_id", ["loan_status_update"]).withColumnRenamed("valid_from", "opened")
+    loans = staging.decode(raw.snapshots("src_loans"), "stg_loans", "load_date")
+    events = close_versions(openings(loans, "loan_id", ["loan_status_update"]), "loan_id")
     rights = versions(raw.snapshots("src_disposition"), "disp_id", ["account_id", "client_id", "type"])
+    occasion = ["account_id", "valid_from"]
     owners = (
-        join_as_of(events.select("account_id", "opened").distinct(), rights.where("type = 'OWNER'"), "account_id", "opened", "inner")
-        .groupBy("account_id", "opened")
-        .agg(*named(client_id="min_by(client_id, disp_id)"))
+        join_as_of(events.select(occasion).distinct(), owner_dispositions(rights), *occasion, how="inner")
+        .groupBy(occasion)
+        .agg(F.min_by("client_id", "disp_id").alias("client_id"))
     )
-    homes = join_as_of(owners, _client_moves(raw), "client_id", "opened")
-    enriched = events.join(homes, ["account_id", "opened"], "left").selectExpr(
-        *events.drop("opened").columns, "client_id AS primary_client_id", "district_id", "opened AS valid_from"
+    homes = join_as_of(owners, _client_moves(raw), "client_id", "valid_from")
+    return events.join(homes, occasion, "left").selectExpr(
+        *loans.drop("load_date").columns, "client_id AS primary_client_id", "district_id", "valid_from", "valid_to"
     )
-    return close_versions(enriched, "loan_id")
 
 
 def replay_permanent_orders(raw: RawTables) -> DataFrame:
@@ -70,40 +70,46 @@ def residences(client_snapshots: DataFrame, owners: DataFrame) -> DataFrame:
     The time before the owner's first load is a version of its own that repeats the first known district
     and is not ``recorded``. ``recorded`` is null if the owner was never loaded.
     """
-    moves = versions(client_snapshots, "client_id", ["district_id"]).selectExpr(
-        "*",
-        f"row_number() {over(['client_id'], ['valid_from'])} = 1 AS is_first",
-        f"last(district_id) {over(['client_id'], ['valid_from'], WHOLE_GROUP)} AS district_now",
-    )
-    spans = moves.selectExpr("*", "explode(if(is_first, array(false, true), array(true))) AS recorded").selectExpr(
-        "client_id AS primary_client_id",
-        "district_id",
-        "district_now",
-        "recorded",
-        "if(recorded, valid_from, NULL) AS valid_from",
-        "if(recorded, valid_to, valid_from) AS valid_to",
+    in_order = Window.partitionBy("client_id").orderBy("valid_from")
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = (
+        versions(client_snapshots, "client_id", ["district_id"])
+        .withColumns({"number": F.row_number().over(in_order), "district_now": F.last("district_id").over(throughout)})
+        .selectExpr("*", "explode(if(number = 1, array(false, true), array(true))) AS recorded")
+        .selectExpr(
+            "client_id AS primary_client_id",
+            "district_id",
+            "district_now",
+            "recorded",
+            "if(recorded, valid_from, NULL) AS valid_from",
+            "if(recorded, valid_to, valid_from) AS valid_to",
+        )
     )
     return lookup(owners, spans, "primary_client_id")
 
 
 def loan_district_at_grant(loans: DataFrame, homes: DataFrame) -> DataFrame:
     """Each loan's district, fixed as its owner's home on the day of the grant. ``homes`` are ``residences``."""
-    known = "date_granted IS NOT NULL AND recorded IS NOT NULL"
     # A loan without a date still has an owner, so it looks up an arbitrary day.
-    dated = described_loans(loans).selectExpr("*", f"coalesce(date_granted, DATE '{FIRST_DAY}') AS day")
-    return join_as_of(dated, homes, "account_id", "day").selectExpr(
+    dated = loans.withColumn("day", F.coalesce("date_granted", F.lit(FIRST_DAY)))
+    is_known = F.isnotnull("date_granted") & F.isnotnull("recorded")
+    return join_as_of(dated, homes, "account_id", "day").select(
         "loan_id",
         "date_granted",
         "primary_client_id",
-        f"if({known}, district_id, NULL) AS district_at_grant",
-        f"CASE WHEN NOT ({known}) THEN 'unknown' WHEN recorded THEN 'as_of' ELSE 'first_known' END AS basis",
+        F.when(is_known, F.col("district_id")).alias("district_at_grant"),
+        F.when(~is_known, "unknown").when(F.col("recorded"), "as_of").otherwise("first_known").alias("basis"),
     )
 
 
 def transaction_district_as_of(transactions: DataFrame, homes: DataFrame) -> DataFrame:
     """Each transaction with its owner's home on that day and today. ``homes`` are ``residences``."""
     return join_as_of(postings(transactions), homes, "account_id", "transaction_date").selectExpr(
-        "trans_id", "transaction_date", "primary_client_id", "if(recorded, district_id, NULL) AS district_then", "district_now"
+        "trans_id",
+        "transaction_date",
+        "primary_client_id",
+        "if(recorded, district_id, NULL) AS district_then",
+        "district_now",
     )
 
 

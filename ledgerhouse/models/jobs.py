@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.models import histories, marts
 from ledgerhouse.models.catalog import HISTORIES, MARTS, MODELS
-from ledgerhouse.models.ledger import primary_owner_ids
+from ledgerhouse.models.ledger import Ledger, primary_owner_ids
 from ledgerhouse.models.staging import VIEWS, provide_view, staged
 from ledgerhouse.operators.reshape import fill_type_defaults
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
@@ -89,7 +89,9 @@ def fact_transaction_type_defaults(spark: SparkSession, data_dir: str) -> DataFr
     return fill_type_defaults(_compute(RawTables.open(spark, data_dir), "fact_transaction"))
 
 
-def fact_daily_account_closing_balance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_daily_account_closing_balance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store each account's daily transaction count, turnover, net movement and closing balance."""
     name = "fact_daily_account_closing_balance"
     raw = RawTables.open(spark, data_dir)
@@ -129,14 +131,14 @@ def permanent_order_history(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 def loan_district_at_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix each loan's district as its owner's home district when it was granted."""
-    raw = RawTables.open(spark, data_dir)
-    return histories.loan_district_at_grant(raw.current("src_loans"), _residences(raw))
+    ledger = Ledger.open(spark, data_dir)
+    return histories.loan_district_at_grant(ledger.loans, _residences(ledger))
 
 
 def transaction_district_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each transaction to where the account's owner lived at the time, beside today's district."""
-    raw = RawTables.open(spark, data_dir)
-    return histories.transaction_district_as_of(raw.current("src_transactions"), _residences(raw))
+    ledger = Ledger.open(spark, data_dir)
+    return histories.transaction_district_as_of(ledger.transactions, _residences(ledger))
 
 
 def _compute(raw: RawTables, name: str) -> DataFrame:
@@ -155,5 +157,5 @@ def _store_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return HISTORIES[name].backfill(Warehouse(spark, warehouse_dir).table(name), RawTables.open(spark, data_dir)).read()
 
 
-def _residences(raw: RawTables) -> DataFrame:
-    return histories.residences(raw.snapshots("src_clients"), primary_owner_ids(staged(raw, "stg_dispositions")))
+def _residences(ledger: Ledger) -> DataFrame:
+    return histories.residences(ledger.raw.snapshots("src_clients"), primary_owner_ids(ledger.dispositions))

@@ -1,63 +1,108 @@
 """Intermediate models that the reports, checks and learned models share.
 
-They start from current raw rows and add every derived column that any consumer needs. Spark prunes
-the ones that a consumer does not use, down to the Parquet scan.
+They keep the raw columns and add every derived one that any consumer needs. Spark prunes those that a
+consumer does not use, down to the Parquet scan. Columns that end in ``cents`` hold exact money.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
 
-from ledgerhouse.functions.codes import LOAN_STATUSES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerhouse.functions.codes import BAD_LOAN_STATUSES, RUNNING_LOAN_STATUSES, LoanStatus, Operation, TransactionType
+from ledgerhouse.functions.columns import aliased, built_once, is_one_of, sum_or_zero
 from ledgerhouse.functions.dates import legacy_date
-from ledgerhouse.functions.expressions import named, one_of
-from ledgerhouse.functions.money import cents
-from ledgerhouse.models import staging
+from ledgerhouse.functions.money import to_cents
+from ledgerhouse.models.marts import owner_dispositions
+from ledgerhouse.models.staging import staged
 from ledgerhouse.operators.joins import lookup
+from ledgerhouse.operators.latest import latest_per_key
+from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.warehouse import RawTables
 
-BAD_LOAN_STATUSES = ("B", "D")
-RUNNING_LOAN_STATUSES = ("C", "D")
 
-# An aggregate over postings: the last balance that was reported, by date and id.
-LAST_KNOWN_BALANCE = "max_by(balance, struct(transaction_date, trans_id)) FILTER (WHERE balance IS NOT NULL)"
+class Ledger:
+    """The bank as its raw tables now have it, as lazy frames with one row per id."""
 
+    def __init__(self, raw: RawTables):
+        self.raw = raw
 
-def signed_amount() -> Column:
-    """A transaction's exact amount, negated for withdrawals only. Unlisted types count as positive."""
-    return cents("if(type = 'VYDAJ', -amount, amount)")
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Ledger:
+        """Open a folder of exports or a warehouse."""
+        return cls(RawTables.open(spark, folder))
 
+    @cached_property
+    def transactions(self) -> DataFrame:
+        """Raw columns ``with_traits`` and ``with_measures``. Traits come first, so no codes are shuffled."""
+        return with_measures(latest_per_key(with_traits(self.raw.loads("src_transactions")), ["trans_id"], LOAD_ORDER))
 
-def described_transactions(transactions: DataFrame) -> DataFrame:
-    """All transactions with their date, exact money and the traits that reports ask about.
+    @cached_property
+    def loans(self) -> DataFrame:
+        """Raw columns as ``described_loans``."""
+        return described_loans(self.raw.current("src_loans"))
 
-    ``credit`` and ``withdrawal`` are 0 for other types and for a null amount, so their sums are never null.
-    """
-    return transactions.select(
-        "*",
-        *named(
-            transaction_date=legacy_date("date"),
-            exact_amount=cents("amount"),
-            exact_balance=cents("balance"),
-            signed_amount=signed_amount(),
-        ),
-    ).selectExpr(
-        "*",
-        "trunc(transaction_date, 'month') AS month",
-        "year(transaction_date) AS year",
-        "type <=> 'VYDAJ' AS is_withdrawal",
-        "operation <=> 'PREVOD NA UCET' AS is_remittance",
-        "operation <=> 'PREVOD Z UCTU' AS is_collection",
-        "coalesce(bank <> '' AND account <> '', false) AS has_partner",
-        "if(type = 'PRIJEM', coalesce(exact_amount, 0), 0) AS credit",
-        "if(type = 'VYDAJ', coalesce(exact_amount, 0), 0) AS withdrawal",
-    )
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Raw columns."""
+        return self.raw.current("src_permanent_orders")
+
+    @cached_property
+    def districts(self) -> DataFrame:
+        """Raw columns."""
+        return self.raw.current("src_demographic_district")
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """Staged columns."""
+        return staged(self.raw, "stg_accounts")
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        """Staged columns."""
+        return staged(self.raw, "stg_credit_cards")
+
+    @cached_property
+    def dispositions(self) -> DataFrame:
+        """Staged columns."""
+        return staged(self.raw, "stg_dispositions")
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        """The ``primary_owners`` of the accounts."""
+        return primary_owners(self.dispositions, staged(self.raw, "stg_clients"))
+
+
+def with_traits(transactions: DataFrame) -> DataFrame:
+    """Add to raw transactions their date and what their codes mean. No flag is ever null."""
+    return transactions.select("*", *_traits())
+
+
+def with_measures(transactions: DataFrame) -> DataFrame:
+    """Add periods and exact money to transactions ``with_traits``."""
+    return transactions.select("*", *_measures())
 
 
 def postings(transactions: DataFrame, *required: str) -> DataFrame:
-    """The described transactions that have an account, a valid date and all ``required`` columns."""
-    present = " AND ".join(f"{column} IS NOT NULL" for column in ("account_id", *required, "transaction_date"))
-    return described_transactions(transactions).where(present)
+    """The ledger's transactions that have an account, a valid date and all ``required`` columns."""
+    return transactions.dropna(subset=["account_id", "transaction_date", *required])
+
+
+@built_once
+def flow_totals() -> tuple[Column, ...]:
+    """Aggregates over postings: the ``transactions`` of any type, and the ``credits`` and ``withdrawals`` in cents."""
+    return (
+        F.count("*").alias("transactions"),
+        sum_or_zero("cents", where="is_credit").alias("credits"),
+        sum_or_zero("cents", where="is_withdrawal").alias("withdrawals"),
+    )
+
+
+def last_known_balance() -> Column:
+    """An aggregate over postings: the last balance that was reported, by date and id."""
+    return F.max_by("balance", F.when(F.isnotnull("balance"), F.struct("transaction_date", "trans_id")))
 
 
 def closing_balances(transactions: DataFrame) -> DataFrame:
@@ -68,23 +113,14 @@ def closing_balances(transactions: DataFrame) -> DataFrame:
     """
     return (
         postings(transactions, "balance")
-        .groupBy("account_id", *named(balance_date="transaction_date"))
-        .agg(*named(balance="max_by(balance, trans_id)"))
+        .groupBy("account_id", F.col("transaction_date").alias("balance_date"))
+        .agg(F.max_by("balance", "trans_id").alias("balance"))
     )
 
 
 def described_loans(loans: DataFrame) -> DataFrame:
-    """Loans with their grant date, exact amount (0 for null) and what their status means."""
-    return loans.select(
-        "*",
-        *named(
-            date_granted=legacy_date("date"),
-            exact_amount=cents("coalesce(amount, 0)"),
-            has_status=one_of("status", LOAN_STATUSES),
-            is_bad=one_of("status", BAD_LOAN_STATUSES),
-            is_running=one_of("status", RUNNING_LOAN_STATUSES),
-        ),
-    )
+    """Add to raw loans their grant date, their exact amount and what their status means."""
+    return loans.select("*", *_loan_traits())
 
 
 def branch_districts(accounts: DataFrame) -> DataFrame:
@@ -94,11 +130,8 @@ def branch_districts(accounts: DataFrame) -> DataFrame:
 
 def primary_owner_ids(dispositions: DataFrame) -> DataFrame:
     """One owner per account, from staged dispositions: the client of the OWNER one with the lowest id."""
-    return (
-        dispositions.where("type = 'OWNER' AND account_id IS NOT NULL")
-        .groupBy("account_id")
-        .agg(*named(primary_client_id="min_by(client_id, disposition_id)"))
-    )
+    first_client = F.min_by("client_id", "disposition_id").alias("primary_client_id")
+    return owner_dispositions(dispositions).groupBy("account_id").agg(first_client)
 
 
 def primary_owners(dispositions: DataFrame, clients: DataFrame) -> DataFrame:
@@ -107,6 +140,44 @@ def primary_owners(dispositions: DataFrame, clients: DataFrame) -> DataFrame:
     return lookup(primary_owner_ids(dispositions), people, "primary_client_id")
 
 
-def current_owners(raw: RawTables) -> DataFrame:
-    """``primary_owners`` as the raw tables now have them."""
-    return primary_owners(staging.staged(raw, "stg_dispositions"), staging.staged(raw, "stg_clients"))
+@built_once
+def _traits() -> list[Column]:
+    kind, operation = F.col("type"), F.col("operation")
+    return aliased(
+        {
+            "transaction_date": legacy_date("date"),
+            "is_credit": kind.eqNullSafe(TransactionType.CREDIT),
+            "is_withdrawal": kind.eqNullSafe(TransactionType.WITHDRAWAL),
+            "is_remittance": operation.eqNullSafe(Operation.REMITTANCE),
+            "is_collection": operation.eqNullSafe(Operation.COLLECTION),
+            "has_partner": F.expr("coalesce(bank <> '' AND account <> '', false)"),
+        }
+    )
+
+
+@built_once
+def _measures() -> list[Column]:
+    """Only withdrawals have a negative sign, so unlisted types count as money in."""
+    cents = to_cents("amount")
+    return aliased(
+        {
+            "month": F.trunc("transaction_date", "month"),
+            "year": F.year("transaction_date"),
+            "cents": cents,
+            "signed_cents": cents * F.when(F.col("is_withdrawal"), -1).otherwise(1),
+            "balance_cents": to_cents("balance"),
+        }
+    )
+
+
+@built_once
+def _loan_traits() -> list[Column]:
+    return aliased(
+        {
+            "date_granted": legacy_date("date"),
+            "cents": to_cents("amount"),
+            "has_status": is_one_of("status", LoanStatus),
+            "is_bad": is_one_of("status", BAD_LOAN_STATUSES),
+            "is_running": is_one_of("status", RUNNING_LOAN_STATUSES),
+        }
+    )

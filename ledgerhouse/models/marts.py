@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
 
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.functions.money import unrounded
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerhouse.functions.codes import OWNER, TransactionType
+from ledgerhouse.functions.columns import built_once
+from ledgerhouse.functions.money import exact_sum, round_sum
 from ledgerhouse.models.staging import MUNICIPALITY_CLASSES
+from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.reshape import wide_to_long
 
 # The source records no expiry, so every card is open-ended.
-NO_EXPIRY = "9999-12-31"
+NO_EXPIRY = date(9999, 12, 31)
 
 STATISTIC_YEARS = (1995, 1996)
 ACCOUNT_DAY = ["account_id", "accounting_date"]
@@ -24,23 +29,25 @@ def dim_account(accounts: DataFrame) -> DataFrame:
 
 def dim_client(clients: DataFrame, districts: DataFrame) -> DataFrame:
     """Every client; the district name is null where the home district is unknown."""
-    return clients.join(districts, "district_id", "left").select("client_id", "date_of_birth", "sex", "district_id", "district_name")
+    located = clients.join(districts, "district_id", "left")
+    return located.select("client_id", "date_of_birth", "sex", "district_id", "district_name")
 
 
 def dim_credit_card(cards: DataFrame) -> DataFrame:
-    expiry = f"DATE '{NO_EXPIRY}' AS date_of_expiry"
-    return cards.selectExpr("credit_card_id", "credit_card_type", "date_of_issue", expiry, "disposition_id")
+    """Every card, whether or not its disposition exists."""
+    expiry = F.lit(NO_EXPIRY).alias("date_of_expiry")
+    return cards.select("credit_card_id", "credit_card_type", "date_of_issue", expiry, "disposition_id")
 
 
 def dim_demographic_district(districts: DataFrame) -> DataFrame:
     """The lasting traits of each district. Its yearly measures are in ``fact_district_statistic``."""
-    return districts.selectExpr(
+    return districts.select(
         "district_id",
         "district_name",
         "region",
         "number_of_inhabitants",
         *MUNICIPALITY_CLASSES,
-        f"{' + '.join(MUNICIPALITY_CLASSES)} AS total_number_of_municipalities",
+        sum(map(F.col, MUNICIPALITY_CLASSES)).alias("total_number_of_municipalities"),
         "number_of_cities",
         "urban_ratio",
         "average_salary",
@@ -62,13 +69,15 @@ def fact_district_statistic(districts: DataFrame) -> DataFrame:
     return wide_to_long(districts, "district_id", "year", measures)
 
 
+def owner_dispositions(dispositions: DataFrame) -> DataFrame:
+    """The dispositions that make a client the owner of an account."""
+    return dispositions.where((F.col("type") == OWNER) & F.isnotnull("account_id"))
+
+
 def ownerships(dispositions: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per OWNER disposition: the account, its owner's home district and the owner."""
-    return (
-        dispositions.where("type = 'OWNER' AND account_id IS NOT NULL")
-        .join(clients, "client_id", "left")
-        .selectExpr("account_id", "district_id", "client_id AS primary_client_id")
-    )
+    located = lookup(owner_dispositions(dispositions), clients.select("client_id", "district_id"), "client_id")
+    return located.selectExpr("account_id", "district_id", "client_id AS primary_client_id")
 
 
 def with_owners(transactions: DataFrame, owners: DataFrame) -> DataFrame:
@@ -76,7 +85,8 @@ def with_owners(transactions: DataFrame, owners: DataFrame) -> DataFrame:
 
     Neither side is partitioned by account beforehand, so adaptive execution can split a hot account.
     """
-    return transactions.join(owners, "account_id", "left").select(*transactions.columns, "district_id", "primary_client_id")
+    owned = transactions.join(owners, "account_id", "left")
+    return owned.select(*transactions.columns, "district_id", "primary_client_id")
 
 
 def fact_transaction(transactions: DataFrame, dispositions: DataFrame, clients: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def fact_transaction(transactions: DataFrame, dispositions: DataFrame, clients:
 
 def daily_balances(transactions: DataFrame) -> DataFrame:
     """Count, closing balance, turnover and net movement of each account and day, regardless of owners."""
-    return _rounded(_daily_totals(transactions))
+    return _daily_totals(transactions).select(*ACCOUNT_DAY, *_measures(None))
 
 
 def fact_daily_account_closing_balance(fact: DataFrame) -> DataFrame:
@@ -94,7 +104,7 @@ def fact_daily_account_closing_balance(fact: DataFrame) -> DataFrame:
 
     Every district of an account sees all its transactions, so each group holds the day's highest id.
     """
-    return _rounded(_daily_totals(fact, "district_id"), "district_id")
+    return _daily_totals(fact, "district_id").select(*ACCOUNT_DAY, "district_id", *_measures(None))
 
 
 def daily_fact_from_staging(transactions: DataFrame, owners: DataFrame) -> DataFrame:
@@ -102,34 +112,36 @@ def daily_fact_from_staging(transactions: DataFrame, owners: DataFrame) -> DataF
 
     Days are summed before they meet their ``ownerships``, so a busy account brings one row per day to the join.
     """
-    shares = owners.groupBy("account_id", "district_id").agg(*named(owners="count(*)"))
-    days = _daily_totals(transactions).join(shares, "account_id", "left")
-    return _rounded(days, "district_id", times="coalesce(owners, 1)")
+    shares = owners.groupBy("account_id", "district_id").agg(F.count("*").alias("owners"))
+    days = _daily_totals(transactions).join(shares, "account_id", "left").fillna({"owners": 1})
+    return days.select(*ACCOUNT_DAY, "district_id", *_measures("owners"))
 
 
 def _daily_totals(transactions: DataFrame, *groups: str) -> DataFrame:
-    """Only withdrawals count negatively. Postings carry no time, so the highest id closes the day."""
-    return (
-        transactions.where("account_id IS NOT NULL AND transaction_date IS NOT NULL")
-        .select("*", *named(accounting_date="transaction_date", value=unrounded("transaction_amount")))
-        .groupBy(*ACCOUNT_DAY, *groups)
-        .agg(
-            *named(
-                postings="count(*)",
-                closing_balance="max_by(account_balance_after_transaction, transaction_id)",
-                turnover="sum(value)",
-                withdrawn="sum(value) FILTER (WHERE transaction_type = 'withdrawal')",
-            )
-        )
-    )
+    dated = transactions.where("account_id IS NOT NULL AND transaction_date IS NOT NULL")
+    return dated.withColumnRenamed("transaction_date", "accounting_date").groupBy(*ACCOUNT_DAY, *groups).agg(*_totals())
 
 
-def _rounded(days: DataFrame, *groups: str, times: str = "1") -> DataFrame:
-    return days.selectExpr(
-        *ACCOUNT_DAY,
-        *groups,
-        f"postings * {times} AS number_of_transactions",
-        "closing_balance",
-        f"double(round(turnover * {times}, 2)) AS absolute_transaction_value",
-        f"double(round((turnover - 2 * coalesce(withdrawn, 0)) * {times}, 2)) AS net_transaction_value",
-    )
+@built_once
+def _totals() -> list[Column]:
+    """Only withdrawals count negatively. Postings carry no time, so the highest id closes the day."""
+    amount = F.col("transaction_amount")
+    signed = F.when(F.col("transaction_type") == TransactionType.WITHDRAWAL.label, -amount).otherwise(amount)
+    return [
+        F.count("*").alias("postings"),
+        F.max_by("account_balance_after_transaction", "transaction_id").alias("closing_balance"),
+        exact_sum(amount).alias("turnover"),
+        exact_sum(signed).alias("movement"),
+    ]
+
+
+@built_once
+def _measures(copies: str | None) -> list[Column]:
+    """The published measures of a day whose transactions count once, or as often as a column says."""
+    times = F.col(copies) if copies else 1
+    return [
+        (F.col("postings") * times).alias("number_of_transactions"),
+        F.col("closing_balance"),
+        round_sum("turnover", times).alias("absolute_transaction_value"),
+        round_sum("movement", times).alias("net_transaction_value"),
+    ]

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerhouse.functions.birth_numbers import birth_date, birth_sex
 from ledgerhouse.functions.codes import (
-    LOAN_STATUSES,
-    OPERATIONS,
-    PURPOSES,
-    STATEMENT_FREQUENCIES,
-    TRANSACTION_TYPES,
     UNKNOWN,
+    LoanStatus,
+    Operation,
+    Purpose,
+    StatementFrequency,
+    TransactionType,
     recode,
 )
+from ledgerhouse.functions.columns import ColumnOrName, aliased, built_once
 from ledgerhouse.functions.dates import legacy_date
-from ledgerhouse.functions.expressions import named
+from ledgerhouse.operators.latest import latest_per_key
+from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.warehouse import RawTables
 
 # The size classes of municipalities: reporting name and raw column.
@@ -26,102 +29,115 @@ MUNICIPALITY_CLASSES = {
     "number_of_municipalities_greater_than_10000_inhabitants": "num_municipalities_gt_10000",
 }
 
+Columns = dict[str, ColumnOrName]
 
-def accounts(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "account_id",
-        "district_id",
-        *named(
-            statement_issue_frequency=recode("frequency", STATEMENT_FREQUENCIES, UNKNOWN),
-            date_created=legacy_date("date"),
-        ),
-    )
 
+def _accounts() -> Columns:
+    return {
+        "account_id": "account_id",
+        "district_id": "district_id",
+        "statement_issue_frequency": recode("frequency", StatementFrequency.labels(), UNKNOWN),
+        "date_created": legacy_date("date"),
+    }
 
-def clients(raw: DataFrame) -> DataFrame:
-    return raw.select("client_id", "district_id", *named(sex=birth_sex("birth_number"), date_of_birth=birth_date("birth_number")))
 
+def _clients() -> Columns:
+    return {
+        "client_id": "client_id",
+        "district_id": "district_id",
+        "sex": birth_sex("birth_number"),
+        "date_of_birth": birth_date("birth_number"),
+    }
 
-def credit_cards(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        named(credit_card_id="card_id", disposition_id="disp_id", credit_card_type="type", date_of_issue=legacy_date("issued"))
-    )
 
+def _credit_cards() -> Columns:
+    return {
+        "credit_card_id": "card_id",
+        "disposition_id": "disp_id",
+        "credit_card_type": "type",
+        "date_of_issue": legacy_date("issued"),
+    }
 
-def demographic_districts(raw: DataFrame) -> DataFrame:
+
+def _demographic_districts() -> Columns:
     """``ratio_of_enterpreneurs`` is a published column name and keeps its spelling."""
-    return raw.select(
-        "district_id",
-        "district_name",
-        "region",
-        *named(number_of_inhabitants="num_inhabitants", **MUNICIPALITY_CLASSES, number_of_cities="num_cities"),
-        "urban_ratio",
-        "average_salary",
-        *named(
-            unemployment_rate_in_95="unemployment_rate_95",
-            unemployment_rate_in_96="unemployment_rate_96",
-            ratio_of_enterpreneurs="entrepreneurs_per_1000 / 1000",
-            number_of_committed_crimes_in_95="num_crimes_95",
-            number_of_committed_crimes_in_96="num_crimes_96",
-        ),
-    )
-
-
-def dispositions(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr("disp_id AS disposition_id", "client_id", "account_id", "type")
-
-
-def loans(raw: DataFrame, *carried: str) -> DataFrame:
-    """Unlisted statuses become null. ``carried`` columns are passed through."""
-    return raw.select(
-        "loan_id",
-        legacy_date("date").alias("date_granted"),
-        "account_id",
-        *named(
-            amount_granted="amount",
-            loan_duration_months="duration",
-            monthly_payments_amount="payments",
-            loan_status_update=recode("status", LOAN_STATUSES),
-        ),
-        *carried,
-    )
-
-
-def transactions(raw: DataFrame, *carried: str) -> DataFrame:
-    """Unlisted types and operations become ``unknown``, unlisted purposes empty. ``carried`` columns pass through."""
-    return raw.select(
-        *named(
-            transaction_id="trans_id",
-            account_id="account_id",
-            transaction_date=legacy_date("date"),
-            transaction_type=recode("type", TRANSACTION_TYPES, UNKNOWN),
-            transaction_operation=recode("operation", OPERATIONS, UNKNOWN),
-            transaction_amount="amount",
-            account_balance_after_transaction="balance",
-            transaction_characterisation=recode("k_symbol", PURPOSES, ""),
-            bank_code="bank",
-            partner_account_id="account",
-        ),
-        *carried,
-    )
-
-
-# Each staging view with its model and the raw table behind it.
+    return {
+        "district_id": "district_id",
+        "district_name": "district_name",
+        "region": "region",
+        "number_of_inhabitants": "num_inhabitants",
+        **MUNICIPALITY_CLASSES,
+        "number_of_cities": "num_cities",
+        "urban_ratio": "urban_ratio",
+        "average_salary": "average_salary",
+        "unemployment_rate_in_95": "unemployment_rate_95",
+        "unemployment_rate_in_96": "unemployment_rate_96",
+        "ratio_of_enterpreneurs": F.col("entrepreneurs_per_1000") / 1000,
+        "number_of_committed_crimes_in_95": "num_crimes_95",
+        "number_of_committed_crimes_in_96": "num_crimes_96",
+    }
+
+
+def _dispositions() -> Columns:
+    return {"disposition_id": "disp_id", "client_id": "client_id", "account_id": "account_id", "type": "type"}
+
+
+def _loans() -> Columns:
+    """Unlisted statuses become null."""
+    return {
+        "loan_id": "loan_id",
+        "date_granted": legacy_date("date"),
+        "account_id": "account_id",
+        "amount_granted": "amount",
+        "loan_duration_months": "duration",
+        "monthly_payments_amount": "payments",
+        "loan_status_update": recode("status", LoanStatus.labels()),
+    }
+
+
+def _transactions() -> Columns:
+    """Unlisted types and operations become ``unknown``, unlisted purposes empty."""
+    return {
+        "transaction_id": "trans_id",
+        "account_id": "account_id",
+        "transaction_date": legacy_date("date"),
+        "transaction_type": recode("type", TransactionType.labels(), UNKNOWN),
+        "transaction_operation": recode("operation", Operation.labels(), UNKNOWN),
+        "transaction_amount": "amount",
+        "account_balance_after_transaction": "balance",
+        "transaction_characterisation": recode("k_symbol", Purpose.labels(), ""),
+        "bank_code": "bank",
+        "partner_account_id": "account",
+    }
+
+
+# Each staging view with the raw table behind it and its columns.
 VIEWS = {
-    "stg_accounts": (accounts, "src_accounts"),
-    "stg_clients": (clients, "src_clients"),
-    "stg_credit_cards": (credit_cards, "src_cards"),
-    "stg_demographic_districts": (demographic_districts, "src_demographic_district"),
-    "stg_dispositions": (dispositions, "src_disposition"),
-    "stg_loans": (loans, "src_loans"),
-    "stg_transactions": (transactions, "src_transactions"),
+    "stg_accounts": ("src_accounts", _accounts),
+    "stg_clients": ("src_clients", _clients),
+    "stg_credit_cards": ("src_cards", _credit_cards),
+    "stg_demographic_districts": ("src_demographic_district", _demographic_districts),
+    "stg_dispositions": ("src_disposition", _dispositions),
+    "stg_loans": ("src_loans", _loans),
+    "stg_transactions": ("src_transactions", _transactions),
 }
 
 
+def decode(rows: DataFrame, name: str, *carried: str) -> DataFrame:
+    """Any raw rows, batch or streaming, in the shape of a staging view. ``carried`` columns pass through."""
+    return rows.select(*_columns(name), *carried)
+
+
 def staged(raw: RawTables, name: str) -> DataFrame:
-    """A staging model over the current rows of its raw table."""
-    model, table = VIEWS[name]
-    return model(raw.current(table))
+    """A staging model over the current rows of its raw table.
+
+    Full extracts repeat every id in every load, so only their current rows are decoded. Transactions rarely
+    repeat. They are decoded before the shuffle, so that a filter on a decoded column does not decode it again.
+    """
+    table, _ = VIEWS[name]
+    if table != "src_transactions":
+        return decode(raw.current(table), name)
+    return latest_per_key(decode(raw.loads(table), name, *LOAD_ORDER), ["transaction_id"], LOAD_ORDER).drop(*LOAD_ORDER)
 
 
 def provide_view(raw: RawTables, name: str) -> DataFrame:
@@ -129,3 +145,9 @@ def provide_view(raw: RawTables, name: str) -> DataFrame:
     view = staged(raw, name)
     view.createOrReplaceTempView(name)
     return view
+
+
+@built_once
+def _columns(name: str) -> list[Column]:
+    _, columns = VIEWS[name]
+    return aliased(columns())

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.models.ledger import described_loans
+from ledgerhouse.functions.columns import sum_or_zero, sums
+from ledgerhouse.functions.money import from_cents
 from ledgerhouse.operators.components import connected_components
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.sources.scratch import materialize
@@ -17,19 +18,21 @@ def households(dispositions: DataFrame, loans: DataFrame) -> DataFrame:
     The clients of an account are linked to its smallest client, not to each other, so links stay linear.
     """
     rights = dispositions.select("client_id", "account_id").dropna().distinct()
-    heads = rights.groupBy("account_id").agg(*named(head="min(client_id)"))
-    links = materialize(lookup(rights, heads, "account_id"))
+    heads = rights.groupBy("account_id").agg(F.min("client_id").alias("head"))
+    exposure = loans.where("is_running").groupBy("account_id").agg(F.sum("cents").alias("owed"))
+    links = materialize(lookup(rights, heads.join(exposure, "account_id", "left"), "account_id"))
     components = connected_components(links, "client_id", "head").toDF("client_id", "component")
 
-    exposure = described_loans(loans).where("is_running").groupBy("account_id").agg(*named(owed="sum(exact_amount)"))
     # An account and its loans are counted at its head, and so once.
+    is_head = F.col("client_id") == F.col("head")
     clients = materialize(
-        lookup(links, exposure, "account_id")
-        .groupBy("client_id")
-        .agg(*named(accounts="count_if(client_id = head)", owed="sum(owed) FILTER (WHERE client_id = head)"))
+        links.groupBy("client_id")
+        .agg(F.count_if(is_head).alias("accounts"), sum_or_zero("owed", where=is_head).alias("owed"))
         .join(components, "client_id", "left")
-        .selectExpr("client_id", "coalesce(component, client_id) AS household_id", "accounts", "owed")
+        .select("client_id", F.coalesce("component", "client_id").alias("household_id"), "accounts", "owed")
     )
-    totals = {"members": "count(*)", "accounts": "sum(accounts)", "running_loan_amount": "double(coalesce(sum(owed), 0))"}
-    sizes = clients.groupBy("household_id").agg(*named(**totals))
-    return lookup(clients.select("client_id", "household_id"), sizes, "household_id").select("client_id", "household_id", *totals)
+    totals = clients.groupBy("household_id").agg(
+        F.count("*").alias("members"), *sums("accounts"), from_cents(F.sum("owed")).alias("running_loan_amount")
+    )
+    members = clients.select("client_id", "household_id")
+    return lookup(members, totals, "household_id").select("client_id", *totals.columns)

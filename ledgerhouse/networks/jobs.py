@@ -4,32 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.models.ledger import Ledger
 from ledgerhouse.networks import transfers
 from ledgerhouse.networks.households import households
 from ledgerhouse.networks.posting_order import intraday_order
-from ledgerhouse.sources.warehouse import current_rows
 
 
 def client_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group clients who are connected through shared accounts, to see their joint loan exposure."""
-    return households(*current_rows(spark, data_dir, "src_disposition", "src_loans"))
+    ledger = Ledger.open(spark, data_dir)
+    return households(ledger.dispositions, ledger.loans)
 
 
 def shared_partner_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of accounts that deal with the same private partners, a hint of related holders."""
-    return transfers.shared_partners(*current_rows(spark, data_dir, "src_transactions"))
+    return transfers.shared_partners(Ledger.open(spark, data_dir).transactions)
 
 
 def payment_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts and outside partners by how much of the transfer network leads money to them."""
-    return transfers.rank_network(*current_rows(spark, data_dir, "src_transactions"))
+    return transfers.rank_network(Ledger.open(spark, data_dir).transactions)
 
 
 def debtor_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which accounts money from bad debtors could have reached, respecting the order of time."""
-    return transfers.debtor_trail(*current_rows(spark, data_dir, "src_transactions", "src_loans"))
+    ledger = Ledger.open(spark, data_dir)
+    return transfers.debtor_trail(ledger.transactions, ledger.loans)
 
 
 def intraday_posting_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the order of each day's postings from their balances."""
-    return intraday_order(*current_rows(spark, data_dir, "src_transactions"))
+    return intraday_order(Ledger.open(spark, data_dir).transactions)

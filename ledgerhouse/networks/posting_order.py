@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.functions.money import cents
 from ledgerhouse.models.ledger import postings
 from ledgerhouse.operators.trails import order_trails
 
@@ -15,10 +13,8 @@ def intraday_order(transactions: DataFrame) -> DataFrame:
 
     A posting is a step from the balance before it to the balance after it, and the day is a trail over them.
     """
-    steps = postings(transactions, "amount", "balance").select(
-        "account_id",
-        "transaction_date",
-        *named(id="trans_id", origin=cents("exact_balance - signed_amount"), destination="exact_balance"),
+    day = ["account_id", "transaction_date"]
+    steps = postings(transactions, "amount", "balance").selectExpr(
+        *day, "trans_id AS id", "balance_cents - signed_cents AS origin", "balance_cents AS destination"
     )
-    ordered = order_trails(steps, ["account_id", "transaction_date"])
-    return ordered.selectExpr("id AS trans_id", "account_id", "transaction_date", "chained", "position")
+    return order_trails(steps, day).selectExpr("id AS trans_id", *day, "chained", "position")

@@ -2,42 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.models.ledger import described_loans, described_transactions
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.pagerank import pagerank
 from ledgerhouse.operators.reachability import earliest_arrival
 from ledgerhouse.sources.scratch import materialize
 
-# A node is named "<length of bank code>:<bank code><account number>". Own accounts have no bank code.
-_OWN_PREFIX = "0:"
-_OWN_NODE = f"concat('{_OWN_PREFIX}', account_id)"
-_PARTNER_NODE = "concat(length(bank), ':', bank, account)"
-
 
 def rank_network(transactions: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of accounts and partners, with transfers weighted by their amounts."""
     scores = pagerank(_transfers(transactions).withColumnRenamed("amount", "weight"), iterations)
-    return scores.selectExpr(
-        "int(substring_index(node, ':', 1)) AS cut", "substr(node, instr(node, ':') + 1) AS name", "score"
-    ).selectExpr(
-        "if(cut = 0, 'account', 'partner') AS kind", "left(name, cut) AS bank", "substr(name, cut + 1) AS number", "score"
-    )
+    return _with_names(scores).selectExpr("if(bank = '', 'account', 'partner') AS kind", "bank", "number", "score")
 
 
 def debtor_trail(transactions: DataFrame, loans: DataFrame) -> DataFrame:
     """The accounts that money could have reached from a bad loan, each with the earliest such day."""
-    debts = described_loans(loans).where("is_bad AND account_id IS NOT NULL AND date_granted IS NOT NULL")
-    debtors = debts.groupBy(named(node=_OWN_NODE)).agg(*named(day="min(date_granted)"))
+    debts = loans.where("is_bad").dropna(subset=["account_id", "date_granted"])
+    debtors = debts.groupBy(_own_node().alias("node")).agg(F.min("date_granted").alias("day"))
     return (
-        earliest_arrival(_transfers(transactions).where("day IS NOT NULL"), debtors)
-        .where(f"startswith(node, '{_OWN_PREFIX}')")
+        _with_names(earliest_arrival(_transfers(transactions).where("day IS NOT NULL"), debtors))
+        .where("bank = ''")
         .join(debtors.toDF("node", "first_debt"), "node", "left")
-        .selectExpr(
-            f"substr(node, {len(_OWN_PREFIX) + 1}) AS account_id", "day AS reached_date", "first_debt IS NOT NULL AS is_debtor"
-        )
+        .selectExpr("number AS account_id", "day AS reached_date", "first_debt IS NOT NULL AS is_debtor")
     )
 
 
@@ -48,46 +36,64 @@ def shared_partners(transactions: DataFrame, private_limit: int = 50, min_shared
     them. To recognise one it is enough to see one account more than the limit, which Spark cuts before the
     shuffle. The definition also bounds the pairs that any partner can yield.
     """
-    dealings = (
-        described_transactions(transactions)
-        .where("account_id IS NOT NULL AND has_partner")
-        .selectExpr("account_id", f"{_PARTNER_NODE} AS partner")
-        .distinct()
-    )
+    by_partner = Window.partitionBy("partner")
     private = materialize(
-        dealings.selectExpr("*", "row_number() OVER (PARTITION BY partner ORDER BY account_id) AS place")
-        .where(f"place <= {private_limit + 1}")
-        .selectExpr("*", "count(*) OVER (PARTITION BY partner) AS accounts")
-        .where(f"accounts <= {private_limit}")
+        transactions.where("account_id IS NOT NULL AND has_partner")
+        .select("account_id", _partner_node().alias("partner"))
+        .distinct()
+        .withColumn("place", F.row_number().over(by_partner.orderBy("account_id")))
+        .where(F.col("place") <= private_limit + 1)
+        .select("account_id", "partner", F.count("*").over(by_partner).alias("accounts"))
+        .where(F.col("accounts") <= private_limit)
     )
     # Only an account with enough partners that it shares with anyone can be in a pair.
+    is_shared = F.col("accounts") > 1
     eligible = (
         private.groupBy("account_id")
-        .agg(*named(partners="count(*)", shareable="count_if(accounts > 1)"))
-        .where(f"shareable >= {min_shared}")
+        .agg(F.count("*").alias("partners"), F.count_if(is_shared).alias("shareable"))
+        .where(F.col("shareable") >= min_shared)
     )
+    shared = F.col("shared_partners")
     return (
-        lookup(private.where("accounts > 1"), eligible, "account_id", "inner")
+        lookup(private.where(is_shared), eligible, "account_id", "inner")
         .groupBy("partner")
-        .agg(*named(members="sort_array(collect_list(struct(account_id, partners)))"))
+        .agg(F.sort_array(F.collect_list(F.struct("account_id", "partners"))).alias("members"))
         .selectExpr("members", "posexplode(members) AS (index, a)")
         .selectExpr("a", "explode(slice(members, index + 2, size(members))) AS b")
-        .groupBy(named(account_a="a.account_id", account_b="b.account_id", partners="a.partners + b.partners"))
-        .agg(*named(shared_partners="count(*)"))
-        .where(f"shared_partners >= {min_shared}")
-        .selectExpr("account_a", "account_b", "shared_partners", "shared_partners / (partners - shared_partners) AS similarity")
+        .selectExpr("a.account_id AS account_a", "b.account_id AS account_b", "a.partners + b.partners AS partners")
+        .groupBy("account_a", "account_b", "partners")
+        .agg(F.count("*").alias("shared_partners"))
+        .where(shared >= min_shared)
+        .select("account_a", "account_b", shared, (shared / (F.col("partners") - shared)).alias("similarity"))
     )
 
 
 def _transfers(transactions: DataFrame) -> DataFrame:
     """Remittances lead from an account to its partner, collections the other way."""
+    outward, own, partner = F.col("is_remittance"), _own_node(), _partner_node()
     return (
-        described_transactions(transactions)
-        .where("(is_remittance OR is_collection) AND has_partner AND account_id IS NOT NULL AND amount > 0")
-        .selectExpr(
-            f"if(is_remittance, {_OWN_NODE}, {_PARTNER_NODE}) AS source",
-            f"if(is_remittance, {_PARTNER_NODE}, {_OWN_NODE}) AS target",
-            "transaction_date AS day",
+        transactions.where("is_remittance OR is_collection")
+        .where("has_partner AND account_id IS NOT NULL AND amount > 0")
+        .select(
+            F.when(outward, own).otherwise(partner).alias("source"),
+            F.when(outward, partner).otherwise(own).alias("target"),
+            F.col("transaction_date").alias("day"),
             "amount",
         )
     )
+
+
+def _partner_node() -> Column:
+    """A node is named by the length of its bank code, a colon, the bank code and the account number."""
+    return F.expr("concat(length(bank), ':', bank, account)")
+
+
+def _own_node() -> Column:
+    """The bank's own accounts have an empty bank code."""
+    return F.concat(F.lit("0:"), "account_id")
+
+
+def _with_names(nodes: DataFrame) -> DataFrame:
+    """Add the ``bank`` and the ``number`` that a ``node`` stands for."""
+    cut, name = F.substring_index("node", ":", 1).cast("int"), F.split("node", ":", 2)[1]
+    return nodes.withColumns({"bank": F.left(name, cut), "number": F.substr(name, cut + 1)})

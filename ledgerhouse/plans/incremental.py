@@ -10,9 +10,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.dates import legacy_date
-from ledgerhouse.functions.expressions import named
+from ledgerhouse.concurrency import side_by_side
 from ledgerhouse.models import marts, staging
 from ledgerhouse.models.marts import ACCOUNT_DAY
 from ledgerhouse.operators.latest import latest_per_key
@@ -23,6 +23,8 @@ from ledgerhouse.sources.warehouse import RawTables
 
 INPUT_TABLES = ("src_transactions", "src_disposition", "src_clients")
 
+_POSTING_DAY = ["account_id", "transaction_date"]
+
 
 def refresh_daily_balances(table: Table, raw: RawTables, through: date) -> Table:
     """Bring the stored fact up to the loads of a day; build it in full if there is none yet.
@@ -39,37 +41,51 @@ def refresh_daily_balances(table: Table, raw: RawTables, through: date) -> Table
     if through <= applied:
         return table
 
-    owners = _ownerships(now)
-    loads = now.loads("src_transactions").withColumn("accounting_date", legacy_date("date"))
-    reassigned = table.read(matching=_accounts_with_other_owners(_ownerships(raw.as_of(applied)), owners))
-    touched = materialize(_days_entered_or_left(loads, applied).union(reassigned.select(ACCOUNT_DAY)).distinct())
-
-    # A row on a touched day may since have been corrected away from it, so all versions of its id are needed.
-    candidates = materialize(loads.join(touched, ACCOUNT_DAY, "left_semi").select("trans_id"))
-    current = latest_per_key(loads.join(candidates, "trans_id", "left_semi"), ["trans_id"], LOAD_ORDER)
-    days = marts.daily_fact_from_staging(staging.transactions(current.join(touched, ACCOUNT_DAY, "left_semi")), owners)
-    return table.upsert(days, ACCOUNT_DAY, notes, clear=touched)
+    loads = now.loads("src_transactions").withColumn("is_new", F.col("load_date") > applied)
+    owners, earlier_owners, delivered = side_by_side(
+        table.spark,
+        materialize,
+        [_ownerships(now), _ownerships(raw.as_of(applied)), loads.where("is_new").select("trans_id")],
+    )
+    reassigned = table.read(matching=_accounts_with_other_owners(earlier_owners, owners))
+    touched = materialize(_days_entered_or_left(loads, delivered).union(reassigned.select(ACCOUNT_DAY)).distinct())
+    days = marts.daily_fact_from_staging(_transactions_on(loads, touched), owners)
+    return table.upsert(days, ACCOUNT_DAY, notes, clear=touched.toDF(*ACCOUNT_DAY))
 
 
 def _ownerships(raw: RawTables) -> DataFrame:
     return marts.ownerships(staging.staged(raw, "stg_dispositions"), raw.current("src_clients"))
 
 
-def _days_entered_or_left(loads: DataFrame, applied: date) -> DataFrame:
-    """The old and the new account-day of every transaction delivered after the applied load."""
-    loads = loads.selectExpr("*", f"load_date > DATE '{applied}' AS is_new")
-    delivered = materialize(loads.where("is_new").select("trans_id"))
-    old_and_new = latest_per_key(loads.join(delivered, "trans_id", "left_semi"), ["trans_id", "is_new"], LOAD_ORDER)
-    return old_and_new.select(ACCOUNT_DAY).dropna()
+def _versions_of(loads: DataFrame, ids: DataFrame) -> DataFrame:
+    return staging.decode(loads.join(ids, "trans_id", "left_semi"), "stg_transactions", "is_new", *LOAD_ORDER)
+
+
+def _days_entered_or_left(loads: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The old and the new account-day of every delivered transaction."""
+    old_and_new = latest_per_key(_versions_of(loads, delivered), ["transaction_id", "is_new"], LOAD_ORDER)
+    return old_and_new.select(_POSTING_DAY).dropna()
+
+
+def _transactions_on(loads: DataFrame, days: DataFrame) -> DataFrame:
+    """The current transactions of some account-days.
+
+    A row on such a day may since have been corrected away from it, so all versions of its id are needed.
+    Rows are found by their date text, which spares decoding the whole history.
+    """
+    texts = days.select("account_id", F.date_format("transaction_date", "yyMMdd").alias("text"))
+    rows = loads.withColumn("text", F.substring("date", 1, 6)).join(texts, ["account_id", "text"], "left_semi")
+    current = latest_per_key(_versions_of(loads, materialize(rows.select("trans_id"))), ["transaction_id"], LOAD_ORDER)
+    return current.join(days, _POSTING_DAY, "left_semi")
 
 
 def _accounts_with_other_owners(before: DataFrame, after: DataFrame) -> DataFrame:
     """Accounts whose number of owners changed in some district."""
     return (
-        before.selectExpr("*", "-1 AS weight")
-        .union(after.selectExpr("*", "1 AS weight"))
+        before.withColumn("weight", F.lit(-1))
+        .union(after.withColumn("weight", F.lit(1)))
         .groupBy("account_id", "district_id")
-        .agg(*named(gained="sum(weight)"))
+        .agg(F.sum("weight").alias("gained"))
         .where("gained <> 0")
         .select("account_id")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.concurrency import JobPool
 from ledgerhouse.functions.dates import FIRST_DAY
 from ledgerhouse.models.catalog import MARTS, MODELS
 from ledgerhouse.models.marts import ACCOUNT_DAY, DAILY_MEASURES
@@ -22,11 +24,8 @@ from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 def daily_elt_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Start from the exported loads, run every landed date in order, and report each run's models."""
-    inbox, landing_dir = Inbox(spark, data_dir), scratch_folder(spark, "landing")
-    warehouse = Warehouse(spark, warehouse_dir)
-    inbox.land(landing_dir)
-    adopt_exports(warehouse, data_dir)
-
+    inbox, warehouse = Inbox(spark, data_dir), Warehouse(spark, warehouse_dir)
+    landing_dir = _prepare(warehouse, inbox, inbox.load_dates())
     report = []
     for run_date in inbox.load_dates():
         status = run_daily(spark, landing_dir, warehouse.location.path, run_date).status
@@ -39,12 +38,10 @@ def daily_elt_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def daily_elt_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rehearse recovery: stop the first landed run twice, finish it, repeat it, and total every table."""
-    inbox, landing_dir = Inbox(spark, data_dir), scratch_folder(spark, "landing")
-    warehouse = Warehouse(spark, warehouse_dir)
-    adopt_exports(warehouse, data_dir)
-
-    if run_date := min(inbox.load_dates(), default=None):
-        inbox.land(landing_dir, f"load_date = DATE '{run_date}'")
+    inbox, warehouse = Inbox(spark, data_dir), Warehouse(spark, warehouse_dir)
+    first_date = inbox.load_dates()[:1]
+    landing_dir = _prepare(warehouse, inbox, first_date)
+    for run_date in first_date:
         run = (spark, landing_dir, warehouse.location.path, run_date)
         for table in ("src_clients", "fact_transaction"):
             with suppress(PlannedStop):
@@ -70,7 +67,9 @@ def mart_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return control_totals(warehouse, MARTS, summed).withColumnRenamed("name", "model")
 
 
-def daily_balance_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_balance_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the newest load to the stored daily balances, and say what became of each row."""
     raw = RawTables.open(spark, data_dir)
     newest = max(raw.load_dates(*INPUT_TABLES), default=FIRST_DAY)
@@ -80,3 +79,13 @@ def daily_balance_incremental_refresh(spark: SparkSession, data_dir: str, wareho
     before = table.read()
     after = refresh_daily_balances(table, raw, newest).read()
     return label_changes(after, before, [*ACCOUNT_DAY, "district_id"], DAILY_MEASURES, "change")
+
+
+def _prepare(warehouse: Warehouse, inbox: Inbox, days: Sequence[date]) -> str:
+    """Build the warehouse from the exports while the files of some days land. Returns the landing folder."""
+    landing_dir = scratch_folder(warehouse.spark, "landing")
+    with JobPool(warehouse.spark) as pool:
+        landed = pool.submit(inbox.land, landing_dir, days=days)
+        adopt_exports(warehouse, inbox.folder)
+        landed.result()
+    return landing_dir

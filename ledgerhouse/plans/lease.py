@@ -10,6 +10,8 @@ from ledgerhouse.sources.filesystem import Location
 # A run that has neither finished nor failed after this long is taken to have died with its machine.
 STALE_AFTER = timedelta(hours=12)
 
+_RELEASED = "released"
+
 
 class RunInProgress(RuntimeError):
     """Another run holds the warehouse."""
@@ -18,7 +20,7 @@ class RunInProgress(RuntimeError):
 class Lease:
     """The right to change a warehouse, held for the length of a ``with`` block.
 
-    Leases are numbered files. Only one run can create the next number, and it may try only when the last
+    Leases are numbered folders. Only one run can claim the next number, and it may try only when the last
     lease is released or stale. A run whose lease was taken over learns so from ``confirm`` and stops.
     """
 
@@ -28,27 +30,25 @@ class Lease:
         self._number = 0
 
     def __enter__(self) -> Lease:
-        last = self._last_number()
-        if last and not self._file(last, "released").exists():
-            held = self._file(last, "taken")
-            if time.time() - held.modified_at() < self._stale_after.total_seconds():
-                raise RunInProgress(f"Application {held.read_text()} holds {held.path}")
+        last = max(map(int, self._folder.names()), default=0)
+        if last and self._is_held(self._slot(last)):
+            raise RunInProgress(f"Another run holds {self._slot(last).path}")
         self._number = last + 1
-        try:
-            self._file(self._number, "taken").create(self._folder.spark.sparkContext.applicationId)
-        except FileExistsError as error:
-            raise RunInProgress("Another run started at the same moment") from error
+        if not self._slot(self._number).claim():
+            raise RunInProgress("Another run started at the same moment")
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._file(self._number, "released").create()
+        (self._slot(self._number) / _RELEASED).create()
 
     def confirm(self) -> None:
-        if self._file(self._number + 1, "taken").exists():
+        """Raise ``RunInProgress`` if this lease is no longer the last one."""
+        if self._slot(self._number + 1).exists():
             raise RunInProgress("Another run has taken over")
 
-    def _last_number(self) -> int:
-        return max((int(name.partition(".")[0]) for name in self._folder.names()), default=0)
+    def _is_held(self, slot: Location) -> bool:
+        is_fresh = time.time() - slot.modified_at() < self._stale_after.total_seconds()
+        return is_fresh and not (slot / _RELEASED).exists()
 
-    def _file(self, number: int, state: str) -> Location:
-        return self._folder / f"{number:08d}.{state}"
+    def _slot(self, number: int) -> Location:
+        return self._folder / f"{number:08d}"

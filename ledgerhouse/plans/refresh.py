@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
+from concurrent.futures import Future
 from datetime import date
-from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.concurrency import side_by_side
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.functions.money import unrounded
+from ledgerhouse.concurrency import JobPool, side_by_side
+from ledgerhouse.functions.columns import built_once
+from ledgerhouse.functions.money import exact_sum, round_sum
 from ledgerhouse.models.catalog import MODELS, Mart
 from ledgerhouse.models.staging import VIEWS, provide_view
 from ledgerhouse.operators.reshape import union_all
@@ -20,15 +21,6 @@ from ledgerhouse.sources.warehouse import RawTables, Warehouse
 log = logging.getLogger(__name__)
 
 
-class RefreshFailed(RuntimeError):
-    """Some models could not be built. They and their dependants keep their earlier tables."""
-
-    def __init__(self, errors: Mapping[str, Exception], skipped: Iterable[str]):
-        self.errors = dict(errors)
-        self.skipped = sorted(skipped)
-        super().__init__(f"Failed: {sorted(errors)}. Not attempted: {self.skipped}")
-
-
 def refresh_models(
     raw: RawTables,
     warehouse: Warehouse,
@@ -37,58 +29,47 @@ def refresh_models(
     raw_version: str | None = None,
     on_step: Callable[[str], None] = lambda model: None,
 ) -> None:
-    """Provide the staging views and update the named models; independent ones are built side by side.
+    """Provide the staging views and update the named models, each as soon as those it reads are done.
 
     Marts are replaced. A stored history is extended by ``run_date``; without one it is replayed from the
     loads. Models that were already built from ``raw_version`` are left alone, which lets a stopped run
-    resume. A failed model stops only its dependants, and ``RefreshFailed`` is raised at the end.
+    resume. A failed model and its dependants keep their earlier tables; its error is raised once the
+    others are done.
     """
-    spark = warehouse.spark
-    views = dict(zip(VIEWS, side_by_side(spark, lambda view: provide_view(raw, view), VIEWS), strict=True))
     notes = {"raw_version": raw_version}
+    pending: dict[str, Future[DataFrame]] = {}
 
-    def build(name: str) -> DataFrame:
-        model = MODELS[name]
-        return model.build(*(views[source] if source in views else warehouse.read(source) for source in model.inputs))
+    def read(name: str) -> DataFrame:
+        return pending[name].result() if name in pending else warehouse.read(name)
 
-    def update(name: str) -> None:
+    def update(name: str) -> DataFrame:
         model, table = MODELS[name], warehouse.table(name)
         if raw_version is not None and table.notes.get("raw_version") == raw_version:
             log.info("%s is up to date", name)
         elif isinstance(model, Mart):
-            model.store(table, build(name), notes)
+            model.store(table, model.build(*map(read, model.inputs)), notes)
         elif table.exists and run_date is not None:
-            model.merge(table, build(name), run_date, notes)
+            model.merge(table, model.build(*map(read, model.inputs)), run_date, notes)
         else:
             model.backfill(table, raw, notes)
-
-    _in_dependency_order(warehouse, names, update, on_step)
-
-
-def _in_dependency_order(
-    warehouse: Warehouse, names: Collection[str], update: Callable[[str], None], on_step: Callable[[str], None]
-) -> None:
-    order = TopologicalSorter({name: [source for source in MODELS[name].inputs if source in names] for name in names})
-    errors: dict[str, Exception] = {}
-    waiting = set(names)
-
-    def attempt(name: str) -> None:
-        try:
-            update(name)
-        except Exception as error:
-            log.exception("Could not build %s", name)
-            errors[name] = error
-
-    order.prepare()
-    while ready := order.get_ready():
-        side_by_side(warehouse.spark, attempt, ready)
-        waiting.difference_update(ready)
-        for name in ready:
-            if name not in errors:
-                order.done(name)
-                on_step(name)
+        on_step(name)
+        return table.read()
+
+    # Work starts in the order of submission, so a waiting model can only wait for one that has started.
+    with JobPool(warehouse.spark) as pool:
+        for name in VIEWS:
+            pending[name] = pool.submit(provide_view, raw, name)
+        for name in MODELS:
+            if name in names:
+                pending[name] = pool.submit(update, name)
+
+    errors = {name: error for name, future in pending.items() if (error := future.exception())}
+    for name, error in errors.items():
+        log.info("%s did not finish: %r", name, error)
     if errors:
-        raise RefreshFailed(errors, waiting) from next(iter(errors.values()))
+        first = next(iter(errors.values()))
+        first.add_note(f"Unfinished models: {', '.join(errors)}")
+        raise first
 
 
 def control_totals(warehouse: Warehouse, names: Iterable[str], summed: Mapping[str, str]) -> DataFrame:
@@ -96,9 +77,12 @@ def control_totals(warehouse: Warehouse, names: Iterable[str], summed: Mapping[s
 
     def measure(name: str) -> DataFrame:
         rows = warehouse.read(name)
-        total = "double(round(coalesce(sum(value), 0), 2))" if name in summed else "double(NULL)"
-        return rows.select(named(id=rows.columns[0], value=unrounded(summed.get(name, "NULL")))).selectExpr(
-            f"'{name}' AS name", "count(*) AS row_count", "count(DISTINCT id) AS distinct_ids", f"{total} AS control_total"
-        )
+        return rows.agg(F.lit(name).alias("name"), *_controls(rows.columns[0], summed.get(name)))
 
     return union_all(side_by_side(warehouse.spark, measure, names))
+
+
+@built_once
+def _controls(key: str, summed: str | None) -> list[Column]:
+    total = F.zeroifnull(round_sum(exact_sum(F.col(summed).cast("double")))) if summed else F.lit(None).cast("double")
+    return [F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_ids"), total.alias("control_total")]

@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named, over
-from ledgerhouse.functions.money import as_doubles, cents
-from ledgerhouse.models.ledger import described_transactions, postings
-from ledgerhouse.operators.ordered import position_of, running_total, with_blocks, with_previous
+from ledgerhouse.functions.columns import sum_or_zero
+from ledgerhouse.functions.money import from_cents, quotient, to_cents
+from ledgerhouse.models.ledger import postings, with_traits
+from ledgerhouse.operators.ordered import position_by_day, running_total, with_blocks, with_previous
 from ledgerhouse.sources.scratch import materialize
 
 
 def formulaic_closing_balances(transactions: DataFrame) -> DataFrame:
     """Each day's balance as the sum of all signed amounts so far, beside the reported one."""
-    return as_doubles(
+    return (
         postings(transactions)
-        .groupBy("account_id", *named(accounting_date="transaction_date"))
-        .agg(*named(net_value="coalesce(sum(signed_amount), 0)", reported_balance="max_by(balance, trans_id)"))
+        .groupBy("account_id", F.col("transaction_date").alias("accounting_date"))
+        .agg(sum_or_zero("signed_cents").alias("net"), F.max_by("balance", "trans_id").alias("reported_balance"))
+        .withColumn("computed", F.sum("net").over(Window.partitionBy("account_id").orderBy("accounting_date")))
         .select(
-            "*",
-            *named(
-                computed_balance=f"sum(net_value) {over(['account_id'], ['accounting_date'])}",
-                reported=cents("reported_balance"),
-            ),
-        )
-        .selectExpr(
             "account_id",
             "accounting_date",
-            "net_value",
-            "computed_balance",
+            from_cents("net").alias("net_value"),
+            from_cents("computed").alias("computed_balance"),
             "reported_balance",
-            "reported - computed_balance AS difference",
+            from_cents(to_cents("reported_balance") - F.col("computed")).alias("difference"),
         )
     )
 
@@ -38,23 +33,25 @@ def formulaic_closing_balances(transactions: DataFrame) -> DataFrame:
 def continuity_breaks(transactions: DataFrame, loads: DataFrame | None = None) -> DataFrame:
     """Transactions whose balance is not the previous one's plus their own signed amount.
 
-    ``loads``, the transactions before deduplication, are a cheaper place to find the busy accounts.
+    ``loads``, the raw rows before deduplication, are a cheaper place to find the busy accounts.
     """
-    rows = postings(transactions, "amount", "balance")
-    like = None if loads is None else described_transactions(loads)
-    blocked = with_blocks(rows, position_of("unix_date(transaction_date)", "trans_id"), ["account_id"], like)
+    order = ["transaction_date", "trans_id"]
+    like = None if loads is None else with_traits(loads)
+    rows = postings(transactions, "amount", "balance").select("account_id", *order, "balance", "signed_cents")
+    blocked = with_blocks(rows, position_by_day(*order), ["account_id"], like)
     return (
-        with_previous(blocked, "struct(trans_id, exact_balance)", ["account_id"], ["transaction_date", "trans_id"], "previous")
-        .selectExpr("*", "previous.exact_balance + signed_amount AS expected")
-        .where("exact_balance <> expected")
-        .selectExpr(
+        with_previous(blocked, F.struct("trans_id", "balance"), ["account_id"], order, "previous")
+        .withColumn("expected", to_cents("previous.balance") + F.col("signed_cents"))
+        .withColumn("gap", to_cents("balance") - F.col("expected"))
+        .where("gap <> 0")
+        .select(
             "trans_id",
             "account_id",
             "transaction_date",
-            "previous.trans_id AS previous_trans_id",
+            F.col("previous.trans_id").alias("previous_trans_id"),
             "balance",
-            "double(expected) AS expected_balance",
-            "double(exact_balance - expected) AS gap",
+            from_cents("expected").alias("expected_balance"),
+            from_cents("gap").alias("gap"),
         )
     )
 
@@ -65,19 +62,28 @@ def chained_closing_balances(transactions: DataFrame) -> DataFrame:
     Where no single value does, the balance of the highest id stands. Only aggregations are involved, so a
     day of any size is spread over the cluster.
     """
-    ends = "struct(exact_balance AS value, 1 AS arrivals), struct(exact_balance - signed_amount AS value, -1 AS arrivals)"
+    is_end = F.col("arrivals") > 0
     return (
         postings(transactions, "amount", "balance")
-        .selectExpr("account_id", "transaction_date AS accounting_date", "trans_id", "balance", f"inline(array({ends}))")
+        .selectExpr(
+            "account_id",
+            "transaction_date AS accounting_date",
+            "trans_id",
+            "balance",
+            "stack(2, balance_cents, 1, balance_cents - signed_cents, -1) AS (value, arrivals)",
+        )
         .groupBy("account_id", "accounting_date", "value")
-        .agg(*named(ends="count(*)", arrivals="sum(arrivals)", highest_id="max(trans_id)", balance="max_by(balance, trans_id)"))
+        .agg(
+            F.count_if(is_end).alias("transactions"),
+            F.sum("arrivals").alias("arrivals"),
+            F.max("trans_id").alias("highest_id"),
+            F.max_by("balance", "trans_id").alias("balance"),
+        )
         .groupBy("account_id", "accounting_date")
         .agg(
-            *named(
-                transactions="sum(ends) DIV 2",
-                highest_id_balance="max_by(balance, highest_id)",
-                chain_end="if(count_if(arrivals > 0) = 1, double(max(value) FILTER (WHERE arrivals > 0)), NULL)",
-            )
+            F.sum("transactions").alias("transactions"),
+            F.max_by("balance", "highest_id").alias("highest_id_balance"),
+            F.when(F.count_if(is_end) == 1, from_cents(F.max_by("value", "arrivals"))).alias("chain_end"),
         )
         .selectExpr(
             "* EXCEPT (chain_end)",
@@ -91,18 +97,16 @@ def monetary_unit_sample(transactions: DataFrame, first_point: int = 500_000, in
     """The transactions that hold a sampling point when all positive amounts are laid end to end by id."""
     if not 0 < first_point <= interval:
         raise ValueError("The first sampling point must lie within the first interval")
-    amounts = materialize(transactions.where("amount > 0").select("trans_id", "account_id", "amount"))
-    blocked = with_blocks(amounts, "trans_id").withColumn("exact_amount", cents("amount"))
 
-    def points_up_to(total: str) -> str:
-        return f"({total} + {interval - first_point}) DIV {interval}"
+    def points_up_to(cents: Column) -> Column:
+        return quotient(cents + (interval - first_point) * 100, F.lit(interval * 100))
 
+    amounts = materialize(transactions.where("amount > 0").select("trans_id", "account_id", "amount"))
+    blocked = with_blocks(amounts, "trans_id")
+    reached = F.col("reached")
+    hits = points_up_to(reached) - points_up_to(reached - to_cents("amount"))
     return (
-        running_total(blocked, "exact_amount", [], ["trans_id"], "reached")
-        .selectExpr(
-            *amounts.columns,
-            "double(reached) AS cumulative_amount",
-            f"{points_up_to('reached')} - {points_up_to('reached - exact_amount')} AS hits",
-        )
+        running_total(blocked, to_cents("amount"), [], ["trans_id"], "reached")
+        .select(*amounts.columns, from_cents(reached).alias("cumulative_amount"), hits.alias("hits"))
         .where("hits > 0")
     )

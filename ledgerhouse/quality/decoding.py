@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerhouse.functions.birth_numbers import birth_date
-from ledgerhouse.functions.codes import LOAN_STATUSES, OPERATIONS, PURPOSES, STATEMENT_FREQUENCIES, TRANSACTION_TYPES
+from ledgerhouse.functions.codes import LoanStatus, Operation, Purpose, StatementFrequency, TransactionType
+from ledgerhouse.functions.columns import is_one_of
 from ledgerhouse.functions.dates import legacy_date, loose_date
-from ledgerhouse.functions.expressions import named, one_of
 from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.warehouse import RawTables
 
 CODE_FIELDS = {
-    "src_transactions.type": TRANSACTION_TYPES,
-    "src_transactions.operation": OPERATIONS,
-    "src_transactions.k_symbol": PURPOSES,
-    "src_accounts.frequency": STATEMENT_FREQUENCIES,
-    "src_loans.status": LOAN_STATUSES,
+    "src_transactions.type": TransactionType,
+    "src_transactions.operation": Operation,
+    "src_transactions.k_symbol": Purpose,
+    "src_accounts.frequency": StatementFrequency,
+    "src_loans.status": LoanStatus,
 }
 DATE_FIELDS = ("src_transactions.date", "src_accounts.date", "src_loans.date", "src_cards.issued")
 BIRTH_NUMBER_FIELD = "src_clients.birth_number"
@@ -27,15 +28,14 @@ BIRTH_NUMBER_FIELD = "src_clients.birth_number"
 
 def undecodable_values(raw: RawTables) -> DataFrame:
     """The codes, dates and birth numbers that staging turns into unknown, empty or null."""
-    listed = " ".join(f"WHEN '{field}' THEN {one_of('raw_value', codes)}" for field, codes in CODE_FIELDS.items())
-    decodes = f"CASE field {listed} WHEN '{BIRTH_NUMBER_FIELD}' THEN born IS NOT NULL ELSE day IS NOT NULL END"
-    return (
-        _distinct_texts(raw, [*CODE_FIELDS, *DATE_FIELDS, BIRTH_NUMBER_FIELD])
-        .select("*", *named(day=legacy_date("raw_value"), born=birth_date("raw_value")))
-        # The count keeps the filter above the aggregation, where there is one row per text.
-        .where(f"if({decodes}, 0, row_count) > 0")
-        .drop("day", "born")
-    )
+    field = F.col("field")
+    fails = F.when(field == BIRTH_NUMBER_FIELD, birth_date("raw_value").isNull())
+    for name, codes in CODE_FIELDS.items():
+        fails = fails.when(field == name, ~is_one_of("raw_value", codes))
+    fails = fails.otherwise(legacy_date("raw_value").isNull())
+    # Asking for the count keeps the filter above the aggregation, where there is one row per text.
+    failing_rows = F.col("row_count") * fails.cast("int")
+    return _distinct_texts(raw, [*CODE_FIELDS, *DATE_FIELDS, BIRTH_NUMBER_FIELD]).where(failing_rows > 0)
 
 
 def date_readings(raw: RawTables) -> DataFrame:
@@ -44,32 +44,33 @@ def date_readings(raw: RawTables) -> DataFrame:
     ``outcome`` is ``valid`` if staging reads the text, ``recovered`` if only a loose ``form`` does, and
     ``unreadable`` otherwise.
     """
+    is_read = F.isnotnull("loose.day")
+    outcome = F.when(F.isnotnull("strict_date"), "valid").when(is_read, "recovered").otherwise("unreadable")
     return (
         _distinct_texts(raw, DATE_FIELDS)
-        .select("*", *named(strict_date=legacy_date("raw_value"), loose=loose_date("raw_value")))
-        .selectExpr(
+        .withColumns({"strict_date": legacy_date("raw_value"), "loose": loose_date("raw_value")})
+        .select(
             "field",
             "raw_value",
             "row_count",
             "strict_date",
-            "loose.day AS parsed_date",
-            "if(loose.day IS NULL, NULL, loose.form) AS form",
-            """CASE WHEN strict_date IS NOT NULL THEN 'valid'
-                    WHEN loose.day IS NOT NULL THEN 'recovered'
-                    ELSE 'unreadable' END AS outcome""",
+            F.col("loose.day").alias("parsed_date"),
+            F.when(is_read, F.col("loose.form")).alias("form"),
+            outcome.alias("outcome"),
         )
     )
 
 
 def _distinct_texts(raw: RawTables, fields: Sequence[str]) -> DataFrame:
     """The non-null texts in the current rows of ``table.column`` fields, reading each table once."""
-    texts = []
-    for table, own in groupby(sorted(fields), key=lambda field: field.partition(".")[0]):
-        pairs = ", ".join(f"struct('{field}' AS field, {field.partition('.')[2]} AS raw_value)" for field in own)
-        texts.append(raw.current(table).selectExpr(f"inline(array({pairs}))", "load_date"))
+    by_table = defaultdict(list)
+    for field in fields:
+        table, column = field.split(".")
+        by_table[table].append(F.col(column).alias(field))
+    texts = (raw.current(table).unpivot("load_date", own, "field", "raw_value") for table, own in by_table.items())
     return (
         union_all(texts)
         .where("raw_value IS NOT NULL")
         .groupBy("field", "raw_value")
-        .agg(*named(row_count="count(*)", latest_load_date="max(load_date)"))
+        .agg(F.count("*").alias("row_count"), F.max("load_date").alias("latest_load_date"))
     )

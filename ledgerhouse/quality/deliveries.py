@@ -4,37 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.dates import FIRST_DAY, LAST_DAY, legacy_date
-from ledgerhouse.functions.expressions import named, over
-from ledgerhouse.models.ledger import signed_amount
+from ledgerhouse.functions.columns import sum_or_zero, sums
+from ledgerhouse.functions.dates import FIRST_DAY, LAST_DAY
+from ledgerhouse.functions.money import from_cents
+from ledgerhouse.models.ledger import with_measures, with_traits
 from ledgerhouse.operators.reshape import union_all
-from ledgerhouse.sources.schemas import SOURCES, Source
+from ledgerhouse.sources.schemas import LOAD_ORDER, SOURCES, Source
 from ledgerhouse.sources.scratch import small_frame
 from ledgerhouse.sources.warehouse import RawTables
 
 
 def redelivery_audit(raw: RawTables) -> DataFrame:
-    """For every load of every raw table: its rows, and its new, changed, unchanged and absent ids."""
-    by_load = over(["table_name"], ["load_date"])
+    """For every load of every raw table: its rows, and its new, changed, unchanged and absent ids.
+
+    The absent ones are those of the load before, less the ids of this load that were last seen in that one.
+    """
+    by_load = Window.partitionBy("table_name").orderBy("load_date")
+    carried_over = F.when(F.col("nearest_load") == F.lag("load_date").over(by_load), F.col("from_nearest_load"))
     return (
         union_all(_sightings(raw.loads(source.table), source) for source in SOURCES)
         .groupBy("table_name", "load_date", "last_seen")
-        .agg(*named(raw_rows="sum(copies)", ids="count(*)", unchanged="count_if(unchanged)"))
+        .agg(*sums("raw_rows"), F.count("*").alias("ids"), F.count_if("is_unchanged").alias("unchanged_ids"))
         .groupBy("table_name", "load_date")
         .agg(
-            *named(
-                raw_rows="sum(raw_rows)",
-                ids="sum(ids)",
-                new_ids="sum(if(last_seen IS NULL, ids, 0))",
-                unchanged_ids="sum(unchanged)",
-                nearest_load="max(last_seen)",
-                from_nearest_load="max_by(ids, last_seen)",
-            )
+            *sums("raw_rows", "ids", "unchanged_ids"),
+            sum_or_zero("ids", where=F.isnull("last_seen")).alias("new_ids"),
+            F.max("last_seen").alias("nearest_load"),
+            F.max_by("ids", "last_seen").alias("from_nearest_load"),
         )
+        .withColumn("absent_ids", F.lag("ids", default=0).over(by_load) - carried_over.otherwise(0))
         .selectExpr(
             "table_name",
             "load_date",
@@ -42,49 +45,47 @@ def redelivery_audit(raw: RawTables) -> DataFrame:
             "new_ids",
             "ids - new_ids - unchanged_ids AS changed_ids",
             "unchanged_ids",
-            f"lag(ids, 1, 0) {by_load} - if(nearest_load = lag(load_date) {by_load}, from_nearest_load, 0) AS absent_ids",
+            "absent_ids",
         )
     )
 
 
 def late_transactions(loads: DataFrame, load_dates: Sequence[date]) -> DataFrame:
     """Transactions that first came after the load that was due to bring them, by arrival and month."""
-    arrived = loads.groupBy("trans_id").agg(
-        *named(
-            arrival_date="min(load_date)",
-            last_row="max_by(struct(account_id, date, type, amount), struct(load_date, line_no))",
-        )
+    values = F.struct("account_id", "transaction_date", "is_withdrawal", "amount", "balance")
+    arrived = (
+        with_traits(loads)
+        .groupBy("trans_id")
+        .agg(F.min("load_date").alias("arrival_date"), F.max_by(values, F.struct(*LOAD_ORDER)).alias("current"))
+        .select("arrival_date", "current.*")
     )
     return (
-        arrived.select("arrival_date", "last_row.*")
-        .withColumn("day", legacy_date("date"))
-        .join(F.broadcast(_due_loads(loads.sparkSession, load_dates)), "day")
+        with_measures(arrived)
+        .join(F.broadcast(_due_loads(loads.sparkSession, load_dates)), "transaction_date")
         .where("arrival_date > due_load")
-        .withColumn("signed_amount", signed_amount())
-        .groupBy("arrival_date", *named(month="trunc(day, 'month')"))
+        .groupBy("arrival_date", "month")
         .agg(
-            *named(
-                late_transactions="count(*)",
-                accounts="count(DISTINCT account_id)",
-                net_value="double(coalesce(sum(signed_amount), 0))",
-                max_days_late="max(datediff(arrival_date, due_load))",
-            )
+            F.count("*").alias("late_transactions"),
+            F.count_distinct("account_id").alias("accounts"),
+            from_cents(sum_or_zero("signed_cents")).alias("net_value"),
+            F.max(F.datediff("arrival_date", "due_load")).alias("max_days_late"),
         )
     )
 
 
 def _sightings(loads: DataFrame, source: Source) -> DataFrame:
     """One row per id and load, compared with the id's row in the last load that had it."""
-    by_load = over([source.key], ["load_date"])
+    key, *attributes = source.columns
+    by_load = Window.partitionBy(key).orderBy("load_date")
     return (
-        loads.groupBy(source.key, "load_date")
-        .agg(*named(copies="count(*)", content=f"max_by(struct({', '.join(list(source.columns)[1:])}), line_no)"))
-        .selectExpr(
-            f"'{source.table}' AS table_name",
+        loads.groupBy(key, "load_date")
+        .agg(F.count("*").alias("raw_rows"), F.max_by(F.struct(*attributes), "line_no").alias("content"))
+        .select(
+            F.lit(source.table).alias("table_name"),
             "load_date",
-            "copies",
-            f"lag(load_date) {by_load} AS last_seen",
-            f"lag(content) {by_load} <=> content AS unchanged",
+            "raw_rows",
+            F.lag("load_date").over(by_load).alias("last_seen"),
+            F.equal_null("content", F.lag("content").over(by_load)).alias("is_unchanged"),
         )
     )
 
@@ -93,7 +94,7 @@ def _due_loads(spark: SparkSession, load_dates: Sequence[date]) -> DataFrame:
     """The first load after each day. Days lie in one century, which bounds the rows."""
     spans = (
         (max(previous, FIRST_DAY), min(load - timedelta(days=1), LAST_DAY), load)
-        for previous, load in zip([FIRST_DAY, *load_dates], load_dates, strict=False)
+        for previous, load in pairwise([FIRST_DAY, *load_dates])
     )
     calendar = small_frame(spark, spans, "first_day date, last_day date, due_load date").where("first_day <= last_day")
-    return calendar.selectExpr("explode(sequence(first_day, last_day)) AS day", "due_load")
+    return calendar.selectExpr("explode(sequence(first_day, last_day)) AS transaction_date", "due_load")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.models.ledger import Ledger
 from ledgerhouse.quality import balances, decoding, deliveries, references
-from ledgerhouse.sources.warehouse import RawTables, current_rows
+from ledgerhouse.sources.warehouse import RawTables
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,8 @@ def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_owner_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts with no owner or several, which leave gaps in the facts or multiply their rows."""
-    tables = ("src_accounts", "src_disposition", "src_transactions", "src_loans")
-    return references.owner_problems(*current_rows(spark, data_dir, *tables))
+    ledger = Ledger.open(spark, data_dir)
+    return references.owner_problems(ledger.accounts, ledger.dispositions, ledger.transactions, ledger.loans)
 
 
 def undecodable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +43,20 @@ def late_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formulaic_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute daily closing balances from the amounts and compare them with the reported ones."""
-    return balances.formulaic_closing_balances(*current_rows(spark, data_dir, "src_transactions"))
+    return balances.formulaic_closing_balances(Ledger.open(spark, data_dir).transactions)
 
 
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find balances that do not follow from the one before: a sign of missing or misordered postings."""
-    raw = RawTables.open(spark, data_dir)
-    return balances.continuity_breaks(raw.current("src_transactions"), raw.loads("src_transactions"))
+    ledger = Ledger.open(spark, data_dir)
+    return balances.continuity_breaks(ledger.transactions, ledger.raw.loads("src_transactions"))
 
 
 def chained_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's true closing balance from how its balances chain."""
-    return balances.chained_closing_balances(*current_rows(spark, data_dir, "src_transactions"))
+    return balances.chained_closing_balances(Ledger.open(spark, data_dir).transactions)
 
 
 def monetary_unit_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable audit sample of transactions, with chances in proportion to their amounts."""
-    return balances.monetary_unit_sample(*current_rows(spark, data_dir, "src_transactions"))
+    return balances.monetary_unit_sample(Ledger.open(spark, data_dir).transactions)

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named
+from ledgerhouse.functions.codes import OWNER
+from ledgerhouse.functions.columns import aliased, sum_or_zero, sums
 from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.schemas import SOURCES
 from ledgerhouse.sources.scratch import small_frame
 from ledgerhouse.sources.warehouse import RawTables
 
 # Each column refers to the raw table whose id has the same name.
-REFERENCES = (
-    ("src_accounts", "district_id"),
-    ("src_clients", "district_id"),
-    ("src_disposition", "client_id"),
-    ("src_disposition", "account_id"),
-    ("src_cards", "disp_id"),
-    ("src_loans", "account_id"),
-    ("src_permanent_orders", "account_id"),
-    ("src_transactions", "account_id"),
-)
+REFERENCES = {
+    "src_accounts": ["district_id"],
+    "src_clients": ["district_id"],
+    "src_disposition": ["client_id", "account_id"],
+    "src_cards": ["disp_id"],
+    "src_loans": ["account_id"],
+    "src_permanent_orders": ["account_id"],
+    "src_transactions": ["account_id"],
+}
 
 
 def orphans(raw: RawTables) -> DataFrame:
@@ -28,60 +31,65 @@ def orphans(raw: RawTables) -> DataFrame:
 
     Rows are counted per value first, so each value is looked up once however often it occurs.
     """
-    children = union_all(
-        raw.current(table).selectExpr(f"'{table}.{column}' AS reference", f"'{column}' AS target", f"string({column}) AS value")
-        for table, column in REFERENCES
-    )
+    labels = {table: {f"{table}.{column}": column for column in columns} for table, columns in REFERENCES.items()}
+    targets = {column for columns in REFERENCES.values() for column in columns}
+    children = union_all(_values(raw.current(table), own, "reference") for table, own in labels.items())
     parents = union_all(
-        raw.loads(source.table).selectExpr(f"'{source.key}' AS target", f"string({source.key}) AS value", "true AS found")
+        _values(raw.loads(source.table), {source.key: source.key}, "target")
         for source in SOURCES
-        if any(source.key == column for _, column in REFERENCES)
+        if source.key in targets
     )
-    every_reference = small_frame(children.sparkSession, ((".".join(pair), 0) for pair in REFERENCES), "reference string, count bigint")
-    values = children.groupBy("reference", "target", "value").count().join(parents.distinct(), ["target", "value"], "left")
-    is_orphan = "value IS NOT NULL AND found IS NULL"
+    looked_up = (
+        children.groupBy("reference", "value")
+        .count()
+        .withColumn("target", F.substring_index("reference", ".", -1))
+        .join(parents.distinct().withColumn("found", F.lit(True)), ["target", "value"], "left")
+    )
+    every_reference = [(label,) for own in labels.values() for label in own]
+    is_orphan = F.isnotnull("value") & F.isnull("found")
     return (
-        union_all([values, every_reference])
+        union_all([looked_up, small_frame(children.sparkSession, every_reference, "reference string")])
         .groupBy("reference")
         .agg(
-            *named(
-                child_rows="sum(count)",
-                null_rows="sum(if(value IS NULL, count, 0))",
-                orphan_rows=f"sum(if({is_orphan}, count, 0))",
-                orphan_values=f"count_if({is_orphan})",
-            )
+            sum_or_zero("count").alias("child_rows"),
+            sum_or_zero("count", where=F.isnull("value")).alias("null_rows"),
+            sum_or_zero("count", where=is_orphan).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_values"),
         )
     )
 
 
-def owner_problems(accounts: DataFrame, dispositions: DataFrame, transactions: DataFrame, loans: DataFrame) -> DataFrame:
+def owner_problems(
+    accounts: DataFrame, dispositions: DataFrame, transactions: DataFrame, loans: DataFrame
+) -> DataFrame:
     """Accounts without exactly one OWNER disposition, with the fact rows that extra owners add."""
-    is_owner = "type <=> 'OWNER'"
-    mentions = union_all(
-        [
-            accounts.select("account_id"),
-            dispositions.selectExpr("account_id", f"int({is_owner}) AS owners", f"if({is_owner}, client_id, NULL) AS owner"),
-            transactions.groupBy("account_id").agg(*named(transactions="count(*)")),
-            loans.groupBy("account_id").agg(*named(loans="count(*)")),
-        ]
-    )
+    is_owner = F.col("type") == OWNER
+    rights = aliased({"owners": is_owner.cast("int"), "owner": F.when(is_owner, F.col("client_id"))})
+    mentions = [
+        accounts.select("account_id"),
+        dispositions.select("account_id", *rights),
+        transactions.groupBy("account_id").agg(F.count("*").alias("transactions")),
+        loans.groupBy("account_id").agg(F.count("*").alias("loans")),
+    ]
     return (
-        mentions.where("account_id IS NOT NULL")
-        .fillna(0, ["owners", "transactions", "loans"])
+        union_all(mentions)
+        .where("account_id IS NOT NULL")
         .groupBy("account_id")
-        .agg(
-            *named(
-                owners="sum(owners)",
-                owner_client_ids="sort_array(collect_set(owner))",
-                transactions="sum(transactions)",
-                loans="sum(loans)",
-            )
-        )
+        .agg(*sums("owners", "transactions", "loans"), F.collect_set("owner").alias("clients"))
         .where("owners <> 1")
         .selectExpr(
             "account_id",
             "if(owners = 0, 'no_owner', 'several_owners') AS problem",
-            "* EXCEPT (account_id)",
+            "owners",
+            "sort_array(clients) AS owner_client_ids",
+            "transactions",
+            "loans",
             "transactions * greatest(owners - 1, 0) AS surplus_fact_rows",
         )
     )
+
+
+def _values(rows: DataFrame, columns: Mapping[str, str], label: str) -> DataFrame:
+    """The ``value`` of each of the columns as text, with that column's key in ``columns`` as the label."""
+    texts = {name: F.col(column).cast("string") for name, column in columns.items()}
+    return rows.unpivot([], aliased(texts), label, "value")

@@ -7,128 +7,126 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.dates import legacy_date, months_apart
-from ledgerhouse.functions.expressions import named, one_of
-from ledgerhouse.functions.money import as_doubles, cents
-from ledgerhouse.models import staging
-from ledgerhouse.models.ledger import LAST_KNOWN_BALANCE, postings
-from ledgerhouse.operators.joins import join_within_days, lookup
+from ledgerhouse.functions.codes import Operation, Purpose
+from ledgerhouse.functions.columns import aliased, is_one_of, sum_or_zero
+from ledgerhouse.functions.dates import months_apart
+from ledgerhouse.functions.money import from_cents, quotient, to_cents
+from ledgerhouse.models.ledger import flow_totals, last_known_balance, postings
+from ledgerhouse.operators.joins import days_around, lookup
 from ledgerhouse.operators.periods import trailing_sum
-from ledgerhouse.sources.scratch import materialize, materialize_measured
+from ledgerhouse.sources.scratch import materialize
 
-# Purposes of postings that the bank makes on its own: statement fee, sanction interest and interest.
-FEES = ("SLUZBY", "SANKC. UROK")
-BANK_INITIATED = (*FEES, "UROK")
+# Purposes of postings that the bank makes on its own.
+FEES = (Purpose.STATEMENT_FEE, Purpose.SANCTION)
+BANK_INITIATED = (*FEES, Purpose.INTEREST)
 
 
 def rolling_turnover(transactions: DataFrame, spans: Sequence[int] = (30, 90)) -> DataFrame:
     """Transactions, credits and withdrawals over the trailing spans of days, for each day an account moved."""
-    measures = {"transactions": "count(*)", "credits": "sum(credit)", "withdrawals": "sum(withdrawal)"}
-    days = postings(transactions).groupBy("account_id", *named(accounting_date="transaction_date")).agg(*named(**measures))
-    trailing = {
-        f"{measure}_{span}d": trailing_sum(measure, "account_id", "accounting_date", range(span))
-        for span in spans
-        for measure in measures
-    }
-    return as_doubles(days.select("account_id", "accounting_date", *named(**trailing)))
+    trailing = {}
+    for span in spans:
+        trailing[f"transactions_{span}d"] = trailing_sum("transactions", "account_id", "day", range(span))
+        for name in ("credits", "withdrawals"):
+            trailing[f"{name}_{span}d"] = from_cents(trailing_sum(name, "account_id", "day", range(span)))
+    return (
+        postings(transactions)
+        .groupBy("account_id", F.unix_date("transaction_date").alias("day"))
+        .agg(*flow_totals())
+        .select("account_id", F.date_from_unix_date("day").alias("accounting_date"), *aliased(trailing))
+    )
 
 
 def dormant_accounts(accounts: DataFrame, transactions: DataFrame, idle_days: int = 180) -> DataFrame:
     """Accounts whose holders have done nothing for ``idle_days`` before the ledger's last date."""
-    usage, ledger = materialize_measured(
+    by_holder = ~is_one_of("k_symbol", BANK_INITIATED)
+    usage = materialize(
         postings(transactions)
         .groupBy("account_id")
         .agg(
-            *named(
-                last_posting="max(transaction_date)",
-                last_activity=f"max(transaction_date) FILTER (WHERE NOT {one_of('k_symbol', BANK_INITIATED)})",
-                last_balance=LAST_KNOWN_BALANCE,
-            )
-        ),
-        last_day="max(last_posting)",
+            F.max("transaction_date").alias("last_posting"),
+            F.max(F.when(by_holder, F.col("transaction_date"))).alias("last_activity"),
+            last_known_balance().alias("last_balance"),
+        )
     )
+    report_date = usage.select(F.max("last_posting")).scalar()
     return (
-        staging.accounts(accounts)
-        .join(usage, "account_id", "left")
-        .withColumn("idle_days", F.datediff(F.lit(ledger["last_day"]), F.coalesce("last_activity", "date_created")))
-        .where(f"idle_days >= {idle_days}")
+        accounts.join(usage, "account_id", "left")
+        .withColumn("idle_days", F.datediff(report_date, F.coalesce("last_activity", "date_created")))
+        .where(F.col("idle_days") >= idle_days)
         .select("account_id", "district_id", "last_activity", "idle_days", "last_balance")
     )
 
 
 def cohort_activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The share of each opening month's accounts that transacts in each later month."""
-    cohorts = staging.accounts(accounts).selectExpr("account_id", "trunc(date_created, 'month') AS cohort_month")
-    sizes = cohorts.groupBy("cohort_month").agg(*named(cohort_accounts="count(*)"))
+    cohorts = accounts.select("account_id", F.trunc("date_created", "month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_accounts"))
     return (
         postings(transactions)
         .select("account_id", "month")
         .distinct()
         .join(cohorts, "account_id")
         .where("month >= cohort_month")
-        .groupBy("cohort_month", *named(months_since=months_apart("cohort_month", "month")))
-        .agg(*named(active_accounts="count(*)"))
+        .groupBy("cohort_month", months_apart("cohort_month", "month").alias("months_since"))
+        .agg(F.count("*").alias("active_accounts"))
         .join(sizes, "cohort_month")
-        .selectExpr(
-            "cohort_month",
-            "months_since",
-            "cohort_accounts",
-            "active_accounts",
-            "active_accounts / cohort_accounts AS active_share",
-        )
+        .select("cohort_month", "months_since", "cohort_accounts", "active_accounts")
+        .withColumn("active_share", F.col("active_accounts") / F.col("cohort_accounts"))
     )
 
 
-def unusual_withdrawals(transactions: DataFrame, factor: int = 10, min_history: int = 10, history_days: int = 365) -> DataFrame:
-    """Withdrawals above ``factor`` times the mean of the account's withdrawals on the preceding days."""
+def unusual_withdrawals(
+    transactions: DataFrame, factor: int = 10, min_history: int = 10, history_days: int = 365
+) -> DataFrame:
+    """Withdrawals above ``factor`` times the mean of the account's withdrawals on the preceding days.
+
+    The habit is followed over daily totals. Only days whose largest withdrawal breaks it are looked into.
+    """
     kept = postings(transactions).where("is_withdrawal AND amount > 0")
     withdrawals = materialize(kept.select("trans_id", "account_id", "transaction_date", "amount"))
-    withdrawals = withdrawals.withColumn("value", cents("amount"))
-    history = range(1, history_days + 1)
+    valued = withdrawals.withColumns({"day": F.unix_date("transaction_date"), "cents": to_cents("amount")})
+    history = ("account_id", "day", range(1, history_days + 1))
+    count, total = F.col("prior_withdrawals"), F.col("prior_total")
     days = (
-        withdrawals.groupBy("account_id", "transaction_date")
-        .agg(*named(withdrawals="count(*)", total="sum(value)", largest="max(value)"))
-        .select(
-            "*",
-            *named(
-                prior_withdrawals=trailing_sum("withdrawals", "account_id", "transaction_date", history),
-                prior_total=trailing_sum("total", "account_id", "transaction_date", history),
-            ),
-        )
-        .where(f"prior_withdrawals >= {min_history} AND largest * prior_withdrawals > {factor} * prior_total")
+        valued.groupBy("account_id", "day")
+        .agg(F.count("*").alias("count"), F.sum("cents").alias("total"), F.max("cents").alias("largest"))
+        .withColumn("prior_withdrawals", trailing_sum("count", *history))
+        .withColumn("prior_total", trailing_sum("total", *history))
+        .withColumn("usual_limit", F.when(count >= max(min_history, 1), quotient(total * factor, count)))
+        .where("largest > usual_limit")
     )
     return (
-        withdrawals.join(days, ["account_id", "transaction_date"])
-        .where(f"value * prior_withdrawals > {factor} * prior_total")
-        .selectExpr(
-            "trans_id",
-            "account_id",
-            "transaction_date",
-            "amount",
-            "prior_withdrawals",
-            "double(prior_total) / prior_withdrawals AS prior_mean",
-        )
+        valued.join(days, ["account_id", "day"])
+        .where("cents > usual_limit")
+        .select(*withdrawals.columns, count, (from_cents(total) / count).alias("prior_mean"))
     )
 
 
 def card_issue_effect(cards: DataFrame, dispositions: DataFrame, transactions: DataFrame, days: int = 90) -> DataFrame:
     """Cash and card withdrawals of each card's account in the days before and from its issue."""
-    issued = (
-        lookup(cards.withColumn("date_of_issue", legacy_date("issued")), dispositions.select("disp_id", "account_id"), "disp_id", "inner")
-        .where("date_of_issue IS NOT NULL AND account_id IS NOT NULL")
-        .selectExpr("card_id", "account_id", "type AS credit_card_type", "date_of_issue")
+    occasion = ["account_id", "date_of_issue"]
+    issued = materialize(
+        lookup(cards, dispositions, "disposition_id", "inner")
+        .dropna(subset=occasion)
+        .selectExpr("credit_card_id AS card_id", "account_id", "credit_card_type", "date_of_issue")
     )
-    daily = (
-        postings(transactions, "amount")
-        .where(f"operation = 'VYBER KARTOU' OR (operation = 'VYBER' AND NOT {one_of('k_symbol', FEES)})")
-        .groupBy("account_id", "transaction_date", *named(channel="if(operation = 'VYBER', 'cash', 'card')"))
-        .agg(*named(total="sum(exact_amount)"))
+    by_card = F.col("operation") == Operation.CARD_WITHDRAWAL
+    in_cash = (F.col("operation") == Operation.CASH_WITHDRAWAL) & ~is_one_of("k_symbol", FEES)
+    totals = {"cash": sum_or_zero("cents", where=~by_card), "card": sum_or_zero("cents", where=by_card)}
+    around = days_around(
+        postings(transactions, "amount").where(by_card | in_cash),
+        "transaction_date",
+        issued,
+        "date_of_issue",
+        key="account_id",
+        span=range(-days, days),
+        totals=aliased(totals),
     )
-    sums = {
-        f"{channel}_{side}": f"double(sum(total) FILTER (WHERE channel = '{channel}' AND days_apart {comparison} 0))"
-        for channel in ("cash", "card")
-        for side, comparison in (("before", "<"), ("after", ">="))
+    is_before = F.col("days_apart") < 0
+    effects = {
+        f"{channel}_{side}": from_cents(sum_or_zero(channel, where=on_side))
+        for channel in totals
+        for side, on_side in (("before", is_before), ("after", ~is_before))
     }
-    around = join_within_days(daily, issued, "account_id", "transaction_date", "date_of_issue", range(-days, days))
-    effects = around.groupBy("account_id", "date_of_issue").agg(*named(**sums))
-    return lookup(issued, effects, ["account_id", "date_of_issue"]).select(*issued.columns, *sums).fillna(0.0, list(sums))
+    by_occasion = around.groupBy(occasion).agg(*aliased(effects))
+    return lookup(issued, by_occasion, occasion).select(*issued.columns, *effects).fillna(0.0, list(effects))

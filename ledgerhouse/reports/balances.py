@@ -6,49 +6,41 @@ calendar bounds every window, however busy the account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named, over
-from ledgerhouse.functions.money import cents
-from ledgerhouse.models.ledger import LAST_KNOWN_BALANCE, closing_balances, postings
+from ledgerhouse.functions.columns import sum_or_zero
+from ledgerhouse.functions.money import from_cents, to_cents
+from ledgerhouse.models.ledger import closing_balances, flow_totals, last_known_balance, postings
 from ledgerhouse.operators.periods import each_month
-from ledgerhouse.sources.scratch import materialize_measured
-
-_BY_DAY = over(["account_id"], ["balance_date"])
+from ledgerhouse.sources.scratch import materialize
 
 
 def monthly_statements(transactions: DataFrame) -> DataFrame:
     """Each account's totals for every month of its life, with balances carried through idle months."""
-    by_month = over(["account_id"], ["active_month"])
-    earlier_months = over(["account_id"], ["active_month"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    by_month = Window.partitionBy("account_id").orderBy("active_month")
+    last_reported = F.last("reported", ignorenulls=True)
     active = (
         postings(transactions)
-        .groupBy("account_id", *named(active_month="month"))
-        .agg(
-            *named(
-                transactions="count(*)",
-                credits="sum(credit)",
-                withdrawals="sum(withdrawal)",
-                total="coalesce(sum(exact_amount), 0)",
-                reported=LAST_KNOWN_BALANCE,
-            )
-        )
-        .selectExpr(
-            "*",
-            f"last(reported, true) {earlier_months} AS opening",
-            f"last(reported, true) {by_month} AS closing_balance",
-            f"coalesce(date_sub(lead(active_month) {by_month}, 1), active_month) AS idle_until",
+        .groupBy("account_id", F.col("month").alias("active_month"))
+        .agg(*flow_totals(), sum_or_zero("cents").alias("total"), last_known_balance().alias("reported"))
+        .withColumns(
+            {
+                "other_value": F.expr("total - credits - withdrawals"),
+                "opening": last_reported.over(by_month.rowsBetween(Window.unboundedPreceding, -1)),
+                "closing_balance": last_reported.over(by_month),
+                "idle_until": F.coalesce(F.date_sub(F.lead("active_month").over(by_month), 1), "active_month"),
+            }
         )
     )
-    return each_month(active, "active_month", "idle_until", "month").selectExpr(
+    is_active = F.col("month") == F.col("active_month")
+    amounts = ("credits", "withdrawals", "other_value")
+    return each_month(active, "active_month", "idle_until", "month").select(
         "account_id",
         "month",
-        "if(month = active_month, transactions, 0) AS transactions",
-        "if(month = active_month, opening, closing_balance) AS opening_balance",
-        "if(month = active_month, double(credits), 0) AS credits",
-        "if(month = active_month, double(withdrawals), 0) AS withdrawals",
-        "if(month = active_month, double(total - credits - withdrawals), 0) AS other_value",
+        F.when(is_active, F.col("transactions")).otherwise(0).alias("transactions"),
+        F.when(is_active, F.col("opening")).otherwise(F.col("closing_balance")).alias("opening_balance"),
+        *(F.when(is_active, from_cents(name)).otherwise(0).alias(name) for name in amounts),
         "closing_balance",
     )
 
@@ -58,43 +50,42 @@ def average_daily_balances(transactions: DataFrame) -> DataFrame:
 
     A balance is weighted by the days for which it holds; the days themselves are never expanded into rows.
     """
-    closings, ledger = materialize_measured(closing_balances(transactions), last_day="max(balance_date)")
-    spans = closings.withColumns(
-        {
-            "value": cents("balance"),
-            "held_until": F.coalesce(F.expr(f"date_sub(lead(balance_date) {_BY_DAY}, 1)"), F.lit(ledger["last_day"])),
-        }
+    closings = materialize(closing_balances(transactions))
+    last_day = closings.select(F.max("balance_date")).scalar()
+    spans = (
+        closings.withColumn("cents", to_cents("balance"))
+        .withColumn("replaced", F.lead("balance_date").over(Window.partitionBy("account_id").orderBy("balance_date")))
+        .withColumn("held_until", F.coalesce(F.date_sub("replaced", 1), last_day))
     )
+    cents, held = F.col("cents"), F.col("held")
     return (
         each_month(spans, "balance_date", "held_until", "month")
         .selectExpr("*", "datediff(least(held_until, last_day(month)), greatest(balance_date, month)) + 1 AS held")
         .groupBy("account_id", "month")
         .agg(
-            *named(
-                days="int(sum(held))",
-                average_balance="double(sum(value * held)) / sum(held)",
-                lowest_balance="double(min(value))",
-                overdrawn_days="int(sum(if(value < 0, held, 0)))",
-            )
+            F.sum(held).cast("int").alias("days"),
+            (from_cents(F.sum(cents * held)) / F.sum(held)).alias("average_balance"),
+            from_cents(F.min(cents)).alias("lowest_balance"),
+            sum_or_zero(held, where=cents < 0).cast("int").alias("overdrawn_days"),
         )
     )
 
 
 def overdraft_episodes(transactions: DataFrame) -> DataFrame:
     """Every unbroken run of closing balances below zero, with the day on which it ended, if it did."""
+    by_day = Window.partitionBy("account_id").orderBy("balance_date")
+    in_credit = F.col("balance") >= 0
     # An episode and the day that ends it have the same number of days in credit before them.
-    in_credit = "int(balance >= 0)"
+    episode = F.count_if(in_credit).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     return (
         closing_balances(transactions)
-        .selectExpr("*", f"sum({in_credit}) {_BY_DAY} - {in_credit} AS episode", f"lag(balance) {_BY_DAY} AS previous")
+        .withColumns({"episode": episode, "previous": F.lag("balance").over(by_day)})
         .where("balance < 0 OR previous < 0")
         .groupBy("account_id", "episode")
         .agg(
-            *named(
-                start_date="min(balance_date)",
-                end_date="max(balance_date) FILTER (WHERE balance >= 0)",
-                lowest="min(struct(balance, balance_date))",
-            )
+            F.min("balance_date").alias("start_date"),
+            F.max(F.when(in_credit, F.col("balance_date"))).alias("end_date"),
+            F.min(F.struct("balance", "balance_date")).alias("lowest"),
         )
         .selectExpr(
             "account_id",

@@ -2,76 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ledgerhouse.functions.codes import DISPONENT, OWNER, UNKNOWN, Purpose
+from ledgerhouse.functions.columns import aliased, is_one_of, sum_or_zero, sums
 from ledgerhouse.functions.dates import completed_years
-from ledgerhouse.functions.expressions import named, one_of
-from ledgerhouse.functions.money import as_doubles, cents
-from ledgerhouse.models.ledger import LAST_KNOWN_BALANCE, described_loans, postings
+from ledgerhouse.functions.money import to_cents, with_amounts
+from ledgerhouse.models.ledger import Ledger, last_known_balance, postings
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.reshape import union_all
-from ledgerhouse.sources.warehouse import RawTables
 
 # The purposes that get a column of their own.
-SPENDING_PURPOSES = {"household": "SIPO", "insurance": "POJISTNE", "loan_payment": "UVER"}
-
-AGE_BAND = """CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN 'under 25'
-                   WHEN age < 45 THEN '25-44' WHEN age < 65 THEN '45-64' ELSE '65+' END"""
+SPENDING_PURPOSES = {
+    "household": Purpose.HOUSEHOLD,
+    "insurance": Purpose.INSURANCE,
+    "loan_payment": Purpose.LOAN_PAYMENT,
+}
 
 _ACCOUNT_TOTALS = ("loans", "bad_loans", "standing_order_total", "total_balance")
 
 
-def client_overview(raw: RawTables) -> DataFrame:
+def client_overview(ledger: Ledger) -> DataFrame:
     """One row per client. Everything is totalled per account first, so that no join multiplies anything."""
-    dispositions = raw.current("src_disposition")
+    role = F.col("type")
     rights = (
-        dispositions.where("account_id IS NOT NULL AND type IN ('OWNER', 'DISPONENT')")
-        .select("client_id", "account_id", "type")
-        .distinct()
-        .selectExpr("*", "int(type = 'OWNER') AS owned_accounts", "int(type = 'DISPONENT') AS signing_accounts")
+        ledger.dispositions.where(F.isnotnull("account_id") & role.isin(OWNER, DISPONENT))
+        .groupBy("client_id", "account_id")
+        .agg(
+            F.max((role == OWNER).cast("int")).alias("owned_accounts"),
+            F.max((role == DISPONENT).cast("int")).alias("signing_accounts"),
+        )
     )
-    holdings = lookup(rights, _account_totals(raw).selectExpr("*", "'OWNER' AS type"), ["account_id", "type"])
-    cards = raw.current("src_cards").groupBy("disp_id").agg(*named(cards="count(*)")).join(dispositions, "disp_id")
-    clients = raw.loads("src_clients").selectExpr("client_id", "true AS is_client")
-    totals = ("owned_accounts", "signing_accounts", "cards", *_ACCOUNT_TOTALS)
-    return as_doubles(
-        union_all([clients, holdings, cards.select("client_id", "cards")])
+    owned_totals = _account_totals(ledger).withColumn("owned_accounts", F.lit(1))
+    holdings = lookup(rights, owned_totals, ["account_id", "owned_accounts"])
+    cards = ledger.cards.groupBy("disposition_id").agg(F.count("*").alias("cards"))
+    clients = ledger.raw.loads("src_clients").select("client_id", F.lit(True).alias("is_client"))
+    overview = (
+        union_all([clients, holdings, cards.join(ledger.dispositions, "disposition_id").select("client_id", "cards")])
         .groupBy("client_id")
         .agg(
-            *named(**{name: f"coalesce(sum({name}), 0)" for name in totals}),
-            *named(last_transaction_date="max(last_transaction_date)", is_client="max(is_client)"),
+            *sums("owned_accounts", "signing_accounts", "cards", *_ACCOUNT_TOTALS),
+            F.max("last_transaction_date").alias("last_transaction_date"),
+            F.max("is_client").alias("is_client"),
         )
-        .where("is_client")
-        .drop("is_client")
     )
+    return with_amounts(overview.where("is_client").drop("is_client"), "standing_order_total", "total_balance")
 
 
 def segment_spending(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Withdrawals by purpose against the owner's sex and age on the day, with ``all`` as the margins."""
-    purposes = {name: f"k_symbol = '{code}'" for name, code in SPENDING_PURPOSES.items()}
-    purposes["other"] = f"NOT {one_of('k_symbol', SPENDING_PURPOSES.values())}"
-    cells = (
+    purposes = {name: F.col("k_symbol") == code for name, code in SPENDING_PURPOSES.items()}
+    purposes["other"] = ~is_one_of("k_symbol", SPENDING_PURPOSES.values())
+    spent = {name: sum_or_zero("cents", where=applies) for name, applies in purposes.items()}
+    segment = ["sex", "age_band"]
+    with_margins = (
         postings(transactions, "amount")
         .where("is_withdrawal")
         .join(owners, "account_id", "left")
         .withColumn("age", completed_years("date_of_birth", "transaction_date"))
-        .groupBy(named(sex="coalesce(sex, 'unknown')", age_band=AGE_BAND))
-        .agg(*named(withdrawals="count(*)", **{name: f"sum(if({test}, exact_amount, 0))" for name, test in purposes.items()}))
+        .withColumn("age_band", _age_band(F.col("age")))
+        .groupBy(segment)
+        .agg(F.count("*").alias("withdrawals"), *aliased(spent))
+        .fillna(UNKNOWN, segment)
+        .cube(*segment)
+        .agg(*sums("withdrawals", *spent))
     )
-    margins = cells.cube("sex", "age_band").agg(*named(**{name: f"sum({name})" for name in ("withdrawals", *purposes)}))
-    return as_doubles(margins.fillna("all", ["sex", "age_band"]))
+    return with_amounts(with_margins.fillna("all", segment), *spent)
 
 
-def _account_totals(raw: RawTables) -> DataFrame:
-    ledger = (
-        postings(raw.current("src_transactions"))
-        .groupBy("account_id")
-        .agg(*named(total_balance=cents(LAST_KNOWN_BALANCE), last_transaction_date="max(transaction_date)"))
-    )
-    loans = described_loans(raw.current("src_loans")).selectExpr("account_id", "1 AS loans", "int(is_bad) AS bad_loans")
-    orders = raw.current("src_permanent_orders").select("account_id", *named(standing_order_total=cents("amount")))
-    return (
-        union_all([ledger, loans, orders])
+def _age_band(age: Column) -> Column:
+    return F.when(age < 25, "under 25").when(age < 45, "25-44").when(age < 65, "45-64").when(age >= 65, "65+")
+
+
+def _account_totals(ledger: Ledger) -> DataFrame:
+    last_date = "last_transaction_date"
+    balances = (
+        postings(ledger.transactions)
         .groupBy("account_id")
-        .agg(*named(**{name: f"sum({name})" for name in _ACCOUNT_TOTALS}, last_transaction_date="max(last_transaction_date)"))
+        .agg(last_known_balance().alias("balance"), F.max("transaction_date").alias(last_date))
+        .withColumn("total_balance", to_cents("balance"))
     )
+    loans = ledger.loans.selectExpr("account_id", "1 AS loans", "int(is_bad) AS bad_loans")
+    orders = ledger.orders.select("account_id", to_cents("amount").alias("standing_order_total"))
+    parts = union_all([balances, loans, orders])
+    return parts.groupBy("account_id").agg(*sums(*_ACCOUNT_TOTALS), F.max(last_date).alias(last_date))

@@ -10,16 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.expressions import named, over
-from ledgerhouse.functions.money import as_doubles, cents
-from ledgerhouse.models.ledger import branch_districts, closing_balances, postings
+from ledgerhouse.functions.columns import ColumnOrName, sums
+from ledgerhouse.functions.money import from_cents, to_cents, with_amounts
+from ledgerhouse.models.ledger import branch_districts, closing_balances, flow_totals, postings
 from ledgerhouse.models.marts import STATISTIC_YEARS
 from ledgerhouse.operators.ordered import exact_percentiles
 from ledgerhouse.operators.reshape import union_all, wide_to_long
 from ledgerhouse.sources.scratch import materialize, small_frame
 
+_DISTRICT_YEAR = ["district_id", "year"]
+
 
 def daily_deposits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The money held per branch district and day, counting idle accounts at their last balance.
@@ -27,18 +30,23 @@ def daily_deposits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     Each closing balance contributes only its change against the account's previous one. Running sums of
     those changes give the district's totals without ever pairing accounts with days.
     """
-    by_account = over(["account_id"], ["balance_date"])
-    by_district = over(["district_id"], ["balance_date"])
-    levels = {"accounts": "1", "total_balance": cents("balance"), "overdrawn_accounts": "int(balance < 0)"}
-    return as_doubles(
+    by_account = Window.partitionBy("account_id").orderBy("balance_date")
+    by_district = Window.partitionBy("district_id").orderBy("balance_date")
+    levels = {
+        "accounts": F.lit(1),
+        "total_balance": to_cents("balance"),
+        "overdrawn_accounts": (F.col("balance") < 0).cast("int"),
+    }
+    deposits = (
         closing_balances(transactions)
-        .select("account_id", "balance_date", *named(**levels))
-        .selectExpr("account_id", "balance_date", *(f"{name} - lag({name}, 1, 0) {by_account} AS {name}" for name in levels))
+        .withColumns(levels)
+        .withColumns({name: F.col(name) - F.lag(name, default=0).over(by_account) for name in levels})
         .join(branch_districts(accounts), "account_id")
         .groupBy("district_id", "balance_date")
-        .agg(*named(**{name: f"sum({name})" for name in levels}))
-        .selectExpr("district_id", "balance_date", *(f"sum({name}) {by_district} AS {name}" for name in levels))
+        .agg(*sums(*levels))
+        .withColumns({name: F.sum(name).over(by_district) for name in levels})
     )
+    return with_amounts(deposits, "total_balance")
 
 
 def cash_flow_rollup(transactions: DataFrame, owners: DataFrame, districts: DataFrame) -> DataFrame:
@@ -46,26 +54,21 @@ def cash_flow_rollup(transactions: DataFrame, owners: DataFrame, districts: Data
 
     An account has one owner and so one district, which makes its count add up like any other measure.
     """
-    return (
+    finest, measures = ["year", "region", "district_id"], ["transactions", "accounts", "credits", "withdrawals"]
+    level = F.when(F.grouping("region") == 1, "bank").when(F.grouping("district_id") == 1, "region")
+    flows = (
         postings(transactions)
         .groupBy("account_id", "year")
-        .agg(*named(transactions="count(*)", credits="sum(credit)", withdrawals="sum(withdrawal)"))
+        .agg(*flow_totals(), F.lit(1).alias("accounts"))
         .join(owners, "account_id", "left")
-        .groupBy("year", "district_id")
-        .agg(*named(transactions="sum(transactions)", accounts="count(*)", credits="sum(credits)", withdrawals="sum(withdrawals)"))
+        .groupBy(_DISTRICT_YEAR)
+        .agg(*sums(*measures))
         .join(districts, "district_id", "left")
-        .groupingSets([["year", "region", "district_id"], ["year", "region"], ["year"]], "year", "region", "district_id")
-        .agg(
-            *named(
-                level="CASE grouping_id() WHEN 0 THEN 'district' WHEN 1 THEN 'region' ELSE 'bank' END",
-                transactions="sum(transactions)",
-                accounts="sum(accounts)",
-                credits="double(sum(credits))",
-                withdrawals="double(sum(withdrawals))",
-            )
-        )
-        .select("year", "level", "region", "district_id", "transactions", "accounts", "credits", "withdrawals")
+        .groupingSets([finest, ["year", "region"], ["year"]], *finest)
+        .agg(level.otherwise("district").alias("level"), *sums(*measures))
+        .select("year", "level", "region", "district_id", *measures)
     )
+    return with_amounts(flows, "credits", "withdrawals")
 
 
 def top_accounts(transactions: DataFrame, accounts: DataFrame, places: int = 10) -> DataFrame:
@@ -76,59 +79,62 @@ def top_accounts(transactions: DataFrame, accounts: DataFrame, places: int = 10)
     turnovers = materialize(
         postings(transactions, "amount")
         .groupBy("account_id", "year")
-        .agg(*named(turnover="sum(abs(exact_amount))"))
-        .where("turnover > 0")
+        .agg(F.sum(F.abs("cents")).alias("cents"))
+        .where("cents > 0")
         .join(branch_districts(accounts), "account_id")
     )
-    totals = turnovers.groupBy("district_id", "year").agg(*named(total="sum(turnover)"))
+    ranking = Window.partitionBy(_DISTRICT_YEAR).orderBy(F.desc("cents"), "account_id")
     return (
-        turnovers.selectExpr("*", f"row_number() {over(['district_id', 'year'], ['turnover DESC', 'account_id'])} AS place")
-        .where(f"place <= {places}")
-        .join(totals, ["district_id", "year"])
-        .selectExpr(
-            "district_id",
-            "year",
+        turnovers.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .join(turnovers.groupBy(_DISTRICT_YEAR).agg(F.sum("cents").alias("total")), _DISTRICT_YEAR)
+        .select(
+            *_DISTRICT_YEAR,
             "place",
             "account_id",
-            "double(turnover) AS turnover",
-            "double(turnover) / double(total) AS district_share",
+            from_cents("cents").alias("turnover"),
+            (F.col("cents") / F.col("total")).alias("district_share"),
         )
     )
 
 
-def balance_percentiles(transactions: DataFrame, accounts: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+def balance_percentiles(
+    transactions: DataFrame, accounts: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
+) -> DataFrame:
     """Exact percentiles of the daily closing balances per branch district and year."""
     balances = closing_balances(transactions).join(branch_districts(accounts), "account_id")
-    written = materialize(balances.selectExpr("district_id", "year(balance_date) AS year", "balance"))
-    return exact_percentiles(written, "balance", ["district_id", "year"], percents).withColumnRenamed("count", "account_days")
+    written = materialize(balances.select("district_id", F.year("balance_date").alias("year"), "balance"))
+    return exact_percentiles(written, "balance", _DISTRICT_YEAR, percents).withColumnRenamed("count", "account_days")
 
 
 def indicator_correlation(transactions: DataFrame, owners: DataFrame, districts: DataFrame) -> DataFrame:
     """How the districts' shares of overdrawn accounts go with their unemployment, crime and pay."""
-    measures = {
-        year: {
-            "unemployment_rate": f"unemployment_rate_{year % 100}",
-            "crimes_per_1000": f"try_divide(num_crimes_{year % 100} * 1000D, num_inhabitants)",
-            "average_salary": "average_salary",
-        }
-        for year in STATISTIC_YEARS
-    }
-    names = list(measures[STATISTIC_YEARS[0]])
-    indicators = wide_to_long(districts, "district_id", "year", measures).unpivot(["district_id", "year"], names, "indicator", "value")
-    shares = (
+    yearly = wide_to_long(districts, "district_id", "year", {year: _indicators(year) for year in STATISTIC_YEARS})
+    names = [column for column in yearly.columns if column not in _DISTRICT_YEAR]
+    pairs = (
         postings(transactions, "balance")
-        .where(f"year IN {STATISTIC_YEARS}")
+        .where(F.col("year").isin(*STATISTIC_YEARS))
         .groupBy("account_id", "year")
-        .agg(*named(overdrawn="min(balance) < 0"))
+        .agg((F.min("balance") < 0).alias("overdrawn"))
         .join(owners, "account_id")
-        .groupBy("district_id", "year")
-        .agg(*named(share="count_if(overdrawn) / count(*)"))
+        .groupBy(_DISTRICT_YEAR)
+        .agg((F.count_if("overdrawn") / F.count("*")).alias("share"))
+        .join(yearly.unpivot(_DISTRICT_YEAR, names, "indicator", "value").dropna(), _DISTRICT_YEAR)
     )
-    every_pair = small_frame(districts.sparkSession, product(STATISTIC_YEARS, names), "year int, indicator string")
-    varies = "min(share) < max(share) AND min(value) < max(value)"
-    pearson = "try_divide(covar_pop(share, value), stddev_pop(share) * stddev_pop(value))"
+    every_row = small_frame(districts.sparkSession, product(STATISTIC_YEARS, names), "year int, indicator string")
+    # ``corr`` fails on a constant column, and rounding can make one seem to vary.
+    varies = (F.min("share") < F.max("share")) & (F.min("value") < F.max("value"))
+    pearson = F.try_divide(F.covar_pop("share", "value"), F.stddev_pop("share") * F.stddev_pop("value"))
     return (
-        union_all([every_pair, shares.join(indicators.where("value IS NOT NULL"), ["district_id", "year"])])
+        union_all([every_row, pairs])
         .groupBy("year", "indicator")
-        .agg(*named(districts="count(value)", correlation=f"if({varies}, {pearson}, NULL)"))
+        .agg(F.count("value").alias("districts"), F.when(varies, pearson).alias("correlation"))
     )
+
+
+def _indicators(year: int) -> dict[str, ColumnOrName]:
+    return {
+        "unemployment_rate": f"unemployment_rate_{year % 100}",
+        "crimes_per_1000": F.try_divide(F.col(f"num_crimes_{year % 100}") * 1000.0, "num_inhabitants"),
+        "average_salary": "average_salary",
+    }

@@ -5,102 +5,110 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.functions.dates import FIRST_DAY
-from ledgerhouse.models.ledger import current_owners
+from ledgerhouse.models.ledger import Ledger
 from ledgerhouse.reports import activity, balances, clients, districts, loans, payments
-from ledgerhouse.sources.warehouse import RawTables, current_rows
+from ledgerhouse.sources.warehouse import RawTables
 
 
 def monthly_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account's monthly statement totals, carrying balances through idle months."""
-    return balances.monthly_statements(*current_rows(spark, data_dir, "src_transactions"))
+    return balances.monthly_statements(Ledger.open(spark, data_dir).transactions)
 
 
 def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account's day-weighted average balance per month, the base for interest and fees."""
-    return balances.average_daily_balances(*current_rows(spark, data_dir, "src_transactions"))
+    return balances.average_daily_balances(Ledger.open(spark, data_dir).transactions)
 
 
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every unbroken period in which an account closed its days below zero."""
-    return balances.overdraft_episodes(*current_rows(spark, data_dir, "src_transactions"))
+    return balances.overdraft_episodes(Ledger.open(spark, data_dir).transactions)
 
 
 def rolling_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account's activity over the trailing 30 and 90 days."""
-    return activity.rolling_turnover(*current_rows(spark, data_dir, "src_transactions"))
+    return activity.rolling_turnover(Ledger.open(spark, data_dir).transactions)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List accounts that their holders have not used for 180 days, with the money left on them."""
-    return activity.dormant_accounts(*current_rows(spark, data_dir, "src_accounts", "src_transactions"))
+    ledger = Ledger.open(spark, data_dir)
+    return activity.dormant_accounts(ledger.accounts, ledger.transactions)
 
 
 def account_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow what share of the accounts opened in each month still transacts later."""
-    return activity.cohort_activity(*current_rows(spark, data_dir, "src_accounts", "src_transactions"))
+    ledger = Ledger.open(spark, data_dir)
+    return activity.cohort_activity(ledger.accounts, ledger.transactions)
 
 
 def unusual_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag withdrawals far above the same account's habit of the past year."""
-    return activity.unusual_withdrawals(*current_rows(spark, data_dir, "src_transactions"))
+    return activity.unusual_withdrawals(Ledger.open(spark, data_dir).transactions)
 
 
 def card_issue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare cash and card withdrawals in the 90 days before and after each card was issued."""
-    return activity.card_issue_effect(*current_rows(spark, data_dir, "src_cards", "src_disposition", "src_transactions"))
+    ledger = Ledger.open(spark, data_dir)
+    return activity.card_issue_effect(ledger.cards, ledger.dispositions, ledger.transactions)
 
 
 def client_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each client's accounts, cards, loans, standing orders and balance, counting nothing twice."""
-    return clients.client_overview(RawTables.open(spark, data_dir))
+    return clients.client_overview(Ledger.open(spark, data_dir))
 
 
 def client_segment_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate withdrawals by purpose against the owner's sex and age, with all margins."""
-    raw = RawTables.open(spark, data_dir)
-    return clients.segment_spending(raw.current("src_transactions"), current_owners(raw))
+    ledger = Ledger.open(spark, data_dir)
+    return clients.segment_spending(ledger.transactions, ledger.owners)
 
 
 def district_daily_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the money held per branch district and day, counting idle accounts at their last balance."""
-    return districts.daily_deposits(*current_rows(spark, data_dir, "src_transactions", "src_accounts"))
+    ledger = Ledger.open(spark, data_dir)
+    return districts.daily_deposits(ledger.transactions, ledger.accounts)
 
 
 def regional_cash_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report yearly money in and out by the owner's district, with region and bank subtotals."""
-    raw = RawTables.open(spark, data_dir)
-    return districts.cash_flow_rollup(raw.current("src_transactions"), current_owners(raw), raw.current("src_demographic_district"))
+    ledger = Ledger.open(spark, data_dir)
+    return districts.cash_flow_rollup(ledger.transactions, ledger.owners, ledger.districts)
 
 
 def top_accounts_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten accounts with the highest turnover in each branch district and year."""
-    return districts.top_accounts(*current_rows(spark, data_dir, "src_transactions", "src_accounts"))
+    ledger = Ledger.open(spark, data_dir)
+    return districts.top_accounts(ledger.transactions, ledger.accounts)
 
 
 def district_balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of daily closing balances per branch district and year."""
-    return districts.balance_percentiles(*current_rows(spark, data_dir, "src_transactions", "src_accounts"))
+    ledger = Ledger.open(spark, data_dir)
+    return districts.balance_percentiles(ledger.transactions, ledger.accounts)
 
 
 def district_indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each district's share of overdrawn accounts to its unemployment, crime and pay."""
-    raw = RawTables.open(spark, data_dir)
-    return districts.indicator_correlation(raw.current("src_transactions"), current_owners(raw), raw.current("src_demographic_district"))
+    ledger = Ledger.open(spark, data_dir)
+    return districts.indicator_correlation(ledger.transactions, ledger.owners, ledger.districts)
 
 
 def standing_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match standing orders with the remittances made, showing missed months and differing amounts."""
-    return payments.reconcile_standing_orders(*current_rows(spark, data_dir, "src_permanent_orders", "src_transactions"))
+    ledger = Ledger.open(spark, data_dir)
+    return payments.reconcile_standing_orders(ledger.orders, ledger.transactions)
 
 
 def recurring_payment_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find remittances repeated month after month, and whether a standing order covers them."""
-    return payments.recurring_payments(*current_rows(spark, data_dir, "src_transactions", "src_permanent_orders"))
+    ledger = Ledger.open(spark, data_dir)
+    return payments.recurring_payments(ledger.transactions, ledger.orders)
 
 
 def interbank_daily_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net each day's transfers against every partner bank, with the running position for the month."""
-    return payments.interbank_settlement(*current_rows(spark, data_dir, "src_transactions"))
+    return payments.interbank_settlement(Ledger.open(spark, data_dir).transactions)
 
 
 def loan_book_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +130,18 @@ def loan_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_risk_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lending and bad debt by the borrower's home district, beside local unemployment."""
-    raw = RawTables.open(spark, data_dir)
-    return loans.risk_by_district(raw.current("src_loans"), current_owners(raw), raw.current("src_demographic_district"))
+    ledger = Ledger.open(spark, data_dir)
+    return loans.risk_by_district(ledger.loans, ledger.owners, ledger.districts)
 
 
 def loan_repayment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand loans into the instalments due so far and settle them with the account's loan payments."""
-    raw = RawTables.open(spark, data_dir)
-    last_load = max(raw.load_dates("src_loans"), default=FIRST_DAY)
-    return loans.repayment_schedule(raw.current("src_loans"), raw.current("src_transactions"), last_load)
+    ledger = Ledger.open(spark, data_dir)
+    last_load = max(ledger.raw.load_dates("src_loans"), default=FIRST_DAY)
+    return loans.repayment_schedule(ledger.loans, ledger.transactions, last_load)
 
 
 def loan_affordability_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each borrower's account in the half year before the grant, without looking ahead."""
-    return loans.affordability(*current_rows(spark, data_dir, "src_loans", "src_transactions"))
+    ledger = Ledger.open(spark, data_dir)
+    return loans.affordability(ledger.loans, ledger.transactions)

@@ -6,19 +6,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.codes import LOAN_STATUSES, listed_or_unknown
+from ledgerhouse.functions.codes import LoanStatus, Purpose, listed_or_unknown
+from ledgerhouse.functions.columns import aliased, sum_or_zero, sums
 from ledgerhouse.functions.dates import FIRST_DAY, months_apart
-from ledgerhouse.functions.expressions import named, over
-from ledgerhouse.functions.money import as_doubles, cents
-from ledgerhouse.models.ledger import described_loans, postings
+from ledgerhouse.functions.money import from_cents, quotient, to_cents, with_amounts
+from ledgerhouse.models.ledger import described_loans, flow_totals, postings
 from ledgerhouse.operators.history import openings
-from ledgerhouse.operators.joins import join_within_days, lookup
-from ledgerhouse.operators.ordered import position_of, running_total, with_blocks
+from ledgerhouse.operators.joins import days_around, lookup
+from ledgerhouse.operators.ordered import position_by_day, running_total, with_blocks
 from ledgerhouse.operators.periods import each_month
 from ledgerhouse.sources.scratch import materialize
 
@@ -29,79 +29,82 @@ def month_end_book(snapshots: DataFrame, load_dates: Sequence[date]) -> DataFram
     A loan's row enters the book at its load and leaves it at the loan's next one. Only those movements are
     summed, so loans are never expanded into months.
     """
-    by_month = over(["status"], ["moved"])
-    movements = "struct(load_date AS day, 1 AS sign), struct(next_load AS day, -1 AS sign)"
+    by_month = Window.partitionBy("status").orderBy("moved")
+    last_load = F.lit(max(load_dates, default=FIRST_DAY))
     book = (
         described_loans(snapshots)
-        .withColumn("status", listed_or_unknown("status", LOAN_STATUSES))
-        .selectExpr("*", f"lead(load_date) {over(['loan_id'], ['load_date'])} AS next_load")
-        .selectExpr("status", "exact_amount", f"inline(array({movements}))")
+        .withColumn("status", listed_or_unknown("status", LoanStatus))
+        .withColumn("next_load", F.lead("load_date").over(Window.partitionBy("loan_id").orderBy("load_date")))
+        .selectExpr("status", "cents", "stack(2, load_date, 1, next_load, -1) AS (day, sign)")
         .where("day IS NOT NULL")
-        .groupBy("status", *named(moved="trunc(day, 'month')"))
-        .agg(*named(loans="sum(sign)", amount="sum(sign * exact_amount)"))
-        .selectExpr(
+        .groupBy("status", F.trunc("day", "month").alias("moved"))
+        .agg(F.sum("sign").alias("loans"), sum_or_zero(F.col("sign") * F.col("cents")).alias("cents"))
+        .select(
             "status",
             "moved",
-            f"sum(loans) {by_month} AS loans",
-            f"double(sum(amount) {by_month}) AS amount_granted",
-            f"coalesce(date_sub(lead(moved) {by_month}, 1), DATE '{max(load_dates, default=FIRST_DAY)}') AS still_until",
+            F.sum("loans").over(by_month).alias("loans"),
+            from_cents(F.sum("cents").over(by_month)).alias("amount_granted"),
+            F.coalesce(F.date_sub(F.lead("moved").over(by_month), 1), last_load).alias("still_until"),
         )
         .where("loans > 0")
     )
     months = each_month(book, "moved", "still_until", "month")
-    return months.selectExpr("last_day(month) AS month_end", "status", "loans", "amount_granted")
+    return months.select(F.last_day("month").alias("month_end"), "status", "loans", "amount_granted")
 
 
 def status_transitions(snapshots: DataFrame) -> DataFrame:
     """How often loans moved between two statuses each year, and how long they had stayed before."""
-    by_spell = over(["loan_id"], ["valid_from"])
-    statuses = snapshots.withColumn("status", listed_or_unknown("status", LOAN_STATUSES))
+    by_spell = Window.partitionBy("loan_id").orderBy("valid_from")
+    departures = F.sum("transitions").over(Window.partitionBy("year", "from_status"))
     return (
-        openings(statuses, "loan_id", ["status"])
-        .selectExpr(
-            "year(valid_from) AS year",
-            f"lag(status) {by_spell} AS from_status",
-            "status AS to_status",
-            f"datediff(valid_from, lag(valid_from) {by_spell}) AS days_before",
+        openings(snapshots.withColumn("status", listed_or_unknown("status", LoanStatus)), "loan_id", ["status"])
+        .select(
+            F.year("valid_from").alias("year"),
+            F.lag("status").over(by_spell).alias("from_status"),
+            F.col("status").alias("to_status"),
+            F.datediff("valid_from", F.lag("valid_from").over(by_spell)).alias("days_before"),
         )
         .where("from_status IS NOT NULL")
         .groupBy("year", "from_status", "to_status")
-        .agg(*named(transitions="count(*)", mean_days_before="avg(days_before)"))
-        .selectExpr("*", "transitions / sum(transitions) OVER (PARTITION BY year, from_status) AS share")
+        .agg(F.count("*").alias("transitions"), F.avg("days_before").alias("mean_days_before"))
+        .withColumn("share", F.col("transitions") / departures)
     )
 
 
-def vintage_curves(snapshots: DataFrame, load_dates: Sequence[date], ages: Sequence[int] = (3, 6, 12, 24, 36)) -> DataFrame:
+def vintage_curves(
+    snapshots: DataFrame, load_dates: Sequence[date], ages: Sequence[int] = (3, 6, 12, 24, 36)
+) -> DataFrame:
     """The share of each quarter's loans that had turned bad at each age in months that the loads cover."""
-    first_load, last_load = min(load_dates, default=FIRST_DAY), max(load_dates, default=FIRST_DAY)
+    checkpoint = F.last_day(F.add_months("granted", F.col("age_months")))
     return (
         described_loans(snapshots)
         .groupBy("loan_id")
-        .agg(*named(granted="max_by(date_granted, load_date)", turned_bad="min(load_date) FILTER (WHERE is_bad)"))
-        .selectExpr("*", f"explode(array({', '.join(map(str, ages))})) AS age_months")
-        .selectExpr("*", "last_day(add_months(granted, age_months)) AS checkpoint")
-        .where(f"checkpoint BETWEEN DATE '{first_load}' AND DATE '{last_load}'")
-        .groupBy(*named(vintage="trunc(granted, 'quarter')"), "age_months")
-        .agg(*named(loans="count(*)", bad_loans="count_if(turned_bad <= checkpoint)"))
-        .selectExpr("*", "bad_loans / loans AS bad_rate")
+        .agg(
+            F.max_by("date_granted", "load_date").alias("granted"),
+            F.min(F.when(F.col("is_bad"), F.col("load_date"))).alias("turned_bad"),
+        )
+        .withColumn("age_months", F.explode(F.lit(list(ages))))
+        .where(checkpoint.between(min(load_dates, default=FIRST_DAY), max(load_dates, default=FIRST_DAY)))
+        .groupBy(F.trunc("granted", "quarter").alias("vintage"), "age_months")
+        .agg(F.count("*").alias("loans"), F.count_if(F.col("turned_bad") <= checkpoint).alias("bad_loans"))
+        .withColumn("bad_rate", F.col("bad_loans") / F.col("loans"))
     )
 
 
 def risk_by_district(loans: DataFrame, owners: DataFrame, districts: DataFrame) -> DataFrame:
     """Lending and bad debt by the borrower's home district, beside its unemployment."""
     measures = {
-        "loans": "count(*)",
-        "amount_granted": "sum(exact_amount)",
-        "bad_loans": "count_if(is_bad)",
-        "bad_amount": "sum(if(is_bad, exact_amount, 0))",
-        "bad_rate": "count_if(is_bad) / count(*)",
+        "loans": F.count("*"),
+        "amount_granted": from_cents(sum_or_zero("cents")),
+        "bad_loans": F.count_if("is_bad"),
+        "bad_amount": from_cents(sum_or_zero("cents", where="is_bad")),
+        "bad_rate": F.count_if("is_bad") / F.count("*"),
     }
-    return as_doubles(
-        described_loans(loans)
-        .where("has_status")
+    return (
+        loans.where("has_status")
         .join(owners, "account_id", "left")
         .groupBy("district_id")
-        .agg(*named(**measures))
+        .agg(*aliased(measures))
         .join(districts, "district_id", "left")
         .select("district_id", "district_name", "unemployment_rate_96", *measures)
     )
@@ -109,24 +112,26 @@ def risk_by_district(loans: DataFrame, owners: DataFrame, districts: DataFrame)
 
 def repayment_schedule(loans: DataFrame, transactions: DataFrame, through: date) -> DataFrame:
     """The instalments due up to a day, settled oldest first with the loan payments of their account."""
-    due_by_then = f"months_open - if(DATE '{through}' = last_day(DATE '{through}'), 0, 1)"
+    month_ends_passed = months_apart("date_granted", F.lit(through + timedelta(days=1))) - 1
     terms = materialize(
-        described_loans(loans)
-        .where("account_id IS NOT NULL AND date_granted IS NOT NULL AND payments > 0 AND duration > 0")
-        .withColumn("months_open", months_apart("date_granted", f"DATE '{through}'"))
-        .selectExpr("loan_id", "account_id", "date_granted", "payments", f"int(least(duration, {due_by_then})) AS due")
-        .where("due > 0")
+        loans.where("account_id IS NOT NULL AND date_granted IS NOT NULL AND payments > 0 AND duration > 0")
+        .withColumn("due", F.least("duration", month_ends_passed).cast("int"))
+        .select("loan_id", "account_id", "date_granted", "payments", "due")
     )
-    instalments = terms.selectExpr("*", "explode(sequence(1, due)) AS instalment").select(
-        "*", *named(due_date="last_day(add_months(date_granted, instalment))", value=cents("payments"))
+    instalments = (
+        terms.where("due > 0")
+        .selectExpr("*", "explode(sequence(1, due)) AS instalment")
+        .withColumn("due_date", F.last_day(F.add_months("date_granted", F.col("instalment"))))
     )
-    blocked = with_blocks(instalments, position_of("unix_date(due_date)", "loan_id"), ["account_id"])
-    owed = running_total(blocked, "value", ["account_id"], ["due_date", "loan_id"], "owed")
+    order = ["due_date", "loan_id"]
+    blocked = with_blocks(instalments, position_by_day(*order), ["account_id"])
+    owed = running_total(blocked, to_cents("payments"), ["account_id"], order, "owed")
     repaid = (
         postings(transactions)
-        .where("k_symbol = 'UVER' AND is_withdrawal AND amount > 0")
-        .groupBy("account_id", *named(paid_date="transaction_date"))
-        .agg(*named(paid="sum(exact_amount)"))
+        .where(F.col("k_symbol") == Purpose.LOAN_PAYMENT)
+        .where("is_withdrawal AND amount > 0")
+        .groupBy("account_id", F.col("transaction_date").alias("paid_date"))
+        .agg(F.sum("cents").alias("paid"))
     )
     return _with_day_covered(owed, repaid).selectExpr(
         "loan_id",
@@ -140,39 +145,30 @@ def repayment_schedule(loans: DataFrame, transactions: DataFrame, through: date)
 
 def affordability(loans: DataFrame, transactions: DataFrame, months: int = 6) -> DataFrame:
     """Each borrower's account in the months, of 30 days each, before the grant."""
-    granted = described_loans(loans).where("account_id IS NOT NULL AND date_granted IS NOT NULL")
-    totals = {
-        "transactions": "count(*)",
-        "sanctions": "count_if(k_symbol = 'SANKC. UROK')",
-        "credits": "sum(credit)",
-        "withdrawals": "sum(withdrawal)",
-    }
-    days = (
-        postings(transactions)
-        .groupBy("account_id", "transaction_date")
-        .agg(*named(**totals, lowest="min(balance)", closing="max_by(balance, trans_id) FILTER (WHERE balance IS NOT NULL)"))
+    occasion, totals = ["account_id", "date_granted"], ["transactions", "sanctions", "credits", "withdrawals"]
+    granted = loans.dropna(subset=occasion)
+    days = days_around(
+        postings(transactions),
+        "transaction_date",
+        granted,
+        "date_granted",
+        key="account_id",
+        span=range(-30 * months, 0),
+        totals=[
+            *flow_totals(),
+            F.count_if(F.col("k_symbol") == Purpose.SANCTION).alias("sanctions"),
+            F.min("balance").alias("lowest"),
+            F.max_by("balance", F.when(F.isnotnull("balance"), F.col("trans_id"))).alias("closing"),
+        ],
     )
-    before = (
-        join_within_days(days, granted, "account_id", "transaction_date", "date_granted", range(-30 * months, 0))
-        .groupBy("account_id", "date_granted")
-        .agg(
-            *named(
-                **{name: f"sum({name})" for name in totals},
-                lowest_balance="min(lowest)",
-                last_balance="max_by(closing, transaction_date) FILTER (WHERE closing IS NOT NULL)",
-            )
-        )
-    )
-    return as_doubles(
-        lookup(granted, before, ["account_id", "date_granted"]).selectExpr(
-            "loan_id",
-            "date_granted",
-            *(f"coalesce({name}, 0) AS {name}" for name in totals),
-            "lowest_balance",
-            "last_balance",
-            f"if(credits > 0, {months} * payments / double(credits), NULL) AS payment_burden",
-        )
+    before = days.groupBy(occasion).agg(
+        *sums(*totals),
+        F.min("lowest").alias("lowest_balance"),
+        F.max_by("closing", F.when(F.isnotnull("closing"), F.col("transaction_date"))).alias("last_balance"),
     )
+    reviewed = with_amounts(lookup(granted, before, occasion).fillna(0, totals), "credits", "withdrawals")
+    burden = F.when(F.col("credits") > 0, months * F.col("payments") / F.col("credits")).alias("payment_burden")
+    return reviewed.select("loan_id", "date_granted", *totals, "lowest_balance", "last_balance", burden)
 
 
 def _with_day_covered(owed: DataFrame, repaid: DataFrame) -> DataFrame:
@@ -181,18 +177,19 @@ def _with_day_covered(owed: DataFrame, repaid: DataFrame) -> DataFrame:
     Each paying day covers a stretch of the account's running total. The total is cut into as many equal
     slices as there are such days, and a debt meets only the days that overlap its slice.
     """
-    by_day = over(["account_id"], ["paid_date"])
+    account = Window.partitionBy("account_id")
+    by_day = account.orderBy("paid_date")
     stretches = materialize(
-        repaid.selectExpr(
+        repaid.select(
             "account_id",
             "paid_date",
-            f"if(row_number() {by_day} = 1, NULL, sum(paid) {by_day} - paid) AS above",
-            f"sum(paid) {by_day} AS up_to",
-            "bigint(avg(paid) OVER (PARTITION BY account_id)) + 1 AS width",
+            F.zeroifnull(F.sum("paid").over(by_day.rowsBetween(Window.unboundedPreceding, -1)) + 1).alias("low"),
+            F.sum("paid").over(by_day).alias("high"),
+            (F.floor(F.avg("paid").over(account)) + 1).alias("width"),
         )
     )
-    slices = stretches.selectExpr(
-        "account_id AS payer", "paid_date", "above", "up_to", "explode(sequence(coalesce(above, 0) DIV width, up_to DIV width)) AS slice"
-    )
-    covers = F.expr("account_id = payer AND owed DIV width = slice AND (above IS NULL OR owed > above) AND owed <= up_to")
-    return lookup(owed, stretches.select("account_id", "width").distinct(), "account_id").join(slices, covers, "left")
+    each_slice = F.explode(F.sequence(quotient("low", "width"), quotient("high", "width"))).alias("slice")
+    slices = stretches.select(F.col("account_id").alias("payer"), "paid_date", "low", "high", each_slice)
+    widths = stretches.where("low = 0").select("account_id", "width")
+    covers = F.expr("account_id = payer AND owed DIV width = slice AND owed BETWEEN low AND high")
+    return owed.join(widths, "account_id", "left").join(slices, covers, "left")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from ledgerhouse.functions.columns import sum_or_zero, sums
 from ledgerhouse.functions.dates import months_apart
-from ledgerhouse.functions.expressions import named, over
-from ledgerhouse.functions.money import as_doubles, cents
-from ledgerhouse.models.ledger import described_transactions, postings
+from ledgerhouse.functions.money import from_cents, to_cents, with_amounts
+from ledgerhouse.models.ledger import postings
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.sources.scratch import materialize
 
@@ -21,68 +22,70 @@ def reconcile_standing_orders(orders: DataFrame, transactions: DataFrame) -> Dat
     Remittances are totalled per route and per amount before they meet the orders, so many orders on a busy
     route never multiply its payments.
     """
-    paid = materialize(
-        postings(transactions, "bank", "account").where("is_remittance").select(*_ROUTE, "transaction_date", "amount")
-    ).withColumn("exact_amount", cents("amount"))
+    remittances = postings(transactions, "bank", "account").where("is_remittance")
+    paid = materialize(remittances.select(*_ROUTE, "transaction_date", "cents"))
+    first, last = F.min("transaction_date"), F.max("transaction_date")
+    paid_months = F.count_distinct(F.trunc("transaction_date", "month"))
     by_route = paid.groupBy(_ROUTE).agg(
-        *named(
-            payments="count(*)",
-            paid_total="double(sum(exact_amount))",
-            first_paid="min(transaction_date)",
-            last_paid="max(transaction_date)",
-            paid_months="count(DISTINCT trunc(transaction_date, 'month'))",
-        )
+        F.count("*").alias("payments"),
+        from_cents(F.sum("cents")).alias("paid_total"),
+        first.alias("first_paid"),
+        last.alias("last_paid"),
+        (months_apart(first, last) + 1 - paid_months).cast("int").alias("missed_months"),
     )
-    by_amount = paid.groupBy(*_ROUTE, "exact_amount").agg(*named(exact_payments="count(*)"))
+    by_amount = paid.groupBy(*_ROUTE, "cents").agg(F.count("*").alias("exact_payments"))
+    totals = ["payments", "exact_payments", "paid_total"]
     return (
-        lookup(lookup(_routed(orders), by_route, _ROUTE), by_amount, [*_ROUTE, "exact_amount"])
-        .withColumn("later_months", months_apart("first_paid", "last_paid"))
-        .selectExpr(
-            "order_id",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("payments", "exact_payments", "paid_total")),
-            "first_paid",
-            "last_paid",
-            "int(later_months + 1 - paid_months) AS missed_months",
-        )
+        lookup(lookup(_routed(orders), by_route, _ROUTE), by_amount, [*_ROUTE, "cents"])
+        .select("order_id", *totals, "first_paid", "last_paid", "missed_months")
+        .fillna(0, totals)
     )
 
 
 def recurring_payments(transactions: DataFrame, orders: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in which an account sent one amount to one partner."""
-    series = [*_ROUTE, "amount"]
+    series = [*_ROUTE, "cents"]
+    # Stepping back one month per earlier month of the series lands a whole run on the same month.
+    run = F.add_months("month", -F.row_number().over(Window.partitionBy(series).orderBy("month")))
     runs = (
         postings(transactions)
         .where("is_remittance AND has_partner AND amount > 0")
-        .groupBy(*_ROUTE, *named(amount="CAST(amount AS DECIMAL(18, 2))"), "month")
-        .count()
-        # Stepping back one month per earlier month of the series lands a whole run on the same month.
-        .selectExpr("*", f"add_months(month, -row_number() {over(series, ['month'])}) AS run")
+        .groupBy(*series, "month")
+        .agg(F.count("*").alias("payments"))
+        .withColumn("run", run)
         .groupBy(*series, "run")
-        .agg(*named(first_month="min(month)", last_month="max(month)", months="int(count(*))", payments="sum(count)"))
-        .where(f"months >= {min_months}")
-        .drop("run")
+        .agg(
+            (F.col("cents").cast("decimal(19, 0)") / 100).cast("decimal(18, 2)").alias("amount"),
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count("*").cast("int").alias("months"),
+            *sums("payments"),
+        )
+        .where(F.col("months") >= min_months)
+        .drop("cents", "run")
     )
-    ordered = _routed(orders).selectExpr(*_ROUTE, "true AS has_order").distinct()
+    ordered = _routed(orders).select(_ROUTE).distinct().withColumn("has_order", F.lit(True))
     return lookup(runs, ordered, _ROUTE).fillna(False, ["has_order"])
 
 
 def interbank_settlement(transactions: DataFrame) -> DataFrame:
     """Each day's transfers netted against every partner bank, with the running position for the month."""
-    within_month = over(["bank", "trunc(settlement_date, 'month')"], ["settlement_date"])
-    return as_doubles(
-        described_transactions(transactions)
-        .where("(is_collection OR is_remittance) AND bank <> '' AND amount IS NOT NULL AND transaction_date IS NOT NULL")
-        .groupBy("bank", *named(settlement_date="transaction_date"))
+    within_month = Window.partitionBy("bank", F.trunc("settlement_date", "month")).orderBy("settlement_date")
+    positions = (
+        transactions.dropna(subset=["amount", "transaction_date"])
+        .where("(is_collection OR is_remittance) AND bank <> ''")
+        .groupBy("bank", F.col("transaction_date").alias("settlement_date"))
         .agg(
-            *named(
-                transfers="count(*)",
-                incoming="sum(if(is_collection, exact_amount, 0))",
-                outgoing="sum(if(is_remittance, exact_amount, 0))",
-            )
+            F.count("*").alias("transfers"),
+            sum_or_zero("cents", where="is_collection").alias("incoming"),
+            sum_or_zero("cents", where="is_remittance").alias("outgoing"),
         )
-        .selectExpr("*", "incoming - outgoing AS net_position", f"sum(incoming - outgoing) {within_month} AS month_to_date")
+        .withColumn("net_position", F.col("incoming") - F.col("outgoing"))
+        .withColumn("month_to_date", F.sum("net_position").over(within_month))
     )
+    return with_amounts(positions, "incoming", "outgoing", "net_position", "month_to_date")
 
 
 def _routed(orders: DataFrame) -> DataFrame:
-    return orders.select("order_id", "account_id", *named(bank="bank_to", account="account_to", exact_amount=cents("amount")))
+    routes = orders.withColumnsRenamed({"bank_to": "bank", "account_to": "account"})
+    return routes.withColumn("cents", to_cents("amount"))

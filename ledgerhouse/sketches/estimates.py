@@ -6,10 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from ledgerhouse.functions.expressions import named
-from ledgerhouse.models import staging
-from ledgerhouse.models.ledger import described_transactions
+from pyspark.sql import functions as F
 
 # 2^14 HyperLogLog registers give a standard error below 1 %.
 DISTINCT_PRECISION = 14
@@ -21,38 +18,39 @@ FREQUENT_COUNTERS = 10_000
 MERGE_GROUPS = 256
 
 
-def monthly_account_summaries(transactions: DataFrame) -> DataFrame:
-    """Per operation and month: the transactions, and a HyperLogLog sketch of their accounts."""
+def monthly_account_summaries(staged: DataFrame) -> DataFrame:
+    """Per operation and month: the staged transactions, and a HyperLogLog sketch of their accounts."""
+    # Hashing first makes the empty id count: the sketch skips empty text.
+    accounts = F.hll_sketch_agg(F.xxhash64("account_id"), DISTINCT_PRECISION)
     return (
-        staging.transactions(transactions)
-        .where("account_id IS NOT NULL AND transaction_date IS NOT NULL")
-        .groupBy("transaction_operation", *named(month="trunc(transaction_date, 'month')"))
-        # Hashing first makes the empty id count: the sketch skips empty text.
-        .agg(*named(transactions="count(*)", accounts=f"hll_sketch_agg(xxhash64(account_id), {DISTINCT_PRECISION})"))
+        staged.dropna(subset=["account_id", "transaction_date"])
+        .groupBy("transaction_operation", F.trunc("transaction_date", "month").alias("month"))
+        .agg(F.count("*").alias("transactions"), accounts.alias("accounts"))
     )
 
 
 def active_accounts(summaries: DataFrame) -> DataFrame:
     """Distinct accounts per operation by month, year and all time, from the monthly summaries alone."""
-    periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')) AS period"
+    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
-        summaries.selectExpr("*", periods)
+        summaries.withColumn("period", F.explode(periods))
         .groupBy("transaction_operation", "period")
-        .agg(*named(transactions="sum(transactions)", active_accounts="hll_sketch_estimate(hll_union_agg(accounts))"))
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("active_accounts"),
+        )
     )
 
 
-def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
-    """Approximate percentiles of the amounts per year and operation. Each is an amount that occurs."""
-    listed = ", ".join(map(str, percentiles))
-    shares = ", ".join(str(percentile / 100) for percentile in percentiles)
+def amount_quantiles(staged: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
+    """Approximate percentiles of the staged amounts per year and operation. Each is an amount that occurs."""
+    amounts = F.percentile_approx("transaction_amount", [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
     return (
-        staging.transactions(transactions)
-        .where("transaction_amount IS NOT NULL AND transaction_date IS NOT NULL")
-        .groupBy(*named(year="year(transaction_date)"), "transaction_operation")
-        .agg(*named(transactions="count(*)", amounts=f"percentile_approx(transaction_amount, array({shares}), {QUANTILE_ACCURACY})"))
-        .selectExpr("*", "posexplode(amounts) AS (index, amount)")
-        .selectExpr("year", "transaction_operation", f"array({listed})[index] AS percentile", "transactions", "amount")
+        staged.dropna(subset=["transaction_amount", "transaction_date"])
+        .groupBy(F.year("transaction_date").alias("year"), "transaction_operation")
+        .agg(F.count("*").alias("transactions"), F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("amounts"))
+        .select("*", F.explode("amounts").alias("percentile", "amount"))
+        .select("year", "transaction_operation", "percentile", "transactions", "amount")
     )
 
 
@@ -61,15 +59,21 @@ def frequent_partners(transactions: DataFrame, share: float = 0.005) -> DataFram
 
     The cut lies a tenth below the share, which covers the error of the sketch for shares of 0.25 % and more.
     """
-    cut = 0.9 * share
+    cut, counters = 0.9 * share, F.lit(FREQUENT_COUNTERS)
+    partner = F.to_json(F.struct("bank", "account"))
+    most_frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / cut)))
     return (
-        described_transactions(transactions)
-        .where("has_partner")
-        .selectExpr("to_json(struct(bank, account)) AS partner", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+        transactions.where("has_partner")
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(*named(transfers="count(*)", sketch=f"approx_top_k_accumulate(partner, {FREQUENT_COUNTERS})"))
-        .agg(*named(total_transfers="sum(transfers)", sketch=f"approx_top_k_combine(sketch, {FREQUENT_COUNTERS})"))
-        .selectExpr("total_transfers", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut)}))")
-        .where(f"count >= {cut} * total_transfers")
-        .selectExpr("json_tuple(item, 'bank', 'account') AS (bank, account)", "count AS estimated_transfers", "total_transfers")
+        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", partner, counters).alias("sketch"))
+        .agg(
+            F.sum("rows").alias("total_transfers"),
+            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
+        )
+        .where("total_transfers > 0")
+        .select("total_transfers", F.inline(most_frequent).alias("partner", "estimated_transfers"))
+        .where(F.col("estimated_transfers") >= cut * F.col("total_transfers"))
+        .select("*", F.json_tuple("partner", "bank", "account").alias("bank", "account"))
+        .select("bank", "account", "estimated_transfers", "total_transfers")
     )

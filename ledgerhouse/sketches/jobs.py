@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.models.ledger import Ledger
+from ledgerhouse.models.staging import staged
 from ledgerhouse.sketches import estimates
-from ledgerhouse.sources.warehouse import Warehouse, current_rows
+from ledgerhouse.sources.warehouse import RawTables, Warehouse
+
+MONTHLY_SUMMARIES = "monthly_account_summaries"
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store monthly summaries, and estimate from them the active accounts by month, year and all time."""
-    summaries = estimates.monthly_account_summaries(*current_rows(spark, data_dir, "src_transactions"))
-    return estimates.active_accounts(Warehouse(spark, warehouse_dir).table("monthly_account_summaries").replace(summaries).read())
+    summaries = estimates.monthly_account_summaries(staged(RawTables.open(spark, data_dir), "stg_transactions"))
+    stored = Warehouse(spark, warehouse_dir).table(MONTHLY_SUMMARIES).replace(summaries)
+    return estimates.active_accounts(stored.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme amounts per operation and year, for setting limits."""
-    return estimates.amount_quantiles(*current_rows(spark, data_dir, "src_transactions"))
+    return estimates.amount_quantiles(staged(RawTables.open(spark, data_dir), "stg_transactions"))
 
 
 def approx_frequent_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outside accounts that appear in at least one in 200 transfers."""
-    return estimates.frequent_partners(*current_rows(spark, data_dir, "src_transactions"))
+    return estimates.frequent_partners(Ledger.open(spark, data_dir).transactions)

@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import side_by_side
+from ledgerhouse.functions.columns import aliased, built_once
 from ledgerhouse.functions.delimited import header_names
+from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.schemas import BY_NAME, Source
 from ledgerhouse.sources.scratch import small_frame
@@ -63,29 +65,52 @@ class LandedFile:
         day = date.fromisoformat(match["day"])
         return cls(BY_NAME[match["source"]], day, int(match["id"] or 0), bool(match["parts"]), location)
 
+    @property
+    def name(self) -> str:
+        """What tells this file from the others of its day."""
+        folder, file = self.location.path.split("/")[-2:]
+        return folder.removeprefix("file=") if self.in_parts else file
+
     @property
     def label(self) -> str:
-        """What tells this file from all others."""
+        """What identifies the delivery, in whichever form it comes."""
         return f"{self.source.name}.{self.load_date}.{self.file_id}"
 
+    @cached_property
     def header(self) -> list[str] | None:
         """The column names, or ``None`` if the header is broken or repeats a name."""
         line = self.location.read_text().removesuffix("\n") if self.in_parts else self.location.first_line()
         return header_names(line)
 
-    def lines(self) -> DataFrame:
-        """The non-empty lines below the header, as ``line_no`` and ``line_text``.
+    @cached_property
+    def sent_at(self) -> float:
+        return self.location.modified_at()
+
+
+def read_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
+    """The non-empty lines below the headers of files in one landing folder.
+
+    Rows have their file's ``load_date`` and name, as ``file``, and their ``line_no`` and ``line_text``. A large
+    single file is read in splits. Numbering within a split starts at its byte offset, so ``line_no`` keeps the
+    order of the file but has gaps after the first split.
+    """
+    if not files:
+        return small_frame(spark, [], "load_date date, file string, line_no bigint, line_text string")
+    landing_dir = files[0].location.path.rpartition("/load_date=")[0]
+
+    def scan(paths: list[str], partitions: str, **options: str) -> DataFrame:
+        return spark.read.schema(f"value string, {partitions}").options(basePath=landing_dir, **options).text(paths)
 
-        A large single file is read in splits, in one pass. Numbering within a split starts at the split's
-        byte offset, so ``line_no`` keeps the order of the file but has gaps after the first split.
-        """
-        reader = self.location.spark.read
-        if self.in_parts:
-            parts = reader.text(self.location.parent.path, lineSep="\n", pathGlobFilter="part-*")
-            return parts.select(_unpack_line(F.col("value"))).where("line_text <> ''")
+    scans = []
+    if folders := [file.location.parent.path for file in files if file.in_parts]:
+        parts = scan(folders, "load_date date, file string", lineSep="\n", pathGlobFilter="part-*")
+        scans.append(parts.select("load_date", "file", *_unpacked_line()))
+    if paths := [file.location.path for file in files if not file.in_parts]:
         line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
-        lines = reader.text(self.location.path).select(line_no.alias("line_no"), F.col("value").alias("line_text"))
-        return lines.where("line_no > 1 AND line_text <> ''")
+        columns = aliased({"file": "_metadata.file_name", "line_no": line_no, "line_text": "value"})
+        # A task counts its rows, so it must not be given two files.
+        scans += [scan([path], "load_date date").select("load_date", *columns).where("line_no > 1") for path in paths]
+    return union_all(scans).where("line_text <> ''")
 
 
 def list_files(spark: SparkSession, landing_dir: str, load_date: date | None = None) -> list[LandedFile]:
@@ -154,7 +179,9 @@ def _pack_line(line_no: Column, text: Column) -> Column:
     return F.when(text.contains("\n"), encoded).otherwise(F.concat(number, F.lit(";"), text))
 
 
-def _unpack_line(packed: Column) -> list[Column]:
+@built_once
+def _unpacked_line() -> list[Column]:
+    packed = F.col("value")
     number = F.substring_index(packed, ";", 1)
     # Cutting bytes spares a walk over all characters of the line.
     text = F.substr(packed.cast("binary"), F.octet_length(number) + 2).cast("string")

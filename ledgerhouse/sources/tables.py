@@ -77,6 +77,11 @@ class Table:
     def exists(self) -> bool:
         return self.manifest.version > 0
 
+    @property
+    def is_written(self) -> bool:
+        """Whether the table has had any write since it was created."""
+        return bool(self.manifest.folders)
+
     @property
     def notes(self) -> Mapping[str, Any]:
         return self.manifest.notes
@@ -140,7 +145,7 @@ class Table:
 
     def draft_upsert(self, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> Draft:
         """Write an ``upsert`` without publishing it yet."""
-        if not self.manifest.folders:
+        if not self.is_written:
             return self.draft_append(rows)
         pending = len(self.manifest.upserts)
         if pending >= MAX_PENDING_UPSERTS or (pending and self.manifest.key != list(key)):

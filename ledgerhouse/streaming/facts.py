@@ -5,13 +5,18 @@ A row counts only if it is newer than the stored one, so applying a batch again
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerhouse.ingest.replacing import newer_than_stored
 from ledgerhouse.models import marts, staging
+from ledgerhouse.operators.latest import newer_than
 from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.sources.tables import schema_of
 from ledgerhouse.sources.warehouse import Warehouse
+from ledgerhouse.streaming.feed import into_warehouse
 
 LIVE_FACT = "live_fact_transaction"
 LIVE_BALANCES = "live_daily_closing_balance"
@@ -19,30 +24,41 @@ LIVE_POSTINGS = "live_postings"
 
 _ID = "transaction_id"
 _DAY = ["account_id", "transaction_date"]
+_VALUES = ["transaction_type", "transaction_amount", "account_balance_after_transaction"]
+
+
+def transaction_fact(feed: DataFrame, warehouse: Warehouse, owners: DataFrame) -> DataStreamWriter:
+    """Keep ``LIVE_FACT`` current. ``owners`` are static ``ownerships``."""
+    decoded = staging.decode(feed, "stg_transactions", *LOAD_ORDER)
+    return into_warehouse(decoded, partial(_update_fact, owners=owners), warehouse, LIVE_FACT)
+
+
+def daily_balances(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep ``LIVE_BALANCES`` current, with ``LIVE_POSTINGS`` as its memory."""
+    decoded = staging.decode(feed, "stg_transactions", *LOAD_ORDER).select(_ID, *_DAY, *_VALUES, *LOAD_ORDER)
+    return into_warehouse(decoded, _update_balances, warehouse, LIVE_BALANCES)
 
 
-def update_transaction_fact(warehouse: Warehouse, batch: DataFrame, number: int, *, owners: DataFrame) -> None:
-    """Replace all fact rows of each transaction that the batch adds or corrects. ``owners`` are ``ownerships``."""
-    delivered = staging.transactions(batch, *LOAD_ORDER)
-    fact = warehouse.table(LIVE_FACT).create(marts.with_owners(delivered, owners).schema.toDDL())
-    fresh = newer_than_stored(delivered, fact.read(matching=delivered.select(_ID)), _ID)
+def _update_fact(warehouse: Warehouse, batch: DataFrame, number: int, *, owners: DataFrame) -> None:
+    """Replace all fact rows of each transaction that the batch adds or corrects."""
+    fact = warehouse.table(LIVE_FACT).create(schema_of(marts.with_owners(batch, owners)))
+    fresh = newer_than(batch, fact.read(matching=batch.select(_ID)), _ID, LOAD_ORDER)
     fact.upsert(marts.with_owners(fresh, owners), [_ID])
 
 
-def update_daily_balances(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+def _update_balances(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Recompute the account-days that the batch's transactions enter or leave, and delete emptied ones.
 
     The postings are published last. After a stop in between, the same rows are therefore still new, and the
     same days are recomputed.
     """
-    delivered = staging.transactions(batch, *LOAD_ORDER).select(
-        _ID, *_DAY, "transaction_type", "transaction_amount", "account_balance_after_transaction", *LOAD_ORDER
-    )
-    postings = warehouse.table(LIVE_POSTINGS).create(delivered.schema.toDDL())
-    newer = newer_than_stored(delivered, postings.read(matching=delivered.select(_ID)), _ID)
-    with postings.upserting(newer, [_ID]) as fresh:
-        replaced = postings.read(matching=fresh.select(_ID))
-        touched = materialize(fresh.unionByName(replaced).select(_DAY).dropna().distinct())
-        standing = postings.read(matching=touched).join(fresh, _ID, "left_anti")
-        days = marts.daily_balances(standing.unionByName(fresh))
-        warehouse.table(LIVE_BALANCES).upsert(days, marts.ACCOUNT_DAY, clear=touched.toDF(*marts.ACCOUNT_DAY))
+    postings = warehouse.table(LIVE_POSTINGS).create(schema_of(batch))
+    fresh = postings.draft_upsert(newer_than(batch, postings.read(matching=batch.select(_ID)), _ID, LOAD_ORDER), [_ID])
+    rows, emptied = fresh.rows, None
+    if postings.is_written:
+        replaced = postings.read(matching=rows.select(_ID))
+        touched = materialize(rows.unionByName(replaced).select(_DAY).dropna().distinct())
+        rows = postings.read(matching=touched).join(rows, _ID, "left_anti").unionByName(rows)
+        emptied = touched.toDF(*marts.ACCOUNT_DAY)
+    warehouse.table(LIVE_BALANCES).upsert(marts.daily_balances(rows), marts.ACCOUNT_DAY, clear=emptied)
+    fresh.publish(None)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.tables import Table
@@ -20,26 +20,32 @@ from ledgerhouse.sources.warehouse import Warehouse
 Sink = Callable[[Warehouse, DataFrame, int], None]
 
 
+def watch(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of all files that appear below a folder. By default Spark would skip those a week older than others."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
     """The Parquet files that appear below a folder, as a stream with the schema of a raw table.
 
     A load stays within one batch if it is moved in as a whole folder, or written while the stream is stopped.
     """
-    return spark.readStream.schema(BY_TABLE[table].schema).parquet(feed_dir, recursiveFileLookup=True)
+    return watch(spark, BY_TABLE[table].schema).parquet(feed_dir)
 
 
-def start(stream: DataFrame, sink: Sink, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
-    """Apply a stream to a warehouse, resuming from the checkpoint that the warehouse keeps under the name.
+def into_warehouse(stream: DataFrame, sink: Sink, warehouse: Warehouse, name: str) -> DataStreamWriter:
+    """A writer that applies a stream to a warehouse, and resumes from the checkpoint kept there under the name."""
+    folder = warehouse.location.absolute()
 
-    The query stops once it has caught up, unless ``every`` gives an interval such as ``5 minutes``.
-    """
-    folder = warehouse.location.path
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: sink(Warehouse(batch.sparkSession, folder), batch, number))
-        .option("checkpointLocation", f"{folder}/checkpoints/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
-    )
+    def apply(batch: DataFrame, number: int) -> None:
+        sink(Warehouse(batch.sparkSession, folder), batch, number)
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoints/{name}")
+
+
+def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Start a query that stops once it has caught up, unless ``every`` gives an interval such as ``5 minutes``."""
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def has_batch(table: Table, number: int) -> bool:

@@ -1,17 +1,19 @@
-"""Jobs that replay a data folder through a stream and return the table it leaves.
+"""Jobs that backfill a stream's tables from a data folder and return what the stream leaves.
 
 Each works as it would in service: the stream catches up with the earlier deliveries and stops, the newest
-one arrives, and the stream resumes from its checkpoint.
+one arrives, and the stream resumes from its checkpoint. Rows are delivered as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhouse.functions.dates import FIRST_DAY
-from ledgerhouse.functions.money import as_doubles
 from ledgerhouse.models.marts import ownerships
 from ledgerhouse.models.staging import staged
 from ledgerhouse.sources.landing import Inbox
@@ -19,53 +21,54 @@ from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.scratch import materialize, scratch_folder
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from ledgerhouse.streaming import facts, landed, monitors
-from ledgerhouse.streaming.feed import Sink, read_feed, start
+from ledgerhouse.streaming.feed import read_feed, start
 
 
 def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transaction files as they land, keeping the last record of each transaction."""
     inbox, landing_dir, warehouse = Inbox(spark, data_dir), scratch_folder(spark, "landing"), Warehouse(spark)
-    name = landed.CURRENT_TRANSACTIONS
-    warehouse.table(name).create(landed.SOURCE.schema)
-    newest = max(inbox.load_dates(), default=FIRST_DAY)
-    for comparison in ("<", ">="):
-        inbox.land(landing_dir, f"source_name = '{landed.SOURCE.name}' AND load_date {comparison} DATE '{newest}'")
-        start(landed.watch_landing(spark, landing_dir), landed.upsert_landed_transactions, warehouse, name).awaitTermination()
-    return warehouse.read(name).drop("line_no")
+    days = inbox.load_dates()
+    for delivery in (days[:-1], days[-1:]):
+        inbox.land(landing_dir, [landed.SOURCE.name], delivery)
+        start(landed.current_transactions(landing_dir, warehouse)).awaitTermination()
+    return warehouse.read(landed.LIVE_TRANSACTIONS).drop("line_no")
 
 
 def stream_fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the transaction fact current as transactions and their corrections arrive."""
     raw = RawTables.open(spark, data_dir)
     owners = materialize(ownerships(staged(raw, "stg_dispositions"), staged(raw, "stg_clients")))
-    sink = partial(facts.update_transaction_fact, owners=owners)
-    return _replay(spark, data_dir, "src_transactions", sink, facts.LIVE_FACT).drop(*LOAD_ORDER)
+    follow = partial(facts.transaction_fact, owners=owners)
+    return _backfill(spark, data_dir, "src_transactions", follow).read(facts.LIVE_FACT).drop(*LOAD_ORDER)
 
 
 def stream_daily_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily balances and totals current from a feed with repeats, late rows and corrections."""
-    return _replay(spark, data_dir, "src_transactions", facts.update_daily_balances, facts.LIVE_BALANCES)
+    return _backfill(spark, data_dir, "src_transactions", facts.daily_balances).read(facts.LIVE_BALANCES)
 
 
 def stream_loan_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a loan's repayment status changes, marking new arrears."""
-    return _replay(spark, data_dir, "src_loans", monitors.emit_loan_status_changes, monitors.LOAN_EVENTS)
+    return _backfill(spark, data_dir, "src_loans", monitors.loan_status_changes).read(monitors.LOAN_EVENTS)
 
 
 def stream_weekly_operation_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor weekly volume per operation, counting redelivered transactions once."""
-    return as_doubles(_replay(spark, data_dir, "src_transactions", monitors.add_weekly_volume, monitors.WEEKLY_VOLUME))
+    warehouse = _backfill(spark, data_dir, "src_transactions", monitors.weekly_volume)
+    return warehouse.read(monitors.WEEKLY_VOLUME).drop("cents")
 
 
 def stream_pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a large incoming transfer leaves the account again within three days."""
-    return _replay(spark, data_dir, "src_transactions", monitors.raise_pass_through_alerts, monitors.ALERTS)
+    return _backfill(spark, data_dir, "src_transactions", monitors.pass_through_alerts).read(monitors.ALERTS)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, sink: Sink, result: str) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, follow: Callable[[DataFrame, Warehouse], DataStreamWriter]
+) -> Warehouse:
     raw, feed_dir, warehouse = RawTables.open(spark, data_dir), scratch_folder(spark, "feed"), Warehouse(spark)
-    newest = max(raw.load_dates(table), default=FIRST_DAY)
-    for delivery, comparison in (("earlier", "<"), ("newest", ">=")):
-        raw.loads(table).where(f"load_date {comparison} DATE '{newest}'").write.parquet(f"{feed_dir}/{delivery}")
-        start(read_feed(spark, feed_dir, table), sink, warehouse, result).awaitTermination()
-    return warehouse.read(result)
+    is_newest = F.col("load_date") == max(raw.load_dates(table), default=FIRST_DAY)
+    for delivery, belongs in (("earlier", ~is_newest), ("newest", is_newest)):
+        raw.loads(table).where(belongs).write.parquet(f"{feed_dir}/{delivery}")
+        start(follow(read_feed(spark, feed_dir, table), warehouse)).awaitTermination()
+    return warehouse

@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerhouse.ingest.loader import check_files, quarantine
-from ledgerhouse.ingest.replacing import reduced_name, upsert_newer
-from ledgerhouse.operators.reshape import union_all
+from ledgerhouse.ingest.loader import accepted_rows, check_files, quarantine
+from ledgerhouse.ingest.replacing import upsert_newer
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.landing import LandedFile
 from ledgerhouse.sources.schemas import BY_NAME
 from ledgerhouse.sources.warehouse import Warehouse
+from ledgerhouse.streaming.feed import into_warehouse, watch
 
 SOURCE = BY_NAME["trans"]
-CURRENT_TRANSACTIONS = reduced_name(SOURCE.table)
+LIVE_TRANSACTIONS = "live_transactions"
 
 FILES_PER_BATCH = 64
 
 
-def watch_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ``path`` of each file that completes in a landing folder, as a stream.
+def current_transactions(landing_dir: str, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep in ``LIVE_TRANSACTIONS`` the last record of each transaction, in whatever order the files come.
 
     The budget applies to whole files, so the stream carries their names and each batch reads their lines.
     """
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,csv.bz2}", maxFilesPerTrigger=FILES_PER_BATCH)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .load(landing_dir)
-        .select("path")
+    warehouse.table(LIVE_TRANSACTIONS).create(SOURCE.schema)
+    arrivals = (
+        watch(warehouse.spark, "path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter="*.{csv,csv.gz,csv.bz2}", maxFilesPerTrigger=FILES_PER_BATCH)
+        .load(landing_dir, format="binaryFile")
     )
+    return into_warehouse(arrivals.select("path"), _load_arrivals, warehouse, LIVE_TRANSACTIONS)
 
 
-def upsert_landed_transactions(warehouse: Warehouse, arrivals: DataFrame, number: int) -> None:
-    """Keep the last record of each transaction out of the accepted files, in whatever order they come."""
+def _load_arrivals(warehouse: Warehouse, arrivals: DataFrame, number: int) -> None:
     arrived = (LandedFile.at(Location(warehouse.spark, row.path)) for row in arrivals.collect())
     checked = check_files(warehouse, [file for file in arrived if file and file.source is SOURCE])
     quarantine(warehouse, checked)
-    if accepted := [file.rows() for file in checked if file.rows_loaded]:
-        upsert_newer(warehouse.table(CURRENT_TRANSACTIONS), union_all(accepted), SOURCE)
+    if any(result.rows_loaded for result in checked):
+        upsert_newer(warehouse.table(LIVE_TRANSACTIONS), accepted_rows(warehouse.spark, checked, SOURCE), SOURCE)

@@ -7,18 +7,19 @@ new transactions again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from ledgerhouse.functions.codes import LOAN_STATUSES, listed_or_unknown
-from ledgerhouse.functions.expressions import named, one_of, over
-from ledgerhouse.functions.money import cents
-from ledgerhouse.models import staging
-from ledgerhouse.models.ledger import BAD_LOAN_STATUSES, described_transactions
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from ledgerhouse.functions.codes import BAD_LOAN_STATUSES, UNKNOWN, LoanStatus, Operation, listed_or_unknown, recode
+from ledgerhouse.functions.columns import aliased, is_one_of, sums
+from ledgerhouse.functions.money import from_cents, to_cents
+from ledgerhouse.models.ledger import with_traits
 from ledgerhouse.operators.latest import first_per_key, latest_per_key
 from ledgerhouse.sources.schemas import LOAD_ORDER
-from ledgerhouse.sources.tables import Table
+from ledgerhouse.sources.tables import Draft, Table, schema_of
 from ledgerhouse.sources.warehouse import Warehouse
-from ledgerhouse.streaming.feed import has_batch
+from ledgerhouse.streaming.feed import has_batch, into_warehouse
 
 LOAN_EVENTS = "loan_status_changes"
 WEEKLY_VOLUME = "weekly_operation_volume"
@@ -27,101 +28,106 @@ ALERTS = "pass_through_alerts"
 LARGE_TRANSFER = 10_000
 PASS_THROUGH_DAYS = 3
 
+_WEEK = ["week_start", "transaction_operation"]
+
+
+def loan_status_changes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append to ``LOAN_EVENTS`` an event for each loan that is new or has another status."""
+    statuses = feed.select("loan_id", *LOAD_ORDER, listed_or_unknown("status", LoanStatus).alias("status"))
+    return into_warehouse(statuses, _emit_changes, warehouse, LOAN_EVENTS)
+
+
+def weekly_volume(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Add each transaction, when it is first seen, to the ``WEEKLY_VOLUME`` of its own week and operation."""
+    week = F.trunc("transaction_date", "week").alias("week_start")
+    operation = recode("operation", Operation.labels(), UNKNOWN).alias("transaction_operation")
+    rows = with_traits(feed).select("trans_id", *LOAD_ORDER, week, operation, "amount")
+    return into_warehouse(rows, _add_volume, warehouse, WEEKLY_VOLUME)
+
+
+def pass_through_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append to ``ALERTS`` each large collection that is sent on within days, whichever side arrives first.
+
+    Every id is remembered, but only large transfers with their details.
+    """
+    is_watched = (F.col("is_collection") | F.col("is_remittance")) & (F.col("amount") >= LARGE_TRANSFER)
+    names = ("account_id", "transaction_date", "amount", "is_collection")
+    details = {name: F.when(is_watched, F.col(name)) for name in names}
+    rows = with_traits(feed).select("trans_id", *LOAD_ORDER, *aliased(details))
+    return into_warehouse(rows, _raise_alerts, warehouse, ALERTS)
 
-def emit_loan_status_changes(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    """Append an event for each loan that is new or has another status. Its last event is its whole state."""
+
+def _emit_changes(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    """A loan's last event is its whole state."""
     events = warehouse.table(LOAN_EVENTS)
     if has_batch(events, number):
         return
-    seen = latest_per_key(batch, ["loan_id", "load_date"], ["line_no"]).select(
-        "loan_id", "load_date", *named(status=listed_or_unknown("status", LOAN_STATUSES), is_new="true")
-    )
+    columns = ["loan_id", "load_date", "status"]
+    seen = latest_per_key(batch, ["loan_id", "load_date"], ["line_no"]).select(*columns, F.lit(True).alias("is_new"))
     if events.exists:
-        last_events = latest_per_key(events.read(), ["loan_id"], ["load_date"])
-        seen = seen.union(last_events.selectExpr("loan_id", "load_date", "status", "false"))
-    in_order = over(["loan_id"], ["load_date", "is_new"])
+        seen = seen.union(events.read().select(*columns, F.lit(False)))
+    in_order = Window.partitionBy("loan_id").orderBy("load_date", "is_new")
+    falls_behind = is_one_of("status", BAD_LOAN_STATUSES) & ~is_one_of("previous_status", BAD_LOAN_STATUSES)
     changes = (
-        seen.selectExpr("*", f"lag(status) {in_order} AS previous_status")
+        seen.withColumn("previous_status", F.lag("status").over(in_order))
         .where("status IS DISTINCT FROM previous_status")
-        .selectExpr(
-            "*",
-            f"datediff(load_date, lag(load_date) {in_order}) AS days_since_change",
-            f"{one_of('status', BAD_LOAN_STATUSES)} AND NOT {one_of('previous_status', BAD_LOAN_STATUSES)} AS new_arrears",
-        )
+        .withColumn("days_since_change", F.datediff("load_date", F.lag("load_date").over(in_order)))
+        .withColumn("new_arrears", falls_behind)
     )
     events.append(changes.where("is_new").drop("is_new"), {"batch": number})
 
 
-def add_weekly_volume(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    """Add the transactions seen for the first time to the totals of their own week and operation."""
+def _add_volume(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    """The calendar and the code list bound the totals, so they are simply rewritten."""
     seen, totals = warehouse.table(f"{WEEKLY_VOLUME}_seen"), warehouse.table(WEEKLY_VOLUME)
     if has_batch(seen, number):
         return
-    first_rows = staging.transactions(_first_sightings(batch, seen)).selectExpr(
-        "transaction_id AS trans_id",
-        "trunc(transaction_date, 'week') AS week_start",
-        "transaction_operation",
-        "transaction_amount AS amount",
-    )
-    with seen.appending(first_rows, {"batch": number}) as fresh:
-        if not has_batch(totals, number):
-            weeks = fresh.where("week_start IS NOT NULL").select(
-                "week_start", "transaction_operation", *named(transactions="1L", total_amount=cents("amount"), largest_amount="amount")
-            )
-            # The calendar and the code list bound the totals, so they are simply rewritten.
-            totals.replace(
-                (weeks.union(totals.read()) if totals.exists else weeks)
-                .groupBy("week_start", "transaction_operation")
-                .agg(
-                    *named(
-                        transactions="sum(transactions)",
-                        total_amount="coalesce(sum(total_amount), 0)",
-                        largest_amount="max(largest_amount)",
-                    )
-                ),
-                {"batch": number},
-            )
-
-
-def raise_pass_through_alerts(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    """Append the alerts that the batch completes, whichever side of them it brings."""
+    fresh = _first_sightings(batch, seen)
+    if not has_batch(totals, number):
+        measures = {"transactions": F.lit(1), "cents": to_cents("amount"), "largest_amount": "amount"}
+        parts = fresh.rows.where("week_start IS NOT NULL").select(*_WEEK, *aliased(measures))
+        if totals.exists:
+            parts = parts.union(totals.read().select(parts.columns))
+        summed = parts.groupBy(_WEEK).agg(
+            *sums("transactions", "cents"),
+            from_cents(F.zeroifnull(F.sum("cents"))).alias("total_amount"),
+            F.max("largest_amount").alias("largest_amount"),
+        )
+        totals.replace(summed, {"batch": number})
+    fresh.publish({"batch": number})
+
+
+def _raise_alerts(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     seen, alerts = warehouse.table(f"{ALERTS}_seen"), warehouse.table(ALERTS)
     if has_batch(seen, number):
         return
-    # Every id is remembered, but only large transfers with their details.
-    watched = f"(is_collection OR is_remittance) AND amount >= {LARGE_TRANSFER}"
-    details = ("account_id", "transaction_date", "amount", "exact_amount", "is_collection")
-    first_rows = described_transactions(_first_sightings(batch, seen)).selectExpr(
-        "trans_id", *(f"if({watched}, {column}, NULL) AS {column}" for column in details)
-    )
-    with seen.appending(first_rows, {"batch": number}) as written:
-        if not has_batch(alerts, number):
-            fresh = written.dropna()
-            earlier = seen.read(matching=fresh.select("account_id", "exact_amount"))
-            completed = pass_throughs(fresh, fresh.union(earlier)).union(pass_throughs(earlier, fresh))
-            alerts.append(completed, {"batch": number})
+    fresh = _first_sightings(batch, seen)
+    if not has_batch(alerts, number):
+        new, earlier = (rows.dropna().withColumn("cents", to_cents("amount")) for rows in (fresh.rows, seen.read()))
+        alerts.append(_pass_throughs(new, new.union(earlier)).union(_pass_throughs(earlier, new)), {"batch": number})
+    fresh.publish({"batch": number})
 
 
-def pass_throughs(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
+def _pass_throughs(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
     """Collections of one frame that a remittance of the other sends on in the same amount within days.
 
     The day is part of the join key, so every pair that is formed is an alert.
     """
     collections = (
         incoming.where("is_collection")
-        .selectExpr("*", f"explode(sequence(0, {PASS_THROUGH_DAYS})) AS days_held")
-        .selectExpr("*", "date_add(transaction_date, days_held) AS out_date")
+        .withColumn("days_held", F.explode(F.sequence(F.lit(0), F.lit(PASS_THROUGH_DAYS))))
+        .withColumn("out_date", F.date_add("transaction_date", "days_held"))
     )
     remittances = outgoing.where("NOT is_collection").selectExpr(
-        "trans_id AS out_trans_id", "account_id", "exact_amount", "transaction_date AS out_date"
+        "trans_id AS out_trans_id", "account_id", "cents", "transaction_date AS out_date"
     )
-    return collections.join(remittances, ["account_id", "exact_amount", "out_date"]).selectExpr(
+    return collections.join(remittances, ["account_id", "cents", "out_date"]).selectExpr(
         "trans_id AS in_trans_id", "out_trans_id", "account_id", "amount", "transaction_date AS in_date", "days_held"
     )
 
 
-def _first_sightings(batch: DataFrame, seen: Table) -> DataFrame:
-    first_rows = first_per_key(batch, ["trans_id"], LOAD_ORDER)
-    if not seen.exists:
-        return first_rows
-    return first_rows.join(seen.read(matching=batch.select("trans_id")), "trans_id", "left_anti")
+def _first_sightings(batch: DataFrame, seen: Table) -> Draft:
+    """The first row of each transaction that is not yet in the memory, drafted for it."""
+    first_rows = first_per_key(batch, ["trans_id"], LOAD_ORDER).drop(*LOAD_ORDER)
+    known = seen.create(schema_of(first_rows)).read(matching=batch.select("trans_id"))
+    return seen.draft_append(first_rows.join(known, "trans_id", "left_anti"))
