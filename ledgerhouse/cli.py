@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from fractions import Fraction
 
@@ -18,18 +18,20 @@ from ledgerhouse.plans.daily import Status, adopt_exports, run_daily, skip_run
 from ledgerhouse.plans.lease import STALE_AFTER
 from ledgerhouse.session import build_session
 from ledgerhouse.sources.warehouse import Warehouse
+from ledgerhouse.streaming.catalog import STREAMS, start_stream
 
 EXIT_CODES = {Status.PUBLISHED: 0, Status.FAILED: 3, Status.BLOCKED: 4}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerhouse").setLevel(logging.INFO)
     return arguments.command(arguments) or 0
 
 
-def _run(arguments: argparse.Namespace) -> int:
+def _run(arguments: Namespace) -> int:
     """Load one date's files and update all models. Exits with 3 if the run failed and 4 if it is blocked."""
     outcome = run_daily(
         build_session(),
@@ -46,32 +48,47 @@ def _run(arguments: argparse.Namespace) -> int:
     return EXIT_CODES[outcome.status]
 
 
-def _adopt(arguments: argparse.Namespace) -> None:
+def _adopt(arguments: Namespace) -> None:
     """Start a warehouse from Parquet exports of earlier loads."""
-    adopt_exports(Warehouse(build_session(), arguments.warehouse), arguments.exports)
+    adopt_exports(_warehouse(arguments), arguments.exports)
 
 
-def _skip(arguments: argparse.Namespace) -> None:
+def _skip(arguments: Namespace) -> None:
     """Give up on an unfinished run, so that later ones can go ahead."""
-    skip_run(Warehouse(build_session(), arguments.warehouse), arguments.date)
+    skip_run(_warehouse(arguments), arguments.date)
 
 
-def _sql(arguments: argparse.Namespace) -> None:
+def _stream(arguments: Namespace) -> None:
+    """Keep a table current with the files that appear in a folder."""
+    start_stream(arguments.name, arguments.folder, _warehouse(arguments), arguments.every).awaitTermination()
+
+
+def _sql(arguments: Namespace) -> None:
     """Query the tables and staging views of a warehouse in Spark SQL."""
-    warehouse = Warehouse(build_session(), arguments.warehouse)
-    for name in warehouse.table_names():
+    warehouse = _warehouse(arguments)
+    tables = warehouse.table_names()
+    for name in tables:
         warehouse.read(name).createOrReplaceTempView(name)
-    for name in VIEWS:
-        provide_view(warehouse.raw(), name)
+    for name, (raw_table, _) in VIEWS.items():
+        if raw_table in tables:
+            provide_view(warehouse.raw(), name)
     _deliver(warehouse.spark.sql(arguments.query), arguments.out)
 
 
-def _job(arguments: argparse.Namespace) -> None:
+def _superseded(arguments: Namespace) -> None:
+    """List the folders that no recent table version reads, for a retention job to remove."""
+    warehouse = _warehouse(arguments)
+    for name in warehouse.table_names():
+        for folder in warehouse.table(name).superseded_folders(arguments.keep):
+            print(folder)
+
+
+def _job(arguments: Namespace) -> None:
     """Run one job on a data folder or a warehouse."""
     _deliver(registry.all_jobs()[arguments.name](build_session(), arguments.data), arguments.out)
 
 
-def _jobs(arguments: argparse.Namespace) -> None:
+def _jobs(arguments: Namespace) -> None:
     """List the jobs and what each is for."""
     for package in registry.PACKAGES:
         print(package)
@@ -79,6 +96,10 @@ def _jobs(arguments: argparse.Namespace) -> None:
             print(f"  {name}: {inspect.getdoc(job)}")
 
 
+def _warehouse(arguments: Namespace) -> Warehouse:
+    return Warehouse(build_session(), arguments.warehouse)
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         rows.write.parquet(folder)
@@ -86,25 +107,42 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
         rows.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerhouse", description=__doc__)
-    subparsers = parser.add_subparsers(required=True)
-    commands = {}
-    for command in (_run, _adopt, _skip, _sql, _job, _jobs):
-        commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
-        commands[command].set_defaults(command=command)
-
-    for command in (_run, _adopt, _skip, _sql):
-        commands[command].add_argument("--warehouse", required=True, help="folder of the stored tables")
-    for command in (_run, _skip):
-        commands[command].add_argument("--date", required=True, type=date.fromisoformat, help="run date, YYYY-MM-DD")
-    for command in (_sql, _job):
-        commands[command].add_argument("--out", help="new folder for the result as Parquet; without it, show some rows")
-    commands[_run].add_argument("--landing", required=True, help="folder of the landed files")
-    commands[_run].add_argument("--budget", type=Fraction, default=MALFORMED_BUDGET, help="malformed share allowed per file")
-    commands[_run].add_argument("--take-over", action="store_true", help="replace a run that died holding the warehouse")
-    commands[_adopt].add_argument("--exports", required=True, help="folder with one <table>.parquet per raw table")
-    commands[_sql].add_argument("query")
-    commands[_job].add_argument("name", choices=registry.all_jobs(), metavar="name")
-    commands[_job].add_argument("--data", required=True, help="folder of Parquet exports, or a warehouse")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ledgerhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    warehouse, dated, output = (ArgumentParser(add_help=False) for _ in range(3))
+    warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    dated.add_argument("--date", required=True, type=date.fromisoformat, help="run date, YYYY-MM-DD")
+    output.add_argument("--out", help="new folder for the result as Parquet; without it, show some rows")
+
+    def add(name: str, command: Callable[[Namespace], int | None], *shared: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    run = add("run", _run, warehouse, dated)
+    run.add_argument("--landing", required=True, help="folder of the landed files")
+    run.add_argument("--budget", type=Fraction, default=MALFORMED_BUDGET, help="malformed share allowed per file")
+    run.add_argument("--take-over", action="store_true", help="replace a run that died holding the warehouse")
+
+    adopt = add("adopt", _adopt, warehouse)
+    adopt.add_argument("--exports", required=True, help="folder with one <table>.parquet per raw table")
+
+    add("skip", _skip, warehouse, dated)
+
+    stream = add("stream", _stream, warehouse)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--folder", required=True, help="landing folder for live_transactions, else a Parquet feed")
+    stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; without it, catch up and end")
+
+    add("sql", _sql, warehouse, output).add_argument("query")
+
+    superseded = add("superseded", _superseded, warehouse)
+    superseded.add_argument("--keep", type=int, default=2, help="versions of each table that must stay readable")
+
+    job = add("job", _job, output)
+    job.add_argument("name", choices=registry.all_jobs(), metavar="name")
+    job.add_argument("--data", required=True, help="folder of Parquet exports, or a warehouse")
+
+    add("jobs", _jobs)
     return parser

@@ -16,7 +16,7 @@ LAST_DAY = date(CENTURY * 100 + 99, 12, 31)
 _WITH_TIME = r"^[0-9]{6} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 _MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
-_YEAR = "([0-9]{2}|[0-9]{4})"
+_YEAR = "((?:19|20)?[0-9]{2})"
 _MONTH = "([0-9]{1,2}|[A-Z]{3})"
 _CLOCK = r"(?:[ T]+(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?Z?)?"
 

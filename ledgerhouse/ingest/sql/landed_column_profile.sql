@@ -17,6 +17,7 @@ SELECT
 FROM listed
 LEFT JOIN expected USING (file_id, column_name)
 LEFT JOIN sound USING (file_id)
+WHERE column_name IS NOT NULL
 GROUP BY ALL
 UNION ALL
 SELECT file_id, column_name, 'missing', NULL, NULL, NULL, NULL

@@ -53,7 +53,7 @@ def stop_after(table: str) -> Callable[[str], None]:
 
 
 class RunLog:
-    """Which run dates were requested, and which of them were published or skipped."""
+    """Which run dates were requested, and which of them were started, published or skipped."""
 
     def __init__(self, warehouse: Warehouse):
         self._folder = warehouse.location / "runs"
@@ -99,12 +99,13 @@ def run_daily(
         runs = RunLog(warehouse)
         if run_date in runs.dates("published"):
             return Outcome(Status.PUBLISHED, "The run was already published")
-        if later := [day for day in runs.dates("published") if day > run_date]:
+        if later := [day for day in runs.dates("started") if day > run_date]:
             raise ValueError(f"The warehouse is at {max(later)} and cannot take a run of {run_date}")
         runs.record(run_date, "requested")
         if earlier := [day for day in runs.unfinished() if day < run_date]:
             return Outcome(Status.BLOCKED, f"The run of {min(earlier)} is unfinished")
 
+        runs.record(run_date, "started")
         warehouse.create_raw_tables()
         files = load_files(warehouse, list_files(spark, landing_dir, run_date), budget, step)
         if lacking := set(BY_NAME) - {result.file.source.name for result in files if result.accepted}:

@@ -12,6 +12,7 @@ The number after the source name is the file's id. It is optional, and 0 if left
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -122,7 +123,10 @@ def list_files(spark: SparkSession, landing_dir: str, load_date: date | None = N
         for day in days
         for name in (landing / day).names()
     )
-    return [file for file in candidates if file and file.location.exists()]
+    files = [file for file in candidates if file and file.location.exists()]
+    if repeated := [label for label, forms in Counter(file.label for file in files).items() if forms > 1]:
+        raise ValueError(f"Landed more than once, in different forms: {repeated}")
+    return files
 
 
 class Inbox:

@@ -68,9 +68,10 @@ class Table:
     write raises ``FileExistsError`` and changes nothing.
     """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, max_pending_upserts: int = MAX_PENDING_UPSERTS):
         self.spark = location.spark
         self.location = location
+        self.max_pending_upserts = max_pending_upserts
         self.manifest = next(iter(self._last_manifests(1)), Manifest())
 
     @property
@@ -123,6 +124,7 @@ class Table:
 
     def attach(self, paths: Sequence[str], notes: Notes = None) -> Table:
         """Add Parquet files or folders that are already written, without copying them."""
+        self._settle_upserts()
         added = [Location(self.spark, path).absolute() for path in paths]
         return self._publish(notes, folders=[*self.manifest.folders, *added])
 
@@ -139,6 +141,7 @@ class Table:
 
     def draft_append(self, rows: DataFrame) -> Draft:
         """Write an ``append`` without publishing it yet."""
+        self._settle_upserts()
         folder, schema = self._write(rows, self.manifest.by_year_of), schema_of(rows)
         changes = {"schema": self.manifest.schema or schema, "folders": [*self.manifest.folders, folder]}
         return Draft(read_folders(self.spark, [folder], schema).drop(_YEAR), partial(self._publish, **changes))
@@ -148,7 +151,7 @@ class Table:
         if not self.is_written:
             return self.draft_append(rows)
         pending = len(self.manifest.upserts)
-        if pending >= MAX_PENDING_UPSERTS or (pending and self.manifest.key != list(key)):
+        if pending >= self.max_pending_upserts or (pending and self.manifest.key != list(key)):
             self.compact()
         change = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
@@ -172,6 +175,11 @@ class Table:
         superseded = (name for name in self.location.names() if name.startswith(past) and name not in in_use)
         return [(self.location / name).path for name in superseded]
 
+    def _settle_upserts(self) -> None:
+        """Pending upserts would hide rows that are added after them."""
+        if self.manifest.upserts:
+            self.compact()
+
     def _last_manifests(self, count: int) -> list[Manifest]:
         folder = self.location / _MANIFESTS
         return [Manifest(**json.loads((folder / name).read_text())) for name in folder.names()[-count:]]

@@ -5,8 +5,6 @@ A row counts only if it is newer than the stored one, so applying a batch again
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,10 +13,11 @@ from ledgerhouse.operators.latest import newer_than
 from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.tables import schema_of
-from ledgerhouse.sources.warehouse import Warehouse
+from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from ledgerhouse.streaming.feed import into_warehouse
 
 LIVE_FACT = "live_fact_transaction"
+LIVE_OWNERS = "live_owners"
 LIVE_BALANCES = "live_daily_closing_balance"
 LIVE_POSTINGS = "live_postings"
 
@@ -27,10 +26,17 @@ _DAY = ["account_id", "transaction_date"]
 _VALUES = ["transaction_type", "transaction_amount", "account_balance_after_transaction"]
 
 
-def transaction_fact(feed: DataFrame, warehouse: Warehouse, owners: DataFrame) -> DataStreamWriter:
-    """Keep ``LIVE_FACT`` current. ``owners`` are static ``ownerships``."""
-    decoded = staging.decode(feed, "stg_transactions", *LOAD_ORDER)
-    return into_warehouse(decoded, partial(_update_fact, owners=owners), warehouse, LIVE_FACT)
+def fix_owners(warehouse: Warehouse, raw: RawTables) -> None:
+    """Store the owners that ``transaction_fact`` uses, unless they are stored. They outlast its restarts."""
+    table = warehouse.table(LIVE_OWNERS)
+    if not table.exists:
+        table.replace(marts.ownerships(staging.staged(raw, "stg_dispositions"), raw.current("src_clients")))
+
+
+def transaction_fact(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep ``LIVE_FACT`` current, with the owners that the warehouse knew when the stream first started."""
+    fix_owners(warehouse, warehouse.raw())
+    return into_warehouse(staging.decode(feed, "stg_transactions", *LOAD_ORDER), _update_fact, warehouse, LIVE_FACT)
 
 
 def daily_balances(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -39,8 +45,9 @@ def daily_balances(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return into_warehouse(decoded, _update_balances, warehouse, LIVE_BALANCES)
 
 
-def _update_fact(warehouse: Warehouse, batch: DataFrame, number: int, *, owners: DataFrame) -> None:
+def _update_fact(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Replace all fact rows of each transaction that the batch adds or corrects."""
+    owners = warehouse.read(LIVE_OWNERS)
     fact = warehouse.table(LIVE_FACT).create(schema_of(marts.with_owners(batch, owners)))
     fresh = newer_than(batch, fact.read(matching=batch.select(_ID)), _ID, LOAD_ORDER)
     fact.upsert(marts.with_owners(fresh, owners), [_ID])

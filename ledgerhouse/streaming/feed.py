@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.tables import Table
@@ -43,11 +43,6 @@ def into_warehouse(stream: DataFrame, sink: Sink, warehouse: Warehouse, name: st
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoints/{name}")
 
 
-def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
-    """Start a query that stops once it has caught up, unless ``every`` gives an interval such as ``5 minutes``."""
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
 def has_batch(table: Table, number: int) -> bool:
     """Whether a table already holds a batch, which Spark offers again if it stopped before noting its end."""
     return table.notes.get("batch", -1) >= number

@@ -1,4 +1,4 @@
-"""Jobs that backfill a stream's tables from a data folder and return what the stream leaves.
+"""Jobs that backfill a stream's table from a data folder and return it.
 
 Each works as it would in service: the stream catches up with the earlier deliveries and stops, the newest
 one arrives, and the stream resumes from its checkpoint. Rows are delivered as they are.
@@ -6,22 +6,16 @@ one arrives, and the stream resumes from its checkpoint. Rows are delivered as t
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhouse.functions.dates import FIRST_DAY
-from ledgerhouse.models.marts import ownerships
-from ledgerhouse.models.staging import staged
 from ledgerhouse.sources.landing import Inbox
 from ledgerhouse.sources.schemas import LOAD_ORDER
-from ledgerhouse.sources.scratch import materialize, scratch_folder
+from ledgerhouse.sources.scratch import scratch_folder
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from ledgerhouse.streaming import facts, landed, monitors
-from ledgerhouse.streaming.feed import read_feed, start
+from ledgerhouse.streaming.catalog import start_stream
 
 
 def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,45 +24,41 @@ def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     days = inbox.load_dates()
     for delivery in (days[:-1], days[-1:]):
         inbox.land(landing_dir, [landed.SOURCE.name], delivery)
-        start(landed.current_transactions(landing_dir, warehouse)).awaitTermination()
+        start_stream(landed.LIVE_TRANSACTIONS, landing_dir, warehouse).awaitTermination()
     return warehouse.read(landed.LIVE_TRANSACTIONS).drop("line_no")
 
 
 def stream_fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the transaction fact current as transactions and their corrections arrive."""
-    raw = RawTables.open(spark, data_dir)
-    owners = materialize(ownerships(staged(raw, "stg_dispositions"), staged(raw, "stg_clients")))
-    follow = partial(facts.transaction_fact, owners=owners)
-    return _backfill(spark, data_dir, "src_transactions", follow).read(facts.LIVE_FACT).drop(*LOAD_ORDER)
+    warehouse = Warehouse(spark)
+    facts.fix_owners(warehouse, RawTables.open(spark, data_dir))
+    return _backfill(warehouse, facts.LIVE_FACT, data_dir, "src_transactions").drop(*LOAD_ORDER)
 
 
 def stream_daily_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily balances and totals current from a feed with repeats, late rows and corrections."""
-    return _backfill(spark, data_dir, "src_transactions", facts.daily_balances).read(facts.LIVE_BALANCES)
+    return _backfill(Warehouse(spark), facts.LIVE_BALANCES, data_dir, "src_transactions")
 
 
 def stream_loan_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a loan's repayment status changes, marking new arrears."""
-    return _backfill(spark, data_dir, "src_loans", monitors.loan_status_changes).read(monitors.LOAN_EVENTS)
+    return _backfill(Warehouse(spark), monitors.LOAN_EVENTS, data_dir, "src_loans")
 
 
 def stream_weekly_operation_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor weekly volume per operation, counting redelivered transactions once."""
-    warehouse = _backfill(spark, data_dir, "src_transactions", monitors.weekly_volume)
-    return warehouse.read(monitors.WEEKLY_VOLUME).drop("cents")
+    return _backfill(Warehouse(spark), monitors.WEEKLY_VOLUME, data_dir, "src_transactions").drop("cents")
 
 
 def stream_pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a large incoming transfer leaves the account again within three days."""
-    return _backfill(spark, data_dir, "src_transactions", monitors.pass_through_alerts).read(monitors.ALERTS)
+    return _backfill(Warehouse(spark), monitors.ALERTS, data_dir, "src_transactions")
 
 
-def _backfill(
-    spark: SparkSession, data_dir: str, table: str, follow: Callable[[DataFrame, Warehouse], DataStreamWriter]
-) -> Warehouse:
-    raw, feed_dir, warehouse = RawTables.open(spark, data_dir), scratch_folder(spark, "feed"), Warehouse(spark)
+def _backfill(warehouse: Warehouse, name: str, data_dir: str, table: str) -> DataFrame:
+    raw, feed_dir = RawTables.open(warehouse.spark, data_dir), scratch_folder(warehouse.spark, "feed")
     is_newest = F.col("load_date") == max(raw.load_dates(table), default=FIRST_DAY)
     for delivery, belongs in (("earlier", ~is_newest), ("newest", is_newest)):
         raw.loads(table).where(belongs).write.parquet(f"{feed_dir}/{delivery}")
-        start(follow(read_feed(spark, feed_dir, table), warehouse)).awaitTermination()
-    return warehouse
+        start_stream(name, feed_dir, warehouse).awaitTermination()
+    return warehouse.read(name)

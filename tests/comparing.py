@@ -1,33 +1,43 @@
-"""Comparing results with the plain SQL statements."""
+"""Comparing results with one another and with the plain SQL statements."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import product
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from ledgerhouse.plain_sql import statement
 from ledgerhouse.sources.schemas import BY_TABLE
 
 TABLES = (*BY_TABLE, "landed_files", "landed_lines")
+SMALL_DATA = ("sample", "awkward", "empty")
+
+
+def of_jobs(*jobs: str, on: Iterable[str] = SMALL_DATA) -> pytest.MarkDecorator:
+    """Run a test for each job and data set, so that it can ask for the ``result`` and ``duck`` fixtures."""
+    return pytest.mark.parametrize(("job", "data"), list(product(jobs, on)))
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for table in TABLES:
         connection.execute(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")
     return connection
 
 
-def expected(name: str, data_dir: str) -> pa.Table:
-    with connect(data_dir) as connection:
-        return connection.sql(statement(name)).to_arrow_table()
+def expected(connection: duckdb.DuckDBPyConnection, name: str, query: str = "FROM plain") -> pa.Table:
+    """The result of a plain statement, or of a query that reads it as ``plain``."""
+    return connection.sql(f"WITH plain AS ({statement(name)}) {query}").to_arrow_table()
 
 
 def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in ascending order, with nulls last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
 
     def order(row: tuple) -> list[tuple]:
