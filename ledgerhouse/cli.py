@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from ledgerhouse import registry
 from ledgerhouse.ingest.loader import MALFORMED_BUDGET
-from ledgerhouse.models.staging import VIEWS, provide_view
+from ledgerhouse.ingest.replacing import reduce_raw_tables
+from ledgerhouse.models.staging import provide_warehouse
 from ledgerhouse.plans.daily import Status, adopt_exports, run_daily, skip_run
 from ledgerhouse.plans.lease import STALE_AFTER
 from ledgerhouse.session import build_session
@@ -58,6 +59,12 @@ def _skip(arguments: Namespace) -> None:
     skip_run(_warehouse(arguments), arguments.date)
 
 
+def _reduce(arguments: Namespace) -> None:
+    """Store the last row of each id, which spares every job a shuffle until the next load."""
+    warehouse = _warehouse(arguments)
+    reduce_raw_tables(warehouse.raw(), warehouse)
+
+
 def _stream(arguments: Namespace) -> None:
     """Keep a table current with the files that appear in a folder."""
     start_stream(arguments.name, arguments.folder, _warehouse(arguments), arguments.every).awaitTermination()
@@ -66,12 +73,7 @@ def _stream(arguments: Namespace) -> None:
 def _sql(arguments: Namespace) -> None:
     """Query the tables and staging views of a warehouse in Spark SQL."""
     warehouse = _warehouse(arguments)
-    tables = warehouse.table_names()
-    for name in tables:
-        warehouse.read(name).createOrReplaceTempView(name)
-    for name, (raw_table, _) in VIEWS.items():
-        if raw_table in tables:
-            provide_view(warehouse.raw(), name)
+    provide_warehouse(warehouse)
     _deliver(warehouse.spark.sql(arguments.query), arguments.out)
 
 
@@ -129,6 +131,7 @@ def _parser() -> ArgumentParser:
     adopt.add_argument("--exports", required=True, help="folder with one <table>.parquet per raw table")
 
     add("skip", _skip, warehouse, dated)
+    add("reduce", _reduce, warehouse)
 
     stream = add("stream", _stream, warehouse)
     stream.add_argument("name", choices=STREAMS)

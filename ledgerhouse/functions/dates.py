@@ -51,7 +51,9 @@ def legacy_date(column: ColumnOrName, century: int = CENTURY, strict: bool = Fal
     Any other text, and a day or time that does not exist, gives null, or fails the job if ``strict``.
     """
     text = as_column(column)
-    day = F.when((F.octet_length(text) == 6) | text.rlike(_WITH_TIME), date_from_parts(*leading_parts(text, century)))
+    # The condition goes inside: Spark would not share the digits between their uses in a conditional branch.
+    well_formed = F.when((F.octet_length(text) == 6) | text.rlike(_WITH_TIME), text)
+    day = date_from_parts(*leading_parts(well_formed, century))
     if strict:
         return F.coalesce(day, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Invalid date: "), text))))
     return day

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhouse.concurrency import JobPool
 from ledgerhouse.ingest.loader import QUARANTINE, accepted_rows, check_files, load_files, load_report, quarantine
 from ledgerhouse.ingest.profile import profile_columns
-from ledgerhouse.ingest.replacing import reduce_raw_tables, reduced_name, upsert_newer
+from ledgerhouse.ingest.replacing import reduce_raw_tables, upsert_newer
 from ledgerhouse.operators.compare import label_changes
 from ledgerhouse.sources.landing import Inbox, LandedFile
 from ledgerhouse.sources.schemas import BY_NAME
 from ledgerhouse.sources.scratch import scratch_folder
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
+MERGED_ORDERS = "merged_permanent_orders"
+
 
 def ingest_all_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the files of all eight sources under the budget, and report each file's counts and verdict."""
@@ -50,13 +52,13 @@ def raw_replace_by_key(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Reduce all raw tables to the last row of each id, and return the reduced transactions."""
     warehouse = Warehouse(spark, warehouse_dir)
     reduce_raw_tables(RawTables.open(spark, data_dir), warehouse)
-    return warehouse.read(reduced_name("src_transactions"))
+    return warehouse.read(BY_NAME["trans"].reduced_table)
 
 
 def permanent_orders_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the accepted standing-order files into the stored orders, and say what became of each order."""
     source, warehouse = BY_NAME["order"], Warehouse(spark, warehouse_dir)
-    orders = warehouse.table(reduced_name(source.table))
+    orders = warehouse.table(MERGED_ORDERS)
     with JobPool(spark) as pool:
         checked = pool.submit(lambda: check_files(warehouse, _land(spark, data_dir, [source.name])))
         if not orders.exists:

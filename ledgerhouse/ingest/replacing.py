@@ -6,26 +6,29 @@ from pyspark.sql import DataFrame
 
 from ledgerhouse.concurrency import side_by_side
 from ledgerhouse.operators.latest import newer_than
-from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER, Source
+from ledgerhouse.sources.schemas import LOAD_ORDER, SOURCES, Source
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 
-def reduced_name(table: str) -> str:
-    """What the reduced copy of a raw table is called."""
-    return table.replace("src_", "current_", 1)
+def reduce_raw_tables(raw: RawTables, warehouse: Warehouse) -> None:
+    """Write the last row of each id of all raw tables. The loads stay as they are: histories need them.
 
+    If the raw tables are the warehouse's own, its jobs read these copies until the next load.
+    """
 
-def reduce_raw_tables(raw: RawTables, warehouse: Warehouse) -> None:
-    """Write the last row of each id of all raw tables. The loads stay as they are: histories need them."""
+    def write(source: Source) -> None:
+        notes = {"reduces": raw.version(source.table)}
+        warehouse.table(source.reduced_table).replace(raw.current(source.table), notes)
+
+    side_by_side(warehouse.spark, write, SOURCES)
 
-    def write(name: str) -> None:
-        warehouse.table(reduced_name(name)).replace(raw.current(name))
 
-    side_by_side(warehouse.spark, write, BY_TABLE)
+def newer_than_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    """The last row of each id, unless the table has one that was loaded as late or later."""
+    return newer_than(rows, table.read(matching=rows.select(key).distinct()), key, LOAD_ORDER)
 
 
 def upsert_newer(table: Table, rows: DataFrame, source: Source) -> None:
     """Merge raw rows into a table by id. Repeats and rows that arrive out of order change nothing."""
-    stored = table.create(source.schema).read(matching=rows.select(source.key))
-    table.upsert(newer_than(rows, stored, source.key, LOAD_ORDER), [source.key])
+    table.upsert(newer_than_stored(rows, table.create(source.schema), source.key), [source.key])

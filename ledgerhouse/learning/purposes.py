@@ -53,11 +53,12 @@ def suggest_purposes(transactions: DataFrame, test_from: date = date(1998, 1, 1)
     )
     same_kind = Window.partitionBy(_KIND)
     kinds = {f"kind_{code}": F.sum(f"shape_{code}").over(same_kind) for code in PURPOSES}
+    # Size bands are logarithmic, so there are fewer than 35,000 shapes whatever the amounts.
     shapes = _count_labels(remittances, _SHAPE, "shape").withColumns(kinds)
     training = remittances.where("split = 'train'")
     # A partner's evidence is counted in payers, so that one busy payer does not speak for all the others.
     partners = _count_labels(training.select(*_ROUTE, "split", "actual").distinct(), ["partner"], "partner")
-    counted = lookup(remittances.join(shapes, _SHAPE), partners, "partner")
+    counted = lookup(remittances.join(F.broadcast(shapes), _SHAPE), partners, "partner")
     counted = lookup(counted, _count_labels(training, _ROUTE, "route"), _ROUTE)
     best = counted.withColumn("best", _most_likely())
     return best.select("trans_id", "split", "actual", "best.predicted", "best.confidence")

@@ -15,6 +15,7 @@ from ledgerhouse.models.ledger import postings, primary_owners
 from ledgerhouse.models.marts import owner_dispositions
 from ledgerhouse.operators.history import close_versions, openings, versions, versions_of_full_extracts
 from ledgerhouse.operators.joins import join_as_of, lookup
+from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import RawTables
 
 ORDER_TERMS = ("account_id", "bank_to", "account_to", "amount", "k_symbol")
@@ -104,7 +105,7 @@ def loan_district_at_grant(loans: DataFrame, homes: DataFrame) -> DataFrame:
 
 def transaction_district_as_of(transactions: DataFrame, homes: DataFrame) -> DataFrame:
     """Each transaction with its owner's home on that day and today. ``homes`` are ``residences``."""
-    return join_as_of(postings(transactions), homes, "account_id", "transaction_date").selectExpr(
+    return join_as_of(postings(transactions), materialize(homes), "account_id", "transaction_date").selectExpr(
         "trans_id",
         "transaction_date",
         "primary_client_id",

@@ -18,8 +18,6 @@ from ledgerhouse.functions.money import to_cents
 from ledgerhouse.models.marts import owner_dispositions
 from ledgerhouse.models.staging import staged
 from ledgerhouse.operators.joins import lookup
-from ledgerhouse.operators.latest import latest_per_key
-from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.warehouse import RawTables
 
 
@@ -37,7 +35,7 @@ class Ledger:
     @cached_property
     def transactions(self) -> DataFrame:
         """Raw columns ``with_traits`` and ``with_measures``. Traits come first, so no codes are shuffled."""
-        return with_measures(latest_per_key(with_traits(self.raw.loads("src_transactions")), ["trans_id"], LOAD_ORDER))
+        return with_measures(self.raw.current("src_transactions", with_traits))
 
     @cached_property
     def loans(self) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgerhouse.functions.money import exact_sum, round_sum
 from ledgerhouse.models.staging import MUNICIPALITY_CLASSES
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.reshape import wide_to_long
+from ledgerhouse.sources.scratch import materialize
 
 # The source records no expiry, so every card is open-ended.
 NO_EXPIRY = date(9999, 12, 31)
@@ -90,8 +91,12 @@ def with_owners(transactions: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def fact_transaction(transactions: DataFrame, dispositions: DataFrame, clients: DataFrame) -> DataFrame:
-    """Owners and their districts are resolved first, so the transactions pass through one join only."""
-    return with_owners(transactions, ownerships(dispositions, clients))
+    """Every transaction with its owners, in one join.
+
+    Owners and their districts are resolved and written first. Spark then knows their size before it plans
+    the join, and spares the transactions a shuffle whenever the owners fit a broadcast.
+    """
+    return with_owners(transactions, materialize(ownerships(dispositions, clients)))
 
 
 def daily_balances(transactions: DataFrame) -> DataFrame:

@@ -17,9 +17,8 @@ from ledgerhouse.functions.codes import (
 )
 from ledgerhouse.functions.columns import ColumnOrName, aliased, built_once
 from ledgerhouse.functions.dates import legacy_date
-from ledgerhouse.operators.latest import latest_per_key
 from ledgerhouse.sources.schemas import LOAD_ORDER
-from ledgerhouse.sources.warehouse import RawTables
+from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 # The size classes of municipalities: reporting name and raw column.
 MUNICIPALITY_CLASSES = {
@@ -137,7 +136,7 @@ def staged(raw: RawTables, name: str) -> DataFrame:
     table, _ = VIEWS[name]
     if table != "src_transactions":
         return decode(raw.current(table), name)
-    return latest_per_key(decode(raw.loads(table), name, *LOAD_ORDER), ["transaction_id"], LOAD_ORDER).drop(*LOAD_ORDER)
+    return raw.current(table, lambda rows: decode(rows, name, *LOAD_ORDER)).drop(*LOAD_ORDER)
 
 
 def provide_view(raw: RawTables, name: str) -> DataFrame:
@@ -147,6 +146,16 @@ def provide_view(raw: RawTables, name: str) -> DataFrame:
     return view
 
 
+def provide_warehouse(warehouse: Warehouse) -> None:
+    """Make all tables of a warehouse, as they are now, and their staging views available to SQL in this session."""
+    tables, raw = warehouse.table_names(), warehouse.raw()
+    for name in tables:
+        warehouse.read(name).createOrReplaceTempView(name)
+    for name, (table, _) in VIEWS.items():
+        if table in tables:
+            provide_view(raw, name)
+
+
 @built_once
 def _columns(name: str) -> list[Column]:
     _, columns = VIEWS[name]

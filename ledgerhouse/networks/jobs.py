@@ -34,4 +34,5 @@ def debtor_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_posting_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the order of each day's postings from their balances."""
-    return intraday_order(Ledger.open(spark, data_dir).transactions)
+    ledger = Ledger.open(spark, data_dir)
+    return intraday_order(ledger.transactions, ledger.raw.loads("src_transactions"))

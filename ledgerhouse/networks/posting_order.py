@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerhouse.models.ledger import postings
+from ledgerhouse.models.ledger import postings, with_traits
 from ledgerhouse.operators.trails import order_trails
 
 
-def intraday_order(transactions: DataFrame) -> DataFrame:
+def intraday_order(transactions: DataFrame, loads: DataFrame | None = None) -> DataFrame:
     """Order each account-day so that every balance follows from the one before, where any order does.
 
     A posting is a step from the balance before it to the balance after it, and the day is a trail over them.
+    ``loads``, the raw rows before deduplication, are a cheaper place to find the busy days.
     """
     day = ["account_id", "transaction_date"]
     steps = postings(transactions, "amount", "balance").selectExpr(
         *day, "trans_id AS id", "balance_cents - signed_cents AS origin", "balance_cents AS destination"
     )
-    return order_trails(steps, day).selectExpr("id AS trans_id", *day, "chained", "position")
+    ordered = order_trails(steps, day, like=None if loads is None else with_traits(loads))
+    return ordered.selectExpr("id AS trans_id", *day, "chained", "position")

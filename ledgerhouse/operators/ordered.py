@@ -73,19 +73,30 @@ def running_total(
 
 
 def with_previous(
-    blocked: DataFrame, value: ColumnOrName, group: Sequence[str], order: Sequence[str], name: str
+    blocked: DataFrame,
+    value: ColumnOrName,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Add the ``value`` of the row before, null for a group's first row. ``order`` must have no ties."""
+    """Add the ``value`` of the row before, null for a group's first row. ``order`` must have no ties.
+
+    The first and last rows of a group's blocks meet in a second window. ``keep`` filters the result, and
+    spares the rows that it drops that second shuffle.
+    """
+    keep, marker = F.lit(True) if keep is None else keep, F.lit(True)
     within = Window.partitionBy(*group, BLOCK).orderBy(*order)
-    rows = blocked.withColumns(
-        {
-            name: F.lag(value).over(within),
-            "_first": F.lag(F.lit(True)).over(within).isNull(),
-            "_last": F.lead(F.lit(True)).over(within).isNull(),
-        }
+    is_first, is_end = F.col("_first"), F.col("_first") | F.col("_last")
+    across = Window.partitionBy(*group, F.when(~is_end, F.col(BLOCK))).orderBy(*order)
+    ends = {"_first": F.lag(marker).over(within).isNull(), "_last": F.lead(marker).over(within).isNull()}
+    return (
+        blocked.withColumns({name: F.lag(value).over(within), **ends})
+        .where(is_end | keep)
+        .withColumn(name, F.when(is_first, F.lag(value).over(across)).otherwise(F.col(name)))
+        .where(keep)
+        .drop(BLOCK, *ends)
     )
-    ends = rows.where("_first OR _last").withColumn(name, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
-    return rows.where("NOT _first").union(ends.where("_first")).drop(BLOCK, "_first", "_last")
 
 
 def exact_percentiles(rows: DataFrame, value: str, group: Sequence[str], percents: Sequence[int]) -> DataFrame:

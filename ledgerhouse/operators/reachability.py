@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.tasks import ship_with_tasks
 from ledgerhouse.sources.scratch import materialize
 
@@ -20,8 +18,8 @@ ship_with_tasks(__name__)
 
 # How many dated hops a task holds in memory, on average.
 HOPS_PER_TASK = 2_000_000
-# How many hops are followed by joins alone, which settle the many short chains before any task searches.
-JOINED_HOPS = 2
+
+_NEVER = 2**31 - 1
 
 
 def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HOPS_PER_TASK) -> DataFrame:
@@ -34,11 +32,8 @@ def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HO
     hop improves anything.
     """
     # A link's distinct days are bounded by the calendar.
-    days = F.sort_array(F.collect_set(F.unix_date("day")))
-    links = materialize(hops.groupBy("source", "target").agg(days.alias("days")))
+    links = hops.groupBy("source", "target").agg(F.collect_set(F.unix_date("day")).alias("days"))
     reached = _earliest(starts.select("node", F.unix_date("day").alias("day")))
-    for _ in range(JOINED_HOPS):
-        reached = _earliest(reached.union(_one_hop(links, reached)))
     while True:
         links = materialize(_open_links(links, reached))
         is_usable = F.array_max("days") >= F.col("source_day")
@@ -50,38 +45,44 @@ def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HO
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:
-    return materialize(arrivals.dropna().groupBy("node").agg(F.min("day").alias("day")))
-
-
-def _one_hop(links: DataFrame, reached: DataFrame) -> DataFrame:
-    arrival = F.array_min(F.filter("days", lambda day: day >= F.col("source_day")))
-    return links.join(reached.toDF("source", "source_day"), "source").select("target", arrival)
+    return materialize(arrivals.groupBy("node").agg(F.min("day").alias("day")))
 
 
 def _open_links(links: DataFrame, reached: DataFrame) -> DataFrame:
     """The links with the days that would improve their target, and the day on which their source is reached."""
     improving = F.filter("days", lambda day: F.isnull("target_day") | (day < F.col("target_day")))
-    links = links.join(reached.toDF("target", "target_day"), "target", "left")
-    links = links.select("source", "target", improving.alias("days")).where(F.size("days") > 0)
-    return lookup(links, reached.toDF("source", "source_day"), "source")
+    return (
+        links.join(reached.toDF("target", "target_day"), "target", "left")
+        .where("target_day IS NULL OR array_min(days) < target_day")
+        .select("source", "target", improving.alias("days"))
+        .join(reached.toDF("source", "source_day"), "source", "left")
+    )
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Dijkstra's search over one task's links, from all sources that are already reached."""
-    onward = defaultdict(list)
-    known = {}
-    for batch in batches:
-        for source, target, days, source_day in zip(*batch.to_pydict().values(), strict=True):
-            onward[source].append((target, days))
-            if source_day is not None:
-                known[source] = source_day
-    improved = {}
-    queue = sorted((day, node) for node, day in known.items())
-    while queue:
-        day, node = heapq.heappop(queue)
-        for target, days in onward.pop(node, ()):
-            index = bisect_left(days, day)
-            if index < len(days) and days[index] < improved.get(target, math.inf):
-                improved[target] = days[index]
-                heapq.heappush(queue, (days[index], target))
-    yield pa.record_batch({"node": pa.array(improved, pa.string()), "day": pa.array(improved.values(), pa.int32())})
+    """The arrivals that one task's links allow, starting from all sources that are already reached."""
+    if not (share := list(batches)):
+        return
+    links = pa.concat_batches(share)
+    nodes = pa.concat_arrays([links["source"], links["target"]]).dictionary_encode()
+    sources, targets = np.split(nodes.indices.to_numpy(), 2)
+    known = np.full(len(nodes.dictionary), _NEVER, dtype=np.int32)
+    known[sources] = links["source_day"].fill_null(_NEVER).to_numpy()
+    link_of_hop = pc.list_parent_indices(links["days"]).to_numpy()
+    arrivals = _relax(known.copy(), sources[link_of_hop], targets[link_of_hop], links["days"].flatten().to_numpy())
+    improved = arrivals < known
+    yield pa.record_batch({"node": nodes.dictionary.filter(improved), "day": arrivals[improved]})
+
+
+def _relax(arrivals: np.ndarray, sources: np.ndarray, targets: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Try the hops out of every node whose arrival has just improved, until none does."""
+    by_source = np.argsort(sources)
+    first_hop = np.searchsorted(sources[by_source], np.arange(len(arrivals) + 1))
+    frontier = np.flatnonzero(arrivals < _NEVER)
+    while frontier.size:
+        counts = first_hop[frontier + 1] - first_hop[frontier]
+        hops = by_source[np.arange(counts.sum()) + np.repeat(first_hop[frontier + 1] - counts.cumsum(), counts)]
+        hops = hops[(arrivals[sources[hops]] <= days[hops]) & (days[hops] < arrivals[targets[hops]])]
+        np.minimum.at(arrivals, targets[hops], days[hops])
+        frontier = np.unique(targets[hops])
+    return arrivals

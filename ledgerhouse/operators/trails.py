@@ -1,43 +1,53 @@
 """Ordering the steps of a group so that each starts where the one before ended: an Eulerian trail.
 
 Groups of ordinary size are walked inside a task. A group too large for that is solved by joins alone, in
-``large_trails``. Both ways are exact.
+``large_trails``. Both ways are exact, so the sample that tells the two kinds apart never affects the result.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.large_trails import order_large_trails
 from ledgerhouse.operators.tasks import ship_with_tasks
 from ledgerhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# The largest group that is gathered in one task.
-STEPS_PER_TASK = 200_000
+# About the largest group that a task holds in memory.
+STEPS_PER_TASK = 500_000
+# How many steps of such a group are sampled, which gives its size to within a few percent.
+SAMPLED_STEPS = 1_000
 
 
-def order_trails(steps: DataFrame, group: Sequence[str], steps_per_task: int = STEPS_PER_TASK) -> DataFrame:
+def order_trails(
+    steps: DataFrame, group: Sequence[str], steps_per_task: int = STEPS_PER_TASK, like: DataFrame | None = None
+) -> DataFrame:
     """Give each step its ``position`` in its group, and say whether the group is ``chained``.
 
-    A step has a bigint ``origin`` and ``destination``, and an ``id`` that is not negative and unique over all
-    groups. A group is chained if some order of its steps connects; if none does, its positions follow the ids.
+    A step has a group without nulls, a bigint ``origin`` and ``destination``, and an ``id`` that is not negative
+    and unique over all groups. A group is chained if some order of its steps connects; if none does, its
+    positions follow the ids. ``like`` is a cheaper frame to sample, whose groups are at least as large.
     """
-    steps = materialize(steps.select(*group, "id", "origin", "destination"))
-    sizes = steps.groupBy(*group).agg(F.count("*").alias("steps"), F.min("id").alias("trail"))
-    large = materialize(sizes.where(F.col("steps") > steps_per_task).drop("steps"))
+    group, fraction = list(group), min(1.0, SAMPLED_STEPS / steps_per_task)
+    sampled = (steps if like is None else like).sample(fraction, seed=0).groupBy(group).count()
+    large = sampled.where(F.col("count") > steps_per_task * fraction).dropna()
     if large.isEmpty():
         return _order_in_tasks(steps, group)
 
-    marked = steps.join(large, list(group), "left")
-    ordinary = _order_in_tasks(marked.where("trail IS NULL"), group)
-    return ordinary.union(order_large_trails(marked.where("trail IS NOT NULL")).select(ordinary.columns))
+    steps, large = materialize(steps), materialize(large)
+    trails = materialize(steps.join(large, group, "left_semi").groupBy(group).agg(F.min("id").alias("trail")))
+    ordinary = _order_in_tasks(steps.join(large, group, "left_anti"), group)
+    return ordinary.union(order_large_trails(lookup(steps, trails, group, "inner")).select(ordinary.columns))
 
 
 def walk(origins: Sequence[int], destinations: Sequence[int]) -> list[int] | None:
@@ -60,27 +70,35 @@ def walk(origins: Sequence[int], destinations: Sequence[int]) -> list[int] | Non
     return finished[::-1] if len(finished) == len(origins) else None
 
 
-def _walk_all(origins: pa.Array, destinations: pa.Array) -> pa.Array:
-    groups = zip(origins.to_pylist(), destinations.to_pylist(), strict=True)
-    return pa.array([walk(*ends) if ends[0] else None for ends in groups], pa.list_(pa.int32()))
-
-
-def _order_in_tasks(steps: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Most groups already connect in the order of their ids. Only the others are handed to Python."""
-    ids, origins, destinations = (F.col(f"steps.{name}") for name in ("id", "origin", "destination"))
-    count, in_order, walked = F.size("steps"), F.col("in_order"), F.col("walked")
-    walk_all = F.arrow_udf(_walk_all, "array<int>")
-    ordered_ids = F.coalesce(F.transform(walked, lambda index: F.col("steps")[index]["id"]), ids)
-    return (
-        steps.repartition(*group)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct("id", "origin", "destination"))).alias("steps"))
-        .withColumn("in_order", F.slice(origins, 2, count) == F.slice(destinations, 1, count - 1))
-        .withColumn("walked", walk_all(F.when(~in_order, origins), F.when(~in_order, destinations)))
-        .select(
-            *group,
-            (in_order | walked.isNotNull()).alias("chained"),
-            F.posexplode(ordered_ids).alias("index", "id"),
-        )
-        .select(*group, "id", "chained", (F.col("index") + 1).alias("position"))
-    )
+def _order_in_tasks(steps: DataFrame, group: list[str]) -> DataFrame:
+    schema = f"{steps.select(*group, 'id').schema.toDDL()}, chained boolean, position int"
+    in_id_order = steps.repartition(*group).sortWithinPartitions(*group, "id")
+    return in_id_order.mapInArrow(partial(_order_batches, group=group), schema)
+
+
+def _order_batches(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[pa.RecordBatch]:
+    """The last group of a batch may go on in the next, so it is held back."""
+    held = []
+    for batch in batches:
+        steps = pa.concat_batches([*held, batch])
+        differs = [pc.not_equal(steps[name][1:], steps[name][:-1]).to_numpy(zero_copy_only=False) for name in group]
+        bounds = np.flatnonzero(np.append(True, np.any(differs, axis=0)))
+        yield _order_groups(steps[: bounds[-1]], bounds, group)
+        held = [steps[bounds[-1] :]]
+    for steps in held:
+        yield _order_groups(steps, np.array([0, len(steps)]), group)
+
+
+def _order_groups(steps: pa.RecordBatch, bounds: np.ndarray, group: list[str]) -> pa.RecordBatch:
+    """Most of the groups between the ``bounds`` already connect in the order of their ids. The others are walked."""
+    origins, destinations = steps["origin"].to_numpy(), steps["destination"].to_numpy()
+    numbers = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    positions = (np.arange(len(steps)) - bounds[numbers] + 1).astype(np.int32)
+    chained = np.ones(len(steps), dtype=bool)
+    for number in np.unique(numbers[(positions > 1) & (origins != np.roll(destinations, 1))]):
+        own = slice(bounds[number], bounds[number + 1])
+        if order := walk(origins[own].tolist(), destinations[own].tolist()):
+            positions[own] = np.argsort(order) + 1
+        else:
+            chained[own] = False
+    return steps.select([*group, "id"]).append_column("chained", chained).append_column("position", positions)

@@ -23,11 +23,9 @@ from ledgerhouse.sources.warehouse import RawTables
 
 INPUT_TABLES = ("src_transactions", "src_disposition", "src_clients")
 
-_POSTING_DAY = ["account_id", "transaction_date"]
 
-
-def refresh_daily_balances(table: Table, raw: RawTables, through: date) -> Table:
-    """Bring the stored fact up to the loads of a day; build it in full if there is none yet.
+def refresh_daily_balances(table: Table, raw: RawTables, through: date) -> DataFrame:
+    """Bring the stored fact up to the loads of a day, in full if there is none yet, and return the rows written.
 
     Late rows, corrections that move a transaction and changes of owner are all followed. Days that lose
     their last transaction are deleted. Loads that were already applied are not applied again.
@@ -36,21 +34,23 @@ def refresh_daily_balances(table: Table, raw: RawTables, through: date) -> Table
     notes = {"loads_through": str(through)}
     if "loads_through" not in table.notes:
         days = marts.daily_fact_from_staging(staging.staged(now, "stg_transactions"), _ownerships(now))
-        return table.replace(days, notes, by_year_of="accounting_date")
+        return table.replace(days, notes, by_year_of="accounting_date").read()
     applied = date.fromisoformat(table.notes["loads_through"])
     if through <= applied:
-        return table
+        return table.read().limit(0)
 
     loads = now.loads("src_transactions").withColumn("is_new", F.col("load_date") > applied)
     owners, earlier_owners, delivered = side_by_side(
         table.spark,
         materialize,
-        [_ownerships(now), _ownerships(raw.as_of(applied)), loads.where("is_new").select("trans_id")],
+        [_ownerships(now), _ownerships(raw.as_of(applied)), loads.where("is_new").select("trans_id").distinct()],
     )
     reassigned = table.read(matching=_accounts_with_other_owners(earlier_owners, owners))
     touched = materialize(_days_entered_or_left(loads, delivered).union(reassigned.select(ACCOUNT_DAY)).distinct())
-    days = marts.daily_fact_from_staging(_transactions_on(loads, touched), owners)
-    return table.upsert(days, ACCOUNT_DAY, notes, clear=touched.toDF(*ACCOUNT_DAY))
+    days = marts.daily_fact_from_staging(_transactions_ever_on(loads, touched), owners)
+    draft = table.draft_upsert(days.join(touched, ACCOUNT_DAY, "left_semi"), ACCOUNT_DAY, clear=touched)
+    draft.publish(notes)
+    return draft.rows
 
 
 def _ownerships(raw: RawTables) -> DataFrame:
@@ -58,25 +58,26 @@ def _ownerships(raw: RawTables) -> DataFrame:
 
 
 def _versions_of(loads: DataFrame, ids: DataFrame) -> DataFrame:
-    return staging.decode(loads.join(ids, "trans_id", "left_semi"), "stg_transactions", "is_new", *LOAD_ORDER)
+    """The decoded rows of some ids. Since they are rebalanced anyway, Spark may split an id with very many copies."""
+    rows = loads.join(ids, "trans_id", "left_semi").hint("rebalance")
+    return staging.decode(rows, "stg_transactions", "is_new", *LOAD_ORDER)
 
 
 def _days_entered_or_left(loads: DataFrame, delivered: DataFrame) -> DataFrame:
     """The old and the new account-day of every delivered transaction."""
     old_and_new = latest_per_key(_versions_of(loads, delivered), ["transaction_id", "is_new"], LOAD_ORDER)
-    return old_and_new.select(_POSTING_DAY).dropna()
+    return old_and_new.select("account_id", "transaction_date").toDF(*ACCOUNT_DAY).dropna()
 
 
-def _transactions_on(loads: DataFrame, days: DataFrame) -> DataFrame:
-    """The current transactions of some account-days.
+def _transactions_ever_on(loads: DataFrame, days: DataFrame) -> DataFrame:
+    """The current row of every transaction that is on one of some account-days, or was before a correction.
 
-    A row on such a day may since have been corrected away from it, so all versions of its id are needed.
     Rows are found by their date text, which spares decoding the whole history.
     """
-    texts = days.select("account_id", F.date_format("transaction_date", "yyMMdd").alias("text"))
+    texts = days.select("account_id", F.date_format("accounting_date", "yyMMdd").alias("text"))
     rows = loads.withColumn("text", F.substring("date", 1, 6)).join(texts, ["account_id", "text"], "left_semi")
-    current = latest_per_key(_versions_of(loads, materialize(rows.select("trans_id"))), ["transaction_id"], LOAD_ORDER)
-    return current.join(days, _POSTING_DAY, "left_semi")
+    candidates = materialize(rows.select("trans_id").distinct())
+    return latest_per_key(_versions_of(loads, candidates), ["transaction_id"], LOAD_ORDER)
 
 
 def _accounts_with_other_owners(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import JobPool
 from ledgerhouse.functions.dates import FIRST_DAY
 from ledgerhouse.models.catalog import MARTS, MODELS
 from ledgerhouse.models.marts import ACCOUNT_DAY, DAILY_MEASURES
-from ledgerhouse.operators.compare import label_changes
+from ledgerhouse.operators.compare import UNCHANGED, label_changes
 from ledgerhouse.plans.daily import PlannedStop, Status, adopt_exports, run_daily, stop_after
 from ledgerhouse.plans.incremental import INPUT_TABLES, refresh_daily_balances
 from ledgerhouse.plans.refresh import control_totals, refresh_models
@@ -77,8 +78,10 @@ def daily_balance_incremental_refresh(
     if not table.exists:
         refresh_daily_balances(table, raw, newest - timedelta(days=1))
     before = table.read()
-    after = refresh_daily_balances(table, raw, newest).read()
-    return label_changes(after, before, [*ACCOUNT_DAY, "district_id"], DAILY_MEASURES, "change")
+    written = refresh_daily_balances(table, raw, newest)
+    replaced = before.join(written, ACCOUNT_DAY, "left_semi")
+    untouched = table.read().join(written, ACCOUNT_DAY, "left_anti").withColumn("change", F.lit(UNCHANGED))
+    return untouched.union(label_changes(written, replaced, [*ACCOUNT_DAY, "district_id"], DAILY_MEASURES, "change"))
 
 
 def _prepare(warehouse: Warehouse, inbox: Inbox, days: Sequence[date]) -> str:

@@ -39,20 +39,17 @@ def continuity_breaks(transactions: DataFrame, loads: DataFrame | None = None) -
     like = None if loads is None else with_traits(loads)
     rows = postings(transactions, "amount", "balance").select("account_id", *order, "balance", "signed_cents")
     blocked = with_blocks(rows, position_by_day(*order), ["account_id"], like)
-    return (
-        with_previous(blocked, F.struct("trans_id", "balance"), ["account_id"], order, "previous")
-        .withColumn("expected", to_cents("previous.balance") + F.col("signed_cents"))
-        .withColumn("gap", to_cents("balance") - F.col("expected"))
-        .where("gap <> 0")
-        .select(
-            "trans_id",
-            "account_id",
-            "transaction_date",
-            F.col("previous.trans_id").alias("previous_trans_id"),
-            "balance",
-            from_cents("expected").alias("expected_balance"),
-            from_cents("gap").alias("gap"),
-        )
+    expected = to_cents("previous.balance") + F.col("signed_cents")
+    gap = to_cents("balance") - expected
+    breaks = with_previous(blocked, F.struct("trans_id", "balance"), ["account_id"], order, "previous", keep=gap != 0)
+    return breaks.select(
+        "trans_id",
+        "account_id",
+        "transaction_date",
+        F.col("previous.trans_id").alias("previous_trans_id"),
+        "balance",
+        from_cents(expected).alias("expected_balance"),
+        from_cents(gap).alias("gap"),
     )
 
 
@@ -79,6 +76,7 @@ def chained_closing_balances(transactions: DataFrame) -> DataFrame:
             F.max("trans_id").alias("highest_id"),
             F.max_by("balance", "trans_id").alias("balance"),
         )
+        .where("transactions > 0")
         .groupBy("account_id", "accounting_date")
         .agg(
             F.sum("transactions").alias("transactions"),

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write the years of a fact and the parts of a load side by side, instead of sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A daily run compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs several JVM round trips per column expression.

@@ -20,8 +20,14 @@ class Source:
 
     @property
     def key(self) -> str:
+        """The id column."""
         return next(iter(self.columns))
 
+    @property
+    def reduced_table(self) -> str:
+        """The table that holds only the last row of each id."""
+        return self.table.replace("src_", "current_", 1)
+
     @property
     def headers(self) -> list[str]:
         """What files call the declared columns: their names, or a prefix and their number."""

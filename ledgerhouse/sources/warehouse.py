@@ -17,6 +17,9 @@ from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
 from ledgerhouse.sources.scratch import scratch_folder
 from ledgerhouse.sources.tables import Table
 
+# Changes raw rows one by one. The id stays the first column, and the load order is kept.
+Preparation = Callable[[DataFrame], DataFrame]
+
 
 class Warehouse:
     """Tables by name. Without a folder they go to scratch space and last as long as the application."""
@@ -26,12 +29,15 @@ class Warehouse:
         self.location = Location(spark, folder or scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
+        """A handle on a table, which need not exist yet."""
         return Table(self.location / name)
 
     def table_names(self) -> list[str]:
+        """The tables that exist."""
         return [name for name in self.location.names() if self.table(name).exists]
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table as they are now. Later writes do not change the frame."""
         return self.table(name).read()
 
     def raw_table(self, name: str) -> Table:
@@ -43,34 +49,36 @@ class Warehouse:
         side_by_side(self.spark, self.raw_table, BY_TABLE)
 
     def raw(self) -> RawTables:
-        return RawTables(lambda name: self.read(name).drop("file_id"))
+        """The raw tables, each at the version it has when it is first used."""
+        return _StoredRawTables(self)
 
 
 class RawTables:
-    """The eight raw tables, which hold every load as it was appended."""
+    """The eight raw tables, which hold every load as it was appended. ``read`` gives one by its name."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = cache(read)
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> RawTables:
-        """Open a folder of ``<table>.parquet`` exports, or a warehouse that the daily run maintains."""
-
-        def read(table: str) -> DataFrame:
-            export = Location(spark, folder) / f"{table}.parquet"
-            if export.exists():
-                return spark.read.schema(BY_TABLE[table].schema).parquet(export.path)
-            return Warehouse(spark, folder).raw().loads(table)
-
-        return cls(read)
+    @staticmethod
+    def open(spark: SparkSession, folder: str) -> RawTables:
+        """Open a warehouse that the daily run maintains, or a folder of ``<table>.parquet`` exports."""
+        warehouse = Warehouse(spark, folder)
+        if warehouse.table("src_transactions").exists:
+            return warehouse.raw()
+        return RawTables(lambda table: spark.read.schema(BY_TABLE[table].schema).parquet(f"{folder}/{table}.parquet"))
 
     def loads(self, table: str) -> DataFrame:
         """Every row ever loaded, with redeliveries and corrected rows."""
         return self._read(table)
 
-    def current(self, table: str) -> DataFrame:
-        """The last row of each id."""
-        return latest_per_key(self.loads(table), [BY_TABLE[table].key], LOAD_ORDER)
+    def version(self, table: str) -> str | None:
+        """A text that changes whenever the table does, or ``None`` if there is no telling."""
+        return None
+
+    def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
+        """The last row of each id. ``prepare`` runs before the shuffle, and so only once however it is filtered."""
+        rows = prepare(self.loads(table))
+        return latest_per_key(rows, rows.columns[:1], LOAD_ORDER)
 
     def snapshots(self, table: str) -> DataFrame:
         """The last row of each id in each load."""
@@ -88,3 +96,21 @@ class RawTables:
         """The days on which any of the tables was loaded, ascending. The calendar bounds their number."""
         days = union_all(self.loads(table).select("load_date") for table in tables)
         return sorted(row.load_date for row in days.distinct().collect())
+
+
+class _StoredRawTables(RawTables):
+    """While the reduced copy of a table is up to date, its current rows are read without a shuffle."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._table = cache(warehouse.table)
+        super().__init__(lambda table: self._table(table).read().drop("file_id"))
+
+    def version(self, table: str) -> str:
+        stored = self._table(table)
+        return f"{stored.location.absolute()} {stored.manifest.version}"
+
+    def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
+        reduced = self._table(BY_TABLE[table].reduced_table)
+        if reduced.notes.get("reduces") == self.version(table):
+            return prepare(reduced.read())
+        return super().current(table, prepare)

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerhouse.ingest.replacing import newer_than_stored
 from ledgerhouse.models import marts, staging
-from ledgerhouse.operators.latest import newer_than
 from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.tables import schema_of
@@ -49,8 +49,7 @@ def _update_fact(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Replace all fact rows of each transaction that the batch adds or corrects."""
     owners = warehouse.read(LIVE_OWNERS)
     fact = warehouse.table(LIVE_FACT).create(schema_of(marts.with_owners(batch, owners)))
-    fresh = newer_than(batch, fact.read(matching=batch.select(_ID)), _ID, LOAD_ORDER)
-    fact.upsert(marts.with_owners(fresh, owners), [_ID])
+    fact.upsert(marts.with_owners(newer_than_stored(batch, fact, _ID), owners), [_ID])
 
 
 def _update_balances(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
@@ -60,7 +59,7 @@ def _update_balances(warehouse: Warehouse, batch: DataFrame, number: int) -> Non
     same days are recomputed.
     """
     postings = warehouse.table(LIVE_POSTINGS).create(schema_of(batch))
-    fresh = postings.draft_upsert(newer_than(batch, postings.read(matching=batch.select(_ID)), _ID, LOAD_ORDER), [_ID])
+    fresh = postings.draft_upsert(newer_than_stored(batch, postings, _ID), [_ID])
     rows, emptied = fresh.rows, None
     if postings.is_written:
         replaced = postings.read(matching=rows.select(_ID))

@@ -129,5 +129,5 @@ def _pass_throughs(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
 def _first_sightings(batch: DataFrame, seen: Table) -> Draft:
     """The first row of each transaction that is not yet in the memory, drafted for it."""
     first_rows = first_per_key(batch, ["trans_id"], LOAD_ORDER).drop(*LOAD_ORDER)
-    known = seen.create(schema_of(first_rows)).read(matching=batch.select("trans_id"))
+    known = seen.create(schema_of(first_rows)).read(matching=batch.select("trans_id").distinct())
     return seen.draft_append(first_rows.join(known, "trans_id", "left_anti"))

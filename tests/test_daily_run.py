@@ -164,7 +164,9 @@ def test_an_incremental_refresh_writes_only_the_days_that_were_touched(spark, wa
 
     rows = [posting(1, "960101", MONDAY), posting(2, "960102", MONDAY), posting(2, "960103", TUESDAY)]
     raw = RawTables.open(spark, made_up.write_tables(tmp_path / "exports", {"src_transactions": rows}))
-    table = refresh_daily_balances(refresh_daily_balances(warehouse.table(DAILY_FACT), raw, MONDAY), raw, TUESDAY)
+    table = warehouse.table(DAILY_FACT)
+    for day in (MONDAY, TUESDAY):
+        refresh_daily_balances(table, raw, day)
     written = spark.read.parquet(*table.manifest.upserts)
     assert {row[1].day for row in sorted_rows(written)} == {2, 3}
     assert [row[1].day for row in sorted_rows(table.read())] == [1, 3]

@@ -12,6 +12,7 @@ from ledgerhouse.operators.components import LINKS_PER_CHUNK, connected_componen
 from ledgerhouse.operators.pagerank import LINKS_PER_SLICE, pagerank
 from ledgerhouse.operators.reachability import HOPS_PER_TASK, earliest_arrival
 from ledgerhouse.operators.trails import STEPS_PER_TASK, order_trails, walk
+from ledgerhouse.sources.scratch import small_frame
 from tests.comparing import expected, of_jobs, sorted_rows
 
 
@@ -103,14 +104,15 @@ def test_a_walk_is_found_exactly_if_some_order_connects():
 
 
 @pytest.mark.parametrize("steps_per_task", [STEPS_PER_TASK, 3])
-def test_trails_are_ordered_wherever_an_order_exists(frame, steps_per_task):
-    random = Random(7)
+def test_trails_are_ordered_wherever_an_order_exists(spark, steps_per_task):
+    random, session = Random(7), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     trails = [list(pairwise(random.choices(range(4), k=size))) for size in (2, 3, 4, 6, 9, 14)]
     trails += [[(0, 1), (1, 0), (2, 3), (3, 2)], [(0, 1), (0, 1), (1, 2), (1, 3)], [(5, 5)] * 5, [(0, 1), (2, 3)]]
     ids = iter(random.sample(range(100), 100))
     groups = {group: {next(ids): step for step in steps} for group, steps in enumerate(trails)}
     rows = [(group, number, *step) for group, steps in groups.items() for number, step in steps.items()]
-    steps = frame("day int, id bigint, origin bigint, destination bigint", rows)
+    steps = small_frame(session, rows, "day int, id bigint, origin bigint, destination bigint")
     assert_ordered(groups, sorted_rows(order_trails(steps, ["day"], steps_per_task).drop("day")))
 
 

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhouse.ingest.replacing import reduce_raw_tables
 from ledgerhouse.models import marts
 from ledgerhouse.models.ledger import Ledger, closing_balances
 from ledgerhouse.models.staging import staged
 from ledgerhouse.operators.joins import lookup
+from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.warehouse import RawTables
+from tests.comparing import assert_same
 
 
 @pytest.fixture
@@ -52,6 +55,21 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(
     assert read == ["trans_id", "account_id", "date", "balance", "load_date", "line_no"]
 
 
+def test_a_reduced_copy_spares_the_shuffle_until_the_next_load(warehouse, data_dirs, plan_of):
+    def load(table, data):
+        warehouse.raw_table(table).attach([f"{data_dirs[data]}/{table}.parquet"])
+
+    for table in BY_TABLE:
+        load(table, "awkward")
+    from_loads = Ledger(warehouse.raw()).transactions
+    reduce_raw_tables(warehouse.raw(), warehouse)
+    from_copy = Ledger(warehouse.raw()).transactions
+    assert_same(from_copy, from_loads)
+    assert "Exchange" not in operators(plan_of(from_copy))
+    load("src_transactions", "empty")
+    assert "Exchange" in operators(plan_of(Ledger(warehouse.raw()).transactions))
+
+
 def test_the_daily_fact_is_one_hash_aggregation(cluster, data_dirs, plan_of, tmp_path):
     transactions = staged(RawTables.open(cluster, data_dirs["empty"]), "stg_transactions")
     stored = cluster.read.schema(transactions.schema.add("district_id", "long")).parquet(str(tmp_path))
