@@ -23,6 +23,7 @@ class JobPool(ThreadPoolExecutor):
         self._spark = spark
 
     def submit(self, work: Callable[..., R], /, *args: Any, **kwargs: Any) -> Future[R]:
+        """Start the work as soon as a thread is free, in the order of submission."""
         return super().submit(inheritable_thread_target(self._spark)(work), *args, **kwargs)
 
 

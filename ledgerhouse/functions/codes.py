@@ -31,6 +31,7 @@ class Code(StrEnum):
 
     @classmethod
     def labels(cls) -> dict[str, str]:
+        """Each code with its label."""
         return {member.value: member.label for member in cls}
 
 
@@ -38,17 +39,23 @@ class Code(StrEnum):
 
 
 class StatementFrequency(Code):
+    """How often an account gets a statement."""
+
     MONTHLY = "POPLATEK MESICNE", "monthly issuance"
     WEEKLY = "POPLATEK TYDNE", "weekly issuance"
     PER_TRANSACTION = "POPLATEK PO OBRATU", "issuance after transaction"
 
 
 class TransactionType(Code):
+    """Whether money comes in or goes out."""
+
     CREDIT = "PRIJEM", "credit"
     WITHDRAWAL = "VYDAJ", "withdrawal"
 
 
 class Operation(Code):
+    """How the money moves."""
+
     CARD_WITHDRAWAL = "VYBER KARTOU", "credit card withdrawal"
     CASH_DEPOSIT = "VKLAD", "credit in cash"
     COLLECTION = "PREVOD Z UCTU", "collection from another bank"
@@ -57,6 +64,8 @@ class Operation(Code):
 
 
 class Purpose(Code):
+    """What a transaction or standing order is for, in the column ``k_symbol``."""
+
     INSURANCE = "POJISTNE", "insurance payment"
     STATEMENT_FEE = "SLUZBY", "payment for statement"
     INTEREST = "UROK", "interest credited"
@@ -67,6 +76,8 @@ class Purpose(Code):
 
 
 class LoanStatus(Code):
+    """How the repayment of a loan stands."""
+
     REPAID = "A", "contract finished, no problems"
     UNPAID = "B", "contract finished, loan not payed"
     RUNNING = "C", "running contract, OK so far"

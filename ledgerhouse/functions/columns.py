@@ -27,6 +27,7 @@ def built_once(build: Callable[..., T]) -> Callable[..., T]:
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """A column, whether it was given as one or by name."""
     return F.col(column) if isinstance(column, str) else column
 
 

@@ -13,7 +13,7 @@ from ledgerhouse.ingest.replacing import reduce_raw_tables, upsert_newer
 from ledgerhouse.operators.compare import label_changes
 from ledgerhouse.sources.landing import Inbox, LandedFile
 from ledgerhouse.sources.schemas import BY_NAME
-from ledgerhouse.sources.scratch import scratch_folder
+from ledgerhouse.sources.scratch import passing_folder, scratch_folder
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 MERGED_ORDERS = "merged_permanent_orders"
@@ -39,7 +39,8 @@ def ingest_districts(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def ingest_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep every malformed record with its reason, so that it can be repaired and sent again."""
     warehouse = Warehouse(spark, warehouse_dir)
-    quarantine(warehouse, check_files(warehouse, _land(spark, data_dir, BY_NAME), keep_values=False))
+    with passing_folder(spark, "load") as load:
+        quarantine(warehouse, check_files(load, _land(spark, data_dir, BY_NAME), keep_values=False))
     return warehouse.read(QUARANTINE).drop("load_date")
 
 
@@ -59,12 +60,12 @@ def permanent_orders_upsert(spark: SparkSession, data_dir: str, warehouse_dir: s
     """Merge the accepted standing-order files into the stored orders, and say what became of each order."""
     source, warehouse = BY_NAME["order"], Warehouse(spark, warehouse_dir)
     orders = warehouse.table(MERGED_ORDERS)
-    with JobPool(spark) as pool:
-        checked = pool.submit(lambda: check_files(warehouse, _land(spark, data_dir, [source.name])))
+    with passing_folder(spark, "load") as load, JobPool(spark) as pool:
+        checked = pool.submit(lambda: check_files(load, _land(spark, data_dir, [source.name])))
         if not orders.exists:
             orders.replace(RawTables.open(spark, data_dir).current(source.table))
-    before = orders.read()
-    upsert_newer(orders, accepted_rows(spark, checked.result(), source), source)
+        before = orders.read()
+        upsert_newer(orders, accepted_rows(spark, checked.result(), source), source)
     return label_changes(orders.read().drop("line_no"), before, [source.key], list(source.columns), "action")
 
 

@@ -52,14 +52,17 @@ class CheckedFile:
 
     @property
     def rows_loaded(self) -> int:
+        """How many rows the file adds to its raw table."""
         return self.records - self.malformed if self.accepted else 0
 
     @property
     def loaded_folders(self) -> list[str]:
+        """The folder of those rows, if there are any."""
         return [f"{self.folder}/malformed=false"] if self.rows_loaded else []
 
     @property
     def malformed_folder(self) -> str:
+        """The folder of the malformed records, which exists only if there are any."""
         return f"{self.folder}/malformed=true"
 
 
@@ -76,7 +79,8 @@ def load_files(
     """
     tables = {name: warehouse.raw_table(name) for name in {file.source.table for file in files}}
     earlier = [_standing_verdict(tables[file.source.table], file, budget) for file in files]
-    checked = check_files(warehouse, [file for file, known in zip(files, earlier, strict=True) if not known], budget)
+    waiting = [file for file, verdict in zip(files, earlier, strict=True) if not verdict]
+    checked = check_files((warehouse.location / "loads").unique_child("load"), waiting, budget)
     quarantine(warehouse, checked)
     for name in sorted({result.file.source.table for result in checked}):
         own = [result for result in checked if result.file.source.table == name]
@@ -87,24 +91,23 @@ def load_files(
 
 
 def check_files(
-    warehouse: Warehouse, files: Sequence[LandedFile], budget: Fraction = MALFORMED_BUDGET, keep_values: bool = True
+    load: Location, files: Sequence[LandedFile], budget: Fraction = MALFORMED_BUDGET, keep_values: bool = True
 ) -> list[CheckedFile]:
-    """Parse the files into a new folder of the warehouse and judge each against the budget.
+    """Parse the files into the empty folder of a load and judge each against the budget.
 
     Without ``keep_values`` the declared columns are not written, which is enough to judge and quarantine.
     """
-    load = (warehouse.location / "loads").unique_child("load")
     by_source = {name: own for name in BY_NAME if (own := [file for file in files if file.source.name == name])}
 
     def write(name: str) -> None:
-        records = parse_records(warehouse.spark, by_source[name], BY_NAME[name])
+        records = parse_records(load.spark, by_source[name], BY_NAME[name])
         records = records.withColumns({"source_name": F.lit(name), "malformed": F.isnotnull("reason")})
         if not keep_values:
             records = records.drop(*BY_NAME[name].columns)
         records.write.parquet((load / f"source={name}").path, partitionBy=["file_number", "malformed"])
 
     # Transactions are listed last and take longest, so they start first.
-    side_by_side(warehouse.spark, write, reversed(by_source))
+    side_by_side(load.spark, write, reversed(by_source))
     counts = _count_records(load) if files else Counter()
     checked = []
     for name, own in by_source.items():

@@ -23,6 +23,7 @@ class Mart:
     by_year_of: str | None = None
 
     def store(self, table: Table, rows: DataFrame, notes: Notes = None) -> Table:
+        """Replace the table's content by built rows."""
         return table.replace(rows, notes, self.by_year_of)
 
 

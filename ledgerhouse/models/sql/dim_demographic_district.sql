@@ -1,5 +1,6 @@
 SELECT
     COLUMNS('^(district_|region|number_of_inhabitants|number_of_municipalities)'),
-    list_reduce(list_value(*COLUMNS('^number_of_municipalities')), lambda a, b: a + b) AS total_number_of_municipalities,
+    list_reduce(list_value(*COLUMNS('^number_of_municipalities')), lambda a, b: a + b)
+        AS total_number_of_municipalities,
     COLUMNS('cities|urban|salary|ratio_of')
 FROM stg_demographic_districts

@@ -1,5 +1,7 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT client_id, account_id FROM current_dispositions WHERE client_id IS NOT NULL AND account_id IS NOT NULL
+    SELECT DISTINCT client_id, account_id
+    FROM current_dispositions
+    WHERE client_id IS NOT NULL AND account_id IS NOT NULL
 ), connected (client_id, relative) AS (
     SELECT client_id, client_id FROM links
     UNION

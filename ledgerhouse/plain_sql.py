@@ -14,6 +14,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states what the job or intermediate result of that name returns."""
     return name in _FILES
 
 

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 
 class Status(StrEnum):
+    """How a run ended."""
+
     PUBLISHED = "published"
     FAILED = "failed"
     BLOCKED = "blocked"
@@ -33,6 +35,8 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
+    """A run's status, the reason if it published nothing, and the verdicts on its files."""
+
     status: Status
     reason: str = ""
     files: Sequence[CheckedFile] = ()
@@ -60,15 +64,18 @@ class RunLog:
         self._entries = set(self._folder.names())
 
     def record(self, run_date: date, event: str) -> None:
+        """Note an event, unless it is noted already."""
         entry = f"{run_date}.{event}"
         if entry not in self._entries:
             (self._folder / entry).create()
             self._entries.add(entry)
 
     def dates(self, event: str) -> set[date]:
+        """The run dates that have had an event."""
         return {date.fromisoformat(entry.partition(".")[0]) for entry in self._entries if entry.endswith(f".{event}")}
 
     def unfinished(self) -> set[date]:
+        """The run dates that block later ones."""
         return self.dates("requested") - self.dates("published") - self.dates("skipped")
 
 

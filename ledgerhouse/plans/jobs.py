@@ -14,6 +14,7 @@ from ledgerhouse.functions.dates import FIRST_DAY
 from ledgerhouse.models.catalog import MARTS, MODELS
 from ledgerhouse.models.marts import ACCOUNT_DAY, DAILY_MEASURES
 from ledgerhouse.operators.compare import UNCHANGED, label_changes
+from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.plans.daily import PlannedStop, Status, adopt_exports, run_daily, stop_after
 from ledgerhouse.plans.incremental import INPUT_TABLES, refresh_daily_balances
 from ledgerhouse.plans.refresh import control_totals, refresh_models
@@ -27,14 +28,16 @@ def daily_elt_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Start from the exported loads, run every landed date in order, and report each run's models."""
     inbox, warehouse = Inbox(spark, data_dir), Warehouse(spark, warehouse_dir)
     landing_dir = _prepare(warehouse, inbox, inbox.load_dates())
-    report = []
+    published, unpublished = [], []
     for run_date in inbox.load_dates():
         status = run_daily(spark, landing_dir, warehouse.location.path, run_date).status
-        counts = {}
         if status is Status.PUBLISHED:
-            counts = dict(control_totals(warehouse, MODELS, {}).select("name", "row_count").collect())
-        report += [(run_date, model, status.value, counts.get(model)) for model in MODELS]
-    return small_frame(spark, report, "load_date date, model string, status string, row_count bigint")
+            counts = control_totals(warehouse, MODELS, {}).selectExpr("name AS model", "row_count")
+            published.append(counts.withColumns({"load_date": F.lit(run_date), "status": F.lit(status)}))
+        else:
+            unpublished += [(run_date, model, status.value, None) for model in MODELS]
+    without_counts = small_frame(spark, unpublished, "load_date date, model string, status string, row_count bigint")
+    return union_all([without_counts, *published])
 
 
 def daily_elt_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

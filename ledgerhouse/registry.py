@@ -12,6 +12,7 @@ PACKAGES = ("ingest", "models", "plans", "quality", "reports", "networks", "stre
 
 
 def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of one package, in the order of their definition."""
     module = import_module(f"ledgerhouse.{package}.jobs")
     return {
         name: function
@@ -21,4 +22,5 @@ def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of all packages."""
     return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}

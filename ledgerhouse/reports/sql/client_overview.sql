@@ -15,14 +15,16 @@ SELECT
     ) AS cards,
     (SELECT count(*) FROM owned JOIN current_loans USING (account_id) WHERE owner = client_id) AS loans,
     (
-        SELECT count(*) FROM owned JOIN current_loans USING (account_id) WHERE owner = client_id AND status IN ('B', 'D')
+        SELECT count(*) FROM owned JOIN current_loans USING (account_id)
+        WHERE owner = client_id AND status IN ('B', 'D')
     ) AS bad_loans,
     (
         SELECT coalesce(sum(amount::VARCHAR::DECIMAL(26, 2)), 0)::DOUBLE
         FROM owned JOIN current_orders USING (account_id) WHERE owner = client_id
     ) AS standing_order_total,
     (
-        SELECT coalesce(sum(balance), 0)::DOUBLE FROM owned JOIN last_balances USING (account_id) WHERE owner = client_id
+        SELECT coalesce(sum(balance), 0)::DOUBLE
+        FROM owned JOIN last_balances USING (account_id) WHERE owner = client_id
     ) AS total_balance,
     (SELECT max(day) FROM owned JOIN dated_postings USING (account_id) WHERE owner = client_id) AS last_transaction_date
 FROM current_clients AS client

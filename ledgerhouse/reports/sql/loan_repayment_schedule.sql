@@ -1,7 +1,8 @@
 WITH instalments AS (
     SELECT loan_id, account_id, payments, range::INT AS instalment, last_day(day + to_months(instalment)) AS due_date
     FROM current_loans, range(1, least(duration, (SELECT max(load_date) FROM src_loans) - day) + 1)
-    WHERE account_id IS NOT NULL AND payments > 0 AND duration > 0 AND due_date <= (SELECT max(load_date) FROM src_loans)
+    WHERE account_id IS NOT NULL AND payments > 0 AND duration > 0
+        AND due_date <= (SELECT max(load_date) FROM src_loans)
 ), owing AS (
     SELECT *, sum(payments::VARCHAR::DECIMAL(26, 2)) OVER (PARTITION BY account_id ORDER BY due_date, loan_id) AS owed
     FROM instalments

@@ -1,7 +1,9 @@
 WITH seen AS (
     SELECT DISTINCT ON (loan_id, load_date) * FROM src_loans ORDER BY loan_id, load_date, line_no DESC
 ), checks AS (
-    SELECT loan_id, date_trunc('quarter', day)::DATE AS vintage, age_months, last_day(day + to_months(age_months)) AS due
+    SELECT
+        loan_id, date_trunc('quarter', day)::DATE AS vintage, age_months,
+        last_day(day + to_months(age_months)) AS due
     FROM current_loans, unnest([3, 6, 12, 24, 36]) AS ages (age_months)
 )
 SELECT

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.sources.scratch import small_frame
-
 # 2^14 HyperLogLog registers give a standard error below 1 %.
 DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
@@ -62,21 +60,19 @@ def frequent_partners(transactions: DataFrame, share: float = 0.005) -> DataFram
     The cut lies a tenth below the share, which covers the error of the sketch for shares of 0.25 % and more.
     """
     cut, counters = 0.9 * share, F.lit(FREQUENT_COUNTERS)
-    summary = F.call_function("approx_top_k_accumulate", "partner", counters)
+    summary = F.call_function("approx_top_k_accumulate", F.to_json(F.struct("bank", "account")), counters)
     merged = F.call_function("approx_top_k_combine", "sketch", counters)
     most_frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / cut)))
-    # Spark fails on merging no summaries at all, so one row without a partner is always there.
-    nobody = small_frame(transactions.sparkSession, [(None,)], "partner string")
     return (
         transactions.where("has_partner")
-        .select(F.to_json(F.struct("bank", "account")).alias("partner"))
-        .union(nobody)
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.count("partner").alias("transfers"), summary.alias("sketch"))
+        .agg(F.count("*").alias("transfers"), summary.alias("sketch"))
+        # Without any group, a task that has no summary to merge would fail.
+        .groupBy(F.lit("all"))
         .agg(F.sum("transfers").alias("total_transfers"), merged.alias("sketch"))
         .select("total_transfers", F.inline(most_frequent).alias("partner", "estimated_transfers"))
-        .where(F.isnotnull("partner") & (F.col("estimated_transfers") >= cut * F.col("total_transfers")))
+        .where(F.col("estimated_transfers") >= cut * F.col("total_transfers"))
         .select("*", F.json_tuple("partner", "bank", "account").alias("bank", "account"))
         .select("bank", "account", "estimated_transfers", "total_transfers")
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -25,6 +26,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
+        """The folder that holds this place."""
         return Location(self.spark, self.path.rpartition("/")[0])
 
     def unique_child(self, prefix: str) -> Location:
@@ -36,6 +38,7 @@ class Location:
         return self._filesystem.makeQualified(self._handle).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._filesystem.exists(self._handle)
 
     def names(self) -> list[str]:
@@ -50,6 +53,7 @@ class Location:
         return self._filesystem.getFileStatus(self._handle).getModificationTime() / 1000
 
     def read_text(self) -> str:
+        """The whole content of a small UTF-8 file."""
         with closing(self._filesystem.open(self._handle)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -89,6 +93,16 @@ class Location:
         self._filesystem.deleteOnExit(child._handle)
         return child
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[Location]:
+        """Make a new folder below this one. That folder alone is removed when the ``with`` block ends."""
+        child = self.unique_child(prefix)
+        self._filesystem.mkdirs(child._handle)
+        try:
+            yield child
+        finally:
+            self._filesystem.delete(child._handle, True)
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 

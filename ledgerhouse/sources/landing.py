@@ -85,6 +85,7 @@ class LandedFile:
 
     @cached_property
     def sent_at(self) -> float:
+        """When the file was last written, which tells a replacement from the file it replaces."""
         return self.location.modified_at()
 
 
@@ -142,6 +143,7 @@ class Inbox:
         return self.spark.read.schema(FILES_SCHEMA).parquet(f"{self.folder}/landed_files.parquet").collect()
 
     def load_dates(self) -> list[date]:
+        """The run dates that have a file of any source, ascending."""
         return sorted({file.load_date for file in self.files})
 
     def land(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -32,16 +33,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return shared_folder(spark).temporary_child(purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows once and read them back.
+def passing_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Location]:
+    """A new, empty folder in the shared folder that lasts for a ``with`` block, so that streams leave none behind."""
+    return shared_folder(spark).passing_child(purpose)
+
+
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Write the rows once, to an empty folder or by default a new ``scratch_folder``, and read them back.
 
     This cuts the lineage, lets several consumers share the work, and tells the planner the true size,
     so that it broadcasts the result exactly when it is small enough.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = folder.path if folder else scratch_folder(spark, "step")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -76,6 +76,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
+        """Whether the table was ever created or written."""
         return self.manifest.version > 0
 
     @property
@@ -85,6 +86,7 @@ class Table:
 
     @property
     def notes(self) -> Mapping[str, Any]:
+        """What the writers so far have noted. A later note replaces an earlier one of the same name."""
         return self.manifest.notes
 
     def create(self, schema: str) -> Table:

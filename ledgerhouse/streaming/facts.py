@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerhouse.ingest.replacing import newer_than_stored
 from ledgerhouse.models import marts, staging
 from ledgerhouse.sources.schemas import LOAD_ORDER
-from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.sources.scratch import materialize, passing_folder
 from ledgerhouse.sources.tables import schema_of
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from ledgerhouse.streaming.feed import into_warehouse
@@ -60,11 +60,13 @@ def _update_balances(warehouse: Warehouse, batch: DataFrame, number: int) -> Non
     """
     postings = warehouse.table(LIVE_POSTINGS).create(schema_of(batch))
     fresh = postings.draft_upsert(newer_than_stored(batch, postings, _ID), [_ID])
-    rows, emptied = fresh.rows, None
+    balances = warehouse.table(LIVE_BALANCES)
     if postings.is_written:
-        replaced = postings.read(matching=rows.select(_ID))
-        touched = materialize(rows.unionByName(replaced).select(_DAY).dropna().distinct())
-        rows = postings.read(matching=touched).join(rows, _ID, "left_anti").unionByName(rows)
-        emptied = touched.toDF(*marts.ACCOUNT_DAY)
-    warehouse.table(LIVE_BALANCES).upsert(marts.daily_balances(rows), marts.ACCOUNT_DAY, clear=emptied)
+        entered_or_left = fresh.rows.unionByName(postings.read(matching=fresh.rows.select(_ID)))
+        with passing_folder(warehouse.spark, "days") as folder:
+            touched = materialize(entered_or_left.select(_DAY).dropna().distinct(), folder)
+            rows = postings.read(matching=touched).join(fresh.rows, _ID, "left_anti").unionByName(fresh.rows)
+            balances.upsert(marts.daily_balances(rows), marts.ACCOUNT_DAY, clear=touched.toDF(*marts.ACCOUNT_DAY))
+    else:
+        balances.replace(marts.daily_balances(fresh.rows))
     fresh.publish(None)

@@ -10,6 +10,7 @@ from ledgerhouse.ingest.replacing import upsert_newer
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.landing import LandedFile
 from ledgerhouse.sources.schemas import BY_NAME
+from ledgerhouse.sources.scratch import passing_folder
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming.feed import into_warehouse, watch
 
@@ -34,8 +35,10 @@ def current_transactions(landing_dir: str, warehouse: Warehouse) -> DataStreamWr
 
 
 def _load_arrivals(warehouse: Warehouse, arrivals: DataFrame, number: int) -> None:
-    arrived = (LandedFile.at(Location(warehouse.spark, row.path)) for row in arrivals.collect())
-    checked = check_files(warehouse, [file for file in arrived if file and file.source is SOURCE])
-    quarantine(warehouse, checked)
-    if any(result.rows_loaded for result in checked):
-        upsert_newer(warehouse.table(LIVE_TRANSACTIONS), accepted_rows(warehouse.spark, checked, SOURCE), SOURCE)
+    spark = warehouse.spark
+    arrived = (LandedFile.at(Location(spark, row.path)) for row in arrivals.collect())
+    with passing_folder(spark, "load") as load:
+        checked = check_files(load, [file for file in arrived if file and file.source is SOURCE])
+        quarantine(warehouse, checked)
+        if any(result.rows_loaded for result in checked):
+            upsert_newer(warehouse.table(LIVE_TRANSACTIONS), accepted_rows(spark, checked, SOURCE), SOURCE)
