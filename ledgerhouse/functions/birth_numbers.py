@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import ColumnOrName, as_column
-from ledgerhouse.functions.dates import CENTURY, date_from_parts, leading_parts
+from ledgerhouse.functions.dates import CENTURY, date_from_parts, date_parts
 
 WOMEN_MONTH_OFFSET = 50
 
@@ -19,5 +19,5 @@ def birth_sex(column: ColumnOrName) -> Column:
 
 def birth_date(column: ColumnOrName, century: int = CENTURY) -> Column:
     """The date of birth, null unless the first six characters are digits that name a day."""
-    year, month, day = leading_parts(column, century)
+    year, month, day = date_parts(as_column(column).substr(1, 6), century)
     return date_from_parts(year, month % WOMEN_MONTH_OFFSET, day)

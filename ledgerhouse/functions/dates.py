@@ -38,10 +38,10 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.when(month.between(1, 12) & (F.day(reached) == day), reached)
 
 
-def leading_parts(column: ColumnOrName, century: int = CENTURY) -> tuple[Column, Column, Column]:
-    """Year, month and day from a leading ``YYMMDD``. Without six ASCII digits the month is null or below 1."""
+def date_parts(text: Column, century: int = CENTURY) -> tuple[Column, Column, Column]:
+    """Year, month and day from up to six characters. Unless they are six ASCII digits the month is null or below 1."""
     # The 1 in front keeps the cast from accepting a sign or padding, and leaves a shorter text negative.
-    digits = F.concat(F.lit("1"), F.substring(column, 1, 6)).try_cast("int") - 1_000_000
+    digits = F.concat(F.lit("1"), text).try_cast("int") - 1_000_000
     return (digits / 10_000).cast("int") + century * 100, (digits / 100).cast("int") % 100, digits % 100
 
 
@@ -52,8 +52,8 @@ def legacy_date(column: ColumnOrName, century: int = CENTURY, strict: bool = Fal
     """
     text = as_column(column)
     # The condition goes inside: Spark would not share the digits between their uses in a conditional branch.
-    well_formed = F.when((F.octet_length(text) == 6) | text.rlike(_WITH_TIME), text)
-    day = date_from_parts(*leading_parts(well_formed, century))
+    without_time = F.when(F.octet_length(text) == 6, text).when(text.rlike(_WITH_TIME), text.substr(1, 6))
+    day = date_from_parts(*date_parts(without_time, century))
     if strict:
         return F.coalesce(day, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Invalid date: "), text))))
     return day

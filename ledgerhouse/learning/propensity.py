@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from ledgerhouse.functions.codes import Operation, Purpose
 from ledgerhouse.functions.columns import aliased, sum_or_zero, sums
 from ledgerhouse.functions.dates import completed_years
 from ledgerhouse.functions.money import from_cents
+from ledgerhouse.learning.scaling import standard_scores
 from ledgerhouse.models.ledger import Ledger, postings
 from ledgerhouse.operators.joins import days_around, lookup
 from ledgerhouse.sources.scratch import materialize
@@ -81,22 +81,23 @@ def fit_and_score(
 ) -> DataFrame:
     """The ``kept`` columns with the ``score`` of a logistic regression that is fitted to the training rows.
 
-    A feature that is missing or not finite takes its mean over the training rows. If those lack either
-    outcome there is nothing to learn, and every score is their smoothed rate.
+    ``features`` are SQL expressions; a value that is not finite counts as missing. If the training rows lack
+    either outcome, or no feature varies, there is nothing to learn and every score is their smoothed rate.
     """
     values = {name: F.expr(feature) for name, feature in features.items()}
     finite = {name: F.when(F.abs(value) < float("inf"), value) for name, value in values.items()}
     rows = materialize(cases.select(*kept, *aliased(finite)))
-    training = rows.where(is_training)
-    count, positives, *means = training.agg(F.count("*"), F.count_if(outcome), *map(F.avg, features)).first()
-    if not 0 < positives < count:
+    count, positives = rows.where(is_training).agg(F.count("*"), F.count_if(outcome)).first()
+    vector = standard_scores(rows.where(is_training), list(features))
+    if vector is None or not 0 < positives < count:
         return rows.select(*kept, F.lit((positives + 1) / (count + 2)).alias("score"))
 
-    filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(features, means, strict=True)]
-    examples = rows.withColumns({"features": array_to_vector(F.array(filled)), "label": F.col(outcome).cast("double")})
-    model = LogisticRegression(regParam=REGULARIZATION).fit(examples.where(is_training))
-    # Rounding hides the noise of summing gradients in whatever order the tasks finish.
-    return model.transform(examples).select(*kept, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score"))
+    examples = rows.withColumns({"features": vector, "label": F.col(outcome).cast("double")})
+    # With few features this solver needs a handful of passes over the rows, where gradient descent needs dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION)
+    scored = regression.fit(examples.where(is_training)).transform(examples)
+    # Rounding hides the noise of adding in whatever order the tasks finish.
+    return scored.select(*kept, F.round("prediction", 6).alias("score"))
 
 
 def _with_background(cases: DataFrame, day: str, transactions: DataFrame, owners: DataFrame) -> DataFrame:

@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.codes import Operation
 from ledgerhouse.functions.columns import is_one_of, sums
+from ledgerhouse.learning.scaling import standard_scores
 from ledgerhouse.models.ledger import postings
 from ledgerhouse.sources.scratch import materialize
 
 MEASURES = ("activity", "size", "cash_share", "overdrawn_share")
 
-# A measure that deviates less than this is constant but for rounding.
-_NOISE = 1e-12
-
 
 def behaviour_segments(transactions: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each account's four ``MEASURES`` and its k-means segment, with all measures scaled to unit variance."""
     profiles = materialize(_profiles(transactions))
-    deviations = zip(MEASURES, profiles.agg(*map(F.stddev_pop, MEASURES)).first(), strict=True)
-    scaled = [F.col(name) / deviation for name, deviation in deviations if deviation and deviation > _NOISE]
-    if not scaled:
+    vector = standard_scores(profiles, MEASURES)
+    if vector is None:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(scaled)))
+    points = profiles.withColumn("features", vector)
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.003, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 

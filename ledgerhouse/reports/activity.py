@@ -87,7 +87,7 @@ def unusual_withdrawals(
     valued = withdrawals.withColumns({"day": F.unix_date("transaction_date"), "cents": to_cents("amount")})
     history = ("account_id", "day", range(1, history_days + 1))
     count, total = F.col("prior_withdrawals"), F.col("prior_total")
-    days = (
+    days = materialize(
         valued.groupBy("account_id", "day")
         .agg(F.count("*").alias("count"), F.sum("cents").alias("total"), F.max("cents").alias("largest"))
         .withColumn("prior_withdrawals", trailing_sum("count", *history))

@@ -12,6 +12,7 @@ from ledgerhouse.functions.money import to_cents, with_amounts
 from ledgerhouse.models.ledger import Ledger, last_known_balance, postings
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.reshape import union_all
+from ledgerhouse.sources.scratch import materialize
 
 # The purposes that get a column of their own.
 SPENDING_PURPOSES = {
@@ -59,7 +60,7 @@ def segment_spending(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     with_margins = (
         postings(transactions, "amount")
         .where("is_withdrawal")
-        .join(owners, "account_id", "left")
+        .join(materialize(owners.select("account_id", "sex", "date_of_birth")), "account_id", "left")
         .withColumn("age", completed_years("date_of_birth", "transaction_date"))
         .withColumn("age_band", _age_band(F.col("age")))
         .groupBy(segment)

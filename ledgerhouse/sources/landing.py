@@ -6,7 +6,9 @@ Each run date has a folder, and a file in it has one of two forms::
     load_date=1998-11-01/file=trans.8/part-*.txt     a file written in parts, each line as "line_no;text"
     load_date=1998-11-01/file=trans.8/header.csv     its header, written last to say that it is complete
 
-The number after the source name is the file's id. It is optional, and 0 if left out.
+The number after the source name is the file's id. It is optional, and 0 if left out. A source that simply
+overwrites its files each day can put them, with or without ``.csv``, straight into the landing folder. They
+then serve every run date that has no folder of its own.
 """
 
 from __future__ import annotations
@@ -34,9 +36,9 @@ FILES_SCHEMA = "file_id bigint, source_name string, load_date date, header_line
 LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 _FILE_PATH = re.compile(
-    rf"""load_date=(?P<day>\d{{4}}-\d\d-\d\d)/
-         (?P<parts>file=)?(?P<source>{"|".join(BY_NAME)})(?:\.(?P<id>-?\d+))?
-         (?(parts)/{re.escape(HEADER_FILE)}|\.csv(?:\.gz|\.bz2)?)$""",
+    rf"""/(?:load_date=(?P<day>\d{{4}}-\d\d-\d\d)/(?P<parts>file=)?)?
+         (?P<source>{"|".join(BY_NAME)})(?:\.(?P<id>-?\d+))?
+         (?(parts)/{re.escape(HEADER_FILE)}|(?:\.csv(?:\.gz|\.bz2)?)?)$""",
     re.VERBOSE,
 )
 
@@ -58,12 +60,12 @@ class LandedFile:
     location: Location
 
     @classmethod
-    def at(cls, location: Location) -> LandedFile | None:
-        """The file whose header is at a location; ``None`` if the name is not that of a source."""
+    def at(cls, location: Location, run_date: date | None = None) -> LandedFile | None:
+        """The file whose header is at a location; ``None`` if it is of no source, or undated without a ``run_date``."""
         match = _FILE_PATH.search(location.path)
-        if match is None:
+        if match is None or not (match["day"] or run_date):
             return None
-        day = date.fromisoformat(match["day"])
+        day = date.fromisoformat(match["day"]) if match["day"] else run_date
         return cls(BY_NAME[match["source"]], day, int(match["id"] or 0), bool(match["parts"]), location)
 
     @property
@@ -92,39 +94,23 @@ class LandedFile:
 def read_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
     """The non-empty lines below the headers of files in one landing folder.
 
-    Rows have their file's ``load_date`` and name, as ``file``, and their ``line_no`` and ``line_text``. A large
-    single file is read in splits. Numbering within a split starts at its byte offset, so ``line_no`` keeps the
-    order of the file but has gaps after the first split.
+    Rows have their file's ``load_date`` and name, as ``file``, and their ``line_no`` and ``line_text``.
     """
-    if not files:
+    scans = [_read_single(file) for file in files if not file.in_parts]
+    if folders := [file.location.parent for file in files if file.in_parts]:
+        scans.append(_read_parts(spark, folders))
+    if not scans:
         return small_frame(spark, [], "load_date date, file string, line_no bigint, line_text string")
-    landing_dir = files[0].location.path.rpartition("/load_date=")[0]
-
-    def scan(paths: list[str], partitions: str, **options: str) -> DataFrame:
-        return spark.read.schema(f"value string, {partitions}").options(basePath=landing_dir, **options).text(paths)
-
-    scans = []
-    if folders := [file.location.parent.path for file in files if file.in_parts]:
-        parts = scan(folders, "load_date date, file string", lineSep="\n", pathGlobFilter="part-*")
-        scans.append(parts.select("load_date", "file", *_unpacked_line()))
-    if paths := [file.location.path for file in files if not file.in_parts]:
-        line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
-        columns = aliased({"file": "_metadata.file_name", "line_no": line_no, "line_text": "value"})
-        # A task counts its rows, so it must not be given two files.
-        scans += [scan([path], "load_date date").select("load_date", *columns).where("line_no > 1") for path in paths]
     return union_all(scans).where("line_text <> ''")
 
 
-def list_files(spark: SparkSession, landing_dir: str, load_date: date | None = None) -> list[LandedFile]:
-    """The complete files in a landing folder, for one run date or for all."""
+def list_files(spark: SparkSession, landing_dir: str, run_date: date) -> list[LandedFile]:
+    """The complete files that a landing folder holds for a run."""
     landing = Location(spark, landing_dir)
-    days = [f"load_date={load_date}"] if load_date else landing.names()
-    candidates = (
-        LandedFile.at(landing / day / name / HEADER_FILE if name.startswith("file=") else landing / day / name)
-        for day in days
-        for name in (landing / day).names()
-    )
-    files = [file for file in candidates if file and file.location.exists()]
+    dated = landing / f"load_date={run_date}"
+    folder = dated if dated.exists() else landing
+    headers = (folder / name / HEADER_FILE if name.startswith("file=") else folder / name for name in folder.names())
+    files = [file for header in headers if (file := LandedFile.at(header, run_date)) and header.exists()]
     if repeated := [label for label, forms in Counter(file.label for file in files).items() if forms > 1]:
         raise ValueError(f"Landed more than once, in different forms: {repeated}")
     return files
@@ -175,6 +161,23 @@ class Inbox:
         )
 
 
+def _read_single(file: LandedFile) -> DataFrame:
+    """A large file is read in splits, each numbered from its byte offset on: in order, though with gaps."""
+    line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+    columns = {"load_date": F.lit(file.load_date), "file": F.lit(file.name), "line_no": line_no, "line_text": "value"}
+    return file.location.spark.read.text(file.location.path).select(aliased(columns)).where("line_no > 1")
+
+
+def _read_parts(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
+    """All files in parts share one scan, in which their folder names tell them apart."""
+    return (
+        spark.read.schema("value string, load_date date, file string")
+        .options(basePath=folders[0].parent.parent.path, pathGlobFilter="part-*", lineSep="\n")
+        .text([folder.path for folder in folders])
+        .select("load_date", "file", *_unpacked_line())
+    )
+
+
 def _name(file: Row) -> str:
     return f"{file.source_name}.{file.file_id}"
 

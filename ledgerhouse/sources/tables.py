@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,10 +22,9 @@ from pyspark.sql import functions as F
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.scratch import small_frame
 
-# A table is rewritten once reading it would mean resolving this many upserts.
-MAX_PENDING_UPSERTS = 64
+# A table is rewritten once its appends and upserts have spread it over this many folders.
+MAX_FOLDERS = 64
 
-_MANIFESTS = "manifests"
 _YEAR = "partition_year"
 
 Notes = Mapping[str, Any] | None
@@ -68,11 +69,11 @@ class Table:
     write raises ``FileExistsError`` and changes nothing.
     """
 
-    def __init__(self, location: Location, max_pending_upserts: int = MAX_PENDING_UPSERTS):
+    def __init__(self, location: Location, max_folders: int = MAX_FOLDERS):
         self.spark = location.spark
         self.location = location
-        self.max_pending_upserts = max_pending_upserts
-        self.manifest = next(iter(self._last_manifests(1)), Manifest())
+        self.max_folders = max_folders
+        self.manifest = self._read_manifest(self._last_version())
 
     @property
     def exists(self) -> bool:
@@ -126,7 +127,8 @@ class Table:
 
     def attach(self, paths: Sequence[str], notes: Notes = None) -> Table:
         """Add Parquet files or folders that are already written, without copying them."""
-        self._settle_upserts()
+        if self.manifest.upserts:
+            self.compact()
         added = [Location(self.spark, path).absolute() for path in paths]
         return self._publish(notes, folders=[*self.manifest.folders, *added])
 
@@ -143,7 +145,7 @@ class Table:
 
     def draft_append(self, rows: DataFrame) -> Draft:
         """Write an ``append`` without publishing it yet."""
-        self._settle_upserts()
+        self._compact_if_due(key=[])
         folder, schema = self._write(rows, self.manifest.by_year_of), schema_of(rows)
         changes = {"schema": self.manifest.schema or schema, "folders": [*self.manifest.folders, folder]}
         return Draft(read_folders(self.spark, [folder], schema).drop(_YEAR), partial(self._publish, **changes))
@@ -152,9 +154,7 @@ class Table:
         """Write an ``upsert`` without publishing it yet."""
         if not self.is_written:
             return self.draft_append(rows)
-        pending = len(self.manifest.upserts)
-        if pending >= self.max_pending_upserts or (pending and self.manifest.key != list(key)):
-            self.compact()
+        self._compact_if_due(key)
         change = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
             change = change.unionByName(clear.select(*key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
@@ -171,20 +171,33 @@ class Table:
 
         A folder that a running job may be about to publish is not listed.
         """
-        kept = self._last_manifests(max(kept_versions, 1))
+        oldest = max(self.manifest.version - max(kept_versions, 1) + 1, 0)
+        kept = map(self._read_manifest, range(oldest, self.manifest.version + 1))
         in_use = {path.rpartition("/")[2] for manifest in kept for path in (*manifest.folders, *manifest.upserts)}
-        past = tuple(f"v{version + 1}-" for version in range(kept[-1].version if kept else 0))
+        past = tuple(f"v{version}-" for version in range(1, oldest + 1))
         superseded = (name for name in self.location.names() if name.startswith(past) and name not in in_use)
         return [(self.location / name).path for name in superseded]
 
-    def _settle_upserts(self) -> None:
-        """Pending upserts would hide rows that are added after them."""
-        if self.manifest.upserts:
+    def _compact_if_due(self, key: Sequence[str]) -> None:
+        """Upserts can be followed only by upserts on the same key: they would hide any other rows of their keys."""
+        is_scattered = len(self.manifest.folders) + len(self.manifest.upserts) >= self.max_folders
+        if is_scattered or (self.manifest.upserts and self.manifest.key != list(key)):
             self.compact()
 
-    def _last_manifests(self, count: int) -> list[Manifest]:
-        folder = self.location / _MANIFESTS
-        return [Manifest(**json.loads((folder / name).read_text())) for name in folder.names()[-count:]]
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one however many a stream has left."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _manifest_file(self, version: int) -> Location:
+        return self.location / "manifests" / f"{version:010d}.json"
+
+    def _read_manifest(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self._manifest_file(version).read_text())) if version else Manifest()
 
     def _scan(self, year: int | None) -> DataFrame:
         if self.manifest.by_year_of is None:
@@ -206,6 +219,6 @@ class Table:
     def _publish(self, notes: Notes, **changes: Any) -> Table:
         version = self.manifest.version + 1
         manifest = dataclasses.replace(self.manifest, version=version, notes={**self.notes, **(notes or {})}, **changes)
-        (self.location / _MANIFESTS / f"{version:010d}.json").create(json.dumps(dataclasses.asdict(manifest)))
+        self._manifest_file(version).create(json.dumps(dataclasses.asdict(manifest)))
         self.manifest = manifest
         return self

@@ -25,7 +25,7 @@ def load(spark, warehouse, landing):
     """Load what has landed, and give each file's id, records, malformed records and verdict."""
 
     def run(**options):
-        checked = load_files(warehouse, list_files(spark, str(landing)), **options)
+        checked = load_files(warehouse, list_files(spark, str(landing), DAY), **options)
         return sorted((one.file.file_id, one.records, one.malformed, one.accepted) for one in checked)
 
     return run
@@ -74,11 +74,20 @@ def test_a_compressed_file_with_a_byte_order_mark_and_windows_line_ends(warehous
     assert sorted_rows(warehouse.read("src_cards").select("card_id", "type")) == [(1, "zlatá")]
 
 
+def test_undated_files_serve_runs_without_a_folder_of_their_own(spark, warehouse, landing, load):
+    later = date(1998, 11, 2)
+    write_file(landing, later, "card", [])
+    (landing / "client").write_text("client_id\n5\n")
+    assert load() == [(0, 1, 0, True)]
+    assert sorted_rows(warehouse.read("src_clients").select("client_id", "load_date")) == [(5, DAY)]
+    assert [file.source.name for file in list_files(spark, str(landing), later)] == ["card"]
+
+
 def test_one_delivery_in_two_forms_is_an_error(spark, landing):
     plain = write_file(landing, DAY, "client", clients(1))
     plain.with_name("client.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
     with pytest.raises(ValueError, match="more than once"):
-        list_files(spark, str(landing))
+        list_files(spark, str(landing), DAY)
 
 
 def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, landing):
@@ -86,7 +95,7 @@ def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, landing):
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     lines = [str(number) * (number % 7) for number in range(600)]
     write_file(landing, DAY, "client", lines)
-    read = read_lines(session, list_files(session, str(landing))).select("line_no", "line_text")
+    read = read_lines(session, list_files(session, str(landing), DAY)).select("line_no", "line_text")
     numbers, texts = zip(*sorted_rows(read), strict=True)
     assert read.rdd.getNumPartitions() > 5
     assert list(texts) == list(filter(None, lines))
@@ -97,7 +106,7 @@ def test_a_file_in_parts_counts_only_once_its_header_is_there(spark, landing):
     folder = landing / f"load_date={DAY}" / "file=card.4"
     folder.mkdir(parents=True)
     (folder / "part-0.txt").write_text("9;1;gold\n")
-    assert list_files(spark, str(landing)) == []
+    assert list_files(spark, str(landing), DAY) == []
     (folder / "header.csv").write_text("card_id;type\n")
     (file,) = list_files(spark, str(landing), DAY)
     assert (file.file_id, file.header) == (4, ["card_id", "type"])

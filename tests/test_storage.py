@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.plans.lease import Lease, RunInProgress
-from ledgerhouse.sources import tables
 from ledgerhouse.sources.scratch import materialize, shared_folder
+from ledgerhouse.sources.tables import Table
 from tests.comparing import sorted_rows
 
 PAIRS = "id int, value string"
@@ -23,6 +23,13 @@ def test_an_absent_table_cannot_be_read_and_creating_keeps_existing_rows(warehou
     assert sorted_rows(warehouse.table("pairs").create(PAIRS).read()) == [(1, "a")]
 
 
+def test_a_table_is_opened_at_its_last_version(warehouse):
+    table = warehouse.table("pairs").create(PAIRS)
+    for version in range(1, 19):
+        assert warehouse.table("pairs").manifest.version == version
+        table.attach([])
+
+
 def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(warehouse, frame):
     table = warehouse.table("pairs").replace(frame(PAIRS, [(1, "a")]))
     reader = table.read()
@@ -64,7 +71,7 @@ def test_rows_that_are_appended_after_an_upsert_are_not_hidden_by_it(warehouse,
 
 
 def test_a_table_compacts_itself(warehouse, frame):
-    table = tables.Table(warehouse.location / "pairs", max_pending_upserts=2)
+    table = Table(warehouse.location / "pairs", max_folders=3)
     for number in range(4):
         table.upsert(frame(PAIRS, [(0, str(number)), (number + 1, None)]), ["id"])
     assert len(table.manifest.upserts) == 1
