@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from ledgerhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# How many dated hops a task holds in memory, on average.
+# About how many hops a task holds in memory.
 HOPS_PER_TASK = 2_000_000
 
 _NEVER = 2**31 - 1
@@ -28,19 +27,17 @@ def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HO
     ``starts`` has ``node`` and ``day``. A hop leads from ``source`` to ``target`` on its ``day``, if the
     source was reached by then. Each pass drops the hops that can no longer improve their target, and lets
     every task follow its share of the rest as far as they lead, so a long chain does not need one pass per
-    hop. Shares are slices of time, since the next hop of a chain tends to be near in time. It ends when no
-    hop improves anything.
+    hop. Shares are slices of time. A chain never goes back in time, so it enters each at most once, unless a
+    slice ends within one of its days. The search ends when no hop improves anything.
     """
-    # A link's distinct days are bounded by the calendar.
-    links = hops.groupBy("source", "target").agg(F.collect_set(F.unix_date("day")).alias("days"))
+    hops = hops.select("source", "target", F.unix_date("day").alias("day")).distinct()
     reached = _earliest(starts.select("node", F.unix_date("day").alias("day")))
     while True:
-        links = materialize(_open_links(links, reached))
-        is_usable = F.array_max("days") >= F.col("source_day")
-        usable, open_hops = links.agg(F.count_if(is_usable), F.sum(F.size("days"))).first()
+        hops = materialize(_open_hops(hops, reached))
+        count, usable = hops.agg(F.count("*"), F.count_if(F.col("day") >= F.col("source_day"))).first()
         if not usable:
             return reached.select("node", F.date_from_unix_date("day").alias("day"))
-        shares = links.repartitionByRange(math.ceil(open_hops / hops_per_task), F.array_max("days"), "source", "target")
+        shares = hops.repartitionByRange(math.ceil(count / hops_per_task), "day", "source", "target")
         reached = _earliest(reached.union(shares.mapInArrow(_follow, "node string, day int")))
 
 
@@ -48,28 +45,26 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
     return materialize(arrivals.groupBy("node").agg(F.min("day").alias("day")))
 
 
-def _open_links(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """The links with the days that would improve their target, and the day on which their source is reached."""
-    improving = F.filter("days", lambda day: F.isnull("target_day") | (day < F.col("target_day")))
+def _open_hops(hops: DataFrame, reached: DataFrame) -> DataFrame:
+    """The hops that would improve their target, each with the day on which its source is reached, if it is."""
     return (
-        links.join(reached.toDF("target", "target_day"), "target", "left")
-        .where("target_day IS NULL OR array_min(days) < target_day")
-        .select("source", "target", improving.alias("days"))
+        hops.join(reached.toDF("target", "target_day"), "target", "left")
+        .where("target_day IS NULL OR day < target_day")
+        .select("source", "target", "day")
         .join(reached.toDF("source", "source_day"), "source", "left")
     )
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The arrivals that one task's links allow, starting from all sources that are already reached."""
+    """The arrivals that one task's hops allow, starting from all sources that are already reached."""
     if not (share := list(batches)):
         return
-    links = pa.concat_batches(share)
-    nodes = pa.concat_arrays([links["source"], links["target"]]).dictionary_encode()
+    hops = pa.concat_batches(share)
+    nodes = pa.concat_arrays([hops["source"], hops["target"]]).dictionary_encode()
     sources, targets = np.split(nodes.indices.to_numpy(), 2)
     known = np.full(len(nodes.dictionary), _NEVER, dtype=np.int32)
-    known[sources] = links["source_day"].fill_null(_NEVER).to_numpy()
-    link_of_hop = pc.list_parent_indices(links["days"]).to_numpy()
-    arrivals = _relax(known.copy(), sources[link_of_hop], targets[link_of_hop], links["days"].flatten().to_numpy())
+    known[sources] = hops["source_day"].fill_null(_NEVER).to_numpy()
+    arrivals = _relax(known.copy(), sources, targets, hops["day"].to_numpy())
     improved = arrivals < known
     yield pa.record_batch({"node": nodes.dictionary.filter(improved), "day": arrivals[improved]})
 
