@@ -7,7 +7,6 @@ without being copied. No row is visible before its whole file has passed.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -42,12 +41,13 @@ _REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class CheckedFile:
-    """The verdict on a file, and the folder that holds its parsed records."""
+    """The verdict on a file, and the folder that holds its parsed records. ``checksum`` covers the malformed ones."""
 
     file: LandedFile
     folder: str
     records: int
     malformed: int
+    checksum: int
     accepted: bool
 
     @property
@@ -108,14 +108,14 @@ def check_files(
 
     # Transactions are listed last and take longest, so they start first.
     side_by_side(load.spark, write, reversed(by_source))
-    counts = _count_records(load) if files else Counter()
+    tallies = _tally(load) if files else {}
     checked = []
     for name, own in by_source.items():
         for number, file in enumerate(own):
-            malformed = counts[name, number, True]
-            records = counts[name, number, False] + malformed
-            folder = load / f"source={name}" / f"file_number={number}"
-            checked.append(CheckedFile(file, folder.path, records, malformed, malformed <= budget * records))
+            malformed, checksum = tallies.get((name, number, True), (0, 0))
+            well_formed, _ = tallies.get((name, number, False), (0, 0))
+            records, folder = well_formed + malformed, load / f"source={name}" / f"file_number={number}"
+            checked.append(CheckedFile(file, folder.path, records, malformed, checksum, malformed <= budget * records))
     return checked
 
 
@@ -125,9 +125,9 @@ def accepted_rows(spark: SparkSession, checked: Sequence[CheckedFile], source: S
 
 
 def quarantine(warehouse: Warehouse, checked: Sequence[CheckedFile]) -> None:
-    """Keep the malformed records of the files, refused ones too, once for each time a file was sent."""
+    """Keep the malformed records of the files, refused ones too. A file that comes again unchanged adds none."""
     table = warehouse.table(QUARANTINE)
-    sent = {f"{result.file.label} at {result.file.sent_at}": result for result in checked if result.malformed}
+    sent = {f"{result.file.label} {result.checksum}": result for result in checked if result.malformed}
     new = {label: result for label, result in sent.items() if label not in table.notes}
 
     def records(accepted: bool) -> DataFrame:
@@ -150,15 +150,15 @@ def load_report(spark: SparkSession, checked: Sequence[CheckedFile]) -> DataFram
     return small_frame(spark, map(row, checked), _REPORT_SCHEMA)
 
 
-def _count_records(load: Location) -> Counter:
-    """Records by source, file number and whether they are malformed. Folder names hold all three."""
-    groups = ["source", "file_number", "malformed"]
-    reader = load.spark.read.schema("line_no bigint, source string, file_number int, malformed boolean")
-    return Counter({row[:-1]: row[-1] for row in reader.parquet(load.path).groupBy(groups).count().collect()})
+def _tally(load: Location) -> dict[tuple[str, int, bool], tuple[int, int]]:
+    """The count and checksum of the written records by source, file number and whether they are malformed."""
+    reader = load.spark.read.schema("line_text string, source string, file_number int, malformed boolean")
+    parts = reader.parquet(load.path).groupBy("source", "file_number", "malformed")
+    return {row[:3]: row[3:] for row in parts.agg(F.count("*"), F.try_sum(F.hash("line_text"))).collect()}
 
 
 def _note(result: CheckedFile, budget: Fraction) -> dict:
-    verdict = {name: getattr(result, name) for name in ("folder", "records", "malformed", "accepted")}
+    verdict = {name: getattr(result, name) for name in ("folder", "records", "malformed", "checksum", "accepted")}
     return {"verdict": verdict, "sent_at": result.file.sent_at, "budget": str(budget)}
 
 

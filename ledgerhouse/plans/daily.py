@@ -133,8 +133,13 @@ def adopt_exports(warehouse: Warehouse, export_dir: str) -> None:
     """Start a warehouse from ``<table>.parquet`` exports of earlier loads, and build all models from them.
 
     The exports are not copied. They become the first folders of the raw tables and must stay where they are.
+    Once runs have started, adopting the same exports does nothing and adopting others is refused.
     """
     with _lease(warehouse):
+        if RunLog(warehouse).dates("started"):
+            if any(warehouse.table(name).notes.get("adopted") != export_dir for name in BY_TABLE):
+                raise ValueError("Exports can be adopted only before the first run")
+            return
         for name in BY_TABLE:
             table = warehouse.raw_table(name)
             if "adopted" not in table.notes:

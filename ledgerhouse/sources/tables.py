@@ -87,7 +87,7 @@ class Table:
 
     @property
     def notes(self) -> Mapping[str, Any]:
-        """What the writers so far have noted. A later note replaces an earlier one of the same name."""
+        """What writers have noted since the content was last replaced."""
         return self.manifest.notes
 
     def create(self, schema: str) -> Table:
@@ -121,9 +121,9 @@ class Table:
         return wanted(standing).select(columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, notes: Notes = None, by_year_of: str | None = None) -> Table:
-        """Make the rows the whole content, partitioned by the year of a date column if one is named."""
-        folder = self._write(rows, by_year_of)
-        return self._publish(notes, schema=schema_of(rows), folders=[folder], upserts=[], by_year_of=by_year_of)
+        """Make the rows and notes the whole content, partitioned by the year of a date column if one is named."""
+        content = {"schema": schema_of(rows), "folders": [self._write(rows, by_year_of)], "by_year_of": by_year_of}
+        return self._advance(Manifest(**content, notes=dict(notes or {})))
 
     def attach(self, paths: Sequence[str], notes: Notes = None) -> Table:
         """Add Parquet files or folders that are already written, without copying them."""
@@ -164,7 +164,7 @@ class Table:
 
     def compact(self) -> Table:
         """Rewrite the table into one folder with all upserts applied."""
-        return self.replace(self.read(), by_year_of=self.manifest.by_year_of)
+        return self.replace(self.read(), self.notes, self.manifest.by_year_of)
 
     def superseded_folders(self, kept_versions: int = 2) -> list[str]:
         """The table's own folders that none of its last versions reads, for a retention job to remove.
@@ -217,8 +217,10 @@ class Table:
         return folder
 
     def _publish(self, notes: Notes, **changes: Any) -> Table:
-        version = self.manifest.version + 1
-        manifest = dataclasses.replace(self.manifest, version=version, notes={**self.notes, **(notes or {})}, **changes)
-        self._manifest_file(version).create(json.dumps(dataclasses.asdict(manifest)))
+        return self._advance(dataclasses.replace(self.manifest, notes={**self.notes, **(notes or {})}, **changes))
+
+    def _advance(self, manifest: Manifest) -> Table:
+        manifest = dataclasses.replace(manifest, version=self.manifest.version + 1)
+        self._manifest_file(manifest.version).create(json.dumps(dataclasses.asdict(manifest)))
         self.manifest = manifest
         return self

@@ -124,6 +124,16 @@ def test_a_skipped_run_no_longer_blocks_and_time_does_not_go_back(spark, warehou
         run(MONDAY)
 
 
+def test_adopting_again_does_not_publish_the_rows_of_a_failed_run(spark, warehouse, data_dirs, tmp_path):
+    adopt_exports(warehouse, data_dirs["empty"])
+    made_up.write_file(tmp_path, MONDAY, "client", ["1;706213;1"])
+    assert run_daily(spark, str(tmp_path), warehouse.location.path, MONDAY).status is Status.FAILED
+    adopt_exports(warehouse, data_dirs["empty"])
+    assert (warehouse.read("src_clients").count(), warehouse.read("dim_client").count()) == (1, 0)
+    with pytest.raises(ValueError, match="before the first run"):
+        adopt_exports(warehouse, data_dirs["awkward"])
+
+
 def test_only_one_run_is_active_at_a_time(spark, warehouse, tmp_path):
     made_up.write_file(tmp_path, MONDAY, "client", ["1;706213;1"])
     run = spark, str(tmp_path), warehouse.location.path, MONDAY

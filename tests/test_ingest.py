@@ -60,6 +60,8 @@ def test_columns_are_found_by_name_and_each_fault_has_its_reason(warehouse, land
 def test_a_file_is_loaded_once_and_a_refused_one_can_be_replaced(warehouse, landing, load):
     os.utime(write_file(landing, DAY, "client", clients(1, 1)), (0, 0))
     assert load() == load() == [(0, 2, 1, False)]
+    os.utime(write_file(landing, DAY, "client", clients(1, 1)), (1, 1))
+    assert load() == [(0, 2, 1, False)]
     write_file(landing, DAY, "client", clients(2))
     assert load() == load() == [(0, 2, 0, True)]
     assert (warehouse.read("src_clients").count(), warehouse.read(QUARANTINE).count()) == (2, 1)

@@ -46,6 +46,12 @@ def test_failed_and_unpublished_writes_change_nothing(warehouse, frame):
     assert (sorted_rows(warehouse.read("pairs")), warehouse.table("pairs").notes) == ([(1, "a")], {"run": 1})
 
 
+def test_notes_outlast_a_compaction_but_not_a_replacement(warehouse, frame):
+    table = warehouse.table("pairs").append(frame(PAIRS, []), {"run": 1}).append(frame(PAIRS, []), {"file": "a"})
+    assert table.compact().notes == {"run": 1, "file": "a"}
+    assert table.replace(frame(PAIRS, [])).notes == {}
+
+
 def test_of_two_writers_the_later_one_fails(warehouse, frame):
     one, other = warehouse.table("pairs"), warehouse.table("pairs")
     one.replace(frame(PAIRS, [(1, "one")]))
