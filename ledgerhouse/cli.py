@@ -60,7 +60,7 @@ def _skip(arguments: Namespace) -> None:
 
 
 def _reduce(arguments: Namespace) -> None:
-    """Store the last row of each id, which spares every job a shuffle until the next load."""
+    """Store the last row of each id, so that runs and jobs no longer read the loads so far."""
     warehouse = _warehouse(arguments)
     reduce_raw_tables(warehouse.raw(), warehouse)
 

@@ -14,11 +14,11 @@ from ledgerhouse.sources.warehouse import RawTables, Warehouse
 def reduce_raw_tables(raw: RawTables, warehouse: Warehouse) -> None:
     """Write the last row of each id of all raw tables. The loads stay as they are: histories need them.
 
-    If the raw tables are the warehouse's own, its jobs read these copies until the next load.
+    If the raw tables are the warehouse's own, its jobs from now on read these copies in place of the loads so far.
     """
 
     def write(source: Source) -> None:
-        notes = {"reduces": raw.version(source.table)}
+        notes = {"through_folder": raw.newest_folder(source.table)}
         warehouse.table(source.reduced_table).replace(raw.current(source.table), notes)
 
     side_by_side(warehouse.spark, write, SOURCES)

@@ -15,7 +15,7 @@ from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
 from ledgerhouse.sources.scratch import scratch_folder
-from ledgerhouse.sources.tables import Table
+from ledgerhouse.sources.tables import Table, read_folders
 
 # Changes raw rows one by one. The id stays the first column, and the load order is kept.
 Preparation = Callable[[DataFrame], DataFrame]
@@ -71,14 +71,13 @@ class RawTables:
         """Every row ever loaded, with redeliveries and corrected rows."""
         return self._read(table)
 
-    def version(self, table: str) -> str | None:
-        """A text that changes whenever the table does, or ``None`` if there is no telling."""
+    def newest_folder(self, table: str) -> str | None:
+        """The folder that was last added to a stored table, which marks how far it reaches."""
         return None
 
     def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
         """The last row of each id. ``prepare`` runs before the shuffle, and so only once however it is filtered."""
-        rows = prepare(self.loads(table))
-        return latest_per_key(rows, rows.columns[:1], LOAD_ORDER)
+        return _last_rows(prepare(self.loads(table)))
 
     def snapshots(self, table: str) -> DataFrame:
         """The last row of each id in each load."""
@@ -99,18 +98,25 @@ class RawTables:
 
 
 class _StoredRawTables(RawTables):
-    """While the reduced copy of a table is up to date, its current rows are read without a shuffle."""
+    """Current rows come from a table's reduced copy, if it has one, and the loads that were added since."""
 
     def __init__(self, warehouse: Warehouse):
         self._table = cache(warehouse.table)
         super().__init__(lambda table: self._table(table).read().drop("file_id"))
 
-    def version(self, table: str) -> str:
-        stored = self._table(table)
-        return f"{stored.location.absolute()} {stored.manifest.version}"
+    def newest_folder(self, table: str) -> str | None:
+        return next(reversed(self._table(table).manifest.folders), None)
 
     def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
-        reduced = self._table(BY_TABLE[table].reduced_table)
-        if reduced.notes.get("reduces") == self.version(table):
-            return prepare(reduced.read())
-        return super().current(table, prepare)
+        source, folders = BY_TABLE[table], self._table(table).manifest.folders
+        reduced = self._table(source.reduced_table)
+        reached = reduced.notes.get("through_folder")
+        if reached not in folders:
+            return super().current(table, prepare)
+        if later := folders[folders.index(reached) + 1 :]:
+            return _last_rows(prepare(reduced.read().union(read_folders(reduced.spark, later, source.schema))))
+        return prepare(reduced.read())
+
+
+def _last_rows(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, rows.columns[:1], LOAD_ORDER)

@@ -55,19 +55,23 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(
     assert read == ["trans_id", "account_id", "date", "balance", "load_date", "line_no"]
 
 
-def test_a_reduced_copy_spares_the_shuffle_until_the_next_load(warehouse, data_dirs, plan_of):
+def test_a_reduced_copy_stands_in_for_the_loads_before_it(warehouse, data_dirs, plan_of):
     def load(table, data):
         warehouse.raw_table(table).attach([f"{data_dirs[data]}/{table}.parquet"])
 
+    def transactions():
+        raw = warehouse.raw()
+        from_copy = Ledger(raw).transactions
+        assert_same(from_copy, Ledger(RawTables(raw.loads)).transactions)
+        assert not any(data_dirs["awkward"] in file for file in from_copy.inputFiles())
+        return from_copy
+
     for table in BY_TABLE:
         load(table, "awkward")
-    from_loads = Ledger(warehouse.raw()).transactions
     reduce_raw_tables(warehouse.raw(), warehouse)
-    from_copy = Ledger(warehouse.raw()).transactions
-    assert_same(from_copy, from_loads)
-    assert "Exchange" not in operators(plan_of(from_copy))
-    load("src_transactions", "empty")
-    assert "Exchange" in operators(plan_of(Ledger(warehouse.raw()).transactions))
+    assert "Exchange" not in operators(plan_of(transactions()))
+    load("src_transactions", "sample")
+    assert "Exchange" in operators(plan_of(transactions()))
 
 
 def test_the_daily_fact_is_one_hash_aggregation(cluster, data_dirs, plan_of, tmp_path):
