@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.concurrency import side_by_side
 from ledgerhouse.functions.codes import Operation
 from ledgerhouse.functions.columns import is_one_of, sums
 from ledgerhouse.learning.scaling import standard_scores
@@ -15,15 +16,22 @@ from ledgerhouse.sources.scratch import materialize
 MEASURES = ("activity", "size", "cash_share", "overdrawn_share")
 
 
-def behaviour_segments(transactions: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each account's four ``MEASURES`` and its k-means segment, with all measures scaled to unit variance."""
+def behaviour_segments(transactions: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Each account's four ``MEASURES`` and its k-means segment, with all measures scaled to unit variance.
+
+    k-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
+    """
     profiles = materialize(_profiles(transactions))
     vector = standard_scores(profiles, MEASURES)
     if vector is None:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", vector)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.003, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.003, predictionCol="segment").fit(points)
+
+    best = min(side_by_side(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def _profiles(transactions: DataFrame) -> DataFrame:

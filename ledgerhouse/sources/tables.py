@@ -55,10 +55,10 @@ class Manifest:
 
 @dataclass(frozen=True)
 class Draft:
-    """A change whose ``rows`` are written and can be read, but are no part of the table until it is published."""
+    """A change whose ``rows`` are written and can be read. ``publish``, which takes notes, makes it visible."""
 
     rows: DataFrame
-    publish: Callable[[Notes], Table]
+    publish: Callable[..., Table]
 
 
 class Table:
@@ -92,7 +92,7 @@ class Table:
 
     def create(self, schema: str) -> Table:
         """Make an empty table unless there is one."""
-        return self if self.exists else self._publish(None, schema=schema)
+        return self if self.exists else self._publish(schema=schema)
 
     def read(self, matching: DataFrame | None = None, year: int | None = None) -> DataFrame:
         """The rows of the table.
@@ -216,7 +216,7 @@ class Table:
             rows.withColumn(_YEAR, F.year(by_year_of)).write.parquet(folder, partitionBy=_YEAR)
         return folder
 
-    def _publish(self, notes: Notes, **changes: Any) -> Table:
+    def _publish(self, notes: Notes = None, **changes: Any) -> Table:
         return self._advance(dataclasses.replace(self.manifest, notes={**self.notes, **(notes or {})}, **changes))
 
     def _advance(self, manifest: Manifest) -> Table:

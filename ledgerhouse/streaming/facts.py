@@ -26,7 +26,7 @@ _DAY = ["account_id", "transaction_date"]
 _VALUES = ["transaction_type", "transaction_amount", "account_balance_after_transaction"]
 
 
-def fix_owners(warehouse: Warehouse, raw: RawTables) -> None:
+def freeze_owners(warehouse: Warehouse, raw: RawTables) -> None:
     """Store the owners that ``transaction_fact`` uses, unless they are stored. They outlast its restarts."""
     table = warehouse.table(LIVE_OWNERS)
     if not table.exists:
@@ -35,7 +35,7 @@ def fix_owners(warehouse: Warehouse, raw: RawTables) -> None:
 
 def transaction_fact(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``LIVE_FACT`` current, with the owners that the warehouse knew when the stream first started."""
-    fix_owners(warehouse, warehouse.raw())
+    freeze_owners(warehouse, warehouse.raw())
     return into_warehouse(staging.decode(feed, "stg_transactions", *LOAD_ORDER), _update_fact, warehouse, LIVE_FACT)
 
 
@@ -69,4 +69,4 @@ def _update_balances(warehouse: Warehouse, batch: DataFrame, number: int) -> Non
             balances.upsert(marts.daily_balances(rows), marts.ACCOUNT_DAY, clear=touched.toDF(*marts.ACCOUNT_DAY))
     else:
         balances.replace(marts.daily_balances(fresh.rows))
-    fresh.publish(None)
+    fresh.publish()

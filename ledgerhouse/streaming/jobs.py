@@ -31,7 +31,7 @@ def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the transaction fact current as transactions and their corrections arrive."""
     warehouse = Warehouse(spark)
-    facts.fix_owners(warehouse, RawTables.open(spark, data_dir))
+    facts.freeze_owners(warehouse, RawTables.open(spark, data_dir))
     return _backfill(warehouse, facts.LIVE_FACT, data_dir, "src_transactions").drop(*LOAD_ORDER)
 
 
