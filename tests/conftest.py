@@ -23,6 +23,16 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Thousands of tiny stages run once each, so the JVM's optimising compiler costs more than it gains.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Any join without a condition fails.
+    "spark.sql.crossJoin.enabled": "false",
+}
+
+# The awkward data gets the plans of a large cluster, a time zone with skipped midnights and sorted writes.
+AWKWARD_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.sql.maxConcurrentOutputFileWriters": "0",
 }
 
 
@@ -47,13 +57,13 @@ def data_dirs(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def pending_results(spark, data_dirs, request):
-    """Every job that a selected test asks for. The awkward data gets the join plans of a large cluster."""
+    """Every job that a selected test asks for."""
 
     def run(job, data):
         session = spark.newSession()
         if data == "awkward":
-            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-            session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+            for name, value in AWKWARD_SETTINGS.items():
+                session.conf.set(name, value)
         return all_jobs()[job](session, data_dirs[data]).toArrow()
 
     wanted = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
