@@ -50,12 +50,15 @@ def with_blocks(
     groups, positions = (column.to_numpy() for column in sample.toArrow().columns)
     seen, sizes = np.unique(groups, return_counts=True)
     large = seen[sizes * blocks >= len(groups)]
-    if not large.size:
+    if group and not large.size:
         return rows.withColumn(BLOCK, F.lit(0))
 
-    cuts = np.unique(np.quantile(positions[np.isin(groups, large)], np.arange(1, blocks) / blocks, method="lower"))
+    crowded = positions[np.isin(groups, large)] if large.size else [0.0]
+    cuts = np.unique(np.quantile(crowded, np.arange(1, blocks) / blocks, method="lower"))
     bucketizer = Bucketizer(splits=[-np.inf, *cuts.tolist(), np.inf], inputCol="_position", outputCol=BLOCK)
-    block = F.when(fingerprint.isin(large.tolist()), F.col(BLOCK).cast("int")).otherwise(0)
+    block = F.col(BLOCK).cast("int")
+    if group:
+        block = F.when(fingerprint.isin(large.tolist()), block).otherwise(0)
     return bucketizer.transform(rows.withColumn("_position", position)).withColumn(BLOCK, block).drop("_position")
 
 

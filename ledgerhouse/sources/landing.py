@@ -164,8 +164,9 @@ class Inbox:
 def _read_single(file: LandedFile) -> DataFrame:
     """A large file is read in splits, each numbered from its byte offset on: in order, though with gaps."""
     line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
-    columns = {"load_date": F.lit(file.load_date), "file": F.lit(file.name), "line_no": line_no, "line_text": "value"}
-    return file.location.spark.read.text(file.location.path).select(aliased(columns)).where("line_no > 1")
+    day = F.lit(file.load_date)
+    columns = aliased({"load_date": day, "file": "_metadata.file_name", "line_no": line_no, "line_text": "value"})
+    return file.location.spark.read.text(file.location.path).select(columns).where("line_no > 1")
 
 
 def _read_parts(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
