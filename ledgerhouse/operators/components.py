@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.tasks import ship_with_tasks
-from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.sources.scratch import Steps, materialize
 
 ship_with_tasks(__name__)
 
@@ -34,13 +34,15 @@ def connected_components(edges: DataFrame, one: str, other: str, chunk_size: int
     # Only now can a node have very many parents, which rebalancing spreads. A merge leaves it one per chunk.
     links = links.where("node <> parent").hint("rebalance", "node")
     merge = partial(_merge_in_chunks, chunk_size=chunk_size)
-    while True:
-        links = materialize(links.sortWithinPartitions("node").mapInArrow(merge, "node bigint, parent bigint"))
-        if _are_stars(links):
-            return links.distinct().withColumnRenamed("parent", "component")
-        above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = lookup(links, above, "parent").select("node", F.coalesce("grandparent", "parent").alias("parent"))
-        links = jumped.repartition("node").distinct()
+    with Steps(edges.sparkSession) as steps:
+        while True:
+            merged = links.sortWithinPartitions("node").mapInArrow(merge, "node bigint, parent bigint")
+            links = steps.write("links", merged)
+            if _are_stars(links):
+                return materialize(links.distinct().withColumnRenamed("parent", "component"))
+            above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+            jumped = lookup(links, above, "parent").select("node", F.coalesce("grandparent", "parent").alias("parent"))
+            links = jumped.repartition("node").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -55,13 +57,13 @@ def _merge_in_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iter
     for batch in batches:
         held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
         while held.shape[1] > chunk_size:
-            yield _stars(held[:, :chunk_size])
+            yield stars(held[:, :chunk_size])
             held = held[:, chunk_size - 1 :]
-    yield _stars(held)
+    yield stars(held)
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
-    """Link every node straight to the smallest node that these links connect it to."""
+def stars(links: np.ndarray) -> pa.RecordBatch:
+    """Link every node straight to the smallest node that these links, one per column, connect it to."""
     nodes, ends = np.unique(links, return_inverse=True)
     ends = ends.reshape(links.shape)
     roots = np.arange(len(nodes))

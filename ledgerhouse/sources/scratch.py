@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.sources.filesystem import Location
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -50,6 +52,38 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """The written results of a job with many steps, each kept only as long as it is needed.
+
+    Writing under a name that is in use replaces that result, so a loop holds one pass on disk and not all of
+    them. Nothing written here outlasts the ``with`` block: ``materialize`` what the job returns. Within the
+    block Spark also drops the shuffle files of a step as soon as the step has ended.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._held: dict[str, ExitStack] = {}
+        self._all = ExitStack()
+
+    def __enter__(self) -> Steps:
+        settings = self._spark.conf
+        if settings.get(_DROP_SHUFFLE_FILES) != "true":
+            settings.set(_DROP_SHUFFLE_FILES, "true")
+            self._all.callback(settings.set, _DROP_SHUFFLE_FILES, "false")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._all.close()
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back. They may be computed from the result that they replace."""
+        holder = self._all.enter_context(ExitStack())
+        written = materialize(rows, holder.enter_context(passing_folder(self._spark, name)))
+        self._held.get(name, ExitStack()).close()
+        self._held[name] = holder
+        return written
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Handed over as Arrow, they need no Python worker."""
     struct = StructType.fromDDL(schema)
