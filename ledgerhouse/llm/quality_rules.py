@@ -53,23 +53,20 @@ def mark_trusted(
 
 
 def fit_likelihood_ratio(
-    docs: DataFrame, *, trusted: str = "trusted", text: str = "text", buckets: int = 16_384, smoothing: float = 10.0
+    docs: DataFrame, *, trusted: str = "trusted", text: str = "text", buckets: int = 65_536, smoothing: float = 4.0
 ) -> LikelihoodRatio:
     """Count the n-grams of all documents, and of the ``trusted`` ones among them, in one pass.
 
-    The target is smoothed towards the corpus with ``smoothing`` n-grams per bucket, so a small target says little,
-    and without any trusted text every ratio is 0. Only one row per bucket and task is shuffled.
+    The corpus is scaled to the size of the target, and both get ``smoothing`` more n-grams in each bucket. So rare
+    n-grams say little, and without any trusted text every ratio is 0. One row per bucket and task is shuffled.
     """
     split = docs.select(named(trusted).alias("trusted"), words(text_of(text)).alias("words"))
     ngrams = split.select("trusted", F.explode(_buckets(F.col("words"), buckets)).alias("bucket"))
     counts = ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target")).collect()
     all_raw, all_target = sum(row.raw for row in counts), sum(row.target for row in counts)
-    prior = smoothing * buckets
     millionths = [0] * buckets
     for bucket, raw, target in counts:
-        in_corpus = raw / all_raw
-        in_target = (target + prior * in_corpus) / (all_target + prior)
-        millionths[bucket] = round(_UNITS * math.log(in_target / in_corpus))
+        millionths[bucket] = round(_UNITS * math.log((target + smoothing) / (raw * all_target / all_raw + smoothing)))
     return LikelihoodRatio(tuple(millionths))
 
 
@@ -80,7 +77,7 @@ def apply_quality_rules(
     text: str = "text",
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    min_log_ratio: float = -0.1,
+    min_log_ratio: float = -0.15,
 ) -> DataFrame:
     """Add each document's counts and verdict, without a shuffle.
 
