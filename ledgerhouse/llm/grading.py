@@ -28,7 +28,8 @@ class HashedTokens:
     """The features of texts: for each hash bucket, the root of its share of the text's tokens and token pairs.
 
     A token is a run of letters and digits, or a run of symbols; all that is not ASCII counts as a letter. Case is
-    kept, as shouting tells of quality. The root gives every text the same norm, whatever its length.
+    kept, as shouting tells of quality. A pair that recurs also counts in a bucket for the order of magnitude of its
+    repeats, which shows repetition whatever the words. The root gives every text the same norm, whatever its length.
     """
 
     buckets: int
@@ -43,7 +44,9 @@ class HashedTokens:
         rows = owners[starts[is_token]].astype(np.int64) * self.buckets
         adjacent = rows[1:] == rows[:-1]
         pairs = (rows[1:] + _mixed(_mixed(tokens[:-1]) + tokens[1:]) % self.buckets)[adjacent]
-        cells, counts = tally(np.concatenate([rows + _mixed(tokens) % self.buckets, pairs]))
+        recurring, times = tally(pairs)
+        repeats = np.repeat(recurring - recurring % self.buckets + np.log2(times).astype(int) % self.buckets, times - 1)
+        cells, counts = tally(np.concatenate([rows + _mixed(tokens) % self.buckets, pairs, repeats]))
         rows, columns = np.divmod(cells, self.buckets)
         return SparseRows(len(sizes), rows, columns, np.sqrt(counts / np.bincount(rows, counts)[rows]))
 
