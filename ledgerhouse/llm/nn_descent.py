@@ -188,7 +188,7 @@ def _improved(lists: DataFrame | None, found: DataFrame, search: Descent) -> Dat
     directions = F.inline(F.when(is_link, F.array(there, back)).otherwise(F.array(there)))
     edges = found.select(directions, "cosine", F.lit(True).alias("fresh"))
     if lists is not None:
-        edges = edges.union(lists.select(edges.columns))
+        edges = edges.union(lists.select("node", "neighbour", "cosine", F.lit(False)))
     merged = edges.repartition("node").groupBy("node", "neighbour")
     merged = merged.agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
 
