@@ -32,9 +32,11 @@ class LikelihoodRatio:
 
     def per_ngram(self, word_array: Column) -> Column:
         """The mean log ratio of a text's n-grams in nats, and 0 for a text without words."""
-        table = F.from_json(F.lit(json.dumps(self.millionths)), "array<bigint>")
-        buckets = _buckets(word_array, len(self.millionths))
-        total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + table[bucket])
+        buckets, zero = _buckets(word_array, len(self.millionths)), F.lit(0).cast("bigint")
+        total = let(
+            F.from_json(F.lit(json.dumps(self.millionths)), "array<bigint>"),
+            lambda table: F.aggregate(buckets, zero, lambda so_far, bucket: so_far + table[bucket]),
+        )
         return total / F.greatest(2 * F.size(word_array) - 1, F.lit(1)) / _UNITS
 
 
