@@ -64,8 +64,8 @@ class Vocabulary:
             encoding = tiktoken.Encoding("given", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
 
             def cut(content: str) -> list[bytes]:
-                parts = (encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(content))
-                ids = b"".join(part.astype(id_type).tobytes() for part in parts) + end
+                parts = map(encoding.encode_ordinary, _parts(content))
+                ids = b"".join(np.fromiter(part, id_type, len(part)).tobytes() for part in parts) + end
                 return [ids[start : start + step] for start in range(0, len(ids), step)]
 
             for texts in batches:
