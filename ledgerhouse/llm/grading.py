@@ -17,10 +17,8 @@ from ledgerhouse.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SPACE, _LETTER, _SYMBOL = range(3)
-_KIND_OF_BYTE = np.array(
-    [_LETTER if byte > 127 or chr(byte).isalnum() else _SPACE if chr(byte).isspace() else _SYMBOL for byte in range(256)],
-    np.uint8,
-)
+_KIND_OF_BYTE = np.full(256, _LETTER, np.uint8)
+_KIND_OF_BYTE[:128] = [_LETTER if c.isalnum() else _SPACE if c.isspace() else _SYMBOL for c in map(chr, range(128))]
 
 
 @dataclass(frozen=True)
@@ -38,7 +36,8 @@ class HashedTokens:
         data, sizes = joined_bytes(texts)
         kinds, owners = _KIND_OF_BYTE[data], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         starts = run_starts(kinds, owners)
-        places = np.arange(len(data), dtype=np.uint32) - starts.astype(np.uint32).repeat(np.diff(starts, append=len(data)))
+        lengths = np.diff(starts, append=len(data))
+        places = np.arange(len(data), dtype=np.uint32) - starts.astype(np.uint32).repeat(lengths)
         is_token = kinds[starts] != _SPACE
         tokens = np.add.reduceat(_mixed(places << 8 | data), starts, dtype=np.uint32)[is_token]
         rows = owners[starts[is_token]].astype(np.int64) * self.buckets

@@ -42,7 +42,7 @@ _ENTRIES = "cell bigint, fingerprint bigint, indexed boolean, probing boolean"
 class Partition:
     """Some of the bits, with histograms of all fingerprints over blocks of those bits.
 
-    ``nearby[b][value, d]`` is the share of fingerprints that differ from ``value`` in exactly ``d`` bits of block ``b``.
+    ``nearby[b][value, d]`` is the share of fingerprints that differ from ``value`` in ``d`` bits of block ``b``.
     """
 
     blocks: list[list[int]]
@@ -177,7 +177,8 @@ def _probe(
             yield _entries(cells, prints, True, threshold >= 0)
             for flipped in range(1, threshold.max(initial=0) + 1):
                 flips, reaching = _flips(partition.bits, flipped), threshold >= flipped
-                yield _entries((cells[reaching, None] ^ flips).ravel(), prints[reaching].repeat(len(flips)), False, True)
+                probed = (cells[reaching, None] ^ flips).ravel()
+                yield _entries(probed, prints[reaching].repeat(len(flips)), False, True)
 
 
 def _entries(cells: np.ndarray, prints: np.ndarray, indexed: bool, probing: np.ndarray | bool) -> pa.RecordBatch:

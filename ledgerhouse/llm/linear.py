@@ -147,7 +147,8 @@ def _loss_and_gradient(batches: Iterator[pa.RecordBatch], model: Broadcast) -> I
             data, sizes = joined_bytes(batch["features"][some])
             records, rows = data.view(_FEATURE), np.repeat(np.arange(len(sizes)), sizes // _FEATURE.itemsize)
             sparse = SparseRows(len(sizes), rows, records["column"].astype(np.intp), records["value"])
-            loss, by_score, by_threshold = _likelihood(sparse.times(weights), batch["grade"][some].to_numpy(), thresholds)
+            grades = batch["grade"][some].to_numpy()
+            loss, by_score, by_threshold = _likelihood(sparse.times(weights), grades, thresholds)
             by_weight = np.bincount(sparse.columns, sparse.values * by_score[rows], len(weights))
             sums += np.concatenate([[loss], by_weight, by_threshold])
     yield pa.record_batch({"sums": [sums.tobytes()]})

@@ -145,7 +145,7 @@ def _pieces(stretches: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     first, last = F.col("first"), F.col("last")
     data = F.substring("data", first + 1, last - first + length)
     routed = stretches.join(routes, "stretch").select("id", "digest", "start", "data", F.inline("routes"))
-    return routed.select("shard", "crowded", "id", "digest", (F.col("start") + first).alias("start"), data.alias("data"))
+    return routed.withColumns({"start": F.col("start") + first, "data": data}).drop("first", "last")
 
 
 def _merged(spans: Column) -> Column:

@@ -37,7 +37,8 @@ def seed_hosts(
     address = text_of(url)
     verdict = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"]
     hosts = pages.select(host_of(address).alias("host"), path_of(address).alias("path")).groupBy("host")
-    mostly = hosts.agg(*((F.count_if(verdict == kind) > majority * F.count("*")).alias(kind) for kind in (ALLOW, BLOCK)))
+    enough = majority * F.count("*")
+    mostly = hosts.agg(*((F.count_if(verdict == kind) > enough).alias(kind) for kind in (ALLOW, BLOCK)))
     listed = F.lit(list(blocked_words)).cast("array<string>")
     blocked = F.col(BLOCK) | F.arrays_overlap(F.split("host", r"[.-]"), listed)
     seeds = mostly.where(blocked | F.col(ALLOW))

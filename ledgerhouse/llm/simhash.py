@@ -72,7 +72,8 @@ def _with_least_id(prints: DataFrame, max_distance: int) -> DataFrame:
     prints = materialize(prints)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
     linked = hamming_components(distinct.select("fingerprint"), max_distance)
-    members = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    members = distinct.join(linked, "fingerprint", "left")
+    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     least = members.groupBy("component").agg(F.min("id").alias("least"))
     return lookup(prints, lookup(members, least, "component").select("fingerprint", "least"), "fingerprint")
 

@@ -39,7 +39,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str | None = None) -> Vocabulary:
-        """Read a ``.tiktoken`` file, by default from the folder that ``TOKENIZER_DIR`` names. Executors need no copy."""
+        """Read a ``.tiktoken`` file, by default from the folder in ``TOKENIZER_DIR``. Executors need no copy."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         lines = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})

@@ -68,7 +68,9 @@ def fit_toxicity(
     regression then weighs the scaled features. Without any toxic example, the model finds nothing toxic. See
     ``labelled_sample`` for null, repeated and conflicting labels.
     """
-    sample = labelled_sample(docs, labels, grade=label, grades=2, limit=max_examples, doc_id=doc_id, text=text, seed=seed)
+    sample = labelled_sample(
+        docs, labels, grade=label, grades=2, limit=max_examples, doc_id=doc_id, text=text, seed=seed
+    )
     with Steps(docs.sparkSession) as steps:
         examples = steps.write("examples", sample)
         counted = examples.mapInArrow(partial(_count_ngrams, sizes=sizes), "ngram bigint, toxic bigint, clean bigint")
@@ -80,7 +82,9 @@ def fit_toxicity(
         strongest = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "ngram").limit(max_features)
         chosen = strongest.select("ngram", ratio).toArrow()
         features = ScaledNgrams(sizes, chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy())
-        model = fit_cumulative_link(examples, features, width=len(chosen), grades=2, penalty=penalty, max_passes=max_passes)
+        model = fit_cumulative_link(
+            examples, features, width=len(chosen), grades=2, penalty=penalty, max_passes=max_passes
+        )
     return model if all_toxic else replace(model, thresholds=np.array([np.inf]))
 
 
@@ -90,7 +94,8 @@ def score_toxicity(docs: DataFrame, model: CumulativeLink, *, text: str = "text"
     Only the text counts. A null or empty text gets the score of a text without any known n-gram. Nothing is shuffled.
     """
     (score,) = model.at_least(F.col("linear"))
-    return unwrap(wrap(docs, linear=model.score(text_of(text))), score=score, predicted=(score >= threshold).cast("int"))
+    scored = wrap(docs, linear=model.score(text_of(text)))
+    return unwrap(scored, score=score, predicted=(score >= threshold).cast("int"))
 
 
 def _surprise(count: str, share: float) -> Column:
@@ -134,8 +139,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], sizes: range) -> Iterator[p
             for holders, hashes in words.ngrams(sizes):
                 ngrams = pa.array(hashes).dictionary_encode()
                 texts, held = _halves(tally(words.in_texts(holders, ngrams.indices.to_numpy()))[0])
-                toxic, both = (np.bincount(own, minlength=len(ngrams.dictionary)) for own in (held[is_toxic[texts]], held))
-                yield pa.record_batch({"ngram": ngrams.dictionary, "toxic": toxic, "clean": both - toxic})
+                counts = np.bincount(2 * held + is_toxic[texts], minlength=2 * len(ngrams.dictionary))
+                yield pa.record_batch({"ngram": ngrams.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
 
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -76,7 +76,8 @@ def test_expected_grades_of_unseen_texts_follow_their_ratings(frame):
         # The lower the grade, the more words are corrupted for the test.
         return " ".join(word + "$$$" * (random.random() < (3 - grade) ** 2 / 10) for word in prose(random, 150).split())
 
-    docs = with_clashing_columns(frame(TEXTS, [(number, rated_text(number % 4)) for number in range(800)] + odd_texts()))
+    rows = [(number, rated_text(number % 4)) for number in range(800)]
+    docs = with_clashing_columns(frame(TEXTS, rows + odd_texts()))
     model = fit_grader(docs, frame(RATINGS, [(number, number % 4) for number in range(600)]), 4)
     assert list(model.thresholds) == sorted(set(model.thresholds))
     graded = grade_documents(docs, model, min_grade=2).collect()

@@ -14,6 +14,8 @@ from ledgerhouse.llm.run_index import RunIndex
 from tests.comparing import sorted_rows
 from tests.llm.corpus import TEXTS, in_order, odd_texts, prose, with_clashing_columns
 
+PIECES = st.lists(st.sampled_from(b"\0a\xff"), max_size=25).map(bytes)
+
 
 def brute_force(rows, length):
     """Each row's id, removed spans, kept bytes and kept text."""
@@ -39,7 +41,7 @@ def outcome(cut):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=25).map(bytes), min_size=1, max_size=5), st.integers(1, 20))
+@given(st.lists(PIECES, min_size=1, max_size=5), st.integers(1, 20))
 def test_matching_statistics_are_the_longest_matches_elsewhere(pieces, enough):
     index = RunIndex(pieces)
     suffixes = {start + at: piece[at:] for start, piece in zip(index.starts, pieces) for at in range(len(piece))}

@@ -16,7 +16,7 @@ ROWS = "doc_id bigint, text string, source string"
 @pytest.fixture(scope="module")
 def rows():
     sources = Random(1).choices(["hot", "warm", "", None, "rare"], [50, 25, 12, 12, 1], k=2000)
-    return [*((number, "text", source) for number, source in enumerate(sources)), *((*row, "hot") for row in odd_texts())]
+    return [(n, "text", source) for n, source in enumerate(sources)] + [(*row, "hot") for row in odd_texts()]
 
 
 def test_every_shard_and_every_half_of_one_matches_the_mixture(frame, rows):

@@ -10,7 +10,16 @@ import xxhash
 from ledgerhouse.llm.hamming import allocate_thresholds, group_correlated_bits, hamming_components
 from ledgerhouse.llm.simhash import drop_near_duplicates, simhash_groups
 from tests.comparing import sorted_rows
-from tests.llm.corpus import TEXTS, components, in_order, least_ids, odd_texts, prose, split_words, with_clashing_columns
+from tests.llm.corpus import (
+    TEXTS,
+    components,
+    in_order,
+    least_ids,
+    odd_texts,
+    prose,
+    split_words,
+    with_clashing_columns,
+)
 
 
 def signed(value):
@@ -74,7 +83,8 @@ def test_groups_equal_brute_force_also_for_odd_rows(frame, rows):
     ids, prints = [number for number, _ in rows], [fingerprint(text) for _, text in rows]
     least = least_ids(ids, links_within(prints, 2))
     assert len(set(least)) < len(set(prints))
-    assert sorted_rows(simhash_groups(with_clashing_columns(frame(TEXTS, rows)))) == in_order(list(zip(ids, prints, least)))
+    groups = simhash_groups(with_clashing_columns(frame(TEXTS, rows)))
+    assert sorted_rows(groups) == in_order(list(zip(ids, prints, least)))
 
 
 def test_exactly_one_row_of_each_group_stays(frame, rows):

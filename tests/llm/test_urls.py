@@ -51,7 +51,8 @@ def test_only_real_links_to_other_hosts_are_edges(frame):
 
 def test_scores_solve_the_equations_of_personalised_pagerank(scattered):
     random, size = Random(2), 30
-    links = [(random.randrange(size), random.choice([0, random.randrange(size)]), random.randint(1, 5)) for _ in range(70)]
+    targets = [random.choice([0, random.randrange(size)]) for _ in range(70)]
+    links = [(random.randrange(size), target, random.randint(1, 5)) for target in targets]
     weights = np.zeros((size, size))
     for source, target, weight in links:
         weights[source, target] += weight * (source != target)
