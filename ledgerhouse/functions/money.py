@@ -1,7 +1,8 @@
-"""Money is stored as doubles but added up as whole cents, so no total depends on the order of rows.
+"""Money is stored as doubles but added up as decimals, so no total depends on the order of rows.
 
-Cents are bigints, which Spark adds several times faster than wide decimals. They reach to 9e16 units of
-currency; beyond that a job fails under ANSI mode, Spark's default, instead of giving a wrong total.
+One rule holds everywhere: an amount counts as the number that was written, up to ``MAX_AMOUNT`` in either
+direction. Anything beyond is no sum of money but a corrupted field, and counts as that limit. It still stands out in
+every total, and cannot stop a report or a stream.
 """
 
 from __future__ import annotations
@@ -11,30 +12,34 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import ColumnOrName, as_column
 
-# From here on a double no longer holds fractions of a cent reliably.
-_HUGE_AMOUNT = 1e12
+MAX_AMOUNT = 1e21
+
+# Sums widen these types to as many as 38 digits, which leaves room for a billion amounts at the limit.
+_AMOUNT = "decimal(30, 8)"
+_CENTS = "decimal(24, 0)"
 
 
 def to_cents(column: ColumnOrName) -> Column:
-    """The amount in whole cents, with halves rounded away from zero.
+    """The amount in whole cents, a decimal, with halves rounded away from zero: 1.005 gives 101.
 
-    The rare amount with fractions of a cent goes through a decimal, which rounds the number that was
-    written and not its nearest double: 1.005 gives 101.
+    Spark makes a decimal by printing the double. Whole cents of up to 15 digits give the same without that detour.
     """
     amount = as_column(column)
     nearest = F.rint(amount * 100)
-    rounded = (amount.cast("decimal(19, 2)") * 100).cast("bigint")
-    return F.when(nearest / 100 == amount, nearest.cast("bigint")).otherwise(rounded)
+    printed = (_limited(amount).cast("decimal(24, 2)") * 100).cast(_CENTS)
+    is_whole = (nearest / 100 == amount) & (F.abs(nearest) < 1e15)
+    return F.when(is_whole, nearest.cast("bigint").cast(_CENTS)).otherwise(printed)
 
 
 def from_cents(column: ColumnOrName) -> Column:
     """Cents as an amount, a double."""
-    return as_column(column) / 100
+    return as_column(column).cast("double") / 100
 
 
 def quotient(cents: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """Whole-number division, which stays exact where ``/`` would pass through a double."""
-    return F.call_function("div", cents, divisor)
+    """Whole-number division, also where the result is too large for the bigint that ``DIV`` gives."""
+    cents, divisor = as_column(cents), as_column(divisor)
+    return ((cents - cents % divisor) / divisor).cast("decimal(38, 0)")
 
 
 def with_amounts(rows: DataFrame, *names: str) -> DataFrame:
@@ -45,17 +50,21 @@ def with_amounts(rows: DataFrame, *names: str) -> DataFrame:
 def exact_sum(column: ColumnOrName) -> Column:
     """An aggregate for amounts that are added first and rounded afterwards, by ``round_sum``.
 
-    It is a struct of the summed whole ``cents`` and the ``rest``, which is null if there is nothing to add.
-    The rest takes fractions of a cent and absurdly large amounts, so that no single amount can fail the job.
+    It is a struct of the ``total``, null if there is nothing to add, and of the ``excess`` by which the greatest and
+    the least amount pass the limit. With that the published facts show a corrupted amount as it was delivered.
     """
     amount = as_column(column)
-    cents = F.when(F.abs(amount) < _HUGE_AMOUNT, F.rint(amount * 100)).otherwise(0)
-    return F.struct(F.sum(cents.cast("bigint")).alias("cents"), F.sum(amount - from_cents(cents)).alias("rest"))
+    excess = F.greatest(F.max(amount) - MAX_AMOUNT, F.lit(0)) + F.least(F.min(amount) + MAX_AMOUNT, F.lit(0))
+    return F.struct(F.sum(_limited(amount).cast(_AMOUNT)).alias("total"), excess.alias("excess"))
+
+
+def round_sum(total: ColumnOrName, times: Column | None = None) -> Column:
+    """An ``exact_sum``, taken once or a number of times, as an amount rounded to the cent."""
+    summed, excess = as_column(total)["total"], as_column(total)["excess"]
+    if times is not None:
+        summed, excess = summed * times, excess * times
+    return F.round(summed, 2).cast("double") + excess
 
 
-def round_sum(total: ColumnOrName, times: Column | int = 1) -> Column:
-    """An ``exact_sum``, taken a number of times, as an amount rounded to the cent."""
-    total = as_column(total)
-    cents, rest = total["cents"] * times, total["rest"] * times
-    rounded = F.round(cents.cast("decimal(19, 0)") / 100 + rest.try_cast("decimal(28, 8)"), 2)
-    return F.coalesce(F.when(rest != 0, rounded.cast("double")), from_cents(cents) + rest)
+def _limited(amount: Column) -> Column:
+    return F.when(F.abs(amount) > MAX_AMOUNT, F.signum(amount) * MAX_AMOUNT).otherwise(amount)

@@ -143,9 +143,9 @@ def _totals() -> list[Column]:
 @built_once
 def _measures(copies: str | None) -> list[Column]:
     """The published measures of a day whose transactions count once, or as often as a column says."""
-    times = F.col(copies) if copies else 1
+    times = F.col(copies) if copies else None
     return [
-        (F.col("postings") * times).alias("number_of_transactions"),
+        (F.col("postings") * (times if copies else 1)).alias("number_of_transactions"),
         F.col("closing_balance"),
         round_sum("turnover", times).alias("absolute_transaction_value"),
         round_sum("movement", times).alias("net_transaction_value"),

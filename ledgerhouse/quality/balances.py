@@ -102,7 +102,7 @@ def monetary_unit_sample(transactions: DataFrame, first_point: int = 500_000, in
     amounts = materialize(transactions.where("amount > 0").select("trans_id", "account_id", "amount"))
     blocked = with_blocks(amounts, "trans_id")
     reached = F.col("reached")
-    hits = points_up_to(reached) - points_up_to(reached - to_cents("amount"))
+    hits = (points_up_to(reached) - points_up_to(reached - to_cents("amount"))).cast("bigint")
     return (
         running_total(blocked, to_cents("amount"), [], ["trans_id"], "reached")
         .select(*amounts.columns, from_cents(reached).alias("cumulative_amount"), hits.alias("hits"))

@@ -93,7 +93,7 @@ def top_accounts(transactions: DataFrame, accounts: DataFrame, places: int = 10)
             "place",
             "account_id",
             from_cents("cents").alias("turnover"),
-            (F.col("cents") / F.col("total")).alias("district_share"),
+            (F.col("cents").cast("double") / F.col("total")).alias("district_share"),
         )
     )
 

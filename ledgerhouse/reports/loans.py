@@ -188,8 +188,8 @@ def _with_day_covered(owed: DataFrame, repaid: DataFrame) -> DataFrame:
             (F.floor(F.avg("paid").over(account)) + 1).alias("width"),
         )
     )
-    each_slice = F.explode(F.sequence(quotient("low", "width"), quotient("high", "width"))).alias("slice")
+    each_slice = F.expr("explode(sequence(low DIV width, high DIV width)) AS slice")
     slices = stretches.select(F.col("account_id").alias("payer"), "paid_date", "low", "high", each_slice)
     widths = stretches.where("low = 0").select("account_id", "width")
-    covers = F.expr("account_id = payer AND owed DIV width = slice AND owed BETWEEN low AND high")
+    covers = F.expr("account_id = payer AND owed BETWEEN low AND high") & (quotient("owed", "width") == F.col("slice"))
     return owed.join(widths, "account_id", "left").join(slices, covers, "left")

@@ -43,7 +43,10 @@ def reconcile_standing_orders(orders: DataFrame, transactions: DataFrame) -> Dat
 
 
 def recurring_payments(transactions: DataFrame, orders: DataFrame, min_months: int = 3) -> DataFrame:
-    """Runs of consecutive months in which an account sent one amount to one partner."""
+    """Runs of consecutive months in which an account sent one amount to one partner.
+
+    The amount is null if it has more than 16 digits before the point.
+    """
     series = [*_ROUTE, "cents"]
     # Stepping back one month per earlier month of the series lands a whole run on the same month.
     run = F.add_months("month", -F.row_number().over(Window.partitionBy(series).orderBy("month")))
@@ -55,7 +58,7 @@ def recurring_payments(transactions: DataFrame, orders: DataFrame, min_months: i
         .withColumn("run", run)
         .groupBy(*series, "run")
         .agg(
-            (F.col("cents").cast("decimal(19, 0)") / 100).cast("decimal(18, 2)").alias("amount"),
+            (F.col("cents") / 100).try_cast("decimal(18, 2)").alias("amount"),
             F.min("month").alias("first_month"),
             F.max("month").alias("last_month"),
             F.count("*").cast("int").alias("months"),

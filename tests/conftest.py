@@ -16,6 +16,7 @@ from tests import made_up
 from tests.comparing import connect
 
 JOBS_AT_A_TIME = 4
+GIVEN_DATA = {"sample": "sf0.01", "large": "sf0.1"}
 
 TEST_SETTINGS = {
     "spark.driver.memory": "8g",
@@ -44,15 +45,19 @@ def spark():
     session.stop()
 
 
+class DataDirs(dict):
+    """The folder of each data set. The given ones are looked for only when a test asks for them."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {GIVEN_DATA[name]}")
+        return str(Path(os.environ["TEST_DATA_DIR"], GIVEN_DATA[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(given / "sf0.01"),
-        "large": str(given / "sf0.1"),
-        "awkward": made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables()),
-        "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    made = {"awkward": made_up.awkward_tables(), "huge": made_up.tables_with_huge_amounts(), "empty": {}}
+    return DataDirs({name: made_up.write_tables(tmp_path_factory.mktemp(name), made[name]) for name in made})
 
 
 @pytest.fixture(scope="session")

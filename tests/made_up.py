@@ -89,6 +89,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     return tables | _landed(random)
 
 
+def tables_with_huge_amounts() -> dict[str, list[tuple]]:
+    """The awkward tables, in which some amounts have more cents than a bigint holds."""
+    tables = awkward_tables()
+    for name, places in {"src_transactions": (5, 6), "src_loans": (3, 5), "src_permanent_orders": (4,)}.items():
+        for place in places:
+            rows = tables[name]
+            tables[name] = [(*row[:place], 1e17, *row[place + 1 :]) if row[0] % 23 == place else row for row in rows]
+    return tables
+
+
 def _row(random: Random, source: Source) -> tuple:
     def pick(usual: Sequence, odd: Sequence = (None,), odds: float = 0.15) -> object:
         return random.choice(odd if random.random() < odds else usual)

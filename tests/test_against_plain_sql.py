@@ -9,3 +9,30 @@ from tests.comparing import assert_same, expected, of_jobs
 def test_job_equals_its_statement(result, duck, job, data):
     assert_same(result, expected(duck, job))
     assert result.num_rows or data == "empty", "the data does not exercise this job"
+
+
+@of_jobs(
+    "average_daily_balance",
+    "balance_continuity_breaks",
+    "client_overview",
+    "district_daily_deposits",
+    "fact_daily_account_closing_balance",
+    "formulaic_closing_balance",
+    "interbank_daily_settlement",
+    "loan_book_month_end",
+    "loan_repayment_schedule",
+    "monthly_account_statement",
+    "rolling_account_turnover",
+    "stream_weekly_operation_volume",
+    "top_accounts_per_district",
+    "unusual_withdrawals",
+    on=["huge"],
+)
+def test_huge_amounts_are_added_like_any_other(result, duck, job):
+    assert_same(result, expected(duck, job))
+
+
+@of_jobs("monetary_unit_audit_sample", on=["huge"])
+def test_a_huge_amount_holds_its_share_of_the_sampling_points(result):
+    """The plain statement lists every point, and here they are too many for that."""
+    assert {row["hits"] for row in result.to_pylist() if row["amount"] == 1e17} == {10**11}
