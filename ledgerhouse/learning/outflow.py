@@ -7,6 +7,8 @@ replaying the forecast on the months before the one in question.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +23,27 @@ WINDOWS = (12, 6, 24, 3)
 BACKTEST_MONTHS = 3
 
 
-def forecast_outflow(transactions: DataFrame) -> DataFrame:
+def forecast_outflow(
+    transactions: DataFrame, windows: Sequence[int] = WINDOWS, backtest_months: int = BACKTEST_MONTHS
+) -> DataFrame:
     """The actual and the forecast withdrawals of the ledger's latest month, for accounts that were active before."""
     outflow = sum_or_zero("cents", where="is_withdrawal").alias("outflow")
     monthly = materialize(postings(transactions, "amount").groupBy("account_id", "month").agg(outflow))
     latest = F.lit(monthly.select(F.max("month")).first()[0] or FIRST_DAY)
-    histories = materialize(_histories(monthly.withColumn("back", months_apart("month", latest))))
+    dated = monthly.withColumn("back", months_apart("month", latest))
+    histories = materialize(_histories(dated, max(windows) + backtest_months))
+    window = _best_window(histories, windows, backtest_months)
     return histories.select(
         "account_id",
         latest.alias("month"),
         from_cents(F.get("series", 0)).alias("actual"),
-        from_cents(_forecast(F.lit(0), F.lit(_best_window(histories)))).alias("forecast"),
+        from_cents(_forecast(F.lit(0), F.lit(window))).alias("forecast"),
     )
 
 
-def _histories(monthly: DataFrame) -> DataFrame:
+def _histories(monthly: DataFrame, depth: int) -> DataFrame:
     """``series[k]`` is the outflow ``k`` months back, as far as the account's first month or as is needed."""
-    depth, back = max(WINDOWS) + BACKTEST_MONTHS, F.col("back")
+    back = F.col("back")
     recent = F.map_from_entries(F.collect_list(F.when(back <= depth, F.struct(back, "outflow"))))
     months = F.sequence(F.lit(0), F.least("age", F.lit(depth)))
     series = F.transform(months, lambda month: F.coalesce(F.try_element_at("recent", month), F.lit(0)))
@@ -49,18 +55,18 @@ def _histories(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _best_window(histories: DataFrame) -> int:
+def _best_window(histories: DataFrame, windows: Sequence[int], backtest_months: int) -> int:
     """The window with the least absolute error over the backtest months."""
     back = F.col("back")
-    miss = F.abs(F.get("series", back) - _forecast(back, F.col("window"))).cast("bigint")
+    miss = F.abs(F.get("series", back) - _forecast(back, F.col("window")))
     errors = dict(
-        histories.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_MONTHS))))
-        .withColumn("window", F.explode(F.lit(list(WINDOWS))))
+        histories.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(backtest_months))))
+        .withColumn("window", F.explode(F.lit(list(windows))))
         .groupBy("window")
         .agg(sum_or_zero(miss))
         .collect()
     )
-    return min(WINDOWS, key=lambda window: errors.get(window, 0))
+    return min(windows, key=lambda window: errors.get(window, 0))
 
 
 def _forecast(back: Column, window: Column) -> Column:

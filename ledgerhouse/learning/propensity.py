@@ -46,17 +46,22 @@ CARD_FEATURES = {
 }
 
 
-def loan_default_scores(ledger: Ledger, test_from: date = date(1997, 1, 1)) -> DataFrame:
+def loan_default_scores(
+    ledger: Ledger, test_from: date = date(1997, 1, 1), history_days: int = HISTORY_DAYS
+) -> DataFrame:
     """Each loan's probability of status B or D, learned from the loans granted before ``test_from``."""
     loans = ledger.loans.where("has_status AND date_granted IS NOT NULL")
     borrowers = ledger.owners.join(ledger.districts, "district_id", "left")
     split = F.when(F.col("date_granted") < test_from, "train").otherwise("test")
-    cases = _with_background(loans, "date_granted", ledger.transactions, borrowers).withColumn("split", split)
+    cases = _with_background(loans.withColumn("split", split), "date_granted", ledger, borrowers, history_days)
     return fit_and_score(cases, ["loan_id", "split", "is_bad"], LOAN_FEATURES, "is_bad", F.col("split") == "train")
 
 
 def card_uptake_scores(
-    ledger: Ledger, train_cutoff: date = date(1996, 10, 1), test_cutoff: date = date(1997, 10, 1)
+    ledger: Ledger,
+    train_cutoff: date = date(1996, 10, 1),
+    test_cutoff: date = date(1997, 10, 1),
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """For each account without a card at a cutoff, the probability of getting one within a year.
 
@@ -71,7 +76,7 @@ def card_uptake_scores(
         .where("date_created < cutoff AND (first_card IS NULL OR first_card >= cutoff)")
         .selectExpr("*", "coalesce(first_card < add_months(cutoff, 12), false) AS got_card")
     )
-    cases = _with_background(candidates, "cutoff", ledger.transactions, ledger.owners)
+    cases = _with_background(candidates, "cutoff", ledger, ledger.owners, history_days)
     is_training = F.col("cutoff") == train_cutoff
     return fit_and_score(cases, ["cutoff", "account_id", "got_card"], CARD_FEATURES, "got_card", is_training)
 
@@ -100,8 +105,8 @@ def fit_and_score(
     return scored.select(*kept, F.round("prediction", 6).alias("score"))
 
 
-def _with_background(cases: DataFrame, day: str, transactions: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add the owner's age on the day, and how the account fared in the year before it."""
+def _with_background(cases: DataFrame, day: str, ledger: Ledger, owners: DataFrame, history_days: int) -> DataFrame:
+    """Add the owner's age on the day, and how the account fared in so many days before it."""
     totals = {
         "credits": sum_or_zero("cents", where="is_credit"),
         "cash": sum_or_zero("cents", where=F.col("operation") == Operation.CASH_WITHDRAWAL),
@@ -112,10 +117,8 @@ def _with_background(cases: DataFrame, day: str, transactions: DataFrame, owners
         "sanctions": F.count_if(F.col("k_symbol") == Purpose.SANCTION),
         "pensions": F.count_if(F.col("k_symbol") == Purpose.PENSION),
     }
-    span = range(-HISTORY_DAYS, 0)
-    days = days_around(
-        postings(transactions), "transaction_date", cases, day, key="account_id", span=span, totals=aliased(totals)
-    )
+    rows, span = postings(ledger.transactions), range(-history_days, 0)
+    days = days_around(rows, "transaction_date", cases, day, key="account_id", span=span, totals=aliased(totals))
     months = F.greatest(-F.min("days_apart") / _DAYS_PER_MONTH, F.lit(1))
     history = days.groupBy("account_id", day).agg(
         (from_cents(F.sum("credits")) / months).alias("monthly_credits"),
