@@ -7,7 +7,7 @@ task also merges whatever its own links connect, which settles most small compon
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,10 +25,16 @@ ship_with_tasks(__name__)
 LINKS_PER_CHUNK = 1_000_000
 
 
-def connected_components(edges: DataFrame, one: str, other: str, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    one: str,
+    other: str,
+    chunk_size: int = LINKS_PER_CHUNK,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Each bigint ``node`` with its ``component``, the smallest node that it is connected to.
 
-    The smallest nodes themselves get no row.
+    The smallest nodes themselves get no row. ``keep`` writes the result, by default for the rest of the application.
     """
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     # Only now can a node have very many parents, which rebalancing spreads. A merge leaves it one per chunk.
@@ -39,7 +45,7 @@ def connected_components(edges: DataFrame, one: str, other: str, chunk_size: int
             merged = links.sortWithinPartitions("node").mapInArrow(merge, "node bigint, parent bigint")
             links = steps.write("links", merged)
             if _are_stars(links):
-                return materialize(links.distinct().withColumnRenamed("parent", "component"))
+                return keep(links.distinct().withColumnRenamed("parent", "component"))
             above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
             jumped = lookup(links, above, "parent").select("node", F.coalesce("grandparent", "parent").alias("parent"))
             links = jumped.repartition("node").distinct()

@@ -1,4 +1,4 @@
-"""Eulerian trails through groups too large for one task, by joins alone.
+"""Eulerian trails through groups of any size, by joins alone.
 
 The method is that of Atallah and Vishkin, "Finding Euler tours in parallel" (1984). A closing step turns a
 trail into a tour. Pairing arrivals with departures at every place cuts the tour into cycles, which are spliced
@@ -7,7 +7,7 @@ together wherever they touch. The trail connects if one cycle remains, and is th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,44 +15,48 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.components import connected_components
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.latest import first_per_key
-from ledgerhouse.operators.ordered import running_total, with_blocks, with_previous
-from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.operators.ordered import numbered, with_blocks, with_previous
+from ledgerhouse.sources.scratch import Steps, materialize
 
 _PLACE = ["trail", "place"]
 _STEP = ["trail", "id", "origin", "destination"]
 
 
-def order_large_trails(steps: DataFrame) -> DataFrame:
-    """Add ``chained`` and ``position`` to steps whose group is named, as ``trail``, by its smallest id."""
-    steps = materialize(steps)
-    return (
-        _numbered(steps, ["trail"])
-        .join(_positions(steps.select(_STEP)), "id", "left")
-        .withColumns({"chained": F.isnotnull("position"), "position": F.coalesce("position", "number").cast("int")})
-        .drop("number")
+def trail_positions(steps: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``position`` in an order that connects its group, or null if there is no such order.
+
+    A group is named, as ``trail``, by its smallest id.
+    """
+    with Steps(steps.sparkSession) as work:
+        steps = work.write("steps", steps.select(_STEP))
+        closing = work.write("closing", _closing_steps(steps))
+        tours = work.write("tours", steps.join(closing, "trail", "left_semi").unionByName(closing))
+        positions = _count_from_start(_single_cycles(_paired(tours), work), work)
+        return materialize(steps.select("id").join(positions, "id", "left"))
+
+
+def _paired(tours: DataFrame) -> DataFrame:
+    """Let the n-th step that arrives at a place go on with the n-th that leaves it, as its ``next``."""
+    arrivals, departures = (
+        numbered(tours.select("trail", F.col(end).alias("place"), "id"), _PLACE, "id", "number")
+        for end in ("destination", "origin")
     )
+    return arrivals.join(departures.withColumnRenamed("id", "next"), [*_PLACE, "number"])
 
 
-def _positions(steps: DataFrame) -> DataFrame:
-    """The ``position`` of each ``id`` in the trails that connect."""
-    closing = materialize(_closing_steps(steps))
-    if closing.isEmpty():
-        return closing.select("id", F.lit(0).alias("position"))
-    tours = materialize(steps.join(closing, "trail", "left_semi").unionByName(closing))
-    arrivals = _numbered(tours.select("trail", F.col("destination").alias("place"), "id"), _PLACE)
-    departures = _numbered(tours.select("trail", F.col("origin").alias("place"), "id"), _PLACE)
-    links = arrivals.join(departures.withColumnRenamed("id", "next"), [*_PLACE, "number"])
+def _single_cycles(links: DataFrame, work: Steps) -> DataFrame:
+    """Splice cycles for as long as any touch, and keep the tours that end up as one."""
     while True:
-        links = materialize(links.select(*_PLACE, "id", "next"))
-        components = connected_components(links, "id", "next").toDF("id", "component")
-        cycles = links.join(components, "id", "left").withColumn("cycle", F.coalesce("component", "id"))
-        visits = materialize(first_per_key(cycles, [*_PLACE, "cycle"], ["id"]))
-        guests = materialize(_guests(visits))
+        links = work.write("links", links.select(*_PLACE, "id", "next"))
+        components = connected_components(links, "id", "next", keep=partial(work.write, "cycles"))
+        cycles = links.join(components.toDF("id", "cycle"), "id", "left").withColumn("cycle", F.coalesce("cycle", "id"))
+        visits = work.write("visits", first_per_key(cycles, [*_PLACE, "cycle"], ["id"]))
+        guests = work.write("guests", _guests(visits))
         if guests.isEmpty():
             break
         links = links.join(_splices(guests), "id", "left").withColumn("next", F.coalesce("spliced", "next"))
     whole = visits.groupBy("trail").agg((F.min("cycle") == F.max("cycle")).alias("connected")).where("connected")
-    return _count_from_start(lookup(links, whole, "trail", "left_semi"))
+    return lookup(links, whole, "trail", "left_semi")
 
 
 def _closing_steps(steps: DataFrame) -> DataFrame:
@@ -92,17 +96,13 @@ def _splices(guests: DataFrame) -> DataFrame:
     return in_ring.select("id", F.coalesce("passed_on", "host_next").alias("spliced")).union(back_to_host)
 
 
-def _count_from_start(links: DataFrame) -> DataFrame:
+def _count_from_start(links: DataFrame, work: Steps) -> DataFrame:
     """Each step's distance from the closing step, by pointers that reach twice as far in every pass."""
     ranks = links.where("next >= 0").select("next", "id", F.lit(1).cast("bigint")).toDF("id", "back", "position")
     while True:
-        ranks = materialize(ranks)
+        ranks = work.write("ranks", ranks)
         unfinished = ranks.where("back >= 0")
         if unfinished.isEmpty():
             return ranks.drop("back")
         jumped = unfinished.join(ranks.toDF("back", "further", "distance"), "back")
         ranks = ranks.where("back < 0").union(jumped.select("id", "further", F.col("position") + F.col("distance")))
-
-
-def _numbered(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return running_total(with_blocks(rows, "id", group), F.lit(1), group, ["id"], "number")

@@ -75,6 +75,11 @@ def running_total(
     )
 
 
+def numbered(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
+    """Number the rows of each group from 1 along a numeric column without ties. Pass written rows."""
+    return running_total(with_blocks(rows, position, group), F.lit(1), group, [position], name)
+
+
 def with_previous(
     blocked: DataFrame,
     value: ColumnOrName,

@@ -1,22 +1,32 @@
-"""Earliest arrival in a graph whose links can be used on certain days only."""
+"""Earliest arrival in a graph whose links can be used on certain days only.
+
+The hops are dealt once to *shares*, which are slices of time. In each pass the nodes whose arrival has just
+improved wake the shares that they can leave by, and a task follows each of those shares as far as it leads. A chain
+never goes back in time and hops that touch on one day stay together, so a chain enters a share at most once, and
+needs one pass per share, not per hop.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.components import connected_components
+from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.tasks import ship_with_tasks
-from ledgerhouse.sources.scratch import materialize
+from ledgerhouse.sources.scratch import Steps, materialize
 
 ship_with_tasks(__name__)
 
-# About how many hops a task holds in memory.
-HOPS_PER_TASK = 2_000_000
+# About how many hops a task holds in memory, and the fewest shares. Both only divide the work.
+HOPS_PER_TASK = 1_000_000
+MIN_SHARES = 8
 
 _NEVER = 2**31 - 1
 
@@ -25,48 +35,59 @@ def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HO
     """The earliest ``day`` on which each text ``node`` can be reached, over chains of any length.
 
     ``starts`` has ``node`` and ``day``. A hop leads from ``source`` to ``target`` on its ``day``, if the
-    source was reached by then. Each pass drops the hops that can no longer improve their target, and lets
-    every task follow its share of the rest as far as they lead, so a long chain does not need one pass per
-    hop. Shares are slices of time. A chain never goes back in time, so it enters each at most once, unless a
-    slice ends within one of its days. The search ends when no hop improves anything.
+    source was reached by then. The search ends when a pass improves nothing.
+    """
+    day = F.unix_date("day").alias("day")
+    with Steps(hops.sparkSession) as steps:
+        distinct = steps.write("hops", hops.select("source", "target", day).distinct())
+        placed = steps.write("hops", _in_shares(distinct, hops_per_task, steps))
+        exits = placed.groupBy("share", F.col("source").alias("node")).agg(F.max("day").alias("last_day"))
+        exits = steps.write("exits", exits)
+        first = starts.select("node", day).groupBy("node").agg(F.min("day").alias("day"), F.lit(True).alias("improved"))
+        reached = steps.write("reached", first)
+        while True:
+            entries = reached.where("improved").join(exits, "node").where("day <= last_day")
+            entries = steps.write("entries", entries.select("share", "node", "day"))
+            awake = [row.share for row in entries.select("share").distinct().collect()]
+            if not awake:
+                return materialize(reached.select("node", F.date_from_unix_date("day").alias("day")))
+            # The number of tasks is fixed here, or adaptive execution would put small shares together.
+            own = placed.where(F.col("share").isin(awake)).repartition(2 * len(awake), "share")
+            shares = own.groupBy("share").cogroup(entries.groupBy("share"))
+            reached = steps.write("reached", _improved(reached, shares.applyInArrow(_follow, "node string, day int")))
+
+
+def _in_shares(hops: DataFrame, hops_per_task: int, steps: Steps) -> DataFrame:
+    """Add each hop's ``share``. A *cluster*, the hops of a day that touch, is cut only if it is more than a task holds.
+
+    Clusters are found on hashes. A collision would merely keep two of them together.
     """
-    hops = hops.select("source", "target", F.unix_date("day").alias("day")).distinct()
-    reached = _earliest(starts.select("node", F.unix_date("day").alias("day")))
-    while True:
-        hops = materialize(_open_hops(hops, reached))
-        count, usable = hops.agg(F.count("*"), F.count_if(F.col("day") >= F.col("source_day"))).first()
-        if not usable:
-            return reached.select("node", F.date_from_unix_date("day").alias("day"))
-        shares = hops.repartitionByRange(math.ceil(count / hops_per_task), "day", "source", "target")
-        reached = _earliest(reached.union(shares.mapInArrow(_follow, "node string, day int")))
-
-
-def _earliest(arrivals: DataFrame) -> DataFrame:
-    return materialize(arrivals.groupBy("node").agg(F.min("day").alias("day")))
-
-
-def _open_hops(hops: DataFrame, reached: DataFrame) -> DataFrame:
-    """The hops that would improve their target, each with the day on which its source is reached, if it is."""
-    return (
-        hops.join(reached.toDF("target", "target_day"), "target", "left")
-        .where("target_day IS NULL OR day < target_day")
-        .select("source", "target", "day")
-        .join(reached.toDF("source", "source_day"), "source", "left")
-    )
-
-
-def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The arrivals that one task's hops allow, starting from all sources that are already reached."""
-    if not (share := list(batches)):
-        return
-    hops = pa.concat_batches(share)
-    nodes = pa.concat_arrays([hops["source"], hops["target"]]).dictionary_encode()
+    ends = hops.withColumns({"node": F.xxhash64("source", "day"), "other": F.xxhash64("target", "day")})
+    components = connected_components(ends, "node", "other", keep=partial(steps.write, "clusters"))
+    joined = ends.join(components, "node", "left")
+    clustered = steps.write("clusters", joined.select(*hops.columns, F.coalesce("component", "node").alias("cluster")))
+    pieces = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / hops_per_task).alias("pieces")).where("pieces > 1")
+    piece = F.pmod(F.xxhash64("source", "target"), "pieces")
+    shares = max(math.ceil(hops.count() / hops_per_task), MIN_SHARES)
+    in_order = lookup(clustered, pieces, "cluster").repartitionByRange(shares, "day", "cluster", piece)
+    return in_order.select(*hops.columns, F.spark_partition_id().alias("share"))
+
+
+def _improved(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
+    known = reached.select("node", "day", F.col("day").alias("before"))
+    both = known.union(arrivals.withColumn("before", F.lit(_NEVER)))
+    return both.groupBy("node").agg(F.min("day").alias("day"), (F.min("day") < F.min("before")).alias("improved"))
+
+
+def _follow(hops: pa.Table, entries: pa.Table) -> pa.Table:
+    """The arrivals that one share's hops allow, starting from the nodes that enter it."""
+    nodes = pa.concat_arrays([*hops["source"].chunks, *hops["target"].chunks]).dictionary_encode()
     sources, targets = np.split(nodes.indices.to_numpy(), 2)
     known = np.full(len(nodes.dictionary), _NEVER, dtype=np.int32)
-    known[sources] = hops["source_day"].fill_null(_NEVER).to_numpy()
+    known[pc.index_in(entries["node"], nodes.dictionary).to_numpy()] = entries["day"].to_numpy()
     arrivals = _relax(known.copy(), sources, targets, hops["day"].to_numpy())
     improved = arrivals < known
-    yield pa.record_batch({"node": nodes.dictionary.filter(improved), "day": arrivals[improved]})
+    return pa.table({"node": nodes.dictionary.filter(improved), "day": arrivals[improved]})
 
 
 def _relax(arrivals: np.ndarray, sources: np.ndarray, targets: np.ndarray, days: np.ndarray) -> np.ndarray:

@@ -1,104 +1,40 @@
-"""Ordering the steps of a group so that each starts where the one before ended: an Eulerian trail.
-
-Groups of ordinary size are walked inside a task. A group too large for that is solved by joins alone, in
-``large_trails``. Both ways are exact, so the sample that tells the two kinds apart never affects the result.
-"""
+"""Ordering the steps of a group so that each starts where the one before ended: an Eulerian trail."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.euler import trail_positions
 from ledgerhouse.operators.joins import lookup
-from ledgerhouse.operators.large_trails import order_large_trails
-from ledgerhouse.operators.tasks import ship_with_tasks
+from ledgerhouse.operators.ordered import numbered
 from ledgerhouse.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-# About the largest group that a task holds in memory.
-STEPS_PER_TASK = 500_000
-# How many steps of such a group are sampled, which gives its size to within a few percent.
-SAMPLED_STEPS = 1_000
 
-
-def order_trails(
-    steps: DataFrame, group: Sequence[str], steps_per_task: int = STEPS_PER_TASK, like: DataFrame | None = None
-) -> DataFrame:
+def order_trails(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     """Give each step its ``position`` in its group, and say whether the group is ``chained``.
 
-    A step has a group without nulls, a bigint ``origin`` and ``destination``, and an ``id`` that is not negative
-    and unique over all groups. A group is chained if some order of its steps connects; if none does, its
-    positions follow the ids. ``like`` is a cheaper frame to sample, whose groups are at least as large.
-    """
-    group, fraction = list(group), min(1.0, SAMPLED_STEPS / steps_per_task)
-    sampled = (steps if like is None else like).sample(fraction, seed=0).groupBy(group).count()
-    large = sampled.where(F.col("count") > steps_per_task * fraction).dropna()
-    if large.isEmpty():
-        return _order_in_tasks(steps, group)
-
-    steps, large = materialize(steps), materialize(large)
-    trails = materialize(steps.join(large, group, "left_semi").groupBy(group).agg(F.min("id").alias("trail")))
-    ordinary = _order_in_tasks(steps.join(large, group, "left_anti"), group)
-    return ordinary.union(order_large_trails(lookup(steps, trails, group, "inner")).select(ordinary.columns))
-
-
-def walk(origins: Sequence[int], destinations: Sequence[int]) -> list[int] | None:
-    """The indexes of the steps in an order that connects, by Hierholzer's algorithm; ``None`` if there is none."""
-    starts = Counter(origins) - Counter(destinations)
-    if starts.total() > 1:
-        return None
-    unused = defaultdict(list)
-    for index in reversed(range(len(origins))):
-        unused[origins[index]].append(index)
-    place = next(iter(starts), origins[0])
-    path, finished = [], []
-    while unused[place] or path:
-        if unused[place]:
-            path.append(unused[place].pop())
-            place = destinations[path[-1]]
-        else:
-            finished.append(path.pop())
-            place = origins[finished[-1]]
-    return finished[::-1] if len(finished) == len(origins) else None
+    A step has a group without nulls, an ``origin`` and a ``destination``, and an ``id`` that is not negative and
+    unique over all groups. A group is chained if some order of its steps connects; if none does, its positions
+    follow the ids.
 
-
-def _order_in_tasks(steps: DataFrame, group: list[str]) -> DataFrame:
-    schema = f"{steps.select(*group, 'id').schema.toDDL()}, chained boolean, position int"
-    in_id_order = steps.repartition(*group).sortWithinPartitions(*group, "id")
-    return in_id_order.mapInArrow(partial(_order_batches, group=group), schema)
-
-
-def _order_batches(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[pa.RecordBatch]:
-    """The last group of a batch may go on in the next, so it is held back."""
-    held = []
-    for batch in batches:
-        steps = pa.concat_batches([*held, batch])
-        differs = [pc.not_equal(steps[name][1:], steps[name][:-1]).to_numpy(zero_copy_only=False) for name in group]
-        bounds = np.flatnonzero(np.append(True, np.any(differs, axis=0)))
-        yield _order_groups(steps[: bounds[-1]], bounds, group)
-        held = [steps[bounds[-1] :]]
-    for steps in held:
-        yield _order_groups(steps, np.array([0, len(steps)]), group)
-
-
-def _order_groups(steps: pa.RecordBatch, bounds: np.ndarray, group: list[str]) -> pa.RecordBatch:
-    """Most of the groups between the ``bounds`` already connect in the order of their ids. The others are walked."""
-    origins, destinations = steps["origin"].to_numpy(), steps["destination"].to_numpy()
-    numbers = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    positions = (np.arange(len(steps)) - bounds[numbers] + 1).astype(np.int32)
-    chained = np.ones(len(steps), dtype=bool)
-    for number in np.unique(numbers[(positions > 1) & (origins != np.roll(destinations, 1))]):
-        own = slice(bounds[number], bounds[number + 1])
-        if order := walk(origins[own].tolist(), destinations[own].tolist()):
-            positions[own] = np.argsort(order) + 1
-        else:
-            chained[own] = False
-    return steps.select([*group, "id"]).append_column("chained", chained).append_column("position", positions)
+    Lone steps and groups that connect in the order of their ids are settled by counting. Only the others are
+    searched for a trail. Groups of any size are spread over tasks, and positions depend on the steps alone.
+    """
+    group, steps = list(group), materialize(steps)
+    sizes = steps.groupBy(group).agg(F.min("id").alias("trail"), F.count("*").alias("size"))
+    named = materialize(lookup(steps, sizes.where("size > 1").drop("size"), group))
+    in_id_order = materialize(numbered(named.where("trail IS NOT NULL"), ["trail"], "id", "number"))
+
+    ends = in_id_order.selectExpr("trail", "number", "posexplode(array(origin, destination)) AS (side, place)")
+    joints = ends.groupBy("trail", F.col("number") + F.col("side"))
+    torn = joints.agg((F.min("place") != F.max("place")).alias("torn")).where("torn")
+    found = trail_positions(lookup(in_id_order, torn.select("trail").distinct(), "trail", "left_semi"))
+
+    lone = named.where("trail IS NULL").withColumns({"chained": F.lit(True), "position": F.lit(1)})
+    outcome = {"chained": F.isnotnull("position") | F.isnull("searched"), "position": F.coalesce("position", "number")}
+    others = in_id_order.join(found.withColumn("searched", F.lit(True)), "id", "left").withColumns(outcome)
+    columns = [*group, "id", "chained", F.col("position").cast("int")]
+    return lone.select(columns).union(others.select(columns))

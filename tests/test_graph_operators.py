@@ -7,12 +7,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerhouse.operators import reachability
 from ledgerhouse.operators.components import LINKS_PER_CHUNK, connected_components
 from ledgerhouse.operators.pagerank import LINKS_PER_SLICE, pagerank
 from ledgerhouse.operators.reachability import HOPS_PER_TASK, earliest_arrival
-from ledgerhouse.operators.trails import STEPS_PER_TASK, order_trails, walk
-from ledgerhouse.sources.scratch import small_frame
+from ledgerhouse.operators.trails import order_trails
+from ledgerhouse.sources.scratch import Steps, small_frame
 from tests.comparing import expected, of_jobs, sorted_rows
 
 
@@ -93,27 +95,43 @@ def test_earliest_arrival_follows_long_chains_and_never_goes_back_in_time(frame,
     assert sorted_rows(earliest_arrival(*frames, hops_per_task)) == sorted(reached.items())
 
 
-def test_a_walk_is_found_exactly_if_some_order_connects():
-    for size in range(1, 5):
-        for steps in product(product(range(3), repeat=2), repeat=size):
-            order = walk(*zip(*steps, strict=True))
-            assert (order is not None) == can_connect(steps) == any(map(connects, permutations(steps)))
-            if order is not None:
-                assert sorted(order) == list(range(size))
-                assert connects([steps[index] for index in order])
+def test_a_shuffled_chain_within_one_day_needs_few_passes(frame, monkeypatch):
+    day, passes, improved = date(1996, 1, 1), [], reachability._improved
+    monkeypatch.setattr(reachability, "_improved", lambda *frames: passes.append(1) or improved(*frames))
+    names = list(map(str, Random(9).sample(range(10**6), 1001)))
+    hops = [(*pair, day) for pair in pairwise(names)] + [(f"a{n}", f"b{n}", day) for n in range(3000)]
+    frames = frame("source string, target string, day date", hops), frame("node string, day date", [(names[0], day)])
+    assert earliest_arrival(*frames, hops_per_task=1000).count() == len(names)
+    assert len(passes) <= 3
 
 
-@pytest.mark.parametrize("steps_per_task", [STEPS_PER_TASK, 3])
-def test_trails_are_ordered_wherever_an_order_exists(spark, steps_per_task):
-    random, session = Random(7), spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    trails = [list(pairwise(random.choices(range(4), k=size))) for size in (2, 3, 4, 6, 9, 14)]
-    trails += [[(0, 1), (1, 0), (2, 3), (3, 2)], [(0, 1), (0, 1), (1, 2), (1, 3)], [(5, 5)] * 5, [(0, 1), (2, 3)]]
-    ids = iter(random.sample(range(100), 100))
-    groups = {group: {next(ids): step for step in steps} for group, steps in enumerate(trails)}
+def test_no_share_holds_most_hops_even_if_they_all_touch(spark):
+    star = spark.range(4000).selectExpr("'hub' AS source", "string(id) AS target", "1 AS day")
+    with Steps(spark) as steps:
+        sizes = reachability._in_shares(steps.write("hops", star), 500, steps).groupBy("share").count()
+        assert sizes.agg(F.max("count")).first()[0] <= 1200
+
+
+def ordered_steps(session, groups):
     rows = [(group, number, *step) for group, steps in groups.items() for number, step in steps.items()]
     steps = small_frame(session, rows, "day int, id bigint, origin bigint, destination bigint")
-    assert_ordered(groups, sorted_rows(order_trails(steps, ["day"], steps_per_task).drop("day")))
+    return sorted_rows(order_trails(steps, ["day"]).drop("day"))
+
+
+def test_trails_are_ordered_exactly_if_some_order_connects_and_alike_under_any_partitioning(spark):
+    random = Random(7)
+    trails = [steps for size in range(1, 5) for steps in product(product(range(3), repeat=2), repeat=size)]
+    assert all(can_connect(steps) == any(map(connects, permutations(steps))) for steps in trails)
+    trails += [list(pairwise(random.choices(range(4), k=size))) for size in (6, 9, 14, 2000)]
+    trails += [[(0, 1), (1, 0), (2, 3), (3, 2)], [(0, 1), (0, 1), (1, 2), (1, 3)], [(5, 5)] * 5, [(0, 1), (2, 3)]]
+    ids = iter(random.sample(range(10**5), 10**5))
+    groups = {group: {next(ids): step for step in steps} for group, steps in enumerate(trails)}
+    ordered, other = ordered_steps(spark, groups), spark.newSession()
+    assert_ordered(groups, ordered)
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    few = dict(list(groups.items())[-500:])
+    assert set(ordered_steps(other, few)) <= set(ordered)
 
 
 @of_jobs("intraday_posting_order")
