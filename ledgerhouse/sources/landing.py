@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import side_by_side
@@ -45,9 +45,6 @@ _FILE_PATH = re.compile(
 # Follows the number of a line in a part if its text is percent-encoded, because it holds a line feed.
 _ENCODED = "%"
 
-# The low bits of ``monotonically_increasing_id`` count the rows of a task.
-_ROWS_PER_TASK = 2**33
-
 
 @dataclass(frozen=True)
 class LandedFile:
@@ -91,6 +88,11 @@ class LandedFile:
         return self.location.modified_at()
 
 
+def header_glob(source: Source) -> str:
+    """A glob that fits the name of every file which can hold a header of the source. ``LandedFile.at`` decides."""
+    return f"{{{source.name}*,{HEADER_FILE}}}"
+
+
 def read_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
     """The non-empty lines below the headers of files in one landing folder.
 
@@ -162,11 +164,16 @@ class Inbox:
 
 
 def _read_single(file: LandedFile) -> DataFrame:
-    """A large file is read in splits, each numbered from its byte offset on: in order, though with gaps."""
-    line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
-    day = F.lit(file.load_date)
-    columns = aliased({"load_date": day, "file": "_metadata.file_name", "line_no": line_no, "line_text": "value"})
-    return file.location.spark.read.text(file.location.path).select(columns).where("line_no > 1")
+    """A large file is read in splits. A first scan counts their lines, so that every line gets its true number."""
+    columns = {"file": "_metadata.file_name", "split": "_metadata.file_block_start", "line_text": "value"}
+    lines = file.location.spark.read.text(file.location.path).select(aliased(columns))
+    lines = lines.withColumn("counter", F.monotonically_increasing_id())
+    splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
+    # One row per split.
+    numbered = lines.join(F.broadcast(splits.select("split", shift.alias("shift"))), "split")
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    return numbered.select(F.lit(file.load_date).alias("load_date"), "file", line_no, "line_text").where("line_no > 1")
 
 
 def _read_parts(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:

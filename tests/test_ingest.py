@@ -101,7 +101,10 @@ def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, landing):
     numbers, texts = zip(*sorted_rows(read), strict=True)
     assert read.rdd.getNumPartitions() > 5
     assert list(texts) == list(filter(None, lines))
-    assert len(set(numbers)) == len(numbers)
+    assert list(numbers) == [number for number, line in enumerate(lines, 2) if line]
+    session.conf.set("spark.sql.files.maxPartitionNum", "2")
+    packed = read_lines(session, list_files(session, str(landing), DAY)).select("line_no", "line_text")
+    assert sorted_rows(packed) == list(zip(numbers, texts, strict=True))
 
 
 def test_a_file_in_parts_counts_only_once_its_header_is_there(spark, landing):
