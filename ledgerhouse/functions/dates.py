@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import ColumnOrName, as_column
@@ -13,6 +14,10 @@ CENTURY = 19
 FIRST_DAY = date(CENTURY * 100, 1, 1)
 LAST_DAY = date(CENTURY * 100 + 99, 12, 31)
 
+# The session settings behind a ``DateRule``.
+DATES_SETTING, CENTURY_SETTING = "spark.ledgerhouse.dates", "spark.ledgerhouse.century"
+DATE_MODES = ("exact", "loose", "strict")
+
 _WITH_TIME = r"^[0-9]{6} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 _MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
@@ -81,6 +86,35 @@ def loose_date(column: ColumnOrName, century: int = CENTURY) -> Column:
     return F.coalesce(*readings)
 
 
+@dataclass(frozen=True)
+class DateRule:
+    """How the staging views read date texts.
+
+    ``exact`` takes the form of ``legacy_date`` and gives null for the rest, ``loose`` also takes the ``LOOSE_FORMS``,
+    and ``strict`` fails the job on any text that ``exact`` cannot read. Dates always lie within the century.
+    """
+
+    mode: str = DATE_MODES[0]
+    century: int = CENTURY
+
+    def __post_init__(self) -> None:
+        if self.mode not in DATE_MODES:
+            raise ValueError(f"Dates are read in one of the modes {', '.join(DATE_MODES)}, not {self.mode}")
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> DateRule:
+        """The rule that a session is set to."""
+        return cls(spark.conf.get(DATES_SETTING, cls.mode), int(spark.conf.get(CENTURY_SETTING, str(cls.century))))
+
+    def read(self, column: ColumnOrName) -> Column:
+        """The date in a text."""
+        day = legacy_date(column, self.century, strict=self.mode == "strict")
+        if self.mode != "loose":
+            return day
+        readings = F.array(loose_date(column, self.century)["day"])
+        return F.coalesce(day, F.get(F.filter(readings, lambda read: F.floor(F.year(read) / 100) == self.century), 0))
+
+
 def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Calendar months from the month of one date to that of another."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

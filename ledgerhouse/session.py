@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. No result depends on it: any session can run the library."""
     builder = SparkSession.builder.appName("ledgerhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that affects no result another value for the length of a ``with`` block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier != value:
+            spark.conf.set(name, earlier)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerhouse.session import setting
 from ledgerhouse.sources.filesystem import Location
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -66,10 +67,7 @@ class Steps:
         self._all = ExitStack()
 
     def __enter__(self) -> Steps:
-        settings = self._spark.conf
-        if settings.get(_DROP_SHUFFLE_FILES) != "true":
-            settings.set(_DROP_SHUFFLE_FILES, "true")
-            self._all.callback(settings.set, _DROP_SHUFFLE_FILES, "false")
+        self._all.enter_context(setting(self._spark, _DROP_SHUFFLE_FILES, "true"))
         return self
 
     def __exit__(self, *error: object) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import product
+from itertools import permutations, product
 from random import Random
 
 import pytest
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.birth_numbers import birth_date, birth_sex
 from ledgerhouse.functions.codes import LoanStatus, Purpose, listed_or_unknown, recode
-from ledgerhouse.functions.dates import completed_years, legacy_date, loose_date
+from ledgerhouse.functions.dates import DateRule, completed_years, legacy_date, loose_date
 from ledgerhouse.functions.delimited import field_text, field_value, header_names, split_fields
-from ledgerhouse.functions.money import exact_sum, round_sum, to_cents
+from ledgerhouse.functions.money import MAX_AMOUNT, exact_sum, round_sum, to_cents
 from tests.comparing import sorted_rows
 
 CENTURY_DAYS = [date(1900, 1, 1) + timedelta(days) for days in range(36_524)]
@@ -119,7 +119,7 @@ def test_exact_sums_are_rounded_once_at_the_end(frame):
     rows = [(number, float(amount)) for number, group in enumerate(groups) for amount in group]
     totals = frame("id int, amount double", rows).groupBy("id").agg(exact_sum("amount").alias("total"))
     wanted = [(number, float(rounded(sum(own))), float(rounded(3 * sum(own)))) for number, own in enumerate(groups)]
-    assert sorted_rows(totals.select("id", round_sum("total"), round_sum("total", 3))) == wanted
+    assert sorted_rows(totals.select("id", round_sum("total"), round_sum("total", F.lit(3)))) == wanted
 
 
 def test_exact_sums_survive_absurd_amounts_and_stay_null_without_any(frame):
@@ -128,6 +128,26 @@ def test_exact_sums_survive_absurd_amounts_and_stay_null_without_any(frame):
     assert sorted_rows(totals) == [(1, 1e300), (2, None), (3, 2_000_000_000_000.26)]
 
 
+def test_totals_of_huge_amounts_do_not_depend_on_their_order(frame):
+    rows = [(number, amount) for number, own in enumerate(permutations([1e17, 0.01, -1e17, 3e12])) for amount in own]
+    totals = frame("id int, amount double", rows).coalesce(1).groupBy("id").agg(round_sum(exact_sum("amount")))
+    assert {total for _, total in sorted_rows(totals)} == {3_000_000_000_000.01}
+
+
+def test_cents_stop_at_the_limit(evaluate):
+    limit = int(MAX_AMOUNT) * 100
+    assert evaluate(to_cents, [1e17, -1e300, float("inf"), None], "double") == [10**19, -limit, limit, None]
+
+
+def test_a_session_can_choose_how_staging_reads_dates(evaluate):
+    texts = ["960412", "96-Apr-2", "2096-04-02", None]
+    assert evaluate(DateRule().read, texts) == [date(1996, 4, 12), None, None, None]
+    assert evaluate(DateRule("loose").read, texts) == [date(1996, 4, 12), date(1996, 4, 2), None, None]
+    assert evaluate(DateRule("loose", 20).read, texts) == [date(2096, 4, 12), date(2096, 4, 2), date(2096, 4, 2), None]
+    with pytest.raises(Exception, match="Invalid date: 96-Apr-2"):
+        evaluate(DateRule("strict").read, texts[:2])
+
+
 def split_by_hand(line: str) -> list[str] | None:
     pieces = [""]
     for character in line:
