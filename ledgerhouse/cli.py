@@ -9,13 +9,15 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse import registry
+from ledgerhouse.functions.dates import CENTURY_SETTING, DATE_MODES, DATES_SETTING
 from ledgerhouse.ingest.loader import MALFORMED_BUDGET
 from ledgerhouse.ingest.replacing import reduce_raw_tables
+from ledgerhouse.models.catalog import MODELS
 from ledgerhouse.models.staging import provide_warehouse
-from ledgerhouse.plans.daily import Status, adopt_exports, run_daily, skip_run
+from ledgerhouse.plans.daily import Status, adopt_exports, rebuild_models, run_daily, skip_run
 from ledgerhouse.plans.lease import STALE_AFTER
 from ledgerhouse.session import build_session
 from ledgerhouse.sources.warehouse import Warehouse
@@ -35,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(arguments: Namespace) -> int:
     """Load one date's files and update all models. Exits with 3 if the run failed and 4 if it is blocked."""
     outcome = run_daily(
-        build_session(),
+        _session(arguments),
         arguments.landing,
         arguments.warehouse,
         arguments.date,
@@ -54,6 +56,12 @@ def _adopt(arguments: Namespace) -> None:
     adopt_exports(_warehouse(arguments), arguments.exports)
 
 
+def _rebuild(arguments: Namespace) -> None:
+    """Rebuild some models from the current raw rows, reading the other models as they are stored."""
+    covered = rebuild_models(_warehouse(arguments), arguments.models, arguments.dependants, arguments.date)
+    print("Rebuilt", ", ".join(name for name in MODELS if name in covered))
+
+
 def _skip(arguments: Namespace) -> None:
     """Give up on an unfinished run, so that later ones can go ahead."""
     skip_run(_warehouse(arguments), arguments.date)
@@ -87,7 +95,12 @@ def _superseded(arguments: Namespace) -> None:
 
 def _job(arguments: Namespace) -> None:
     """Run one job on a data folder or a warehouse."""
-    _deliver(registry.all_jobs()[arguments.name](build_session(), arguments.data), arguments.out)
+    job, options = registry.all_jobs()[arguments.name], {}
+    if arguments.warehouse:
+        if "warehouse_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{arguments.name} keeps no table in a warehouse; use --out for its result")
+        options["warehouse_dir"] = arguments.warehouse
+    _deliver(job(_session(arguments), arguments.data, **options), arguments.out)
 
 
 def _jobs(arguments: Namespace) -> None:
@@ -98,8 +111,13 @@ def _jobs(arguments: Namespace) -> None:
             print(f"  {name}: {inspect.getdoc(job)}")
 
 
+def _session(arguments: Namespace) -> SparkSession:
+    chosen = {DATES_SETTING: arguments.dates, CENTURY_SETTING: arguments.century}
+    return build_session(settings={name: str(value) for name, value in chosen.items() if value is not None})
+
+
 def _warehouse(arguments: Namespace) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse)
+    return Warehouse(_session(arguments), arguments.warehouse)
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:
@@ -111,6 +129,8 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerhouse", description=__doc__)
+    parser.add_argument("--dates", choices=DATE_MODES, help="how staging reads dates: loose takes more, strict fails")
+    parser.add_argument("--century", type=int, help="the digits before a two-digit year in staging, 19 by default")
     commands = parser.add_subparsers(required=True)
     warehouse, dated, output = (ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -130,6 +150,11 @@ def _parser() -> ArgumentParser:
     adopt = add("adopt", _adopt, warehouse)
     adopt.add_argument("--exports", required=True, help="folder with one <table>.parquet per raw table")
 
+    rebuild = add("rebuild", _rebuild, warehouse)
+    rebuild.add_argument("models", nargs="+", choices=MODELS, metavar="model")
+    rebuild.add_argument("--dependants", action="store_true", help="also rebuild all models that read them")
+    rebuild.add_argument("--date", type=date.fromisoformat, help="run date for histories; the newest load's by default")
+
     add("skip", _skip, warehouse, dated)
     add("reduce", _reduce, warehouse)
 
@@ -146,6 +171,7 @@ def _parser() -> ArgumentParser:
     job = add("job", _job, output)
     job.add_argument("name", choices=registry.all_jobs(), metavar="name")
     job.add_argument("--data", required=True, help="folder of Parquet exports, or a warehouse")
+    job.add_argument("--warehouse", help="folder in which the job keeps its tables; without it, scratch space")
 
     add("jobs", _jobs)
     return parser

@@ -26,7 +26,7 @@ def reduce_raw_tables(raw: RawTables, warehouse: Warehouse) -> None:
 
 def newer_than_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:
     """The last row of each id, unless the table has one that was loaded as late or later."""
-    return newer_than(rows, table.read(matching=rows.select(key).distinct()), key, LOAD_ORDER)
+    return newer_than(rows, table.read(matching=rows.select(key).distinct(), near=rows), key, LOAD_ORDER)
 
 
 def upsert_newer(table: Table, rows: DataFrame, source: Source) -> None:

@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ledgerhouse.models import histories, marts
+from ledgerhouse.models.staging import VIEWS, provide_view, staged
 from ledgerhouse.operators.history import merge_snapshot, version_id
+from ledgerhouse.sources.partitioning import Partitioning, by_year
+from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.tables import Notes, Table
 from ledgerhouse.sources.warehouse import RawTables
 
 
+def refuse_older_run(history: Table, run_date: date) -> None:
+    """Raise ``ValueError`` if a stored history has had a later run. Its closed versions must never change."""
+    if history.exists and str(run_date) < history.notes["run_date"]:
+        raise ValueError(f"The history is at {history.notes['run_date']} and cannot take a run of {run_date}")
+
+
+def pending_runs(history: Table, raw: RawTables, raw_table: str) -> list[date]:
+    """The loads of a raw table from a stored history's last run on. Raw tables that end before that are refused."""
+    runs = [day for day in raw.load_dates(raw_table) if str(day) >= history.notes["run_date"]]
+    if not runs:
+        refuse_older_run(history, max(raw.load_dates(*BY_TABLE), default=date.min))
+    return runs
+
+
 @dataclass(frozen=True)
 class Mart:
     """A table that is rebuilt in full. ``build`` takes the ``inputs``, staging views or marts, in order."""
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
-    by_year_of: str | None = None
+    partitioning: Partitioning | None = None
 
     def store(self, table: Table, rows: DataFrame, notes: Notes = None) -> Table:
         """Replace the table's content by built rows."""
-        return table.replace(rows, notes, self.by_year_of)
+        return table.replace(rows, notes, self.partitioning)
 
 
 @dataclass(frozen=True)
@@ -43,18 +60,23 @@ class History:
     raw_table: str
     stored_as: Mapping[str, str] = field(default_factory=dict)
 
-    def backfill(self, table: Table, raw: RawTables, notes: Notes = None) -> Table:
-        """Store the history of all loads so far."""
-        last_run = max(raw.load_dates(self.raw_table), default=date.min)
-        return table.replace(self._stored_form(self.replay(raw)), {**(notes or {}), "run_date": str(last_run)})
+    def catch_up(self, table: Table, raw: RawTables, notes: Notes = None) -> Table:
+        """Store the history of all loads so far. One that is stored already is extended, never replaced."""
+        if not table.exists:
+            last_run = max(raw.load_dates(self.raw_table), default=date.min)
+            return table.replace(self._stored_form(self.replay(raw)), {**(notes or {}), "run_date": str(last_run)})
+        runs = pending_runs(table, raw, self.raw_table)
+        for day in runs:
+            snapshot = self.build(*(compute(raw.as_of(day), name, staged) for name in self.inputs))
+            self.merge(table, snapshot, day, notes if day == runs[-1] else None)
+        return table
 
     def merge(self, table: Table, snapshot: DataFrame, run_date: date, notes: Notes = None) -> DataFrame:
         """Extend the stored history by one run, and return the versions written with their ``change``.
 
         Closing and opening become visible together. Runs cannot go back in time.
         """
-        if str(run_date) < table.notes["run_date"]:
-            raise ValueError(f"The history is at {table.notes['run_date']} and cannot take a run of {run_date}")
+        refuse_older_run(table, run_date)
         stored = table.read().withColumnsRenamed({name: column for column, name in self.stored_as.items()})
         changes = self._stored_form(merge_snapshot(stored, snapshot, self.key, self.tracked, run_date))
         version = [self.key, self.stored_as.get("valid_from", "valid_from")]
@@ -74,10 +96,10 @@ MARTS = {
     "dim_disposition": Mart(marts.dim_disposition, ["stg_dispositions"]),
     "fact_district_statistic": Mart(marts.fact_district_statistic, ["stg_demographic_districts"]),
     "fact_transaction": Mart(
-        marts.fact_transaction, ["stg_transactions", "dim_disposition", "dim_client"], by_year_of="transaction_date"
+        marts.fact_transaction, ["stg_transactions", "dim_disposition", "dim_client"], by_year("transaction_date")
     ),
     "fact_daily_account_closing_balance": Mart(
-        marts.fact_daily_account_closing_balance, ["fact_transaction"], by_year_of="accounting_date"
+        marts.fact_daily_account_closing_balance, ["fact_transaction"], by_year("accounting_date")
     ),
 }
 
@@ -107,3 +129,19 @@ HISTORIES = {
 
 # Every model stands after those it reads.
 MODELS = {**MARTS, **HISTORIES}
+
+
+def compute(raw: RawTables, name: str, view: Callable[[RawTables, str], DataFrame] = provide_view) -> DataFrame:
+    """A view, a mart or a history's snapshot as one lazy plan over the raw tables, without storing what it reads."""
+    if name in VIEWS:
+        return view(raw, name)
+    return MODELS[name].build(*(compute(raw, source, view) for source in MODELS[name].inputs))
+
+
+def with_dependants(names: Collection[str]) -> set[str]:
+    """The named models and all that read them, directly or not."""
+    covered = set(names)
+    for name, model in MODELS.items():
+        if covered.intersection(model.inputs):
+            covered.add(name)
+    return covered

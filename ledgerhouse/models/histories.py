@@ -1,4 +1,4 @@
-"""The histories of client districts, loan statuses and standing orders, and lookups into them.
+"""The histories of client districts and loan statuses, and lookups into them.
 
 A history that the daily run keeps is defined twice over: by the snapshot that one run offers, and by a replay
 that derives from the raw loads, in one pass, what merging all those snapshots one by one would have stored.
@@ -13,13 +13,11 @@ from ledgerhouse.functions.dates import FIRST_DAY
 from ledgerhouse.models import staging
 from ledgerhouse.models.ledger import postings, primary_owners
 from ledgerhouse.models.marts import owner_dispositions
-from ledgerhouse.operators.history import close_versions, openings, versions, versions_of_full_extracts
+from ledgerhouse.operators.history import close_versions, openings, versions
 from ledgerhouse.operators.joins import join_as_of, lookup
 from ledgerhouse.sources.scratch import materialize
 from ledgerhouse.sources.warehouse import RawTables
 
-ORDER_TERMS = ("account_id", "bank_to", "account_to", "amount", "k_symbol")
-
 
 def client_snapshot(dim_client: DataFrame) -> DataFrame:
     """What a run records of each client."""
@@ -59,12 +57,6 @@ def replay_loan_events(raw: RawTables) -> DataFrame:
     )
 
 
-def replay_permanent_orders(raw: RawTables) -> DataFrame:
-    """Orders come as full extracts, so one that disappears is closed as deleted."""
-    table = "src_permanent_orders"
-    return versions_of_full_extracts(raw.snapshots(table), "order_id", ORDER_TERMS, raw.load_dates(table))
-
-
 def residences(client_snapshots: DataFrame, owners: DataFrame) -> DataFrame:
     """Where each account's owner lived, as versions that cover all of time without a gap.
 

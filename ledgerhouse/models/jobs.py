@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.concurrency import side_by_side
 from ledgerhouse.models import histories, marts
-from ledgerhouse.models.catalog import HISTORIES, MARTS, MODELS
+from ledgerhouse.models.catalog import HISTORIES, MARTS, compute
+from ledgerhouse.models.defaults import ACCOUNT_SCHEMA, publish_filled
 from ledgerhouse.models.ledger import Ledger, primary_owner_ids
-from ledgerhouse.models.staging import VIEWS, provide_view
+from ledgerhouse.models.orders import catch_up_orders
+from ledgerhouse.models.staging import provide_view
 from ledgerhouse.operators.reshape import fill_type_defaults
+from ledgerhouse.sources.schemas import BY_TABLE
+from ledgerhouse.sources.scratch import small_frame
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 
@@ -86,7 +92,7 @@ def fact_transaction(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def fact_transaction_type_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the transaction fact with type defaults for nulls, for consumers that take none."""
-    return fill_type_defaults(_compute(RawTables.open(spark, data_dir), "fact_transaction"))
+    return fill_type_defaults(compute(RawTables.open(spark, data_dir), "fact_transaction"))
 
 
 def fact_daily_account_closing_balance(
@@ -95,8 +101,8 @@ def fact_daily_account_closing_balance(
     """Store each account's daily transaction count, turnover, net movement and closing balance."""
     name = "fact_daily_account_closing_balance"
     raw = RawTables.open(spark, data_dir)
-    owners = marts.ownerships(_compute(raw, "stg_dispositions"), _compute(raw, "stg_clients"))
-    days = marts.daily_fact_from_staging(_compute(raw, "stg_transactions"), owners)
+    owners = marts.ownerships(compute(raw, "stg_dispositions"), compute(raw, "stg_clients"))
+    days = marts.daily_fact_from_staging(compute(raw, "stg_transactions"), owners)
     return MARTS[name].store(Warehouse(spark, warehouse_dir).table(name), days).read()
 
 
@@ -118,15 +124,28 @@ def client_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: str
     run_date = max(raw.load_dates("src_clients"), default=date.max)
     table = Warehouse(spark, warehouse_dir).table(name)
     if not table.exists:
-        HISTORIES[name].backfill(table, raw.before(run_date))
-    written = HISTORIES[name].merge(table, _compute(raw.as_of(run_date), name), run_date)
+        HISTORIES[name].catch_up(table, raw.before(run_date))
+    written = HISTORIES[name].merge(table, compute(raw.as_of(run_date), name), run_date)
     return written.select("client_id", "change", "district_id", "district_name", "valid_from", "valid_to")
 
 
 def permanent_order_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the history of standing orders, closing an order when it disappears from the source."""
-    history = histories.replay_permanent_orders(RawTables.open(spark, data_dir))
-    return Warehouse(spark, warehouse_dir).table("permanent_order_history").replace(history).read()
+    history = Warehouse(spark, warehouse_dir).table("permanent_order_history")
+    return catch_up_orders(history, RawTables.open(spark, data_dir)).read()
+
+
+def warehouse_default_fill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the raw tables, clients and loan history with type defaults for nulls, and count what was filled."""
+    raw, warehouse = RawTables.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+
+    def publish(name: str) -> list[tuple]:
+        if name in HISTORIES:
+            return publish_filled(warehouse, name, HISTORIES[name].catch_up(warehouse.table(name), raw).read())
+        return publish_filled(warehouse, name, raw.current(name) if name in BY_TABLE else compute(raw, name))
+
+    accounts = side_by_side(spark, publish, ["fact_loan_event", "dim_client", *BY_TABLE])
+    return small_frame(spark, chain.from_iterable(accounts), ACCOUNT_SCHEMA)
 
 
 def loan_district_at_grant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,20 +160,13 @@ def transaction_district_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.transaction_district_as_of(ledger.transactions, _residences(ledger))
 
 
-def _compute(raw: RawTables, name: str) -> DataFrame:
-    """A model as one lazy plan over the raw tables, without storing what it reads."""
-    if name in VIEWS:
-        return provide_view(raw, name)
-    return MODELS[name].build(*(_compute(raw, source) for source in MODELS[name].inputs))
-
-
 def _store_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
-    rows = _compute(RawTables.open(spark, data_dir), name)
+    rows = compute(RawTables.open(spark, data_dir), name)
     return MARTS[name].store(Warehouse(spark, warehouse_dir).table(name), rows).read()
 
 
 def _store_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
-    return HISTORIES[name].backfill(Warehouse(spark, warehouse_dir).table(name), RawTables.open(spark, data_dir)).read()
+    return HISTORIES[name].catch_up(Warehouse(spark, warehouse_dir).table(name), RawTables.open(spark, data_dir)).read()
 
 
 def _residences(ledger: Ledger) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Staging models: the current raw rows under their reporting names, with codes and dates decoded."""
+"""Staging models: the current raw rows under their reporting names, with codes and dates decoded.
+
+Dates follow the session's ``DateRule``.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ from ledgerhouse.functions.codes import (
     recode,
 )
 from ledgerhouse.functions.columns import ColumnOrName, aliased, built_once
-from ledgerhouse.functions.dates import legacy_date
+from ledgerhouse.functions.dates import DateRule
 from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
@@ -31,34 +34,34 @@ MUNICIPALITY_CLASSES = {
 Columns = dict[str, ColumnOrName]
 
 
-def _accounts() -> Columns:
+def _accounts(dates: DateRule) -> Columns:
     return {
         "account_id": "account_id",
         "district_id": "district_id",
         "statement_issue_frequency": recode("frequency", StatementFrequency.labels(), UNKNOWN),
-        "date_created": legacy_date("date"),
+        "date_created": dates.read("date"),
     }
 
 
-def _clients() -> Columns:
+def _clients(dates: DateRule) -> Columns:
     return {
         "client_id": "client_id",
         "district_id": "district_id",
         "sex": birth_sex("birth_number"),
-        "date_of_birth": birth_date("birth_number"),
+        "date_of_birth": birth_date("birth_number", dates.century),
     }
 
 
-def _credit_cards() -> Columns:
+def _credit_cards(dates: DateRule) -> Columns:
     return {
         "credit_card_id": "card_id",
         "disposition_id": "disp_id",
         "credit_card_type": "type",
-        "date_of_issue": legacy_date("issued"),
+        "date_of_issue": dates.read("issued"),
     }
 
 
-def _demographic_districts() -> Columns:
+def _demographic_districts(dates: DateRule) -> Columns:
     """``ratio_of_enterpreneurs`` is a published column name and keeps its spelling."""
     return {
         "district_id": "district_id",
@@ -77,15 +80,15 @@ def _demographic_districts() -> Columns:
     }
 
 
-def _dispositions() -> Columns:
+def _dispositions(dates: DateRule) -> Columns:
     return {"disposition_id": "disp_id", "client_id": "client_id", "account_id": "account_id", "type": "type"}
 
 
-def _loans() -> Columns:
+def _loans(dates: DateRule) -> Columns:
     """Unlisted statuses become null."""
     return {
         "loan_id": "loan_id",
-        "date_granted": legacy_date("date"),
+        "date_granted": dates.read("date"),
         "account_id": "account_id",
         "amount_granted": "amount",
         "loan_duration_months": "duration",
@@ -94,12 +97,12 @@ def _loans() -> Columns:
     }
 
 
-def _transactions() -> Columns:
+def _transactions(dates: DateRule) -> Columns:
     """Unlisted types and operations become ``unknown``, unlisted purposes empty."""
     return {
         "transaction_id": "trans_id",
         "account_id": "account_id",
-        "transaction_date": legacy_date("date"),
+        "transaction_date": dates.read("date"),
         "transaction_type": recode("type", TransactionType.labels(), UNKNOWN),
         "transaction_operation": recode("operation", Operation.labels(), UNKNOWN),
         "transaction_amount": "amount",
@@ -124,7 +127,7 @@ VIEWS = {
 
 def decode(rows: DataFrame, name: str, *carried: str) -> DataFrame:
     """Any raw rows, batch or streaming, in the shape of a staging view. ``carried`` columns pass through."""
-    return rows.select(*_columns(name), *carried)
+    return rows.select(*_columns(name, DateRule.of(rows.sparkSession)), *carried)
 
 
 def staged(raw: RawTables, name: str) -> DataFrame:
@@ -147,16 +150,19 @@ def provide_view(raw: RawTables, name: str) -> DataFrame:
 
 
 def provide_warehouse(warehouse: Warehouse) -> None:
-    """Make all tables of a warehouse, as they are now, and their staging views available to SQL in this session."""
+    """Make all tables of a warehouse, as they are now, and their staging views available to SQL in this session.
+
+    A partitioned table shows its partition column, such as ``partition_year``, so that a filter can skip folders.
+    """
     tables, raw = warehouse.table_names(), warehouse.raw()
     for name in tables:
-        warehouse.read(name).createOrReplaceTempView(name)
+        warehouse.table(name).read_partitioned().createOrReplaceTempView(name)
     for name, (table, _) in VIEWS.items():
         if table in tables:
             provide_view(raw, name)
 
 
 @built_once
-def _columns(name: str) -> list[Column]:
+def _columns(name: str, dates: DateRule) -> list[Column]:
     _, columns = VIEWS[name]
-    return aliased(columns())
+    return aliased(columns(dates))

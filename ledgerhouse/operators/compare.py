@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.columns import sum_or_zero, sums
+
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
@@ -19,3 +21,12 @@ def label_changes(
     same_key = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in key]
     change = F.when(earlier_values.isNull(), INSERTED).when(earlier_values == values, UNCHANGED).otherwise(UPDATED)
     return after.join(earlier, same_key, "left").select(*after.columns, change.alias(label))
+
+
+def count_changes(after: DataFrame, before: DataFrame) -> DataFrame:
+    """One row: the ``row_count`` of ``after``, and the whole ``rows_added`` and ``rows_removed``, repeats counted."""
+    both = after.select(F.struct("*"), F.lit(1), F.lit(0)).union(before.select(F.struct("*"), F.lit(0), F.lit(1)))
+    copies = both.toDF("row", "now", "earlier").groupBy("row").agg(*sums("now", "earlier"))
+    gained = F.col("now") - F.col("earlier")
+    counts = sum_or_zero("now"), sum_or_zero(gained, where=gained > 0), sum_or_zero(-gained, where=gained < 0)
+    return copies.agg(*counts).toDF("row_count", "rows_added", "rows_removed")

@@ -65,6 +65,26 @@ def versions_of_full_extracts(
     )
 
 
+def continue_full_extracts(
+    history: DataFrame, snapshots: DataFrame, key: str, tracked: Sequence[str], runs: Sequence[date]
+) -> DataFrame:
+    """The versions that further runs close or open in a stored ``versions_of_full_extracts``.
+
+    The first of the ``runs`` is the history's last, and its open versions stand in for that run's extract.
+    """
+    last_run, still_open = runs[0], history.where("valid_to IS NULL")
+    extracts = still_open.select(key, *tracked, F.lit(last_run).alias("load_date"))
+    extracts = extracts.union(snapshots.where(F.col("load_date") > last_run).select(extracts.columns))
+    is_continued = F.col("valid_from") == last_run
+    return (
+        versions_of_full_extracts(extracts, key, tracked, runs)
+        .where(~is_continued | F.isnotnull("valid_to"))
+        .join(still_open.select(key, F.col("valid_from").alias("_opened")), key, "left")
+        .withColumn("valid_from", F.when(is_continued, F.col("_opened")).otherwise(F.col("valid_from")))
+        .drop("_opened")
+    )
+
+
 def merge_snapshot(
     history: DataFrame,
     snapshot: DataFrame,

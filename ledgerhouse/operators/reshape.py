@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from functools import reduce
 
@@ -28,6 +28,7 @@ def wide_to_long(
     return rows.select(key, F.inline(F.array(*periods)))
 
 
-def fill_type_defaults(rows: DataFrame) -> DataFrame:
-    """Replace every null by the default of its column's type."""
-    return rows.withColumns({name: F.coalesce(name, F.lit(TYPE_DEFAULTS[kind])) for name, kind in rows.dtypes})
+def fill_type_defaults(rows: DataFrame, spared: Collection[str] = ()) -> DataFrame:
+    """Replace every null by the default of its column's type, except in the ``spared`` columns."""
+    kinds = {name: kind for name, kind in rows.dtypes if name not in spared}
+    return rows.withColumns({name: F.coalesce(name, F.lit(TYPE_DEFAULTS[kind])) for name, kind in kinds.items()})

@@ -7,7 +7,8 @@ repeating a finished run does nothing. Scheduling, retries and alerts are left t
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 from enum import StrEnum
@@ -15,7 +16,10 @@ from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
+from ledgerhouse.functions.dates import FIRST_DAY
 from ledgerhouse.ingest.loader import MALFORMED_BUDGET, CheckedFile, load_files
+from ledgerhouse.models.catalog import HISTORIES, MODELS, refuse_older_run, with_dependants
+from ledgerhouse.models.staging import VIEWS
 from ledgerhouse.plans.lease import STALE_AFTER, Lease
 from ledgerhouse.plans.refresh import refresh_models
 from ledgerhouse.sources.landing import list_files
@@ -93,14 +97,13 @@ def run_daily(
 
     The run fails if a source has no accepted file: the accepted ones stay loaded and no model changes.
     It is blocked while an earlier run is unfinished, because histories only move forward. ``on_step``
-    hears the name of each table once it is safely written.
+    hears the name of each table once it is safely written. Models are built from the current rows of the run
+    before and the new files, so a run does not slow down as loads pile up.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    with _lease(warehouse, stale_after) as lease:
+    with _held(Warehouse(spark, warehouse_dir), stale_after) as warehouse:
 
         def step(table: str) -> None:
             log.info("Run of %s: %s is done", run_date, table)
-            lease.confirm()
             on_step(table)
 
         runs = RunLog(warehouse)
@@ -118,14 +121,40 @@ def run_daily(
         if lacking := set(BY_NAME) - {result.file.source.name for result in files if result.accepted}:
             return Outcome(Status.FAILED, f"No accepted file for {', '.join(sorted(lacking))}", files)
 
-        refresh_models(warehouse.raw(), warehouse, run_date=run_date, raw_version=_raw_version(warehouse), on_step=step)
+        raw = warehouse.raw(reducing=True)
+        refresh_models(raw, warehouse, run_date=run_date, raw_version=_raw_version(warehouse), on_step=step)
         runs.record(run_date, "published")
         return Outcome(Status.PUBLISHED, files=files)
 
 
+def rebuild_models(
+    warehouse: Warehouse, names: Collection[str], dependants: bool = False, run_date: date | None = None
+) -> set[str]:
+    """Rebuild some models of a kept warehouse, alone or with their dependants, and return which that covers.
+
+    They read the current raw rows, but all other models as they are stored. Marts are replaced. Histories get one
+    more run, on ``run_date`` or else on the newest load's date. An unknown model, a missing input or a date before
+    a history's last run is refused before anything is written.
+    """
+    if unknown := set(names) - MODELS.keys():
+        raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
+    covered = with_dependants(names) if dependants else set(names)
+    raw_tables = [table for table, _ in VIEWS.values()]
+    inputs = {source for name in covered for source in MODELS[name].inputs if source in MODELS} - covered
+    if missing := [name for name in sorted(inputs.union(raw_tables)) if not warehouse.table(name).exists]:
+        raise FileNotFoundError(f"The warehouse lacks {', '.join(missing)}")
+    with _held(warehouse) as warehouse:
+        raw = warehouse.raw()
+        for name in covered & HISTORIES.keys():
+            run_date = run_date or max(raw.load_dates(*raw_tables), default=FIRST_DAY)
+            refuse_older_run(warehouse.table(name), run_date)
+        refresh_models(raw, warehouse, covered, run_date)
+    return covered
+
+
 def skip_run(warehouse: Warehouse, run_date: date) -> None:
     """Give up on a run that will never be complete, so that it no longer blocks later ones."""
-    with _lease(warehouse):
+    with _held(warehouse) as warehouse:
         RunLog(warehouse).record(run_date, "skipped")
 
 
@@ -135,7 +164,7 @@ def adopt_exports(warehouse: Warehouse, export_dir: str) -> None:
     The exports are not copied. They become the first folders of the raw tables and must stay where they are.
     Once runs have started, adopting the same exports does nothing and adopting others is refused.
     """
-    with _lease(warehouse):
+    with _held(warehouse) as warehouse:
         if RunLog(warehouse).dates("started"):
             if any(warehouse.table(name).notes.get("adopted") != export_dir for name in BY_TABLE):
                 raise ValueError("Exports can be adopted only before the first run")
@@ -147,8 +176,11 @@ def adopt_exports(warehouse: Warehouse, export_dir: str) -> None:
         refresh_models(warehouse.raw(), warehouse, raw_version=_raw_version(warehouse))
 
 
-def _lease(warehouse: Warehouse, stale_after: timedelta = STALE_AFTER) -> Lease:
-    return Lease(warehouse.location / "leases", stale_after)
+@contextmanager
+def _held(warehouse: Warehouse, stale_after: timedelta = STALE_AFTER) -> Iterator[Warehouse]:
+    """The warehouse under a lease, which every table confirms just before it changes."""
+    with Lease(warehouse.location / "leases", stale_after) as lease:
+        yield Warehouse(warehouse.spark, warehouse.location.path, lease.confirm)
 
 
 def _raw_version(warehouse: Warehouse) -> str:

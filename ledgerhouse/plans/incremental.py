@@ -1,12 +1,12 @@
 """Keeping the daily balance fact current without rebuilding it.
 
-Only the account-days that new loads touch are recomputed and written. The raw transactions are scanned
-to find their rows, but behind semi joins with written key sets: while those are small Spark broadcasts
-them, and the history is never shuffled.
+A refresh reads only the raw rows that it has not seen, and recomputes and writes only the account-days that they
+touch. For that it keeps its own tables of current transactions, dispositions, clients and owners.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,70 +14,68 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import side_by_side
 from ledgerhouse.models import marts, staging
-from ledgerhouse.models.marts import ACCOUNT_DAY
+from ledgerhouse.models.catalog import MARTS
+from ledgerhouse.models.postings import CurrentPostings, as_postings
 from ledgerhouse.operators.latest import latest_per_key
-from ledgerhouse.sources.schemas import LOAD_ORDER
-from ledgerhouse.sources.scratch import materialize
-from ledgerhouse.sources.tables import Table
-from ledgerhouse.sources.warehouse import RawTables
+from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
+from ledgerhouse.sources.scratch import Steps
+from ledgerhouse.sources.tables import Notes, Table, read_folders
+from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
+DAILY_FACT = "fact_daily_account_closing_balance"
 INPUT_TABLES = ("src_transactions", "src_disposition", "src_clients")
 
 
-def refresh_daily_balances(table: Table, raw: RawTables, through: date) -> DataFrame:
-    """Bring the stored fact up to the loads of a day, in full if there is none yet, and return the rows written.
+def refresh_daily_balances(warehouse: Warehouse, raw: RawTables, through: date) -> DataFrame:
+    """Bring the stored fact up to the loads of a day, and return the rows written.
 
-    Late rows, corrections that move a transaction and changes of owner are all followed. Days that lose
-    their last transaction are deleted. Loads that were already applied are not applied again.
+    Late rows, corrections that move a transaction and changes of owner are all followed, and days that lose their
+    last transaction are deleted. The fact notes which parts of each raw table it holds, so rows that are added later
+    under a date that was already applied are still found. The fact is built in full the first time, and whenever it
+    and the refresh's own tables were not last written together, as after a stop halfway.
     """
-    now = raw.as_of(through)
-    notes = {"loads_through": str(through)}
-    if "loads_through" not in table.notes:
-        days = marts.daily_fact_from_staging(staging.staged(now, "stg_transactions"), _ownerships(now))
-        return table.replace(days, notes, by_year_of="accounting_date").read()
-    applied = date.fromisoformat(table.notes["loads_through"])
-    if through <= applied:
-        return table.read().limit(0)
-
-    loads = now.loads("src_transactions").withColumn("is_new", F.col("load_date") > applied)
-    owners, earlier_owners, delivered = side_by_side(
-        table.spark,
-        materialize,
-        [_ownerships(now), _ownerships(raw.as_of(applied)), loads.where("is_new").select("trans_id").distinct()],
-    )
-    reassigned = table.read(matching=_accounts_with_other_owners(earlier_owners, owners))
-    touched = materialize(_days_entered_or_left(loads, delivered).union(reassigned.select(ACCOUNT_DAY)).distinct())
-    days = marts.daily_fact_from_staging(_transactions_ever_on(loads, touched), owners)
-    draft = table.draft_upsert(days.join(touched, ACCOUNT_DAY, "left_semi"), ACCOUNT_DAY, clear=touched)
-    draft.publish(notes)
+    fact, postings = warehouse.table(DAILY_FACT), CurrentPostings(warehouse, "refresh_postings")
+    owners, *people = (warehouse.table(f"refresh_{name}") for name in ("owners", "dispositions", "clients"))
+    stamps = {table.notes.get("refresh") for table in (fact, postings.by_id, postings.by_month, owners, *people)}
+    applied = fact.notes if len(stamps) == 1 and None not in stamps else {}
+
+    reach = {"parts": {name: raw.parts(name) for name in INPUT_TABLES}}
+    reach["through"] = max(str(through), applied.get("through", ""))
+    if all(applied.get(name) == value for name, value in reach.items()):
+        return fact.read().limit(0)
+    stamp = {"refresh": uuid.uuid4().hex}
+    transactions, *arrivals = (_unseen(fact, name, applied, reach) for name in INPUT_TABLES)
+
+    def current(index: int) -> DataFrame:
+        rows = arrivals[index].union(people[index].read()) if applied else arrivals[index]
+        return people[index].replace(latest_per_key(rows, rows.columns[:1], LOAD_ORDER), stamp).read()
+
+    dispositions, clients = side_by_side(warehouse.spark, current, range(len(people)))
+    earlier_owners = owners.read() if applied else None
+    owners.replace(marts.ownerships(staging.decode(dispositions, "stg_dispositions"), clients), stamp)
+    if not applied:
+        with postings.restart(as_postings(transactions), stamp) as everything:
+            days = marts.daily_fact_from_staging(everything, owners.read())
+            return MARTS[DAILY_FACT].store(fact, days, stamp | reach).read()
+
+    with Steps(warehouse.spark) as steps:
+        accounts = steps.write("accounts", _accounts_with_other_owners(earlier_owners, owners.read()))
+        with postings.apply(as_postings(transactions), stamp, None if accounts.isEmpty() else accounts) as touched:
+            days = marts.daily_fact_from_staging(touched.transactions, owners.read())
+            draft = fact.draft_upsert(days, marts.ACCOUNT_DAY, clear=touched.days)
+            draft.publish(stamp | reach)
     return draft.rows
 
 
-def _ownerships(raw: RawTables) -> DataFrame:
-    return marts.ownerships(staging.staged(raw, "stg_dispositions"), raw.current("src_clients"))
-
-
-def _versions_of(loads: DataFrame, ids: DataFrame) -> DataFrame:
-    """The decoded rows of some ids. Since they are rebalanced anyway, Spark may split an id with very many copies."""
-    rows = loads.join(ids, "trans_id", "left_semi").hint("rebalance")
-    return staging.decode(rows, "stg_transactions", "is_new", *LOAD_ORDER)
-
-
-def _days_entered_or_left(loads: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The old and the new account-day of every delivered transaction."""
-    old_and_new = latest_per_key(_versions_of(loads, delivered), ["transaction_id", "is_new"], LOAD_ORDER)
-    return old_and_new.select("account_id", "transaction_date").toDF(*ACCOUNT_DAY).dropna()
-
-
-def _transactions_ever_on(loads: DataFrame, days: DataFrame) -> DataFrame:
-    """The current row of every transaction that is on one of some account-days, or was before a correction.
-
-    Rows are found by their date text, which spares decoding the whole history.
-    """
-    texts = days.select("account_id", F.date_format("accounting_date", "yyMMdd").alias("text"))
-    rows = loads.withColumn("text", F.substring("date", 1, 6)).join(texts, ["account_id", "text"], "left_semi")
-    candidates = materialize(rows.select("trans_id").distinct())
-    return latest_per_key(_versions_of(loads, candidates), ["transaction_id"], LOAD_ORDER)
+def _unseen(fact: Table, table: str, applied: Notes, reach: Notes) -> DataFrame:
+    """All rows of new or changed parts, and the later loads in the others. Parquet's statistics skip the rest."""
+    seen, parts = applied["parts"][table] if applied else {}, reach["parts"][table]
+    known = {path for path, written_at in parts.items() if seen.get(path) == written_at}
+    rows = read_folders(fact.spark, sorted(parts.keys() - known), BY_TABLE[table].schema)
+    if known:
+        later = F.col("load_date") > date.fromisoformat(applied["through"])
+        rows = rows.union(read_folders(fact.spark, sorted(known), BY_TABLE[table].schema).where(later))
+    return rows.where(F.col("load_date") <= date.fromisoformat(reach["through"]))
 
 
 def _accounts_with_other_owners(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,21 +6,25 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.concurrency import JobPool
+from ledgerhouse.concurrency import JobPool, side_by_side
+from ledgerhouse.functions.columns import aliased
 from ledgerhouse.functions.dates import FIRST_DAY
 from ledgerhouse.models.catalog import MARTS, MODELS
 from ledgerhouse.models.marts import ACCOUNT_DAY, DAILY_MEASURES
-from ledgerhouse.operators.compare import UNCHANGED, label_changes
+from ledgerhouse.models.staging import VIEWS
+from ledgerhouse.operators.compare import UNCHANGED, count_changes, label_changes
 from ledgerhouse.operators.reshape import union_all
-from ledgerhouse.plans.daily import PlannedStop, Status, adopt_exports, run_daily, stop_after
-from ledgerhouse.plans.incremental import INPUT_TABLES, refresh_daily_balances
+from ledgerhouse.plans.daily import PlannedStop, Status, adopt_exports, rebuild_models, run_daily, stop_after
+from ledgerhouse.plans.incremental import DAILY_FACT, INPUT_TABLES, refresh_daily_balances
 from ledgerhouse.plans.refresh import control_totals, refresh_models
+from ledgerhouse.quality.reconciliation import reconcile_transactions
 from ledgerhouse.sources.landing import Inbox
 from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.scratch import scratch_folder, small_frame
+from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 
@@ -77,14 +81,52 @@ def daily_balance_incremental_refresh(
     """Apply the newest load to the stored daily balances, and say what became of each row."""
     raw = RawTables.open(spark, data_dir)
     newest = max(raw.load_dates(*INPUT_TABLES), default=FIRST_DAY)
-    table = Warehouse(spark, warehouse_dir).table("fact_daily_account_closing_balance")
-    if not table.exists:
-        refresh_daily_balances(table, raw, newest - timedelta(days=1))
-    before = table.read()
-    written = refresh_daily_balances(table, raw, newest)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table(DAILY_FACT).exists:
+        refresh_daily_balances(warehouse, raw, newest - timedelta(days=1))
+    before = warehouse.read(DAILY_FACT)
+    written = refresh_daily_balances(warehouse, raw, newest)
     replaced = before.join(written, ACCOUNT_DAY, "left_semi")
-    untouched = table.read().join(written, ACCOUNT_DAY, "left_anti").withColumn("change", F.lit(UNCHANGED))
-    return untouched.union(label_changes(written, replaced, [*ACCOUNT_DAY, "district_id"], DAILY_MEASURES, "change"))
+    untouched = warehouse.read(DAILY_FACT).join(written, ACCOUNT_DAY, "left_anti")
+    changed = label_changes(written, replaced, [*ACCOUNT_DAY, "district_id"], DAILY_MEASURES, "change")
+    return untouched.withColumn("change", F.lit(UNCHANGED)).union(changed)
+
+
+def selective_model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse partial rebuilds after the newest load: one fact alone, then two dimensions with their dependants."""
+    raw, warehouse = RawTables.open(spark, data_dir), Warehouse(spark)
+    tables = [table for table, _ in VIEWS.values()]
+    is_newest = F.col("load_date") == max(raw.load_dates(*tables), default=FIRST_DAY)
+
+    def load(wanted: Column) -> None:
+        side_by_side(spark, lambda table: warehouse.raw_table(table).append(raw.loads(table).where(wanted)), tables)
+
+    load(~is_newest)
+    refresh_models(warehouse.raw(), warehouse)
+    load(is_newest)
+    reports = []
+    for number, request in enumerate([(["fact_transaction"], False), (["dim_client", "dim_disposition"], True)], 1):
+        before = {name: warehouse.table(name) for name in MODELS}
+        covered = rebuild_models(warehouse, *request)
+        for name in MODELS:
+            labels = aliased({"request": F.lit(number), "model": F.lit(name), "rebuilt": F.lit(name in covered)})
+            reports.append(_changes(warehouse.table(name), before[name]).select(*labels, "*"))
+    return union_all(reports)
+
+
+def transaction_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Reconcile both stored transaction facts with the raw loads, month by month. Absent facts are built first."""
+    raw, warehouse = RawTables.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    needed = ("dim_client", "dim_disposition", "fact_transaction", DAILY_FACT)
+    refresh_models(raw, warehouse, [name for name in needed if not warehouse.table(name).exists])
+    return reconcile_transactions(raw, warehouse.read("fact_transaction"), warehouse.read(DAILY_FACT))
+
+
+def _changes(after: Table, before: Table) -> DataFrame:
+    """A table that is still at the same version has the same rows, so they are only counted."""
+    if after.manifest == before.manifest:
+        return after.read().selectExpr("count(*) AS row_count", "0L AS rows_added", "0L AS rows_removed")
+    return count_changes(after.read(), before.read())
 
 
 def _prepare(warehouse: Warehouse, inbox: Inbox, days: Sequence[date]) -> str:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from datetime import timedelta
+from threading import Event, Thread
+
+from py4j.protocol import Py4JError
 
 from ledgerhouse.sources.filesystem import Location
 
-# A run that has neither finished nor failed after this long is taken to have died with its machine.
-STALE_AFTER = timedelta(hours=12)
+log = logging.getLogger(__name__)
+
+# A live run renews its lease this often. One that has been silent for far longer has died with its machine.
+RENEW_EVERY = timedelta(seconds=30)
+STALE_AFTER = timedelta(minutes=5)
 
 _RELEASED = "released"
 
@@ -18,16 +25,18 @@ class RunInProgress(RuntimeError):
 
 
 class Lease:
-    """The right to change a warehouse, held for the length of a ``with`` block.
+    """The right to change a warehouse, held and renewed for the length of a ``with`` block.
 
     Leases are numbered folders. Only one run can claim the next number, and it may try only when the last
     lease is released or stale. A run whose lease was taken over learns so from ``confirm`` and stops.
     """
 
-    def __init__(self, folder: Location, stale_after: timedelta = STALE_AFTER):
+    def __init__(self, folder: Location, stale_after: timedelta = STALE_AFTER, renew_every: timedelta = RENEW_EVERY):
         self._folder = folder
         self._stale_after = stale_after
         self._number = 0
+        self._ended = Event()
+        self._heartbeat = Thread(target=self._renew, args=[renew_every.total_seconds()], daemon=True)
 
     def __enter__(self) -> Lease:
         last = max(map(int, self._folder.names()), default=0)
@@ -36,9 +45,12 @@ class Lease:
         self._number = last + 1
         if not self._slot(self._number).claim():
             raise RunInProgress("Another run started at the same moment")
+        self._heartbeat.start()
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self._ended.set()
+        self._heartbeat.join()
         (self._slot(self._number) / _RELEASED).create()
 
     def confirm(self) -> None:
@@ -46,6 +58,13 @@ class Lease:
         if self._slot(self._number + 1).exists():
             raise RunInProgress("Another run has taken over")
 
+    def _renew(self, interval: float) -> None:
+        while not self._ended.wait(interval):
+            try:
+                self._slot(self._number).touch()
+            except Py4JError:
+                log.warning("The lease could not be renewed, and will be tried again", exc_info=True)
+
     def _is_held(self, slot: Location) -> bool:
         is_fresh = time.time() - slot.modified_at() < self._stale_after.total_seconds()
         return is_fresh and not (slot / _RELEASED).exists()

@@ -31,7 +31,7 @@ def refresh_models(
 ) -> None:
     """Provide the staging views and update the named models, each as soon as those it reads are done.
 
-    Marts are replaced. A stored history is extended by ``run_date``; without one it is replayed from the
+    Marts are replaced. A stored history is extended by ``run_date``; without one it catches up with the
     loads. Models that were already built from ``raw_version`` are left alone, which lets a stopped run
     resume. A failed model and its dependants keep their earlier tables; its error is raised once the
     others are done.
@@ -51,13 +51,13 @@ def refresh_models(
         elif table.exists and run_date is not None:
             model.merge(table, model.build(*map(read, model.inputs)), run_date, notes)
         else:
-            model.backfill(table, raw, notes)
+            model.catch_up(table, raw, notes)
         on_step(name)
         return table.read()
 
     # Work starts in the order of submission, so a waiting model can only wait for one that has started.
     with JobPool(warehouse.spark) as pool:
-        for name in VIEWS:
+        for name in reversed(VIEWS):
             pending[name] = pool.submit(provide_view, raw, name)
         for name in MODELS:
             if name in names:

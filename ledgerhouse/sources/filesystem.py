@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -41,6 +42,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._filesystem.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder."""
+        return self._filesystem.getFileStatus(self._handle).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if the folder is absent."""
         if not self.exists():
@@ -52,6 +57,10 @@ class Location:
         """Seconds since the epoch."""
         return self._filesystem.getFileStatus(self._handle).getModificationTime() / 1000
 
+    def touch(self) -> None:
+        """Set the time of modification to now."""
+        self._filesystem.setTimes(self._handle, int(time.time() * 1000), -1)
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         with closing(self._filesystem.open(self._handle)) as stream:

@@ -10,22 +10,23 @@ from __future__ import annotations
 import dataclasses
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import count
+from itertools import count, groupby
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.sources.filesystem import Location
+from ledgerhouse.sources.partitioning import Partitioning
 from ledgerhouse.sources.scratch import small_frame
 
-# A table is rewritten once its appends and upserts have spread it over this many folders.
-MAX_FOLDERS = 64
-
-_YEAR = "partition_year"
+# A partition is rewritten once appends and upserts have spread it over this many folders.
+MAX_FOLDERS = 32
 
 Notes = Mapping[str, Any] | None
 
@@ -42,14 +43,17 @@ def schema_of(rows: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its folders of rows, the upserts on top of them, and its writers' notes."""
+    """One version of a table: its folders of rows, the upserts on top of them, and its writers' notes.
+
+    Each folder of a partitioned table holds rows of one partition. Any other table is a single partition.
+    """
 
     version: int = 0
     schema: str = ""
     folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
-    by_year_of: str | None = None
+    partitioning: Sequence[str] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -66,13 +70,14 @@ class Table:
 
     Every write takes ``notes`` that are stored in the same step as the rows. Jobs record there which
     file, run or batch they applied, and so recognise a repeat. If another writer got in between, a
-    write raises ``FileExistsError`` and changes nothing.
+    write raises ``FileExistsError`` and changes nothing. Nor does it if ``guard``, called last, raises.
     """
 
-    def __init__(self, location: Location, max_folders: int = MAX_FOLDERS):
+    def __init__(self, location: Location, max_folders: int = MAX_FOLDERS, guard: Callable[[], None] = lambda: None):
         self.spark = location.spark
         self.location = location
         self.max_folders = max_folders
+        self._guard = guard
         self.manifest = self._read_manifest(self._last_version())
 
     @property
@@ -82,52 +87,45 @@ class Table:
 
     @property
     def is_written(self) -> bool:
-        """Whether the table has had any write since it was created."""
-        return bool(self.manifest.folders)
+        """Whether the table has any folder."""
+        return bool(self.manifest.folders or self.manifest.upserts)
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """What writers have noted since the content was last replaced."""
         return self.manifest.notes
 
-    def create(self, schema: str) -> Table:
+    @property
+    def partitioning(self) -> Partitioning | None:
+        """How the rows are divided, if they are."""
+        return self.manifest.partitioning and Partitioning(*self.manifest.partitioning)
+
+    def create(self, schema: str, partitioning: Partitioning | None = None) -> Table:
         """Make an empty table unless there is one."""
-        return self if self.exists else self._publish(schema=schema)
+        return self if self.exists else self._publish(schema=schema, partitioning=partitioning)
 
-    def read(self, matching: DataFrame | None = None, year: int | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows of the table.
 
-        ``matching`` keeps those that equal one of its rows in its columns, and does so before upserts
-        are resolved. ``year`` reads one partition of a table that was written ``by_year_of`` a date.
+        ``matching`` keeps those that equal one of its rows in its columns. If the table is partitioned by one of
+        those columns, other partitions are not opened. ``near`` only chooses the partitions, those of its rows.
         """
-        if not self.exists:
-            raise FileNotFoundError(f"No table at {self.location.path}")
-        rows = self._scan(year)
-        columns = rows.columns
+        near = matching if near is None else near
+        prunes = near is not None and self.partitioning and self.partitioning.column in near.columns
+        return self._rows(self.partitioning.folders_of(near) if prunes else None, matching)
 
-        def wanted(candidates: DataFrame) -> DataFrame:
-            return candidates if matching is None else candidates.join(matching, matching.columns, "left_semi")
-
-        if not self.manifest.upserts:
-            return wanted(rows).select(columns)
-        key = self.manifest.key
-        schema = f"{self.manifest.schema}, _version bigint, _cleared boolean"
-        upserted = read_folders(self.spark, self.manifest.upserts, schema)
-        age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version")))
-        standing = upserted.withColumn("_age", age).where("_age = 1 AND NOT _cleared")
-        if year is not None:
-            standing = standing.where(F.year(self.manifest.by_year_of) == year)
-        untouched = wanted(rows).join(upserted.select(key), key, "left_anti")
-        return wanted(standing).select(columns).unionByName(untouched)
+    def read_partitioned(self) -> DataFrame:
+        """The rows with their partition column, if any. Spark skips the folders that a filter on it excludes."""
+        return self._rows(None, labelled=bool(self.partitioning))
 
-    def replace(self, rows: DataFrame, notes: Notes = None, by_year_of: str | None = None) -> Table:
-        """Make the rows and notes the whole content, partitioned by the year of a date column if one is named."""
-        content = {"schema": schema_of(rows), "folders": [self._write(rows, by_year_of)], "by_year_of": by_year_of}
+    def replace(self, rows: DataFrame, notes: Notes = None, partitioning: Partitioning | None = None) -> Table:
+        """Make the rows and notes the whole content."""
+        content = {"schema": schema_of(rows), "folders": self._write(rows, partitioning), "partitioning": partitioning}
         return self._advance(Manifest(**content, notes=dict(notes or {})))
 
     def attach(self, paths: Sequence[str], notes: Notes = None) -> Table:
-        """Add Parquet files or folders that are already written, without copying them."""
-        if self.manifest.upserts:
+        """Add Parquet files or folders that are already written to a table without partitions. Nothing is copied."""
+        if paths and self.manifest.upserts:
             self.compact()
         added = [Location(self.spark, path).absolute() for path in paths]
         return self._publish(notes, folders=[*self.manifest.folders, *added])
@@ -139,32 +137,38 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes = None, clear: DataFrame | None = None) -> Table:
         """Replace all stored rows of each key in ``rows``; keys that are only in ``clear`` are deleted.
 
-        What is written is proportional to the change, not to the table. Keys have few rows each and no nulls.
+        What is written is proportional to the change, not to the table. Keys have few rows each and no nulls, and
+        include the column that the table is partitioned by.
         """
         return self.draft_upsert(rows, key, clear).publish(notes)
 
     def draft_append(self, rows: DataFrame) -> Draft:
         """Write an ``append`` without publishing it yet."""
         self._compact_if_due(key=[])
-        folder, schema = self._write(rows, self.manifest.by_year_of), schema_of(rows)
-        changes = {"schema": self.manifest.schema or schema, "folders": [*self.manifest.folders, folder]}
-        return Draft(read_folders(self.spark, [folder], schema).drop(_YEAR), partial(self._publish, **changes))
+        folders, schema = self._write_change(rows), schema_of(rows)
+        changes = {"schema": self.manifest.schema or schema, "folders": [*self.manifest.folders, *folders]}
+        return Draft(read_folders(self.spark, folders, schema), partial(self._publish, **changes))
 
     def draft_upsert(self, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> Draft:
         """Write an ``upsert`` without publishing it yet."""
+        if self.partitioning and self.partitioning.column not in key:
+            raise ValueError(f"The key of {self.location.path} must include {self.partitioning.column}")
         if not self.is_written:
             return self.draft_append(rows)
         self._compact_if_due(key)
         change = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
             change = change.unionByName(clear.select(*key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
-        folder = self._write(change.withColumn("_version", F.lit(self.manifest.version + 1).cast("bigint")))
-        written = read_folders(self.spark, [folder], schema_of(change)).where("NOT _cleared").drop("_cleared")
-        return Draft(written, partial(self._publish, upserts=[*self.manifest.upserts, folder], key=list(key)))
+        folders = self._write_change(change.withColumn("_version", F.lit(self.manifest.version + 1).cast("bigint")))
+        written = read_folders(self.spark, folders, schema_of(change)).where("NOT _cleared").drop("_cleared")
+        return Draft(written, partial(self._publish, upserts=[*self.manifest.upserts, *folders], key=list(key)))
 
-    def compact(self) -> Table:
-        """Rewrite the table into one folder with all upserts applied."""
-        return self.replace(self.read(), self.notes, self.manifest.by_year_of)
+    def compact(self, partitions: Collection[str] | None = None) -> Table:
+        """Rewrite the named partitions, by default all, each into one folder with its upserts applied."""
+        folders, upserts = self.manifest.folders, self.manifest.upserts
+        rewritten = set(self._within([*folders, *upserts], partitions))
+        folders, upserts = ([path for path in paths if path not in rewritten] for paths in (folders, upserts))
+        return self._publish(folders=[*folders, *self._write_change(self._rows(partitions))], upserts=upserts)
 
     def superseded_folders(self, kept_versions: int = 2) -> list[str]:
         """The table's own folders that none of its last versions reads, for a retention job to remove.
@@ -173,16 +177,55 @@ class Table:
         """
         oldest = max(self.manifest.version - max(kept_versions, 1) + 1, 0)
         kept = map(self._read_manifest, range(oldest, self.manifest.version + 1))
-        in_use = {path.rpartition("/")[2] for manifest in kept for path in (*manifest.folders, *manifest.upserts)}
+        in_use = {path for manifest in kept for path in (*manifest.folders, *manifest.upserts)}
         past = tuple(f"v{version}-" for version in range(1, oldest + 1))
-        superseded = (name for name in self.location.names() if name.startswith(past) and name not in in_use)
-        return [(self.location / name).path for name in superseded]
+        writes = [self.location / name for name in self.location.names() if name.startswith(past)]
+        partly_used, candidates = set(map(dirname, in_use)), []
+        for write in writes:
+            candidates += [write / name for name in write.names()] if write.absolute() in partly_used else [write]
+        return [folder.path for folder in candidates if folder.absolute() not in in_use and folder.is_folder()]
+
+    def _rows(
+        self, partitions: Collection[str] | None, matching: DataFrame | None = None, labelled: bool = False
+    ) -> DataFrame:
+        """``matching`` is applied to the stored rows before upserts are resolved against them."""
+        if not self.exists:
+            raise FileNotFoundError(f"No table at {self.location.path}")
+        rows = self._scan(self._within(self.manifest.folders, partitions), self.manifest.schema, labelled)
+        columns, key = rows.columns, self.manifest.key
+
+        def wanted(candidates: DataFrame) -> DataFrame:
+            return candidates if matching is None else candidates.join(matching, matching.columns, "left_semi")
+
+        if not (upserts := self._within(self.manifest.upserts, partitions)):
+            return wanted(rows).select(columns)
+        upserted = self._scan(upserts, f"{self.manifest.schema}, _version bigint, _cleared boolean", labelled)
+        age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version")))
+        standing = upserted.withColumn("_age", age).where("_age = 1 AND NOT _cleared")
+        untouched = wanted(rows).join(upserted.select(key), key, "left_anti")
+        return wanted(standing).select(columns).unionByName(untouched)
+
+    def _scan(self, folders: Sequence[str], schema: str, labelled: bool) -> DataFrame:
+        if not labelled:
+            return read_folders(self.spark, folders, schema)
+        schema = f"{schema}, {self.partitioning.name} int"
+        writes = groupby(folders, dirname)
+        scans = [self.spark.read.schema(schema).options(basePath=base).parquet(*own) for base, own in writes]
+        return reduce(DataFrame.union, scans, small_frame(self.spark, [], schema))
+
+    def _partition_of(self, folder: str) -> str:
+        return basename(folder) if self.manifest.partitioning else ""
+
+    def _within(self, folders: Sequence[str], partitions: Collection[str] | None) -> list[str]:
+        return [folder for folder in folders if partitions is None or self._partition_of(folder) in partitions]
 
     def _compact_if_due(self, key: Sequence[str]) -> None:
         """Upserts can be followed only by upserts on the same key: they would hide any other rows of their keys."""
-        is_scattered = len(self.manifest.folders) + len(self.manifest.upserts) >= self.max_folders
-        if is_scattered or (self.manifest.upserts and self.manifest.key != list(key)):
+        spread = Counter(map(self._partition_of, [*self.manifest.folders, *self.manifest.upserts]))
+        if self.manifest.upserts and self.manifest.key != list(key):
             self.compact()
+        elif scattered := {partition for partition, folders in spread.items() if folders >= self.max_folders}:
+            self.compact(scattered)
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one however many a stream has left."""
@@ -199,28 +242,27 @@ class Table:
     def _read_manifest(self, version: int) -> Manifest:
         return Manifest(**json.loads(self._manifest_file(version).read_text())) if version else Manifest()
 
-    def _scan(self, year: int | None) -> DataFrame:
-        if self.manifest.by_year_of is None:
-            if year is not None:
-                raise ValueError(f"{self.location.path} is not partitioned by year")
-            return read_folders(self.spark, self.manifest.folders, self.manifest.schema)
-        reader = self.spark.read.schema(f"{self.manifest.schema}, {_YEAR} int")
-        rows = reduce(DataFrame.union, map(reader.parquet, self.manifest.folders))
-        return (rows if year is None else rows.where(F.col(_YEAR) == year)).drop(_YEAR)
-
-    def _write(self, rows: DataFrame, by_year_of: str | None = None) -> str:
-        folder = self.location.unique_child(f"v{self.manifest.version + 1}").absolute()
-        if by_year_of is None:
-            rows.write.parquet(folder)
-        else:
-            rows.withColumn(_YEAR, F.year(by_year_of)).write.parquet(folder, partitionBy=_YEAR)
-        return folder
+    def _write_change(self, rows: DataFrame) -> list[str]:
+        """Changes are gathered by partition first, or every task would leave a small file in each."""
+        if self.partitioning:
+            rows = rows.select("*", self.partitioning.value).hint("rebalance", self.partitioning.name)
+        return self._write(rows, self.partitioning)
+
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
+        folder = self.location.unique_child(f"v{self.manifest.version + 1}")
+        path = folder.absolute()
+        if partitioning is None:
+            rows.write.parquet(path)
+            return [path]
+        rows.withColumn(partitioning.name, partitioning.value).write.parquet(path, partitionBy=partitioning.name)
+        return [f"{path}/{name}" for name in folder.names() if name.startswith(partitioning.name)]
 
     def _publish(self, notes: Notes = None, **changes: Any) -> Table:
         return self._advance(dataclasses.replace(self.manifest, notes={**self.notes, **(notes or {})}, **changes))
 
     def _advance(self, manifest: Manifest) -> Table:
         manifest = dataclasses.replace(manifest, version=self.manifest.version + 1)
+        self._guard()
         self._manifest_file(manifest.version).create(json.dumps(dataclasses.asdict(manifest)))
         self.manifest = manifest
         return self

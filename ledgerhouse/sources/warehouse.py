@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,19 @@ Preparation = Callable[[DataFrame], DataFrame]
 
 
 class Warehouse:
-    """Tables by name. Without a folder they go to scratch space and last as long as the application."""
+    """Tables by name. Without a folder they go to scratch space and last as long as the application.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    ``guard`` is called just before any change becomes visible, and can stop it by raising.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, guard: Callable[[], None] = lambda: None):
         self.spark = spark
+        self._guard = guard
         self.location = Location(spark, folder or scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
         """A handle on a table, which need not exist yet."""
-        return Table(self.location / name)
+        return Table(self.location / name, guard=self._guard)
 
     def table_names(self) -> list[str]:
         """The tables that exist."""
@@ -48,9 +53,13 @@ class Warehouse:
         """Make each of the raw tables that is absent. Existing ones keep their rows."""
         side_by_side(self.spark, self.raw_table, BY_TABLE)
 
-    def raw(self) -> RawTables:
-        """The raw tables, each at the version it has when it is first used."""
-        return _StoredRawTables(self)
+    def raw(self, reducing: bool = False) -> RawTables:
+        """The raw tables, each at the version it has when it is first used.
+
+        With ``reducing``, asking for a table's current rows first stores them, so that its loads so far need never be
+        read again.
+        """
+        return _StoredRawTables(self, reducing)
 
 
 class RawTables:
@@ -65,7 +74,7 @@ class RawTables:
         warehouse = Warehouse(spark, folder)
         if warehouse.table("src_transactions").exists:
             return warehouse.raw()
-        return RawTables(lambda table: spark.read.schema(BY_TABLE[table].schema).parquet(f"{folder}/{table}.parquet"))
+        return _ExportedRawTables(spark, folder)
 
     def loads(self, table: str) -> DataFrame:
         """Every row ever loaded, with redeliveries and corrected rows."""
@@ -75,6 +84,10 @@ class RawTables:
         """The folder that was last added to a stored table, which marks how far it reaches."""
         return None
 
+    def parts(self, table: str) -> dict[str, float]:
+        """The files or folders that make up a table, each with a number that changes if its content does."""
+        raise ValueError("Only exports and warehouses are made of parts")
+
     def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
         """The last row of each id. ``prepare`` runs before the shuffle, and so only once however it is filtered."""
         return _last_rows(prepare(self.loads(table)))
@@ -97,25 +110,44 @@ class RawTables:
         return sorted(row.load_date for row in days.distinct().collect())
 
 
+class _ExportedRawTables(RawTables):
+    """One ``<table>.parquet`` per table, a file or a folder of files."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        super().__init__(lambda table: spark.read.schema(BY_TABLE[table].schema).parquet(f"{folder}/{table}.parquet"))
+
+    def parts(self, table: str) -> dict[str, float]:
+        paths = map(unquote, self.loads(table).inputFiles())
+        return {path: Location(self._spark, path).modified_at() for path in paths}
+
+
 class _StoredRawTables(RawTables):
     """Current rows come from a table's reduced copy, if it has one, and the loads that were added since."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._table = cache(warehouse.table)
+    def __init__(self, warehouse: Warehouse, reducing: bool):
+        self._table, self._reducing = cache(warehouse.table), reducing
         super().__init__(lambda table: self._table(table).read().drop("file_id"))
 
     def newest_folder(self, table: str) -> str | None:
         return next(reversed(self._table(table).manifest.folders), None)
 
+    def parts(self, table: str) -> dict[str, float]:
+        return dict.fromkeys(self._table(table).manifest.folders, 0.0)
+
     def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
         source, folders = BY_TABLE[table], self._table(table).manifest.folders
         reduced = self._table(source.reduced_table)
         reached = reduced.notes.get("through_folder")
         if reached not in folders:
-            return super().current(table, prepare)
-        if later := folders[folders.index(reached) + 1 :]:
-            return _last_rows(prepare(reduced.read().union(read_folders(reduced.spark, later, source.schema))))
-        return prepare(reduced.read())
+            rows = self.loads(table)
+        elif later := folders[folders.index(reached) + 1 :]:
+            rows = reduced.read().union(read_folders(reduced.spark, later, source.schema))
+        else:
+            return prepare(reduced.read())
+        if not self._reducing:
+            return _last_rows(prepare(rows))
+        return prepare(reduced.replace(_last_rows(rows), {"through_folder": self.newest_folder(table)}).read())
 
 
 def _last_rows(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhouse.ingest.replacing import newer_than_stored
 from ledgerhouse.models import marts, staging
+from ledgerhouse.models.postings import CurrentPostings, as_postings
+from ledgerhouse.sources.partitioning import by_id_range, by_month
 from ledgerhouse.sources.schemas import LOAD_ORDER
-from ledgerhouse.sources.scratch import materialize, passing_folder
 from ledgerhouse.sources.tables import schema_of
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from ledgerhouse.streaming.feed import into_warehouse
@@ -22,8 +23,6 @@ LIVE_BALANCES = "live_daily_closing_balance"
 LIVE_POSTINGS = "live_postings"
 
 _ID = "transaction_id"
-_DAY = ["account_id", "transaction_date"]
-_VALUES = ["transaction_type", "transaction_amount", "account_balance_after_transaction"]
 
 
 def freeze_owners(warehouse: Warehouse, raw: RawTables) -> None:
@@ -41,32 +40,24 @@ def transaction_fact(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def daily_balances(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``LIVE_BALANCES`` current, with ``LIVE_POSTINGS`` as its memory."""
-    decoded = staging.decode(feed, "stg_transactions", *LOAD_ORDER).select(_ID, *_DAY, *_VALUES, *LOAD_ORDER)
-    return into_warehouse(decoded, _update_balances, warehouse, LIVE_BALANCES)
+    return into_warehouse(as_postings(feed), _update_balances, warehouse, LIVE_BALANCES)
 
 
 def _update_fact(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Replace all fact rows of each transaction that the batch adds or corrects."""
     owners = warehouse.read(LIVE_OWNERS)
-    fact = warehouse.table(LIVE_FACT).create(schema_of(marts.with_owners(batch, owners)))
+    schema = schema_of(marts.with_owners(batch, owners))
+    fact = warehouse.table(LIVE_FACT).create(schema, by_id_range(warehouse.spark, _ID))
     fact.upsert(marts.with_owners(newer_than_stored(batch, fact, _ID), owners), [_ID])
 
 
 def _update_balances(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    """Recompute the account-days that the batch's transactions enter or leave, and delete emptied ones.
-
-    The postings are published last. After a stop in between, the same rows are therefore still new, and the
-    same days are recomputed.
-    """
-    postings = warehouse.table(LIVE_POSTINGS).create(schema_of(batch))
-    fresh = postings.draft_upsert(newer_than_stored(batch, postings, _ID), [_ID])
-    balances = warehouse.table(LIVE_BALANCES)
-    if postings.is_written:
-        entered_or_left = fresh.rows.unionByName(postings.read(matching=fresh.rows.select(_ID)))
-        with passing_folder(warehouse.spark, "days") as folder:
-            touched = materialize(entered_or_left.select(_DAY).dropna().distinct(), folder)
-            rows = postings.read(matching=touched).join(fresh.rows, _ID, "left_anti").unionByName(fresh.rows)
-            balances.upsert(marts.daily_balances(rows), marts.ACCOUNT_DAY, clear=touched.toDF(*marts.ACCOUNT_DAY))
+    """Recompute the account-days that the batch's transactions enter or leave, and delete emptied ones."""
+    postings, balances = CurrentPostings(warehouse, LIVE_POSTINGS), warehouse.table(LIVE_BALANCES)
+    balances.create(schema_of(marts.daily_balances(batch)), by_month("accounting_date"))
+    if postings.by_id.is_written:
+        with postings.apply(batch) as touched:
+            balances.upsert(marts.daily_balances(touched.transactions), marts.ACCOUNT_DAY, clear=touched.days)
     else:
-        balances.replace(marts.daily_balances(fresh.rows))
-    fresh.publish()
+        with postings.restart(batch) as transactions:
+            balances.upsert(marts.daily_balances(transactions), marts.ACCOUNT_DAY)

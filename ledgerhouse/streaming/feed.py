@@ -1,8 +1,8 @@
 """Reading a feed of raw rows and applying it, batch by batch, to stored tables.
 
 Rows can be years late and ids can return at any time, so no watermark could ever release streaming
-state. The state of these streams is therefore kept in warehouse tables, as columnar files that any
-number of executors can scan, and not in Spark's state store.
+state. The state of these streams is therefore kept in warehouse tables and not in Spark's state store.
+The tables are partitioned by range of ids or by month, and a batch opens only the partitions that it touches.
 """
 
 from __future__ import annotations

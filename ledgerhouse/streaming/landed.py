@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhouse.ingest.loader import accepted_rows, check_files, quarantine
-from ledgerhouse.ingest.replacing import upsert_newer
+from ledgerhouse.ingest.replacing import newer_than_stored
 from ledgerhouse.sources.filesystem import Location
-from ledgerhouse.sources.landing import LandedFile
+from ledgerhouse.sources.landing import LandedFile, header_glob
+from ledgerhouse.sources.partitioning import by_id_range
 from ledgerhouse.sources.schemas import BY_NAME
 from ledgerhouse.sources.scratch import passing_folder
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming.feed import into_warehouse, watch
 
+log = logging.getLogger(__name__)
+
 SOURCE = BY_NAME["trans"]
 LIVE_TRANSACTIONS = "live_transactions"
 
@@ -23,22 +29,57 @@ FILES_PER_BATCH = 64
 def current_transactions(landing_dir: str, warehouse: Warehouse) -> DataStreamWriter:
     """Keep in ``LIVE_TRANSACTIONS`` the last record of each transaction, in whatever order the files come.
 
-    The budget applies to whole files, so the stream carries their names and each batch reads their lines.
+    The budget applies to whole files, so the stream carries their names and each batch reads their lines. It takes
+    every form that the daily run takes. A file straight in the landing folder counts for the day, in UTC, on which it
+    was written. Such files and refused ones are read again whenever they change. Spark offers a name only once, so a
+    clock makes sure that every trigger has a batch in which to look at them.
     """
-    warehouse.table(LIVE_TRANSACTIONS).create(SOURCE.schema)
+    spark = warehouse.spark
+    warehouse.table(LIVE_TRANSACTIONS).create(SOURCE.schema, by_id_range(spark, SOURCE.key))
     arrivals = (
-        watch(warehouse.spark, "path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.{csv,csv.gz,csv.bz2}", maxFilesPerTrigger=FILES_PER_BATCH)
+        watch(spark, "path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter=header_glob(SOURCE), maxFilesPerTrigger=FILES_PER_BATCH)
         .load(landing_dir, format="binaryFile")
     )
-    return into_warehouse(arrivals.select("path"), _load_arrivals, warehouse, LIVE_TRANSACTIONS)
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    root = Location(spark, landing_dir).absolute()
 
+    def load(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+        _load_changed(warehouse, root, {row.path for row in batch.dropna().collect()})
 
-def _load_arrivals(warehouse: Warehouse, arrivals: DataFrame, number: int) -> None:
-    spark = warehouse.spark
-    arrived = (LandedFile.at(Location(spark, row.path)) for row in arrivals.collect())
+    return into_warehouse(arrivals.select("path").union(clock.selectExpr("NULL")), load, warehouse, LIVE_TRANSACTIONS)
+
+
+def _load_changed(warehouse: Warehouse, root: str, arrived: set[str]) -> None:
+    """The table notes the ``watched`` files, each with the time at which the version that was read had been written."""
+    watched = warehouse.table(LIVE_TRANSACTIONS).notes.get("watched", {})
+    places = (Location(warehouse.spark, path) for path in sorted(arrived | watched.keys()))
+    changed = (place for place in places if place.exists() and place.modified_at() != watched.get(place.path))
+    files = list(filter(None, (_landed_file(place, root) for place in changed)))
+    # An undated file may share its name and day with a dated one, so the two kinds are loaded apart.
+    for undated in (False, True):
+        if own := [file for file in files if (file.location.parent.path == root) == undated]:
+            _load_files(warehouse, own, keep_watching=undated)
+
+
+def _load_files(warehouse: Warehouse, files: list[LandedFile], keep_watching: bool) -> None:
+    spark, table = warehouse.spark, warehouse.table(LIVE_TRANSACTIONS)
+    watched = table.notes.get("watched", {}) | {file.location.path: file.sent_at for file in files}
     with passing_folder(spark, "load") as load:
-        checked = check_files(load, [file for file in arrived if file and file.source is SOURCE])
+        checked = check_files(load, files)
         quarantine(warehouse, checked)
-        if any(result.rows_loaded for result in checked):
-            upsert_newer(warehouse.table(LIVE_TRANSACTIONS), accepted_rows(spark, checked, SOURCE), SOURCE)
+        for result in checked:
+            if not result.accepted:
+                log.warning("Refused %s: %d malformed records", result.file.location.path, result.malformed)
+            elif not keep_watching:
+                del watched[result.file.location.path]
+        newer = newer_than_stored(accepted_rows(spark, checked, SOURCE), table, SOURCE.key)
+        table.upsert(newer, [SOURCE.key], {"watched": watched})
+
+
+def _landed_file(place: Location, root: str) -> LandedFile | None:
+    written_on = datetime.fromtimestamp(place.modified_at(), UTC).date()
+    file = LandedFile.at(place, written_on if place.parent.path == root else None)
+    if file is None:
+        log.warning("Passed over %s, which is not named or placed like a delivery", place.path)
+    return file if file and file.source is SOURCE else None

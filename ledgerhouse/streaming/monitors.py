@@ -1,6 +1,6 @@
 """Monitors on feeds that bring whole loads in the order of their dates.
 
-Each table notes the last batch that it holds in the same step as the rows. Where a monitor has two
+Each table notes the last batch that it holds in the same step as the rows. Where a monitor has several
 tables, the memory of seen transactions is published last, so a batch that stopped halfway finds the same
 new transactions again.
 """
@@ -16,6 +16,7 @@ from ledgerhouse.functions.columns import aliased, is_one_of, sums
 from ledgerhouse.functions.money import from_cents, to_cents
 from ledgerhouse.models.ledger import with_traits
 from ledgerhouse.operators.latest import first_per_key, latest_per_key
+from ledgerhouse.sources.partitioning import by_id_range, by_month
 from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.tables import Draft, Table, schema_of
 from ledgerhouse.sources.warehouse import Warehouse
@@ -65,7 +66,7 @@ def _emit_changes(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     columns = ["loan_id", "load_date", "status"]
     seen = latest_per_key(batch, ["loan_id", "load_date"], ["line_no"]).select(*columns, F.lit(True).alias("is_new"))
     if events.exists:
-        seen = seen.union(events.read().select(*columns, F.lit(False)))
+        seen = seen.union(events.read(near=batch).select(*columns, F.lit(False)))
     in_order = Window.partitionBy("loan_id").orderBy("load_date", "is_new")
     falls_behind = is_one_of("status", BAD_LOAN_STATUSES) & ~is_one_of("previous_status", BAD_LOAN_STATUSES)
     changes = (
@@ -74,7 +75,8 @@ def _emit_changes(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         .withColumn("days_since_change", F.datediff("load_date", F.lag("load_date").over(in_order)))
         .withColumn("new_arrears", falls_behind)
     )
-    events.append(changes.where("is_new").drop("is_new"), {"batch": number})
+    new = changes.where("is_new").drop("is_new")
+    events.create(schema_of(new), by_id_range(warehouse.spark, "loan_id")).append(new, {"batch": number})
 
 
 def _add_volume(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
@@ -98,13 +100,20 @@ def _add_volume(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
 
 
 def _raise_alerts(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    seen, alerts = warehouse.table(f"{ALERTS}_seen"), warehouse.table(ALERTS)
+    """Large transfers are kept by month, and a new one meets those of the months within its reach."""
+    seen, transfers, alerts = map(warehouse.table, (f"{ALERTS}_seen", f"{ALERTS}_transfers", ALERTS))
     if has_batch(seen, number):
         return
     fresh = _first_sightings(batch, seen)
+    new = fresh.rows.dropna().withColumn("cents", to_cents("amount"))
+    transfers.create(schema_of(new), by_month("transaction_date"))
     if not has_batch(alerts, number):
-        new, earlier = (rows.dropna().withColumn("cents", to_cents("amount")) for rows in (fresh.rows, seen.read()))
-        alerts.append(_pass_throughs(new, new.union(earlier)).union(_pass_throughs(earlier, new)), {"batch": number})
+        reach = F.array(*(F.date_add("transaction_date", days) for days in (-PASS_THROUGH_DAYS, PASS_THROUGH_DAYS)))
+        earlier = transfers.read(near=new.select(F.explode(reach).alias("transaction_date")))
+        raised = _pass_throughs(new, new.union(earlier)).union(_pass_throughs(earlier, new))
+        alerts.create(schema_of(raised), by_month("in_date")).append(raised, {"batch": number})
+    if not has_batch(transfers, number):
+        transfers.append(new, {"batch": number})
     fresh.publish({"batch": number})
 
 
@@ -129,5 +138,5 @@ def _pass_throughs(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
 def _first_sightings(batch: DataFrame, seen: Table) -> Draft:
     """The first row of each transaction that is not yet in the memory, drafted for it."""
     first_rows = first_per_key(batch, ["trans_id"], LOAD_ORDER).drop(*LOAD_ORDER)
-    known = seen.create(schema_of(first_rows)).read(matching=batch.select("trans_id").distinct())
+    known = seen.create(schema_of(first_rows), by_id_range(seen.spark, "trans_id")).read(near=batch)
     return seen.draft_append(first_rows.join(known, "trans_id", "left_anti"))

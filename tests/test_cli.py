@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerhouse.cli import main
+from ledgerhouse.functions.dates import DATES_SETTING
 from ledgerhouse.registry import all_jobs
-from tests.made_up import land_small_bank
+from ledgerhouse.session import build_session
+from tests.made_up import land_small_bank, write_tables
 
 
 @pytest.mark.usefixtures("spark")
@@ -31,6 +33,24 @@ def test_files_are_loaded_and_can_be_queried_and_reported_on(tmp_path, capsys):
     assert capsys.readouterr().out == ""
 
 
+def test_models_can_be_rebuilt_in_a_kept_warehouse_with_loose_dates(spark, warehouse, tmp_path, capsys):
+    folder, row = warehouse.location.path, ("7", 1, None, "96-04-12", date(1998, 6, 1), 1)
+    exports = write_tables(tmp_path / "exports", {"src_accounts": [row]})
+    assert main(["job", "dim_account", "--data", exports, "--warehouse", folder]) == 0
+    assert warehouse.read("dim_account").first().date_created is None
+    with pytest.raises(SystemExit, match="keeps no table"):
+        main(["job", "stg_accounts", "--data", exports, "--warehouse", folder])
+
+    warehouse.create_raw_tables()
+    warehouse.raw_table("src_accounts").attach([f"{exports}/src_accounts.parquet"])
+    try:
+        assert main(["--dates", "loose", "rebuild", "dim_account", "--warehouse", folder]) == 0
+    finally:
+        build_session().conf.unset(DATES_SETTING)
+    assert "Rebuilt dim_account" in capsys.readouterr().out
+    assert warehouse.read("dim_account").first().date_created == date(1996, 4, 12)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listing = capsys.readouterr().out

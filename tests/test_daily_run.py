@@ -13,7 +13,7 @@ from ledgerhouse.plans.incremental import refresh_daily_balances
 from ledgerhouse.plans.lease import RunInProgress
 from ledgerhouse.plans.refresh import refresh_models
 from ledgerhouse.sources.landing import Inbox
-from ledgerhouse.sources.schemas import SOURCES
+from ledgerhouse.sources.schemas import BY_TABLE, SOURCES
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from tests import made_up
 from tests.comparing import assert_same, expected, of_jobs, sorted_rows
@@ -159,24 +159,56 @@ def test_models_are_listed_after_those_they_read():
         known.add(name)
 
 
+def test_a_third_run_does_not_read_the_first_load(spark, warehouse, tmp_path):
+    def run(day):
+        made_up.land_small_bank(tmp_path, day)
+        assert run_daily(spark, str(tmp_path), warehouse.location.path, day).status is Status.PUBLISHED
+
+    run(MONDAY)
+    first_load = list((tmp_path / "warehouse" / "loads").rglob("*.parquet"))
+    run(TUESDAY)
+    for file in first_load:
+        file.write_text("corrupted for the test")
+    run(WEDNESDAY)
+    assert first_load
+    assert warehouse.read("fact_transaction").count() == 2
+
+
+def posting(number, day, load):
+    return number, "7", day, "PRIJEM", None, 1.0, 1.0, None, None, None, load, number
+
+
 @pytest.mark.parametrize("data", ["awkward"])
 def test_successive_incremental_refreshes_equal_a_full_build(spark, warehouse, data_dirs, data, duck):
-    raw, table = RawTables.open(spark, data_dirs[data]), warehouse.table(DAILY_FACT)
+    raw = RawTables.open(spark, data_dirs[data])
     for index in (0, 1, -1, -1):
-        refresh_daily_balances(table, raw, made_up.LOAD_DATES[index])
-    assert table.manifest.version == 3
-    assert_same(table.read(), expected(duck, DAILY_FACT))
+        refresh_daily_balances(warehouse, raw, made_up.LOAD_DATES[index])
+    assert warehouse.table(DAILY_FACT).manifest.version == 3
+    assert_same(warehouse.read(DAILY_FACT), expected(duck, DAILY_FACT))
 
 
 def test_an_incremental_refresh_writes_only_the_days_that_were_touched(spark, warehouse, tmp_path):
-    def posting(number, day, load):
-        return number, "7", day, "PRIJEM", None, 1.0, 1.0, None, None, None, load, number
-
     rows = [posting(1, "960101", MONDAY), posting(2, "960102", MONDAY), posting(2, "960103", TUESDAY)]
-    raw = RawTables.open(spark, made_up.write_tables(tmp_path / "exports", {"src_transactions": rows}))
-    table = warehouse.table(DAILY_FACT)
+    raw = RawTables.open(spark, made_up.write_tables(tmp_path / "earlier exports", {"src_transactions": rows}))
     for day in (MONDAY, TUESDAY):
-        refresh_daily_balances(table, raw, day)
-    written = spark.read.parquet(*table.manifest.upserts)
+        refresh_daily_balances(warehouse, raw, day)
+    written = spark.read.parquet(*warehouse.table(DAILY_FACT).manifest.upserts)
     assert {row[1].day for row in sorted_rows(written)} == {2, 3}
-    assert [row[1].day for row in sorted_rows(table.read())] == [1, 3]
+    assert [row[1].day for row in sorted_rows(warehouse.read(DAILY_FACT))] == [1, 3]
+
+
+def test_an_incremental_refresh_finds_rows_under_an_applied_date_and_reads_no_other_month(warehouse, frame, tmp_path):
+    def load(table, through, *rows):
+        warehouse.raw_table(table).append(frame(BY_TABLE[table].schema, rows))
+        refresh_daily_balances(warehouse, warehouse.raw(), through)
+
+    warehouse.create_raw_tables()
+    load("src_transactions", MONDAY, posting(10**7, "950505", MONDAY), posting(1, "960101", MONDAY))
+    untouched = [*tmp_path.rglob("partition_month=199505/*.parquet"), *tmp_path.rglob("partition_ids=152/*.parquet")]
+    assert len(untouched) == 2
+    for file in untouched:
+        file.write_text("corrupted for the test")
+    load("src_clients", TUESDAY, (1, "706213", 1, TUESDAY, 1))
+    load("src_transactions", TUESDAY, posting(2, "960102", TUESDAY))
+    load("src_transactions", WEDNESDAY, posting(3, "960103", WEDNESDAY))
+    assert [row[1].day for row in sorted_rows(warehouse.read(DAILY_FACT))] == [5, 1, 2, 3]

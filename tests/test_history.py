@@ -8,8 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from ledgerhouse.models import jobs
 from ledgerhouse.models.catalog import HISTORIES
 from ledgerhouse.operators.history import merge_snapshot, valid_on, versions, versions_of_full_extracts
+from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.warehouse import RawTables
 from tests.comparing import assert_same, expected, sorted_rows
+from tests.made_up import LOAD_DATES, awkward_tables, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(1998, 6, day) for day in (1, 2, 3, 4))
 SNAPSHOT = "id int, home int, note string"
@@ -65,7 +67,7 @@ def test_a_key_that_misses_a_full_extract_is_deleted_and_reopened(frame):
 
 def test_a_second_change_on_one_day_corrects_it_and_earlier_days_are_refused(spark, frame, warehouse, data_dirs):
     model, table = HISTORIES[CLIENTS], warehouse.table(CLIENTS)
-    model.backfill(table, RawTables.open(spark, data_dirs["empty"]))
+    model.catch_up(table, RawTables.open(spark, data_dirs["empty"]))
 
     def merge(district, day):
         snapshot = frame("client_id bigint, district_id bigint, district_name string", [(1, district, None)])
@@ -87,3 +89,22 @@ def test_a_merge_leaves_the_full_history_and_its_repeat_writes_nothing(spark, wa
     assert jobs.client_snapshot_merge(*arguments).count() == 0
     wanted = expected(duck, CLIENTS)
     assert_same(warehouse.read(CLIENTS).select(wanted.column_names), wanted)
+
+
+@pytest.mark.parametrize("data", ["awkward"])
+@pytest.mark.parametrize("name", [CLIENTS, "fact_loan_event", "permanent_order_history"])
+def test_a_stored_history_is_extended_by_newer_loads_and_refuses_older_ones(
+    spark, warehouse, tmp_path, data_dirs, data, duck, name
+):
+    job, folder = getattr(jobs, name), warehouse.location.path
+    rows = awkward_tables()
+    tables = {table: [row for row in rows[table] if row[-2] <= LOAD_DATES[2]] for table in BY_TABLE}
+    earlier = write_tables(tmp_path / "earlier", tables)
+    job(spark, earlier, folder)
+    first_folders = warehouse.table(name).manifest.folders
+    assert_same(job(spark, data_dirs[data], folder), expected(duck, name))
+    extended = warehouse.table(name).manifest
+    assert extended.folders == first_folders
+    with pytest.raises(ValueError, match="cannot take a run"):
+        job(spark, earlier, folder)
+    assert warehouse.table(name).manifest == extended

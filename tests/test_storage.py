@@ -1,5 +1,7 @@
 """Stored tables, the lease on a warehouse, and scratch space."""
 
+import re
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from types import SimpleNamespace
@@ -8,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.plans.lease import Lease, RunInProgress
-from ledgerhouse.sources.scratch import materialize, shared_folder
+from ledgerhouse.sources.filesystem import Location
+from ledgerhouse.sources.partitioning import by_year
+from ledgerhouse.sources.scratch import Steps, materialize, shared_folder
 from ledgerhouse.sources.tables import Table
 from tests.comparing import sorted_rows
 
@@ -84,12 +88,32 @@ def test_a_table_compacts_itself(warehouse, frame):
     assert sorted_rows(table.read()) == [(0, "3"), (1, None), (2, None), (3, None), (4, None)]
 
 
-def test_one_year_can_be_read_alone(warehouse, frame):
+def test_a_filter_on_the_partition_column_skips_other_years(warehouse, frame, capsys):
     schema, early, late = "id int, day date", date(1995, 1, 1), date(1996, 1, 1)
-    table = warehouse.table("days").replace(frame(schema, [(1, early), (2, early), (3, None)]), by_year_of="day")
-    table.upsert(frame(schema, [(2, late)]), ["id"])
+    table = warehouse.table("days").replace(frame(schema, [(1, early), (2, early), (3, None)]), None, by_year("day"))
+    table.upsert(frame(schema, [(2, late)]), ["id", "day"], clear=frame(schema, [(2, early)]))
     assert sorted_rows(table.read()) == [(1, early), (2, late), (3, None)]
-    assert (sorted_rows(table.read(year=1995)), sorted_rows(table.read(year=1996))) == ([(1, early)], [(2, late)])
+    for year, row in {1995: (1, early), 1996: (2, late)}.items():
+        one_year = table.read_partitioned().where(F.col("partition_year") == year)
+        assert sorted_rows(one_year) == [(*row, year)]
+        one_year.explain("formatted")
+        assert re.search(rf"PartitionFilters: .*partition_year#\d+ = {year}", capsys.readouterr().out)
+    with pytest.raises(ValueError, match="must include day"):
+        table.upsert(frame(schema, [(2, early)]), ["id"])
+
+
+def test_a_partition_is_compacted_alone_however_many_changes_come(warehouse, frame):
+    schema, early, late = "id int, day date", date(1995, 1, 1), date(1996, 1, 1)
+    table = warehouse.table("days").replace(frame(schema, [(0, early), (0, late)]), None, by_year("day"))
+    untouched, first_late = table.manifest.folders
+    for number in range(70):
+        table.upsert(frame(schema, [(number % 5, late)]), ["id", "day"])
+    assert untouched in table.manifest.folders
+    assert len(table.manifest.folders + table.manifest.upserts) <= 1 + table.max_folders
+    assert sorted_rows(table.read()) == [(0, early), *((number, late) for number in range(5))]
+    superseded = {f"file:{path}" for path in table.superseded_folders()}
+    assert first_late in superseded
+    assert not any(untouched.startswith(path) for path in superseded)
 
 
 def test_only_folders_that_no_kept_version_reads_are_superseded(warehouse, frame):
@@ -115,6 +139,31 @@ def test_the_holder_of_a_stale_lease_learns_that_it_was_replaced(warehouse):
             old.confirm()
 
 
+def test_a_live_run_is_not_taken_over_however_long_it_takes(warehouse):
+    with Lease(warehouse.location, renew_every=timedelta(seconds=0.05)):
+        time.sleep(3)
+        with pytest.raises(RunInProgress), Lease(warehouse.location, stale_after=timedelta(seconds=2)):
+            pass
+
+
+def test_a_run_that_was_taken_over_publishes_nothing_more(warehouse, frame):
+    with Lease(warehouse.location / "leases") as old:
+        draft = Table(warehouse.location / "pairs", guard=old.confirm).draft_append(frame(PAIRS, [(1, "a")]))
+        with Lease(warehouse.location / "leases", stale_after=timedelta(0)), pytest.raises(RunInProgress):
+            draft.publish()
+    assert not warehouse.table("pairs").exists
+
+
+def test_a_step_is_released_when_it_is_replaced_or_the_work_ends(spark, frame):
+    with Steps(spark) as steps:
+        first = steps.write("pass", frame(PAIRS, [(1, "a")]))
+        second = steps.write("pass", first.withColumn("id", F.col("id") + 1))
+        files = [Location(spark, rows.inputFiles()[0]) for rows in (first, second)]
+        assert [file.exists() for file in files] == [False, True]
+        assert sorted_rows(second) == [(2, "a")]
+    assert not files[1].exists()
+
+
 def test_of_simultaneous_claims_exactly_one_succeeds(warehouse):
     with ThreadPoolExecutor(8) as pool:
         assert sum(pool.map(lambda _: (warehouse.location / "slot").claim(), range(8))) == 1

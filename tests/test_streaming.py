@@ -1,5 +1,8 @@
 """Streams give the same tables for any batching, and after a stop at the worst moment."""
 
+import gzip
+import os
+import time
 from datetime import date
 from random import Random
 
@@ -9,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerhouse.ingest.loader import QUARANTINE
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.streaming import facts, landed, monitors
-from ledgerhouse.streaming.catalog import start_stream
+from ledgerhouse.streaming.catalog import STREAMS, start_stream
 from tests import made_up
 from tests.comparing import assert_same, expected, sorted_rows
 
@@ -100,3 +103,48 @@ def test_landed_files_may_come_late_twice_or_corrupted(warehouse, feed, catch_up
     current = warehouse.read(landed.LIVE_TRANSACTIONS).select("trans_id", "type", "load_date")
     assert sorted_rows(current) == [(1, "last line", SECOND), (2, "late", FIRST)]
     assert warehouse.read(QUARANTINE).count() == 1
+
+
+def test_every_form_of_delivery_is_loaded_and_a_repaired_or_overwritten_file_is_read_again(warehouse, feed, catch_up):
+    def land(path, line, written_at):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        content = f"trans_id;type\n{line}\n".encode()
+        path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+        os.utime(path, (written_at, written_at))
+
+    def current():
+        catch_up(landed.LIVE_TRANSACTIONS)
+        return [kind for _, kind in sorted_rows(warehouse.read(landed.LIVE_TRANSACTIONS).select("trans_id", "type"))]
+
+    now, refused = time.time(), feed / f"load_date={THIRD}" / "trans.csv"
+    land(feed / f"load_date={FIRST}" / "trans", "1;bare", now)
+    land(feed / f"load_date={SECOND}" / "trans.csv.gz", "2;compressed", now)
+    land(refused, "corrupted for the test", now)
+    land(feed / "trans.csv", "4;undated", now)
+    assert current() == ["bare", "compressed", "undated"]
+    land(refused, "3;repaired", now + 5)
+    land(feed / "trans.csv", "4;overwritten", now + 86_400)
+    assert current() == ["bare", "compressed", "repaired", "overwritten"]
+    version = warehouse.table(landed.LIVE_TRANSACTIONS).manifest.version
+    catch_up(landed.LIVE_TRANSACTIONS)
+    assert warehouse.table(landed.LIVE_TRANSACTIONS).manifest.version == version
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != monitors.LOAN_EVENTS])
+def test_a_batch_opens_no_partition_that_it_does_not_touch(warehouse, feed, catch_up, tmp_path, name):
+    def deliver(load, number, day):
+        row = number, "7", day, "PRIJEM", "PREVOD Z UCTU", 20_000.0, 1.0, None, None, None, load, 1
+        if name == landed.LIVE_TRANSACTIONS:
+            made_up.write_file(feed, load, "trans", [f"{number};{day}"], header="trans_id;date")
+        else:
+            made_up.write_rows(feed / f"{load}.parquet", "src_transactions", [row])
+        catch_up(name)
+
+    warehouse.create_raw_tables()
+    deliver(FIRST, 10**7, "950505")
+    untouched = list(tmp_path.rglob("partition_*/*.parquet"))
+    assert untouched
+    for file in untouched:
+        file.write_text("corrupted for the test")
+    deliver(SECOND, 1, "960101")
+    deliver(THIRD, 1, "960201")
