@@ -20,18 +20,23 @@ DATE_MODES = ("exact", "loose", "strict")
 
 _WITH_TIME = r"^[0-9]{6} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
-_MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+_MONTH_NAMES = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split()
 _YEAR = "((?:19|20)?[0-9]{2})"
-_MONTH = "([0-9]{1,2}|[A-Z]{3})"
+# A year that cannot be taken for a day. Only with such a year at the end is the day read first.
+_PLAIN_YEAR = "((?:19|20)[0-9]{2}|3[2-9]|[4-9][0-9])"
+_MONTH = "([0-9]{1,2}|[A-Z]{3,9})"
+_GAP = "[-/. ]+"
 _CLOCK = r"(?:[ T]+(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?Z?)?"
 
-# The loose forms in the order they are tried. Each captures year, month and day; empty means the first.
+# The loose forms in the order they are tried. Each captures year, month and day, or the reverse; empty means the first.
 LOOSE_FORMS = {
     "compact": _YEAR + "([0-9]{2})([0-9]{2})" + _CLOCK,
     "compact_with_time": _YEAR + "([0-9]{2})([0-9]{2})T?(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){2}",
-    "separated": _YEAR + "[-/. ]" + _MONTH + "[-/. ]([0-9]{1,2})" + _CLOCK,
-    "compact_month": "([0-9]{2})([0-9]{2})()",
-    "separated_month": _YEAR + "[-/. ]" + _MONTH + "()",
+    "day_first": "([0-9]{1,2})" + _GAP + _MONTH + _GAP + _PLAIN_YEAR + _CLOCK,
+    "separated": _YEAR + _GAP + _MONTH + _GAP + "([0-9]{1,2})" + _CLOCK,
+    "named_month": _YEAR + "([A-Z]{3,9})([0-9]{1,2})" + _CLOCK,
+    "compact_month": "([0-9]{2})([0-9]{2})()" + _CLOCK,
+    "separated_month": _YEAR + _GAP + _MONTH + "()" + _CLOCK,
     "year": "([0-9]{2})()()",
 }
 
@@ -71,12 +76,13 @@ def loose_date(column: ColumnOrName, century: int = CENTURY) -> Column:
     form fits; only ``day`` is null if the form fits but names no day of the calendar.
     """
     text = F.upper(F.trim(column))
-    month_names, first = F.lit(list(_MONTH_NAMES)), F.lit(1)
+    month_names, first = F.lit([spelling for name in _MONTH_NAMES for spelling in (name[:3], name)]), F.lit(1)
     readings = []
     for form, shape in LOOSE_FORMS.items():
         pattern = rf"^{shape}\z"
-        year, month, day = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
-        named_month = F.when(F.length(month) == 3, F.array_position(month_names, month).cast("int"))
+        groups = (3, 2, 1) if form == "day_first" else (1, 2, 3)
+        year, month, day = (F.regexp_extract(text, pattern, group) for group in groups)
+        named_month = F.when(F.length(month) >= 3, F.ceil(F.array_position(month_names, month) / 2).cast("int"))
         parsed = date_from_parts(
             F.lpad(year, 4, str(century)).try_cast("int"),
             F.coalesce(named_month, month.try_cast("int"), first),

@@ -7,6 +7,8 @@ against the usual case, so 0 is ordinary and the three can be added.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,14 @@ _HABIT = ["holder", "kind"]
 _PARTS = [f"part_{part}" for part in range(MONTH_PARTS)]
 
 
-def anomaly_scores(transactions: DataFrame) -> DataFrame:
+def anomaly_scores(transactions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Every transaction with its amount, timing and partner score, their sum, and the largest as the reason.
 
-    A missing value scores 0. A transaction without account is compared with the whole bank.
+    A missing value scores 0. A transaction without account is compared with the whole bank. ``carried`` columns
+    pass through.
     """
-    rows = _observations(transactions)
+    kept = [*_KEPT, *carried]
+    rows = _observations(transactions, kept)
     magnitude, uses = F.col("magnitude"), F.col("uses")
     dealings = materialize(
         rows.groupBy(*_HABIT, "partner").agg(
@@ -56,15 +60,15 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     reasons = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in departures)
     return (
         rows.join(known, [*_HABIT, "partner"])
-        .select(*_KEPT, *aliased(scores))
+        .select(*kept, *aliased(scores))
         .withColumn("anomaly_score", _rounded(sum(map(F.col, scores))))
         .withColumn("main_reason", F.when(F.col("anomaly_score") > 0, F.greatest(*reasons)["name"]))
     )
 
 
-def _observations(transactions: DataFrame) -> DataFrame:
+def _observations(transactions: DataFrame, kept: Sequence[str]) -> DataFrame:
     partner = F.expr("if(has_partner, concat(length(bank), ':', bank, account), '') AS partner")
-    written = materialize(transactions.select(*_KEPT, listed_or_unknown("operation", Operation).alias("kind"), partner))
+    written = materialize(transactions.select(*kept, listed_or_unknown("operation", Operation).alias("kind"), partner))
     days_in_month = F.day(F.last_day("transaction_date"))
     return written.withColumns(
         {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.learning.anomalies import anomaly_scores
+from ledgerhouse.learning.fraud import fraud_scores
 from ledgerhouse.learning.outflow import forecast_outflow
 from ledgerhouse.learning.propensity import card_uptake_scores, loan_default_scores
 from ledgerhouse.learning.purposes import suggest_purposes
@@ -40,3 +41,9 @@ def account_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every transaction by how far it departs from its account's habits, for fraud review."""
     return anomaly_scores(Ledger.open(spark, data_dir).transactions)
+
+
+def fraud_screening_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the fraud desk's recent payments by how likely their holders are to report them."""
+    tables = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("screened_transactions", "fraud_reports"))
+    return fraud_scores(*tables, Ledger.open(spark, data_dir).transactions)

@@ -82,7 +82,12 @@ def card_uptake_scores(
 
 
 def fit_and_score(
-    cases: DataFrame, kept: Sequence[str], features: Mapping[str, str], outcome: str, is_training: Column
+    cases: DataFrame,
+    kept: Sequence[str],
+    features: Mapping[str, str],
+    outcome: str,
+    is_training: Column,
+    regularization: float = REGULARIZATION,
 ) -> DataFrame:
     """The ``kept`` columns with the ``score`` of a logistic regression that is fitted to the training rows.
 
@@ -99,7 +104,7 @@ def fit_and_score(
 
     examples = rows.withColumns({"features": vector, "label": F.col(outcome).cast("double")})
     # With few features this solver needs a handful of passes over the rows, where gradient descent needs dozens.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=regularization)
     scored = regression.fit(examples.where(is_training)).transform(examples)
     # Rounding hides the noise of adding in whatever order the tasks finish.
     return scored.select(*kept, F.round("prediction", 6).alias("score"))

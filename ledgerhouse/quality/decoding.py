@@ -12,6 +12,7 @@ from ledgerhouse.functions.birth_numbers import birth_date
 from ledgerhouse.functions.codes import LoanStatus, Operation, Purpose, StatementFrequency, TransactionType
 from ledgerhouse.functions.columns import is_one_of
 from ledgerhouse.functions.dates import legacy_date, loose_date
+from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.warehouse import RawTables
 
@@ -44,20 +45,25 @@ def date_readings(raw: RawTables) -> DataFrame:
     ``outcome`` is ``valid`` if staging reads the text, ``recovered`` if only a loose ``form`` does, and
     ``unreadable`` otherwise.
     """
+    return _with_readings(_distinct_texts(raw, DATE_FIELDS).drop("latest_load_date"), "raw_value")
+
+
+def keyed_readings(entries: DataFrame) -> DataFrame:
+    """Each entry with the ``date_readings`` of its ``date_text``. A null text is unreadable."""
+    readings = _with_readings(entries.select("date_text").distinct(), "date_text")
+    read = lookup(entries, readings, "date_text").fillna({"outcome": "unreadable"})
+    return read.select(*entries.columns, *readings.columns[1:])
+
+
+def _with_readings(texts: DataFrame, text: str) -> DataFrame:
     is_read = F.isnotnull("loose.day")
     outcome = F.when(F.isnotnull("strict_date"), "valid").when(is_read, "recovered").otherwise("unreadable")
-    return (
-        _distinct_texts(raw, DATE_FIELDS)
-        .withColumns({"strict_date": legacy_date("raw_value"), "loose": loose_date("raw_value")})
-        .select(
-            "field",
-            "raw_value",
-            "row_count",
-            "strict_date",
-            F.col("loose.day").alias("parsed_date"),
-            F.when(is_read, F.col("loose.form")).alias("form"),
-            outcome.alias("outcome"),
-        )
+    return texts.withColumns({"strict_date": legacy_date(text), "loose": loose_date(text)}).select(
+        *texts.columns,
+        "strict_date",
+        F.col("loose.day").alias("parsed_date"),
+        F.when(is_read, F.col("loose.form")).alias("form"),
+        outcome.alias("outcome"),
     )
 
 

@@ -30,6 +30,11 @@ def best_effort_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.date_readings(RawTables.open(spark, data_dir))
 
 
+def keyed_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the dates that clerks typed from paper forms, in whichever loose form they come."""
+    return decoding.keyed_readings(spark.read.parquet(f"{data_dir}/keyed_dates.parquet"))
+
+
 def load_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of every load was new, changed, merely sent again or missing."""
     return deliveries.redelivery_audit(RawTables.open(spark, data_dir))

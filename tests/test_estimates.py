@@ -1,7 +1,11 @@
 """Estimates stay within their stated error of the exact answer, and loose dates agree with strict ones."""
 
 from bisect import bisect_left, bisect_right
-from itertools import pairwise
+from contextlib import suppress
+from datetime import datetime
+from itertools import pairwise, product
+
+import pyarrow.parquet as pq
 
 from tests.comparing import expected, of_jobs, sorted_rows
 
@@ -57,3 +61,16 @@ def test_loose_reading_covers_every_text_and_agrees_with_staging(result, duck):
     for row in readings:
         assert row["strict_date"] in (None, row["parsed_date"])
         assert (row["outcome"] == "unreadable") == (row["parsed_date"] is None) == (row["form"] is None)
+
+
+@of_jobs("keyed_date_readings", on=["sample"])
+def test_keyed_dates_agree_with_the_standard_library(result, data_dirs, data):
+    readings, compared = result.to_pylist(), 0
+    assert len(readings) == pq.read_metadata(f"{data_dirs[data]}/keyed_dates.parquet").num_rows
+    assert sum(row["outcome"] != "unreadable" for row in readings) > 0.85 * len(readings)
+    for row, form in product(readings, ["%Y-%m-%d", "%Y %b %d", "%Y %B", "%Y/%m", "%Y.%m.%d %H:%M", "%Y%b%d"]):
+        with suppress(ValueError, TypeError):
+            wanted = datetime.strptime(("19" + row["date_text"]).encode("ascii").decode(), form).date()
+            assert row["parsed_date"] == wanted or not row["date_text"].isprintable()
+            compared += 1
+    assert compared > len(readings) / 10

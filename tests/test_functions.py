@@ -68,6 +68,12 @@ def test_loose_dates(evaluate):
         "96-04-07": ("separated", day),
         "1996/4/7 08:30:00.5Z": ("separated", day),
         "96.apr.07": ("separated", day),
+        "96  April 7": ("separated", day),
+        "96Apr07 08:30": ("named_month", day),
+        "7.4.96": ("day_first", day),
+        "07 apr 1996": ("day_first", day),
+        "07.04.25": ("separated", date(1907, 4, 25)),
+        "96/4 06:12:26": ("separated_month", date(1996, 4, 1)),
         "9604": ("compact_month", date(1996, 4, 1)),
         "96-4": ("separated_month", date(1996, 4, 1)),
         "96": ("year", date(1996, 1, 1)),

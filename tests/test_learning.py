@@ -164,3 +164,11 @@ def test_planted_departures_from_a_habit_score_highest_and_are_explained(frame):
     ledger = Ledger(RawTables(lambda table: frame(BY_TABLE[table].schema, rows)))
     top = anomaly_scores(ledger.transactions).orderBy(F.desc("anomaly_score")).limit(3)
     assert sorted_rows(top.select("trans_id", "main_reason")) == [(100, "amount"), (101, "timing"), (102, "partner")]
+
+
+@of_jobs("fraud_screening_model", on=["large"])
+def test_held_out_payments_that_were_reported_score_higher(result):
+    payments = result.to_pandas()
+    held_out = payments[payments.held_out]
+    assert payments.trans_id.is_unique and payments.score.between(0, 1).all()
+    assert area_under_curve(held_out.score, held_out.reported) >= 0.85
