@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.sources.scratch import materialize, small_frame
+from ledgerhouse.sources.scratch import Steps, materialize, small_frame
 
 # A node with more outgoing links than this has them spread over several join keys.
 LINKS_PER_SLICE = 1_000_000
@@ -35,13 +36,17 @@ def pagerank(
     base = (1 - damping) / count
     pool_row = (_POOL, base + damping * dead_ends / count**2, math.ceil(count / links_per_slice))
     pool = small_frame(edges.sparkSession, [pool_row], "number bigint, score double, slices bigint")
-    flows = materialize(_flows(links, nodes, pool_row[2], damping, count))
     scores = nodes.select("number", F.lit(1 / count).alias("score"), "slices").union(pool)
-    for done in range(1, iterations + 1):
-        scores = _iterate(scores, flows, base)
-        if done % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return scores.join(nodes, "number").select("node", "score")
+    with Steps(edges.sparkSession) as steps, ExitStack() as cleanup:
+        # Cached in the order of the join, the flows are shuffled once. A lost block is read again from the table.
+        flows = steps.write("flows", _flows(links, nodes, pool_row[2], damping, count))
+        flows = flows.repartition("giver", "slice").sortWithinPartitions("giver", "slice").persist()
+        cleanup.callback(flows.unpersist)
+        for done in range(iterations):
+            if done and done % ITERATIONS_PER_WRITE == 0:
+                scores = steps.write("scores", scores)
+            scores = _iterate(scores, flows, base)
+        return materialize(scores.join(nodes, "number").select("node", "score"))
 
 
 def _numbered_nodes(links: DataFrame, links_per_slice: int) -> DataFrame:
