@@ -19,6 +19,7 @@ from ledgerhouse.ingest.records import parse_records
 from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.landing import LandedFile
+from ledgerhouse.sources.partitioning import by_month
 from ledgerhouse.sources.schemas import BY_NAME, Source
 from ledgerhouse.sources.scratch import small_frame
 from ledgerhouse.sources.tables import Table, read_folders
@@ -126,7 +127,7 @@ def accepted_rows(spark: SparkSession, checked: Sequence[CheckedFile], source: S
 
 def quarantine(warehouse: Warehouse, checked: Sequence[CheckedFile]) -> None:
     """Keep the malformed records of the files, refused ones too. A file that comes again unchanged adds none."""
-    table = warehouse.table(QUARANTINE)
+    table = warehouse.table(QUARANTINE).create(f"{_MALFORMED_SCHEMA}, file_accepted boolean", by_month("load_date"))
     sent = {f"{result.file.label} {result.checksum}": result for result in checked if result.malformed}
     new = {label: result for label, result in sent.items() if label not in table.notes}
 
@@ -136,8 +137,6 @@ def quarantine(warehouse: Warehouse, checked: Sequence[CheckedFile]) -> None:
 
     if new:
         table.append(union_all(map(records, (True, False))), {label: result.malformed for label, result in new.items()})
-    else:
-        table.create(f"{_MALFORMED_SCHEMA}, file_accepted boolean")
 
 
 def load_report(spark: SparkSession, checked: Sequence[CheckedFile]) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerhouse.models.postings import CurrentPostings, as_postings
 from ledgerhouse.operators.latest import latest_per_key
 from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
 from ledgerhouse.sources.scratch import Steps
-from ledgerhouse.sources.tables import Notes, Table, read_folders
+from ledgerhouse.sources.tables import Notes
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 DAILY_FACT = "fact_daily_account_closing_balance"
@@ -44,7 +44,7 @@ def refresh_daily_balances(warehouse: Warehouse, raw: RawTables, through: date)
     if all(applied.get(name) == value for name, value in reach.items()):
         return fact.read().limit(0)
     stamp = {"refresh": uuid.uuid4().hex}
-    transactions, *arrivals = (_unseen(fact, name, applied, reach) for name in INPUT_TABLES)
+    transactions, *arrivals = (_unseen(raw, name, applied, reach) for name in INPUT_TABLES)
 
     def current(index: int) -> DataFrame:
         rows = arrivals[index].union(people[index].read()) if applied else arrivals[index]
@@ -67,15 +67,16 @@ def refresh_daily_balances(warehouse: Warehouse, raw: RawTables, through: date)
     return draft.rows
 
 
-def _unseen(fact: Table, table: str, applied: Notes, reach: Notes) -> DataFrame:
+def _unseen(raw: RawTables, table: str, applied: Notes, reach: Notes) -> DataFrame:
     """All rows of new or changed parts, and the later loads in the others. Parquet's statistics skip the rest."""
     seen, parts = applied["parts"][table] if applied else {}, reach["parts"][table]
     known = {path for path, written_at in parts.items() if seen.get(path) == written_at}
-    rows = read_folders(fact.spark, sorted(parts.keys() - known), BY_TABLE[table].schema)
+    rows = raw.loads_in(table, sorted(parts.keys() - known))
     if known:
         later = F.col("load_date") > date.fromisoformat(applied["through"])
-        rows = rows.union(read_folders(fact.spark, sorted(known), BY_TABLE[table].schema).where(later))
-    return rows.where(F.col("load_date") <= date.fromisoformat(reach["through"]))
+        rows = rows.unionByName(raw.loads_in(table, sorted(known)).where(later))
+    in_reach = rows.where(F.col("load_date") <= date.fromisoformat(reach["through"]))
+    return in_reach.select(*BY_TABLE[table].columns, *LOAD_ORDER)
 
 
 def _accounts_with_other_owners(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
 from urllib.parse import unquote
@@ -88,6 +88,10 @@ class RawTables:
         """The files or folders that make up a table, each with a number that changes if its content does."""
         raise ValueError("Only exports and warehouses are made of parts")
 
+    def loads_in(self, table: str, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``parts``."""
+        return read_folders(self.loads(table).sparkSession, parts, BY_TABLE[table].schema)
+
     def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
         """The last row of each id. ``prepare`` runs before the shuffle, and so only once however it is filtered."""
         return _last_rows(prepare(self.loads(table)))
@@ -114,12 +118,19 @@ class _ExportedRawTables(RawTables):
     """One ``<table>.parquet`` per table, a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._folder = Location(spark, folder)
         super().__init__(lambda table: spark.read.schema(BY_TABLE[table].schema).parquet(f"{folder}/{table}.parquet"))
 
     def parts(self, table: str) -> dict[str, float]:
         paths = map(unquote, self.loads(table).inputFiles())
-        return {path: Location(self._spark, path).modified_at() for path in paths}
+        return {path: Location(self._folder.spark, path).modified_at() for path in paths}
+
+    def loads_in(self, table: str, parts: Sequence[str]) -> DataFrame:
+        export = self._folder / f"{table}.parquet"
+        if not parts or not export.is_folder():
+            return super().loads_in(table, parts)
+        # Columns may stand in the names of folders, which Spark reads only below a base path.
+        return export.spark.read.schema(BY_TABLE[table].schema).options(basePath=export.path).parquet(*parts)
 
 
 class _StoredRawTables(RawTables):

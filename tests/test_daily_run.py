@@ -212,3 +212,16 @@ def test_an_incremental_refresh_finds_rows_under_an_applied_date_and_reads_no_ot
     load("src_transactions", TUESDAY, posting(2, "960102", TUESDAY))
     load("src_transactions", WEDNESDAY, posting(3, "960103", WEDNESDAY))
     assert [row[1].day for row in sorted_rows(warehouse.read(DAILY_FACT))] == [5, 1, 2, 3]
+
+
+def test_an_incremental_refresh_finds_new_files_in_partitioned_exports(spark, warehouse, frame, tmp_path):
+    def export(table, *rows):
+        folder = f"{tmp_path}/exports/{table}.parquet"
+        frame(BY_TABLE[table].schema, rows).write.parquet(folder, mode="append", partitionBy="load_date")
+
+    export("src_clients")
+    export("src_disposition")
+    for number, day in enumerate(["960101", "960102"]):
+        export("src_transactions", posting(number, day, MONDAY))
+        written = refresh_daily_balances(warehouse, RawTables.open(spark, f"{tmp_path}/exports"), MONDAY)
+        assert (written.count(), warehouse.read(DAILY_FACT).count()) == (1, number + 1)
