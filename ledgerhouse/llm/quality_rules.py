@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.frames import named, text_of, unwrap, wrap
+from ledgerhouse.llm.frames import ROW, named, text_of, unwrap, wrap
 from ledgerhouse.llm.words import WORD, let, words
 
 SYMBOL = r"[#*$%&|<>]"
@@ -22,22 +24,30 @@ REPEAT_WINDOW = 3
 
 # Log ratios are kept as whole millionths, so that their sum does not depend on the order of addition.
 _UNITS = 1_000_000
+# A word's 64-bit hash is three fields: one for the word alone, and one for either place in a pair.
+_FIELD_BITS = 21
+_POSITION_MASK = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each hash bucket of words and word pairs, the log of its probability in the target over that in the corpus."""
+    """For each hash bucket of words and pairs, the log of its probability in the target over that in the corpus."""
 
     millionths: tuple[int, ...]
 
-    def per_ngram(self, word_array: Column) -> Column:
-        """The mean log ratio of a text's n-grams in nats, and 0 for a text without words."""
-        buckets, zero = _buckets(word_array, len(self.millionths)), F.lit(0).cast("bigint")
-        total = let(
-            F.from_json(F.lit(json.dumps(self.millionths)), "array<bigint>"),
-            lambda table: F.aggregate(buckets, zero, lambda so_far, bucket: so_far + table[bucket]),
-        )
-        return total / F.greatest(2 * F.size(word_array) - 1, F.lit(1)) / _UNITS
+    def per_ngram(self, hashes: Column) -> Column:
+        """From the hashes of a text's words, the mean log ratio of its n-grams in nats; 0 without any."""
+        buckets = len(self.millionths)
+
+        def total(table: Column) -> Column:
+            def of_word_and_pair(word: Column, at: Column) -> Column:
+                pair = table[_pair_bucket(hashes[at - 1], word, buckets)]
+                return table[_word_bucket(word, buckets)] + F.when(at > 0, pair).otherwise(0)
+
+            return F.aggregate(F.transform(hashes, of_word_and_pair), F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+        table = F.from_json(F.lit(json.dumps(self.millionths)), "array<bigint>")
+        return let(table, total) / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS
 
 
 def mark_trusted(
@@ -55,16 +65,26 @@ def mark_trusted(
 
 
 def fit_likelihood_ratio(
-    docs: DataFrame, *, trusted: str = "trusted", text: str = "text", buckets: int = 65_536, smoothing: float = 4.0
+    docs: DataFrame, *, trusted: str = "trusted", text: str = "text", bits: int = 16, smoothing: float = 4.0
 ) -> LikelihoodRatio:
-    """Count the n-grams of all documents, and of the ``trusted`` ones among them, in one pass.
+    """Count the n-grams of all documents, and of the ``trusted`` ones among them, in ``2 ** bits`` buckets.
 
     The corpus is scaled to the size of the target, and both get ``smoothing`` more n-grams in each bucket. So rare
     n-grams say little, and without any trusted text every ratio is 0. One row per bucket and task is shuffled.
     """
-    split = docs.select(named(trusted).alias("trusted"), words(text_of(text)).alias("words"))
-    ngrams = split.select("trusted", F.explode(_buckets(F.col("words"), buckets)).alias("bucket"))
-    counts = ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target")).collect()
+    if not 1 <= bits <= _FIELD_BITS:
+        raise ValueError(f"Buckets are numbered by 1 to {_FIELD_BITS} bits")
+    buckets, word, at = 1 << bits, F.xxhash64("word"), F.col("at")
+    pair = F.when(at > 0, _pair_bucket(F.xxhash64(F.col("words")[at - 1]), word, buckets))
+    counts = (
+        docs.select(named(trusted).alias("trusted"), F.explode(F.array(words(text_of(text)))).alias("words"))
+        .select("*", F.posexplode("words").alias("at", "word"))
+        .select("trusted", F.stack(F.lit(2), _word_bucket(word, buckets), pair).alias("bucket"))
+        .where("bucket IS NOT NULL")
+        .groupBy("bucket")
+        .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
+        .collect()
+    )
     all_raw, all_target = sum(row.raw for row in counts), sum(row.target for row in counts)
     millionths = [0] * buckets
     for bucket, raw, target in counts:
@@ -89,58 +109,64 @@ def apply_quality_rules(
     ``log_ratio`` per n-gram reaches ``min_log_ratio``. The default lies a little below 0, the score of all texts in
     a corpus that is as good as the target. A null or empty text has all counts 0 and is not kept.
     """
-    content, word_array = F.col("text"), F.col("words")
+    content, word_array, hashes = F.col("text"), F.col("words"), F.col("hashes")
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(word_array),
         "word_chars": F.length(F.array_join(word_array, "")),
         "n_symbols": F.regexp_count(content, F.lit(SYMBOL)),
         "n_dup_lines": let(F.sort_array(lines), _equal_to_previous),
-        "n_repeat_words": _repeated_words(word_array),
+        "n_repeat_words": _repeated_words(word_array, hashes),
     }
-    measured = wrap(docs, text=text_of(text), words=words(text_of(text))).withColumns(
-        {name: count.cast("bigint") for name, count in counts.items()} | {"log_ratio": ratio.per_ngram(word_array)}
+    measured = (
+        wrap(docs, text=text_of(text), words=words(text_of(text)))
+        .withColumn("hashes", F.transform(word_array, lambda word: F.xxhash64(word)))
+        .select(ROW, *(count.cast("bigint").alias(name) for name, count in counts.items()), ratio.per_ngram(hashes))
+        .toDF(ROW, *counts, "log_ratio")
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
     return unwrap(measured, *counts, base_failed=failed, kept=kept, log_ratio="log_ratio")
 
 
-def _buckets(word_array: Column, buckets: int) -> Column:
-    """The hash bucket of every word and of every pair of adjacent words."""
+def _word_bucket(word: Column, buckets: int) -> Column:
+    return word.bitwiseAND(buckets - 1)
 
-    def of(items: Column) -> Column:
-        pairs = F.greatest(F.size(items) - 1, F.lit(0))
-        return F.concat(
-            F.transform(items, lambda word: F.pmod(F.hash(word), buckets)),
-            F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), lambda a, b: F.pmod(F.hash(a, b), buckets)),
-        )
 
-    return let(word_array, of)
+def _pair_bucket(first: Column, second: Column, buckets: int) -> Column:
+    return F.shiftright(first, _FIELD_BITS).bitwiseXOR(F.shiftright(second, 2 * _FIELD_BITS)).bitwiseAND(buckets - 1)
 
 
 def _equal_to_previous(ordered: Column) -> Column:
     return F.size(F.filter(ordered, lambda item, at: item == F.get(ordered, at - 1)))
 
 
-def _repeated_words(word_array: Column) -> Column:
-    """Sorting brings equal windows together, so that even a very long text takes n log n steps."""
+def _repeated_words(word_array: Column, hashes: Column) -> Column:
+    """Sorting brings equal windows together, so that even a very long text takes n log n steps.
 
-    def windows(items: Column) -> Column:
-        starts = F.slice(items, 1, F.greatest(F.size(items) - REPEAT_WINDOW + 1, F.lit(0)))
+    All windows are sorted as integers, a hash above the position. Only those with equal hashes are sorted as text.
+    """
+    steps = range(REPEAT_WINDOW)
 
-        def window(_: Column, at: Column) -> Column:
-            phrase = F.concat_ws(" ", *(items[at + step] for step in range(REPEAT_WINDOW)))
-            return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def hashed(first: Column, at: Column) -> Column:
+        mixed = reduce(lambda so_far, step: F.shiftleft(so_far, 1).bitwiseXOR(hashes[at + step]), steps[1:], first)
+        return mixed.bitwiseAND(~_POSITION_MASK).bitwiseOR(at)
 
-        return F.transform(starts, window)
+    def spelled(window: Column) -> Column:
+        at = window.bitwiseAND(_POSITION_MASK)
+        return F.struct(F.concat_ws(" ", *(word_array[at + step] for step in steps)).alias("phrase"), at.alias("at"))
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["phrase"].isin(F.get(ordered, at - 1)["phrase"], F.get(ordered, at + 1)["phrase"])
+    windows = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))), hashed)
+    suspects = _with_twins(windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_MASK.bit_length()) == 0)
+    repeated = _with_twins(F.transform(suspects, spelled), lambda a, b: a["phrase"] == b["phrase"])
+    covered = F.transform(repeated, lambda window: F.array(*(window["at"] + step for step in steps)))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-        return F.filter(ordered, has_twin)
 
-    twins = let(F.sort_array(let(word_array, windows)), repeated)
-    covered = F.transform(twins, lambda window: F.sequence(window["at"], window["at"] + REPEAT_WINDOW - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+def _with_twins(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    def beside_one(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda item, at: are_twins(item, F.get(ordered, at - 1)) | are_twins(item, F.get(ordered, at + 1))
+        )
+
+    return let(F.sort_array(items), beside_one)
