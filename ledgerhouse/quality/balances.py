@@ -67,8 +67,9 @@ def chained_closing_balances(transactions: DataFrame) -> DataFrame:
             "transaction_date AS accounting_date",
             "trans_id",
             "balance",
-            "stack(2, balance_cents, 1, balance_cents - signed_cents, -1) AS (value, arrivals)",
+            "posexplode(array(balance_cents - signed_cents, balance_cents)) AS (side, value)",
         )
+        .withColumn("arrivals", 2 * F.col("side") - 1)
         .groupBy("account_id", "accounting_date", "value")
         .agg(
             F.count_if(is_end).alias("transactions"),
