@@ -2,44 +2,51 @@
 
 After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures"
 (2011). Every distinct vector keeps a list of its nearest known neighbours, first filled from the leaves of random
-projection trees. In each pass the neighbours of a vector meet and are compared, and the lists take the better ones.
+projection trees. In each pass the neighbours of a vector meet and are compared, the lists take the better ones, and
+saturated lists are enlarged. Edges that reach the threshold are the *links*.
 
-A list that holds nothing but links is *saturated*: there may be more links than it has room for. It is doubled until
-it has room to spare, and takes part in the next pass whole. When a pass finds no new link, the links of a sample are
-counted by brute force. If too many were missed, new trees are grown and the descent goes on.
+Lists cannot grow without bound, as a large group of near copies has links in the square of its size. A vector that
+fills the largest list is instead compared with its whole component, tile by tile, and its links are only counted.
+
+When a pass finds no new link, the links of a sample are counted by brute force. If too many were missed, new trees
+are grown and the descent goes on.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 import warnings
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import sum_or_zero
-from ledgerhouse.llm import vector_tasks
+from ledgerhouse.functions.columns import sum_or_zero, sums
 from ledgerhouse.llm.frames import named, shuffle_partitions
+from ledgerhouse.llm.neighbour_lists import around_each_vector, improved, in_tiles, pooled
+from ledgerhouse.llm.vector_tasks import COUNTS, EDGES, Comparison, count_by_brute_force, count_in_meetings, project
 from ledgerhouse.operators.components import connected_components
 from ledgerhouse.operators.joins import lookup
-from ledgerhouse.sources.scratch import Steps, materialize
+from ledgerhouse.sources.scratch import Steps, materialize, small_frame
 
 
 @dataclass(frozen=True)
 class Descent:
     """How to search.
 
-    Lists start with room for ``neighbours``. At most about ``group_size`` vectors are compared with as many at a
-    time. The audit takes ``audit_size`` vectors and wants ``min_recall``; if ``max_forests`` sets of trees do not
-    reach it, the search ends with a warning.
+    Lists start with room for ``neighbours`` and grow to ``max_neighbours``. Leaves hold ``leaf_size`` vectors, and a
+    task compares about ``tile_size`` with as many. The audit takes ``audit_size`` vectors and wants ``min_recall``; if
+    ``max_forests`` sets of trees do not reach it, the search ends with a warning.
     """
 
     threshold: float = 0.95
     neighbours: int = 8
-    group_size: int = 256
+    max_neighbours: int = 64
+    leaf_size: int = 256
+    tile_size: int = 1024
     audit_size: int = 2048
     min_recall: float = 0.99
     max_forests: int = 6
@@ -47,11 +54,14 @@ class Descent:
 
 
 class NearDuplicates(NamedTuple):
-    """One row per vector, the links between distinct vectors by their smallest ids, and the audited recall."""
+    """One row per vector, the audited recall, and the links between distinct vectors by their smallest ids.
+
+    The links of large groups are listed only if that frame is used.
+    """
 
     rows: DataFrame
-    links: DataFrame
     recall: float
+    links: DataFrame
 
 
 def near_duplicate_vectors(
@@ -63,155 +73,138 @@ def near_duplicate_vectors(
     lead to, its own included) and ``kept`` (the two ids are equal, with null equal to null).
 
     Equal vectors are searched once and always link. A vector that is null, empty or zero, or has a null or
-    non-finite component, links with nothing; nor do vectors of different lengths link.
+    non-finite component, links with nothing; nor do vectors of different lengths link. Rows that share an id are not
+    linked by that. Other columns are ignored, and an empty table gives no rows and a recall of 1.
     """
-    rows = vectors.select(named(vec_id).alias("id"), named(embedding).alias("vector"))
-    is_usable = _is_usable(F.col("vector"))
-    distinct = rows.where(is_usable).groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    vector = F.when(_is_usable(named(embedding)), named(embedding))
+    rows = materialize(vectors.select(named(vec_id).alias("id"), vector.alias("vector")))
+    usable = rows.where("vector IS NOT NULL")
+    distinct = usable.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    links, recall = _descend(nodes.select("node", "vector"), search)
+    with Steps(vectors.sparkSession) as steps:
+        graph = _Graph(nodes.drop("first_id"), search, steps)
+        members, recall = graph.search()
+        links = graph.links(members)
 
-    ends = nodes.select(F.col("node").alias("neighbour"), F.col("first_id").alias("other_id"), "copies")
-    linked = links.join(ends, "neighbour")
-    around = linked.groupBy("node").agg(F.sum("copies").alias("around"))
-    members = nodes.join(connected_components(links.where("node > neighbour"), "node", "neighbour"), "node", "left")
-    members = members.join(around, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = nodes.join(members, "node")
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    n_links = (F.col("copies") - 1 + F.zeroifnull("around")).alias("n_links")
-    facts = lookup(members, least, "component").select("vector", n_links, "component_id")
+    facts = lookup(members, least, "component").selectExpr("vector", "copies - 1 + links AS n_links", "component_id")
+    alone = rows.where("vector IS NULL").select("id", F.lit(0), "id")
+    judged = lookup(usable, facts, "vector").drop("vector").union(alone).selectExpr("*", "id <=> component_id AS kept")
 
-    judged = lookup(rows.where(is_usable), facts, "vector").drop("vector")
-    judged = judged.union(rows.where(~is_usable).select("id", F.lit(0), "id"))
-    kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
-    pairs = linked.where("node < neighbour").join(nodes.select("node", "first_id"), "node")
-    ids = F.least("first_id", "other_id").alias("first_id"), F.greatest("first_id", "other_id").alias("second_id")
-    return NearDuplicates(
-        judged.select(F.col("id").alias(vec_id), "n_links", "component_id", kept), pairs.select(*ids, "cosine"), recall
-    )
+    ids = nodes.select("node", "first_id")
+    pairs = links.join(ids.toDF("node", "one"), "node").join(ids.toDF("neighbour", "other"), "neighbour")
+    pairs = pairs.selectExpr("least(one, other) AS first_id", "greatest(one, other) AS second_id", "cosine")
+    return NearDuplicates(judged.withColumnRenamed("id", vec_id), recall, pairs)
 
 
 def _is_usable(vector: Column) -> Column:
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return (finite & F.exists(vector, lambda value: value != 0)).eqNullSafe(True)
-
-
-def _descend(nodes: DataFrame, search: Descent) -> tuple[DataFrame, float]:
-    """All links found, in both directions, and their recall."""
-    count, is_link = nodes.count(), F.col("cosine") >= search.threshold
-    with Steps(nodes.sparkSession) as steps:
-        truth = steps.write("truth", _true_link_counts(nodes, search))
-        lists = None
-        for forest in range(search.max_forests):
-            lists = steps.write("lists", _improved(lists, _from_trees(nodes, count, forest, search), search))
-            while True:
-                lists = steps.write("lists", _improved(lists, _from_neighbours(nodes, lists, search, steps), search))
-                if lists.where(F.col("fresh") & is_link).isEmpty():
-                    break
-            recall = _recall(lists.where(is_link), truth)
-            if recall >= search.min_recall:
+    return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
+
+
+class _Graph:
+    """The state of one search over written ``nodes``, each with its ``vector`` and its number of ``copies``."""
+
+    def __init__(self, nodes: DataFrame, settings: Descent, steps: Steps):
+        self._nodes, self._settings, self._steps = nodes, settings, steps
+        self._is_link = F.col("cosine") >= settings.threshold
+        self._compare = Comparison(settings.threshold, settings.neighbours, settings.max_neighbours)
+        self._lists: DataFrame | None = None
+        self._bridges = small_frame(nodes.sparkSession, [], "node bigint, neighbour bigint")
+
+    def search(self) -> tuple[DataFrame, float]:
+        """Each ``node`` with its ``component``, its linked rows as ``links``, and ``crowded``; and the recall."""
+        truth = self._steps.write("truth", self._audited_counts())
+        for forest in range(self._settings.max_forests):
+            self._take(self._from_trees(forest))
+            self._take(self._from_neighbours())
+            while not self._lists.where(F.col("fresh") & self._is_link & ~F.col("crowded")).isEmpty():
+                self._take(self._from_neighbours())
+            members = materialize(self._members())
+            if (recall := _recall(members, truth)) >= self._settings.min_recall:
                 break
         else:
             warnings.warn(f"The search ended with a recall of {recall:.3f}", stacklevel=3)
-        return materialize(lists.where(is_link).select("node", "neighbour", "cosine")), recall
-
-
-def _from_trees(nodes: DataFrame, count: int, forest: int, search: Descent) -> DataFrame:
-    """Edges from so many trees that a pair right at the threshold is as likely to share a leaf as the audit wants.
-
-    A leaf is a stretch of the vectors sorted by their code, so it has the same size however dense a region is.
-    """
-    depth = 1 + math.log2(max(count / search.group_size, 1))
-    together = min(max(1 - math.acos(search.threshold) / math.pi, 0.5) ** depth, 0.99)
-    trees = max(math.ceil(math.log(max(1 - search.min_recall, 1e-4)) / math.log1p(-together)), 1)
-    project = partial(vector_tasks.project, trees=range(forest * trees, (forest + 1) * trees), seed=search.seed)
-    coded = nodes.mapInArrow(project, f"{nodes.schema.toDDL()}, tree bigint, code bigint")
-    order = F.size("vector"), "tree", "code", F.xxhash64("tree", "node")
-    tasks = min(count * trees // (8 * search.group_size) + 1, shuffle_partitions(nodes))
-    compare = partial(
-        vector_tasks.compare_leaves, leaf_size=search.group_size, nearest=search.neighbours, threshold=search.threshold
-    )
-    return coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(compare, vector_tasks.EDGES)
-
-
-def _from_neighbours(nodes: DataFrame, lists: DataFrame, search: Descent, steps: Steps) -> DataFrame:
-    """Edges from one pass. Each vector brings as its ``bar`` the cosine that a new near neighbour has to beat."""
-    bars = lists.where(F.col("place") == search.neighbours).select("node", F.col("cosine").alias("bar"))
-    known = nodes.join(bars, "node", "left").fillna(-math.inf, ["bar"])
-    guests = _around_each_vector(lists, search).union(_in_tiles(steps.write("pools", _pools(lists, search)), search))
-    compare = partial(vector_tasks.compare_meetings, nearest=search.neighbours, threshold=search.threshold)
-    met = lookup(guests, known, "node", "inner").repartition("meeting").sortWithinPartitions("meeting")
-    return met.mapInArrow(compare, vector_tasks.EDGES)
-
-
-def _around_each_vector(lists: DataFrame, search: Descent) -> DataFrame:
-    """A vector's nearest neighbours meet the nearest of those that list it, unless all of them have met before."""
-    near = lists.where(F.col("place") <= search.neighbours)
-    closest = F.row_number().over(Window.partitionBy("neighbour").orderBy(F.desc("cosine"), "node"))
-    listing = near.withColumn("place", closest).where(F.col("place") <= search.neighbours)
-    around = near.select("node", "neighbour", "fresh").union(listing.select("neighbour", "node", "fresh"))
-    meetings = around.groupBy("node").agg(F.collect_set("neighbour").alias("guests"), F.bool_or("fresh").alias("fresh"))
-    guests = meetings.where("fresh").select(F.xxhash64("node"), F.explode("guests"), F.lit(True), F.lit(True))
-    return guests.toDF("meeting", "node", "asks", "offered")
-
-
-def _pools(lists: DataFrame, search: Descent) -> DataFrame:
-    """Vectors with enlarged lists pool them at a ``hub``, the smallest node on the list, and each ``asks`` the pool.
-
-    The lists within a dense group are nearly the same. Pooled, a pair is compared once, not once per shared neighbour.
-    """
-    links = lists.where(F.col("enlarged") & (F.col("cosine") >= search.threshold))
-    own = links.where("place = 1").select("hub", "node", F.explode(F.lit([True, False])).alias("asks"), "fresh")
-    listed = links.select("hub", "neighbour", F.lit(False), "fresh")
-    return own.union(listed).groupBy("hub", "node", "asks").agg(F.bool_or("fresh").alias("fresh"))
-
-
-def _in_tiles(pools: DataFrame, search: Descent) -> DataFrame:
-    """Cut the askers and the offers of each pool that has changed into parts, and let each two parts meet."""
-    asks = F.col("asks")
-    sizes = pools.groupBy("hub").agg(
-        F.ceil(F.count_if(asks) / search.group_size).alias("asking_parts"),
-        F.ceil(F.count_if(~asks) / search.group_size).alias("offered_parts"),
-        F.bool_or("fresh").alias("changed"),
-    )
-    own_part = F.pmod(F.xxhash64("node"), F.when(asks, F.col("asking_parts")).otherwise(F.col("offered_parts")))
-    other_parts = F.when(asks, F.col("offered_parts")).otherwise(F.col("asking_parts"))
-    tiles = lookup(pools, sizes.where("changed"), "hub", "inner")
-    tiles = tiles.withColumn("other_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
-    tile = F.when(asks, F.xxhash64("hub", own_part, "other_part")).otherwise(F.xxhash64("hub", "other_part", own_part))
-    return tiles.select(tile.alias("meeting"), "node", asks, (~asks).alias("offered"))
-
-
-def _improved(lists: DataFrame | None, found: DataFrame, search: Descent) -> DataFrame:
-    """Merge found edges into the lists. A link enters the lists of both its ends; ``fresh`` marks new entries."""
-    is_link = F.col("cosine") >= search.threshold
-    there, back = F.struct("node", "neighbour"), F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    directions = F.inline(F.when(is_link, F.array(there, back)).otherwise(F.array(there)))
-    edges = found.select(directions, "cosine", F.lit(True).alias("fresh"))
-    if lists is not None:
-        edges = edges.union(lists.select("node", "neighbour", "cosine", F.lit(False)))
-    merged = edges.repartition("node").groupBy("node", "neighbour")
-    merged = merged.agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
-
-    in_order = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    doublings = F.greatest(F.ceil(F.log2((F.count_if(is_link).over(whole) + 1) / search.neighbours)), F.lit(0))
-    hub = F.least("node", F.min(F.when(is_link, F.col("neighbour"))).over(whole))
-    ranked = merged.withColumns({"place": F.row_number().over(in_order), "doublings": doublings, "hub": hub})
-    fitting = ranked.where(F.col("place") <= search.neighbours * F.pow(2, "doublings"))
-    return fitting.withColumn("enlarged", F.col("doublings") > 0).drop("doublings")
-
-
-def _true_link_counts(nodes: DataFrame, search: Descent) -> DataFrame:
-    """A seeded sample of bounded size against all vectors: each sampled ``node`` that has ``links``, and how many."""
-    sample = nodes.orderBy(F.xxhash64(F.lit(search.seed), "vector")).limit(search.audit_size).toArrow()
-    shared, threshold = nodes.sparkSession.sparkContext.broadcast(sample), search.threshold
-    count = partial(vector_tasks.count_links, queries=shared, threshold=threshold)
-    return nodes.mapInArrow(count, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
-
-
-def _recall(links: DataFrame, truth: DataFrame) -> float:
+        return members, recall
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """Every link once, as a frame that outlasts the search."""
+        everything = Comparison(self._settings.threshold, 1, sys.maxsize)
+        tiles = self._crowded_tiles(members).withColumn("bar", F.lit(math.inf))
+        edges = materialize(self._listed_links(members)).union(tiles.mapInArrow(everything.in_meetings, EDGES))
+        ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
+        return edges.where(self._is_link).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
+
+    def _take(self, found: DataFrame) -> None:
+        found, settings = self._steps.write("found", found), self._settings
+        bridges = self._bridges.union(found.where("cosine IS NULL").drop("cosine")).distinct()
+        lists = improved(self._lists, found.dropna(), self._is_link, settings.neighbours, settings.max_neighbours)
+        self._bridges, self._lists = self._steps.write("bridges", bridges), self._steps.write("lists", lists)
+
+    def _from_trees(self, forest: int) -> DataFrame:
+        """Edges from so many trees that a pair right at the threshold is as likely to share a leaf as the audit wants.
+
+        A leaf is a stretch of the vectors sorted by their code, so it has the same size however dense a region is.
+        """
+        nodes, settings, count = self._nodes.drop("copies"), self._settings, self._nodes.count()
+        depth = 1 + math.log2(max(count / settings.leaf_size, 1))
+        together = min(max(1 - math.acos(settings.threshold) / math.pi, 0.5) ** depth, 0.99)
+        trees = max(math.ceil(math.log(max(1 - settings.min_recall, 1e-4)) / math.log1p(-together)), 1)
+        encode = partial(project, trees=range(forest * trees, (forest + 1) * trees), seed=settings.seed)
+        coded = nodes.mapInArrow(encode, f"{nodes.schema.toDDL()}, tree bigint, code bigint")
+        order = F.size("vector"), "tree", "code", F.xxhash64("tree", "node")
+        tasks = min(count * trees // (8 * settings.leaf_size) + 1, shuffle_partitions(nodes))
+        in_order = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        return in_order.mapInArrow(partial(self._compare.in_leaves, leaf_size=settings.leaf_size), EDGES)
+
+    def _from_neighbours(self) -> DataFrame:
+        """Edges from one pass. Each vector brings as its ``bar`` the cosine that a new near neighbour has to beat."""
+        lists, settings = self._lists, self._settings
+        bars = lists.where(F.col("place") == settings.neighbours).select("node", F.col("cosine").alias("bar"))
+        known = self._nodes.drop("copies").join(bars, "node", "left").fillna(-math.inf, ["bar"])
+        pools = self._steps.write("pools", pooled(lists, self._is_link))
+        guests = around_each_vector(lists, settings.neighbours).union(in_tiles(pools, settings.tile_size))
+        return _gathered(guests, known).mapInArrow(self._compare.in_meetings, EDGES)
+
+    def _members(self) -> DataFrame:
+        joined = connected_components(self._bridges, "node", "neighbour", keep=partial(self._steps.write, "joined"))
+        crowded = self._lists.where("place = 1 AND crowded").select("node", "crowded")
+        members = self._nodes.join(joined, "node", "left").join(crowded, "node", "left")
+        columns = "node", "coalesce(component, node) AS component", "crowded IS NOT NULL AS crowded"
+        members = self._steps.write("members", members.selectExpr(*columns))
+
+        count = partial(count_in_meetings, threshold=self._settings.threshold)
+        listed = self._listed_links(members).join(self._nodes.withColumnRenamed("node", "neighbour"), "neighbour")
+        counts = self._crowded_tiles(members).mapInArrow(count, COUNTS).union(listed.select("node", "copies"))
+        return members.join(counts.groupBy("node").agg(*sums("links")), "node", "left").fillna(0, ["links"])
+
+    def _listed_links(self, members: DataFrame) -> DataFrame:
+        """The links, in both directions, of which neither end is crowded."""
+        links = self._lists.where(self._is_link & ~F.col("crowded"))
+        crowded = members.where("crowded").select(F.col("node").alias("neighbour"))
+        return links.join(crowded, "neighbour", "left_anti").select("node", "neighbour", "cosine")
+
+    def _crowded_tiles(self, members: DataFrame) -> DataFrame:
+        """The meetings in which each crowded vector asks all vectors of its component."""
+        roles = F.explode(F.when(F.col("crowded"), F.lit([True, False])).otherwise(F.lit([False]))).alias("asks")
+        pools = members.select(F.col("component").alias("hub"), "node", roles, F.col("crowded").alias("fresh"))
+        return _gathered(in_tiles(pools, self._settings.tile_size), self._nodes.join(members, "node"))
+
+    def _audited_counts(self) -> DataFrame:
+        """A seeded sample of bounded size against all vectors: each sampled ``node`` that has links, and how many."""
+        nodes, settings = self._nodes, self._settings
+        sample = nodes.orderBy(F.xxhash64(F.lit(settings.seed), "node")).limit(settings.audit_size).toArrow()
+        queries = nodes.sparkSession.sparkContext.broadcast(sample)
+        counts = nodes.mapInArrow(partial(count_by_brute_force, queries=queries, threshold=settings.threshold), COUNTS)
+        return counts.groupBy("node").agg(F.sum("links").alias("true_links"))
+
+
+def _gathered(guests: DataFrame, vectors: DataFrame) -> DataFrame:
+    return lookup(guests, vectors, "node", "inner").repartition("meeting").sortWithinPartitions("meeting")
+
+
+def _recall(members: DataFrame, truth: DataFrame) -> float:
     """The mean share of a sampled vector's links that were found, so that large groups cannot hide missed pairs."""
-    found = links.groupBy("node").agg(F.count("*").alias("found"))
-    share = F.least(F.zeroifnull("found") / F.col("links"), F.lit(1.0))
-    total, audited = truth.join(found, "node", "left").agg(sum_or_zero(share), F.count("*")).first()
+    share = F.least(F.col("links") / F.col("true_links"), F.lit(1.0))
+    total, audited = truth.join(members, "node").agg(sum_or_zero(share), F.count("*")).first()
     return total / audited if audited else 1.0

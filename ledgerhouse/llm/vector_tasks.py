@@ -1,11 +1,12 @@
-"""What tasks compute on vectors: projection codes, comparisons within small groups, and exact counts for an audit.
+"""What tasks compute on vectors: projection codes, comparisons within small groups, and counts of links.
 
-Edges are rows of a ``node``, a ``neighbour`` and their ``cosine``. All arithmetic is in double precision.
+All arithmetic is in double precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise, product
 
 import numpy as np
@@ -14,98 +15,122 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from ledgerhouse.llm.batches import run_starts, whole_groups
+from ledgerhouse.operators.components import stars
 from ledgerhouse.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 EDGES = "node bigint, neighbour bigint, cosine double"
+COUNTS = "node bigint, links bigint"
 CODE_BITS = 48
 _AUDITED_ROWS_AT_A_TIME = 1024
 
 Batches = Iterator[pa.RecordBatch]
-
-
-def unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length, scaled to norm 1. Dividing by the largest component first keeps squares in range."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+# The rows of a batch that ask, and those that they are compared with.
+Meeting = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """Turns meetings of vectors into ``EDGES``.
+
+    An asker gets its ``nearest`` offers as far as they beat its bar, and its links, the offers that reach the
+    ``threshold``, up to the ``most`` that a list holds. Rows without a cosine are *bridges*: at most one for each
+    vector, which together connect whatever the links connect, so that no link is lost to a full list.
+    """
+
+    threshold: float
+    nearest: int
+    most: int
+
+    def in_leaves(self, batches: Batches, leaf_size: int) -> Batches:
+        """Cut rows that are sorted by length, tree and code into leaves, in which all vectors meet."""
+        for batch in batches:
+            for rows, units in by_dimension(batch):
+                trees = pairwise([*run_starts(rows["tree"].to_numpy()), len(rows)])
+                leaves = (np.array_split(np.arange(a, b), -(-(b - a) // leaf_size)) for a, b in trees)
+                meetings = ((leaf, leaf) for of_tree in leaves for leaf in of_tree)
+                yield from self._edges(rows, units, meetings, np.full(len(rows), -np.inf))
+
+    def in_meetings(self, batches: Batches) -> Batches:
+        """Compare within each ``meeting`` of rows that are sorted by it."""
+        for rows, units, meetings in _meetings(batches):
+            yield from self._edges(rows, units, meetings, rows["bar"].to_numpy())
+
+    def _edges(self, rows: pa.RecordBatch, units: np.ndarray, meetings: Iterable[Meeting], bars: np.ndarray) -> Batches:
+        nodes, edges, links = rows["node"].to_numpy(), [], []
+        for askers, offers in meetings:
+            cosines = _cosines(nodes, units, askers, offers)
+            is_link = cosines >= self.threshold
+            is_near = (cosines > bars[askers, None]) & _among_best(cosines, self.nearest)
+            asker, offer = (is_near | is_link & _among_best(cosines, self.most)).nonzero()
+            edges.append((nodes[askers[asker]], nodes[offers[offer]], cosines[asker, offer]))
+            asker, offer = is_link.nonzero()
+            pairs = np.stack([nodes[askers[asker]], nodes[offers[offer]]])
+            links.append(np.stack(stars(pairs).columns) if len(asker) > len(askers) + len(offers) else pairs)
+        yield pa.record_batch(list(map(np.concatenate, zip(*edges))), names=["node", "neighbour", "cosine"])
+        bridges = stars(np.hstack(links)).rename_columns(["node", "neighbour"])
+        yield bridges.append_column("cosine", pa.nulls(len(bridges), pa.float64()))
 
 
 def by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows with each length of ``vector``, and their unit vectors."""
+    """The rows with each length of ``vector``, and their vectors scaled to norm 1."""
     dimensions = pc.list_value_length(batch["vector"])
     for dimension in pc.unique(dimensions):
         rows = batch.filter(pc.equal(dimensions, dimension))
-        yield rows, unit_rows(rows["vector"])
+        matrix = rows["vector"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+        # Dividing by the largest component first keeps the squares in range.
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def project(batches: Batches, trees: range, seed: int) -> Batches:
     """Each row once per ``tree``, with the sides of that tree's random hyperplanes that it lies on as its ``code``."""
     for batch in batches:
-        for rows, units in by_dimension(batch):
-            for tree in trees:
-                planes = np.random.default_rng([seed, tree]).standard_normal((units.shape[1], CODE_BITS))
-                codes = (units @ planes > 0) @ (1 << np.arange(CODE_BITS))
-                yield rows.append_column("tree", pa.array(np.full(len(rows), tree))).append_column("code", pa.array(codes))
-
-
-def compare_leaves(batches: Batches, leaf_size: int, nearest: int, threshold: float) -> Batches:
-    """Cut rows that are sorted by length, tree and code into leaves, and compare the vectors of each leaf."""
-    for batch in batches:
-        for rows, units in by_dimension(batch):
-            nodes = rows["node"].to_numpy()
-            for start, stop in pairwise([*run_starts(rows["tree"].to_numpy()), len(rows)]):
-                for leaf in np.array_split(np.arange(start, stop), -(-(stop - start) // leaf_size)):
-                    bars = np.full(len(leaf), -np.inf)
-                    yield _edges([_promising(nodes, units, leaf, leaf, bars, nearest, threshold)])
+        for (rows, units), tree in product(by_dimension(batch), trees):
+            planes = np.random.default_rng([seed, tree]).standard_normal((units.shape[1], CODE_BITS))
+            codes = (units @ planes > 0) @ (1 << np.arange(CODE_BITS))
+            planted = rows.append_column("tree", pa.repeat(tree, len(rows)))
+            yield planted.append_column("code", pa.array(codes))
+
+
+def count_in_meetings(batches: Batches, threshold: float) -> Batches:
+    """The ``COUNTS`` of linked rows for each asker, and for each offer that is not ``crowded`` and so never asks."""
+    for rows, units, meetings in _meetings(batches):
+        nodes, copies, links = rows["node"].to_numpy(), rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        never_asks = ~rows["crowded"].to_numpy(zero_copy_only=False)
+        for askers, offers in meetings:
+            is_link = _cosines(nodes, units, askers, offers) >= threshold
+            links[askers], links[offers] = is_link @ copies[offers], copies[askers] @ is_link * never_asks[offers]
+        yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
+
+
+def count_by_brute_force(batches: Batches, queries: Broadcast[pa.Table], threshold: float) -> Batches:
+    """The ``COUNTS`` of linked rows for each of the queries."""
+    asked = [part for batch in queries.value.to_batches() for part in by_dimension(batch)]
+    step = _AUDITED_ROWS_AT_A_TIME
+    for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        for (query_rows, query_units), (rows, units) in product(asked, by_dimension(block)):
+            if query_units.shape[1] == units.shape[1]:
+                nodes = query_rows["node"].to_numpy()
+                is_link = (query_units @ units.T >= threshold) & (nodes[:, None] != rows["node"].to_numpy())
+                linked = is_link.any(axis=1)
+                yield pa.record_batch({"node": nodes[linked], "links": is_link[linked] @ rows["copies"].to_numpy()})
 
 
-def compare_meetings(batches: Batches, nearest: int, threshold: float) -> Batches:
-    """Within each ``meeting``, compare the rows that ask with the rows that are offered."""
+def _meetings(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[Meeting]]]:
     for batch, _ in whole_groups(batches, "meeting"):
         for rows, units in by_dimension(batch):
-            nodes, bars = rows["node"].to_numpy(), rows["bar"].to_numpy()
             asks, offered = (rows[role].to_numpy(zero_copy_only=False) for role in ("asks", "offered"))
-            found = []
-            for start, stop in pairwise([*run_starts(rows["meeting"].to_numpy()), len(rows)]):
-                askers, offers = start + asks[start:stop].nonzero()[0], start + offered[start:stop].nonzero()[0]
-                found.append(_promising(nodes, units, askers, offers, bars[askers], nearest, threshold))
-            yield _edges(found)
+            bounds = pairwise([*run_starts(rows["meeting"].to_numpy()), len(rows)])
+            yield rows, units, [(a + asks[a:b].nonzero()[0], a + offered[a:b].nonzero()[0]) for a, b in bounds]
 
 
-def count_links(batches: Batches, queries: Broadcast[pa.Table], threshold: float) -> Batches:
-    """For each query ``node``, how many other rows reach the threshold, by brute force."""
-    asked = [part for batch in queries.value.to_batches() for part in by_dimension(batch)]
-    for batch in batches:
-        for (query_rows, query_units), (rows, units) in product(asked, by_dimension(batch)):
-            if query_units.shape[1] != units.shape[1]:
-                continue
-            nodes, others, links = query_rows["node"].to_numpy(), rows["node"].to_numpy(), 0
-            for start in range(0, len(rows), _AUDITED_ROWS_AT_A_TIME):
-                block = slice(start, start + _AUDITED_ROWS_AT_A_TIME)
-                links += ((query_units @ units[block].T >= threshold) & (nodes[:, None] != others[block])).sum(axis=1)
-            yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
-
-
-def _promising(
-    nodes: np.ndarray,
-    units: np.ndarray,
-    askers: np.ndarray,
-    offers: np.ndarray,
-    bars: np.ndarray,
-    nearest: int,
-    threshold: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each asker, every offer that reaches the threshold, and its nearest offers as far as they beat its bar."""
+def _cosines(nodes: np.ndarray, units: np.ndarray, askers: np.ndarray, offers: np.ndarray) -> np.ndarray:
     cosines = units[askers] @ units[offers].T
     cosines[nodes[askers, None] == nodes[offers]] = -np.inf
-    wanted = cosines > bars[:, None]
-    if len(offers) > nearest:
-        wanted &= cosines >= np.partition(cosines, -nearest, axis=1)[:, -nearest, None]
-    asker, offer = (wanted | (cosines >= threshold)).nonzero()
-    return nodes[askers[asker]], nodes[offers[offer]], cosines[asker, offer]
+    return cosines
 
 
-def _edges(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["node", "neighbour", "cosine"])
+def _among_best(cosines: np.ndarray, count: int) -> np.ndarray | bool:
+    return cosines.shape[1] <= count or cosines >= np.partition(cosines, -count, axis=1)[:, -count, None]

@@ -22,24 +22,27 @@ def test_pairs_chains_and_groups_larger_than_a_list_or_a_task_are_found(frame):
     random = np.random.default_rng(0)
     apart = random.standard_normal((900, 24))
     pairs = apart[:80] + 0.25 * random.standard_normal((80, 24))
-    crowd = apart[100] + 0.17 * random.standard_normal((150, 24))
+    crowd = apart[100] + 0.2 * random.standard_normal((150, 24))
     chain = [math.cos(step / 5) * apart[200] + math.sin(step / 5) * apart[201] for step in range(1, 20)]
     vectors = random.permutation(np.vstack([apart, pairs, crowd, chain, np.tile(pairs[0], (300, 1))]))
     linked = true_links(vectors)
-    found = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist())), Descent(group_size=48, min_recall=1))
+    search = Descent(leaf_size=48, tile_size=40, min_recall=1)
+    found = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist())), search)
     least = least_ids(list(range(len(vectors))), np.argwhere(linked).tolist())
     assert sorted_rows(found.rows) == [(n, linked[n].sum(), least[n], n == least[n]) for n in range(len(vectors))]
     assert found.recall == 1
-    assert all(linked[first, second] and cosine >= 0.95 for first, second, cosine in sorted_rows(found.links))
+    firsts = set(np.unique(vectors, axis=0, return_index=True)[1])
+    pairs = [tuple(pair) for pair in np.argwhere(np.triu(linked)).tolist() if firsts.issuperset(pair)]
+    assert sorted_rows(found.links.drop("cosine")) == pairs
 
 
 def test_the_descent_alone_completes_a_group_and_the_audit_tells_what_it_cannot_reach(scattered, monkeypatch):
-    def only_a_path(nodes, *_):
-        ids = [row.node for row in nodes.where("vector[0] > 0").collect()]
+    def only_a_path(graph, forest):
+        ids = [row.node for row in graph._nodes.where("vector[0] > 0").collect()]
         edges = [(node, neighbour, 0.99) for node, neighbour in zip(ids, ids[1:])]
         return scattered("node bigint, neighbour bigint, cosine double", edges)
 
-    monkeypatch.setattr(nn_descent, "_from_trees", only_a_path)
+    monkeypatch.setattr(nn_descent._Graph, "_from_trees", only_a_path)
     vectors = [[1.0, number / 1000] for number in range(18)] + [[-1.0, 0.0], [-1.0, 0.01]]
     with pytest.warns(UserWarning, match="recall of 0.900"):
         found = near_duplicate_vectors(scattered(VECTORS, enumerate(vectors)), Descent(neighbours=3, max_forests=1))
