@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ from ledgerhouse.sources.scratch import Steps, materialize
 ship_with_tasks(__name__)
 
 # These sizes divide the work and never affect the result.
-MAX_OCCURRENCES = 256
+MAX_OCCURRENCES = 64
 BYTES_PER_INDEX = 1 << 20
 _ANCHOR_CHOICES_PER_STRETCH = 20
 _NARROWING = 16
@@ -142,10 +142,12 @@ def _joined_routes(routes: Column) -> Column:
 
 
 def _pieces(stretches: DataFrame, routes: DataFrame, length: int) -> DataFrame:
+    """The routed bytes. Those of repeated rows cannot be dealt apart, so they travel once, with their ``count``."""
     first, last = F.col("first"), F.col("last")
     data = F.substring("data", first + 1, last - first + length)
     routed = stretches.join(routes, "stretch").select("id", "digest", "start", "data", F.inline("routes"))
-    return routed.withColumns({"start": F.col("start") + first, "data": data}).drop("first", "last")
+    pieces = routed.withColumns({"start": F.col("start") + first, "data": data}).drop("first", "last")
+    return pieces.groupBy(pieces.columns).count()
 
 
 def _merged(spans: Column) -> Column:
@@ -238,7 +240,7 @@ def _match_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 def _findings(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The spans with long matches and, with their ``data``, the spans that crowded pieces hand on."""
     texts, crowded = pieces["data"].to_pylist(), pieces["crowded"].to_pylist()
-    copies = Counter(texts)
+    copies = Counter(texts) + Counter(compress(texts, pieces["count"].to_numpy() > 1))
     index = RunIndex(list(copies))
     above, below = index.matching_statistics(length)
     is_window = np.zeros(len(above), dtype=bool)
