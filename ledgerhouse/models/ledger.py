@@ -6,6 +6,7 @@ consumer does not use, down to the Parquet scan. Columns that end in ``cents`` h
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,7 +101,9 @@ def flow_totals() -> tuple[Column, ...]:
 
 def last_known_balance() -> Column:
     """An aggregate over postings: the last balance that was reported, by date and id."""
-    return F.max_by("balance", F.when(F.isnotnull("balance"), F.struct("transaction_date", "trans_id")))
+    # One number in place of a struct lets Spark aggregate by hashing instead of sorting.
+    order = F.unix_date("transaction_date").cast("decimal(7, 0)") * Decimal(10**19) + F.col("trans_id")
+    return F.max_by("balance", F.when(F.isnotnull("balance"), order))
 
 
 def closing_balances(transactions: DataFrame) -> DataFrame:
