@@ -62,9 +62,10 @@ def drop_near_duplicates(
     """
     key = F.struct(named(doc_id).isNull().alias("last"), named(doc_id).alias("id"), row_hash(docs, 0).alias("hash"))
     prints = docs.select(key.alias("id"), simhash(text_of(text), shingle_words).alias("fingerprint"))
-    staying = materialize(_with_least_id(prints, max_distance).where("id = least").select("id"))
-    once = first_per_key(wrap(docs, id=key), ["id"], ["id.hash"])
-    return unwrap(once.join(staying.distinct(), "id", "left_semi"))
+    least = _with_least_id(prints, max_distance).where("id = least")
+    staying = materialize(least.select(F.xxhash64("id.id").alias("id"), "id.hash").distinct())
+    rows = wrap(docs, id=F.xxhash64(named(doc_id)), hash=row_hash(docs, 0))
+    return unwrap(first_per_key(rows, staying.columns, ["hash"]).join(staying, staying.columns, "left_semi"))
 
 
 def _with_least_id(prints: DataFrame, max_distance: int) -> DataFrame:
