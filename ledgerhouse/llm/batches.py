@@ -14,7 +14,7 @@ from ledgerhouse.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Texts are expanded into arrays that are tens of times their size, so a task takes this many bytes at a time.
-TEXT_BYTES_AT_A_TIME = 2 << 20
+TEXT_BYTES_AT_A_TIME = 1 << 20
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -21,12 +21,15 @@ from ledgerhouse.llm.batches import joined_bytes, text_portions
 from ledgerhouse.llm.frames import named, text_of
 from ledgerhouse.llm.lbfgs import minimise
 from ledgerhouse.operators.tasks import ship_with_tasks
+from ledgerhouse.session import setting
 from ledgerhouse.sources.scratch import Steps
 
 ship_with_tasks(__name__)
 
 # Every task returns one gradient per pass, so their number bounds what a pass sends back.
 MAX_TRAINING_TASKS = 64
+# Tasks work through a few megabytes at a time, so larger batches would only take up memory.
+_BATCH_BYTES = "8m"
 
 _FEATURE = np.dtype([("column", "<i4"), ("value", "<f4")])
 
@@ -97,7 +100,7 @@ def fit_cumulative_link(
     back. One imagined empty text per grade keeps the thresholds finite and apart if a grade has no example.
     """
     spark = examples.sparkSession
-    with Steps(spark) as steps:
+    with Steps(spark) as steps, setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
         encoded = examples.mapInArrow(partial(_encode, features=features), "grade int, features binary")
         stored = steps.write("features", encoded)
         counts = np.ones(grades)
