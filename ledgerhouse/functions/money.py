@@ -7,6 +7,8 @@ every total, and cannot stop a report or a stream.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,11 @@ _CENTS = "decimal(24, 0)"
 
 
 def to_cents(column: ColumnOrName) -> Column:
-    """The amount in whole cents, a decimal, with halves rounded away from zero: 1.005 gives 101.
-
-    Spark makes a decimal by printing the double. Whole cents of up to 15 digits give the same without that detour.
-    """
+    """The amount in whole cents, a decimal, with halves rounded away from zero: 1.005 gives 101."""
     amount = as_column(column)
-    nearest = F.rint(amount * 100)
     printed = (_limited(amount).cast("decimal(24, 2)") * 100).cast(_CENTS)
-    is_whole = (nearest / 100 == amount) & (F.abs(nearest) < 1e15)
-    return F.when(is_whole, nearest.cast("bigint").cast(_CENTS)).otherwise(printed)
+    is_whole, cents = _whole_cents(amount)
+    return F.when(is_whole, cents.cast(_CENTS)).otherwise(printed)
 
 
 def from_cents(column: ColumnOrName) -> Column:
@@ -55,7 +53,10 @@ def exact_sum(column: ColumnOrName) -> Column:
     """
     amount = as_column(column)
     excess = F.greatest(F.max(amount) - MAX_AMOUNT, F.lit(0)) + F.least(F.min(amount) + MAX_AMOUNT, F.lit(0))
-    return F.struct(F.sum(_limited(amount).cast(_AMOUNT)).alias("total"), excess.alias("excess"))
+    is_whole, cents = _whole_cents(amount)
+    from_whole = (cents.cast("decimal(15, 0)") * Decimal("0.01")).cast(_AMOUNT)
+    written = F.when(is_whole, from_whole).otherwise(_limited(amount).cast(_AMOUNT))
+    return F.struct(F.sum(written).alias("total"), excess.alias("excess"))
 
 
 def round_sum(total: ColumnOrName, times: Column | None = None) -> Column:
@@ -66,5 +67,14 @@ def round_sum(total: ColumnOrName, times: Column | None = None) -> Column:
     return F.round(summed, 2).cast("double") + excess
 
 
+def _whole_cents(amount: Column) -> tuple[Column, Column]:
+    """Whether the amount is whole cents of up to 15 digits, and if so those cents as a bigint.
+
+    Spark makes a decimal by printing the double. Such amounts give the same decimal without that detour.
+    """
+    nearest = F.rint(amount * 100)
+    return (nearest / 100 == amount) & (F.abs(nearest) < 1e15), nearest.cast("bigint")
+
+
 def _limited(amount: Column) -> Column:
     return F.when(F.abs(amount) > MAX_AMOUNT, F.signum(amount) * MAX_AMOUNT).otherwise(amount)
