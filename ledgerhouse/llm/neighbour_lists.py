@@ -65,7 +65,7 @@ def in_tiles(pools: DataFrame, size: int) -> DataFrame:
     )
     own_part = F.pmod(F.xxhash64("node"), F.when(asks, F.col("asking_parts")).otherwise(F.col("offered_parts")))
     other_parts = F.when(asks, F.col("offered_parts")).otherwise(F.col("asking_parts"))
-    tiles = lookup(pools, sizes.where("changed"), "hub", "inner")
+    tiles = lookup(pools, sizes.where("changed AND offered_parts > 0"), "hub", "inner")
     tiles = tiles.withColumn("other_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
     tile = F.when(asks, F.xxhash64("hub", own_part, "other_part")).otherwise(F.xxhash64("hub", "other_part", own_part))
     return tiles.select(tile.alias("meeting"), "node", asks, (~asks).alias("offered"))

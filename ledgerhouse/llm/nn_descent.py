@@ -5,8 +5,9 @@ After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction fo
 projection trees. In each pass the neighbours of a vector meet and are compared, the lists take the better ones, and
 saturated lists are enlarged. Edges that reach the threshold are the *links*.
 
-Lists cannot grow without bound, as a large group of near copies has links in the square of its size. A vector that
-fills the largest list is instead compared with its whole component, tile by tile, and its links are only counted.
+Lists cannot grow without bound, as a large group of near copies has links in the square of its size. So the links of
+a vector that fills the largest list are only counted. Within the tight *core* of a component all vectors are known to
+link, which takes no comparison. With the rest of its component such a vector is compared tile by tile.
 
 When a pass finds no new link, the links of a sample are counted by brute force. If too many were missed, new trees
 are grown and the descent goes on.
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import sum_or_zero, sums
+from ledgerhouse.llm.cores import tight_cores
 from ledgerhouse.llm.frames import named, shuffle_partitions
 from ledgerhouse.llm.neighbour_lists import around_each_vector, improved, in_tiles, pooled
 from ledgerhouse.llm.vector_tasks import COUNTS, EDGES, Comparison, count_by_brute_force, count_in_meetings, project
@@ -130,7 +132,7 @@ class _Graph:
     def links(self, members: DataFrame) -> DataFrame:
         """Every link once, as a frame that outlasts the search."""
         everything = Comparison(self._settings.threshold, 1, sys.maxsize)
-        tiles = self._crowded_tiles(members).withColumn("bar", F.lit(math.inf))
+        tiles = self._tiles(members, F.col("crowded"), F.lit(True)).withColumn("bar", F.lit(math.inf))
         edges = materialize(self._listed_links(members)).union(tiles.mapInArrow(everything.in_meetings, EDGES))
         ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
         return edges.where(self._is_link).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
@@ -173,9 +175,8 @@ class _Graph:
         columns = "node", "coalesce(component, node) AS component", "crowded IS NOT NULL AS crowded"
         members = self._steps.write("members", members.selectExpr(*columns))
 
-        count = partial(count_in_meetings, threshold=self._settings.threshold)
         listed = self._listed_links(members).join(self._nodes.withColumnRenamed("node", "neighbour"), "neighbour")
-        counts = self._crowded_tiles(members).mapInArrow(count, COUNTS).union(listed.select("node", "copies"))
+        counts = self._crowded_counts(members).union(listed.select("node", "copies"))
         return members.join(counts.groupBy("node").agg(*sums("links")), "node", "left").fillna(0, ["links"])
 
     def _listed_links(self, members: DataFrame) -> DataFrame:
@@ -184,11 +185,26 @@ class _Graph:
         crowded = members.where("crowded").select(F.col("node").alias("neighbour"))
         return links.join(crowded, "neighbour", "left_anti").select("node", "neighbour", "cosine")
 
-    def _crowded_tiles(self, members: DataFrame) -> DataFrame:
-        """The meetings in which each crowded vector asks all vectors of its component."""
-        roles = F.explode(F.when(F.col("crowded"), F.lit([True, False])).otherwise(F.lit([False]))).alias("asks")
-        pools = members.select(F.col("component").alias("hub"), "node", roles, F.col("crowded").alias("fresh"))
-        return _gathered(in_tiles(pools, self._settings.tile_size), self._nodes.join(members, "node"))
+    def _crowded_counts(self, members: DataFrame) -> DataFrame:
+        """The ``COUNTS`` of the links with a crowded end. The crowded vectors outside a core are its *rim*."""
+        threshold = self._settings.threshold
+        cores = tight_cores(self._nodes.join(members.where("crowded"), "node"), threshold)
+        marked = members.join(cores.withColumn("core", F.lit(True)), "node", "left").fillna(False, ["core"])
+        marked = self._steps.write("cores", marked.join(self._nodes.drop("vector"), "node"))
+
+        sizes = marked.where("core").groupBy("component").agg(F.sum("copies").alias("in_core"))
+        within = lookup(marked.where("core"), sizes, "component").selectExpr("node", "in_core - copies")
+        rim_with_all = self._tiles(marked, F.col("crowded") & ~F.col("core"), F.lit(True))
+        core_with_rest = self._tiles(marked, F.col("core"), ~F.col("crowded"))
+        count = partial(count_in_meetings, threshold=threshold)
+        return rim_with_all.mapInArrow(count, COUNTS).union(core_with_rest.mapInArrow(count, COUNTS)).union(within)
+
+    def _tiles(self, members: DataFrame, asks: Column, offered: Column) -> DataFrame:
+        """The meetings of each vector that ``asks`` with all those that are ``offered`` in its component."""
+        roles = F.explode(F.array_compact(F.array(F.when(asks, True), F.when(offered, False)))).alias("asks")
+        pools = members.select(F.col("component").alias("hub"), "node", roles, asks.alias("fresh"))
+        vectors = self._nodes.join(members.select("node", asks.alias("ever_asks")), "node")
+        return _gathered(in_tiles(pools, self._settings.tile_size), vectors)
 
     def _audited_counts(self) -> DataFrame:
         """A seeded sample of bounded size against all vectors: each sampled ``node`` that has links, and how many."""

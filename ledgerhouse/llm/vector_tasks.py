@@ -95,10 +95,10 @@ def project(batches: Batches, trees: range, seed: int) -> Batches:
 
 
 def count_in_meetings(batches: Batches, threshold: float) -> Batches:
-    """The ``COUNTS`` of linked rows for each asker, and for each offer that is not ``crowded`` and so never asks."""
+    """The ``COUNTS`` of linked rows for each asker, and for each offer unless it ``ever_asks`` itself."""
     for rows, units, meetings in _meetings(batches):
         nodes, copies, links = rows["node"].to_numpy(), rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
-        never_asks = ~rows["crowded"].to_numpy(zero_copy_only=False)
+        never_asks = ~rows["ever_asks"].to_numpy(zero_copy_only=False)
         for askers, offers in meetings:
             is_link = _cosines(nodes, units, askers, offers) >= threshold
             links[askers], links[offers] = is_link @ copies[offers], copies[askers] @ is_link * never_asks[offers]

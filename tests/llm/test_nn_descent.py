@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerhouse.llm import nn_descent
+from ledgerhouse.llm.cores import tight_cores
 from ledgerhouse.llm.nn_descent import Descent, near_duplicate_vectors
 from tests.comparing import sorted_rows
 from tests.llm.corpus import in_order, least_ids, with_clashing_columns
@@ -24,7 +25,9 @@ def test_pairs_chains_and_groups_larger_than_a_list_or_a_task_are_found(frame):
     pairs = apart[:80] + 0.25 * random.standard_normal((80, 24))
     crowd = apart[100] + 0.2 * random.standard_normal((150, 24))
     chain = [math.cos(step / 5) * apart[200] + math.sin(step / 5) * apart[201] for step in range(1, 20)]
-    vectors = random.permutation(np.vstack([apart, pairs, crowd, chain, np.tile(pairs[0], (300, 1))]))
+    halo = apart[300] + np.geomspace(0.01, 0.5, 140)[:, None] * random.standard_normal((140, 24))
+    copies = np.repeat([pairs[0], halo[0], halo[120]], [300, 3, 2], axis=0)
+    vectors = random.permutation(np.vstack([apart, pairs, crowd, chain, halo, copies]))
     linked = true_links(vectors)
     search = Descent(leaf_size=48, tile_size=40, min_recall=1)
     found = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist())), search)
@@ -36,6 +39,27 @@ def test_pairs_chains_and_groups_larger_than_a_list_or_a_task_are_found(frame):
     assert sorted_rows(found.links.drop("cosine")) == pairs
 
 
+def test_the_links_of_a_tight_group_are_counted_without_comparing_its_pairs(frame, monkeypatch):
+    def no_comparison(batches, threshold):
+        if any(map(len, batches)):
+            raise RuntimeError("Vectors of a tight group were sent to a tile")
+        yield from ()
+
+    monkeypatch.setattr(nn_descent, "count_in_meetings", no_comparison)
+    vectors = 1 + 0.05 * np.random.default_rng(1).standard_normal((300, 16))
+    found = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist())))
+    assert sorted_rows(found.rows) == [(number, 299, 0, number == 0) for number in range(300)]
+
+
+def test_a_core_ends_at_half_the_angle_whatever_the_norms(frame):
+    half = math.acos(0.95) / 2
+    turns = [(0, 1.0), (0.999, 1e300), (-0.999, 1e-300), (1.001, 1.0), (-1.001, 7.0)]
+    rows = [(n, 0, [norm * math.cos(by * half), norm * math.sin(by * half)]) for n, (by, norm) in enumerate(turns)]
+    rows += [(5, 1, [1.0, 0.0, 0.0]), (6, 1, [-1.0, 0.0, 0.0])]
+    members = frame("node bigint, component bigint, vector array<double>", rows)
+    assert sorted_rows(tight_cores(members, 0.95)) == [(0,), (1,), (2,)]
+
+
 def test_the_descent_alone_completes_a_group_and_the_audit_tells_what_it_cannot_reach(scattered, monkeypatch):
     def only_a_path(graph, forest):
         ids = [row.node for row in graph._nodes.where("vector[0] > 0").collect()]
