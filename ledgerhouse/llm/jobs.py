@@ -17,12 +17,12 @@ from ledgerhouse.llm.packing import pack_batches
 from ledgerhouse.llm.passages import remove_repeated_passages
 from ledgerhouse.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio, mark_trusted
 from ledgerhouse.llm.recipe import read_table
-from ledgerhouse.llm.reputation import filter_urls, propagate_reputation, seed_hosts
+from ledgerhouse.llm.reputation import filter_urls, propagate_reputation, seed_hosts, uphold_seeds
 from ledgerhouse.llm.sharding import interleave_into_shards
 from ledgerhouse.llm.simhash import simhash_groups
 from ledgerhouse.llm.tokens import Vocabulary
 from ledgerhouse.llm.toxicity import score_toxicity
-from ledgerhouse.llm.urls import host_links
+from ledgerhouse.llm.urls import copy_links, host_links
 from ledgerhouse.llm.words import word_count
 from ledgerhouse.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the longest rule that fits its URL, and otherwise by its host's reputation."""
     pages = read_table(spark, data_dir, "pages")
     seeds = seed_hosts(pages, recipe.URL_RULES, recipe.BLOCKED_HOST_WORDS)
-    reputation = propagate_reputation(host_links(pages), seeds)
+    reputation = uphold_seeds(propagate_reputation(host_links(pages).union(copy_links(pages)), seeds), seeds)
     return filter_urls(pages.select("page_id", "url"), recipe.URL_RULES, reputation).drop("url")
 
 

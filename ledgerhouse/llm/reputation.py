@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ledgerhouse.operators.joins import lookup
 from ledgerhouse.sources.scratch import Steps, materialize
 
 KINDS = ("trust", "distrust")
+PASSES_PER_WRITE = 4
 
 
 def seed_hosts(
@@ -53,29 +55,47 @@ def propagate_reputation(
     ``links`` has a ``source``, a ``target`` and a ``weight``; ``seeds`` has a ``host`` and its own ``trust`` and
     ``distrust``. A host's score is its own as a seed, plus ``damping`` times what its neighbours share out by link
     weight. This is PageRank that restarts at the seeds, scaled so that the scores keep their meaning however many
-    seeds there are. Each pass joins only what arrived in the pass before, until less than ``tolerance`` of the
-    seeds' scores is still moving.
+    seeds there are. Each pass adds less than the one before, and they go on until one adds no more than
+    ``tolerance`` of the seeds' scores.
 
     Repeated links and seeds are added up. Links to the host itself, without a positive weight or with a null end,
     and seeds without a host or a positive score, are ignored.
     """
+    if not 0 <= damping < 1 or not 0 < tolerance < 1:
+        raise ValueError("Scores settle only with a damping from 0 to below 1 and a tolerance between 0 and 1")
+    passed = damping * F.col("score") * F.col("part")
+    by_kind = [sum_or_zero("score", F.col("kind") == kind).alias(kind) for kind in KINDS]
     own = seeds.unpivot("host", list(KINDS), "kind", "score").where("host IS NOT NULL AND score > 0")
     own = own.groupBy("kind", "host").agg(F.sum("score").cast("double").alias("score"))
     with Steps(links.sparkSession) as steps:
         flows = steps.write("flows", _flows(steps.write("links", links)))
-        scores = steps.write("scores", own.withColumns({"moving": F.col("score"), "seeded": F.col("score")}))
-        unsettled = (F.sum("moving") > tolerance * F.sum("seeded")).alias("unsettled")
-        while not scores.groupBy("kind").agg(unsettled).where("unsettled").isEmpty():
-            passed = damping * F.col("moving") * F.col("part")
-            arriving = flows.join(scores.where("moving > 0"), ["kind", "host"])
-            arriving = arriving.select("kind", "taker", passed, passed, F.lit(0.0))
-            resting = scores.withColumn("moving", F.lit(0.0))
-            summed = resting.union(arriving).groupBy("kind", "host").sum("score", "moving", "seeded")
-            scores = steps.write("scores", summed.toDF(*scores.columns))
-        by_kind = (sum_or_zero("score", F.col("kind") == kind).alias(kind) for kind in KINDS)
+        scores = own = steps.write("seeds", own)
+        added = total = seeded = np.array(own.agg(*by_kind).first())
+        while (added > tolerance * seeded).any():
+            for _ in range(PASSES_PER_WRITE):
+                arriving = lookup(flows, scores, ["kind", "host"], "inner").select("kind", "taker", passed)
+                scores = own.union(arriving).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            scores = steps.write("scores", scores)
+            earlier, total = total, np.array(scores.agg(*by_kind).first())
+            added = (total - earlier) / PASSES_PER_WRITE
         return materialize(scores.groupBy("host").agg(*by_kind))
 
 
+def uphold_seeds(reputation: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Take all trust from blocked seeds, and all distrust from the other seeds.
+
+    Otherwise a few links planted on trusted hosts would clear a host that is known to be bad. A host that is seeded
+    both ways counts as blocked.
+    """
+    known = seeds.groupBy("host").agg(F.bool_or(F.col("trust") > 0), F.bool_or(F.col("distrust") > 0))
+    blocked, trusted = F.col("blocked"), F.col("trusted")
+    return reputation.join(known.toDF("host", "trusted", "blocked"), "host", "left").select(
+        "host",
+        F.when(blocked, 0.0).otherwise(F.col("trust")).alias("trust"),
+        F.when(blocked, F.col("distrust")).when(trusted, 0.0).otherwise(F.col("distrust")).alias("distrust"),
+    )
+
+
 def filter_urls(
     pages: DataFrame, rules: Sequence[Rule], reputation: DataFrame, *, url: str = "url", min_distrust: float = 0.1
 ) -> DataFrame:

@@ -8,7 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.frames import text_of
+from ledgerhouse.llm.frames import named, text_of
+from ledgerhouse.llm.words import let
+from ledgerhouse.operators.joins import lookup
+from ledgerhouse.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -18,6 +21,8 @@ _LINKED_HOST = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
     r"""|a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+))"""
 )
+_MAIN_CONTENT = r"(?is)<(article|main)(?:\s[^<>]*+)?>(.*?)(?:</\1|\z)"
+_TAG = r"<[^<>]*+>"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -60,5 +65,25 @@ def host_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> Dat
     )
 
 
+def copy_links(
+    pages: DataFrame, *, url: str = "url", html: str = "html", crawled: str = "page_id", min_bytes: int = 200
+) -> DataFrame:
+    """Edges as in ``host_links``, from each host that republishes an article to the host that had it first.
+
+    Mirrors and scrapers vouch for their sources without linking to them. An article is the text of a page's first
+    ``article`` or ``main`` element, without tags. It counts from ``min_bytes`` on, as short notices recur by chance.
+    The first host is that with the least ``crawled``; null comes last, and the name settles ties. An article on
+    ``n`` hosts gives ``n - 1`` edges. Pages without a host or an article give none. Only digests are shuffled.
+    """
+    article = F.regexp_replace(F.regexp_extract(text_of(html), _MAIN_CONTENT, 2), _TAG, "")
+    digest = let(article, lambda text: F.when(F.octet_length(text) >= min_bytes, F.md5(text)))
+    found = pages.select(digest, host_of(text_of(url)), named(crawled)).toDF("article", "source", "crawled")
+    found = materialize(found).where("article IS NOT NULL AND source <> ''")
+    first = F.min(F.struct(F.isnull("crawled"), "crawled", "source"))["source"]
+    origins = found.groupBy("article").agg(first.alias("target"), F.count("*").alias("pages")).where("pages > 1")
+    copies = lookup(found, origins, "article", "inner").where("source <> target")
+    return copies.groupBy("source", "target").agg(F.count("*").alias("weight"))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())

@@ -75,6 +75,11 @@ def test_digests_equal_brute_force(results, table):
     assert column("simhash_duplicates", "fingerprint") == [f"{fingerprint(text) % 2**64:016x}" for text in docs.text]
 
 
+def test_reputation_reaches_hosts_that_are_no_seeds(results):
+    _, pages = results["url_verdicts"]
+    assert not pages.query("trust > 0 and distrust > 0").empty
+
+
 def test_the_filters_are_right_on_held_out_documents(spark, data_dirs):
     def run(name):
         return jobs_of("llm")[name](spark.newSession(), data_dirs["large"]).toArrow().to_pandas().set_index("doc_id")

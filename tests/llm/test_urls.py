@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from ledgerhouse.llm.recipe import URL_RULES
-from ledgerhouse.llm.reputation import filter_urls, propagate_reputation, seed_hosts
-from ledgerhouse.llm.urls import host_links
+from ledgerhouse.llm.reputation import filter_urls, propagate_reputation, seed_hosts, uphold_seeds
+from ledgerhouse.llm.urls import copy_links, host_links
 from tests.comparing import sorted_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -49,6 +49,28 @@ def test_only_real_links_to_other_hosts_are_edges(frame):
     assert sorted_rows(host_links(frame(PAGES, pages))) == [("a.test", "b.test", 2), ("a.test", "c.test", 1)]
 
 
+def test_hosts_that_republish_an_article_link_to_the_one_that_had_it_first(scattered):
+    story, other = "a long story " * 20_000, "another story " * 20
+    pages = [
+        (5, "http://origin.test/", f"<nav>own menu</nav><article><p>{story}</p></article>"),
+        (6, "http://origin.test/again", f"<article>{story}</article>"),
+        *[(7, "http://Mirror.test/", f"<MAIN id=x><b>{story}</b></MAIN><footer>own footer</footer>")] * 2,
+        (None, "http://a-late.test/", f"<article>{story}"),
+        (1, None, f"<article>{story}</article>"),
+        (2, "http://changed.test/", f"<article>{story}!</article>"),
+        (3, "http://plain.test/", f"<main-menu>{story}</main-menu>"),
+        *((8, f"http://tied-{name}.test/", f"<article>{other}</article>") for name in "ba"),
+        *((9, f"http://short-{name}.test/", "<article>Not found</article>") for name in "ab"),
+        *((10, f"http://blank-{name}.test/", None) for name in "ab"),
+        (11, "http://broken.test/", "<article " * 50_000 + "<main>" + "<" * 50_000),
+    ]
+    assert sorted_rows(copy_links(with_clashing_columns(scattered(PAGES, pages)))) == [
+        ("a-late.test", "origin.test", 1),
+        ("mirror.test", "origin.test", 2),
+        ("tied-b.test", "tied-a.test", 1),
+    ]
+
+
 def test_scores_solve_the_equations_of_personalised_pagerank(scattered):
     random, size = Random(2), 30
     targets = [random.choice([0, random.randrange(size)]) for _ in range(70)]
@@ -85,6 +107,21 @@ def test_distrust_reaches_those_who_link_to_a_blocked_host_unless_they_are_trust
     assert sorted_rows(blocked) == [("farm.test",), ("feeder.test",), ("my-casino.test",)]
 
 
+def test_links_neither_clear_a_blocked_seed_nor_block_a_trusted_one(frame):
+    links = [("good-1", "bad-1", 1), ("good-2", "bad-1", 1), ("good-3", "bad-2", 1), ("good-3", "bad-3", 1)]
+    rows = [(f"good-{n}", 1.0, None) for n in (1, 2, 3)] + [(f"bad-{n}", 0.0, 1.0) for n in (1, 2, 3)]
+    seeds = frame(SEEDS, [*rows, ("bad-3", 2.0, 0.0), (None, 1.0, 1.0)])
+    pages = frame(PAGES, [page(None, host) for host, *_ in rows])
+
+    def blocked(reputation):
+        return {row.host for row in filter_urls(pages, [], reputation).where("verdict = 'block'").collect()}
+
+    propagated = propagate_reputation(frame(LINKS, links), seeds)
+    assert blocked(propagated) == {"bad-2", "good-3"}
+    assert blocked(uphold_seeds(propagated, seeds)) == {"bad-1", "bad-2", "bad-3"}
+
+
 def test_an_empty_table(frame):
     pages = frame(PAGES, [])
+    assert copy_links(pages).count() == 0
     assert filter_urls(pages, [], propagate_reputation(host_links(pages), seed_hosts(pages, []))).count() == 0
