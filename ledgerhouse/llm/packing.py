@@ -94,7 +94,7 @@ def _sequences(
 ) -> DataFrame:
     """Each sequence as a wrapped row, with the ``block`` and ``order`` in which batches take it."""
     if seed is None:
-        split = F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()
+        split = _sortable(F.input_file_name()), F.input_file_block_start(), F.spark_partition_id()
         place = F.struct(*map(Column.alias, split, ("file", "start", "task"))), F.monotonically_increasing_id()
     else:
         place = F.lit(0), row_hash(docs, seed)
@@ -113,6 +113,11 @@ def _sequences(
     return shuffled.withColumn("block", hash_block(docs, "order"))
 
 
+def _sortable(file: Column) -> Column:
+    """Spark pads part numbers to five digits, so part 100000 would sort before part 20000. Pad them to ten."""
+    return F.regexp_replace(F.replace(file, F.lit("/part-"), F.lit("/part-00000")), r"/part-0*(\d{10})", "/part-$1")
+
+
 def _of_bucket(values: Sequence[int]) -> Column:
     return F.lit(list(values)).cast("array<bigint>")[F.col("group")]
 

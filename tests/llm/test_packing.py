@@ -5,6 +5,8 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerhouse.llm.packing import optimal_boundaries, pack_batches
@@ -78,5 +80,13 @@ def test_without_a_seed_batches_follow_the_stored_order(scattered, vocabulary, t
     assert max(abs(row.doc_id - place) for place, row in enumerate(packed.collect())) < 130
 
 
+def test_the_stored_order_holds_beyond_a_hundred_thousand_files(spark, vocabulary, tmp_path):
+    numbers = [0, 7, 20_000, 99_999, 100_000, 250_000, 1_000_000]
+    for number in numbers:
+        pq.write_table(pa.table({"doc_id": [number], "text": ["word"]}), tmp_path / f"part-{number:05d}-c000.parquet")
+    packed = pack_batches(spark.read.parquet(str(tmp_path)), vocabulary, seed=None)
+    assert [row.doc_id for row in packed.sort("batch_id", "slot").collect()] == numbers
+
+
 def test_an_empty_table(frame, vocabulary):
     assert pack_batches(frame(TEXTS, []), vocabulary).count() == 0
