@@ -146,6 +146,8 @@ def _pieces(stretches: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     first, last = F.col("first"), F.col("last")
     data = F.substring("data", first + 1, last - first + length)
     routed = stretches.join(routes, "stretch").select("id", "digest", "start", "data", F.inline("routes"))
+    # Among billions of stretches a few share a hash, and so get routes that were meant for a longer one.
+    routed = routed.where(last + length <= F.length("data"))
     pieces = routed.withColumns({"start": F.col("start") + first, "data": data}).drop("first", "last")
     return pieces.groupBy(pieces.columns).count()
 

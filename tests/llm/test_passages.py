@@ -6,9 +6,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerhouse.llm import passages
 from ledgerhouse.llm.passages import remove_repeated_passages
 from ledgerhouse.llm.run_index import RunIndex
 from tests.comparing import sorted_rows
@@ -83,3 +85,13 @@ def test_odd_rows_and_the_exact_length_at_production_settings(frame):
 
 def test_an_empty_table(frame):
     assert outcome(remove_repeated_passages(frame(TEXTS, []))) == []
+
+
+def test_a_short_text_that_shares_the_hash_of_a_repeated_one_is_left_whole(frame, monkeypatch):
+    random, stretches = Random(8), passages._stretches
+    passage = f"<{prose(random, 100)}>"
+    rows = [(1, f"!{prose(random, 200)}{passage}"), (2, f"?{passage}"), (3, f"!{prose(random, 100)}")]
+    colliding = F.when(F.col("data").cast("string").startswith("!"), 0).otherwise(F.col("stretch"))
+    monkeypatch.setattr(passages, "_stretches", lambda *given: stretches(*given).withColumn("stretch", colliding))
+    cut = remove_repeated_passages(frame(TEXTS, rows)).select("doc_id", "kept_text")
+    assert sorted_rows(cut) == [(number, text.replace(passage, "")) for number, text in rows]
