@@ -45,6 +45,9 @@ _FILE_PATH = re.compile(
 # Follows the number of a line in a part if its text is percent-encoded, because it holds a line feed.
 _ENCODED = "%"
 
+# The low 33 bits of Spark's increasing ids count the rows of a task.
+_IDS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class LandedFile:
@@ -164,16 +167,21 @@ class Inbox:
 
 
 def _read_single(file: LandedFile) -> DataFrame:
-    """A large file is read in splits. A first scan counts their lines, so that every line gets its true number."""
+    """Every line with its true number. Gzip cannot be split, so its one task counts the lines as it reads them."""
     columns = {"file": "_metadata.file_name", "split": "_metadata.file_block_start", "line_text": "value"}
     lines = file.location.spark.read.text(file.location.path).select(aliased(columns))
-    lines = lines.withColumn("counter", F.monotonically_increasing_id())
+    lines = lines.withColumn("counter", F.monotonically_increasing_id() % _IDS_PER_TASK)
+    numbered = lines.withColumn("shift", F.lit(1)) if file.name.endswith(".gz") else _with_split_shifts(lines)
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    return numbered.select(F.lit(file.load_date).alias("load_date"), "file", line_no, "line_text").where("line_no > 1")
+
+
+def _with_split_shifts(lines: DataFrame) -> DataFrame:
+    """A first scan counts the lines of each split, which gives the ``shift`` from its counter to its line numbers."""
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
     shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
     # One row per split.
-    numbered = lines.join(F.broadcast(splits.select("split", shift.alias("shift"))), "split")
-    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
-    return numbered.select(F.lit(file.load_date).alias("load_date"), "file", line_no, "line_text").where("line_no > 1")
+    return lines.join(F.broadcast(splits.select("split", shift.alias("shift"))), "split")
 
 
 def _read_parts(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:

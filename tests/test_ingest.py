@@ -76,6 +76,17 @@ def test_a_compressed_file_with_a_byte_order_mark_and_windows_line_ends(warehous
     assert sorted_rows(warehouse.read("src_cards").select("card_id", "type")) == [(1, "zlatá")]
 
 
+def test_gzip_files_are_read_once_and_keep_their_line_numbers(spark, landing, capsys):
+    folder = landing / f"load_date={DAY}"
+    folder.mkdir(parents=True)
+    for name in ("card.csv.gz", "loan.csv.gz"):
+        (folder / name).write_bytes(gzip.compress(b"header\nfirst\n\nlast\n"))
+    lines = read_lines(spark, list_files(spark, str(landing), DAY)).select("line_no", "line_text")
+    lines.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert sorted_rows(lines) == [(2, "first"), (2, "first"), (4, "last"), (4, "last")]
+
+
 def test_undated_files_serve_runs_without_a_folder_of_their_own(spark, warehouse, landing, load):
     later = date(1998, 11, 2)
     write_file(landing, later, "card", [])
