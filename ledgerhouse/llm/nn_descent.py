@@ -41,7 +41,8 @@ class Descent:
 
     Lists start with room for ``neighbours`` and grow to ``max_neighbours``. Leaves hold ``leaf_size`` vectors, and a
     task compares about ``tile_size`` with as many. The audit takes ``audit_size`` vectors and wants ``min_recall``; if
-    ``max_forests`` sets of trees do not reach it, the search ends with a warning.
+    ``max_forests`` sets of trees do not reach it, the search ends with a warning. Every tree shuffles a copy of the
+    vectors and larger tables need more trees, so only ``trees_at_a_time`` are grown together.
     """
 
     threshold: float = 0.95
@@ -52,6 +53,7 @@ class Descent:
     audit_size: int = 2048
     min_recall: float = 0.99
     max_forests: int = 6
+    trees_at_a_time: int = 12
     seed: int = 0
 
 
@@ -118,7 +120,7 @@ class _Graph:
         """Each ``node`` with its ``component``, its linked rows as ``links``, and ``crowded``; and the recall."""
         truth = self._steps.write("truth", self._audited_counts())
         for forest in range(self._settings.max_forests):
-            self._take(self._from_trees(forest))
+            self._grow(forest)
             self._take(self._from_neighbours())
             while not self._lists.where(F.col("fresh") & self._is_link & ~F.col("crowded")).isEmpty():
                 self._take(self._from_neighbours())
@@ -143,19 +145,25 @@ class _Graph:
         lists = improved(self._lists, found.dropna(), self._is_link, settings.neighbours, settings.max_neighbours)
         self._bridges, self._lists = self._steps.write("bridges", bridges), self._steps.write("lists", lists)
 
-    def _from_trees(self, forest: int) -> DataFrame:
-        """Edges from so many trees that a pair right at the threshold is as likely to share a leaf as the audit wants.
-
-        A leaf is a stretch of the vectors sorted by their code, so it has the same size however dense a region is.
-        """
-        nodes, settings, count = self._nodes.drop("copies"), self._settings, self._nodes.count()
+    def _grow(self, forest: int) -> None:
+        """Add so many trees that a pair right at the threshold is as likely to share a leaf as the audit wants."""
+        settings, count = self._settings, self._nodes.count()
         depth = 1 + math.log2(max(count / settings.leaf_size, 1))
         together = min(max(1 - math.acos(settings.threshold) / math.pi, 0.5) ** depth, 0.99)
-        trees = max(math.ceil(math.log(max(1 - settings.min_recall, 1e-4)) / math.log1p(-together)), 1)
-        encode = partial(project, trees=range(forest * trees, (forest + 1) * trees), seed=settings.seed)
+        size = max(math.ceil(math.log(max(1 - settings.min_recall, 1e-4)) / math.log1p(-together)), 1)
+        trees = range(forest * size, (forest + 1) * size)
+        for first in range(0, size, settings.trees_at_a_time):
+            self._take(self._from_trees(trees[first : first + settings.trees_at_a_time], count))
+        # What the earlier trees found has not met its neighbours yet either.
+        self._lists = self._lists.withColumn("fresh", F.lit(True))
+
+    def _from_trees(self, trees: range, count: int) -> DataFrame:
+        """Edges within leaves. A leaf is a stretch of the vectors sorted by code, so dense regions do not swell it."""
+        nodes, settings = self._nodes.drop("copies"), self._settings
+        encode = partial(project, trees=trees, seed=settings.seed)
         coded = nodes.mapInArrow(encode, f"{nodes.schema.toDDL()}, tree bigint, code bigint")
         order = F.size("vector"), "tree", "code", F.xxhash64("tree", "node")
-        tasks = min(count * trees // (8 * settings.leaf_size) + 1, shuffle_partitions(nodes))
+        tasks = min(count * len(trees) // (8 * settings.leaf_size) + 1, shuffle_partitions(nodes))
         in_order = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         return in_order.mapInArrow(partial(self._compare.in_leaves, leaf_size=settings.leaf_size), EDGES)
 

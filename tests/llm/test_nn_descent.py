@@ -51,6 +51,22 @@ def test_the_links_of_a_tight_group_are_counted_without_comparing_its_pairs(fram
     assert sorted_rows(found.rows) == [(number, 299, 0, number == 0) for number in range(300)]
 
 
+def test_trees_that_grow_a_few_at_a_time_lose_no_link(frame, monkeypatch):
+    grown, from_trees = [], nn_descent._Graph._from_trees
+
+    def recording(graph, trees, count):
+        grown.append(list(trees))
+        return from_trees(graph, trees, count)
+
+    monkeypatch.setattr(nn_descent._Graph, "_from_trees", recording)
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((200, 24)).repeat(2, axis=0) + 0.05 * random.standard_normal((400, 24))
+    search = Descent(leaf_size=48, trees_at_a_time=3)
+    found = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist())), search)
+    assert grown == [[0, 1, 2], [3, 4]]
+    assert sorted_rows(found.rows) == [(number, 1, number // 2 * 2, number % 2 == 0) for number in range(400)]
+
+
 def test_a_core_ends_at_half_the_angle_whatever_the_norms(frame):
     half = math.acos(0.95) / 2
     turns = [(0, 1.0), (0.999, 1e300), (-0.999, 1e-300), (1.001, 1.0), (-1.001, 7.0)]
@@ -61,7 +77,7 @@ def test_a_core_ends_at_half_the_angle_whatever_the_norms(frame):
 
 
 def test_the_descent_alone_completes_a_group_and_the_audit_tells_what_it_cannot_reach(scattered, monkeypatch):
-    def only_a_path(graph, forest):
+    def only_a_path(graph, trees, count):
         ids = [row.node for row in graph._nodes.where("vector[0] > 0").collect()]
         edges = [(node, neighbour, 0.99) for node, neighbour in zip(ids, ids[1:])]
         return scattered("node bigint, neighbour bigint, cosine double", edges)
