@@ -102,7 +102,8 @@ def _transactions(dates: DateRule) -> Columns:
     return {
         "transaction_id": "trans_id",
         "account_id": "account_id",
-        "transaction_date": dates.read("date"),
+        # Spark moves no filter below a generator, so one on this column does not parse the text again.
+        "transaction_date": F.explode(F.array(dates.read("date"))),
         "transaction_type": recode("type", TransactionType.labels(), UNKNOWN),
         "transaction_operation": recode("operation", Operation.labels(), UNKNOWN),
         "transaction_amount": "amount",
@@ -133,13 +134,10 @@ def decode(rows: DataFrame, name: str, *carried: str) -> DataFrame:
 def staged(raw: RawTables, name: str) -> DataFrame:
     """A staging model over the current rows of its raw table.
 
-    Full extracts repeat every id in every load, so only their current rows are decoded. Transactions rarely
-    repeat. They are decoded before the shuffle, so that a filter on a decoded column does not decode it again.
+    Full extracts repeat every id in every load. Transactions rarely repeat, so only those that do are shuffled.
     """
     table, _ = VIEWS[name]
-    if table != "src_transactions":
-        return decode(raw.current(table), name)
-    return raw.current(table, lambda rows: decode(rows, name, *LOAD_ORDER)).drop(*LOAD_ORDER)
+    return decode(raw.current(table, few_repeats=table == "src_transactions"), name)
 
 
 def provide_view(raw: RawTables, name: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import ColumnOrName
+from ledgerhouse.operators.masks import bit_of, masked, word_of
+from ledgerhouse.sources.scratch import materialize
+
+# The most masks of repeated ids that are broadcast, two bigints each. This never affects a result.
+MAX_MASKS = 4_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -25,6 +30,26 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return first_per_key(rows, key, [F.desc(column) for column in version])
 
 
+def latest_per_id(
+    rows: DataFrame,
+    key: str,
+    version: Sequence[str],
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+    max_masks: int = MAX_MASKS,
+) -> DataFrame:
+    """``latest_per_key`` for stored rows with a bigint id that seldom repeats.
+
+    A scan of the ids finds those that repeat, and ``keep`` writes them as masks. Only their rows are sorted and
+    shuffled; all others stay where and in the order they are. If the masks are too many, every row is shuffled.
+    """
+    number = F.zeroifnull(key)
+    masks = keep(_repeated_ids(rows, number))
+    if masks.count() > max_masks:
+        return latest_per_key(rows, [key], version)
+    single, repeated = (masked(rows, number, masks, how) for how in ("left_anti", "left_semi"))
+    return single.union(latest_per_key(repeated, [key], version))
+
+
 def newer_than(rows: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The latest row of each key, unless a stored row of that key has the same version or a greater one."""
     known = stored.groupBy(key).agg(F.max(F.struct(*version)).alias("_stored"))
@@ -34,3 +59,17 @@ def newer_than(rows: DataFrame, stored: DataFrame, key: str, version: Sequence[s
         .where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored")))
         .select(rows.columns)
     )
+
+
+def _repeated_ids(rows: DataFrame, number: Column) -> DataFrame:
+    """Masks that hold every id with several rows.
+
+    An id with two rows is in the OR of its word's bits but not in their XOR. If such ids do not account for all rows
+    of the word, one has three or more, and the whole word is taken.
+    """
+    bit, present = bit_of(number), F.col("present")
+    totals = F.count("*").alias("rows"), F.bit_or(bit).alias("present"), F.bit_xor(bit).alias("odd")
+    even = present.bitwiseXOR(F.col("odd"))
+    mask = F.when(F.col("rows") == F.bit_count(present) + F.bit_count(even), even).otherwise(present)
+    words = rows.groupBy(word_of(number).alias("_word")).agg(*totals)
+    return words.select("_word", mask.alias("_mask")).where("_mask <> 0")

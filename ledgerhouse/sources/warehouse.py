@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.concurrency import side_by_side
-from ledgerhouse.operators.latest import latest_per_key
+from ledgerhouse.operators.latest import latest_per_id, latest_per_key
 from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
@@ -92,9 +92,12 @@ class RawTables:
         """The rows in some of a table's ``parts``."""
         return read_folders(self.loads(table).sparkSession, parts, BY_TABLE[table].schema)
 
-    def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
-        """The last row of each id. ``prepare`` runs before the shuffle, and so only once however it is filtered."""
-        return _last_rows(prepare(self.loads(table)))
+    def current(self, table: str, prepare: Preparation = lambda rows: rows, few_repeats: bool = False) -> DataFrame:
+        """The last row of each id. ``prepare`` runs before the shuffle, and so only once however it is filtered.
+
+        With ``few_repeats`` the ids are scanned at once, so that only the rows of repeated ones need be shuffled.
+        """
+        return _last_rows(prepare(self.loads(table)), few_repeats)
 
     def snapshots(self, table: str) -> DataFrame:
         """The last row of each id in each load."""
@@ -146,7 +149,7 @@ class _StoredRawTables(RawTables):
     def parts(self, table: str) -> dict[str, float]:
         return dict.fromkeys(self._table(table).manifest.folders, 0.0)
 
-    def current(self, table: str, prepare: Preparation = lambda rows: rows) -> DataFrame:
+    def current(self, table: str, prepare: Preparation = lambda rows: rows, few_repeats: bool = False) -> DataFrame:
         source, folders = BY_TABLE[table], self._table(table).manifest.folders
         reduced = self._table(source.reduced_table)
         reached = reduced.notes.get("through_folder")
@@ -157,9 +160,12 @@ class _StoredRawTables(RawTables):
         else:
             return prepare(reduced.read())
         if not self._reducing:
-            return _last_rows(prepare(rows))
-        return prepare(reduced.replace(_last_rows(rows), {"through_folder": self.newest_folder(table)}).read())
+            return _last_rows(prepare(rows), few_repeats)
+        reduced.replace(_last_rows(rows, few_repeats), {"through_folder": self.newest_folder(table)})
+        return prepare(reduced.read())
 
 
-def _last_rows(rows: DataFrame) -> DataFrame:
+def _last_rows(rows: DataFrame, few_repeats: bool) -> DataFrame:
+    if few_repeats:
+        return latest_per_id(rows, rows.columns[0], LOAD_ORDER)
     return latest_per_key(rows, rows.columns[:1], LOAD_ORDER)
