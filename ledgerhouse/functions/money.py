@@ -20,6 +20,9 @@ MAX_AMOUNT = 1e21
 _AMOUNT = "decimal(30, 8)"
 _CENTS = "decimal(24, 0)"
 
+# A bigint has room for the sum of nine billion amounts of fewer cents than this.
+_SMALL_CENTS = 10**9
+
 
 def to_cents(column: ColumnOrName) -> Column:
     """The amount in whole cents, a decimal, with halves rounded away from zero: 1.005 gives 101."""
@@ -52,11 +55,31 @@ def exact_sum(column: ColumnOrName) -> Column:
     the least amount pass the limit. With that the published facts show a corrupted amount as it was delivered.
     """
     amount = as_column(column)
-    excess = F.greatest(F.max(amount) - MAX_AMOUNT, F.lit(0)) + F.least(F.min(amount) + MAX_AMOUNT, F.lit(0))
     is_whole, cents = _whole_cents(amount)
     from_whole = (cents.cast("decimal(15, 0)") * Decimal("0.01")).cast(_AMOUNT)
     written = F.when(is_whole, from_whole).otherwise(_limited(amount).cast(_AMOUNT))
-    return F.struct(F.sum(written).alias("total"), excess.alias("excess"))
+    return F.struct(F.sum(written).alias("total"), _excess(amount).alias("excess"))
+
+
+def exact_sum_and_net(column: ColumnOrName, outgoing: Column) -> tuple[Column, Column]:
+    """Two ``exact_sum`` aggregates: of the amounts as they stand, and with the ``outgoing`` ones negated.
+
+    They suit groups of few rows, whose partial sums are about as many as the rows. An ordinary amount goes into one
+    bigint of cents that both share. All other partial sums stay empty, and so take almost no room in a shuffle.
+    """
+    amount, outgoing = as_column(column), outgoing.eqNullSafe(True)
+    is_small, cents = _whole_cents(amount, _SMALL_CENTS)
+    cents_in, cents_out = (F.sum(F.when(is_small & side, cents)) for side in (~outgoing, outgoing))
+
+    def summed(sign: int) -> Column:
+        other = F.when(~is_small, F.when(outgoing, amount * sign).otherwise(amount))
+        all_cents = F.coalesce(cents_in + cents_out * sign, cents_in, cents_out * sign)
+        small = all_cents.cast("decimal(19, 0)") * Decimal("0.01")
+        # With all 38 digits, the addition below would give up a decimal place.
+        rest = F.sum(_limited(other).cast(_AMOUNT)).cast("decimal(37, 8)")
+        return F.struct(F.coalesce(small + rest, small, rest).alias("total"), _excess(other).alias("excess"))
+
+    return summed(1), summed(-1)
 
 
 def round_sum(total: ColumnOrName, times: Column | None = None) -> Column:
@@ -67,13 +90,17 @@ def round_sum(total: ColumnOrName, times: Column | None = None) -> Column:
     return F.round(summed, 2).cast("double") + excess
 
 
-def _whole_cents(amount: Column) -> tuple[Column, Column]:
-    """Whether the amount is whole cents of up to 15 digits, and if so those cents as a bigint.
+def _excess(amount: Column) -> Column:
+    return F.greatest(F.max(amount) - MAX_AMOUNT, F.lit(0)) + F.least(F.min(amount) + MAX_AMOUNT, F.lit(0))
+
+
+def _whole_cents(amount: Column, below: float = 1e15) -> tuple[Column, Column]:
+    """Whether the amount is whole cents, by default of up to 15 digits, and if so those cents as a bigint.
 
     Spark makes a decimal by printing the double. Such amounts give the same decimal without that detour.
     """
     nearest = F.rint(amount * 100)
-    return (nearest / 100 == amount) & (F.abs(nearest) < 1e15), nearest.cast("bigint")
+    return (nearest / 100 == amount) & (F.abs(nearest) < below), nearest.cast("bigint")
 
 
 def _limited(amount: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.codes import OWNER, TransactionType
 from ledgerhouse.functions.columns import built_once
-from ledgerhouse.functions.money import exact_sum, round_sum
+from ledgerhouse.functions.money import exact_sum_and_net, round_sum
 from ledgerhouse.models.staging import MUNICIPALITY_CLASSES
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.reshape import wide_to_long
@@ -130,13 +130,13 @@ def _daily_totals(transactions: DataFrame, *groups: str) -> DataFrame:
 @built_once
 def _totals() -> list[Column]:
     """Only withdrawals count negatively. Postings carry no time, so the highest id closes the day."""
-    amount = F.col("transaction_amount")
-    signed = F.when(F.col("transaction_type") == TransactionType.WITHDRAWAL.label, -amount).otherwise(amount)
+    is_withdrawal = F.col("transaction_type") == TransactionType.WITHDRAWAL.label
+    turnover, movement = exact_sum_and_net("transaction_amount", is_withdrawal)
     return [
         F.count("*").alias("postings"),
         F.max_by("account_balance_after_transaction", "transaction_id").alias("closing_balance"),
-        exact_sum(amount).alias("turnover"),
-        exact_sum(signed).alias("movement"),
+        turnover.alias("turnover"),
+        movement.alias("movement"),
     ]
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import sum_or_zero, sums
+from ledgerhouse.operators.masks import sift
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# Ids that differ only in so many last bits form a block.
+_BLOCK_BITS = 5
+
 
 def label_changes(
     after: DataFrame, before: DataFrame, key: Sequence[str], compared: Sequence[str], label: str
@@ -23,10 +27,23 @@ def label_changes(
     return after.join(earlier, same_key, "left").select(*after.columns, change.alias(label))
 
 
-def count_changes(after: DataFrame, before: DataFrame) -> DataFrame:
-    """One row: the ``row_count`` of ``after``, and the whole ``rows_added`` and ``rows_removed``, repeats counted."""
-    both = after.select(F.struct("*"), F.lit(1), F.lit(0)).union(before.select(F.struct("*"), F.lit(0), F.lit(1)))
-    copies = both.toDF("row", "now", "earlier").groupBy("row").agg(*sums("now", "earlier"))
-    gained = F.col("now") - F.col("earlier")
-    counts = sum_or_zero("now"), sum_or_zero(gained, where=gained > 0), sum_or_zero(-gained, where=gained < 0)
-    return copies.agg(*counts).toDF("row_count", "rows_added", "rows_removed")
+def count_changes(after: DataFrame, before: DataFrame, stored_by: str | None = None) -> DataFrame:
+    """One row: the ``row_count`` of ``after``, and the whole ``rows_added`` and ``rows_removed``, repeats counted.
+
+    Rows travel as 64-bit digests of all their columns, so an added and a removed row cancel out with a chance of one
+    in 2**64. ``stored_by`` names an id in whose order most rows lie. The digests of neighbouring ids are then added up
+    first, and only blocks whose sums differ are compared row by row.
+    """
+    # A hash skips nulls, so their places are hashed as well.
+    digest = F.xxhash64(*after.columns, *map(F.isnull, after.columns))
+    block = F.shiftright(stored_by, _BLOCK_BITS) if stored_by else F.lit(0)
+    both = after.select(block, digest, F.lit(1)).union(before.select(block, digest, F.lit(-1)))
+    both, gained = both.toDF("block", "digest", "gained"), F.col("gained")
+    if stored_by:
+        halves = {"high": F.shiftright("digest", 32) * gained, "low": F.col("digest") % 2**32 * gained}
+        blocks = both.withColumns(halves).groupBy("block").agg(*sums("gained", *halves))
+        both = sift(both, blocks.where("gained <> 0 OR high <> 0 OR low <> 0").select("block"))
+    counts = F.lit(0), sum_or_zero(gained, where=gained > 0), sum_or_zero(-gained, where=gained < 0)
+    changes = both.groupBy("digest").agg(*sums("gained")).agg(*counts)
+    size = after.selectExpr("count(*) AS row_count", "0L AS rows_added", "0L AS rows_removed")
+    return size.union(changes).agg(*sums(*size.columns))

@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has so many places, and so at most about a million masks however many keys it is given.
+_SIEVE_PLACES = 1 << 26
+
 
 def word_of(number: Column) -> Column:
     """The word that a number belongs to."""
@@ -23,3 +26,13 @@ def masked(rows: DataFrame, number: Column, masks: DataFrame, how: str = "left_s
     """The rows whose number is in a set, or with ``left_anti`` the others. The caller bounds the size of the set."""
     is_member = (word_of(number) == F.col("_word")) & (bit_of(number).bitwiseAND(F.col("_mask")) != 0)
     return rows.join(F.broadcast(masks), is_member, how)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without shuffling them, the rows that equal one of the ``keys`` in its columns, and a few that only hash alike.
+
+    Rows that are equal in those columns stay or go together.
+    """
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(_SIEVE_PLACES))
+    alike = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns))
+    return masked(rows, place, alike.groupBy(word_of(place).alias("_word")).agg(F.bit_or(bit_of(place)).alias("_mask")))

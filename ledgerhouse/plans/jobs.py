@@ -21,9 +21,10 @@ from ledgerhouse.plans.daily import PlannedStop, Status, adopt_exports, rebuild_
 from ledgerhouse.plans.incremental import DAILY_FACT, INPUT_TABLES, refresh_daily_balances
 from ledgerhouse.plans.refresh import control_totals, refresh_models
 from ledgerhouse.quality.reconciliation import reconcile_transactions
+from ledgerhouse.session import small_tasks
 from ledgerhouse.sources.landing import Inbox
 from ledgerhouse.sources.schemas import BY_TABLE
-from ledgerhouse.sources.scratch import scratch_folder, small_frame
+from ledgerhouse.sources.scratch import materialize, scratch_folder, small_frame
 from ledgerhouse.sources.tables import Table
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
@@ -111,7 +112,8 @@ def selective_model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in MODELS:
             labels = aliased({"request": F.lit(number), "model": F.lit(name), "rebuilt": F.lit(name in covered)})
             reports.append(_changes(warehouse.table(name), before[name]).select(*labels, "*"))
-    return union_all(reports)
+    with small_tasks(spark):
+        return materialize(union_all(reports))
 
 
 def transaction_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -126,7 +128,8 @@ def _changes(after: Table, before: Table) -> DataFrame:
     """A table that is still at the same version has the same rows, so they are only counted."""
     if after.manifest == before.manifest:
         return after.read().selectExpr("count(*) AS row_count", "0L AS rows_added", "0L AS rows_removed")
-    return count_changes(after.read(), before.read())
+    rows = after.read()
+    return count_changes(rows, before.read(), "transaction_id" if "transaction_id" in rows.columns else None)
 
 
 def _prepare(warehouse: Warehouse, inbox: Inbox, days: Sequence[date]) -> str:

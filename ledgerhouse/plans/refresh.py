@@ -16,6 +16,7 @@ from ledgerhouse.functions.money import exact_sum, round_sum
 from ledgerhouse.models.catalog import MODELS, Mart
 from ledgerhouse.models.staging import VIEWS, provide_view
 from ledgerhouse.operators.reshape import union_all
+from ledgerhouse.session import small_tasks
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ def refresh_models(
         return table.read()
 
     # Work starts in the order of submission, so a waiting model can only wait for one that has started.
-    with JobPool(warehouse.spark) as pool:
+    with small_tasks(warehouse.spark), JobPool(warehouse.spark) as pool:
         for name in reversed(VIEWS):
             pending[name] = pool.submit(provide_view, raw, name)
         for name in MODELS:

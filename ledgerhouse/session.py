@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A transaction takes some 16 bytes in Parquet and over 200 in a sort, so tasks of Spark's default sizes would spill.
+BYTES_PER_TASK = 16 << 20
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+# How tables are written. A row group is read by one task, so it is no larger than a task's share.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": BYTES_PER_TASK}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on it: any session can run the library."""
@@ -37,3 +45,25 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     finally:
         if earlier != value:
             spark.conf.set(name, earlier)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """For a ``with`` block, cut scans and merge shuffle partitions to ``BYTES_PER_TASK``, unless less is set."""
+    earlier = {name: spark.conf.get(name, None) for name in _TASK_SIZES}
+    larger = {name: size for name, size in earlier.items() if size is None or _in_bytes(size) > BYTES_PER_TASK}
+    for name in larger:
+        spark.conf.set(name, str(BYTES_PER_TASK))
+    try:
+        yield
+    finally:
+        for name, size in larger.items():
+            if size is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, size)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.session import PARQUET_OPTIONS
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.partitioning import Partitioning
 from ledgerhouse.sources.scratch import small_frame
@@ -252,9 +253,10 @@ class Table:
         folder = self.location.unique_child(f"v{self.manifest.version + 1}")
         path = folder.absolute()
         if partitioning is None:
-            rows.write.parquet(path)
+            rows.write.options(**PARQUET_OPTIONS).parquet(path)
             return [path]
-        rows.withColumn(partitioning.name, partitioning.value).write.parquet(path, partitionBy=partitioning.name)
+        labelled = rows.withColumn(partitioning.name, partitioning.value)
+        labelled.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partitioning.name)
         return [f"{path}/{name}" for name in folder.names() if name.startswith(partitioning.name)]
 
     def _publish(self, notes: Notes = None, **changes: Any) -> Table:

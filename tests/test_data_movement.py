@@ -7,10 +7,14 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerhouse.functions import money
 from ledgerhouse.models.staging import staged
 from ledgerhouse.operators import latest
-from ledgerhouse.sources.warehouse import RawTables
+from ledgerhouse.operators.compare import count_changes
+from ledgerhouse.plans.refresh import refresh_models
+from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from tests import made_up
 from tests.comparing import sorted_rows
 
@@ -63,3 +67,54 @@ def test_the_latest_row_is_found_for_any_id_and_number_of_copies(frame, max_mask
     found = latest.latest_per_id(frame("id bigint, version int", rows), "id", ["version"], max_masks=max_masks)
     wanted = frame("id bigint, version int", [(number, count - 1) for number, count in copies.items()])
     assert sorted_rows(found) == sorted_rows(wanted)
+
+
+def test_counting_changes_does_not_shuffle_whole_rows(spark):
+    before, after = (spark.range(n, ROWS + n).selectExpr("id", "sha2(string(id), 256) AS text") for n in (0, 3))
+    with shuffles(spark) as shuffled:
+        assert sorted_rows(count_changes(after, before)) == [(ROWS, 3, 3)]
+    assert shuffled.bytes < 2 * ROWS * 16
+    with shuffles(spark) as shuffled:
+        assert sorted_rows(count_changes(after, before, "id")) == [(ROWS, 3, 3)]
+    assert shuffled.rows < ROWS / 10
+
+
+@pytest.mark.parametrize("stored_by", [None, "id"])
+def test_changes_count_repeats_and_values_that_move_between_columns(frame, stored_by):
+    schema, same = "id bigint, a string, b string", [(None, None, None), (900, "x", None)]
+    before = [*same, (1, "x", None), (100, "ab", "c"), (200, "y", "y"), (300, "p", "p"), (301, "q", "q")]
+    after = [*same, same[0], (1, None, "x"), (100, "a", "bc"), *[(200, "y", "y")] * 3, (300, "q", "q"), (301, "p", "p")]
+    assert sorted_rows(count_changes(frame(schema, after), frame(schema, before), stored_by)) == [(10, 7, 4)]
+
+
+def test_shared_sums_equal_separate_ones_and_shuffle_less(spark, frame):
+    random, amount, outgoing = Random(4), F.col("amount"), F.col("outgoing")
+    odd = [None, 0.0, 0.005, -1.005, 0.00499999, 9_999_999.99, 1e7, 2e12 + 0.25, 1e17, -1e300, 2e21, 3e21, 12.5]
+    amounts = [(number, random.choice(odd)) for number in range(-500, 0) for _ in range(random.randint(1, 4))]
+    amounts += [(number, random.randrange(10**7) / 100) for number in range(ROWS)]
+    rows = [(*row, random.choice([True, False, None])) for row in amounts]
+    groups = frame("id int, amount double, outgoing boolean", rows).groupBy("id")
+
+    def totals(*sums):
+        with shuffles(spark) as shuffled:
+            rounded = [money.round_sum(total, times) for total in sums for times in (None, F.lit(3))]
+            found = sorted_rows(groups.agg(*rounded).toDF(*"abcde"))
+        return found, shuffled.bytes
+
+    wanted, separate = totals(money.exact_sum(amount), money.exact_sum(F.when(outgoing, -amount).otherwise(amount)))
+    found, shared = totals(*money.exact_sum_and_net(amount, outgoing))
+    assert found == wanted
+    assert shared < 0.6 * separate
+
+
+def test_models_are_built_in_small_tasks_and_the_session_keeps_its_settings(spark, exports, tmp_path):
+    session, seen = spark.newSession(), []
+    names = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def note(model=None):
+        seen.append([session.conf.get(name, None) for name in names])
+
+    session.conf.set(names[0], "2MB")
+    refresh_models(RawTables.open(session, exports), Warehouse(session, str(tmp_path)), ["dim_account"], on_step=note)
+    note()
+    assert seen == [["2MB", str(16 << 20)], ["2MB", None]]
