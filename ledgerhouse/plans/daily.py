@@ -97,8 +97,8 @@ def run_daily(
 
     The run fails if a source has no accepted file: the accepted ones stay loaded and no model changes.
     It is blocked while an earlier run is unfinished, because histories only move forward. ``on_step``
-    hears the name of each table once it is safely written. Models are built from the current rows of the run
-    before and the new files, so a run does not slow down as loads pile up.
+    hears the name of each table once it is safely written. Models are built from the current rows that an
+    earlier run stored and the files since, so a run does not slow down as loads pile up.
     """
     with _held(Warehouse(spark, warehouse_dir), stale_after) as warehouse:
 

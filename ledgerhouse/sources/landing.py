@@ -3,7 +3,7 @@
 Each run date has a folder, and a file in it has one of two forms::
 
     load_date=1998-11-01/trans.csv                   one file with its header, also .gz or .bz2
-    load_date=1998-11-01/file=trans.8/part-*.txt     a file written in parts, each line as "line_no;text"
+    load_date=1998-11-01/file=trans.8/part-*.txt     a file written in parts, also .gz, each line as "line_no;text"
     load_date=1998-11-01/file=trans.8/header.csv     its header, written last to say that it is complete
 
 The number after the source name is the file's id. It is optional, and 0 if left out. A source that simply
@@ -48,6 +48,9 @@ _ENCODED = "%"
 # The low 33 bits of Spark's increasing ids count the rows of a task.
 _IDS_PER_TASK = 2**33
 
+# A compressed part is read by one task.
+_LINES_PER_PART = 100_000
+
 
 @dataclass(frozen=True)
 class LandedFile:
@@ -162,7 +165,8 @@ class Inbox:
             .select("load_date", "file", _pack_line(F.col("line_no"), F.col("line_text")))
             .write.mode("append")
             .partitionBy("load_date", "file")
-            .text(landing.path, lineSep="\n")
+            .option("maxRecordsPerFile", _LINES_PER_PART)
+            .text(landing.path, compression="gzip", lineSep="\n")
         )
 
 

@@ -16,11 +16,14 @@ from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
 from ledgerhouse.sources.scratch import scratch_folder
-from ledgerhouse.sources.tables import Table, read_folders
+from ledgerhouse.sources.tables import MAX_FOLDERS, Table, read_folders
 
 # Changes raw rows one by one. The id stays the first column, and the load order is kept.
 Preparation = Callable[[DataFrame], DataFrame]
 
+# The reduced copy of a table that mostly gains new ids is rewritten once later loads have this share of its rows.
+REWRITE_SHARE = 0.25
+
 
 class Warehouse:
     """Tables by name. Without a folder they go to scratch space and last as long as the application.
@@ -57,7 +60,7 @@ class Warehouse:
         """The raw tables, each at the version it has when it is first used.
 
         With ``reducing``, asking for a table's current rows first stores them, so that its loads so far need never be
-        read again.
+        read again. For a table with few repeats that waits until enough loads have come to be worth a new copy.
         """
         return _StoredRawTables(self, reducing)
 
@@ -152,14 +155,17 @@ class _StoredRawTables(RawTables):
     def current(self, table: str, prepare: Preparation = lambda rows: rows, few_repeats: bool = False) -> DataFrame:
         source, folders = BY_TABLE[table], self._table(table).manifest.folders
         reduced = self._table(source.reduced_table)
-        reached = reduced.notes.get("through_folder")
+        reached, rewrites = reduced.notes.get("through_folder"), self._reducing
         if reached not in folders:
             rows = self.loads(table)
         elif later := folders[folders.index(reached) + 1 :]:
-            rows = reduced.read().union(read_folders(reduced.spark, later, source.schema))
+            stored, added = reduced.read(), read_folders(reduced.spark, later, source.schema)
+            rows = stored.union(added)
+            if rewrites and few_repeats and len(later) < MAX_FOLDERS:
+                rewrites = added.count() >= REWRITE_SHARE * stored.count()
         else:
             return prepare(reduced.read())
-        if not self._reducing:
+        if not rewrites:
             return _last_rows(prepare(rows), few_repeats)
         reduced.replace(_last_rows(rows, few_repeats), {"through_folder": self.newest_folder(table)})
         return prepare(reduced.read())

@@ -14,6 +14,7 @@ from ledgerhouse.models.staging import staged
 from ledgerhouse.operators import latest
 from ledgerhouse.operators.compare import count_changes
 from ledgerhouse.plans.refresh import refresh_models
+from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
 from tests import made_up
 from tests.comparing import sorted_rows
@@ -118,3 +119,17 @@ def test_models_are_built_in_small_tasks_and_the_session_keeps_its_settings(spar
     refresh_models(RawTables.open(session, exports), Warehouse(session, str(tmp_path)), ["dim_account"], on_step=note)
     note()
     assert seen == [["2MB", str(16 << 20)], ["2MB", None]]
+
+
+def test_the_reduced_transactions_are_rewritten_only_once_enough_has_been_loaded(warehouse, frame):
+    source = BY_TABLE["src_transactions"]
+
+    def load(rows):
+        warehouse.raw_table(source.table).append(frame(source.schema, rows))
+        current = staged(warehouse.raw(reducing=True), "stg_transactions")
+        (totals,) = sorted_rows(current.selectExpr("count(*)", "sum(transaction_amount)"))
+        return *totals, warehouse.table(source.reduced_table).manifest.version
+
+    assert load(map(posting, range(100))) == (100, 100.0, 1)
+    assert load([posting(5, TUESDAY, 3.0), posting(100, TUESDAY)]) == (101, 103.0, 1)
+    assert load(posting(number, TUESDAY) for number in range(101, 130)) == (130, 132.0, 2)
