@@ -3,7 +3,7 @@
 The hops are dealt once to *shares*, which are slices of time. In each pass the nodes whose arrival has just
 improved wake the shares that they can leave by, and a task follows each of those shares as far as it leads. A chain
 never goes back in time and hops that touch on one day stay together, so a chain enters a share at most once, and
-needs one pass per share, not per hop.
+needs one pass per share, not per hop. Hops that can no longer improve an arrival are dropped after every pass.
 """
 
 from __future__ import annotations
@@ -40,12 +40,12 @@ def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HO
     day = F.unix_date("day").alias("day")
     with Steps(hops.sparkSession) as steps:
         distinct = steps.write("hops", hops.select("source", "target", day).distinct())
-        placed = steps.write("hops", _in_shares(distinct, hops_per_task, steps))
-        exits = placed.groupBy("share", F.col("source").alias("node")).agg(F.max("day").alias("last_day"))
-        exits = steps.write("exits", exits)
         first = starts.select("node", day).groupBy("node").agg(F.min("day").alias("day"), F.lit(True).alias("improved"))
         reached = steps.write("reached", first)
+        usable = steps.write("hops", _usable(distinct, reached))
+        placed = steps.write("hops", _in_shares(usable, hops_per_task, steps))
         while True:
+            exits = placed.groupBy("share", F.col("source").alias("node")).agg(F.max("day").alias("last_day"))
             entries = reached.where("improved").join(exits, "node").where("day <= last_day")
             entries = steps.write("entries", entries.select("share", "node", "day"))
             awake = [row.share for row in entries.select("share").distinct().collect()]
@@ -55,10 +55,40 @@ def earliest_arrival(hops: DataFrame, starts: DataFrame, hops_per_task: int = HO
             own = placed.where(F.col("share").isin(awake)).repartition(2 * len(awake), "share")
             shares = own.groupBy("share").cogroup(entries.groupBy("share"))
             reached = steps.write("reached", _improved(reached, shares.applyInArrow(_follow, "node string, day int")))
+            placed = steps.write("hops", _unsettled(placed, reached))
+
+
+def _usable(hops: DataFrame, starts: DataFrame) -> DataFrame:
+    """The hops whose source is a start, or the target of any hop, by their day. No chain can take the others."""
+    ways_in = hops.select("target", "day").union(starts.select("node", "day"))
+    soonest = ways_in.groupBy("target").agg(F.min("day")).toDF("source", "soonest")
+    return lookup(hops, soonest, "source", "inner").where("soonest <= day").select(hops.columns)
+
+
+def _unsettled(hops: DataFrame, reached: DataFrame) -> DataFrame:
+    """The hops whose target is not yet known to be reached by their day."""
+    known = reached.select(F.col("node").alias("target"), F.col("day").alias("arrival"))
+    return hops.join(known, "target", "left").where("arrival IS NULL OR day < arrival").select(hops.columns)
 
 
 def _in_shares(hops: DataFrame, hops_per_task: int, steps: Steps) -> DataFrame:
-    """Add each hop's ``share``. A *cluster*, the hops of a day that touch, is cut only if it is more than a task holds.
+    """Add each hop's ``share``. A day stays whole unless it is more than a share, and then its clusters do."""
+    # One row per day, which the calendar bounds.
+    sizes = dict(hops.groupBy("day").count().collect())
+    total = sum(sizes.values())
+    shares = max(math.ceil(total / hops_per_task), MIN_SHARES)
+    if crowded := [day for day, size in sizes.items() if size > total / shares]:
+        is_crowded = F.col("day").isin(crowded).eqNullSafe(True)
+        cut = _in_clusters(hops.where(is_crowded), hops_per_task, steps)
+        both = cut.unionByName(hops.where(~is_crowded), allowMissingColumns=True)
+        in_order = both.repartitionByRange(shares, "day", "cluster", "piece")
+    else:
+        in_order = hops.repartitionByRange(shares, "day")
+    return in_order.select(*hops.columns, F.spark_partition_id().alias("share"))
+
+
+def _in_clusters(hops: DataFrame, hops_per_task: int, steps: Steps) -> DataFrame:
+    """Add each hop's ``cluster``, the hops of its day that touch, and its ``piece`` if that is more than a task holds.
 
     Clusters are found on hashes. A collision would merely keep two of them together.
     """
@@ -68,9 +98,7 @@ def _in_shares(hops: DataFrame, hops_per_task: int, steps: Steps) -> DataFrame:
     clustered = steps.write("clusters", joined.select(*hops.columns, F.coalesce("component", "node").alias("cluster")))
     pieces = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / hops_per_task).alias("pieces")).where("pieces > 1")
     piece = F.pmod(F.xxhash64("source", "target"), "pieces")
-    shares = max(math.ceil(hops.count() / hops_per_task), MIN_SHARES)
-    in_order = lookup(clustered, pieces, "cluster").repartitionByRange(shares, "day", "cluster", piece)
-    return in_order.select(*hops.columns, F.spark_partition_id().alias("share"))
+    return lookup(clustered, pieces, "cluster").select(*clustered.columns, piece.alias("piece"))
 
 
 def _improved(reached: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 from types import SimpleNamespace
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import money
 from ledgerhouse.models.staging import staged
-from ledgerhouse.operators import latest
+from ledgerhouse.operators import latest, reachability
 from ledgerhouse.operators.compare import count_changes
 from ledgerhouse.plans.refresh import refresh_models
 from ledgerhouse.sources.schemas import BY_TABLE
@@ -133,3 +133,15 @@ def test_the_reduced_transactions_are_rewritten_only_once_enough_has_been_loaded
     assert load(map(posting, range(100))) == (100, 100.0, 1)
     assert load([posting(5, TUESDAY, 3.0), posting(100, TUESDAY)]) == (101, 103.0, 1)
     assert load(posting(number, TUESDAY) for number in range(101, 130)) == (130, 132.0, 2)
+
+
+def test_a_search_neither_clusters_quiet_days_nor_moves_settled_hops_in_every_pass(spark, frame):
+    days = [MONDAY + timedelta(number) for number in range(400)]
+    chain = [(f"link {step}", f"link {step + 1}", days[100 * step]) for step in range(4)]
+    hops = chain + [("link 0", f"payee {number}", day) for number in range(ROWS // len(days)) for day in days]
+    starts = [("link 0", MONDAY)]
+    frames = frame("source string, target string, day date", hops), frame("node string, day date", starts)
+    with shuffles(spark) as shuffled:
+        found = sorted_rows(reachability.earliest_arrival(*frames))
+    assert found == sorted({*starts, *(hop[1:] for hop in hops if hop in chain or hop[2] == MONDAY)})
+    assert shuffled.rows < 4 * ROWS
