@@ -162,6 +162,7 @@ def adopt_exports(warehouse: Warehouse, export_dir: str) -> None:
     """Start a warehouse from ``<table>.parquet`` exports of earlier loads, and build all models from them.
 
     The exports are not copied. They become the first folders of the raw tables and must stay where they are.
+    Their current rows are stored, so that neither the first run nor its restarts reduce them again.
     Once runs have started, adopting the same exports does nothing and adopting others is refused.
     """
     with _held(warehouse) as warehouse:
@@ -173,7 +174,7 @@ def adopt_exports(warehouse: Warehouse, export_dir: str) -> None:
             table = warehouse.raw_table(name)
             if "adopted" not in table.notes:
                 table.attach([f"{export_dir}/{name}.parquet"], {"adopted": export_dir})
-        refresh_models(warehouse.raw(), warehouse, raw_version=_raw_version(warehouse))
+        refresh_models(warehouse.raw(reducing=True), warehouse, raw_version=_raw_version(warehouse))
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from ledgerhouse.functions import money
 from ledgerhouse.models.staging import staged
 from ledgerhouse.operators import latest, reachability
 from ledgerhouse.operators.compare import count_changes
+from ledgerhouse.plans.daily import adopt_exports
 from ledgerhouse.plans.refresh import refresh_models
 from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
@@ -145,3 +146,12 @@ def test_a_search_neither_clusters_quiet_days_nor_moves_settled_hops_in_every_pa
         found = sorted_rows(reachability.earliest_arrival(*frames))
     assert found == sorted({*starts, *(hop[1:] for hop in hops if hop in chain or hop[2] == MONDAY)})
     assert shuffled.rows < 4 * ROWS
+
+
+def test_adopted_exports_are_reduced_only_once(warehouse, exports, frame, tmp_path):
+    source = BY_TABLE["src_transactions"]
+    adopt_exports(warehouse, exports)
+    (tmp_path / "exports" / "src_transactions.parquet").write_text("corrupted for the test")
+    warehouse.table(source.table).append(frame(source.schema, [posting(ROWS, TUESDAY)]))
+    assert staged(warehouse.raw(reducing=True), "stg_transactions").count() == ROWS + 1
+    assert warehouse.table(source.reduced_table).manifest.version == 1
