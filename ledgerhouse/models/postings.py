@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from ledgerhouse.ingest.replacing import newer_than_stored
 from ledgerhouse.models import staging
 from ledgerhouse.models.marts import ACCOUNT_DAY
-from ledgerhouse.operators.latest import latest_per_key
+from ledgerhouse.operators.latest import latest_per_id
 from ledgerhouse.sources.partitioning import by_id_range, by_month
 from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.scratch import Steps
@@ -48,7 +49,8 @@ class CurrentPostings:
         """Forget everything, and give the current rows among the postings. They become known as in ``apply``."""
         nothing = postings.limit(0)
         self.by_id.replace(nothing, partitioning=by_id_range(postings.sparkSession, _ID))
-        current = self.by_id.draft_append(latest_per_key(postings, [_ID], LOAD_ORDER))
+        with Steps(postings.sparkSession) as steps:
+            current = self.by_id.draft_append(latest_per_id(postings, _ID, LOAD_ORDER, partial(steps.write, "repeats")))
         self.by_month.replace(_dated(nothing), partitioning=by_month("transaction_date"))
         self.by_month.append(_dated(current.rows), notes)
         yield current.rows

@@ -17,6 +17,7 @@ from ledgerhouse.models import marts, staging
 from ledgerhouse.models.catalog import MARTS
 from ledgerhouse.models.postings import CurrentPostings, as_postings
 from ledgerhouse.operators.latest import latest_per_key
+from ledgerhouse.session import small_tasks
 from ledgerhouse.sources.schemas import BY_TABLE, LOAD_ORDER
 from ledgerhouse.sources.scratch import Steps
 from ledgerhouse.sources.tables import Notes
@@ -34,6 +35,11 @@ def refresh_daily_balances(warehouse: Warehouse, raw: RawTables, through: date)
     under a date that was already applied are still found. The fact is built in full the first time, and whenever it
     and the refresh's own tables were not last written together, as after a stop halfway.
     """
+    with small_tasks(warehouse.spark):
+        return _refresh(warehouse, raw, through)
+
+
+def _refresh(warehouse: Warehouse, raw: RawTables, through: date) -> DataFrame:
     fact, postings = warehouse.table(DAILY_FACT), CurrentPostings(warehouse, "refresh_postings")
     owners, *people = (warehouse.table(f"refresh_{name}") for name in ("owners", "dispositions", "clients"))
     stamps = {table.notes.get("refresh") for table in (fact, postings.by_id, postings.by_month, owners, *people)}

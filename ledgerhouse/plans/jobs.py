@@ -16,6 +16,7 @@ from ledgerhouse.models.catalog import MARTS, MODELS
 from ledgerhouse.models.marts import ACCOUNT_DAY, DAILY_MEASURES
 from ledgerhouse.models.staging import VIEWS
 from ledgerhouse.operators.compare import UNCHANGED, count_changes, label_changes
+from ledgerhouse.operators.masks import sift
 from ledgerhouse.operators.reshape import union_all
 from ledgerhouse.plans.daily import PlannedStop, Status, adopt_exports, rebuild_models, run_daily, stop_after
 from ledgerhouse.plans.incremental import DAILY_FACT, INPUT_TABLES, refresh_daily_balances
@@ -87,7 +88,7 @@ def daily_balance_incremental_refresh(
         refresh_daily_balances(warehouse, raw, newest - timedelta(days=1))
     before = warehouse.read(DAILY_FACT)
     written = refresh_daily_balances(warehouse, raw, newest)
-    replaced = before.join(written, ACCOUNT_DAY, "left_semi")
+    replaced = sift(before, written.select(ACCOUNT_DAY)).join(written, ACCOUNT_DAY, "left_semi")
     untouched = warehouse.read(DAILY_FACT).join(written, ACCOUNT_DAY, "left_anti")
     changed = label_changes(written, replaced, [*ACCOUNT_DAY, "district_id"], DAILY_MEASURES, "change")
     return untouched.withColumn("change", F.lit(UNCHANGED)).union(changed)

@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.masks import sift
 from ledgerhouse.session import PARQUET_OPTIONS
 from ledgerhouse.sources.filesystem import Location
 from ledgerhouse.sources.partitioning import Partitioning
@@ -189,11 +190,16 @@ class Table:
     def _rows(
         self, partitions: Collection[str] | None, matching: DataFrame | None = None, labelled: bool = False
     ) -> DataFrame:
-        """``matching`` is applied to the stored rows before upserts are resolved against them."""
+        """``matching`` is applied to the stored rows before upserts are resolved against them.
+
+        They are sifted first, so that the table is not shuffled even where ``matching`` is too large to broadcast.
+        """
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.location.path}")
         rows = self._scan(self._within(self.manifest.folders, partitions), self.manifest.schema, labelled)
         columns, key = rows.columns, self.manifest.key
+        if matching is not None:
+            rows = sift(rows, matching)
 
         def wanted(candidates: DataFrame) -> DataFrame:
             return candidates if matching is None else candidates.join(matching, matching.columns, "left_semi")

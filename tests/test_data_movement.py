@@ -14,6 +14,7 @@ from ledgerhouse.models.staging import staged
 from ledgerhouse.operators import latest, reachability
 from ledgerhouse.operators.compare import count_changes
 from ledgerhouse.plans.daily import adopt_exports
+from ledgerhouse.plans.incremental import refresh_daily_balances
 from ledgerhouse.plans.refresh import refresh_models
 from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
@@ -155,3 +156,16 @@ def test_adopted_exports_are_reduced_only_once(warehouse, exports, frame, tmp_pa
     warehouse.table(source.table).append(frame(source.schema, [posting(ROWS, TUESDAY)]))
     assert staged(warehouse.raw(reducing=True), "stg_transactions").count() == ROWS + 1
     assert warehouse.table(source.reduced_table).manifest.version == 1
+
+
+def test_a_refresh_shuffles_the_stored_transactions_only_to_lay_them_out(spark, exports, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, raw = Warehouse(session, str(tmp_path / "warehouse")), RawTables.open(session, exports)
+    with shuffles(session) as first:
+        refresh_daily_balances(warehouse, raw, MONDAY)
+    with shuffles(session) as second:
+        written = refresh_daily_balances(warehouse, raw, TUESDAY)
+    assert sorted_rows(written) == [("5", date(1996, 1, 2), None, 400, 1.0, 401.0, 401.0)]
+    assert first.rows < 2.1 * ROWS
+    assert second.rows < ROWS / 10
