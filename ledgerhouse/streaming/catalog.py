@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhouse.session import small_tasks
 from ledgerhouse.sources.warehouse import Warehouse
 from ledgerhouse.streaming import facts, landed, monitors
 from ledgerhouse.streaming.feed import read_feed
@@ -30,4 +31,6 @@ def start_stream(name: str, folder: str, warehouse: Warehouse, every: str | None
     else:
         table, follow = _FEEDS[name]
         writer = follow(read_feed(warehouse.spark, folder, table), warehouse)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    # A stream keeps the settings that it starts with.
+    with small_tasks(warehouse.spark):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

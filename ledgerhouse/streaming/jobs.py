@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import FIRST_DAY
+from ledgerhouse.session import PARQUET_OPTIONS
 from ledgerhouse.sources.landing import Inbox
 from ledgerhouse.sources.schemas import LOAD_ORDER
 from ledgerhouse.sources.scratch import scratch_folder
@@ -59,6 +60,6 @@ def _backfill(warehouse: Warehouse, name: str, data_dir: str, table: str) -> Dat
     raw, feed_dir = RawTables.open(warehouse.spark, data_dir), scratch_folder(warehouse.spark, "feed")
     is_newest = F.col("load_date") == max(raw.load_dates(table), default=FIRST_DAY)
     for delivery, belongs in (("earlier", ~is_newest), ("newest", is_newest)):
-        raw.loads(table).where(belongs).write.parquet(f"{feed_dir}/{delivery}")
+        raw.loads(table).where(belongs).write.options(**PARQUET_OPTIONS).parquet(f"{feed_dir}/{delivery}")
         start_stream(name, feed_dir, warehouse).awaitTermination()
     return warehouse.read(name)

@@ -18,6 +18,8 @@ from ledgerhouse.plans.incremental import refresh_daily_balances
 from ledgerhouse.plans.refresh import refresh_models
 from ledgerhouse.sources.schemas import BY_TABLE
 from ledgerhouse.sources.warehouse import RawTables, Warehouse
+from ledgerhouse.streaming import facts
+from ledgerhouse.streaming.jobs import stream_daily_closing_balance
 from tests import made_up
 from tests.comparing import sorted_rows
 
@@ -169,3 +171,17 @@ def test_a_refresh_shuffles_the_stored_transactions_only_to_lay_them_out(spark,
     assert sorted_rows(written) == [("5", date(1996, 1, 2), None, 400, 1.0, 401.0, 401.0)]
     assert first.rows < 2.1 * ROWS
     assert second.rows < ROWS / 10
+
+
+def test_a_stream_backfills_in_small_tasks_and_shuffles_its_backlog_twice(spark, exports, monkeypatch):
+    update, batches = facts._update_balances, []
+
+    def measured(warehouse, batch, number):
+        with shuffles(spark) as shuffled:
+            update(warehouse, batch, number)
+        batches.append((warehouse.spark.conf.get("spark.sql.files.maxPartitionBytes"), round(shuffled.rows / ROWS)))
+
+    monkeypatch.setattr(facts, "_update_balances", measured)
+    balances = stream_daily_closing_balance(spark.newSession(), exports)
+    assert sorted_rows(balances.selectExpr("count(*)", "sum(net_transaction_value)")) == [(50, ROWS + 1.0)]
+    assert batches == [(str(16 << 20), 2), (str(16 << 20), 0)]
