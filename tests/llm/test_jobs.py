@@ -141,3 +141,11 @@ def test_the_pipeline_on_an_empty_corpus(spark, frame, tmp_path):
     frame(DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame("doc_id bigint, quality int, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_pipeline_cuts_passages_of_over_fifty_words_however_few_bytes_they_have(spark, frame):
+    over, at_most = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in (("é", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over} four", f"five {at_most} six", f"seven {at_most} eight"]
+    docs = frame(DOCUMENTS, [(number, text, None, None, len(text)) for number, text in enumerate(texts)])
+    cut = corpus_pipeline.without_repeated_passages(spark, docs, "").select("doc_id", "text")
+    assert sorted_rows(cut) == list(enumerate(["one  two", "three  four", *texts[2:]]))

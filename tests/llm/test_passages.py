@@ -1,5 +1,6 @@
 """The run-length index and the removal of repeated passages, against brute force."""
 
+import re
 from collections import Counter
 from os.path import commonprefix
 from random import Random
@@ -95,3 +96,20 @@ def test_a_short_text_that_shares_the_hash_of_a_repeated_one_is_left_whole(frame
     monkeypatch.setattr(passages, "_stretches", lambda *given: stretches(*given).withColumn("stretch", colliding))
     cut = remove_repeated_passages(frame(TEXTS, rows)).select("doc_id", "kept_text")
     assert sorted_rows(cut) == [(number, text.replace(passage, "")) for number, text in rows]
+
+
+def test_repeated_words_go_beside_repeated_bytes_whatever_white_space_parts_them(frame):
+    random, gaps = Random(12), [" ", " ", "\n", "\t\r", "\v\f "]
+    texts = ["".join(random.choice(gaps) + random.choice(["a", "é", "b\x85"]) for _ in range(n)) for n in range(60)]
+    texts += [f"{number} {'x' * 45}{number}" for number in range(2)]
+    rows = [*enumerate(texts), (98, None), (99, "")]
+    words = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text in rows]
+    windows = [[tuple(word[0] for word in own[at : at + 8]) for at in range(len(own) - 7)] for own in words]
+    seen = Counter(window for own in windows for window in own)
+    wanted = []
+    for (_, spans, *_), own, sequences in zip(brute_force(rows, 40), words, windows):
+        gone = {at + step for at, window in enumerate(sequences) if seen[window] > 1 for step in range(8)}
+        spans += [(own[at].start(), own[at + (at + 1 in gone)].end()) for at in gone]
+        wanted.append(sorted({at for span in spans for at in range(*span)}))
+    found = outcome(remove_repeated_passages(frame(TEXTS, rows), min_length=40, min_words=8))
+    assert [[at for span in row[1] for at in range(*span)] for row in found] == wanted
