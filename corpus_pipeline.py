@@ -38,7 +38,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 400 bytes or over 50 words that occurs twice. A document that loses all its words goes."""
     texts = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(ROW))
-    cut = remove_repeated_passages(texts, min_words=51)
+    cut = remove_repeated_passages(texts, min_words=recipe.PASSAGE_WORDS)
     untouched, text, row = F.size("removed") == 0, F.col("kept_text"), F.col(ROW)
     n_chars = F.when(untouched, row["n_chars"]).otherwise(F.length(text))
     rewritten = row.withField("text", text).withField("n_chars", n_chars)

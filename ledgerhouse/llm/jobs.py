@@ -6,7 +6,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm import recipe
@@ -65,15 +65,19 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every passage of 400 bytes that occurs twice, and tell for each document what went and what is left."""
-    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
-    return remove_repeated_passages(_texts(spark, data_dir)).select(
+    """Remove every passage of 400 bytes that occurs twice, and tell for each document what went and what is left.
+
+    Repeated passages of over 50 words are often shorter than that. They are reported beside it, as ``repeated_words``.
+    """
+    return remove_repeated_passages(_texts(spark, data_dir), report_words=recipe.PASSAGE_WORDS).select(
         "doc_id",
         F.octet_length(text_of("text")).cast("bigint").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _bytes_in("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         "removed",
+        _bytes_in("repeated_words").alias("n_repeated_word_bytes"),
+        "repeated_words",
     )
 
 
@@ -105,5 +109,9 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_documents(docs, model).drop("text").withColumn("held_out", recipe.is_held_out())
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -25,6 +25,9 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 GRADES = 3
 
+# So many repeated words make a passage, however few bytes they have.
+PASSAGE_WORDS = 51
+
 # Sources in code point order get these weights in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 

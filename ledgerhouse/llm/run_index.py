@@ -17,24 +17,29 @@ from ledgerhouse.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Symbol 0 lies beyond the text, 1 ends it, 2 ends every other piece, and bytes follow. Seven fit into an integer.
-_END, _SEPARATOR, _FIRST_BYTE = 1, 2, 3
-_SYMBOL_BITS, _SYMBOLS_PER_WORD = 9, 7
+# Symbol 0 lies beyond the text, 1 ends it, 2 ends every other piece, and those of the pieces follow.
+_END, _SEPARATOR, _FIRST_SYMBOL = 1, 2, 3
+_WORD_BITS = 63
 
 
 class RunIndex:
-    """Pieces of text, indexed together. Position ``starts[i]`` is the first byte of piece ``i``."""
+    """Pieces of text, indexed together. Position ``starts[i]`` is the first symbol of piece ``i``.
 
-    def __init__(self, pieces: Sequence[bytes]):
-        self.lengths = np.array([len(piece) for piece in pieces])
+    A symbol is ``width`` bytes: 1, 2, 4 or 8. Pieces hold whole symbols, and all positions and lengths count them.
+    """
+
+    def __init__(self, pieces: Sequence[bytes], width: int = 1):
+        self.width = width
+        self.lengths = np.array([len(piece) // width for piece in pieces])
         self._ends = np.cumsum(self.lengths + 1) - 1
         self.starts = self._ends - self.lengths
-        symbols = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8).astype(np.uint16) + _FIRST_BYTE
+        symbols = _symbols(bytes(width).join([*pieces, b""]), width)
         symbols[self._ends] = _SEPARATOR
         symbols[-1] = _END
-        self._words = _packed(symbols)
+        self._bits = int(symbols.max()).bit_length()
+        self._words = _packed(symbols, self._bits)
 
-        suffixes, rows = _sorted_suffixes(self._words)
+        suffixes, rows = _sorted_suffixes(self._words, _WORD_BITS // self._bits)
         transform = symbols[suffixes - 1]
         self._end_rows = rows[self._ends]
         self._first_rows = run_starts(transform).astype(np.int32)
@@ -48,12 +53,12 @@ class RunIndex:
         return len(self._heads)
 
     def matching_statistics(self, enough: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each position, how many bytes from there on also start at the position that sorts just above it, and
+        """For each position, how many symbols from there on also start at the position that sorts just above it, and
         how many at the one just below. The greater is its longest match elsewhere. Both stop at ``enough``.
 
         Every piece is streamed from its end to its start, all pieces in step. Inside a run the neighbouring rows are
-        preceded by the same byte, so both matches grow by one. At the edge of a run the match moves to the nearest
-        run of that byte, and shrinks to what the two sampled run ends have in common.
+        preceded by the same symbol, so both matches grow by one. At the edge of a run the match moves to the nearest
+        run of that symbol, and shrinks to what the two sampled run ends have in common.
         """
         by_head = np.argsort(self._heads, kind="stable")
         sizes = (self._last_rows - self._first_rows + 1)[by_head]
@@ -84,30 +89,38 @@ class RunIndex:
     def _common_prefix(self, one: np.ndarray, other: np.ndarray, enough: int) -> np.ndarray:
         """How many symbols agree from two different positions on, counted at least up to ``enough``."""
         shared = np.full(len(one), enough, np.int32)
-        pending = np.arange(len(one))
-        powers = 1 << (_SYMBOL_BITS * np.arange(_SYMBOLS_PER_WORD))
-        for done in range(0, enough, _SYMBOLS_PER_WORD):
+        pending, per_word = np.arange(len(one)), _WORD_BITS // self._bits
+        powers = 1 << (self._bits * np.arange(per_word))
+        for done in range(0, enough, per_word):
             difference = self._words[one[pending] + done] ^ self._words[other[pending] + done]
             ended = difference != 0
-            shared[pending[ended]] = done + _SYMBOLS_PER_WORD - powers.searchsorted(difference[ended], side="right")
+            shared[pending[ended]] = done + per_word - powers.searchsorted(difference[ended], side="right")
             pending = pending[~ended]
         return shared
 
 
-def _packed(symbols: np.ndarray) -> np.ndarray:
+def _symbols(data: bytes, width: int) -> np.ndarray:
+    """The symbols as small integers. Wide ones are numbered, so that several still fit into one word."""
+    values = np.frombuffer(data, f"u{width}")
+    if width > 1:
+        values = np.unique(values, return_inverse=True)[1]
+    return values.astype(np.min_scalar_type(int(values.max()) + _FIRST_SYMBOL)) + _FIRST_SYMBOL
+
+
+def _packed(symbols: np.ndarray, bits: int) -> np.ndarray:
     """For each position, the symbols from there on as one integer that sorts as they do."""
     words = np.zeros(len(symbols), np.int64)
-    for offset in range(_SYMBOLS_PER_WORD):
-        words <<= _SYMBOL_BITS
+    for offset in range(_WORD_BITS // bits):
+        words <<= bits
         words[: max(len(symbols) - offset, 0)] |= symbols[offset:]
     return words
 
 
-def _sorted_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_suffixes(words: np.ndarray, per_word: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array and its inverse, by prefix doubling. Each pass sorts only the suffixes that are still tied."""
     suffixes = np.argsort(words).astype(np.int32)
     ranks = np.empty(len(words), np.int32)
-    rows, tied, keys, depth = np.arange(len(words), dtype=np.int32), suffixes, words[suffixes], _SYMBOLS_PER_WORD
+    rows, tied, keys, depth = np.arange(len(words), dtype=np.int32), suffixes, words[suffixes], per_word
     while len(rows):
         opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         rank = np.maximum.accumulate(rows * opens[:-1])

@@ -149,3 +149,18 @@ def test_the_pipeline_cuts_passages_of_over_fifty_words_however_few_bytes_they_h
     docs = frame(DOCUMENTS, [(number, text, None, None, len(text)) for number, text in enumerate(texts)])
     cut = corpus_pipeline.without_repeated_passages(spark, docs, "").select("doc_id", "text")
     assert sorted_rows(cut) == list(enumerate(["one  two", "three  four", *texts[2:]]))
+
+
+def test_the_passage_job_reports_passages_of_over_fifty_words_and_removes_only_those_of_400_bytes(
+    spark, frame, tmp_path
+):
+    over, at_most = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in (("é", 51), ("b", 50)))
+    texts = [f"1 {over} 1", f"2 {over} 2", f"3 {at_most} 3", f"4 {at_most} 4", None, f"5{'x' * 401}5"]
+    docs = frame(DOCUMENTS, [(number, text, None, None, None) for number, text in enumerate(texts)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs_of("llm")["repeated_passages"](spark, str(tmp_path)).sort("doc_id").collect()
+    size, kept = len(over.encode()), [*texts[:4], "", "55"]
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, 0, 401]
+    assert [row.kept_sha256 for row in rows] == [hashlib.sha256(text.encode()).hexdigest() for text in kept]
+    assert [row.n_repeated_word_bytes for row in rows] == [size, size, 0, 0, 0, 0]
+    assert [row.repeated_words for row in rows] == [[(2, 2 + size)]] * 2 + [[]] * 4

@@ -113,3 +113,30 @@ def test_repeated_words_go_beside_repeated_bytes_whatever_white_space_parts_them
         wanted.append(sorted({at for span in spans for at in range(*span)}))
     found = outcome(remove_repeated_passages(frame(TEXTS, rows), min_length=40, min_words=8))
     assert [[at for span in row[1] for at in range(*span)] for row in found] == wanted
+
+
+@pytest.mark.parametrize("distinct", [2, 300, 70_000])
+def test_an_index_of_wide_symbols_matches_whole_symbols_only(distinct):
+    codes = np.arange(1, distinct + 1, dtype="<u4").tobytes()
+    index = RunIndex([codes, codes[-8:], codes[1:5]], 4)
+    longest = np.maximum(*index.matching_statistics(5))
+    assert longest.tolist() == [*[0] * (distinct - 2), 2, 1, 0, 2, 1, 0, 0, 0]
+
+
+def test_crowded_and_overlapping_words_are_reported_exactly_and_not_cut(scattered):
+    random = Random(13)
+    common = prose(random, 9)
+    texts = [f"{prose(random, random.randrange(5))} {common}\n{prose(random, random.randrange(5))}" for _ in range(60)]
+    texts += [" ".join(random.choices("aé", k=random.randrange(25))) for _ in range(30)]
+    rows = [*enumerate([*texts, f"{prose(random, 300)} " * 2, "q " * 8, "r " * 9, None, ""])]
+    words = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text in rows]
+    windows = [[tuple(word[0] for word in own[at : at + 8]) for at in range(len(own) - 7)] for own in words]
+    seen = Counter(window for own in windows for window in own)
+    wanted = []
+    for own, sequences in zip(words, windows):
+        covered = {at + step for at, window in enumerate(sequences) if seen[window] > 1 for step in range(8)}
+        starts = [own[at].start() for at in sorted(covered) if at - 1 not in covered]
+        wanted.append(list(zip(starts, (own[at].end() for at in sorted(covered) if at + 1 not in covered))))
+    cut = remove_repeated_passages(scattered(TEXTS, rows), report_words=8, max_occurrences=8)
+    assert [row.repeated_words for row in cut.sort("doc_id").collect()] == wanted
+    assert outcome(cut) == brute_force(rows, 400)
